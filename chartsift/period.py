@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,5 +63,10 @@ class Period:
         return inside
 
 
+def split_at(cutoff: date | str) -> tuple[Period, Period]:
+    """All days before a cut-off, and all days from it on."""
+    return Period(end=as_day(cutoff) - timedelta(days=1)), Period(start=cutoff)
+
+
 # The discharge year that the ready-made jobs work on unless they are given another period.
 AUDIT_YEAR = Period("2023-01-01", "2023-12-31")
