@@ -29,20 +29,14 @@ def strip_namespace(value: Column | str, namespace: str) -> Column:
     return F.replace(value, F.lit(namespace), F.lit(""))
 
 
-def split_codes(text: Column | str) -> Column:
+def split_codes(text: str) -> Column:
     """A hand-typed comma list as distinct, trimmed, non-empty codes in their order. Never null."""
-    pieces = F.transform(F.split(text, ","), lambda piece: F.trim(piece))
-    return or_empty(F.array_distinct(F.array_remove(pieces, "")))
+    return F.expr(f"array_distinct(array_remove(transform(split(coalesce({text}, ''), ','), code -> trim(code)), ''))")
 
 
-def category(code: Column | str) -> Column:
-    """The category of a diagnosis code. A code too short to have one is returned whole."""
-    return F.substring(code, 1, CATEGORY_LENGTH)
-
-
-def with_categories(codes: Column) -> Column:
-    """Distinct diagnosis codes, each followed by its category."""
-    return F.array_distinct(F.flatten(F.transform(codes, lambda code: F.array(code, category(code)))))
+def with_categories(codes: str) -> Column:
+    """Distinct diagnosis codes, each followed by its category, which is its first three characters."""
+    return F.expr(f"array_distinct(flatten(transform({codes}, code -> array(code, left(code, {CATEGORY_LENGTH})))))")
 
 
 def categories(diagcodes: Column | str) -> Column:
@@ -50,17 +44,16 @@ def categories(diagcodes: Column | str) -> Column:
     return F.filter(diagcodes, lambda code: F.length(code) == CATEGORY_LENGTH)
 
 
-def _bare_codes(uris: Column | str, namespace: str) -> Column:
-    codes = F.transform(or_empty(uris), lambda uri: strip_namespace(uri, namespace))
-    return F.filter(codes, lambda code: code != "")
+def _bare_codes(uris: str, namespace: str) -> str:
+    return f"filter(transform(coalesce({uris}, array()), uri -> replace(uri, '{namespace}')), code -> code != '')"
 
 
-def procedure_codes(uris: Column | str) -> Column:
+def procedure_codes(uris: str) -> Column:
     """The distinct procedure codes in a list of uris. Neither the list nor an element is ever null."""
-    return F.array_distinct(_bare_codes(uris, PROCEDURE_NAMESPACE))
+    return F.expr(f"array_distinct({_bare_codes(uris, PROCEDURE_NAMESPACE)})")
 
 
-def diagnosis_codes(uris: Column | str) -> Column:
+def diagnosis_codes(uris: str) -> Column:
     """The distinct diagnosis codes and categories in a list of uris, free of nulls.
 
     Listing the category lets a billed ``C78.0`` cover a dictionary's ``C78``, but not the reverse.
@@ -68,25 +61,19 @@ def diagnosis_codes(uris: Column | str) -> Column:
     return with_categories(_bare_codes(uris, DIAGNOSIS_NAMESPACE))
 
 
-def _pack(pieces: Column) -> Column:
-    def append(packed: Column, piece: Column) -> Column:
-        return F.when(packed.contains(piece), packed).otherwise(F.concat(packed, F.lit(","), piece))
-
-    return F.aggregate(pieces, F.lit(""), append)
+def _pack(pieces: str) -> Column:
+    return F.expr(f"aggregate({pieces}, '', (text, piece) -> if(contains(text, piece), text, text || ',' || piece))")
 
 
-def packed_procedures(uris: Column | str) -> Column:
+def packed_procedures(uris: str) -> Column:
     """Procedures in the exchange format ``,A,B``, which omits a code contained in the text before it."""
     return _pack(_bare_codes(uris, PROCEDURE_NAMESPACE))
 
 
-def packed_diagnoses(uris: Column | str) -> Column:
+def packed_diagnoses(uris: str) -> Column:
     """Diagnoses in the exchange format ``,K20.4,K20,N31,N31``: each code, then its category."""
-
-    def piece(code: Column) -> Column:
-        return F.concat_ws(",", code, F.when(F.length(code) >= CATEGORY_LENGTH, category(code)))
-
-    return _pack(F.transform(_bare_codes(uris, DIAGNOSIS_NAMESPACE), piece))
+    piece = f"if(length(code) < {CATEGORY_LENGTH}, code, code || ',' || left(code, {CATEGORY_LENGTH}))"
+    return _pack(f"transform({_bare_codes(uris, DIAGNOSIS_NAMESPACE)}, code -> {piece})")
 
 
 def share_a_code(left: Column | str, right: Column | str) -> Column:

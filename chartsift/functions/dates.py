@@ -15,7 +15,7 @@ def day_of(timestamp: Column | str) -> Column:
 
     The zone is ignored on purpose: a note written at 00:30 belongs to that day on the ward.
     """
-    return F.regexp_extract(timestamp, _LEADING_DAY, 0).try_cast("date")
+    return F.try_to_date(F.regexp_extract(timestamp, _LEADING_DAY, 0))
 
 
 def month_of(day: Column | str) -> Column:

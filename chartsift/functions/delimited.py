@@ -25,23 +25,25 @@ def records(text: Column | str, separator: str = ",") -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?=[^\n]){cell}(?:{separator}{cell})*+"), 0)
 
 
-def _cell_texts(record: Column | str, separator: str) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.like('"%"'), inner).otherwise(cell)
-
+def cells(record: Column | str, separator: str = ",") -> Column:
+    """The cells of a record as they are written, quotes included."""
     pattern = F.lit(f"{separator}({_cell_pattern(separator)})")
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, 1), unquote)
+    return F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, 1)
 
 
-def cells(record: Column | str, separator: str = ",") -> Column:
-    """The cells of a record as untrimmed text, with null for an empty cell."""
-    return F.transform(_cell_texts(record, separator), lambda cell: F.when(cell != "", cell))
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(F.like(cell, F.lit('"%"')), inner).otherwise(cell)
+
+
+def cell_value(cell: Column) -> Column:
+    """The untrimmed text of a written cell, or null if that is empty."""
+    return F.when(~cell.isin("", '""'), _unquoted(cell))
 
 
 def header(file_records: Column | str, separator: str = ",") -> Column:
     """The column names in the first record; none for an empty file."""
-    return F.coalesce(_cell_texts(F.get(file_records, 0), separator), F.array())
+    return F.coalesce(F.transform(cells(F.get(file_records, 0), separator), _unquoted), F.array())
 
 
 def body(file_records: Column | str) -> Column:
@@ -50,5 +52,5 @@ def body(file_records: Column | str) -> Column:
 
 
 def cell_named(row: Column | str, names: Column | str, name: Column) -> Column:
-    """The cell under the first column called ``name``; null if there is none or the row is short."""
-    return F.get(row, F.array_position(names, name).cast("int") - 1)
+    """The value under the first column called ``name``; null if there is none or the row is short."""
+    return cell_value(F.get(row, F.array_position(names, name).cast("int") - 1))

@@ -27,14 +27,19 @@ _TOKEN = re.compile(
 )
 
 
-def has_word(keyword: Column) -> Column:
-    """Whether a keyword has anything to search for; false for null."""
-    return F.coalesce(keyword.rlike(WORD_CHARACTER), F.lit(False))
+def has_word(keyword: Column | str) -> Column:
+    """Whether a keyword has anything to search for."""
+    return F.rlike(keyword, F.lit(WORD_CHARACTER))
 
 
-def uses_syntax(keyword: Column) -> Column:
+def uses_syntax(keyword: Column | str) -> Column:
     """Whether a keyword has search operators. Hyphens and apostrophes inside words are none."""
-    return keyword.rlike(_OPERATORS)
+    return F.rlike(keyword, F.lit(_OPERATORS))
+
+
+def keyword_problem(keyword: Column | str) -> Column:
+    """Why a plain search cannot use a keyword, ``no_keyword`` or ``syntax``; null if it can."""
+    return F.when(has_word(keyword), F.when(uses_syntax(keyword), "syntax")).otherwise("no_keyword")
 
 
 def _test(token: re.Match) -> tuple[str, str, int]:

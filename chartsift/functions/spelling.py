@@ -13,17 +13,8 @@ def _places(count: Column) -> Column:
     return F.when(count >= 1, F.sequence(F.lit(1), count)).otherwise(F.array())
 
 
-def _splice(word: Column, at: Column, removed: int, *inserted: Column) -> Column:
-    return F.concat(F.left(word, at - 1), *inserted, F.substr(word, at + removed))
-
-
 def _swap(word: Column, at: Column) -> Column:
-    return _splice(word, at, 2, F.reverse(F.substr(word, at, F.lit(2))))
-
-
-def delete_at(word: Column, at: Column) -> Column:
-    """The word without its character at place ``at``, from 1. A place past the end deletes nothing."""
-    return _splice(word, at, 1)
+    return F.overlay(word, F.reverse(F.substr(word, at, F.lit(2))), at, 2)
 
 
 def edit_distance(term: Column, word: Column) -> Column:
@@ -50,5 +41,5 @@ def one_edit_keys(word: Column, at: Column) -> Column:
     ``ab*d`` is held by ``abcd`` and ``abxd`` (a replacement) and by ``abd`` (an insertion), and
     ``a~bcd`` by ``abcd`` and ``acbd`` (a swap). ``at`` runs from 1 to one past the last letter.
     """
-    either_order = _splice(F.least(word, _swap(word, at)), at, 0, F.lit("~"))
-    return F.array(_splice(word, at, 1, F.lit("*")), _splice(word, at, 0, F.lit("*")), either_order)
+    either_order = F.overlay(F.least(word, _swap(word, at)), F.lit("~"), at, 0)
+    return F.array(F.overlay(word, F.lit("*"), at, 1), F.overlay(word, F.lit("*"), at, 0), either_order)

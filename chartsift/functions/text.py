@@ -43,9 +43,10 @@ def fold_accents(text: Column | str) -> Column:
     return F.replace(F.replace(bare, F.lit("œ"), F.lit("oe")), F.lit("æ"), F.lit("ae"))
 
 
-def has_all(tokens: Column | str, terms: Column | str) -> Column:
-    """Whether every term is among the words, in any order."""
-    return F.size(F.array_except(terms, tokens)) == 0
+def has_all(tokens: str, terms: str) -> Column:
+    """Whether every term is among the words, in any order. Up to two terms need no hash set."""
+    both_ends = f"array_contains({tokens}, get({terms}, 0)) AND array_contains({tokens}, try_element_at({terms}, -1))"
+    return F.expr(f"{both_ends} AND (size({terms}) <= 2 OR size(array_except({terms}, {tokens})) = 0)")
 
 
 def spaced(tokens: Column | str) -> Column:

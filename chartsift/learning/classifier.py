@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsift.runtime import checkpoint
 
+_FEATURES = 2**16
+
 # Scores are ranked in this many steps, which bounds the window behind the area under the curve.
 _SCORE_STEPS = 100_000
 
@@ -21,13 +23,13 @@ def token(name: str, *values: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), *[(F.col(v) if isinstance(v, str) else v).cast("string") for v in values])
 
 
-def at_least(name: str, value: Column, steps: tuple[int, ...]) -> Column:
+def at_least(name: str, number: str, steps: tuple[int, ...]) -> Column:
     """A feature per step that a number reaches, so that neighbouring numbers share most of theirs."""
-    return F.array_compact(F.array(*[F.when(value >= step, f"{name}>={step}") for step in steps]))
+    return F.expr(f"transform(filter(array{steps}, step -> {number} >= step), step -> '{name}>=' || step)")
 
 
-def _hashed(rows: DataFrame, features: int) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True).transform(rows)
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True).transform(rows)
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class TokenClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: int = 2**16, penalty: float = 1.0, steps: int = 30) -> TokenClassifier:
+    def fit(cls, examples: DataFrame, penalty: float = 1.0, steps: int = 30) -> TokenClassifier:
         """Learn the boolean ``label`` from ``tokens``; an optional ``weight`` counts a row several times.
 
         Equal examples are merged first. Half an example of each label is added as a prior, so
@@ -51,7 +53,7 @@ class TokenClassifier:
         learner = LogisticRegression(
             weightCol="weight", regParam=penalty / total, standardization=False, maxIter=steps, tol=1e-4
         )
-        return cls(learner.fit(_hashed(merged, features)))
+        return cls(learner.fit(_hashed(merged)))
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
@@ -62,9 +64,16 @@ class TokenClassifier:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of a true label, given the row's ``tokens``, as column ``name``."""
-        outputs = {self.model.probabilityCol: "_odds", self.model.rawPredictionCol: "", self.model.predictionCol: ""}
-        scored = self.model.transform(_hashed(rows, self.model.numFeatures), outputs)
-        return scored.withColumn(name, vector_to_array("_odds")[1]).drop("features", "_odds")
+        return score_with_each(rows, {name: self})
+
+
+def score_with_each(rows: DataFrame, classifiers: Mapping[str, TokenClassifier]) -> DataFrame:
+    """``TokenClassifier.score`` for several classifiers, hashing the tokens only once."""
+    scored = _hashed(rows)
+    for name, classifier in classifiers.items():
+        model = classifier.model
+        scored = model.transform(scored, {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""})
+    return scored.withColumns({name: F.unwrap_udt(name)["values"][1] for name in classifiers}).drop("features")
 
 
 def area_under_curve(scored: DataFrame, score: str, label: str, *per: str) -> DataFrame:

@@ -19,10 +19,10 @@ def _evidence_tokens() -> Column:
     return F.concat(
         F.array(token("keyword", "keyword"), token("ward", "ward"), token("site", "site")),
         F.array(token("before admission only", F.col("last_day") < F.col("entreele"))),
-        at_least("affirmed", F.col("affirmed_hits"), (1, 2, 3, 5)),
-        at_least("qualified", F.col("hits") - F.col("affirmed_hits"), (1, 2)),
-        at_least("notes", F.col("documents"), (2, 3, 5)),
-        at_least("days", F.datediff("last_day", "first_day"), (1, 7)),
+        at_least("affirmed", "affirmed_hits", (1, 2, 3, 5)),
+        at_least("qualified", "hits - affirmed_hits", (1, 2)),
+        at_least("notes", "documents", (2, 3, 5)),
+        at_least("days", "datediff(last_day, first_day)", (1, 7)),
     )
 
 
@@ -41,7 +41,7 @@ def learn_finding_priority(
             "stay_store_id", "keyword", "sortie", (~F.col("missing")).alias("coded"), _evidence_tokens().alias("tokens")
         )
     )
-    earlier, later = (described.where(part.covers(F.col("sortie"))) for part in split_at(cutoff))
+    earlier, later = (described.where(part.covers("sortie")) for part in split_at(cutoff))
     TokenClassifier.fit(earlier.withColumnRenamed("coded", "label")).save(f"{folder}/model")
     scored = TokenClassifier.load(f"{folder}/model").score(later, "priority")
     scores = store(scored.drop("sortie", "tokens"), f"{folder}/scores")

@@ -21,9 +21,10 @@ from chartsift.sources.warehouse import Warehouse
 
 # A context is one of this many words on either side.
 _WINDOW = 4
-# A context describes a word if they met this often, and this many times more often than by chance.
-_MIN_MEETINGS = 2
-_MIN_LIFT = 5.0
+# A context describes a word if they meet this many times more often than by chance.
+_MIN_LIFT = 15.0
+# A word with fewer neighbours in all, about three sentences' worth, is a stray typo and no candidate.
+_MIN_NEIGHBOURS = 15
 
 
 def _meetings(places: DataFrame, subject: str, first: Column, last: Column) -> DataFrame:
@@ -51,12 +52,12 @@ def _profiles(sentences: DataFrame, dictionary: Dictionary) -> DataFrame:
         .union(_meetings(mentions, "keyword", F.array_min("places"), F.array_max("places")))
         .groupBy("kind", "subject", "context")
         .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= _MIN_MEETINGS)
         .withColumn("owner", F.struct("kind", "subject"))
     )
     of_words = counts.where(F.col("kind") == "word")
     contexts = of_words.groupBy("context").agg(F.sum("met").alias("context_total"))
     owners = counts.groupBy("owner").agg(F.sum("met").alias("owner_total"))
+    owners = owners.where(f"owner.kind = 'keyword' OR owner_total >= {_MIN_NEIGHBOURS}")
     counts = join_lookup(counts, contexts, "context", "inner", spread_by="subject")
     counts = join_lookup(counts, owners, "owner", "inner", spread_by="context")
     lift = F.col("met") / F.col("owner_total") / F.col("context_total") * of_words.agg(F.sum("met")).scalar()

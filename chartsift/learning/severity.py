@@ -27,7 +27,7 @@ _LENGTH_STEPS = (4, 5, 6, 8, 10, 14, 21, 30)
 
 
 def _stay_tokens(diagcodes: Column) -> Column:
-    return F.concat(F.sort_array(categories(diagcodes)), at_least("days", stay_length(), _LENGTH_STEPS))
+    return F.concat(F.sort_array(categories(diagcodes)), at_least("days", "datediff(sortie, entreele)", _LENGTH_STEPS))
 
 
 def _billed_stays(warehouse: Warehouse) -> DataFrame:
@@ -65,7 +65,7 @@ def learn_stay_severity(
     """The predicted severity of each stay discharged from the cut-off on, billed or not."""
     folder = output_folder(spark, "severity", output_dir)
     stays = _billed_stays(Warehouse(spark, data_dir))
-    earlier, later = (stays.where(part.covers(F.col("sortie"))) for part in split_at(cutoff))
+    earlier, later = (stays.where(part.covers("sortie")) for part in split_at(cutoff))
     train_severity(earlier, f"{folder}/model")
     predicted = predict_severity(later, TokenClassifier.load(f"{folder}/model"), F.col("diagcodes"), "predicted")
     level = F.col("predicted.level").alias("predicted_severity")
@@ -101,7 +101,7 @@ def estimate_severity_gain(
     model = TokenClassifier.load(path)
     flagged = missing.join(stays.withColumnRenamed("store_id", "stay_store_id"), "stay_store_id")
     flagged = predict_severity(flagged, model, F.col("diagcodes"), "now")
-    flagged = predict_severity(flagged, model, with_categories(F.concat("diagcodes", "added_codes")), "recoded")
+    flagged = predict_severity(flagged, model, with_categories("concat(diagcodes, added_codes)"), "recoded")
     return flagged.select(
         *("stay_store_id", "code_visite", "added_codes", "billed_severity"),
         F.col("now.level").alias("present_severity"),

@@ -14,11 +14,21 @@ from chartsift.functions.dates import day_of
 from chartsift.functions.tags import is_affirmed
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.documents import select_documents
+from chartsift.operators.joins import fits
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import searchable_sentences
-from chartsift.operators.stays import DEFAULT_POLICY, StayPolicy, place_in_stays, select_eligible_stays
+from chartsift.operators.stays import (
+    DEFAULT_POLICY,
+    StayPolicy,
+    in_window,
+    place_in_stays,
+    select_eligible_stays,
+    select_stays,
+    stay_length,
+    stay_windows,
+)
 from chartsift.period import Period
-from chartsift.schemas import NOTE, STAY, require_columns
+from chartsift.schemas import NOTE, require_columns
 
 # What identifies a finding: the stay, the dictionary row and the sentence.
 FINDING_COLUMNS = ("stay_store_id", "code_visite", "keyword", "doc_store_id", "offset", "codes")
@@ -31,26 +41,33 @@ _DOCUMENT_COLUMNS = (
 
 def audited_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
     """The eligible stays, under names that do not clash with those of their notes."""
-    return select_eligible_stays(documents, period, policy).select(
-        F.col("store_id").alias("stay_store_id"),
+    return select_eligible_stays(documents, period, policy).selectExpr(
+        "store_id AS stay_store_id",
         *("patient_ipp", "code_visite", "entreele", "sortie", "diagcodes"),
-        F.col("providerOrganisation").alias("site"),
-        F.col("service").alias("ward"),
+        "providerOrganisation AS site",
+        "service AS ward",
     )
 
 
 def notes_for(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
     """The notes that may belong to a stay discharged in the period, with their ``lookback``.
 
-    None is later than the period, and none precedes its earliest admission by more than the
-    longest look-back. Both bounds reach the scan, so one year's audit does not read the archive.
+    Splitting text is the audit's main cost, so a first look at just the stays' dates rules out
+    what it can. The first and last possible day reach the scan, which keeps one year's audit from
+    reading the archive. If the stays fit a broadcast, notes outside all of them are dropped too;
+    if not, searching those notes is cheaper than shuffling every note to find out.
     """
-    notes = select_documents(documents, sources=NOTE, period=Period(end=period.end)).where(F.col("ipp").isNotNull())
-    if period.start and not documents.isStreaming:
-        discharged = select_documents(documents, sources=STAY, period=period, date_field="dateFin")
-        earliest = discharged.agg(F.date_sub(F.min(day_of("dateDebut")), max(policy.lookbacks)).cast("string"))
-        notes = notes.where(F.col("dateDebut") >= earliest.scalar())
-    return notes.withColumn("lookback", policy.lookback(F.col("type.libelle")))
+    notes = select_documents(documents, sources=NOTE).withColumn("lookback", policy.lookback(F.expr("type.libelle")))
+    if documents.isStreaming:
+        return select_documents(notes, period=Period(end=period.end))
+    stays = select_stays(documents, period=period).where(stay_length() > policy.longer_than_days)
+    windows = stay_windows(stays.selectExpr("patient_ipp", "entreele", "sortie"), policy).drop("entreele")
+    earliest, few_stays = windows.select(F.expr("string(min(opens))"), fits(windows)).first()
+    notes = select_documents(notes, period=Period(end=period.end)).where(F.expr("dateDebut") >= earliest)
+    if few_stays:
+        notes = notes.withColumn("doc_day", day_of("dateDebut"))
+        notes = notes.join(F.broadcast(windows.distinct()), in_window("ipp"), "left_semi")
+    return notes
 
 
 def find_missing_codes(
@@ -99,7 +116,7 @@ class Audit:
     @cached_property
     def sentences(self) -> DataFrame:
         """The sentences that may speak for an eligible stay."""
-        notes = notes_for(self.documents.select(*_DOCUMENT_COLUMNS), self.period, self.policy)
+        notes = notes_for(self.documents.selectExpr(*_DOCUMENT_COLUMNS), self.period, self.policy)
         return searchable_sentences(notes, tags_free_of=self.tags_free_of)
 
     @cached_property
@@ -124,19 +141,19 @@ class Audit:
         of their codes on the stay: each hit stands for that many findings.
         """
         daily = (
-            self.hits.withColumns(traits)
+            self.hits.withColumns({"affirmed": is_affirmed(), **traits})
             .groupBy("patient_ipp", "doc_day", "lookback", "keyword", *traits)
             .agg(
-                F.count("*").alias("hits"),
-                F.count_if(is_affirmed()).alias("affirmed_hits"),
-                F.count_distinct("store_id").alias("documents"),
+                F.expr("count(*) AS hits"),
+                F.expr("count_if(affirmed) AS affirmed_hits"),
+                F.expr("count(DISTINCT store_id) AS documents"),
             )
         )
-        code_lists = self.dictionary.usable.groupBy("keyword").agg(F.collect_list("code_list").alias("code_lists"))
+        code_lists = self.dictionary.usable.groupBy("keyword").agg(F.expr("collect_list(code_list) AS code_lists"))
         return (
             place_in_stays(self.stays, daily, self.policy)
             .join(self.dictionary.lookup(code_lists), "keyword")
-            .withColumn("uncoded", F.size(F.filter("code_lists", lambda listed: ~share_a_code(listed, "diagcodes"))))
+            .selectExpr("*", "size(filter(code_lists, listed -> NOT arrays_overlap(listed, diagcodes))) AS uncoded")
         )
 
     def evidence(self, *stay_columns: str) -> DataFrame:
@@ -145,11 +162,11 @@ class Audit:
             self.mentions()
             .groupBy("stay_store_id", "keyword", *stay_columns)
             .agg(
-                *[F.sum(count).alias(count) for count in ("hits", "affirmed_hits", "documents")],
-                F.min("doc_day").alias("first_day"),
-                F.max("doc_day").alias("last_day"),
-                F.bool_or(F.col("uncoded") > 0).alias("missing"),
-                F.sum(F.col("hits") * F.col("uncoded")).alias("findings"),
+                *[F.expr(f"sum({count}) AS {count}") for count in ("hits", "affirmed_hits", "documents")],
+                F.expr("min(doc_day) AS first_day"),
+                F.expr("max(doc_day) AS last_day"),
+                F.expr("bool_or(uncoded > 0) AS missing"),
+                F.expr("sum(hits * uncoded) AS findings"),
             )
         )
 

@@ -23,7 +23,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     around = with_group_totals(_both_ways(links), "node", F.min("other").alias("least"), spread_by="other")
     larger = around.where(F.col("other") > F.col("node"))
-    return larger.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
+    return larger.select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions.codes import split_codes
-from chartsift.functions.query_syntax import has_word, uses_syntax
+from chartsift.functions.query_syntax import keyword_problem
 from chartsift.functions.text import words
 from chartsift.operators.joins import broadcast_if_small, fits_broadcast
 from chartsift.schemas import quoted, require_columns
@@ -33,16 +33,16 @@ class Dictionary:
 
     @cached_property
     def entries(self) -> DataFrame:
-        keyword = F.col("keyword")
-        status = (
-            F.when(~has_word(keyword), "no_keyword")
-            .when(F.size("code_list") == 0, "no_codes")
-            .when(uses_syntax(keyword), "syntax")
-            .otherwise("ok")
+        extras = [f"{quoted(column)} AS {alias}" for alias, column in self.extras.items()]
+        status = """
+            CASE WHEN status = 'no_keyword' THEN status WHEN size(code_list) = 0 THEN 'no_codes'
+            ELSE coalesce(status, 'ok') END
+        """
+        return (
+            self.table.selectExpr("keyword", "codes", *extras)
+            .withColumns({"code_list": split_codes("codes"), "status": keyword_problem("keyword")})
+            .withColumn("status", F.expr(status))
         )
-        extras = [F.col(quoted(column)).alias(alias) for alias, column in self.extras.items()]
-        cleaned = self.table.select("keyword", "codes", split_codes("codes").alias("code_list"), *extras)
-        return cleaned.withColumn("status", status)
 
     @cached_property
     def small(self) -> bool:
@@ -56,17 +56,17 @@ class Dictionary:
     @property
     def usable(self) -> DataFrame:
         """The entries that a plain audit can use."""
-        return self.entries.where(F.col("status") == "ok")
+        return self.entries.where("status = 'ok'")
 
     @property
     def rejected(self) -> DataFrame:
         """The other entries, with their status as the reason."""
-        return self.entries.where(F.col("status") != "ok").select("keyword", "codes", "status")
+        return self.entries.where("status != 'ok'").select("keyword", "codes", "status")
 
     @property
     def with_codes(self) -> DataFrame:
         """The usable entries and those that are usable once their search syntax is understood."""
-        return self.entries.where(F.col("status").isin("ok", "syntax"))
+        return self.entries.where("status IN ('ok', 'syntax')")
 
     @property
     def known_words(self) -> DataFrame:

@@ -71,7 +71,7 @@ def select_documents(
     if wanted := as_list(types):
         documents = documents.where(F.col("type.libelle").isin(wanted))
     if period is not None:
-        documents = documents.where(period.covers_timestamp(F.col(date_field)))
+        documents = documents.where(period.covers_timestamp(date_field))
     if ids is not None:
         documents = keep_listed(documents, "id", ids)
     in_range = None if patient_range in (None, (None, None)) else _in_range(F.col("ipp"), *patient_range)

@@ -28,7 +28,7 @@ def pair_files(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _differ() -> Column:
-    return F.col("expected") != F.col("actual")
+    return F.expr("expected != actual")
 
 
 def changed_spans(pairs: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def file_statuses(pairs: DataFrame, text_threshold: float = 0, separator: str =
     if text_threshold > 0:
         pairs = _with_change_ratio(pairs, _differ() & ~is_table(), text_threshold)
     else:
-        pairs = pairs.withColumn("failed", _differ())
+        pairs = spread(pairs, "path").withColumn("failed", _differ())
     name_sets = [F.sort_array(F.array_distinct(f"{side}_names")) for side in _SIDES]
     changes = F.zip_with("expected_rows", "actual_rows", lambda old, new: F.size(_changed_cells(old, new, separator)))
     status = (

@@ -16,11 +16,15 @@ SALTS = 1024
 _HASH_ENTRY_BYTES = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's uncompressed size and say whether each executor may be sent a copy."""
+def fits(table: DataFrame) -> Column:
+    """An aggregate that measures the table's uncompressed size and says whether it may be broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES)).first()[0]
-    return (size or 0) <= limit
+    return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))) + {_HASH_ENTRY_BYTES})) <= {limit}")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table and say whether each executor may be sent a copy."""
+    return table.select(fits(table)).first()[0]
 
 
 def broadcast_if_small(table: DataFrame, small: bool | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions import french, spelling, text
-from chartsift.functions.query_syntax import has_word, uses_syntax
+from chartsift.functions.query_syntax import has_word, keyword_problem
 from chartsift.operators.joins import broadcast_if_small, fits_broadcast
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.shaping import compute_once, filter_last
@@ -24,10 +24,9 @@ from chartsift.schemas import require_columns
 # A fuzzy term stands for at most this many words of the searched sentences, the closest first.
 FUZZY_EXPANSIONS = 50
 
-# Patterns that may hold a prefix are joined on this many opening characters of each word.
+# Patterns that may hold a prefix are joined on this many opening characters of each word. Every
+# sentence also has the empty head, for patterns that require no particular word.
 _HEAD_LENGTH = 4
-# The anchor that every sentence has, for patterns that require no particular word.
-_ANYWHERE = ""
 
 
 def candidates(sentences: DataFrame, patterns: DataFrame, on: str = "words", small: bool | None = None) -> DataFrame:
@@ -36,63 +35,56 @@ def candidates(sentences: DataFrame, patterns: DataFrame, on: str = "words", sma
     ``anchor`` is the first of the pattern's distinct anchors that occurs, and ``anchor_rank`` its
     position. Keeping only that anchor's first occurrence removes repeats without a shuffle.
     """
-    index = patterns.select("*", F.posexplode_outer("anchors").alias("anchor_rank", "anchor"))
-    # An outer explode and a computed join key both stop Spark from inferring filters that
-    # would split each sentence again or test each of its words before the join.
-    tokens = sentences.select("*", F.posexplode_outer(on).alias("_at", "_token"))
-    is_anchor = F.col("_token") == F.get("anchors", F.col("anchor_rank"))
-    is_first = F.array_position(on, F.col("anchor")) == F.col("_at") + 1
-    is_best = (F.col("anchor_rank") == 0) | ~F.arrays_overlap(F.slice("anchors", 1, F.col("anchor_rank")), on)
-    return tokens.join(broadcast_if_small(index, small), is_anchor & is_first & is_best).drop("_at", "_token")
+    index = patterns.selectExpr("*", "posexplode_outer(anchors) AS (anchor_rank, anchor)")
+    # For an inner explode Spark infers a filter that would split every sentence two more times.
+    tokens = sentences.selectExpr("*", f"posexplode_outer({on}) AS (_at, _token)")
+    # Numbers are much faster to look up than texts. The second test rules out equal hashes of different words.
+    once = f"""
+        xxhash64(_token) = xxhash64(anchor)
+        AND array_position({on}, anchor) = _at + 1
+        AND (anchor_rank = 0 OR NOT arrays_overlap(slice(anchors, 1, anchor_rank), {on}))
+    """
+    return tokens.join(broadcast_if_small(index, small), F.expr(once)).drop("_at", "_token", "anchors")
 
 
-def head_anchors(starts: Column, are_prefixes: Column) -> Column:
+def head_anchors(starts: str, are_prefixes: str) -> Column:
     """Anchors for ``candidates_by_head``, from words or prefixes. A very short prefix narrows nothing."""
-
-    def head(start: Column) -> Column:
-        too_short = are_prefixes & (F.length(start) < _HEAD_LENGTH)
-        return F.when(too_short, _ANYWHERE).otherwise(F.substring(start, 1, _HEAD_LENGTH))
-
-    return F.array_distinct(F.transform(starts, head))
+    head = f"if({are_prefixes} AND length(start) < {_HEAD_LENGTH}, '', left(start, {_HEAD_LENGTH}))"
+    return F.expr(f"array_distinct(transform({starts}, start -> {head}))")
 
 
 def no_anchor() -> Column:
     """The anchors of a pattern that ``candidates_by_head`` must try on every sentence."""
-    return F.array(F.lit(_ANYWHERE))
+    return F.array(F.lit(""))
 
 
 def candidates_by_head(sentences: DataFrame, patterns: DataFrame, small: bool | None = None) -> DataFrame:
     """``candidates`` for anchors made by ``head_anchors``, which lets one join serve words and prefixes."""
-    head = f"({text.WORD_CHARACTER}{{1,{_HEAD_LENGTH}}}){text.WORD_CHARACTER}*"
-    heads = F.array_append(F.regexp_extract_all(F.lower("sentence"), F.lit(head), 1), _ANYWHERE)
-    paired = candidates(sentences.drop("words").withColumn("_heads", heads), patterns, "_heads", small)
-    return compute_once(paired.drop("_heads"), words=text.words("sentence"))
+    heads = f"array_append(transform(words, word -> substring(word, 1, {_HEAD_LENGTH})), '')"
+    return candidates(compute_once(sentences, _heads=F.expr(heads)), patterns, "_heads", small).drop("_heads")
 
 
-def longest(terms: Column | str) -> Column:
+def longest(terms: str) -> Column:
     """A list of just the longest term. Long words are rare, which makes them good anchors."""
-    by_length = F.transform(terms, lambda term: F.struct(F.length(term).alias("length"), term.alias("term")))
-    return F.array(F.array_max(by_length)["term"])
+    return F.expr(f"array(array_max(transform({terms}, term -> struct(length(term), term AS term))).term)")
 
 
 def plain_keywords(keywords: DataFrame) -> DataFrame:
     """The distinct keywords that have a word and no search syntax, with their ``terms``."""
     require_columns(keywords, ["keyword"], "the keywords")
-    keyword = F.col("keyword")
-    plain = keywords.where(has_word(keyword) & ~uses_syntax(keyword))
+    plain = keywords.where(F.isnull(keyword_problem("keyword")))
     return plain.select("keyword").distinct().withColumn("terms", text.words("keyword"))
 
 
 def _with_all_terms(sentences: DataFrame, patterns: DataFrame, small: bool, on: str = "words") -> DataFrame:
     paired = candidates(sentences, patterns.withColumn("anchors", longest("terms")), on, small)
-    return paired.where((F.size("terms") == 1) | text.has_all(on, "terms"))
+    return paired.where(text.has_all(on, "terms")).drop("anchor", "anchor_rank")
 
 
 def match_keywords(sentences: DataFrame, keywords: DataFrame, small: bool | None = None) -> DataFrame:
     """Sentences that have all the words of a plain ``keyword``, in any order. Adds ``keyword`` and ``terms``."""
     patterns = plain_keywords(keywords)
-    matched = _with_all_terms(sentences, patterns, fits_broadcast(keywords) if small is None else small)
-    return matched.select(*sentences.columns, "keyword", "terms")
+    return _with_all_terms(sentences, patterns, fits_broadcast(keywords) if small is None else small)
 
 
 def match_unaccented(sentences: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -102,8 +94,9 @@ def match_unaccented(sentences: DataFrame, keywords: DataFrame) -> DataFrame:
     )
     folded = sentences.withColumn("_folded", text.words(text.fold_accents("sentence")))
     matched = _with_all_terms(folded, patterns, fits_broadcast(keywords), on="_folded")
-    only_folded = ~text.has_all(text.words("sentence"), "strict_terms")
-    return matched.select(*sentences.columns, "keyword", only_folded.alias("only_folded"))
+    # Only the few matches are split a second time, with their accents.
+    strict = matched.withColumn("words", text.words("sentence"))
+    return strict.select(*sentences.columns, "keyword", (~text.has_all("words", "strict_terms")).alias("only_folded"))
 
 
 def match_inflected(sentences: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -130,15 +123,15 @@ def match_with_synonyms(sentences: DataFrame, keywords: DataFrame, synonyms: Dat
     """
     require_columns(synonyms, ["term", "synonym"], "the synonyms")
     alternatives = (
-        synonyms.where(has_word(F.col("synonym")))
+        synonyms.where(has_word("synonym"))
+        .withColumn("synonym", text.words("synonym"))
         .groupBy(text.words("term").alias("terms"))
-        .agg(F.sort_array(F.collect_set(text.words("synonym"))).alias("synonyms"))
+        .agg(F.collect_set("synonym").alias("synonyms"), F.flatten(F.collect_set(longest("synonym"))).alias("anchors"))
     )
     patterns = (
         plain_keywords(keywords)
         .join(alternatives, "terms", "left")
-        .withColumn("synonyms", F.coalesce("synonyms", F.array()))
-        .withColumn("anchors", F.array_union(longest("terms"), F.flatten(F.transform("synonyms", longest))))
+        .withColumn("anchors", F.array_union(longest("terms"), F.coalesce("anchors", F.array())))
     )
     paired = compute_once(candidates(sentences, checkpoint(patterns)), by_synonym=~text.has_all("words", "terms"))
     has_synonym = F.exists("synonyms", lambda synonym: text.has_phrase("words", synonym))
@@ -166,7 +159,7 @@ def match_prefixes(sentences: DataFrame, prefixes: DataFrame) -> DataFrame:
         prefixes.select("prefix", text.words("prefix").alias("terms"))
         .where(F.size("terms") == 1)
         .distinct()
-        .withColumn("anchors", head_anchors(F.col("terms"), F.lit(True)))
+        .withColumn("anchors", head_anchors("terms", are_prefixes="true"))
     )
     paired = candidates_by_head(sentences, patterns, fits_broadcast(prefixes))
     found = compute_once(paired, matched_word=text.first_with_prefix("words", F.get("terms", 0)))
@@ -175,13 +168,14 @@ def match_prefixes(sentences: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _with_deletions(table: DataFrame, word: str, deletions: str) -> DataFrame:
     """A row per ``_remainder`` left by deleting up to ``deletions`` characters of ``word``."""
-    table = table.withColumns({"_remainder": F.col(word), "_from": F.lit(1)})
+    table = table.selectExpr("*", f"{word} AS _remainder", "1 AS _at")
     for done in range(spelling.MAX_EDITS):
-        past_end = F.length("_remainder") + 1
-        first = F.when(F.col(deletions) > done, F.least("_from", past_end)).otherwise(past_end)
-        table = table.withColumn("_from", F.explode(F.sequence(first, past_end)))
-        table = table.withColumn("_remainder", spelling.delete_at(F.col("_remainder"), F.col("_from")))
-    return table.drop("_from")
+        # Deletions go from left to right, and one past the end deletes nothing.
+        end = "length(_remainder) + 1"
+        places = f"sequence(if({deletions} > {done}, least(_at, {end}), {end}), {end})"
+        table = table.withColumn("_at", F.expr(f"explode_outer({places})"))
+        table = table.withColumn("_remainder", F.expr("overlay(_remainder, '', _at, 1)"))
+    return table.drop("_at")
 
 
 def fuzzy_expansions(sentences: DataFrame, terms: DataFrame, limit: int | None = FUZZY_EXPANSIONS) -> DataFrame:
@@ -191,28 +185,27 @@ def fuzzy_expansions(sentences: DataFrame, terms: DataFrame, limit: int | None =
     within k edits become equal once at most k characters are deleted from each, so an equi-join
     on those remainders finds every candidate without comparing each term with each word.
     """
-    small = fits_broadcast(terms)
     terms = terms.select("fuzzy_word", "max_edits").distinct()
-    size, slack = F.length("fuzzy_word"), F.col("max_edits")
+    # One row per word length that is in reach, however many terms there are.
     lengths = (
-        terms.select(F.explode(F.sequence(size - slack, size + slack)).alias("length"), "max_edits")
-        .groupBy("length")
-        .agg(F.max("max_edits").alias("deletions"))
+        terms.selectExpr("explode(sequence(len(fuzzy_word) - max_edits, len(fuzzy_word) + max_edits)) AS size", "*")
+        .groupBy("size")
+        .agg(F.expr("max(max_edits) AS deletions"))
     )
     vocabulary = (
-        sentences.select(F.explode_outer("words").alias("word"))
-        .join(broadcast_if_small(lengths, small), F.length("word") == F.col("length"))
+        sentences.selectExpr("explode_outer(words) AS word")
+        .join(F.broadcast(lengths), F.expr("len(word) = size"))
         .select("word", "deletions")
         .distinct()
     )
     near = (
         _with_deletions(vocabulary, "word", "deletions")
-        .join(broadcast_if_small(_with_deletions(terms, "fuzzy_word", "max_edits")), "_remainder")
+        .join(_with_deletions(terms, "fuzzy_word", "max_edits"), "_remainder")
         .select("fuzzy_word", "max_edits", "word")
         .distinct()
     )
     close = compute_once(near, edits=spelling.edit_distance(F.col("fuzzy_word"), F.col("word")))
-    close = close.where(F.col("edits") <= slack)
+    close = close.where("edits <= max_edits")
     if limit is not None:
         close = first_per_group(close, ["fuzzy_word", "max_edits"], ["edits", "word"], limit, "_rank")
     return (

@@ -21,28 +21,25 @@ RULE_COLUMNS = ("keyword", "clause", "kind", "value", "distance", "negated")
 
 def _prepare_tests(tests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace the ``terms`` of fuzzy tests by their expansions and give each test its ``anchors``."""
-    kind = F.col("kind")
-    tests = tests.withColumns(
-        {"fuzzy_word": F.when(kind == "fuzzy", F.get("terms", 0)), "max_edits": matching.allowed_edits("distance")}
-    )
-    fuzzy = tests.where(kind == "fuzzy").select("fuzzy_word", "max_edits")
+    tests = tests.withColumn("max_edits", matching.allowed_edits("distance"))
+    tests = tests.selectExpr("*", "if(kind = 'fuzzy', get(terms, 0), NULL) AS fuzzy_word")
+    fuzzy = tests.where("kind = 'fuzzy'")
     if not fuzzy.isEmpty():
         tests = tests.join(matching.fuzzy_expansions(vocabulary, fuzzy), ["fuzzy_word", "max_edits"], "left")
-        expansions = F.coalesce("expansions", F.array())
-        tests = tests.withColumn("terms", F.when(kind == "fuzzy", expansions).otherwise(F.col("terms")))
-    needed = F.when(kind == "fuzzy", F.col("terms")).otherwise(matching.longest("terms"))
-    return tests.withColumn("anchors", matching.head_anchors(needed, kind == "prefix"))
+        tests = tests.withColumn("terms", F.expr("if(kind = 'fuzzy', coalesce(expansions, array()), terms)"))
+    anchors = matching.head_anchors("if(kind = 'fuzzy', terms, longest)", are_prefixes="kind = 'prefix'")
+    return tests.withColumn("longest", matching.longest("terms")).withColumn("anchors", anchors)
 
 
 def _holds(test: Column) -> Column:
     kind, terms, distance, words = test["kind"], test["terms"], test["distance"], F.col("words")
     return (
-        F.when(kind == "prefix", F.exists(words, lambda word: word.startswith(F.get(terms, 0))))
+        F.when(kind == "prefix", F.exists(terms, lambda stem: F.exists(words, lambda word: F.startswith(word, stem))))
         .when(kind == "fuzzy", F.arrays_overlap(terms, words))
-        .when(~text.has_all(words, terms), False)
+        .when(~F.forall(terms, lambda term: F.array_contains(words, term)), False)
         .when(kind == "terms", True)
         .when(distance == 0, text.has_phrase(words, terms))
-        .otherwise(text.phrase_moves(words, terms, distance).isNotNull())
+        .otherwise(text.has_phrase(words, terms) | F.isnotnull(text.phrase_moves(words, terms, distance)))
     )
 
 
@@ -53,19 +50,15 @@ def _merged(anchors: Column | str) -> Column:
 def usable_rules(rules: DataFrame) -> DataFrame:
     """The rule rows that can be applied, with defaults filled in and the ``terms`` of their value."""
     require_columns(rules, RULE_COLUMNS, "the rules")
-    kind, size = F.col("kind"), F.size("terms")
-    fits_kind = (kind.isin("terms", "phrase") & (size > 0)) | (kind.isin("prefix", "fuzzy") & (size == 1))
     return (
-        rules.dropna(subset=["keyword", "clause"])
-        .select(
-            "keyword",
-            "clause",
-            "kind",
-            text.words("value").alias("terms"),
-            F.greatest(F.col("distance").cast("int"), F.lit(0)).alias("distance"),
-            F.coalesce(F.col("negated").cast("boolean"), F.lit(False)).alias("negated"),
+        rules.withColumn("terms", text.words("value"))
+        .where("keyword IS NOT NULL AND clause IS NOT NULL")
+        .where("kind IN ('terms', 'phrase') AND size(terms) > 0 OR kind IN ('prefix', 'fuzzy') AND size(terms) = 1")
+        .selectExpr(
+            *("keyword", "clause", "kind", "terms"),
+            "greatest(int(distance), 0) AS distance",
+            "boolean(negated) IS TRUE AS negated",
         )
-        .where(fits_kind)
     )
 
 
@@ -76,8 +69,7 @@ def match_rule_table(sentences: DataFrame, rules: DataFrame, vocabulary: DataFra
     """
     tests = _prepare_tests(usable_rules(rules), sentences if vocabulary is None else vocabulary)
     # A clause is anchored on the required test whose words are longest; plain words beat prefixes.
-    rarity = F.struct(F.col("kind") != "prefix", F.length(matching.longest("terms")[0]), "anchors")
-    rarest = F.max(F.when(~F.col("negated"), rarity))["anchors"]
+    rarest = F.expr("max(struct(kind != 'prefix', len(longest[0]), anchors)) FILTER (WHERE NOT negated)")["anchors"]
     patterns = (
         tests.groupBy("keyword", "clause")
         .agg(
@@ -95,7 +87,7 @@ def match_rule_table(sentences: DataFrame, rules: DataFrame, vocabulary: DataFra
 def read_queries(keywords: DataFrame) -> DataFrame:
     """The distinct keywords in search syntax, with their ``steps`` or the ``reason`` why they are malformed."""
     require_columns(keywords, ["keyword"], "the keywords")
-    written = keywords.where(uses_syntax(F.col("keyword"))).select("keyword").distinct()
+    written = keywords.where(uses_syntax("keyword")).select("keyword").distinct()
     return checkpoint(written.withColumn("query", query_steps("keyword")).select("keyword", "query.*"))
 
 

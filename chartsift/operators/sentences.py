@@ -21,9 +21,9 @@ _DETAILS = {"sentence_order": "ordre", "tagAvec": "tagAvec", "tagSans": "tagSans
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Flatten the type labels and add ``patient_ipp`` and ``doc_day``, as far as the columns are there."""
     present = documents.columns
-    derived = {label: F.col(f"{label}.libelle") for label in ("type", "sousType") if label in present}
+    derived = {label: F.expr(f"{label}.libelle") for label in ("type", "sousType") if label in present}
     if "ipp" in present:
-        derived["patient_ipp"] = F.col("ipp")
+        derived["patient_ipp"] = F.expr("ipp")
     if "dateDebut" in present:
         derived["doc_day"] = day_of("dateDebut")
     return documents.withColumns(derived)
@@ -35,11 +35,11 @@ def all_sentences(documents: DataFrame) -> DataFrame:
     ``offset`` is the position in the list, from 0; ``sentence_order`` is the stored number.
     """
     require_columns(documents, ["store_id", "phrases"], "the documents")
-    described = describe_documents(spread(documents, "store_id"))
     return (
-        described.select("*", F.posexplode("phrases").alias("offset", "_phrase"))
-        .where(F.col("_phrase").isNotNull())
-        .withColumns({name: F.col(f"_phrase.{field}") for name, field in {"sentence": "texte", **_DETAILS}.items()})
+        describe_documents(spread(documents, "store_id"))
+        .selectExpr("*", "posexplode(phrases) AS (offset, _phrase)")
+        .where("_phrase IS NOT NULL")
+        .selectExpr("*", "_phrase.texte AS sentence", *[f"_phrase.{field} AS {name}" for name, field in _DETAILS.items()])
         .withColumn("words", words("sentence"))
         .drop("phrases", "_phrase")
     )
@@ -54,17 +54,19 @@ def searchable_sentences(
     reads from storage just the fields that a job goes on to use; the tags outweigh the texts.
     """
     require_columns(documents, ["store_id", "phrases"], "the documents")
-    lists = {f"_{field}": F.col(f"phrases.{field}") for field in ("texte", *_DETAILS.values())}
-    return (
+    fields = ("texte", *_DETAILS.values())
+    sentences = (
         describe_documents(spread(documents, "store_id"))
-        .withColumns(lists)
-        .select("*", F.posexplode("_texte").alias("offset", "sentence"))
-        .withColumns({name: F.get(f"_{field}", F.col("offset")) for name, field in _DETAILS.items()})
-        .where(F.col("sentence").isNotNull())
-        .where(has_tags("tagAvec", as_list(tags_with)) & has_tags("tagSans", as_list(tags_free_of)))
-        .withColumn("words", words("sentence"))
-        .drop("phrases", *lists)
+        .selectExpr("*", *[f"phrases.{field} AS _{field}" for field in fields])
+        .selectExpr("*", "posexplode(_texte) AS (offset, sentence)")
+        .selectExpr("*", *[f"get(_{field}, offset) AS {name}" for name, field in _DETAILS.items()])
+        .drop("phrases", *[f"_{field}" for field in fields])
+        .where("sentence IS NOT NULL")
     )
+    for column, tags in (("tagAvec", as_list(tags_with)), ("tagSans", as_list(tags_free_of))):
+        if tags:
+            sentences = sentences.where(has_tags(column, tags))
+    return sentences.withColumn("words", words("sentence"))
 
 
 def note_sentences(documents: DataFrame, tags_free_of: Iterable[str] = ()) -> DataFrame:

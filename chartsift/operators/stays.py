@@ -42,13 +42,12 @@ class StayPolicy:
         """Why a stay is not audited, or null if it is."""
 
         def any_code(column: str, pattern: str | None) -> Column:
-            return F.exists(column, lambda code: code.rlike("(?s)" + pattern)) if pattern else F.lit(False)
+            return F.exists(column, lambda code: F.rlike(code, F.lit("(?s)" + pattern))) if pattern else F.lit(False)
 
-        length = stay_length()
         return (
-            F.when(length.isNull() | (length < 0), "bad_dates")
-            .when(~period.covers(F.col("sortie")), "outside_period")
-            .when(length <= self.longer_than_days, "too_short")
+            F.when(F.expr("(entreele <= sortie) IS NOT TRUE"), "bad_dates")
+            .when(~period.covers("sortie"), "outside_period")
+            .when(stay_length() <= self.longer_than_days, "too_short")
             .when(any_code("actes", self.excluded_procedures), "radiotherapy_procedure")
             .when(any_code("diagcodes", self.excluded_diagnoses), "radiotherapy_diagnosis")
         )
@@ -101,14 +100,14 @@ def select_stays(
 
 def select_eligible_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
     """The stays discharged in the period that the policy does not exclude."""
-    return select_stays(documents, period=period).where(policy.exclusion(period).isNull())
+    return select_stays(documents, period=period).where(F.isnull(policy.exclusion(period)))
 
 
 def billing_groups(billing: DataFrame, period: Period) -> DataFrame:
     """The distinct billing groups of the stays discharged in the period, with ``code_severite``."""
     require_columns(billing, BILLING_COLUMNS, "the billing rows")
     return (
-        billing.where(period.covers(F.col("sortie").cast("date")))
+        billing.where(period.covers("date(sortie)"))
         .select(F.col("code_visite").cast("string"), "ghm_code", "ghm_lib")
         .distinct()
         .withColumn("code_severite", codes.severity_code("ghm_code"))
@@ -121,9 +120,26 @@ def highest_severity(billing: DataFrame) -> DataFrame:
     return levels.groupBy("code_visite").agg(F.max("severity").alias("severity"))
 
 
-def _time_slice(day: Column, lookback: Column) -> Column:
-    first, last = (F.lit(bound).cast("date") for bound in _SLICED_ERA)
-    return F.floor(F.datediff(F.least(F.greatest(day, first), last), first) / (lookback + _SLICE_DAYS))
+def _time_slice(day: str, lookback: str) -> str:
+    first, last = _SLICED_ERA
+    return f"unix_date(least(greatest({day}, DATE '{first}'), DATE '{last}')) DIV ({lookback} + {_SLICE_DAYS})"
+
+
+def stay_windows(stays: DataFrame, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each stay once per look-back and slice of the calendar that it covers, with the day that it ``opens``."""
+    slices = f"sequence({_time_slice('opens', '_lookback')}, {_time_slice('sortie', '_lookback')})"
+    return (
+        stays.withColumn("_lookback", F.explode(F.lit(policy.lookbacks)))
+        .selectExpr("*", "date_sub(entreele, _lookback) AS opens")
+        .where("opens <= sortie")
+        .selectExpr("*", f"explode({slices}) AS _slice")
+    )
+
+
+def in_window(patient: str) -> Column:
+    """The join condition between ``stay_windows`` and rows with this patient column, ``doc_day`` and ``lookback``."""
+    same_key = f"patient_ipp = {patient} AND _lookback = lookback AND _slice = {_time_slice('doc_day', 'lookback')}"
+    return F.expr(f"{same_key} AND doc_day >= opens AND doc_day <= sortie")
 
 
 def place_in_stays(
@@ -136,18 +152,5 @@ def place_in_stays(
     as well as the patient: that splits a patient with very many rows over many tasks, and a row
     meets only the stays near its day. With ``how="left"`` a stay has a null row per empty slice.
     """
-    opens = F.date_sub("entreele", F.col("_lookback"))
-    slices = F.sequence(_time_slice(opens, F.col("_lookback")), _time_slice(F.col("sortie"), F.col("_lookback")))
-    windows = (
-        stays.withColumn("_lookback", F.explode(F.lit(policy.lookbacks)))
-        .where(opens <= F.col("sortie"))
-        .withColumn("_slice", F.explode(slices))
-    )
-    rows = dated.withColumnRenamed("patient_ipp", "_patient")
-    belongs = [
-        F.col("patient_ipp") == F.col("_patient"),
-        F.col("_lookback") == F.col("lookback"),
-        F.col("_slice") == _time_slice(F.col("doc_day"), F.col("lookback")),
-        F.col("doc_day").between(opens, F.col("sortie")),
-    ]
-    return windows.join(rows, belongs, how).drop("_patient", "_lookback", "_slice")
+    placed = stay_windows(stays, policy).join(dated.withColumnRenamed("patient_ipp", "_ipp"), in_window("_ipp"), how)
+    return placed.drop("_ipp", "_lookback", "_slice", "opens")

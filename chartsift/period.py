@@ -40,27 +40,27 @@ class Period:
         if not (self.start and self.end) or (self.end - self.start).days > days:
             raise ValueError(f"the period must end at most {days} days after it starts")
 
-    def covers(self, day: Column) -> Column:
-        """Whether a date lies in the period; false for null."""
-        inside = day.isNotNull()
+    def covers(self, day: str) -> Column:
+        """Whether the date in a column lies in the period; false for null."""
+        tests = [f"{day} IS NOT NULL"]
         if self.start:
-            inside &= day >= F.lit(self.start)
+            tests.append(f"{day} >= DATE '{self.start}'")
         if self.end:
-            inside &= day <= F.lit(self.end)
-        return inside
+            tests.append(f"{day} <= DATE '{self.end}'")
+        return F.expr(" AND ".join(tests))
 
-    def covers_timestamp(self, text: Column) -> Column:
-        """Whether the day written in an ISO timestamp lies in the period.
+    def covers_timestamp(self, text: str) -> Column:
+        """Whether the day written in a column of ISO timestamps lies in the period.
 
         ISO days sort like their text, so the bounds are tested on the raw column. Unlike a test
         on the parsed day, that reaches the Parquet reader and skips whole row groups.
         """
-        inside = day_of(text).isNotNull()
+        tests = [f"{text} IS NOT NULL"]
         if self.start:
-            inside = (text >= self.start.isoformat()) & inside
+            tests.append(f"{text} >= '{self.start}'")
         if self.end:
-            inside = (text < f"{self.end.isoformat()[:8]}{self.end.day + 1:02d}") & inside
-        return inside
+            tests.append(f"{text} < '{self.end.isoformat()[:8]}{self.end.day + 1:02d}'")
+        return F.expr(" AND ".join(tests)) & F.isnotnull(day_of(text))
 
 
 def split_at(cutoff: date | str) -> tuple[Period, Period]:

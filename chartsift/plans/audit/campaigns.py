@@ -29,7 +29,7 @@ def flagged_stays(spark: SparkSession, data_dir: str, period: Period, *stay_colu
 def coder_worklist(spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR) -> DataFrame:
     """Each ward's stays to recode, ranked by the likely gain: low billed severity, then many missing conditions."""
     stays = checkpoint(flagged_stays(spark, data_dir, period, "code_visite", "ward"))
-    billed = highest_severity(Warehouse(spark, data_dir).table(BILLING).where(period.covers(F.col("sortie"))))
+    billed = highest_severity(Warehouse(spark, data_dir).table(BILLING).where(period.covers("sortie")))
     listed = join_lookup(stays, billed, "code_visite", "left", spread_by="stay_store_id").select(
         "stay_store_id", "code_visite", F.col("ward").alias("service"), "severity", "keywords", "affirmed_hits"
     )

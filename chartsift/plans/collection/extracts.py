@@ -163,9 +163,9 @@ def export_note_texts(
     )
     path = f"{output_folder(spark, 'texts', output_dir)}/notes"
     write_lines(lines, path, mode, folder_by="folder")
-    stored = spark.read.schema("value string, folder string").text(filesystem.literal(path), lineSep="\n")
+    stored = spark.read.text(filesystem.literal(path), lineSep="\n", recursiveFileLookup=True)
     return stored.select(
         F.substring_index("value", "\t", 1).cast("long").alias("store_id"),
-        "folder",
+        F.regexp_extract("_metadata.file_path", r"/folder=(\w+)/[^/]+$", 1).alias("folder"),
         F.substring_index("value", "\t", -1).alias("note_text"),
     )

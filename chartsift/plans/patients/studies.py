@@ -125,7 +125,7 @@ def _merged_summaries() -> tuple[Column, Column]:
 
 def estimate_patients(summaries: DataFrame, months: Period) -> DataFrame:
     """Per keyword, the exact ``hits`` and estimated distinct ``patients`` of the months that begin in a period."""
-    return summaries.where(months.covers(F.col("month"))).groupBy("keyword").agg(*_merged_summaries())
+    return summaries.where(months.covers("month")).groupBy("keyword").agg(*_merged_summaries())
 
 
 def approx_keyword_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chartsift.operators import file_diff
 from chartsift.plans.reconcile.verdict import Comparison, conclude
 from chartsift.runtime import output_folder
-from chartsift.sources.files import decode_files, read_text_tree
+from chartsift.sources.files import decode_files, read_file_tree
 from chartsift.sources.warehouse import FILES, Warehouse
+from chartsift.sources.workbooks import WORKBOOK_SUFFIX, read_sheets
 
 # The two trees in the stored table of files.
 EXPECTED_TREE = "expected/"
@@ -26,6 +27,12 @@ def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_diff.pair_files(tree(EXPECTED_TREE), tree(ACTUAL_TREE))
 
 
+def _real_tree(spark: SparkSession, folder: str, encoding: str | None) -> DataFrame:
+    files, is_workbook = read_file_tree(spark, folder, encoding), F.col("file_path").endswith(WORKBOOK_SUFFIX)
+    sheets = read_sheets(files.where(is_workbook)).selectExpr("concat_ws('/', file_path, sheet || '.csv')", "text")
+    return decode_files(files.where(~is_workbook)).selectExpr("file_path AS path", "text").union(sheets)
+
+
 def check_pairs(pairs: DataFrame, text_threshold: float, separator: str, output_dir: str | None) -> Comparison:
     """Store each expected file's status in ``statuses``. The check passes only if all are ``same``."""
     path = f"{output_folder(pairs.sparkSession, 'comparison', output_dir)}/statuses"
@@ -42,12 +49,12 @@ def check_folders(
     separator: str = ",",
     output_dir: str | None = None,
 ) -> Comparison:
-    """Compare two real folder trees. A text may differ by up to ``text_threshold`` percent."""
-    expected, actual = (
-        read_text_tree(spark, folder, encoding).withColumnRenamed("file_path", "path")
-        for folder in (expected_dir, actual_dir)
-    )
-    return check_pairs(file_diff.pair_files(expected, actual), text_threshold, separator, output_dir)
+    """Compare two real folder trees. A text may differ by up to ``text_threshold`` percent.
+
+    Each sheet of a workbook is compared as a table of its own, under ``<workbook>/<sheet>.csv``.
+    """
+    pairs = file_diff.pair_files(_real_tree(spark, expected_dir, encoding), _real_tree(spark, actual_dir, encoding))
+    return check_pairs(pairs, text_threshold, separator, output_dir)
 
 
 def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:

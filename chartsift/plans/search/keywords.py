@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartsift.functions.query_syntax import has_word, uses_syntax
+from chartsift.functions.query_syntax import has_word, keyword_problem
 from chartsift.functions.tags import NOT_HYPOTHETICAL, NOT_NEGATED
 from chartsift.functions.text import highlight, words
 from chartsift.operators.documents import Listed, as_list, select_documents
@@ -64,7 +64,7 @@ def search(
     if not isinstance(keywords, DataFrame):
         keywords = documents.sparkSession.createDataFrame([(text,) for text in as_list(keywords)], "keyword string")
     require_columns(keywords, ["keyword"], "the keywords")
-    keywords, keyword = keywords.select("keyword"), F.col("keyword")
+    keywords = keywords.select("keyword")
     chosen = select_documents(
         documents,
         sources=sources,
@@ -75,15 +75,13 @@ def search(
         period=period,
     )
     sentences = searchable_sentences(chosen, tags_with, tags_free_of)
-    hits = match_keywords(sentences, keywords).select(*HIT_COLUMNS)
-    blank = keywords.where(~has_word(keyword)).withColumn("reason", F.lit("no_keyword"))
+    hits = match_keywords(sentences, keywords).selectExpr(*HIT_COLUMNS)
+    set_aside = keywords.withColumn("reason", keyword_problem("keyword"))
     if search_syntax:
-        queries = read_queries(keywords.where(has_word(keyword)))
-        hits = hits.union(match_queries(sentences, queries).select(*HIT_COLUMNS))
-        unread = queries.select("keyword", "reason").dropna()
-    else:
-        unread = keywords.where(has_word(keyword) & uses_syntax(keyword)).withColumn("reason", F.lit("syntax"))
-    return SearchResult(hits, blank.union(unread))
+        queries = read_queries(keywords.where(has_word("keyword")))
+        hits = hits.union(match_queries(sentences, queries).selectExpr(*HIT_COLUMNS))
+        set_aside = set_aside.where("reason != 'syntax'").union(queries.select("keyword", "reason"))
+    return SearchResult(hits, set_aside.where("reason IS NOT NULL"))
 
 
 def search_snapshot(
@@ -104,6 +102,11 @@ def limit_sentences(hits: DataFrame, per_document: int) -> DataFrame:
     return ranked.where(F.col("hit_rank") <= per_document)
 
 
+def limit_hits(hits: DataFrame, per_keyword: int) -> DataFrame:
+    """The first hits of each keyword, in the order of documents and sentences, with their ``hit_rank``."""
+    return first_per_group(hits, ["keyword"], ["store_id", "offset"], per_keyword, "hit_rank")
+
+
 def limit_documents(hits: DataFrame, limit: int = DEFAULT_DOCUMENT_LIMIT, few_keywords: bool | None = None) -> DataFrame:
     """All hits in the first ``limit`` documents of each keyword, with its ``total_documents``. Zero is no limit.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions import codes, delimited
 from chartsift.functions.dates import day_of
 from chartsift.operators.documents import select_documents
 from chartsift.operators.file_diff import is_table
-from chartsift.operators.shaping import compute_once
+from chartsift.operators.shaping import compute_once, spread
 from chartsift.operators.stays import STAY_COLUMNS, as_stays, stay_length
 from chartsift.runtime import output_folder
 from chartsift.schemas import STAY
@@ -40,24 +40,18 @@ def parse_stay_lists(texts: DataFrame, separator: str = ",") -> DataFrame:
 
     A row is ``valid`` if it has both ids and both days, in the right order.
     """
-    split = compute_once(texts, records=delimited.records("text", separator))
-    named = compute_once(split, names=delimited.header("records", separator))
-    rows = named.select("file_path", "names", F.posexplode(delimited.body("records")).alias("at", "record"))
-
-    def cell(name: str) -> Column:
-        return delimited.cell_named("cells", "names", F.lit(name))
-
-    typed = compute_once(rows, cells=delimited.cells("record", separator)).select(
-        "file_path",
-        (F.col("at") + 1).alias("row_number"),
-        cell("patient_ipp").alias("patient_ipp"),
-        cell("code_visite").alias("code_visite"),
-        day_of(cell("entreele")).alias("entreele"),
-        day_of(cell("sortie")).alias("sortie"),
-        codes.split_codes(cell("diagcodes")).alias("diagcodes"),
+    split = compute_once(spread(texts, "file_path"), records=delimited.records("text", separator))
+    named = compute_once(split, names=delimited.header("records", separator), rows=delimited.body("records"))
+    rows = named.selectExpr("file_path", "names", "posexplode(rows) AS (place, record)")
+    rows = compute_once(rows, cells=delimited.cells("record", separator))
+    wanted = ("patient_ipp", "code_visite", "entreele", "sortie", "diagcodes")
+    return (
+        compute_once(rows, **{name: delimited.cell_named("cells", "names", F.lit(name)) for name in wanted})
+        .selectExpr("file_path", "place + 1 AS row_number", *wanted)
+        .withColumns({"entreele": day_of("entreele"), "sortie": day_of("sortie")})
+        .withColumn("diagcodes", codes.split_codes("diagcodes"))
+        .selectExpr("*", "(isnotnull(patient_ipp) AND isnotnull(code_visite) AND entreele <= sortie) IS TRUE AS valid")
     )
-    valid = F.isnotnull("patient_ipp") & F.isnotnull("code_visite") & F.coalesce(stay_length() >= 0, F.lit(False))
-    return typed.withColumn("valid", valid)
 
 
 def read_stay_csv_files(

@@ -64,22 +64,18 @@ def approx_frequent_word_pairs(spark: SparkSession, data_dir: str, one_in: int =
     """
     pairs = (
         note_sentences(Warehouse(spark, data_dir).documents())
-        .select("store_id", "words", F.posexplode_outer("words").alias("at", "word"))
+        .select("words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("at") > 0)
         .select(F.concat_ws(" ", F.get("words", F.col("at") - 1), "word").alias("pair"))
     )
-    tracked = F.lit(12 * one_in)
-    merged = (
-        pairs.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch"), F.count("*").alias("n"))
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("n").alias("total_pairs"),
-        )
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    tracked = 12 * one_in
+    # The constant key spares the last merge from empty partitions, for which it has no result.
     return (
-        merged.select(F.inline(top), "total_pairs")
+        pairs.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.expr("count(*) AS pairs"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(pairs) AS total_pairs"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_pairs")
         .where(F.col("count") >= F.col("total_pairs") * 0.75 / one_in)
         .select(
             F.substring_index("item", " ", 1).alias("first_word"),

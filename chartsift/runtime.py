@@ -19,6 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column costs a dozen calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code; the default cache is too small to keep it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartsift.functions import delimited
 from chartsift.functions.text import decode_text
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.shaping import compute_once
+from chartsift.runtime import checkpoint
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
+from chartsift.sources.workbooks import WORKBOOK_SUFFIX, read_sheets
 
 # What to do if the target exists, and Spark's name for it.
 WRITE_MODES = {"overwrite": "overwrite", "append": "append", "create": "errorifexists"}
@@ -40,9 +43,23 @@ def read_delimited(spark: SparkSession, path: str, separator: str = ",", encodin
     return reader.csv(filesystem.literal(path), multiLine=True, enforceSchema=False)
 
 
+def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of a workbook as a table of text, with the columns that its first row names."""
+    book = spark.read.format("binaryFile").load(filesystem.literal(path)).selectExpr("path AS file_path", "content")
+    sheet = checkpoint(read_sheets(book).where("sheet_number = 0").select(delimited.records("text").alias("records")))
+    header = sheet.select(delimited.header("records")).first()
+    if header is None:
+        raise ValueError(f"{path} is not a workbook")
+    rows = sheet.select(F.explode(delimited.body("records")).alias("record"))
+    columns = {name: delimited.cell_value(F.get("cells", header[0].index(name))) for name in header[0] if name}
+    return compute_once(rows, cells=delimited.cells("record")).select([cell.alias(name) for name, cell in columns.items()])
+
+
 def read_dictionary(spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8") -> Dictionary:
-    """The dictionary in a delimited or ``.parquet`` file, named after the file."""
+    """The dictionary in a ``.xlsx``, ``.parquet`` or delimited file, named after the file."""
     name = PurePosixPath(path)
+    if name.suffix == WORKBOOK_SUFFIX:
+        return Dictionary(read_first_sheet(spark, path), name.stem)
     if name.suffix == ".parquet":
         return Dictionary(spark.read.parquet(filesystem.literal(path)), name.stem)
     return Dictionary(read_delimited(spark, path, separator, encoding), name.stem)

@@ -1,0 +1,63 @@
+"""Excel workbooks, in which coders keep their dictionaries. Each sheet is read as a delimited text."""
+
+import csv
+import io
+import sys
+import zipfile
+from xml.etree import ElementTree
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Executors receive this module's code with the task, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+WORKBOOK_SUFFIX = ".xlsx"
+
+
+def _text(element: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
+
+
+def _row(row: ElementTree.Element, shared: list[str]) -> list[str]:
+    values: list[str] = []
+    for cell in row.iterfind("{*}c"):
+        column = 0
+        for letter in cell.get("r", "").rstrip("0123456789"):
+            column = column * 26 + ord(letter) - ord("A") + 1
+        values += [""] * (column - 1 - len(values))
+        stored = cell.findtext("{*}v")
+        values.append(_text(cell) if stored is None else shared[int(stored)] if cell.get("t") == "s" else stored)
+    return values
+
+
+def _sheets(content: bytes) -> list[tuple[str, str]] | None:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+
+            def part(name: str) -> ElementTree.Element:
+                return ElementTree.fromstring(book.read(name[1:] if name.startswith("/") else f"xl/{name}"))
+
+            shared = list(map(_text, part("sharedStrings.xml"))) if "xl/sharedStrings.xml" in book.namelist() else []
+            targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
+            sheets = []
+            for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+                link = next((value for key, value in sheet.items() if key.endswith("}id")), None)
+                rows = (_row(row, shared) for row in part(targets[link]).iterfind("{*}sheetData/{*}row"))
+                csv.writer(text := io.StringIO(), lineterminator="\n").writerows(filter(any, rows))
+                sheets.append((sheet.get("name"), text.getvalue()))
+            return sheets
+    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError):
+        return None
+
+
+def read_sheets(files: DataFrame) -> DataFrame:
+    """One row per sheet of each workbook in ``content``: ``file_path``, ``sheet_number`` from 0, ``sheet``, ``text``.
+
+    The text is comma-separated and holds the values as stored, without formatting, so a date is
+    its serial number. A file that is no workbook gives one row of nulls.
+    """
+    sheets = F.udf(_sheets, "array<struct<sheet:string,text:string>>", useArrow=True)("content")
+    each = files.select("file_path", F.posexplode_outer(sheets).alias("sheet_number", "found"))
+    return each.select("file_path", "sheet_number", "found.*")

@@ -84,7 +84,7 @@ def test_a_day_is_taken_as_written(spark):
 
 def test_a_period_includes_its_whole_last_day(spark):
     inputs = ["2023-01-08T23:59:59Z", "2023-01-09", "2023-01-19T23:59:59Z", "2023-01-20", "2023-01-1x", None]
-    found = evaluate(spark, Period("2023-01-09", "2023-01-19").covers_timestamp(F.col("x")), inputs)
+    found = evaluate(spark, Period("2023-01-09", "2023-01-19").covers_timestamp("x"), inputs)
     assert found == [False, True, True, False, False, False]
 
 
@@ -122,7 +122,8 @@ def test_severity_is_the_last_character(spark):
 
 
 def test_delimited_text_keeps_quoted_separators_and_line_breaks(spark):
-    rows = F.transform(delimited.records("x", ";"), lambda record: delimited.cells(record, ";"))
+    written = F.transform(delimited.records("x", ";"), lambda record: delimited.cells(record, ";"))
+    rows = F.transform(written, lambda row: F.transform(row, delimited.cell_value))
     long_cell = 'x""\n;' * 50_000
     assert evaluate(spark, rows, ['a;b\n\n"x;\n""y"""; 5" disk;\n""\n', "", f'"{long_cell}"' + ";" * 20_000]) == [
         [["a", "b"], ['x;\n"y"', ' 5" disk', None], [None]],

@@ -96,6 +96,12 @@ def test_the_document_limit(notes, limit, expected):
     assert bag(limited.select("store_id", "total_documents")) == bag((store_id, 4) for store_id in expected)
 
 
+def test_the_hit_limit_counts_sentences(spark):
+    documents = made_up.documents(spark, *[note("1", "2023-01-01", "Anémie.", "Anémie.")] * 2)
+    limited = keywords.limit_hits(search(documents, "anémie").hits, 3)
+    assert bag(limited.select("store_id", "offset", "hit_rank")) == bag([(1, 0, 1), (1, 1, 2), (2, 0, 3)])
+
+
 def test_fuzzy_matches_equal_brute_force(spark, data_dir):
     searched = naive.Notes(read_rows(data_dir, "clinical_docs"))
     terms = {
