@@ -135,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--patient", action="append", help="may be repeated")
     search.add_argument("--free-of", action="append", default=[], help="a tagSans tag; may be repeated")
 
-    compare = command("compare", _compare, "check a delivered tree; exit 1 if it differs", "expected", "actual", "output")
+    compare = command(
+        "compare", _compare, "check a delivered tree; exit 1 if it differs", "expected", "actual", "output"
+    )
     compare.add_argument("--threshold", type=float, default=0, help="percent by which a text may differ")
     compare.add_argument("--encoding", choices=["utf-8", "iso-8859-1"])
 

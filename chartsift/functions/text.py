@@ -72,7 +72,7 @@ def phrase_moves(tokens: Column, terms: Column, most: Column) -> Column:
     costs 1 and a swap costs 2. Once the smallest shift is fixed, the earliest free occurrence of
     each term is the best, so only a window of ``most`` words is read per term and starting point.
     """
-    reach = F.least(most, F.size(tokens) + F.size(terms)) + 1
+    reach = F.least(most, F.size(tokens) + F.size(terms))
 
     def shifts_of(term: Column, rank: Column) -> Column:
         return F.array_compact(F.transform(tokens, lambda word, at: F.when(word == term, at + 1 - rank)))
@@ -81,11 +81,12 @@ def phrase_moves(tokens: Column, terms: Column, most: Column) -> Column:
         def place(taken: Column, term: Column) -> Column:
             previous = F.array_max(F.filter(taken, lambda _, rank: F.get(terms, rank) == term))
             start = F.greatest(smallest + F.array_size(taken), previous + 1, F.lit(1))
-            step = F.array_position(F.slice(tokens, start, reach), term).cast("int")
-            return F.when(step > 0, F.array_append(taken, start + step - 1))
+            free = F.filter(F.sequence(start, start + reach), lambda at: F.try_element_at(tokens, at) == term)
+            return F.array_append(taken, F.get(free, 0))
 
         def cost(taken: Column) -> Column:
-            return F.array_max(F.transform(taken, lambda at, rank: at - rank)) - smallest
+            largest = F.array_max(F.transform(taken, lambda at, rank: at - rank))
+            return F.when(F.forall(taken, lambda at: F.isnotnull(at)), largest - smallest)
 
         return F.aggregate(terms, F.array().cast("array<int>"), place, cost)
 

@@ -47,7 +47,7 @@ class TokenClassifier:
         """
         weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
         observed = examples.select("tokens", F.col("label").cast("double"), weight.cast("double").alias("weight"))
-        prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"), F.lit(0.5))
+        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)", "double(0.5)")
         merged = checkpoint(observed.union(prior).groupBy("tokens", "label").agg(F.sum("weight").alias("weight")))
         total = merged.agg(F.sum("weight")).first()[0]
         learner = LogisticRegression(
@@ -72,7 +72,8 @@ def score_with_each(rows: DataFrame, classifiers: Mapping[str, TokenClassifier])
     scored = _hashed(rows)
     for name, classifier in classifiers.items():
         model = classifier.model
-        scored = model.transform(scored, {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""})
+        outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(scored, outputs)
     return scored.withColumns({name: F.unwrap_udt(name)["values"][1] for name in classifiers}).drop("features")
 
 

@@ -16,6 +16,7 @@ from chartsift.operators.joins import join_lookup
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.sentences import note_sentences
+from chartsift.operators.shaping import fan_out
 from chartsift.runtime import checkpoint
 from chartsift.sources.warehouse import Warehouse
 
@@ -41,8 +42,7 @@ def _profiles(sentences: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The ``weight`` of each telling ``context`` of each ``subject``, of ``kind`` word or keyword."""
     # A template that is repeated a million times says no more about its words than it does once.
     wordings = sentences.select(F.regexp_replace(F.lower("sentence"), r"\b[0-9]+\b", "").alias("sentence"))
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    distinct = wordings.distinct().repartition(cores, "sentence").withColumn("words", words("sentence"))
+    distinct = fan_out(wordings.distinct(), "sentence").withColumn("words", words("sentence"))
     each_word = distinct.select("words", F.posexplode_outer("words").alias("at", "word"))
     mentions = match_keywords(distinct, dictionary.usable, dictionary.small).withColumn(
         "places", F.transform("terms", lambda term: F.array_position("words", term) - 1)

@@ -52,7 +52,9 @@ def train_tagger(sentences: DataFrame, path: str) -> None:
 
 def tag_sentences(sentences: DataFrame, path: str) -> DataFrame:
     """Add ``p_negated``, ``p_hypothetical`` and ``p_history``, from the ``sentence`` and the saved models alone."""
-    models = run_together(sentences.sparkSession, *[partial(TokenClassifier.load, f"{path}/{name}") for name in CONTEXTS])
+    models = run_together(
+        sentences.sparkSession, *[partial(TokenClassifier.load, f"{path}/{name}") for name in CONTEXTS]
+    )
     scored = _with_tokens(sentences.withColumn("wording", _wording("sentence")))
     for name, model in zip(CONTEXTS, models):
         scored = model.score(scored, f"p_{name}")

@@ -56,7 +56,9 @@ def predict_severity(stays: DataFrame, model: TokenClassifier, diagcodes: Column
         scored = model.score(asked, f"_above{level}")
     chances = [F.col(f"_above{level}") for level in _THRESHOLDS]
     median = 1 + sum((chance >= 0.5).cast("int") for chance in chances)
-    return scored.select(*stays.columns, F.struct(median.alias("level"), (1 + sum(chances)).alias("expected")).alias(name))
+    return scored.select(
+        *stays.columns, F.struct(median.alias("level"), (1 + sum(chances)).alias("expected")).alias(name)
+    )
 
 
 def learn_stay_severity(
@@ -70,9 +72,8 @@ def learn_stay_severity(
     predicted = predict_severity(later, TokenClassifier.load(f"{folder}/model"), F.col("diagcodes"), "predicted")
     level = F.col("predicted.level").alias("predicted_severity")
     scores = store(predicted.select("store_id", "billed_severity", level), f"{folder}/scores")
-    error = F.abs(F.col("billed_severity") - F.col("predicted_severity"))
-    quality = scores.agg(
-        F.count(error).alias("rows"), F.avg((error == 0).cast("int")).alias("accuracy"), F.avg(error).alias("mean_error")
+    quality = scores.selectExpr("abs(billed_severity - predicted_severity) AS error").selectExpr(
+        "count(error) AS rows", "avg(int(error = 0)) AS accuracy", "avg(error) AS mean_error"
     )
     store(quality, f"{folder}/quality")
     return scores

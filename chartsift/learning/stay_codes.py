@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.codes import categories, list_length, or_empty
+from chartsift.functions.codes import list_length, or_empty
 from chartsift.functions.tags import is_affirmed
 from chartsift.learning.classifier import TokenClassifier, area_under_curve, token
-from chartsift.operators.audit import audited_stays, notes_for, words_of_stays
-from chartsift.operators.joins import broadcast_if_small
+from chartsift.operators.audit import notes_for
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.sentences import searchable_sentences
+from chartsift.operators.stay_words import category_counts, stays_with_categories, word_category_counts, words_of_stays
 from chartsift.period import Period, split_at
 from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources import filesystem
@@ -30,34 +30,17 @@ _MIN_STAYS = 3
 _CUES_PER_CATEGORY = 30
 
 
-def _stays(documents: DataFrame, period: Period) -> DataFrame:
-    stays = audited_stays(documents, period).withColumn("billed", categories("diagcodes"))
-    return checkpoint(stays.select("stay_store_id", "patient_ipp", "entreele", "sortie", "billed"))
-
-
 def _statements(documents: DataFrame, period: Period) -> DataFrame:
     """The sentences that are affirmed, or untagged and therefore most likely so."""
     return searchable_sentences(notes_for(documents, period)).where(is_affirmed() | (list_length("tagSans") == 0))
 
 
-def _pick_cues(stays: DataFrame, words: DataFrame, top: int) -> DataFrame:
-    """The ``top`` commonest categories, each with the list of ``cues`` most associated with it."""
-    sizes = stays.select(F.explode("billed").alias("category")).groupBy("category").agg(F.count("*").alias("coded"))
-    commonest = checkpoint(sizes.orderBy(F.desc("coded"), "category").limit(top))
-    targets = commonest.agg(F.collect_list("category")).scalar()
-    # The null category stands for "any", so that one aggregation also yields each word's own total.
-    held = F.array_append(F.array_intersect("billed", targets), F.lit(None).cast("string"))
-    together = (
-        words.select("word", held.alias("held"))
-        .select("word", F.explode_outer("held").alias("category"))
-        .groupBy("word", "category")
-        .agg(F.count("*").alias("both"))
-        .where(F.col("both") >= _MIN_STAYS)
-        .withColumn("written", F.max("both").over(Window.partitionBy("word")))
-        .join(F.broadcast(commonest), "category")
-    )
-    rate = F.col("coded") / stays.agg(F.count("*")).scalar()
-    association = F.try_divide(F.col("both") - F.col("written") * rate, F.sqrt(F.col("written") * rate * (1 - rate)))
+def _pick_cues(stays: DataFrame, words: DataFrame, commonest: DataFrame) -> DataFrame:
+    """Each of the few ``commonest`` categories with the list of ``cues`` most associated with it."""
+    together = word_category_counts(words, _MIN_STAYS).join(F.broadcast(commonest), "category")
+    rate = F.col("category_stays") / stays.agg(F.count("*")).scalar()
+    by_chance = F.col("word_stays") * rate
+    association = F.try_divide(F.col("both_stays") - by_chance, F.sqrt(by_chance * (1 - rate)))
     strong = together.withColumn("association", association).where(F.col("association") >= _MIN_ASSOCIATION)
     best = first_per_group(strong, ["category"], [F.desc("association"), "word"], _CUES_PER_CATEGORY, "rank")
     cues = best.groupBy("category").agg(F.sort_array(F.collect_list("word")).alias("cues"))
@@ -83,22 +66,25 @@ def _questions(stays: DataFrame, cue_words: DataFrame, cues: DataFrame) -> DataF
 
 
 def _vocabulary(cues: DataFrame) -> DataFrame:
-    return broadcast_if_small(cues.select(F.explode("cues").alias("word")))
+    """The cues of all categories: at most ``_CUES_PER_CATEGORY`` for each, so always few enough to broadcast."""
+    return F.broadcast(cues.select(F.explode("cues").alias("word")))
 
 
 def train_coder(documents: DataFrame, period: Period, path: str, top: int = 20) -> None:
     """Learn the ``top`` commonest categories from the eligible stays of a period, and save the model."""
-    stays = _stays(documents, period)
-    words = checkpoint(words_of_stays(stays, _statements(documents, period)).select("stay_store_id", "billed", "word"))
-    cues = store(_pick_cues(stays, words, top), f"{path}/cues")
+    stays = stays_with_categories(documents, period)
+    commonest = checkpoint(category_counts(stays).orderBy(F.desc("category_stays"), "category").limit(top))
+    stays = stays.withColumn("billed", F.array_intersect("billed", commonest.agg(F.collect_list("category")).scalar()))
+    words = checkpoint(words_of_stays(stays, _statements(documents, period)))
+    cues = store(_pick_cues(stays, words, commonest), f"{path}/cues")
     questions = _questions(stays, words.join(_vocabulary(cues), "word", "left_semi"), cues)
     TokenClassifier.fit(questions.withColumnRenamed("coded", "label")).save(f"{path}/weights")
 
 
 def predict_codes(documents: DataFrame, period: Period, path: str) -> DataFrame:
-    """Per eligible stay of a period and category of the saved model: its ``probability`` and whether it is ``coded``."""
+    """Per eligible stay of a period and category of the saved model: its ``probability``, and if it is ``coded``."""
     cues = documents.sparkSession.read.parquet(filesystem.literal(f"{path}/cues"))
-    stays = _stays(documents, period)
+    stays = stays_with_categories(documents, period)
     questions = _questions(stays, words_of_stays(stays, _statements(documents, period), only=_vocabulary(cues)), cues)
     return TokenClassifier.load(f"{path}/weights").score(questions, "probability").drop("tokens")
 

@@ -78,20 +78,6 @@ def find_missing_codes(
     return placed.join(entries, "keyword").where(~share_a_code("code_list", "diagcodes"))
 
 
-def words_of_stays(
-    stays: DataFrame, sentences: DataFrame, only: DataFrame | None = None, policy: StayPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Each stay, once per distinct ``word`` of the sentences that belong to it, or ``only`` the listed words.
-
-    A patient's words are made distinct per day before the join, so their side of it does not
-    grow with the number of their notes.
-    """
-    daily = sentences.select("patient_ipp", "doc_day", "lookback", F.explode_outer("words").alias("word")).dropna()
-    if only is not None:
-        daily = daily.join(only, "word", "left_semi")
-    return place_in_stays(stays, daily.distinct(), policy).select(*stays.columns, "word").distinct()
-
-
 @dataclass(frozen=True)
 class Audit:
     """What the notes mention against what was billed, for the stays discharged in a period.

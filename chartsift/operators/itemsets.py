@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.joins import broadcast_if_small
+from chartsift.operators.shaping import fan_out
 from chartsift.runtime import checkpoint
 
 
 def weighted_baskets(table: DataFrame, items: Column | str) -> DataFrame:
     """Each distinct list of distinct items once, sorted, as ``items`` with the ``weight`` of its rows."""
-    return checkpoint(table.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight")))
+    baskets = table.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
+    return checkpoint(fan_out(baskets, "items"))
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:
@@ -24,20 +26,22 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 
 def _with_later_items(baskets: DataFrame) -> DataFrame:
-    each = baskets.select("items", "weight", F.posexplode("items").alias("at", "a"))
+    each = baskets.select("items", "weight", F.posexplode_outer("items").alias("at", "a"))
     return each.select("a", F.slice("items", F.col("at") + 2, F.size("items")).alias("later"), "weight")
 
 
 def pair_counts(baskets: DataFrame, min_support: int = 1) -> DataFrame:
     """The ``support`` of each pair ``a < b`` that reaches ``min_support``.
 
-    Pairs are summed inside the task that forms them; only the partial sums are shuffled.
+    Only frequent items are paired, and pairs are summed inside the task that forms them.
     """
-    if min_support > 1:
-        # Few items can be frequent: at most the number of all occurrences divided by min_support.
-        frequent = item_counts(baskets).where(F.col("support") >= min_support).agg(F.collect_list("a"))
-        baskets = baskets.select(F.array_intersect("items", frequent.scalar()).alias("items"), "weight")
-    pairs = _with_later_items(baskets).select("a", F.explode("later").alias("b"), "weight")
+    frequent = broadcast_if_small(item_counts(baskets).where(F.col("support") >= min_support).select("a"))
+    pairs = (
+        _with_later_items(baskets)
+        .join(frequent, "a", "left_semi")
+        .select("a", F.explode("later").alias("b"), "weight")
+        .join(frequent.toDF("b"), "b", "left_semi")
+    )
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
 
 

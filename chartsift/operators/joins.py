@@ -16,10 +16,14 @@ SALTS = 1024
 _HASH_ENTRY_BYTES = 32
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits(table: DataFrame) -> Column:
     """An aggregate that measures the table's uncompressed size and says whether it may be broadcast."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.expr(f"zeroifnull(sum(octet_length(to_json(struct(*))) + {_HASH_ENTRY_BYTES})) <= {limit}")
+    row_bytes = f"octet_length(to_json(struct(*))) + {_HASH_ENTRY_BYTES}"
+    return F.expr(f"zeroifnull(sum({row_bytes})) <= {_broadcast_limit(table)}")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,28 +36,48 @@ def broadcast_if_small(table: DataFrame, small: bool | None = None) -> DataFrame
     return F.broadcast(table) if (fits_broadcast(table) if small is None else small) else table
 
 
-def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     # A hash, not a random number: a task that is run again must send each row to the same place.
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
 
 
+def _maybe_listed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Drop most of the rows whose key the lookup lacks, and never one whose key it has.
+
+    This is a blocked Bloom filter. It has a fixed number of 64-bit blocks, as many as fit a
+    broadcast, however long the lookup is; a longer lookup only lets more rows through.
+    """
+    blocks = _broadcast_limit(rows) // _HASH_ENTRY_BYTES
+    if blocks < 1 or rows.schema[key].dataType != lookup.schema[key].dataType:
+        return rows
+    block = f"pmod(xxhash64({key}), {blocks})"
+    bits = f"(shiftleft(1L, hash({key})) | shiftleft(1L, hash({key}, 1)))"
+    seen = lookup.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(seen), F.expr(f"{block} = _block AND _bits & {bits} = {bits}"), "left_semi")
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, *, spread_by: Column | str, small: bool | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, *, spread_by: str, small: bool | None = None
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key: inner, left, left_semi or left_anti.
 
-    A lookup that fits is broadcast, and ``rows`` do not move. Otherwise the rows of each key are
-    split by ``spread_by``, and a lookup row is copied only to the parts that its key really has,
-    so rare keys cost no copies. That reads the key of ``rows`` twice; checkpoint costly rows first.
+    A lookup that fits is broadcast, and ``rows`` do not move. Otherwise rows that cannot be in
+    the result are dropped where they lie, and those of each key are split by ``spread_by``. A
+    lookup row is copied only to the parts that its key really has, so rare keys cost no copies.
+    That reads the key of ``rows`` twice; checkpoint costly rows first.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), key, how)
+    if how in ("inner", "left_semi"):
+        rows = _maybe_listed(rows, lookup, key)
+    if spread_by == key:
+        return rows.join(lookup, key, how)
     salted = _salted(rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def with_group_totals(rows: DataFrame, key: str, *totals: Column, spread_by: Column | str) -> DataFrame:
+def with_group_totals(rows: DataFrame, key: str, *totals: Column, spread_by: str) -> DataFrame:
     """Put aggregates of each non-null key on its rows, as a window would, but without one task per key."""
     salted = _salted(rows, spread_by)
     summary = salted.groupBy(key).agg(*totals, F.collect_set("_salt").alias("_salt"))

@@ -39,7 +39,9 @@ def all_sentences(documents: DataFrame) -> DataFrame:
         describe_documents(spread(documents, "store_id"))
         .selectExpr("*", "posexplode(phrases) AS (offset, _phrase)")
         .where("_phrase IS NOT NULL")
-        .selectExpr("*", "_phrase.texte AS sentence", *[f"_phrase.{field} AS {name}" for name, field in _DETAILS.items()])
+        .selectExpr(
+            "*", "_phrase.texte AS sentence", *[f"_phrase.{field} AS {name}" for name, field in _DETAILS.items()]
+        )
         .withColumn("words", words("sentence"))
         .drop("phrases", "_phrase")
     )

@@ -25,12 +25,22 @@ def filter_last(table: DataFrame, condition: Column) -> DataFrame:
     return compute_once(table, _passes=condition).where("_passes").drop("_passes")
 
 
+def is_small_scan(table: DataFrame) -> bool:
+    """Whether a table's files are too small for their scan to give every core a task."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(files) < cores and sum(file_size(spark, path) for path in files) < cores * _SMALLEST_SPLIT_BYTES
+
+
 def spread(table: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of an input too small for its scan to do so. Large scans are left alone."""
+    """Give every core a share of a small scan. Large scans and streams are left alone."""
+    if table.isStreaming or not is_small_scan(table):
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_key)
+
+
+def fan_out(table: DataFrame, unique_key: str) -> DataFrame:
+    """Share out rows that are about to multiply, which Spark would pack into few tasks for their small size."""
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not table.isStreaming:
-        files = table.inputFiles()
-        if not 0 < len(files) < cores or sum(file_size(spark, path) for path in files) >= cores * _SMALLEST_SPLIT_BYTES:
-            return table
-    return table.repartition(cores, unique_key)
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(partitions, unique_key)

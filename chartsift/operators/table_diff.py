@@ -36,7 +36,9 @@ def _equal(left: Column, left_type: DataType, right: Column, right_type: DataTyp
     return _as_text(left, left_type).eqNullSafe(_as_text(right, right_type))
 
 
-def _difference(kind: str, column: str | None = None, left: Column | None = None, right: Column | None = None) -> Column:
+def _difference(
+    kind: str, column: str | None = None, left: Column | None = None, right: Column | None = None
+) -> Column:
     parts = {"kind": kind, "column_name": column, "left_value": left, "right_value": right}
     return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in parts.items()])
 

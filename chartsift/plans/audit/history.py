@@ -123,7 +123,7 @@ class StoredFindings:
         changes = checkpoint(deciding_changes(parse_changes(feed)))
         former_owners = keep_listed(documents.select("store_id", "ipp"), "store_id", changes).select("ipp")
         touched = checkpoint(former_owners.union(changes.select("ipp")).dropna().distinct())
-        findings = self._audit(keep_listed(apply_changes(documents, changes), "ipp", touched))
+        findings = self._audit(apply_changes(keep_listed(documents, "ipp", touched), changes))
         cleared = touched.select(F.col("ipp").alias("patient_ipp"), F.lit(True).alias(DELETED))
         self.table.apply(findings.withColumn(DELETED, F.lit(False)).unionByName(cleared, allowMissingColumns=True))
 

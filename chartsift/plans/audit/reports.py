@@ -119,7 +119,9 @@ def run_audit(
         rejected = explained.where((F.col("status") != "syntax") | F.col("reason").isNotNull())
 
     report = as_report(audit.findings(hits, stays), dictionary, viewer_url)
-    return _store_with_rejects(report, rejected, output_folder(spark, "audit", output_dir), dictionary.name, file_format)
+    return _store_with_rejects(
+        report, rejected, output_folder(spark, "audit", output_dir), dictionary.name, file_format
+    )
 
 
 def missing_code_audit(

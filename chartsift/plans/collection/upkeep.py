@@ -23,7 +23,9 @@ _WELL_FORMED_DIAGNOSIS = rf"\A{DIAGNOSIS_NAMESPACE}[A-Z][0-9]{{2}}[0-9.]*\z"
 
 
 def _list_lengths() -> list[Column]:
-    return [list_length("phrases.ordre").alias("sentence_count"), list_length("diagnostics.uri").alias("diagnosis_count")]
+    return [
+        list_length("phrases.ordre").alias("sentence_count"), list_length("diagnostics.uri").alias("diagnosis_count")
+    ]
 
 
 def ingest_documents(raw: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -52,7 +52,9 @@ def select_cohort(
         )
         .where(F.isnotnull("mention_day") & ~F.col("excluded"))
     )
-    identity = warehouse.table(PATIENTS).select("ipp", "identite.sexe", F.col("identite.anneeNaissance").alias("birth_year"))
+    identity = warehouse.table(PATIENTS).select(
+        "ipp", "identite.sexe", F.col("identite.anneeNaissance").alias("birth_year")
+    )
     return selected.drop("excluded").join(identity, "ipp", "left")
 
 

@@ -36,7 +36,9 @@ def check_tables(
     if not trust_keys:
         require_unique(left, keys, "the left table")
         require_unique(right, keys, "the right table")
-    return conclude(differences, F.lit(True), f"{output_folder(left.sparkSession, 'comparison', output_dir)}/differences")
+    return conclude(
+        differences, F.lit(True), f"{output_folder(left.sparkSession, 'comparison', output_dir)}/differences"
+    )
 
 
 def _comparable_snapshots(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +100,9 @@ def compare_snapshot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
     )
     was, still = F.array_contains("old", F.col("tag")), F.array_contains("new", F.col("tag"))
-    cases = {"in_both": was.eqNullSafe(still), "current_only": ~still.eqNullSafe(True), "next_only": ~was.eqNullSafe(True)}
+    cases = {
+        "in_both": was.eqNullSafe(still), "current_only": ~still.eqNullSafe(True), "next_only": ~was.eqNullSafe(True)
+    }
     return (
         taggings.withColumn("tag", F.explode(F.array_compact(F.array_union("old", "new"))))
         .groupBy("tag")

@@ -91,7 +91,9 @@ def search_snapshot(
     **filters: Any,
 ) -> SearchResult:
     """``search`` a stored snapshot, by default for the keywords of the stored dictionary."""
-    return search(warehouse.documents(snapshot), warehouse.table(DICTIONARY) if keywords is None else keywords, **filters)
+    return search(
+        warehouse.documents(snapshot), warehouse.table(DICTIONARY) if keywords is None else keywords, **filters
+    )
 
 
 def limit_sentences(hits: DataFrame, per_document: int) -> DataFrame:
@@ -107,7 +109,9 @@ def limit_hits(hits: DataFrame, per_keyword: int) -> DataFrame:
     return first_per_group(hits, ["keyword"], ["store_id", "offset"], per_keyword, "hit_rank")
 
 
-def limit_documents(hits: DataFrame, limit: int = DEFAULT_DOCUMENT_LIMIT, few_keywords: bool | None = None) -> DataFrame:
+def limit_documents(
+    hits: DataFrame, limit: int = DEFAULT_DOCUMENT_LIMIT, few_keywords: bool | None = None
+) -> DataFrame:
     """All hits in the first ``limit`` documents of each keyword, with its ``total_documents``. Zero is no limit.
 
     The cut is found on ids alone; sentences are then filtered where they lie.
@@ -204,7 +208,9 @@ def highlight_hits(spark: SparkSession, data_dir: str, before: str = "<em>", aft
     hits = compute_once(search_snapshot(Warehouse(spark, data_dir)).hits, terms=words("keyword"))
     marked = compute_once(hits, sentence_highlighted=highlight("sentence", "terms", before, after))
     marks = (F.length("sentence_highlighted") - F.length("sentence")) / len(before + after)
-    return marked.select("keyword", "store_id", "offset", "sentence_highlighted", marks.cast("int").alias("marked_words"))
+    return marked.select(
+        "keyword", "store_id", "offset", "sentence_highlighted", marks.cast("int").alias("marked_words")
+    )
 
 
 def export_sorted_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ def stay_groups(
     return billing_groups(as_table(spark, database or Warehouse(spark, data_dir).table(BILLING)), period)
 
 
-def sql_file_extract(spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR, file: str | None = None) -> DataFrame:
+def sql_file_extract(
+    spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR, file: str | None = None
+) -> DataFrame:
     """Run a site's SQL file over the billing rows of a period; by default, the monthly case mix."""
     return run_sql_file(
         spark,

@@ -10,14 +10,15 @@ from chartsift.functions.dates import day_of
 from chartsift.operators.documents import select_documents
 from chartsift.operators.file_diff import is_table
 from chartsift.operators.shaping import compute_once, spread
-from chartsift.operators.stays import STAY_COLUMNS, as_stays, stay_length
+from chartsift.operators.stays import STAY_COLUMNS, as_stays
 from chartsift.runtime import output_folder
 from chartsift.schemas import STAY
 from chartsift.sources.files import decode_files, read_export, store, write_delimited
 from chartsift.sources.warehouse import FILES, Warehouse
 
 STAY_EXTRACT = (
-    "store_id bigint, patient_ipp string, code_visite string, entreele date, sortie date, diagcodes string, actes string"
+    "store_id bigint, patient_ipp string, code_visite string, entreele date, sortie date, "
+    "diagcodes string, actes string"
 )
 
 

@@ -78,7 +78,9 @@ def diagnosis_association_rules(
         as_sets(pairs)
         .union(as_sets(triples))
         .withColumn("implied", F.explode("items"))
-        .select(F.array_remove("items", F.col("implied")).alias("given"), "implied", F.col("support").alias("both_stays"))
+        .select(
+            F.array_remove("items", F.col("implied")).alias("given"), "implied", F.col("support").alias("both_stays")
+        )
         .join(as_sets(singles).union(as_sets(pairs)).toDF("given", "given_stays"), "given")
         .where(F.col("both_stays") * 100 >= F.col("given_stays") * min_confidence_percent)
         .join(singles.toDF("implied", "implied_stays"), "implied")

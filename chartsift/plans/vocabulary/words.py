@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.codes import categories
 from chartsift.functions.spelling import one_edit_keys
 from chartsift.functions.tags import AFFIRMING_TAGS
 from chartsift.functions.text import words
-from chartsift.operators.audit import Audit, words_of_stays
+from chartsift.operators.audit import notes_for
 from chartsift.operators.components import components_by_shared_key
 from chartsift.operators.documents import select_documents
 from chartsift.operators.joins import join_lookup, with_group_totals
 from chartsift.operators.ranking import first_per_group
-from chartsift.operators.sentences import note_sentences
-from chartsift.operators.shaping import compute_once, spread
-from chartsift.operators.stays import place_in_stays
+from chartsift.operators.sentences import note_sentences, searchable_sentences
+from chartsift.operators.shaping import compute_once, fan_out, spread
+from chartsift.operators.stay_words import category_counts, stays_with_categories, word_category_counts, words_of_stays
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import checkpoint
 from chartsift.schemas import NOTE
@@ -88,14 +87,14 @@ def approx_frequent_word_pairs(spark: SparkSession, data_dir: str, one_in: int =
 
 def spelling_variant_groups(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
     """Families of words that chains of single edits connect, each named by its commonest word."""
-    vocabulary = checkpoint(
+    counted = (
         note_sentences(Warehouse(spark, data_dir).documents())
         .select(F.explode_outer("words").alias("word"))
         .where((F.length("word") >= min_length) & ~F.col("word").rlike(r"\p{N}"))
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"))
-        .repartition("word")
     )
+    vocabulary = checkpoint(fan_out(counted, "word"))
     places = vocabulary.select("word", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("at"))
     holders = places.select("word", F.explode(one_edit_keys(F.col("word"), F.col("at"))).alias("key"))
     members = components_by_shared_key(holders, node="word", key="key").join(vocabulary, "word")
@@ -109,23 +108,12 @@ def suggest_keywords(
 ) -> DataFrame:
     """Per billed category, the words not yet in the dictionary whose stays overlap most with its own (Jaccard)."""
     warehouse = Warehouse(spark, data_dir)
-    dictionary = warehouse.dictionary()
-    audit = Audit(warehouse.documents(), dictionary, period, AFFIRMING_TAGS)
-    stays = checkpoint(
-        audit.stays.select("stay_store_id", "patient_ipp", "entreele", "sortie", categories("diagcodes").alias("billed"))
-    )
-    # The null category stands for "any", so that one aggregation also yields each word's own total.
-    together = (
-        words_of_stays(stays, audit.sentences)
-        .join(dictionary.lookup(dictionary.known_words), "word", "left_anti")
-        .select("word", F.explode(F.array_append("billed", F.lit(None).cast("string"))).alias("category"))
-        .groupBy("word", "category")
-        .agg(F.count("*").alias("both_stays"))
-        .where(F.col("both_stays") >= min_stays)
-        .withColumn("word_stays", F.max("both_stays").over(Window.partitionBy("word")))
-    )
-    sizes = stays.select(F.explode("billed").alias("category")).groupBy("category").agg(F.count("*").alias("category_stays"))
-    either = F.col("category_stays") + F.col("word_stays") - F.col("both_stays")
-    scored = join_lookup(together, sizes, "category", "inner", spread_by="word").withColumn("score", F.col("both_stays") / either)
+    documents, dictionary = warehouse.documents(), warehouse.dictionary()
+    stays = stays_with_categories(documents, period)
+    written = words_of_stays(stays, searchable_sentences(notes_for(documents, period), tags_free_of=AFFIRMING_TAGS))
+    unknown = written.join(dictionary.lookup(dictionary.known_words), "word", "left_anti")
+    together = checkpoint(word_category_counts(unknown, min_stays))
+    counted = join_lookup(together, category_counts(stays), "category", "inner", spread_by="word")
+    scored = counted.selectExpr("*", "both_stays / (category_stays + word_stays - both_stays) AS score")
     best = first_per_group(scored, ["category"], [F.desc("score"), "word"], per_category, "word_rank")
     return best.select("category", "word", "word_rank", "category_stays", "word_stays", "both_stays", "score")

@@ -51,8 +51,9 @@ def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
     if header is None:
         raise ValueError(f"{path} is not a workbook")
     rows = sheet.select(F.explode(delimited.body("records")).alias("record"))
+    rows = compute_once(rows, cells=delimited.cells("record"))
     columns = {name: delimited.cell_value(F.get("cells", header[0].index(name))) for name in header[0] if name}
-    return compute_once(rows, cells=delimited.cells("record")).select([cell.alias(name) for name, cell in columns.items()])
+    return rows.select([cell.alias(name) for name, cell in columns.items()])
 
 
 def read_dictionary(spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8") -> Dictionary:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.projection import Patterns, prune_schema
-from chartsift.operators.shaping import spread
+from chartsift.operators.shaping import is_small_scan, spread
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
 
@@ -64,14 +66,16 @@ class Warehouse:
         schema = StructType([kept[column] for column in whole.columns if column in kept])
         return self.spark.read.schema(schema).parquet(filesystem.literal(self._path(name, snapshot)))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has and gains."""
-        reader = self.spark.readStream.schema(self.table(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, bytes_per_batch: int = 2**40) -> DataFrame:
+        """A table as a stream of the files that it has and gains. A backlog is worked off batch by batch."""
+        stored = self.table(name)
         # Files copied in with an old modification time must not be skipped, hence the long age.
+        options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(stored.schema).options(**options)
         # The braces make a pattern of the name, which lets the table be a single file too.
-        return reader.option("maxFileAge", "36500d").parquet(f"{filesystem.literal(self.folder)}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{filesystem.literal(self.folder)}/{{{name}.parquet}}")
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, stored.columns[0]) if is_small_scan(stored) else rows
 
     def documents(self, snapshot: str = CURRENT) -> DataFrame:
         """The document collection."""
@@ -88,5 +92,9 @@ class Warehouse:
         most of its row groups.
         """
         require_columns(documents, ["store_id", "source", "dateDebut"], "the documents")
+        path = self._path(DOCUMENTS, snapshot)
+        target = PurePosixPath(filesystem.absolute_path(self.spark, path))
+        if any(PurePosixPath(unquote(urlparse(uri).path)).is_relative_to(target) for uri in documents.inputFiles()):
+            raise ValueError(f"the snapshot {snapshot!r} cannot be replaced by documents that are read from it")
         ordered = spread(documents, "store_id").sortWithinPartitions("source", "dateDebut")
-        ordered.write.mode("overwrite").parquet(self._path(DOCUMENTS, snapshot))
+        ordered.write.mode("overwrite").parquet(path)

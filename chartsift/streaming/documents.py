@@ -73,7 +73,9 @@ def start_weekly_mentions(
     mentions = (
         match_keywords(note_sentences(documents), keywords)
         .where(F.isnotnull("doc_day"))
-        .withColumns({"week_start": week_of("doc_day"), "site": F.col("providerOrganisation"), "affirmed": is_affirmed()})
+        .withColumns(
+            {"week_start": week_of("doc_day"), "site": F.col("providerOrganisation"), "affirmed": is_affirmed()}
+        )
         .select(*_WEEK_KEYS, "store_id", "affirmed")
     )
     return start(documents.sparkSession, mentions.writeStream.foreachBatch(add), folder, every)

@@ -12,7 +12,6 @@ from chartsift.operators.changes import DELETE, INDEX, is_valid, parse_changes,
 from chartsift.operators.joins import fits_broadcast
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import note_sentences
-from chartsift.operators.shaping import spread
 from chartsift.operators.stays import DEFAULT_POLICY, StayPolicy, as_stays
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import checkpoint, output_folder
@@ -70,7 +69,7 @@ def start_stay_state(
     """
     fields = ("patient_ipp", "code_visite", "entreele", "sortie", "diagcodes")
     stay = F.struct(*fields, policy.exclusion(period).isNull().alias("eligible"))
-    valid = parse_changes(spread(feed, "seq")).where(is_valid()).select("seq", "store_id", "document.*")
+    valid = parse_changes(feed).where(is_valid()).select("seq", "store_id", "document.*")
     latest = (
         as_stays(valid)
         .select("seq", "store_id", F.when(F.col("source") == STAY, stay).alias("stay"))
@@ -108,7 +107,7 @@ def start_feed_health(feed: DataFrame, folder: str, every: str | None = None) ->
     seconds = F.unix_seconds(F.col("written_at").cast("timestamp"))
     hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_SECONDS_PER_HOUR))).alias("hour_start")
     outcome = F.when(~is_valid(), "rejected").when(F.col("op") == DELETE, "deleted").otherwise("indexed")
-    changes = parse_changes(spread(feed, "seq")).select("seq", hour, outcome.alias("outcome")).dropDuplicates(["seq"])
+    changes = parse_changes(feed).select("seq", hour, outcome.alias("outcome")).dropDuplicates(["seq"])
     counts = (
         changes.unionByName(feed.select(hour), allowMissingColumns=True)
         .groupBy("hour_start")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chartsift.runtime import is_single_machine
 from chartsift.sources.keyed_table import KeyedTable
 
 # State on disk rather than on the heap, checkpointed by its changes rather than whole.
@@ -25,9 +26,13 @@ BATCHES_PER_COMPACTION = 50
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session does not make itself. A stream copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens stores of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

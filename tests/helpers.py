@@ -38,15 +38,19 @@ def read_rows(folder, table):
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
-def run_sql(folder, name):
-    """The column names and rows of one of the library's plain SQL statements."""
+def run_statement(folder, statement):
+    """The column names and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        result = connection.sql(plain_sql(name))
+        result = connection.sql(statement)
         return result.columns, result.fetchall()
 
 
+def run_sql(folder, name):
+    return run_statement(folder, plain_sql(name))
+
+
 def assert_matches_sql(result, folder, name):
     columns, rows = run_sql(folder, name)
     assert result.columns == columns

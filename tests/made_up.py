@@ -23,7 +23,13 @@ SCHEMAS = {
     "clinical_docs": _DOCUMENTS,
     "clinical_docs_next": _DOCUMENTS.remove(len(_DOCUMENTS) - 1).append(pa.field("examenImagerie", pa.list_(_TEXT))),
     "doc_feed": pa.schema(
-        {"seq": pa.int64(), "store_id": pa.int64(), "op": _TEXT, "written_at": pa.timestamp("us", "UTC"), "payload": _TEXT}
+        {
+            "seq": pa.int64(),
+            "store_id": pa.int64(),
+            "op": _TEXT,
+            "written_at": pa.timestamp("us", "UTC"),
+            "payload": _TEXT,
+        }
     ),
     "patient_records": pa.schema(
         {
@@ -39,14 +45,23 @@ SCHEMAS = {
     "report_files": pa.schema({"file_path": _TEXT, "charset": _TEXT, "content": pa.binary()}),
     "keyword_codes": pa.schema({"keyword": _TEXT, "codes": _TEXT}),
     "keyword_rules": pa.schema(
-        {"keyword": _TEXT, "clause": pa.int32(), "kind": _TEXT, "value": _TEXT, "distance": pa.int32(), "negated": pa.bool_()}
+        {
+            "keyword": _TEXT,
+            "clause": pa.int32(),
+            "kind": _TEXT,
+            "value": _TEXT,
+            "distance": pa.int32(),
+            "negated": pa.bool_(),
+        }
     ),
     "term_synonyms": pa.schema({"term": _TEXT, "synonym": _TEXT}),
 }
 
 
 def sentence(text, free_of=AFFIRMING_TAGS, with_tags=(), order=None):
-    return {"texte": text, "ordre": order, "tagAvec": list(with_tags), "tagSans": None if free_of is None else list(free_of)}
+    return {
+        "texte": text, "ordre": order, "tagAvec": list(with_tags), "tagSans": None if free_of is None else list(free_of)
+    }
 
 
 def note(patient, day, *sentences, kind="Consultation", **fields):
@@ -74,7 +89,9 @@ def numbered(rows):
 
 def as_arrow(name, rows):
     schema = SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def table(spark, name, rows):
@@ -108,16 +125,47 @@ DICTIONARY = [
 ]
 RULES = [
     *[("anémie~1", 1, "fuzzy", "Anémie", 1, False), ("anémie~1", 1, "fuzzy", "Anémie", 1, False)],
-    *[("Esca*", 1, "prefix", "Esca", None, None), ("short", 1, "prefix", "d", 0, False), ("short", 1, "prefix", "p", 0, True)],
-    *[("œdème", 1, "terms", "œdème", 0, False), ("œdème", 1, "terms", "grade", 0, True), ("œdème", 2, "phrase", "de poids", -1, None)],
+    *[
+        ("Esca*", 1, "prefix", "Esca", None, None),
+        ("short", 1, "prefix", "d", 0, False),
+        ("short", 1, "prefix", "p", 0, True),
+    ],
+    *[
+        ("œdème", 1, "terms", "œdème", 0, False),
+        ("œdème", 1, "terms", "grade", 0, True),
+        ("œdème", 2, "phrase", "de poids", -1, None),
+    ],
     *[("near", 1, "phrase", "de poids de", 2, False), ("near", 2, "phrase", "pulmonaire embolie", 2**31 - 1, False)],
-    *[("absent", 1, "fuzzy", "escarre", 9, True), ("absent", 1, "terms", "de", 0, True), ("tiny", 1, "fuzzy", "de", 2, False)],
-    *[("B12", 1, "regex", "b.2", 0, False), ("empty", 1, "terms", " ", 0, False), ("empty", 2, "prefix", "two words", 0, False)],
-    *[(None, 1, "terms", "sepsis", 0, False), ("no clause", None, "terms", "sepsis", 0, False), ("none", 1, "fuzzy", "zzzzzz", 1, False)],
+    *[
+        ("absent", 1, "fuzzy", "escarre", 9, True),
+        ("absent", 1, "terms", "de", 0, True),
+        ("tiny", 1, "fuzzy", "de", 2, False),
+    ],
+    *[
+        ("B12", 1, "regex", "b.2", 0, False),
+        ("empty", 1, "terms", " ", 0, False),
+        ("empty", 2, "prefix", "two words", 0, False),
+    ],
+    *[
+        (None, 1, "terms", "sepsis", 0, False),
+        ("no clause", None, "terms", "sepsis", 0, False),
+        ("none", 1, "fuzzy", "zzzzzz", 1, False),
+    ],
 ]
 SYNONYMS = [
-    *[("SEPSIS", "choc infectieux"), ("sepsis", "Choc  infectieux"), ("choc infectieux", "grade"), ("anémie", "anémie")],
-    *[("embolie pulmonaire", "EP"), ("pulmonaire embolie", "grade"), (None, "grade"), ("anémie", None), ("anémie", " ")],
+    *[
+        ("SEPSIS", "choc infectieux"),
+        ("sepsis", "Choc  infectieux"),
+        ("choc infectieux", "grade"),
+        ("anémie", "anémie"),
+    ],
+    *[
+        ("embolie pulmonaire", "EP"),
+        ("pulmonaire embolie", "grade"),
+        (None, "grade"),
+        ("anémie", None),
+        ("anémie", " "),
+    ],
 ]
 _FRAGMENTS = (
     *("anémie", "ANÉMIE", "anemie", "anémie", "anéime", "anémies", "naémie", "sepsis", "escarre", "escrare"),
@@ -150,7 +198,9 @@ class _Mess:
 
     def timestamp(self, day):
         written = f"{day}{self.pick(['T00:30:00.000+0200', 'T23:45:00Z', ''])}"
-        return self.mostly(written, "", "inconnue", "2023-02-30", "01/09/2023", "2023-1-05T", "9999-12-31", "1900-01-01")
+        return self.mostly(
+            written, "", "inconnue", "2023-02-30", "01/09/2023", "2023-1-05T", "9999-12-31", "1900-01-01"
+        )
 
     def text(self):
         parts = [self.pick(_FRAGMENTS) + self.pick([" ", " ", ", ", "\t", "\r\n", "\r", " "]) for _ in range(6)]
@@ -169,7 +219,9 @@ class _Mess:
         day, source = self.day(), self.pick(["CR"] * 7 + ["PMSI"] * 3 + ["Fiche tumeur"])
         label = self.pick([ANAESTHESIA, "CR d’anesthésie", "Lettre de liaison", "Fiche initiale", None])
         row = {
-            "id": self.mostly(f"PMSI_{self.stay_number()}" if source == "PMSI" else f"CR_{self.random.randint(1, 900)}", ""),
+            "id": self.mostly(
+                f"PMSI_{self.stay_number()}" if source == "PMSI" else f"CR_{self.random.randint(1, 900)}", ""
+            ),
             "ipp": self.patient(),
             "source": self.mostly(source, "cr", ""),
             "dateDebut": self.timestamp(day),
@@ -183,8 +235,12 @@ class _Mess:
             "texte": self.text(),
         }
         if source == "PMSI":
-            row["actes"] = self.some(lambda: {"uri": self.mostly(self.pick(["ccam:731", "ccam:73"]), "ccam:ZZNL1", "ZZMK")}, 3)
-            row["diagnostics"] = self.some(lambda: {"uri": self.mostly(f"cim10:{self.pick(_DIAGNOSES)}", "Z51.01", "")}, 5)
+            row["actes"] = self.some(
+                lambda: {"uri": self.mostly(self.pick(["ccam:731", "ccam:73"]), "ccam:ZZNL1", "ZZMK")}, 3
+            )
+            row["diagnostics"] = self.some(
+                lambda: {"uri": self.mostly(f"cim10:{self.pick(_DIAGNOSES)}", "Z51.01", "")}, 5
+            )
         return row
 
     def reprocessed(self, row):
@@ -197,7 +253,9 @@ class _Mess:
         written = json.dumps({**self.document(), "unknown": 1})
         payload = self.mostly(written, written[:-9], written + " x", f"[{written}]", "", "null", '{"ID": "x"}')
         store_id = 5 if self.random.random() < 0.2 else self.random.randint(1, 700)
-        return change(seq, store_id, payload, self.mostly(self.pick(["index"] * 4 + ["delete"]), "INDEX"), seq * 7 % 300)
+        return change(
+            seq, store_id, payload, self.mostly(self.pick(["index"] * 4 + ["delete"]), "INDEX"), seq * 7 % 300
+        )
 
     def delimited(self):
         names = self.random.sample(["patient_ipp", "code_visite", "entreele", "sortie", "diagcodes", "sortie"], 5)
@@ -209,11 +267,15 @@ class _Mess:
         is_table = number % 2
         name, text = (f"d é/{number}.csv", self.delimited()) if is_table else (f"{number}.txt", self.text() or "")
         if is_table:
-            edits = [text.replace("007", "7"), text.replace("NA", '"NA"'), text + "\n,,", text.replace("sortie", "Sortie")]
+            edits = [
+                text.replace("007", "7"), text.replace("NA", '"NA"'), text + "\n,,", text.replace("sortie", "Sortie")
+            ]
             edits += [text.partition("\n")[0], self.delimited()]
         else:
             edits = ["x" + text, text[2:], text.replace("e", "é", 2), self.text() or ""]
-        for tree, content in (("expected", text), ("actual", self.pick([text, "", text.replace("\n", "\r\n"), *edits]))):
+        for tree, content in (
+            ("expected", text), ("actual", self.pick([text, "", text.replace("\n", "\r\n"), *edits]))
+        ):
             charset = self.mostly(self.pick(["utf-8", "UTF-8", "ISO-8859-1", None]), "cp1252")
             if self.random.random() < 0.93:
                 encoded = content.encode(charset or "utf-8", "replace")

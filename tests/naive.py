@@ -72,7 +72,9 @@ class Notes:
 
     def _expansions(self, term, distance):
         most = min(max(distance or 0, 0), 2)
-        near = sorted((edit_distance(term, word), word) for word in self.vocabulary if abs(len(word) - len(term)) <= most)
+        near = sorted(
+            (edit_distance(term, word), word) for word in self.vocabulary if abs(len(word) - len(term)) <= most
+        )
         return [(edits, word) for edits, word in near if edits <= most][:50]
 
     def holds(self, text, kind, value, distance):

@@ -82,6 +82,8 @@ def test_publishing_a_snapshot_again_leaves_the_other_alone(spark, warehouse, tm
     target.publish(warehouse.documents())
     target.publish(warehouse.documents(), "next")
     target.publish(warehouse.documents("next"), "next")
+    with pytest.raises(ValueError, match="read from it"):
+        target.publish(target.documents().where("ipp = '1'"))
     assert bag(target.documents()) == bag(warehouse.documents())
     assert bag(target.documents("next")) == bag(warehouse.documents("next"))
 
@@ -101,7 +103,9 @@ def test_the_three_modes_of_the_text_export(spark, warehouse, tmp_path):
 
 
 def test_only_one_complete_json_object_is_readable(spark):
-    unreadable = ['{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '[{"id":"a"}]', '{"id":"a"']
+    unreadable = [
+        '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '[{"id":"a"}]', '{"id":"a"'
+    ]
     unreadable += ["{'id':'a'}", '{"id":"a","x":NaN}', '{"id":"a","phrases":[{}', "null", "3", '"a"', "", None]
     statuses = {
         **dict.fromkeys(unreadable, "unreadable"),
@@ -126,7 +130,9 @@ def test_json_lines_are_ingested_whole_and_only_once(spark, tmp_path):
 
 
 def test_a_feed_may_be_applied_twice_and_out_of_order(spark, warehouse, tmp_path):
-    later = [change(5, 1, op="delete"), change(6, 2, {"titre": "new"}), change(7, 9, {"titre": "added"}), change(8, 3, "{")]
+    later = [
+        change(5, 1, op="delete"), change(6, 2, {"titre": "new"}), change(7, 9, {"titre": "added"}), change(8, 3, "{")
+    ]
     earlier = [change(1, 1, {"titre": "stale"}), change(2, 2, op="delete"), change(3, 4, op="noop")]
     collection = upkeep.LiveCollection(spark, str(tmp_path))
     for feed in (later, earlier, later):
@@ -135,7 +141,9 @@ def test_a_feed_may_be_applied_twice_and_out_of_order(spark, warehouse, tmp_path
         found = collection.read().select("store_id", "ipp", "titre")
         assert bag(found) == bag([(2, None, "new"), (3, "1", None), (4, "1", None), (9, None, "added")])
         collection.table.compact()
-    assert bag(spark.read.parquet(collection.quarantine_path).select("seq", "status")) == bag([(8, "unreadable"), (3, "unknown_op")])
+    assert bag(spark.read.parquet(collection.quarantine_path).select("seq", "status")) == bag(
+        [(8, "unreadable"), (3, "unknown_op")]
+    )
 
 
 def test_the_faults_of_each_document_are_stored(spark, warehouse, tmp_path):

@@ -42,7 +42,9 @@ def test_patients_are_estimated_for_any_run_of_months_from_the_summaries(spark,
 
     columns, rows = run_sql(data_dir, "keyword_hits")
     hits = [hit for hit in (dict(zip(columns, row)) for row in rows) if hit["keyword"] == "anémie" and hit["doc_day"]]
-    spring = [hit["ipp"] for hit in hits if hit["ipp"] is not None and date(2023, 3, 1) <= hit["doc_day"] < date(2023, 6, 1)]
+    spring = [
+        hit["ipp"] for hit in hits if hit["ipp"] is not None and date(2023, 3, 1) <= hit["doc_day"] < date(2023, 6, 1)
+    ]
     summaries = spark.read.parquet(str(tmp_path / "summaries"))
     row = studies.estimate_patients(summaries, Period("2023-03-01", "2023-05-31")).where("keyword = 'anémie'").first()
     assert row.hits == len(spring) and abs(row.patients - len(set(spring))) <= 2
@@ -57,6 +59,8 @@ def test_spelling_families_equal_brute_force(spark, tmp_path, either_join):
     counts = Counter(word for text in texts for word in naive.words(text) if len(word) >= 6 and word.isalpha())
     similar = [(a, b) for a, b in itertools.combinations(counts, 2) if abs(len(a) - len(b)) <= 1]
     groups = naive.components(pair for pair in similar if naive.edit_distance(*pair) == 1)
-    expected = [(word, counts[word], min(group, key=lambda w: (-counts[w], w)), len(group)) for word, group in groups.items()]
+    expected = [
+        (word, counts[word], min(group, key=lambda w: (-counts[w], w)), len(group)) for word, group in groups.items()
+    ]
     assert ("abcdef", 1, "bacdeh", 6) in expected
     assert bag(words.spelling_variant_groups(spark, folder)) == bag(expected)

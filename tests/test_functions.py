@@ -48,7 +48,10 @@ def test_phrase_moves_equal_the_best_of_all_choices(spark):
 
 
 def test_edit_distance_is_exact_up_to_two(spark):
-    pairs = [*itertools.product(texts("abc", 4), texts("abc", 5)), *itertools.product(["abcde", "é📌aé📌"], texts("abcde📌é", 5, 4))]
+    pairs = [
+        *itertools.product(texts("abc", 4), texts("abc", 5)),
+        *itertools.product(["abcde", "é📌aé📌"], texts("abcde📌é", 5, 4)),
+    ]
     found = evaluate(spark, spelling.edit_distance(F.col("x"), F.col("y")), pairs, "x string, y string")
     assert [min(distance, 3) for distance in found] == [min(naive.edit_distance(*pair), 3) for pair in pairs]
 
@@ -88,7 +91,9 @@ def test_a_period_includes_its_whole_last_day(spark):
     assert found == [False, True, True, False, False, False]
 
 
-@pytest.mark.parametrize("bounds", [("2023-13-01", None), ("01/01/2023", None), (None, 5), ("2023-02-01", "2023-01-31")])
+@pytest.mark.parametrize(
+    "bounds", [("2023-13-01", None), ("01/01/2023", None), (None, 5), ("2023-02-01", "2023-01-31")]
+)
 def test_bad_periods_are_refused(bounds):
     with pytest.raises(ValueError):
         Period(*bounds)
@@ -117,7 +122,9 @@ def test_code_lists_and_their_packed_form(spark):
 
 
 def test_severity_is_the_last_character(spark):
-    found = evaluate(spark, F.struct(codes.severity_code("x"), codes.severity_level("x")), ["05M093", "28Z07Z", "", None])
+    found = evaluate(
+        spark, F.struct(codes.severity_code("x"), codes.severity_level("x")), ["05M093", "28Z07Z", "", None]
+    )
     assert list(map(tuple, found)) == [("3", 3), ("Z", None), (None, None), (None, None)]
 
 
@@ -142,12 +149,32 @@ def test_unmatched_runs_equal_those_of_difflib(expected, actual):
 
 def test_unmatched_runs_reach_the_end_of_a_long_text():
     expected = " ".join(map(str, range(40_000)))
-    assert unmatched_runs(expected, f"x{expected}y") == [("+", 0, 1, "x"), ("+", len(expected) + 1, len(expected) + 2, "y")]
+    assert unmatched_runs(expected, f"x{expected}y") == [
+        ("+", 0, 1, "x"), ("+", len(expected) + 1, len(expected) + 2, "y")
+    ]
 
 
 @pytest.mark.parametrize(
     "keyword",
-    ['"a b', "(a", "a)", "()", "a |", "| a", "a | | b", "a + ?", '""', "a - b", "--a", "*", "*a", "a*b", "a~", "a-b*", '"a"*'],
+    [
+        '"a b',
+        "(a",
+        "a)",
+        "()",
+        "a |",
+        "| a",
+        "a | | b",
+        "a + ?",
+        '""',
+        "a - b",
+        "--a",
+        "*",
+        "*a",
+        "a*b",
+        "a~",
+        "a-b*",
+        '"a"*',
+    ],
 )
 def test_malformed_queries_have_a_reason_and_no_steps(keyword):
     steps, reason = read_query(keyword)

@@ -49,7 +49,9 @@ def test_a_classifier_copes_with_missing_outcomes(spark, examples):
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     pairs = [(0.9, True), (0.5, True), (0.5, False), (0.5, False), (0.1, True), (0.0, False)]
-    scored = spark.createDataFrame([(*pair, "a") for pair in pairs] + [(1.0, True, "b")], "p double, y boolean, g string")
+    scored = spark.createDataFrame(
+        [(*pair, "a") for pair in pairs] + [(1.0, True, "b")], "p double, y boolean, g string"
+    )
     assert bag(area_under_curve(scored, "p", "y", "g")) == bag([("a", 6, 3, auc(pairs)), ("b", 1, 1, None)])
 
 
@@ -66,7 +68,9 @@ def test_sentence_contexts_are_learnt_from_earlier_texts_alone(spark, sample_dir
         assert f1 >= 0.85 and reported[context] == pytest.approx(f1)
 
     # These sentences are made up for the test.
-    unseen = spark.createDataFrame([("Aucun signe de zorglubite.",), ("Zorglubite traitée.",), ("",)], "sentence string")
+    unseen = spark.createDataFrame(
+        [("Aucun signe de zorglubite.",), ("Zorglubite traitée.",), ("",)], "sentence string"
+    )
     negated = [row.p_negated >= 0.5 for row in sentence_tags.tag_sentences(unseen, str(tmp_path / "model")).collect()]
     assert negated == [True, False, False]
 
@@ -74,7 +78,9 @@ def test_sentence_contexts_are_learnt_from_earlier_texts_alone(spark, sample_dir
         phrases = [each and {**each, "tagSans": ["SANS_TITLE"]} for each in row["phrases"] or []]
         return {"phrases": phrases} if (row["dateDebut"] or "") >= "2023-07-01" else {}
 
-    assert_same_scores(sentence_tags.learn_sentence_tags(spark, altered_copy(sample_dir, tmp_path / "data", mistag)), scores, 2)
+    assert_same_scores(
+        sentence_tags.learn_sentence_tags(spark, altered_copy(sample_dir, tmp_path / "data", mistag)), scores, 2
+    )
 
 
 def test_stay_codes_are_predicted_from_the_notes_alone(spark, sample_dir, tmp_path):
@@ -85,7 +91,9 @@ def test_stay_codes_are_predicted_from_the_notes_alone(spark, sample_dir, tmp_pa
     assert len(areas) == 20
     assert bag(row[:3] for row in scores) == bag((s["store_id"], c, c in s["diagcodes"]) for s in later for c in areas)
     for category, area in areas.items():
-        assert area == pytest.approx(auc([(r.probability, r.coded) for r in scores if r.category == category]), abs=0.01)
+        assert area == pytest.approx(
+            auc([(r.probability, r.coded) for r in scores if r.category == category]), abs=0.01
+        )
     assert statistics.fmean(area for area in areas.values() if area is not None) >= 0.7
 
     uncoded = altered_copy(sample_dir, tmp_path / "data", uncode_stays_from("2023-07-01"))
@@ -125,7 +133,9 @@ def test_only_a_missing_code_that_matters_moves_a_stay_up(spark, tmp_path):
     mentions = {"1": "Sepsis.", "2": "Anémie.", "3": made_up.sentence("Pas de sepsis.", free_of=["SANS_ATCD"])}
     folder = made_up.write_warehouse(
         tmp_path,
-        clinical_docs=made_up.numbered(stays + [made_up.note(ipp, "2023-01-02", text) for ipp, text in mentions.items()]),
+        clinical_docs=made_up.numbered(
+            stays + [made_up.note(ipp, "2023-01-02", text) for ipp, text in mentions.items()]
+        ),
         keyword_codes=[("sepsis", "A41.5,A40"), ("anémie", "D50")],
         billing_rows=[(str(n), "X4" if codes == ["A41"] else "X1") for n, codes in enumerate(history, 1)],
     )

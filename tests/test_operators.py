@@ -41,6 +41,15 @@ def test_a_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     assert bag(joins.join_lookup(skewed, lookup, "key", how, spread_by="id")) == bag(skewed.join(lookup, "key", how))
 
 
+def test_a_long_list_thins_out_the_rows_before_they_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 100 = 1, NULL, 'k' || id) AS key")
+    listed = spark.range(0, 20_000, 20).selectExpr("'k' || id AS key")
+    with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
+        assert not joins.fits_broadcast(listed)
+        assert joins._maybe_listed(rows, listed, "key").count() < 2000
+        assert bag(joins.join_lookup(rows, listed, "key", "left_semi", spread_by="id").select("key")) == bag(listed)
+
+
 def test_shuffled_joins_split_a_hot_key(spark, skewed, nothing_fits):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.join_lookup(skewed, spark.range(50).toDF("key"), "key", "left", spread_by="id")
@@ -63,7 +72,9 @@ def test_an_as_of_join_looks_back_inclusively_and_forward_strictly(spark):
         [("a", day(5), 7, 5), ("a", day(5), 9, 5), ("a", day(8), 8, 8), (None, day(1), 1, 1), ("a", None, 99, 0)],
         "k string, day date, past int, future int",
     )
-    rows = spark.createDataFrame([("a", day(n)) for n in (4, 5, 5, 9)] + [("b", day(5)), (None, day(5))], "k string, day date")
+    rows = spark.createDataFrame(
+        [("a", day(n)) for n in (4, 5, 5, 9)] + [("b", day(5)), (None, day(5))], "k string, day date"
+    )
     found = joins.join_as_of(rows, events, ["k"], "day", highest_until=["past"], lowest_after=["future"])
     assert bag(found) == bag(
         [("a", day(4), None, 5), *[("a", day(5), 9, 8)] * 2, ("a", day(9), 9, None)]
@@ -89,7 +100,9 @@ def test_the_first_rows_of_a_group_for_small_and_large_limits(skewed, limit):
 def test_components_follow_long_chains_hubs_and_cycles(spark, either_join):
     shuffled = random.Random(1).sample(range(300), 300)
     links = [*itertools.pairwise(shuffled), *[(900, n) for n in range(400, 700)], (801, 802), (802, 803), (803, 801)]
-    found = connected_components(spark.createDataFrame([(max(link), min(link)) for link in links * 2], "high int, low int"))
+    found = connected_components(
+        spark.createDataFrame([(max(link), min(link)) for link in links * 2], "high int, low int")
+    )
     assert bag(found) == bag((node, min(group)) for node, group in naive.components(links).items())
 
 

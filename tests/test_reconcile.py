@@ -32,7 +32,9 @@ def readable_pairs(folder, tables):
 
 
 def test_texts_are_decoded_by_their_charset(spark, data_dir):
-    expected = [(path, text is not None, text, None if text is None else len(text)) for path, text in texts_in(data_dir).items()]
+    expected = [
+        (path, text is not None, text, None if text is None else len(text)) for path, text in texts_in(data_dir).items()
+    ]
     assert bag(deliveries.read_text_files(spark, data_dir)) == bag(expected)
 
 
@@ -44,7 +46,9 @@ def test_file_statuses(spark, data_dir):
         statuses[path] = "same" if expected == actual else "text_differs"
     for path, *sides in readable_pairs(data_dir, tables=True):
         (old_names, old_rows), (new_names, new_rows) = map(naive.parse_table, sides)
-        statuses[path] = "columns_differ" if old_names != new_names else "same" if old_rows == new_rows else "values_differ"
+        statuses[
+            path
+        ] = "columns_differ" if old_names != new_names else "same" if old_rows == new_rows else "values_differ"
     assert len(set(statuses.values())) == 6
     assert bag(deliveries.compare_folders(spark, data_dir)) == bag(statuses.items())
 
@@ -76,7 +80,9 @@ def test_delivered_stay_lists_and_their_quarantine(spark, data_dir, tmp_path):
     for path, text in texts_in(data_dir).items():
         if path.startswith("actual/") and ".csv" in path and text is not None:
             for number, row in enumerate(naive.parse_table(text)[1], 1):
-                typed = row.get("patient_ipp"), row.get("code_visite"), *map(naive.day, (row.get("entreele"), row.get("sortie")))
+                typed = row.get("patient_ipp"), row.get("code_visite"), *map(
+                    naive.day, (row.get("entreele"), row.get("sortie"))
+                )
                 valid = None not in typed and typed[2] <= typed[3]
                 expected.append((path, number, *typed, naive.code_list(row.get("diagcodes")), valid))
     assert bag(exchange.read_stay_csv_files(spark, data_dir, output_dir=tmp_path)) == bag(expected)
@@ -112,11 +118,19 @@ def test_real_folders_pass_only_within_the_text_threshold(spark, tmp_path):
 def test_any_two_tables_compare_by_any_keys(spark):
     shared = "a int, `b.c` string, tags map<string,int>, box struct<x:int>"
     left = spark.createDataFrame(
-        [(1, None, {"p": 1, "q": 2}, None, 1, "1", 0), (2, "x", {"p": 1}, None, 2, "two", 0), (3, "x", None, None, 3, None, 0)],
+        [
+            (1, None, {"p": 1, "q": 2}, None, 1, "1", 0),
+            (2, "x", {"p": 1}, None, 2, "two", 0),
+            (3, "x", None, None, 3, None, 0),
+        ],
         f"{shared}, number int, mixed string, old int",
     )
     right = spark.createDataFrame(
-        [(1, None, {"q": 2, "p": 1}, None, 1.0, 1), (2, "x", {"p": 2}, (None,), 2.0, 2), (4, "x", None, None, 4.0, None)],
+        [
+            (1, None, {"q": 2, "p": 1}, None, 1.0, 1),
+            (2, "x", {"p": 2}, (None,), 2.0, 2),
+            (4, "x", None, None, 4.0, None),
+        ],
         f"{shared}, number double, mixed int",
     )
     comparison = check_tables(left, right, ["a", "b.c"], show_all_values=True)

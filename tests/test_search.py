@@ -73,7 +73,9 @@ def test_unusable_keywords_are_set_aside_with_a_reason(notes):
     listed = ["anémie", None, " ? ", "ané*", '"anémie']
     plain, with_syntax = search(notes, listed), search(notes, listed, search_syntax=True)
     assert set(values(plain.hits, "keyword")) == {"anémie"}
-    assert dict(plain.set_aside.collect()) == {None: "no_keyword", " ? ": "no_keyword", "ané*": "syntax", '"anémie': "syntax"}
+    assert dict(plain.set_aside.collect()) == {
+        None: "no_keyword", " ? ": "no_keyword", "ané*": "syntax", '"anémie': "syntax"
+    }
     assert set(values(with_syntax.hits, "keyword")) == {"anémie", "ané*"}
     assert set(dict(with_syntax.set_aside.collect())) == {None, " ? ", '"anémie'}
 
@@ -90,7 +92,9 @@ def test_a_snapshot_is_searched_by_name(spark, tmp_path):
     assert search_snapshot(warehouse, ["anémie"], "next").hits.count() == 1
 
 
-@pytest.mark.parametrize(("limit", "expected"), [({}, [1, 2, 3, 4]), ({"limit": 0}, [1, 2, 3, 4]), ({"limit": 2}, [1, 2])])
+@pytest.mark.parametrize(
+    ("limit", "expected"), [({}, [1, 2, 3, 4]), ({"limit": 0}, [1, 2, 3, 4]), ({"limit": 2}, [1, 2])]
+)
 def test_the_document_limit(notes, limit, expected):
     limited = keywords.limit_documents(search(notes, "anémie").hits, **limit)
     assert bag(limited.select("store_id", "total_documents")) == bag((store_id, 4) for store_id in expected)
@@ -140,11 +144,17 @@ def test_query_matches_equal_brute_force(spark, data_dir, tmp_path):
 
 def test_random_nested_queries_equal_brute_force(spark, messy_dir):
     chance = random.Random(3)
-    operands = ["anémie", "de", "broncho-pneumopathie", "e*", "esca*", "sepsis~2", '"de poids"', '"poids de"~2', "zzz~1"]
+    operands = [
+        "anémie", "de", "broncho-pneumopathie", "e*", "esca*", "sepsis~2", '"de poids"', '"poids de"~2', "zzz~1"
+    ]
 
     def query(depth):
-        parts = [f"({query(depth - 1)})" if depth and chance.random() < 0.4 else chance.choice(operands) for _ in range(3)]
-        return "".join(chance.choice([" ", " + ", "|"]) + chance.choice(["", "", "-"]) + part for part in parts).lstrip(" +|")
+        parts = [
+            f"({query(depth - 1)})" if depth and chance.random() < 0.4 else chance.choice(operands) for _ in range(3)
+        ]
+        return "".join(
+            chance.choice([" ", " + ", "|"]) + chance.choice(["", "", "-"]) + part for part in parts
+        ).lstrip(" +|")
 
     written = {f"({query(2)})" for _ in range(40)} | {" ".join(["(anémie | sepsis)"] * 40)}
     searched = naive.Notes(read_rows(messy_dir, "clinical_docs"))
@@ -155,16 +165,27 @@ def test_random_nested_queries_equal_brute_force(spark, messy_dir):
 
 
 def test_inflected_search_ignores_gender_number_and_stop_words(spark):
-    texts = ["Épanchements pleuraux.", "Rétention des urines.", "Troubles à la marche.", "Carence en vitamine C.", "Pleurs."]
-    listed = keyword_table(spark, "épanchement pleural", "rétention d'urine", "trouble de la marche", "vitamine D", "en")
+    texts = [
+        "Épanchements pleuraux.", "Rétention des urines.", "Troubles à la marche.", "Carence en vitamine C.", "Pleurs."
+    ]
+    listed = keyword_table(
+        spark, "épanchement pleural", "rétention d'urine", "trouble de la marche", "vitamine D", "en"
+    )
     found = matching.match_inflected(sentences_of(spark, *texts), listed).select("keyword", "offset", "only_inflected")
     assert bag(found) == bag(
-        [("épanchement pleural", 0, True), ("rétention d'urine", 1, True), ("trouble de la marche", 2, True), ("en", 3, False)]
+        [
+            ("épanchement pleural", 0, True),
+            ("rétention d'urine", 1, True),
+            ("trouble de la marche", 2, True),
+            ("en", 3, False),
+        ]
     )
 
 
 def test_inflected_search_finds_all_that_the_strict_search_does(spark, data_dir):
     key = ("keyword", "store_id", "offset")
     found = bag(modes.match_inflected_forms(spark, data_dir).select(*key, "only_inflected"))
-    assert bag(row[:3] for row in found.elements() if not row[3]) == bag(keywords.search_sentences(spark, data_dir).select(*key))
+    assert bag(row[:3] for row in found.elements() if not row[3]) == bag(
+        keywords.search_sentences(spark, data_dir).select(*key)
+    )
     assert max(found.values()) == 1 and any(row[3] for row in found)

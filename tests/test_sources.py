@@ -33,7 +33,9 @@ def test_a_dictionary_file_may_use_semicolons_latin_1_and_crlf(spark, tmp_path):
     (tmp_path / "mots.csv").write_bytes("codes;keyword\r\nD50, D75;anémie\r\n;escarre\r\n".encode("iso-8859-1"))
     dictionary = files.read_dictionary(spark, str(tmp_path / "mots.csv"), ";", "iso-8859-1")
     assert dictionary.name == "mots"
-    assert bag(dictionary.entries) == bag([("anémie", "D50, D75", ["D50", "D75"], "ok"), ("escarre", None, [], "no_codes")])
+    assert bag(dictionary.entries) == bag(
+        [("anémie", "D50, D75", ["D50", "D75"], "ok"), ("escarre", None, [], "no_codes")]
+    )
 
 
 def test_a_tree_is_read_with_subfolders_odd_names_and_empty_files(spark, tmp_path):
@@ -61,7 +63,9 @@ def test_billing_rows_can_come_from_a_database(spark, messy_dir):
     # Spark binds a null text as a CLOB, which Derby only accepts in a CLOB column.
     billing.toDF(*map(str.upper, billing.columns)).write.jdbc(url, "BILLED", properties=login)
     texts = ", ".join(f"CAST({name} AS VARCHAR(40)) AS {name}" for name in billing.columns[:3])
-    database = DatabaseQuery(url, f"SELECT {texts}, sortie FROM billed;", split_by="sortie", connections=3, options=login)
+    database = DatabaseQuery(
+        url, f"SELECT {texts}, sortie FROM billed;", split_by="sortie", connections=3, options=login
+    )
     assert database.read(spark).select(F.spark_partition_id()).distinct().count() == 3
     assert database.read(spark).count() == billing.count()
     assert_matches_sql(stay_groups(spark, "unused", database=database), messy_dir, "stay_groups")
@@ -101,7 +105,11 @@ def test_a_write_that_fails_midway_leaves_the_earlier_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.apply(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")))
+        table.apply(
+            spark.range(100).select(
+                F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")
+            )
+        )
     assert (table.version, table.read().count()) == (0, 3)
     table.apply(spark.range(5))
     assert table.read().count() == 5

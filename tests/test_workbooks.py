@@ -27,11 +27,15 @@ def write_workbook(path, sheets, inline=False):
     path.parent.mkdir(parents=True, exist_ok=True)
     with zipfile.ZipFile(path, "w") as book:
         for name, rows in sheets.items():
-            lines = ["".join(cell(f"{at}{n}", value) for at, value in zip("ABCD", row)) for n, row in enumerate(rows, 1)]
+            lines = [
+                "".join(cell(f"{at}{n}", value) for at, value in zip("ABCD", row)) for n, row in enumerate(rows, 1)
+            ]
             data = "".join(f"<row>{line}</row>" for line in lines)
             book.writestr(f"xl/worksheets/{name}.xml", f"<worksheet {MAIN}><sheetData>{data}</sheetData></worksheet>")
         listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-        links = "".join(f'<Relationship Id="{name}" Target="{"/xl/" * inline}worksheets/{name}.xml"/>' for name in sheets)
+        links = "".join(
+            f'<Relationship Id="{name}" Target="{"/xl/" * inline}worksheets/{name}.xml"/>' for name in sheets
+        )
         book.writestr("xl/workbook.xml", f"<workbook {MAIN} {LINKS}><sheets>{listed}</sheets></workbook>")
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         if not inline:
