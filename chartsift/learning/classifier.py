@@ -77,15 +77,15 @@ def score_with_each(rows: DataFrame, classifiers: Mapping[str, TokenClassifier])
     return scored.withColumns({name: F.unwrap_udt(name)["values"][1] for name in classifiers}).drop("features")
 
 
-def area_under_curve(scored: DataFrame, score: str, label: str, *per: str) -> DataFrame:
+def area_under_curve(scored: DataFrame, score: str, label: str, per: str) -> DataFrame:
     """The ``rows``, ``positives`` and ``auc`` of each group, ties counting half; null with one outcome only."""
-    steps = scored.groupBy(*per, F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(per, F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).cast("double").alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.partitionBy(*per or [F.isnull("step")]).orderBy("step"))
+    beaten = F.sum("negatives").over(Window.partitionBy(per).orderBy("step"))
     return (
         steps.withColumn("wins", F.col("positives") * (beaten - F.col("negatives") / 2))
-        .groupBy(*per)
+        .groupBy(per)
         .agg(
             F.sum(F.col("positives") + F.col("negatives")).cast("long").alias("rows"),
             F.sum("positives").alias("positives"),

@@ -33,7 +33,10 @@ def learn_finding_priority(
     cutoff: date | str = "2023-09-01",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Per stay discharged from the cut-off on and keyword, the chance that such evidence gets coded."""
+    """Per stay discharged from the cut-off on and keyword, the chance that such evidence gets coded.
+
+    ``quality`` holds the AUC over ``all`` those stays and per month, which shows when to train again.
+    """
     folder = output_folder(spark, "finding-priority", output_dir)
     evidence = audit_of(spark, data_dir, period).evidence("entreele", "sortie", "ward", "site")
     described = checkpoint(
@@ -44,6 +47,7 @@ def learn_finding_priority(
     earlier, later = (described.where(part.covers("sortie")) for part in split_at(cutoff))
     TokenClassifier.fit(earlier.withColumnRenamed("coded", "label")).save(f"{folder}/model")
     scored = TokenClassifier.load(f"{folder}/model").score(later, "priority")
-    scores = store(scored.drop("sortie", "tokens"), f"{folder}/scores")
-    store(area_under_curve(scores, "priority", "coded"), f"{folder}/quality")
-    return scores
+    scores = store(scored.drop("tokens"), f"{folder}/scores")
+    by_month = scores.selectExpr("*", "explode(array('all', date_format(sortie, 'yyyy-MM'))) AS month")
+    store(area_under_curve(by_month, "priority", "coded", "month"), f"{folder}/quality")
+    return scores.drop("sortie")

@@ -100,13 +100,11 @@ def merge_document_changes(spark: SparkSession, data_dir: str, output_dir: str |
     collection.start_from(snapshot)
     collection.apply(warehouse.table(FEED))
     details = ("id", "ipp", "source", "dateDebut", "dateFin", "titre", "service")
-    origin = F.when(F.isnull("seq"), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
-    return (
-        collection.read()
-        .select("store_id", "seq", *details, *_list_lengths())
-        .join(snapshot.select("store_id", F.lit(True).alias("in_snapshot")), "store_id", "left")
-        .select("store_id", origin.alias("origin"), *details, "sentence_count", "diagnosis_count")
-    )
+    merged = collection.read().select("store_id", "seq", *details, *_list_lengths())
+    kept = merged.where("seq IS NULL").withColumn("origin", F.lit("kept"))
+    known = snapshot.select("store_id", F.lit("updated").alias("origin"))
+    written = merged.where("seq IS NOT NULL").join(known, "store_id", "left").fillna({"origin": "inserted"})
+    return kept.unionByName(written).select("store_id", "origin", *details, "sentence_count", "diagnosis_count")
 
 
 def describe_snapshot(warehouse: Warehouse, snapshot: str = CURRENT) -> DataFrame:

@@ -16,7 +16,6 @@ from chartsift.sources import filesystem
 
 class _Version(NamedTuple):
     number: int
-    is_full: bool
     path: str
 
 
@@ -43,7 +42,7 @@ class KeyedTable:
             number, kind, _ = folder.rpartition("/")[2].split("-")
             if kind == "full":
                 versions.clear()
-            versions.append(_Version(int(number), kind == "full", filesystem.literal(folder)))
+            versions.append(_Version(int(number), filesystem.literal(folder)))
         return versions
 
     @property
@@ -75,19 +74,21 @@ class KeyedTable:
 
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The current rows; ``with_deleted`` adds the ``_deleted`` column and the rows that record deletes."""
-        versions = list({version.number: version for version in reversed(self._versions())}.values())
-        if not versions:
+        # A replayed batch leaves two equal writes under one number.
+        paths = list({version.number: version.path for version in reversed(self._versions())}.values())
+        if not paths:
             raise ValueError(f"there is no table at {self.path}")
-        rows = self.spark.read.option("mergeSchema", True).parquet(*[version.path for version in versions])
-        changed = [version.path for version in versions[:-1]]
-        if changed:
-            key = F.struct(*self.keys).alias("_key")
-            changes = self.spark.read.schema(rows.schema).parquet(*changed)
-            latest = changes.groupBy(key).agg(F.max("_version").alias("_latest"))
-            if self.spread_by:
-                rows = join_lookup(rows.select("*", key), latest, "_key", "left", spread_by=self.spread_by)
-            else:
-                rows = rows.select("*", key).join(broadcast_if_small(latest), "_key", "left")
-            rows = rows.where(F.col("_version") == F.coalesce("_latest", "_version")).drop("_key", "_latest")
+        *later, first = paths
+        rows = self.spark.read.parquet(first)
+        if later:
+            rows = self._overlay(rows, self.spark.read.parquet(*later, mergeSchema=True))
         rows = rows.drop("_version")
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        # A struct equals another even if their fields are null, so null keys need no special care.
+        key = F.struct(*self.keys).alias("_key")
+        rows = base.unionByName(changes, allowMissingColumns=True).select("*", key)
+        latest = changes.groupBy(key).agg(F.max("_version").alias("_latest"))
+        marked = join_lookup(rows, latest, "_key", "left", spread_by=self.spread_by or "_key")
+        return marked.where("_latest IS NULL OR _version = _latest").drop("_key", "_latest")

@@ -14,7 +14,7 @@ from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import note_sentences
 from chartsift.operators.stays import DEFAULT_POLICY, StayPolicy, as_stays
 from chartsift.period import AUDIT_YEAR, Period
-from chartsift.runtime import checkpoint, output_folder
+from chartsift.runtime import output_folder
 from chartsift.schemas import DELETED, STAY
 from chartsift.sources import filesystem
 from chartsift.sources.keyed_table import KeyedTable
@@ -32,16 +32,19 @@ def start_keyword_hits(feed: DataFrame, keywords: DataFrame, folder: str, every:
     few_keywords = fits_broadcast(keywords)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(parse_documents(batch).withColumn("payload", F.when(~is_valid(), F.col("payload"))))
-        documents = parsed.where(is_valid()).select("seq", "store_id", "document.*")
-        hits = match_keywords(note_sentences(documents), keywords, few_keywords)
-        outputs = {
-            "hits": hits.select("seq", "keyword", "offset", "store_id", "id", "ipp", "sentence"),
-            "quarantine": parsed.where(~is_valid()).drop("document"),
-        }
-        for name, rows in outputs.items():
-            # A batch that is replayed after a stop replaces its own folder.
-            rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+        parsed = parse_documents(batch).withColumn("payload", F.when(~is_valid(), F.col("payload"))).persist()
+        try:
+            documents = parsed.where(is_valid()).select("seq", "store_id", "document.*")
+            hits = match_keywords(note_sentences(documents), keywords, few_keywords)
+            outputs = {
+                "hits": hits.select("seq", "keyword", "offset", "store_id", "id", "ipp", "sentence"),
+                "quarantine": parsed.where(~is_valid()).drop("document"),
+            }
+            for name, rows in outputs.items():
+                # A batch that is replayed after a stop replaces its own folder.
+                rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
 
     written = feed.where(F.col("op") == INDEX).select("seq", "store_id", "payload").dropDuplicates(["seq"])
     return start(feed.sparkSession, written.writeStream.foreachBatch(append), folder, every)

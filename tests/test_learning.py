@@ -106,7 +106,8 @@ def test_priority_ranks_coded_evidence_higher_without_seeing_its_codes(spark, sa
     evidence = run_sql(sample_dir, "stay_evidence")[1]
     assert bag(row[:3] for row in scores) == bag((*row[:2], not row[-1]) for row in evidence if row[0] in later)
     area = auc([(row.priority, row.coded) for row in scores])
-    assert area >= 0.75 and quality(spark, tmp_path)[0].auc == pytest.approx(area, abs=0.001)
+    reported = {row.month: row.auc for row in quality(spark, tmp_path)}
+    assert area >= 0.75 and reported["all"] == pytest.approx(area, abs=0.001) and "2023-09" in reported
 
     uncoded = altered_copy(sample_dir, tmp_path / "data", uncode_stays_from("2023-09-01"))
     assert_same_scores(finding_priority.learn_finding_priority(spark, uncoded), scores, 2)
