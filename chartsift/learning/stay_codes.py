@@ -24,8 +24,9 @@ from chartsift.sources import filesystem
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import Warehouse
 
-# A word speaks for a category if their association is this many standard deviations above chance.
-_MIN_ASSOCIATION = 3.0
+# A word speaks for a category if the log-likelihood ratio of their association (Dunning, 1993)
+# reaches this value, which chance gives about once in 1,000 pairs.
+_MIN_ASSOCIATION = 10.8
 _MIN_STAYS = 3
 _CUES_PER_CATEGORY = 30
 
@@ -39,9 +40,13 @@ def _pick_cues(stays: DataFrame, words: DataFrame, commonest: DataFrame) -> Data
     """Each of the few ``commonest`` categories with the list of ``cues`` most associated with it."""
     together = word_category_counts(words, _MIN_STAYS).join(F.broadcast(commonest), "category")
     rate = F.col("category_stays") / stays.agg(F.count("*")).scalar()
-    by_chance = F.col("word_stays") * rate
-    association = F.try_divide(F.col("both_stays") - by_chance, F.sqrt(by_chance * (1 - rate)))
-    strong = together.withColumn("association", association).where(F.col("association") >= _MIN_ASSOCIATION)
+    coded = "both_stays * ln(both_stays / by_chance)"
+    uncoded = "(word_stays - both_stays) * ln(try_divide(word_stays - both_stays, word_stays - by_chance))"
+    strong = (
+        together.withColumn("by_chance", F.col("word_stays") * rate)
+        .selectExpr("*", f"2 * ({coded} + zeroifnull({uncoded})) AS association")
+        .where(f"both_stays > by_chance AND association >= {_MIN_ASSOCIATION}")
+    )
     best = first_per_group(strong, ["category"], [F.desc("association"), "word"], _CUES_PER_CATEGORY, "rank")
     cues = best.groupBy("category").agg(F.sort_array(F.collect_list("word")).alias("cues"))
     return commonest.join(cues, "category", "left").select("category", or_empty("cues").alias("cues"))

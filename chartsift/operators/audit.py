@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +57,14 @@ def notes_for(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT
     reading the archive. If the stays fit a broadcast, notes outside all of them are dropped too;
     if not, searching those notes is cheaper than shuffling every note to find out.
     """
-    notes = select_documents(documents, sources=NOTE).withColumn("lookback", policy.lookback(F.expr("type.libelle")))
+    notes = select_documents(documents, sources=NOTE, period=Period(end=period.end))
+    notes = notes.withColumn("lookback", policy.lookback(F.expr("type.libelle")))
     if documents.isStreaming:
-        return select_documents(notes, period=Period(end=period.end))
+        return notes
     stays = select_stays(documents, period=period).where(stay_length() > policy.longer_than_days)
     windows = stay_windows(stays.selectExpr("patient_ipp", "entreele", "sortie"), policy).drop("entreele")
     earliest, few_stays = windows.select(F.expr("string(min(opens))"), fits(windows)).first()
-    notes = select_documents(notes, period=Period(end=period.end)).where(F.expr("dateDebut") >= earliest)
+    notes = notes.where(F.expr("dateDebut") >= earliest)
     if few_stays:
         notes = notes.withColumn("doc_day", day_of("dateDebut"))
         notes = notes.join(F.broadcast(windows.distinct()), in_window("ipp"), "left_semi")
@@ -164,8 +165,6 @@ class Audit:
 
 def compare_finding_counts(**sides: DataFrame) -> DataFrame:
     """Put the ``findings`` per stay and keyword of several audits side by side, with 0 where one has none."""
-    stacked = None
-    for name, counts in sides.items():
-        side = counts.select("stay_store_id", "keyword", F.col("findings").alias(name))
-        stacked = side if stacked is None else stacked.unionByName(side, allowMissingColumns=True)
+    named = [table.selectExpr("stay_store_id", "keyword", f"findings AS {name}") for name, table in sides.items()]
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
     return stacked.groupBy("stay_store_id", "keyword").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in sides])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartsift.functions import text
 from chartsift.functions.query_syntax import query_steps, uses_syntax
 from chartsift.operators import matching
+from chartsift.operators.fuzzy import allowed_edits, fuzzy_expansions
 from chartsift.operators.shaping import filter_last
 from chartsift.runtime import checkpoint
 from chartsift.schemas import require_columns
@@ -21,17 +22,18 @@ RULE_COLUMNS = ("keyword", "clause", "kind", "value", "distance", "negated")
 
 def _prepare_tests(tests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace the ``terms`` of fuzzy tests by their expansions and give each test its ``anchors``."""
-    tests = tests.withColumn("max_edits", matching.allowed_edits("distance"))
+    tests = tests.withColumn("max_edits", allowed_edits("distance"))
     tests = tests.selectExpr("*", "if(kind = 'fuzzy', get(terms, 0), NULL) AS fuzzy_word")
     fuzzy = tests.where("kind = 'fuzzy'")
     if not fuzzy.isEmpty():
-        tests = tests.join(matching.fuzzy_expansions(vocabulary, fuzzy), ["fuzzy_word", "max_edits"], "left")
+        tests = tests.join(fuzzy_expansions(vocabulary, fuzzy), ["fuzzy_word", "max_edits"], "left")
         tests = tests.withColumn("terms", F.expr("if(kind = 'fuzzy', coalesce(expansions, array()), terms)"))
     anchors = matching.head_anchors("if(kind = 'fuzzy', terms, longest)", are_prefixes="kind = 'prefix'")
     return tests.withColumn("longest", matching.longest("terms")).withColumn("anchors", anchors)
 
 
 def _holds(test: Column) -> Column:
+    """Whether the row's ``words`` pass a test. The cheap checks come first and settle most cases."""
     kind, terms, distance, words = test["kind"], test["terms"], test["distance"], F.col("words")
     return (
         F.when(kind == "prefix", F.exists(terms, lambda stem: F.exists(words, lambda word: F.startswith(word, stem))))
@@ -109,6 +111,7 @@ def match_queries(sentences: DataFrame, queries: DataFrame, vocabulary: DataFram
     )
 
     def apply(results: Column, step: Column) -> Column:
+        """Steps are in postfix order: a test adds a result, and an operator replaces the latest ones."""
         kind, last, before = step["kind"], F.get(results, 0), F.get(results, 1)
         result = F.when(kind == "and", before & last).when(kind == "or", before | last).when(kind == "not", ~last)
         used = F.when(kind.isin("and", "or"), 2).when(kind == "not", 1).otherwise(0)

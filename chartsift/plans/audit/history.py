@@ -77,7 +77,8 @@ class Backfill:
         finished = self.finished_months()
         if not (finished and filesystem.matching_paths(self.spark, self.reports_path, "*=*")):
             return self._report([])
-        return self.spark.read.parquet(filesystem.literal(self.reports_path)).where(F.col(MONTH).isin(finished))
+        reports = self.spark.read.parquet(filesystem.literal(self.reports_path))
+        return reports.withColumn(MONTH, F.col(MONTH).cast("date")).where(F.col(MONTH).isin(finished))
 
     def _report(self, months: Sequence[date]) -> DataFrame:
         period = Period(months[0], months[-1] + timedelta(days=30)) if months else Period()

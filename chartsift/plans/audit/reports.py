@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,15 +97,21 @@ def run_audit(
     """Audit the stays discharged from ``start`` to ``end``, at most a year, and return the stored report.
 
     The report goes to ``<dictionary name>_output`` and the dictionary rows that could not be
-    used to ``<dictionary name>_rejected``, replacing earlier ones. The three switches drop
-    sentences about past history, denials and hypotheses. ``billing`` adds each stay's billing
-    groups. With ``search_syntax``, keywords with operators are searched instead of rejected.
+    used to ``<dictionary name>_rejected``, replacing earlier ones. If the dictionary is a file,
+    they are put beside it unless ``output_dir`` says otherwise.
+
+    The three switches drop sentences about past history, denials and hypotheses. ``billing`` adds
+    each stay's billing groups. With ``search_syntax``, keywords with operators are searched
+    instead of rejected.
     """
     spark = documents.sparkSession
     period = Period(start, end)
     period.require_at_most(MAX_PERIOD_DAYS)
-    if not isinstance(dictionary, Dictionary):
-        dictionary = read_dictionary(spark, dictionary) if isinstance(dictionary, str) else Dictionary(dictionary)
+    if isinstance(dictionary, str):
+        output_dir = output_dir or posixpath.dirname(dictionary) or "."
+        dictionary = read_dictionary(spark, dictionary)
+    elif isinstance(dictionary, DataFrame):
+        dictionary = Dictionary(dictionary)
     tags = [tag for tag, wanted in zip(AFFIRMING_TAGS, (sans_atcd, sans_negation, sans_hypothese)) if wanted]
     audit = Audit(documents, dictionary, period, tags, policy)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.operators import matching, rules
+from chartsift.operators import fuzzy, matching, rules
 from chartsift.operators.sentences import note_sentences
 from chartsift.runtime import output_folder
 from chartsift.sources.files import store
@@ -44,7 +44,7 @@ def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences with each fuzzy term of the rule table, however it is misspelt."""
     sentences, table = _sentences_and(spark, data_dir, RULES)
     terms = table.where(F.col("kind") == "fuzzy").select("value", "distance").toDF("term", "max_edits")
-    matched = matching.match_misspelt(sentences, terms)
+    matched = fuzzy.match_misspelt(sentences, terms)
     return matched.select("term", "max_edits", "store_id", "offset", "matched_word", "edits", "sentence")
 
 

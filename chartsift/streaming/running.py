@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
 
 BATCHES_PER_COMPACTION = 50
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -46,7 +49,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     With ``every``, such as ``"5 minutes"``, it runs until stopped. Without, it ends once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from chartsift import build_session
-from chartsift.operators.joins import BROADCAST_LIMIT_SETTING
 from tests import made_up
-from tests.helpers import session_settings
+from tests.helpers import NO_BROADCASTS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +47,7 @@ def data_dir(request):
 @pytest.fixture
 def nothing_fits(spark):
     """Take the paths that are meant for tables too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCASTS):
         yield
 
 

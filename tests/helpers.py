@@ -2,6 +2,7 @@
 
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -9,8 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from chartsift.operators.joins import BROADCAST_LIMIT_SETTING
 from chartsift.plain_sql import plain_sql
 
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def _frozen(value):
     if isinstance(value, dict):
@@ -52,12 +56,24 @@ def run_sql(folder, name):
 
 
 def assert_matches_sql(result, folder, name):
+    """Compare a DataFrame or Arrow table with a plain SQL statement, and return the rows."""
+    found = result.toArrow() if hasattr(result, "toArrow") else result
     columns, rows = run_sql(folder, name)
-    assert result.columns == columns
-    assert bag(result) == bag(rows)
+    assert found.column_names == columns
+    assert bag(found.to_pylist()) == bag(rows)
     return rows
 
 
+def run_selected(request, run):
+    """Call ``run(name)`` for each selected test that uses the requesting fixture, and return the futures by name.
+
+    On small data a job mostly waits for planning, so running several at once saves most of the time.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def plan_of(table):
     with redirect_stdout(io.StringIO()) as printed:
         table.explain("formatted")

@@ -11,7 +11,7 @@ from chartsift.period import AUDIT_YEAR
 from chartsift.plans.collection import extracts
 from chartsift.plans.stays import records
 from tests import made_up
-from tests.helpers import plan_of
+from tests.helpers import plan_of, run_selected
 
 
 @pytest.fixture
@@ -22,8 +22,14 @@ def warehouse(spark, sample_dir, monkeypatch):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return made_up.write_warehouse(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder, jobs = made_up.write_warehouse(tmp_path_factory.mktemp("empty")), ready_made_jobs()
+
+    def run(name):
+        result = jobs[name](spark, folder)
+        return result, result.collect()
+
+    return run_selected(request, run)
 
 
 def nodes(plan, name):
@@ -78,7 +84,7 @@ def test_left_out_fields_are_not_read(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ready_made_jobs())
-def test_every_job_copes_with_empty_tables_and_has_no_cross_join(spark, empty_dir, name):
-    result = ready_made_jobs()[name](spark, empty_dir)
+def test_every_job_copes_with_empty_tables_and_has_no_cross_join(on_empty_tables, name):
+    result, rows = on_empty_tables[name].result()
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == {"tag_filter_impact": 8, "compare_tables": 2}.get(name, 0)
+    assert len(rows) == {"tag_filter_impact": 8, "compare_tables": 2}.get(name, 0)

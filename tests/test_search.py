@@ -2,14 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartsift import Period, Warehouse, search, search_snapshot
-from chartsift.operators import matching, rules
+from chartsift.operators import fuzzy, matching, rules
 from chartsift.operators.sentences import note_sentences
 from chartsift.plans.search import keywords, modes
 from tests import made_up, naive
-from tests.helpers import bag, read_rows, values
+from tests.helpers import bag, read_rows, session_settings, values
 from tests.made_up import note, sentence
 
 MALFORMED = {'"choc infectieux', "escarre + (", "*"}
@@ -106,6 +107,14 @@ def test_the_hit_limit_counts_sentences(spark):
     assert bag(limited.select("store_id", "offset", "hit_rank")) == bag([(1, 0, 1), (1, 1, 2), (2, 0, 3)])
 
 
+def test_sorted_hits_are_in_order_when_their_files_are_read_by_name(spark, sample_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        total = keywords.export_sorted_hits(spark, sample_dir, tmp_path).count()
+    files = sorted((tmp_path / "sorted_hits").glob("*.parquet"))
+    positions = [position for file in files for position in pq.read_table(file)["sort_position"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(1, total + 1))
+
+
 def test_fuzzy_matches_equal_brute_force(spark, data_dir):
     searched = naive.Notes(read_rows(data_dir, "clinical_docs"))
     terms = {
@@ -124,8 +133,8 @@ def test_fuzzy_matches_equal_brute_force(spark, data_dir):
 def test_a_fuzzy_term_expands_to_its_fifty_closest_words_unless_told_otherwise(spark):
     variants = [f"mot{n:02d}" for n in range(60)] + ["mto"]
     sentences, terms = sentences_of(spark, *variants), spark.createDataFrame([("mot", 2)], "term string, max_edits int")
-    assert values(matching.match_misspelt(sentences, terms), "matched_word") == variants[:49] + ["mto"]
-    assert values(matching.match_misspelt(sentences, terms, limit=None), "matched_word") == variants
+    assert values(fuzzy.match_misspelt(sentences, terms), "matched_word") == variants[:49] + ["mto"]
+    assert values(fuzzy.match_misspelt(sentences, terms, limit=None), "matched_word") == variants
 
 
 def test_rule_matches_equal_brute_force(spark, data_dir, either_join):
