@@ -1,6 +1,7 @@
 """The runs of characters in which two texts differ, by Ratcliff and Obershelp's matching."""
 
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -13,35 +14,45 @@ DELETED = "-"
 INSERTED = "+"
 
 
-def _longest_common_run(left: str, right: str) -> tuple[int, int, int]:
-    """Start in ``left``, start in ``right`` and length; on ties the earliest in ``left``, then ``right``."""
+def _largest(holds: Callable[[int], bool], limit: int) -> int:
+    """The largest number up to ``limit`` that passes a test which all smaller ones pass too."""
+    found, step = 0, 1
+    while found + step <= limit and holds(found + step):
+        found, step = found + step, step * 2
+    while step := step // 2:
+        if found + step <= limit and holds(found + step):
+            found += step
+    return found
+
+
+def _longest_common_run(left: str, right: str, at_most: int) -> tuple[int, int, int]:
+    """Start in ``left``, start in ``right`` and length; on ties the earliest in ``left``, then ``right``.
+
+    A window one longer than the best run so far slides over ``left``. Where only its tail occurs
+    in ``right``, no longer run can start before that tail, so the window jumps there.
+    """
     best_start = best = start = 0
-    while start + best < len(left) and best < len(right):
-        half = (best + 1) // 2
-        if left[start + half : start + best + 1] not in right:
-            # Every longer run that starts in the first half would have to contain the second.
-            start += half + 1
-            continue
-        step = 1
-        while step:
-            if start + best + step <= len(left) and left[start : start + best + step] in right:
-                best_start, best, step = start, best + step, step * 2
-            else:
-                step //= 2
-        start += 1
+    while best < min(at_most, len(right), len(left) - start):
+        end = start + best + 1
+        tail = _largest(lambda size: left[end - size : end] in right, best + 1)
+        if tail > best:
+            best = _largest(lambda size: left[start : start + size] in right, min(at_most, len(left) - start))
+            best_start = start
+        start = max(end - tail, start + 1)
     return best_start, right.find(left[best_start : best_start + best]), best
 
 
 def unmatched_runs(expected: str, actual: str) -> list[tuple[str, int, int, str]]:
     """Match the longest common run, do the same on both sides of it, and list what is left over."""
     runs = []
-    pending = [(0, expected, 0, actual)]
+    pending = [(0, expected, 0, actual, len(expected))]
     while pending:
-        left_at, left, right_at, right = pending.pop()
-        i, j, size = _longest_common_run(left, right)
+        left_at, left, right_at, right, at_most = pending.pop()
+        i, j, size = _longest_common_run(left, right, at_most)
         if size:
-            pending.append((left_at + i + size, left[i + size :], right_at + j + size, right[j + size :]))
-            pending.append((left_at, left[:i], right_at, right[:j]))
+            # No later run is longer than this one, and no earlier run as long.
+            pending.append((left_at + i + size, left[i + size :], right_at + j + size, right[j + size :], size))
+            pending.append((left_at, left[:i], right_at, right[:j], size - 1))
             continue
         if left:
             runs.append((DELETED, left_at, left_at + len(left), left))

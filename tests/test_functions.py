@@ -147,6 +147,13 @@ def test_unmatched_runs_equal_those_of_difflib(expected, actual):
     assert sorted(unmatched_runs(expected, actual)) == sorted(naive.spans(expected, actual))
 
 
+def test_unmatched_runs_of_a_text_with_every_line_changed():
+    expected, actual = ("".join([f"même ligne {year}\n"] * 3000) for year in (2023, 2024))
+    found = unmatched_runs(expected, actual)
+    assert unmatched_runs(expected[:480], actual[:480]) == naive.spans(expected[:480], actual[:480])
+    assert len(found) > 5000 and {span[3] for span in found[2:-2]} == {"3", "4"}
+
+
 def test_unmatched_runs_reach_the_end_of_a_long_text():
     expected = " ".join(map(str, range(40_000)))
     assert unmatched_runs(expected, f"x{expected}y") == [

@@ -12,12 +12,6 @@ from tests import naive
 from tests.helpers import bag, read_rows
 
 
-@pytest.fixture(params=["smallest", "messy"])
-def folder(request, data_root, messy_dir):
-    """Folders whose texts are short enough for difflib."""
-    return messy_dir if request.param == "messy" else str(data_root / "sf0.001")
-
-
 def texts_in(folder):
     return {file["file_path"]: naive.decode(file) for file in read_rows(folder, "report_files")}
 
@@ -63,16 +57,16 @@ def test_changed_cells(spark, data_dir):
     assert expected and bag(deliveries.compare_csv_cells(spark, data_dir)) == bag(expected)
 
 
-def test_changed_spans_and_ratios(spark, folder):
+def test_changed_spans_and_ratios(spark, data_dir):
     spans, ratios = [], []
-    for path, expected, actual in readable_pairs(folder, tables=False):
+    for path, expected, actual in readable_pairs(data_dir, tables=False):
         found = [] if expected == actual else naive.spans(expected, actual)
         changed = sum(len(span[3]) for span in found)
         percent = 100 * changed / len(expected) if expected else None
         spans += [(path, *span) for span in found]
         ratios.append((path, len(expected), changed, percent, percent > 10 if expected else bool(actual)))
-    assert spans and bag(deliveries.compare_text_spans(spark, folder)) == bag(spans)
-    assert bag(deliveries.compare_text_ratio(spark, folder)) == bag(ratios)
+    assert spans and bag(deliveries.compare_text_spans(spark, data_dir)) == bag(spans)
+    assert bag(deliveries.compare_text_ratio(spark, data_dir)) == bag(ratios)
 
 
 def test_delivered_stay_lists_and_their_quarantine(spark, data_dir, tmp_path):
