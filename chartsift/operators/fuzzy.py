@@ -1,4 +1,4 @@
-"""Matching misspelt words: a term is first expanded to the close words that really occur."""
+"""Misspelt words: searching for them, and grouping them into families."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions import spelling, text
+from chartsift.operators.components import components_by_shared_key
 from chartsift.operators.matching import candidates
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.shaping import compute_once
@@ -14,6 +15,9 @@ from chartsift.runtime import checkpoint
 # A fuzzy term means its closest words in the searched sentences, at most this many.
 FUZZY_EXPANSIONS = 50
 
+# The keys of a word grow with the square of its length, which matters for pasted sequences and the like.
+_LONG_WORD = 64
+
 
 def _with_deletions(table: DataFrame, word: str, deletions: str) -> DataFrame:
     """A row per ``_remainder`` left by deleting up to ``deletions`` characters of ``word``."""
@@ -86,3 +90,24 @@ def match_misspelt(sentences: DataFrame, terms: DataFrame, limit: int | None = F
         F.col("anchor").alias("matched_word"),
         F.get("edits", F.col("anchor_rank")).alias("edits"),
     )
+
+
+def _without_lone_long_words(vocabulary: DataFrame) -> DataFrame:
+    """Drop long words that can have no neighbour: one edit always leaves one end of a word intact."""
+    half = _LONG_WORD // 2 - 1
+    ends = vocabulary.where(f"len(word) >= {_LONG_WORD - 1}").selectExpr(
+        "word", f"posexplode(array(left(word, {half}), right(word, {half}))) AS (side, letters)"
+    )
+    shared = ends.groupBy("side", "letters").count().where("count > 1")
+    paired = ends.join(shared, ["side", "letters"], "left_semi").where(f"len(word) >= {_LONG_WORD}")
+    return vocabulary.where(f"len(word) < {_LONG_WORD}").select("word").union(paired.select("word").distinct())
+
+
+def spelling_families(vocabulary: DataFrame) -> DataFrame:
+    """The ``component`` of each distinct ``word`` of letters that single edits connect to another.
+
+    Words meet on the keys of ``one_edit_keys``, so no two of them are ever compared.
+    """
+    places = _without_lone_long_words(vocabulary).selectExpr("word", "explode(sequence(1, len(word) + 1)) AS place")
+    keys = F.explode(spelling.one_edit_keys(F.col("word"), F.col("place")))
+    return components_by_shared_key(places.select("word", keys.alias("key")), node="word", key="key")

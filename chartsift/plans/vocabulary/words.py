@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.spelling import one_edit_keys
 from chartsift.functions.tags import AFFIRMING_TAGS
 from chartsift.functions.text import words
 from chartsift.operators.audit import notes_for
-from chartsift.operators.components import components_by_shared_key
 from chartsift.operators.documents import select_documents
+from chartsift.operators.fuzzy import spelling_families
 from chartsift.operators.joins import join_lookup, with_group_totals
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.sentences import note_sentences, searchable_sentences
@@ -95,9 +94,7 @@ def spelling_variant_groups(spark: SparkSession, data_dir: str, min_length: int
         .agg(F.count("*").alias("occurrences"))
     )
     vocabulary = checkpoint(fan_out(counted, "word"))
-    places = vocabulary.select("word", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("at"))
-    holders = places.select("word", F.explode(one_edit_keys(F.col("word"), F.col("at"))).alias("key"))
-    members = components_by_shared_key(holders, node="word", key="key").join(vocabulary, "word")
+    members = spelling_families(vocabulary).join(vocabulary, "word")
     commonest = F.min_by("word", F.struct(-F.col("occurrences"), "word")).alias("main_word")
     named = with_group_totals(members, "component", commonest, F.count("*").alias("group_size"), spread_by="word")
     return named.select("word", "occurrences", "main_word", "group_size")

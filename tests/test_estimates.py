@@ -53,7 +53,8 @@ def test_patients_are_estimated_for_any_run_of_months_from_the_summaries(spark,
 def test_spelling_families_equal_brute_force(spark, tmp_path, either_join):
     chain = ["abcdef", "abcdeg", "abcdegh", "bacdegh", "bacdeh", "bacdéh"]
     apart = ["abcde", "abcde1", "uvwxyz", "vuwxzy", "longueur", "longeur", "x" * 300 + "ab", "x" * 300 + "ba"]
-    notes = made_up.numbered([made_up.note("1", "2023-01-01", " ".join(chain + apart), "BACDEH bacdeh")])
+    long = ["a" * 31 + middle + "b" * 31 for middle in ("cd", "dc")] + ["k" * 63, "k" * 64, "acgt" * 10_000]
+    notes = made_up.numbered([made_up.note("1", "2023-01-01", " ".join(chain + apart + long), "BACDEH bacdeh")])
     folder = made_up.write_warehouse(tmp_path, clinical_docs=made_up.messy_tables(seed=1)["clinical_docs"][1:] + notes)
     texts = [text for _, _, text in naive.Notes(read_rows(folder, "clinical_docs")).sentences]
     counts = Counter(word for text in texts for word in naive.words(text) if len(word) >= 6 and word.isalpha())
