@@ -104,7 +104,7 @@ def estimate_severity_gain(
     flagged = predict_severity(flagged, model, F.col("diagcodes"), "now")
     flagged = predict_severity(flagged, model, with_categories("concat(diagcodes, added_codes)"), "recoded")
     return flagged.select(
-        *("stay_store_id", "code_visite", "added_codes", "billed_severity"),
+        "stay_store_id", "code_visite", "added_codes", "billed_severity",
         F.col("now.level").alias("present_severity"),
         F.greatest("now.level", "recoded.level").alias("recoded_severity"),
         F.greatest(F.col("recoded.expected") - F.col("now.expected"), F.lit(0.0)).alias("expected_gain"),

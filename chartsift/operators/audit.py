@@ -34,8 +34,8 @@ from chartsift.schemas import NOTE, require_columns
 FINDING_COLUMNS = ("stay_store_id", "code_visite", "keyword", "doc_store_id", "offset", "codes")
 
 _DOCUMENT_COLUMNS = (
-    *("store_id", "id", "ipp", "source", "dateDebut", "dateFin", "titre", "service", "providerOrganisation"),
-    *("type", "sousType", "phrases", "actes", "diagnostics"),
+    "store_id", "id", "ipp", "source", "dateDebut", "dateFin", "titre", "service", "providerOrganisation",
+    "type", "sousType", "phrases", "actes", "diagnostics",
 )
 
 
@@ -43,7 +43,7 @@ def audited_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEF
     """The eligible stays, under names that do not clash with those of their notes."""
     return select_eligible_stays(documents, period, policy).selectExpr(
         "store_id AS stay_store_id",
-        *("patient_ipp", "code_visite", "entreele", "sortie", "diagcodes"),
+        "patient_ipp", "code_visite", "entreele", "sortie", "diagcodes",
         "providerOrganisation AS site",
         "service AS ward",
     )

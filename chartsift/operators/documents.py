@@ -11,11 +11,14 @@ from chartsift.operators.joins import fits_broadcast, join_lookup
 from chartsift.period import Period
 from chartsift.schemas import quoted, require_columns
 
-# One value, a few values, or a table of any length with the values in the column of the same name.
+# One value, several, or a table with the values in the column of the same name.
 Listed = str | Iterable[str] | DataFrame
 
 DATE_FIELDS = ("dateDebut", "dateFin")
 
+# A short list becomes a filter that reaches the scan. A longer one would bloat the plan and is joined.
+_LONGEST_INLINE_LIST = 1000
+
 
 def as_list(values: str | Iterable[str] | None) -> list[str]:
     """One text, several or none as a list."""
@@ -25,8 +28,11 @@ def as_list(values: str | Iterable[str] | None) -> list[str]:
 def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column | None = None) -> DataFrame:
     """The rows whose ``column`` is listed or that meet ``or_where``. Repeats in the list add nothing."""
     if not isinstance(listed, DataFrame):
-        is_listed = F.col(column).isin(as_list(listed))
-        return table.where(is_listed if or_where is None else is_listed | or_where)
+        listed = as_list(listed)
+        if len(listed) <= _LONGEST_INLINE_LIST:
+            is_listed = F.col(column).isin(listed)
+            return table.where(is_listed if or_where is None else is_listed | or_where)
+        listed = table.sparkSession.createDataFrame([(value,) for value in listed], f"{column} string")
     require_columns(listed, [column], "the list")
     values = listed.select(column)
     balance = {"spread_by": "store_id" if "store_id" in table.columns else column, "small": fits_broadcast(values)}

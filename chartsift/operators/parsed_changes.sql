@@ -1,5 +1,5 @@
 -- Each distinct change of the feed, with the status of its payload and the document in it.
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *,
            CASE WHEN json_type(try_cast(payload AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN json_extract_string(try_cast(payload AS JSON), '$.id') IS NULL THEN 'no_id'
@@ -16,4 +16,4 @@ SELECT *, coalesce(op = 'delete' OR (op = 'index' AND status = 'ok'), false) AS
                         "tagAvec": ["VARCHAR"], "tagSans": ["VARCHAR"]}],
            "actes": [{"uri": "VARCHAR"}], "diagnostics": [{"uri": "VARCHAR", "type": "VARCHAR"}]
        }') AS document
-FROM judged
+FROM checked

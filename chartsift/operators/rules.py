@@ -57,7 +57,7 @@ def usable_rules(rules: DataFrame) -> DataFrame:
         .where("keyword IS NOT NULL AND clause IS NOT NULL")
         .where("kind IN ('terms', 'phrase') AND size(terms) > 0 OR kind IN ('prefix', 'fuzzy') AND size(terms) = 1")
         .selectExpr(
-            *("keyword", "clause", "kind", "terms"),
+            "keyword", "clause", "kind", "terms",
             "greatest(int(distance), 0) AS distance",
             "boolean(negated) IS TRUE AS negated",
         )

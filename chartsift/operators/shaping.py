@@ -1,11 +1,13 @@
-"""Two ways to keep costly per-row work cheap: do it once, and do it on every core."""
+"""Ways to keep costly per-row work cheap: do it once, and do it on every core."""
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.sources.filesystem import file_size
+from chartsift.sources.filesystem import file_size, input_files
 
 # By default Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -27,9 +29,10 @@ def filter_last(table: DataFrame, condition: Column) -> DataFrame:
 
 def is_small_scan(table: DataFrame) -> bool:
     """Whether a table's files are too small for their scan to give every core a task."""
-    spark, files = table.sparkSession, table.inputFiles()
+    spark, files = table.sparkSession, input_files(table)
     cores = spark.sparkContext.defaultParallelism
-    return 0 < len(files) < cores and sum(file_size(spark, path) for path in files) < cores * _SMALLEST_SPLIT_BYTES
+    so_far = accumulate(file_size(spark, uri) for uri in files)
+    return 0 < len(files) < cores and all(size < cores * _SMALLEST_SPLIT_BYTES for size in so_far)
 
 
 def spread(table: DataFrame, unique_key: str) -> DataFrame:

@@ -16,7 +16,10 @@ from chartsift.sources.warehouse import BILLING, Warehouse
 
 
 def flagged_stays(spark: SparkSession, data_dir: str, period: Period, *stay_columns: str) -> DataFrame:
-    """The stays with affirmed but uncoded conditions: their sorted ``keywords`` and ``affirmed_hits``."""
+    """The stays with affirmed but uncoded conditions: their sorted ``keywords`` and ``affirmed_hits``.
+
+    However many notes a stay has, its list is no longer than the dictionary.
+    """
     return (
         audit_of(spark, data_dir, period)
         .mentions()

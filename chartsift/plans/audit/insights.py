@@ -187,7 +187,10 @@ def stay_documentation(spark: SparkSession, data_dir: str, period: Period = AUDI
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR) -> DataFrame:
-    """Conditions affirmed in the same stays; ``lift`` says how much more often than by chance."""
+    """Conditions affirmed in the same stays; ``lift`` says how much more often than by chance.
+
+    Pairs are formed among a stay's distinct keywords, never its hits, and equal stays are merged first.
+    """
     audit = audit_of(spark, data_dir, period)
     affirmed = audit.mentions().where(F.col("affirmed_hits") > 0)
     baskets = weighted_baskets(affirmed.groupBy("stay_store_id").agg(F.collect_set("keyword").alias("all")), "all")

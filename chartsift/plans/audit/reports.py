@@ -32,9 +32,9 @@ VIEWER_URL = "https://viewer.invalid/group/guest/document/-/contenu/-/"
 
 GROUP_COLUMNS = ("ghm_code", "ghm_lib", "code_severite")
 REPORT_COLUMNS = (
-    *("patient_ipp", "code_visite", "entreele", "sortie", *GROUP_COLUMNS),
-    *("providerOrganisation", "date_doc", "titre", "sousType", "id", "type"),
-    *("keyword", "sentence", "codes", "document_link"),
+    "patient_ipp", "code_visite", "entreele", "sortie", *GROUP_COLUMNS,
+    "providerOrganisation", "date_doc", "titre", "sousType", "id", "type",
+    "keyword", "sentence", "codes", "document_link",
 )
 
 HIT_EXTRACT = (

@@ -53,7 +53,7 @@ def ingest_document_json(spark: SparkSession, data_dir: str, output_dir: str | N
     raw = Warehouse(spark, data_dir).table(FEED).where(F.col("op") == INDEX).select("seq", "store_id", "payload")
     documents, quarantine = ingest_documents(raw, "seq", output_folder(spark, "ingest", output_dir))
     described = documents.select(
-        *("seq", "store_id", F.lit("ok").alias("status"), "id", "ipp", "source"),
+        "seq", "store_id", F.lit("ok").alias("status"), "id", "ipp", "source",
         F.col("type.libelle").alias("type"),
         day_of("dateDebut").alias("doc_day"),
         *_list_lengths(),
@@ -82,11 +82,10 @@ class LiveCollection:
         changes = checkpoint(parse_changes(spread(feed, "seq")))
         applied = self.table.read(with_deleted=True).select("store_id", F.col("seq").alias("applied")).dropna()
         compared = deciding_changes(changes).join(applied, "store_id", "left")
-        newer = compared.where(F.isnull("applied") | (F.col("seq") > F.col("applied"))).drop("applied")
-        ignored = changes.where(~is_valid()).drop("document").dropDuplicates(["seq"])
-        run_together(
-            feed.sparkSession, lambda: self.table.apply(newer), lambda: append_new(ignored, self.quarantine_path, "seq")
-        )
+        newer = checkpoint(compared.where("applied IS NULL OR seq > applied").drop("applied"))
+        append_new(changes.where(~is_valid()).drop("document").dropDuplicates(["seq"]), self.quarantine_path, "seq")
+        if not newer.isEmpty():
+            self.table.apply(newer)
 
     def read(self) -> DataFrame:
         """The documents, with the ``seq`` of their last change or null."""

@@ -82,6 +82,7 @@ def cohort_keyword_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("noted") & F.col("billed")).alias("in_both"),
         )
     )
+    # Zeros are reported too, so each cohort's one summary row is repeated for the dictionary's keywords.
     keywords = dictionary.usable.agg(F.collect_set("keyword")).scalar()
     sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).withColumn("keywords", keywords)
     every_pair = sizes.select("cohort", F.explode("keywords").alias("keyword"), "members")

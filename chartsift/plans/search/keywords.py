@@ -26,8 +26,8 @@ from chartsift.sources.files import store
 from chartsift.sources.warehouse import COHORTS, CURRENT, DICTIONARY, REQUESTS, Warehouse
 
 HIT_COLUMNS = (
-    *("keyword", "store_id", "offset", "id", "patient_ipp", "source", "dateDebut", "titre", "service"),
-    *("providerOrganisation", "type", "sousType", "sentence", "sentence_order", "tagSans"),
+    "keyword", "store_id", "offset", "id", "patient_ipp", "source", "dateDebut", "titre", "service",
+    "providerOrganisation", "type", "sousType", "sentence", "sentence_order", "tagSans",
 )
 BRIEF_COLUMNS = ("keyword", "store_id", "offset", "id", "patient_ipp", "sentence")
 
@@ -226,6 +226,6 @@ def export_sorted_hits(spark: SparkSession, data_dir: str, output_dir: str | Non
 def unnest_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence table of the whole collection, with each sentence's document, tags and words."""
     return all_sentences(Warehouse(spark, data_dir).documents()).select(
-        *("store_id", "offset", "id", "ipp", "source", "type", "doc_day"),
-        *("sentence", "sentence_order", "tagAvec", "tagSans", "words"),
+        "store_id", "offset", "id", "ipp", "source", "type", "doc_day",
+        "sentence", "sentence_order", "tagAvec", "tagSans", "words",
     )

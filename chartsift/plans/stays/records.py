@@ -88,7 +88,7 @@ def diagnosis_association_rules(
     confidence = F.col("both_stays") / F.col("given_stays")
     return rules.select(
         F.array_join("given", ",").alias("given"),
-        *("implied", "given_stays", "both_stays"),
+        "implied", "given_stays", "both_stays",
         confidence.alias("confidence"),
         (confidence * total / F.col("implied_stays")).alias("lift"),
     )

@@ -69,7 +69,8 @@ def read_dictionary(spark: SparkSession, path: str, separator: str = ",", encodi
 def store(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a result as ``parquet`` or ``csv``, replacing an earlier one, and return the stored copy."""
     if file_format == "csv":
-        write_delimited(table, path)
+        # People open these files, so they should be few rather than one per task.
+        write_delimited(table.hint("rebalance"), path)
         return read_export(table.sparkSession, path, table.schema)
     if file_format != "parquet":
         raise ValueError(f"the format must be parquet or csv, not {file_format!r}")
@@ -114,6 +115,8 @@ def read_file_tree(spark: SparkSession, folder: str, encoding: str | None = None
     As everywhere in Spark, names that start with ``.`` or ``_`` are bookkeeping, such as
     ``_SUCCESS`` and checksums, and not part of the tree.
     """
+    if not filesystem.exists(spark, folder):
+        raise ValueError(f"there is no folder {folder}")
     root = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
 
     def relative(uri: Column) -> Column:

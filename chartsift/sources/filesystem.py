@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,8 +24,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().getPath()
 
 
+def input_files(table: DataFrame) -> Sequence[str]:
+    """The URIs of a table's files, fetched only as they are used, so that a million can be counted at once."""
+    return table._jdf.inputFiles()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that ``DataFrame.inputFiles`` named."""
+    """The bytes in a file that ``input_files`` named."""
     system, located = _locate(spark, spark._jvm.java.net.URI(uri))
     return system.getFileStatus(located).getLen()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from pathlib import PurePosixPath
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +92,8 @@ class Warehouse:
         """
         require_columns(documents, ["store_id", "source", "dateDebut"], "the documents")
         path = self._path(DOCUMENTS, snapshot)
-        target = PurePosixPath(filesystem.absolute_path(self.spark, path))
-        if any(PurePosixPath(unquote(urlparse(uri).path)).is_relative_to(target) for uri in documents.inputFiles()):
+        target = filesystem.absolute_path(self.spark, path) + "/"
+        if any(f"{unquote(urlparse(uri).path)}/".startswith(target) for uri in documents.inputFiles()):
             raise ValueError(f"the snapshot {snapshot!r} cannot be replaced by documents that are read from it")
         ordered = spread(documents, "store_id").sortWithinPartitions("source", "dateDebut")
         ordered.write.mode("overwrite").parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,21 +16,41 @@ from chartsift.operators.sentences import note_sentences
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import output_folder
 from chartsift.sources import filesystem
+from chartsift.sources.files import store
 from chartsift.sources.keyed_table import KeyedTable
 from chartsift.sources.warehouse import DICTIONARY, DOCUMENTS, Warehouse
 from chartsift.streaming.running import start, upsert_batch
 
+_BUSY_SALTS = 16
+
 _WEEK_KEYS = ("week_start", "site", "keyword")
 _WEEK_COUNTS = ("hits", "documents", "affirmed_hits")
 
 
-def start_audit(audit: Audit, folder: str, every: str | None = None) -> StreamingQuery:
+def busy_patients(documents: DataFrame, path: str) -> list[str]:
+    """The patients with over one percent of the documents, hence fewer than a hundred.
+
+    The first answer is kept at ``path``, because a stream's state depends on it.
+    """
+    spark = documents.sparkSession
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        counts = documents.where("ipp IS NOT NULL").groupBy("ipp").count()
+        store(counts.where(F.col("count") * 100 > documents.agg(F.count("*")).scalar()), path)
+    return [row.ipp for row in spark.read.parquet(filesystem.literal(path)).collect()]
+
+
+def start_audit(audit: Audit, folder: str, every: str | None = None, busy: Sequence[str] = ()) -> StreamingQuery:
     """Append each finding of an audit over streaming documents to ``findings``, once stay and note are both in.
 
     This is the batch audit's own join, run between two streams. Its state holds the eligible
-    stays and the positions of the hits, split by patient and time slice, and no text.
+    stays and the positions of the hits, and no text. Fresh notes all fall in the same time slice,
+    so those of ``busy`` patients are salted as well; pass the same list whenever you resume.
     """
-    writer = audit.findings().select(*FINDING_COLUMNS).writeStream.format("parquet")
+    salts = F.when(F.col("patient_ipp").isin(list(busy)), _BUSY_SALTS).otherwise(1)
+    stays = audit.stays.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hits = audit.hits.withColumn("salt", F.pmod(F.xxhash64("store_id"), salts))
+    hits, stays = (side.withColumn("patient_ipp", F.expr("salt || ':' || patient_ipp")) for side in (hits, stays))
+    writer = audit.findings(hits, stays).select(*FINDING_COLUMNS).writeStream.format("parquet")
     return start(audit.documents.sparkSession, writer.option("path", f"{folder}/findings"), folder, every)
 
 
@@ -37,7 +59,8 @@ def stream_missing_code_audit(
 ) -> DataFrame:
     """Catch up with the collection, and return the findings so far, in whichever order stays and notes came."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, "audit-stream", output_dir)
-    start_audit(Audit(warehouse.stream(DOCUMENTS), warehouse.dictionary(), period), folder).awaitTermination()
+    audit = Audit(warehouse.stream(DOCUMENTS), warehouse.dictionary(), period)
+    start_audit(audit, folder, busy=busy_patients(warehouse.documents(), f"{folder}/busy_patients")).awaitTermination()
     return spark.read.parquet(filesystem.literal(f"{folder}/findings"))
 
 

@@ -116,61 +116,70 @@ def write_warehouse(folder, **tables):
 
 
 DICTIONARY = [
-    *[("anémie", "D75"), ("anémie", "D75"), ("anémie", " C10.1 , E60,"), ("Anémie", "C10"), (" sepsis ", "A41.5,")],
-    *[("embolie pulmonaire", "I26"), ("perte de poids de", "E60.2"), ("rétention d'urine", "R33"), ("œdème", "r60")],
-    *[("broncho-pneumopathie", "J18"), ("B12", "E60"), ("introuvable", "Q00"), ("escarre", None), ("grade", " , ")],
-    *[(None, "D75"), ("", "D75"), (" ? ", "D75"), ("*", "D75"), ('"choc infectieux', "A41"), ("escarre + (", "L89")],
-    *[("anémie~1", "D75"), ("Esca*", "L89"), ("sepsis | escarre + grade", "A41"), ("-anémie -de", "Z00")],
-    *[('"pulmonaire embolie"~2', "I26"), ('œdème -(grade | "de poids")', "R60"), ("-(-sepsis -a*)", "A41")],
+    ("anémie", "D75"),
+    ("anémie", "D75"),
+    ("anémie", " C10.1 , E60,"),
+    ("Anémie", "C10"),
+    (" sepsis ", "A41.5,"),
+    ("embolie pulmonaire", "I26"),
+    ("perte de poids de", "E60.2"),
+    ("rétention d'urine", "R33"),
+    ("œdème", "r60"),
+    ("broncho-pneumopathie", "J18"),
+    ("B12", "E60"),
+    ("introuvable", "Q00"),
+    ("escarre", None),
+    ("grade", " , "),
+    (None, "D75"),
+    ("", "D75"),
+    (" ? ", "D75"),
+    ("*", "D75"),
+    ('"choc infectieux', "A41"),
+    ("escarre + (", "L89"),
+    ("anémie~1", "D75"),
+    ("Esca*", "L89"),
+    ("sepsis | escarre + grade", "A41"),
+    ("-anémie -de", "Z00"),
+    ('"pulmonaire embolie"~2', "I26"),
+    ('œdème -(grade | "de poids")', "R60"),
+    ("-(-sepsis -a*)", "A41"),
 ]
 RULES = [
-    *[("anémie~1", 1, "fuzzy", "Anémie", 1, False), ("anémie~1", 1, "fuzzy", "Anémie", 1, False)],
-    *[
-        ("Esca*", 1, "prefix", "Esca", None, None),
-        ("short", 1, "prefix", "d", 0, False),
-        ("short", 1, "prefix", "p", 0, True),
-    ],
-    *[
-        ("œdème", 1, "terms", "œdème", 0, False),
-        ("œdème", 1, "terms", "grade", 0, True),
-        ("œdème", 2, "phrase", "de poids", -1, None),
-    ],
-    *[("near", 1, "phrase", "de poids de", 2, False), ("near", 2, "phrase", "pulmonaire embolie", 2**31 - 1, False)],
-    *[
-        ("absent", 1, "fuzzy", "escarre", 9, True),
-        ("absent", 1, "terms", "de", 0, True),
-        ("tiny", 1, "fuzzy", "de", 2, False),
-    ],
-    *[
-        ("B12", 1, "regex", "b.2", 0, False),
-        ("empty", 1, "terms", " ", 0, False),
-        ("empty", 2, "prefix", "two words", 0, False),
-    ],
-    *[
-        (None, 1, "terms", "sepsis", 0, False),
-        ("no clause", None, "terms", "sepsis", 0, False),
-        ("none", 1, "fuzzy", "zzzzzz", 1, False),
-    ],
+    ("anémie~1", 1, "fuzzy", "Anémie", 1, False),
+    ("anémie~1", 1, "fuzzy", "Anémie", 1, False),
+    ("Esca*", 1, "prefix", "Esca", None, None),
+    ("short", 1, "prefix", "d", 0, False),
+    ("short", 1, "prefix", "p", 0, True),
+    ("œdème", 1, "terms", "œdème", 0, False),
+    ("œdème", 1, "terms", "grade", 0, True),
+    ("œdème", 2, "phrase", "de poids", -1, None),
+    ("near", 1, "phrase", "de poids de", 2, False),
+    ("near", 2, "phrase", "pulmonaire embolie", 2**31 - 1, False),
+    ("absent", 1, "fuzzy", "escarre", 9, True),
+    ("absent", 1, "terms", "de", 0, True),
+    ("tiny", 1, "fuzzy", "de", 2, False),
+    ("B12", 1, "regex", "b.2", 0, False),
+    ("empty", 1, "terms", " ", 0, False),
+    ("empty", 2, "prefix", "two words", 0, False),
+    (None, 1, "terms", "sepsis", 0, False),
+    ("no clause", None, "terms", "sepsis", 0, False),
+    ("none", 1, "fuzzy", "zzzzzz", 1, False),
 ]
 SYNONYMS = [
-    *[
-        ("SEPSIS", "choc infectieux"),
-        ("sepsis", "Choc  infectieux"),
-        ("choc infectieux", "grade"),
-        ("anémie", "anémie"),
-    ],
-    *[
-        ("embolie pulmonaire", "EP"),
-        ("pulmonaire embolie", "grade"),
-        (None, "grade"),
-        ("anémie", None),
-        ("anémie", " "),
-    ],
+    ("SEPSIS", "choc infectieux"),
+    ("sepsis", "Choc  infectieux"),
+    ("choc infectieux", "grade"),
+    ("anémie", "anémie"),
+    ("embolie pulmonaire", "EP"),
+    ("pulmonaire embolie", "grade"),
+    (None, "grade"),
+    ("anémie", None),
+    ("anémie", " "),
 ]
 _FRAGMENTS = (
-    *("anémie", "ANÉMIE", "anemie", "anémie", "anéime", "anémies", "naémie", "sepsis", "escarre", "escrare"),
-    *("escarres", "grade", "embolie", "pulmonaire", "embolie pulmonaire", "perte de poids", "de", "poids", "Œdème"),
-    *("oedeme", "rétention d’urine", "choc infectieux", "broncho-pneumopathie", "B12", "EP", "a", "📌", "m²", '"', ";"),
+    "anémie", "ANÉMIE", "anemie", "anémie", "anéime", "anémies", "naémie", "sepsis", "escarre", "escrare",
+    "escarres", "grade", "embolie", "pulmonaire", "embolie pulmonaire", "perte de poids", "de", "poids", "Œdème",
+    "oedeme", "rétention d’urine", "choc infectieux", "broncho-pneumopathie", "B12", "EP", "a", "📌", "m²", '"', ";",
 )
 _DIAGNOSES = ("D75", "D75.1", "C10.1", "C10.2", "E60", "A41.5", "A41", "I26.0", "R60", "Z5101", "C1", "", "d75")
 _TAGS = (*AFFIRMING_TAGS, "SANS_FAMILIAL")

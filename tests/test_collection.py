@@ -140,6 +140,7 @@ def test_a_feed_may_be_applied_twice_and_out_of_order(spark, warehouse, tmp_path
         collection.apply(made_up.table(spark, "doc_feed", feed))
         found = collection.read().select("store_id", "ipp", "titre")
         assert bag(found) == bag([(2, None, "new"), (3, "1", None), (4, "1", None), (9, None, "added")])
+        assert collection.table.version == 1
         collection.table.compact()
     assert bag(spark.read.parquet(collection.quarantine_path).select("seq", "status")) == bag(
         [(8, "unreadable"), (3, "unknown_op")]

@@ -11,7 +11,7 @@ from chartsift.period import AUDIT_YEAR
 from chartsift.plans.collection import extracts
 from chartsift.plans.stays import records
 from tests import made_up
-from tests.helpers import plan_of, run_selected
+from tests.helpers import plan_of, run_selected, session_settings
 
 
 @pytest.fixture
@@ -72,6 +72,26 @@ def test_nothing_is_broadcast_unless_it_was_measured_to_fit(warehouse, nothing_f
     assert not shuffle_keys(plan) & {"ipp", "patient_ipp"}
 
 
+def test_even_one_day_of_one_patient_is_split_over_tasks(spark, tmp_path):
+    # One made-up patient has all the notes, on a single day.
+    notes = [made_up.note("0", "2023-01-02", f"Anémie {n}.") for n in range(5000)]
+    stored = made_up.numbered([made_up.stay("0", "2023-01-01", "2023-01-09"), *notes])
+    warehouse = Warehouse(
+        spark, made_up.write_warehouse(tmp_path, clinical_docs=stored, keyword_codes=[("anémie", "D")])
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "5k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "5k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, scaled_down):
+        findings = Audit(warehouse.documents(), warehouse.dictionary(), AUDIT_YEAR).findings().select("sentence")
+        assert len(set(findings.collect())) == 5000
+        assert "SortMergeJoin(skew=true)" in plan_of(findings)
+
+
 @pytest.mark.parametrize("job", [records.flatten_stays, records.eligible_stays])
 def test_stays_are_flattened_without_a_shuffle_or_any_text(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))

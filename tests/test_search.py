@@ -42,6 +42,7 @@ def notes(spark):
         ({}, [1, 2, 3, 4]),
         ({"patients": []}, []),
         ({"patients": "100"}, [1]),
+        ({"patients": [str(n) for n in range(150, 5000)]}, [2, 3]),
         ({"patients": ["100", "100"], "patient_range": ("300", "300")}, [1, 3]),
         ({"patients": [], "patient_range": ("200", None)}, [2, 3]),
         ({"patient_range": (None, None)}, [1, 2, 3, 4]),
