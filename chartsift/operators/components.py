@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.operators.joins import join_lookup, with_group_totals
-from chartsift.runtime import checkpoint
+from chartsift.runtime import checkpoint, write_and_reread
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named by its smallest node.
     """
-    links = checkpoint(links.select("high", "low").distinct())
+    links = write_and_reread(links.select("high", "low").distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = write_and_reread(_small_star(_large_star(links)))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 

@@ -45,15 +45,15 @@ def best_keyword_set(spark: SparkSession, data_dir: str, period: Period = AUDIT_
 
     This is greedy set cover. Each pick is one aggregation, and only its winning row leaves the cluster.
     """
-    remaining = weighted_baskets(flagged_stays(spark, data_dir, period), "keywords")
+    baskets = weighted_baskets(flagged_stays(spark, data_dir, period), "keywords")
     chosen, covered = [], 0
     for number in range(1, picks + 1):
+        remaining = baskets.where(~F.arrays_overlap("items", F.lit([pick[1] for pick in chosen])))
         best = item_counts(remaining).orderBy(F.desc("support"), "a").first()
         if best is None:
             break
         covered += best["support"]
         chosen.append((number, best["a"], best["support"], covered))
-        remaining = remaining.where(~F.array_contains("items", best["a"]))
     return spark.createDataFrame(chosen, "pick_number int, keyword string, new_stays bigint, covered_stays bigint")
 
 

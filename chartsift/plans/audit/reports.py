@@ -228,8 +228,13 @@ def audit_from_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     return store(audit_extracts(spark, folder, dictionary), f"{folder}/findings")
 
 
-def load_keyword_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each dictionary row with its cleaned codes and status. Unusable ones go to ``<name>_rejected``."""
-    dictionary = Warehouse(spark, data_dir).dictionary()
+def load_keyword_dictionary(
+    spark: SparkSession, data_dir: str, file: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Each row of the stored dictionary, or of a ``file``, with its cleaned codes and status.
+
+    The unusable rows are also set aside in ``<name>_rejected``.
+    """
+    dictionary = read_dictionary(spark, file) if file else Warehouse(spark, data_dir).dictionary()
     store(dictionary.rejected, f"{output_folder(spark, 'dictionary', output_dir)}/{dictionary.name}_rejected")
     return dictionary.entries.select(*ENTRY_COLUMNS)

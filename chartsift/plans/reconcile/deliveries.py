@@ -58,14 +58,20 @@ def check_folders(
 
 
 def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every stored file in its stated charset, or ``readable`` false."""
+    """The text of every stored file in its stated charset, or ``readable`` false.
+
+    ``sources.files.read_text_tree`` does the same for a real folder tree.
+    """
     return decode_files(Warehouse(spark, data_dir).table(FILES))
 
 
 def compare_folders(
     spark: SparkSession, data_dir: str, text_threshold: float = 0, output_dir: str | None = None
 ) -> DataFrame:
-    """The status of each expected file in the stored trees: tables compare as tables, the rest as text."""
+    """The status of each expected file in the stored trees: tables compare as tables, the rest as text.
+
+    ``check_folders`` does the same for two real folder trees and also returns the verdict.
+    """
     return check_pairs(_stored_pairs(spark, data_dir), text_threshold, ",", output_dir).rows
 
 

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chartsift.sources.filesystem import literal
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,6 +68,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def write_and_reread(table: DataFrame) -> DataFrame:
+    """``checkpoint`` for loops with joins, through a written table.
+
+    A checkpoint keeps the plan's size estimate, which each join multiplies. After a dozen passes
+    that number has millions of digits and planning stalls; a written table has its real size.
+    """
+    path = output_folder(table.sparkSession, "pass")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal(path))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that a small one never leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -106,6 +106,11 @@ def test_components_follow_long_chains_hubs_and_cycles(spark, either_join):
     assert bag(found) == bag((node, min(group)) for node, group in naive.components(links).items())
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_the_planner(spark):
+    chain = spark.range(40_000).selectExpr("id + 1 AS high", "id AS low")
+    assert connected_components(chain).groupBy("component").count().collect() == [(0, 40_001)]
+
+
 def test_nodes_that_share_nothing_are_in_no_component(spark):
     holders = [("a", 1), ("b", 1), ("b", 2), ("c", 2), ("d", 3), ("d", 3), (None, 3), ("e", None), ("f", None)]
     table = spark.createDataFrame(holders, "who string, what int")
