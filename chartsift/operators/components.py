@@ -14,30 +14,25 @@ from chartsift.runtime import checkpoint, write_and_reread
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    down = F.struct(F.col("high").alias("node"), F.col("low").alias("other"))
-    up = F.struct(F.col("low").alias("node"), F.col("high").alias("other"))
-    return links.select(F.inline(F.array(down, up)))
+    return links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    around = with_group_totals(_both_ways(links), "node", F.min("other").alias("least"), spread_by="other")
-    larger = around.where(F.col("other") > F.col("node"))
-    return larger.select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
+    around = with_group_totals(_both_ways(links), "node", F.expr("min(other) AS smallest"), spread_by="other")
+    return around.where("other > node").selectExpr("other AS high", "least(node, smallest) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    below = with_group_totals(links, "high", F.min("low").alias("least"), spread_by="low")
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return below.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    below = with_group_totals(links, "high", F.expr("min(low) AS smallest"), spread_by="low")
+    return below.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    nodes = _both_ways(links).groupBy("node").agg(
-        F.count("*").alias("links"), F.bool_or(F.col("other") < F.col("node")).alias("has_parent")
-    )
-    return nodes.where(F.col("has_parent") & (F.col("links") > 1)).isEmpty()
+    """Whether every node that has a smaller neighbour has no other."""
+    nodes = _both_ways(links).groupBy("node").agg(F.expr("bool_or(other < node) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def as_list(values: str | Iterable[str] | None) -> list[str]:
 def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column | None = None) -> DataFrame:
     """The rows whose ``column`` is listed or that meet ``or_where``. Repeats in the list add nothing."""
     if not isinstance(listed, DataFrame):
-        listed = as_list(listed)
+        listed = [str(value) for value in as_list(listed) if value is not None]
         if len(listed) <= _LONGEST_INLINE_LIST:
             is_listed = F.col(column).isin(listed)
             return table.where(is_listed if or_where is None else is_listed | or_where)
@@ -47,9 +47,9 @@ def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column
 def _in_range(value: Column, lowest: str | None, highest: str | None) -> Column:
     inside = value.isNotNull()
     if lowest is not None:
-        inside &= value >= lowest
+        inside &= value >= str(lowest)
     if highest is not None:
-        inside &= value <= highest
+        inside &= value <= str(highest)
     return inside
 
 
@@ -68,7 +68,8 @@ def select_documents(
 
     Empty ``sources`` or ``types`` filter nothing, whereas empty ``ids`` or ``patients`` select
     nothing. A patient passes by being listed or by lying in the inclusive ``patient_range``,
-    either bound of which may be ``None``. ``period`` applies to the day of ``date_field``.
+    either bound of which may be ``None``; ids always compare as text. ``period`` applies to the
+    day of ``date_field``.
     """
     if date_field not in DATE_FIELDS:
         raise ValueError(f"a period applies to {' or '.join(DATE_FIELDS)}, not to {date_field!r}")

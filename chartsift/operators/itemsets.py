@@ -22,12 +22,12 @@ def weighted_baskets(table: DataFrame, items: Column | str) -> DataFrame:
 
 def item_counts(baskets: DataFrame) -> DataFrame:
     """The ``support`` of each item ``a``: the number of rows that hold it."""
-    return baskets.select(F.explode("items").alias("a"), "weight").groupBy("a").agg(F.sum("weight").alias("support"))
+    return baskets.selectExpr("explode(items) AS a", "weight").groupBy("a").agg(F.expr("sum(weight) AS support"))
 
 
 def _with_later_items(baskets: DataFrame) -> DataFrame:
-    each = baskets.select("items", "weight", F.posexplode_outer("items").alias("at", "a"))
-    return each.select("a", F.slice("items", F.col("at") + 2, F.size("items")).alias("later"), "weight")
+    each = baskets.selectExpr("items", "weight", "posexplode_outer(items) AS (place, a)")
+    return each.selectExpr("a", "slice(items, place + 2, size(items)) AS later", "weight")
 
 
 def pair_counts(baskets: DataFrame, min_support: int = 1) -> DataFrame:

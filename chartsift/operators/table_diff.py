@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringT
 
 from chartsift.schemas import quoted, require_columns
 
+_DIFFERENCE = "struct<kind:string,column_name:string,left_value:string,right_value:string>"
+
 
 def _comparable(value: Column, data_type: DataType) -> Column:
     """The value with its maps, which Spark cannot compare, turned into sorted lists."""
@@ -36,11 +38,8 @@ def _equal(left: Column, left_type: DataType, right: Column, right_type: DataTyp
     return _as_text(left, left_type).eqNullSafe(_as_text(right, right_type))
 
 
-def _difference(
-    kind: str, column: str | None = None, left: Column | None = None, right: Column | None = None
-) -> Column:
-    parts = {"kind": kind, "column_name": column, "left_value": left, "right_value": right}
-    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in parts.items()])
+def _difference(kind: str, column: str | None = None, values: Sequence[Column | None] = (None, None)) -> Column:
+    return F.struct(*map(F.lit, (kind, column, *values))).cast(_DIFFERENCE)
 
 
 def require_unique(table: DataFrame, keys: Sequence[str], what: str) -> None:
@@ -54,8 +53,7 @@ def diff_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     """A row of ``kind`` ``left_column`` or ``right_column`` per ``column_name`` that only that side has."""
     found = [_difference("left_column", name) for name in left.columns if name not in right.columns]
     found += [_difference("right_column", name) for name in right.columns if name not in left.columns]
-    listed = F.slice(F.array(*found, _difference("none")), 1, len(found))
-    return left.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    return left.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*found).cast(f"array<{_DIFFERENCE}>")))
 
 
 def diff_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], show_all_values: bool = False) -> DataFrame:
@@ -70,17 +68,17 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], show_all
     shared = [name for name in left.columns if name in right.columns and name not in keys]
 
     def side(table: DataFrame, label: str) -> DataFrame:
-        values = [F.col(quoted(name)).alias(f"{label}{number}") for number, name in enumerate(shared)]
-        return table.select(F.struct(*map(quoted, keys)).alias("key"), F.lit(True).alias(f"in_{label}"), *values)
+        values = [f"{quoted(name)} AS {label}{number}" for number, name in enumerate(shared)]
+        return table.selectExpr(f"struct({', '.join(map(quoted, keys))}) AS key", f"true AS in_{label}", *values)
 
     def shown(value: Column, data_type: DataType) -> Column | None:
         return _as_text(value, data_type) if show_all_values or isinstance(data_type, StringType) else None
 
-    cells = [F.when(F.lit(False), _difference("none"))]
+    cells = []
     for number, name in enumerate(shared):
-        old = F.col(f"left{number}"), left.schema[name].dataType
-        new = F.col(f"right{number}"), right.schema[name].dataType
-        cells.append(F.when(~_equal(*old, *new), _difference("cell", name, shown(*old), shown(*new))))
+        old = F.expr(f"left{number}"), left.schema[name].dataType
+        new = F.expr(f"right{number}"), right.schema[name].dataType
+        cells.append(F.when(~_equal(*old, *new), _difference("cell", name, (shown(*old), shown(*new)))))
     differences = (
         F.when(F.col("in_right").isNull(), F.array(_difference("left_row")))
         .when(F.col("in_left").isNull(), F.array(_difference("right_row")))

@@ -43,6 +43,7 @@ class Backfill:
         return sorted(row[MONTH] for row in self.ledger.read().collect()) if self.ledger.exists() else []
 
     def unfinished_months(self) -> list[date]:
+        """The months with a discharge that are not finished. Only months leave the cluster, never rows."""
         stays = select_documents(self.documents, sources=STAY)
         months = stays.select(month_of(day_of("dateFin")).alias(MONTH)).dropna().distinct()
         return sorted({row[MONTH] for row in months.collect()} - set(self.finished_months()))

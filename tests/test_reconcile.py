@@ -140,6 +140,7 @@ def test_any_two_tables_compare_by_any_keys(spark):
         ]
     )
     assert check_tables(left, left, ["a"]).passed
+    assert check_tables(left.select("a"), right.select("a"), ["a"]).rows.count() == 2
     with pytest.raises(ValueError, match="2 rows with the key"):
         check_tables(left, right, ["b.c"])
 

@@ -45,6 +45,7 @@ def notes(spark):
         ({"patients": [str(n) for n in range(150, 5000)]}, [2, 3]),
         ({"patients": ["100", "100"], "patient_range": ("300", "300")}, [1, 3]),
         ({"patients": [], "patient_range": ("200", None)}, [2, 3]),
+        ({"patients": [100, None], "patient_range": (3, 4)}, [1, 3]),
         ({"patient_range": (None, None)}, [1, 2, 3, 4]),
         ({"sources": ["CR", "Fiche tumeur"], "patients": ["100"]}, [1, 5]),
         ({"types": [], "ids": []}, [1, 2, 3, 4]),
