@@ -22,7 +22,8 @@ def run_sql_file(
     """Run the Spark SQL statement in a file that is shipped with the job.
 
     ``:name`` is bound to ``parameters[name]`` as a value and never pasted into the text.
-    ``{name}`` stands for ``tables[name]``; tables of the session's catalog need no such entry.
+    Tables of the session's catalog can be named as usual. If ``tables`` is given, ``{name}``
+    stands for ``tables[name]`` and any other brace must be doubled.
     """
     statement = (Path(file) if isinstance(file, str) else file).read_text(encoding=encoding)
     return spark.sql(statement, args=dict(parameters or {}), **(tables or {}))
@@ -33,8 +34,8 @@ class DatabaseQuery:
     """A SELECT to run on a database over JDBC.
 
     Name a numeric or date column in ``split_by`` to read over ``connections`` connections at once.
-    ``options`` takes Spark's JDBC options, such as ``user`` and ``password``. Neither they nor the
-    URL are ever printed.
+    ``options`` takes Spark's JDBC options, such as ``user`` and ``password``. They and the URL are
+    left out when the object is printed.
     """
 
     url: str = field(repr=False)
