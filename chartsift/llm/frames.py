@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +37,9 @@ def derive(work: DataFrame, **expressions: str) -> DataFrame:
     return compute_once(work, **{name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A nested literal, handed to Spark in one call however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def numbers(values: Iterable[float]) -> Column:
+    """A literal array of at least one number, handed to Spark in one call however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

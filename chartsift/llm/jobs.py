@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.llm import quality
+from chartsift.llm.archive import Archive, list_pages
 from chartsift.llm.decontamination import find_contamination
+from chartsift.llm.frames import bounded_sample
+from chartsift.llm.jaccard_join import group_near_duplicates
 from chartsift.llm.line_dedup import remove_repeated_chunks
+from chartsift.llm.mixing import fit_mixture, train_domain_model
+from chartsift.llm.models import HashedClassifier
 from chartsift.llm.sharding import assign_shards, shard_of
 from chartsift.llm.substring_dedup import remove_repeated_substrings
+from chartsift.llm.warc import read_warc, write_warc
 from chartsift.operators.shaping import spread
 from chartsift.runtime import output_folder
 from chartsift.sources.warehouse import Warehouse
@@ -20,6 +29,7 @@ LABELS = "labels"
 PAGES = "pages"
 
 SHARDS = 40
+DOMAIN_WEIGHTS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.15}
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +72,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 75 percent of five-word shingles."""
+    grouped = group_near_duplicates(read_texts(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that came before in the corpus."""
     return remove_repeated_chunks(read_texts(spark, data_dir)).drop("text")
@@ -74,3 +90,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (quality.MINIMAL.failures() != 0).alias("base_failed")
     return judged.select("doc_id", *base, base_failed, "kept", "failed_rules", "policy")
+
+
+def domain_model(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] = DOMAIN_WEIGHTS,
+    domain: str = "lang",
+    max_examples: int = 4_000,
+) -> HashedClassifier:
+    """Learn a ``domain`` column from at most ``max_examples`` documents labelled as good and not toxic."""
+    warehouse = Warehouse(spark, data_dir)
+    vetted = bounded_sample(warehouse.table(LABELS).where("quality = 1 AND toxic = 0").select("doc_id"), max_examples)
+    examples = warehouse.table(DOCUMENTS).join(F.broadcast(vetted), "doc_id", "left_semi")
+    return train_domain_model(examples, list(weights), max_examples=max_examples, label=domain)
+
+
+def mixture_rates(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = DOMAIN_WEIGHTS, domain: str = "lang"
+) -> DataFrame:
+    """How often to use each document so that a corpus of the same size has the target weights."""
+    model = domain_model(spark, data_dir, weights, domain)
+    rates = fit_mixture(read_texts(spark, data_dir), model, weights).rates()
+    memberships = [F.col("memberships")[name].alias(f"p_{name}") for name in weights]
+    return rates.select("doc_id", "n_tokens", *memberships, "rate", "copies")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page by content, export the restored records as WARC files, and list what those hold."""
+    folder, pages = output_folder(spark, "web", output_dir), Warehouse(spark, data_dir).table(PAGES)
+    archive = Archive(spark, f"{folder}/archive")
+    archive.store_pages(pages, datetime.now(UTC))
+    write_warc(archive.records(), f"{folder}/warc")
+    listed, key_type = list_pages(read_warc(spark, f"{folder}/warc")), pages.schema["page_id"].dataType
+    return listed.withColumns({name: F.col(name).cast(key_type) for name in ("page_id", "refers_to")})

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsift.llm.frames import constant, hand_back, has_unique_ids, set_aside, with_row_key
+from chartsift.llm.frames import hand_back, has_unique_ids, numbers, set_aside, with_row_key
 
 # A count of equal shards numbered from 0, or a weight per shard number.
 Shards = int | Mapping[int, float]
@@ -32,13 +32,13 @@ def _weights(shards: Shards) -> dict[int, float]:
 
 def shard_of(key: Column, shards: Shards) -> Column:
     """The shard that wins a key. Keys are compared as text, so widening their type moves nothing."""
-    bidders = [{"shard": shard, "weight": weight} for shard, weight in _weights(shards).items()]
+    weights = _weights(shards)
 
-    def bid(bidder: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), bidder.shard), 12) + 0.5) / 2**52
-        return F.struct((F.log(uniform) / bidder.weight).alias("bid"), bidder.shard.alias("shard"))
+    def bid(shard: Column, weight: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), shard), 12) + 0.5) / 2**52
+        return F.struct((F.log(uniform) / weight).alias("bid"), shard.alias("shard"))
 
-    return F.array_max(F.transform(constant(bidders, "array<struct<shard:int,weight:double>>"), bid)).shard
+    return F.array_max(F.zip_with(numbers(weights).cast("array<int>"), numbers(weights.values()), bid)).shard
 
 
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
