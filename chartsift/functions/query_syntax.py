@@ -2,7 +2,7 @@
 
 Operands are ``word``, ``"a phrase"``, ``"a phrase"~moves``, ``prefix*``, ``word~edits`` and
 parentheses. A leading ``-`` negates one. ``|`` is or; ``+`` or a space is and. Operators apply
-from left to right, without precedence.
+from left to right, without precedence. In ``broncho-pneu*``, only the last word is a prefix.
 """
 
 import re
@@ -42,18 +42,18 @@ def keyword_problem(keyword: Column | str) -> Column:
     return F.when(has_word(keyword), F.when(uses_syntax(keyword), "syntax")).otherwise("no_keyword")
 
 
-def _test(token: re.Match) -> tuple[str, str, int]:
-    value = token["bare"] or token["phrase"]
-    count = len(_WORD.findall(value))
-    if count == 0:
+def _tests(token: re.Match) -> list[tuple[str, str | None, int]]:
+    """An operand's steps. The first is a test that every match passes."""
+    value, distance = token["bare"] or token["phrase"], int(token["distance"] or 0)
+    *earlier, last = _WORD.findall(value) or [None]
+    if last is None:
         raise ValueError("an operand has no word")
-    if token["phrase"] and not token["star"]:
-        return "phrase", value, int(token["distance"] or 0)
-    if not (token["star"] or token["distance"]):
-        return "terms", value, 0
-    if count > 1 or token["phrase"]:
-        raise ValueError("* and ~ need a single unquoted word")
-    return "prefix" if token["star"] else "fuzzy", value, int(token["distance"] or 0)
+    if token["phrase"] and token["star"]:
+        raise ValueError("* cannot follow a quoted phrase")
+    if token["phrase"] or not (token["star"] or token["distance"]):
+        return [("phrase" if token["phrase"] else "terms", value, distance)]
+    loose = ("prefix" if token["star"] else "fuzzy", last, distance)
+    return [loose, ("terms", " ".join(earlier), 0), ("and", None, 0)] if earlier else [loose]
 
 
 def _operand(tokens: list[re.Match], steps: list) -> set[int] | None:
@@ -67,7 +67,7 @@ def _operand(tokens: list[re.Match], steps: list) -> set[int] | None:
         tokens.pop()
     else:
         needed = {len(steps)}
-        steps.append(_test(token))
+        steps.extend(_tests(token))
     if token["minus"]:
         steps.append(("not", None, 0))
         return None

@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 1024
 
 _HASH_ENTRY_BYTES = 32
+_KEYS_PER_BLOCK = 16
 
 
 def _broadcast_limit(table: DataFrame) -> int:
@@ -41,19 +42,25 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
 
 
-def _maybe_listed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Drop most of the rows whose key the lookup lacks, and never one whose key it has.
+def filter_capacity(table: DataFrame) -> int:
+    """Up to how many listed keys ``maybe_listed`` stops about five in six of the other rows."""
+    return _broadcast_limit(table) // _HASH_ENTRY_BYTES * _KEYS_PER_BLOCK
+
+
+def maybe_listed(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None) -> DataFrame:
+    """Drop most of the rows whose key, a SQL expression, the lookup lacks, and never one whose key it has.
 
     This is a blocked Bloom filter. It has a fixed number of 64-bit blocks, as many as fit a
     broadcast, however long the lookup is; a longer lookup only lets more rows through.
     """
-    blocks = _broadcast_limit(rows) // _HASH_ENTRY_BYTES
-    if blocks < 1 or rows.schema[key].dataType != lookup.schema[key].dataType:
+    blocks, listed = _broadcast_limit(rows) // _HASH_ENTRY_BYTES, lookup.selectExpr(f"{lookup_key or key} AS _listed")
+    if blocks < 1 or rows.selectExpr(key).schema[0].dataType != listed.schema[0].dataType:
         return rows
-    block = f"pmod(xxhash64({key}), {blocks})"
-    bits = f"(shiftleft(1L, hash({key})) | shiftleft(1L, hash({key}, 1)))"
-    seen = lookup.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(seen), F.expr(f"{block} = _block AND _bits & {bits} = {bits}"), "left_semi")
+    block = f"pmod(xxhash64({{0}}), {blocks})".format
+    bits = "(shiftleft(1L, hash({0})) | shiftleft(1L, hash({0}, 1)))".format
+    seen = listed.groupBy(F.expr(f"{block('_listed')} AS _block")).agg(F.expr(f"bit_or({bits('_listed')}) AS _bits"))
+    has_bits = f"{block(key)} = _block AND _bits & {bits(key)} = {bits(key)}"
+    return rows.join(F.broadcast(seen), F.expr(has_bits), "left_semi")
 
 
 def join_lookup(
@@ -69,7 +76,7 @@ def join_lookup(
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), key, how)
     if how in ("inner", "left_semi"):
-        rows = _maybe_listed(rows, lookup, key)
+        rows = maybe_listed(rows, lookup, key)
     if spread_by == key:
         return rows.join(lookup, key, how)
     salted = _salted(rows, spread_by)
@@ -77,6 +84,17 @@ def join_lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_replicated(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner join for rows that are too costly to read twice and far outnumber a lookup too large to broadcast.
+
+    The rows of each key are split by ``spread_by``, and the whole lookup is copied once per part.
+    """
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SALTS)
+    salted = maybe_listed(rows, lookup, key).withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(parts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, key: str, *totals: Column, spread_by: str) -> DataFrame:
     """Put aggregates of each non-null key on its rows, as a window would, but without one task per key."""
     salted = _salted(rows, spread_by)

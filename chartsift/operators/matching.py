@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from chartsift.functions import french, text
 from chartsift.functions.query_syntax import has_word, keyword_problem
-from chartsift.operators.joins import fits_broadcast, join_lookup
+from chartsift.operators.joins import fits, fits_broadcast, join_replicated
 from chartsift.operators.shaping import compute_once, filter_last
 from chartsift.runtime import checkpoint
 from chartsift.schemas import require_columns
 
-# Patterns that may hold a prefix are joined on this many opening characters of each word. Every
-# sentence also has the empty head, for patterns that require no particular word.
+# A prefix is anchored on at most this many opening characters, marked to tell them from a word.
 _HEAD_LENGTH = 4
+_HEAD_MARK = "*"
 
 
 def candidates(sentences: DataFrame, patterns: DataFrame, on: str = "words", small: bool | None = None) -> DataFrame:
@@ -32,34 +32,47 @@ def candidates(sentences: DataFrame, patterns: DataFrame, on: str = "words", sma
     position. Keeping only that anchor's first occurrence removes repeats without a shuffle.
     """
     index = patterns.selectExpr("*", "posexplode_outer(anchors) AS (anchor_rank, anchor)")
-    # For an inner explode Spark infers a filter that would split every sentence two more times.
-    tokens = sentences.selectExpr("*", f"posexplode_outer({on}) AS (_at, _token)")
-    # Numbers are much faster to look up than texts. The position test also rules out a mere equal hash.
+    # Numbers are much faster to look up than texts. The tests after the join rule out a mere equal hash.
     index = index.selectExpr("*", "xxhash64(anchor) AS _hash")
-    tokens = tokens.selectExpr("*", "xxhash64(_token) AS _hash")
-    return (
-        join_lookup(tokens, index, "_hash", "inner", spread_by="sentence", small=small)
-        .where(f"array_position({on}, anchor) = _at + 1")
-        .where(f"anchor_rank = 0 OR NOT arrays_overlap(slice(anchors, 1, anchor_rank), {on})")
-        .drop("_hash", "_at", "_token", "anchors")
-    )
+
+    def tokens(listed: str) -> DataFrame:
+        # For an inner explode Spark infers a filter that would split every sentence two more times.
+        each = sentences.selectExpr("*", f"posexplode_outer({listed}) AS (_at, _token)")
+        return each.selectExpr("*", "xxhash64(_token) AS _hash")
+
+    if fits_broadcast(index) if small is None else small:
+        paired = tokens(on).join(F.broadcast(index), "_hash").where(f"array_position({on}, anchor) = _at + 1")
+    else:
+        place = [name for name in ("store_id", "offset") if name in sentences.columns] or ["sentence"]
+        paired = join_replicated(tokens(f"array_distinct({on})"), index, "_hash", place)
+        paired = filter_last(paired, F.expr("_token = anchor"))
+    first = paired.where(f"anchor_rank = 0 OR NOT arrays_overlap(slice(anchors, 1, anchor_rank), {on})")
+    return first.drop("_hash", "_at", "_token", "anchors")
 
 
 def head_anchors(starts: str, are_prefixes: str) -> Column:
-    """Anchors for ``candidates_by_head``, from words or prefixes. A very short prefix narrows nothing."""
-    head = f"if({are_prefixes} AND length(start) < {_HEAD_LENGTH}, '', left(start, {_HEAD_LENGTH}))"
-    return F.expr(f"array_distinct(transform({starts}, start -> {head}))")
+    """Anchors for ``candidates_by_head``: a word is its own anchor, and a prefix has its marked head."""
+    anchor = f"if({are_prefixes}, left(start, {_HEAD_LENGTH}) || '{_HEAD_MARK}', start)"
+    return F.expr(f"array_distinct(transform({starts}, start -> {anchor}))")
 
 
 def no_anchor() -> Column:
-    """The anchors of a pattern that ``candidates_by_head`` must try on every sentence."""
-    return F.array(F.lit(""))
+    """The anchors of a pattern that matches by absence alone. It has the empty head, as every sentence does."""
+    return F.array(F.lit(_HEAD_MARK))
 
 
-def candidates_by_head(sentences: DataFrame, patterns: DataFrame, small: bool | None = None) -> DataFrame:
-    """``candidates`` for anchors made by ``head_anchors``, which lets one join serve words and prefixes."""
-    heads = f"array_append(transform(words, word -> substring(word, 1, {_HEAD_LENGTH})), '')"
-    return candidates(compute_once(sentences, _heads=F.expr(heads)), patterns, "_heads", small).drop("_heads")
+def candidates_by_head(sentences: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``candidates`` for anchors made by ``head_anchors``, which lets one join serve words and prefixes.
+
+    A sentence offers only the kinds of anchor that some pattern uses: its words, and their heads of each length.
+    """
+    kind = f"if(endswith(anchor, '{_HEAD_MARK}'), length(anchor) - 1, -1)"
+    index = patterns.selectExpr("*", "explode(anchors) AS anchor")
+    small, in_use = index.select(fits(index), F.expr(f"sort_array(collect_set({kind}))")).first()
+    heads = f"transform(words, word -> substring(word, 1, {{}}) || '{_HEAD_MARK}')"
+    offers = [{-1: "words", 0: f"array('{_HEAD_MARK}')"}.get(length, heads.format(length)) for length in in_use]
+    offering = compute_once(sentences, _heads=F.expr(f"concat({', '.join(offers or ['words'])})"))
+    return candidates(offering, patterns, "_heads", small).drop("_heads")
 
 
 def longest(terms: str) -> Column:
@@ -159,6 +172,6 @@ def match_prefixes(sentences: DataFrame, prefixes: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("anchors", head_anchors("terms", are_prefixes="true"))
     )
-    paired = candidates_by_head(sentences, patterns, fits_broadcast(prefixes))
+    paired = candidates_by_head(sentences, patterns)
     found = compute_once(paired, matched_word=text.first_with_prefix("words", F.get("terms", 0)))
     return found.where(F.col("matched_word").isNotNull()).select(*sentences.columns, "prefix", "matched_word")

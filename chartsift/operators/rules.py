@@ -1,7 +1,7 @@
 """Keywords that combine terms, phrases, prefixes and fuzzy words with and, or and not.
 
-They come from a rule table or from search-box syntax. Either way a keyword becomes one row that
-holds all its tests as data, so the Spark plan is the same for ten keywords or ten thousand.
+They come from a rule table or from search-box syntax. Either way a keyword becomes rows that hold
+its tests as data, so the Spark plan is the same for ten keywords or ten thousand.
 """
 
 from __future__ import annotations
@@ -72,16 +72,19 @@ def match_rule_table(sentences: DataFrame, rules: DataFrame, vocabulary: DataFra
     tests = _prepare_tests(usable_rules(rules), sentences if vocabulary is None else vocabulary)
     # A clause is anchored on the required test whose words are longest; plain words beat prefixes.
     rarest = F.expr("max(struct(kind != 'prefix', len(longest[0]), anchors)) FILTER (WHERE NOT negated)")["anchors"]
-    patterns = (
-        tests.groupBy("keyword", "clause")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("negated", "kind", "terms", "distance"))).alias("tests"),
-            F.coalesce(rarest, matching.no_anchor()).alias("anchors"),
-        )
-        .groupBy("keyword")
-        .agg(F.collect_list("tests").alias("clauses"), _merged("anchors").alias("anchors"))
+    clauses = tests.groupBy("keyword", "clause").agg(
+        F.sort_array(F.collect_set(F.struct("negated", "kind", "terms", "distance"))).alias("tests"),
+        F.coalesce(rarest, matching.no_anchor()).alias("anchors"),
     )
-    satisfied = F.exists("clauses", lambda clause: F.forall(clause, lambda test: _holds(test) != test["negated"]))
+    # Each clause is a pattern of its own. Where it holds, the earlier ones must not, which leaves one row per keyword.
+    before = "PARTITION BY keyword ORDER BY clause ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"collect_list(struct(tests, false AS holds)) OVER ({before})"
+    patterns = clauses.selectExpr("keyword", "anchors", f"array(struct(tests, true AS holds)) || {earlier} AS clauses")
+
+    def as_wanted(clause: Column) -> Column:
+        return F.forall(clause["tests"], lambda test: _holds(test) != test["negated"]) == clause["holds"]
+
+    satisfied = F.forall("clauses", as_wanted)
     paired = matching.candidates_by_head(sentences, checkpoint(patterns))
     return filter_last(paired, satisfied).select(*sentences.columns, "keyword")
 

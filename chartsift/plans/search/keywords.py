@@ -55,11 +55,13 @@ def search(
     tags_with: Iterable[str] = (),
     tags_free_of: Iterable[str] = (),
     search_syntax: bool = False,
+    max_documents: int | None = None,
 ) -> SearchResult:
     """Search the documents that pass the filters of ``select_documents`` for all keywords at once.
 
     The keyword and every listed tag must hold on the same sentence. An empty list of ``ids`` is
     no filter here. Keywords with search operators are set aside unless ``search_syntax`` is on.
+    ``max_documents`` keeps only the hits in that many documents per keyword, the first stored.
     """
     if not isinstance(keywords, DataFrame):
         keywords = documents.sparkSession.createDataFrame([(text,) for text in as_list(keywords)], "keyword string")
@@ -81,6 +83,8 @@ def search(
         queries = read_queries(keywords.where(has_word("keyword")))
         hits = hits.union(match_queries(sentences, queries).selectExpr(*HIT_COLUMNS))
         set_aside = set_aside.where("reason != 'syntax'").union(queries.select("keyword", "reason"))
+    if max_documents:
+        hits = limit_documents(hits, max_documents).drop("total_documents")
     return SearchResult(hits, set_aside.where("reason IS NOT NULL"))
 
 

@@ -2,10 +2,12 @@
 
 import csv
 import difflib
+import html
 import io
 import itertools
 import re
 import unicodedata
+import zipfile
 from datetime import date
 from functools import cache
 
@@ -81,10 +83,12 @@ class Notes:
         tokens, terms = words(text), words(value)
         if kind == "terms":
             return set(terms) <= set(tokens)
+        if kind != "phrase" and not set(terms[:-1]) <= set(tokens):
+            return False
         if kind == "prefix":
-            return any(token.startswith(terms[0]) for token in tokens)
+            return any(token.startswith(terms[-1]) for token in tokens)
         if kind == "fuzzy":
-            return any(word in tokens for _, word in self.expansions(terms[0], distance))
+            return any(word in tokens for _, word in self.expansions(terms[-1], distance))
         needed = moves(tokens, terms)
         return needed is not None and needed <= max(distance or 0, 0)
 
@@ -146,3 +150,50 @@ def spans(expected, actual):
         if kind in ("insert", "replace"):
             found.append(("+", j, j_end, actual[j:j_end]))
     return found
+
+
+def _sheets(content):
+    """Per sheet name, a workbook's values by row number and column letters, picked out by plain patterns."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts = {name: book.read(name).decode() for name in book.namelist()}
+
+    def inside(tag, markup):
+        return html.unescape("".join(re.findall(rf"<{tag}(?: [^>]*)?>(.*?)</{tag}>", markup, re.DOTALL)))
+
+    def each(tag, markup):
+        for attributes, body in re.findall(rf"<{tag}((?: [^>]*?)?)(?:/>|>(.*?)</{tag}>)", markup, re.DOTALL):
+            yield dict(re.findall(r'(\S+)="([^"]*)"', attributes)), body
+
+    shared = [inside("t", body) for _, body in each("si", parts.get("xl/sharedStrings.xml", ""))]
+    targets = {link["Id"]: link["Target"] for link, _ in each("Relationship", parts["xl/_rels/workbook.xml.rels"])}
+    for sheet, _ in each("sheet", parts["xl/workbook.xml"]):
+        cells = {}
+        for cell, body in each("c", parts["xl/" + targets[sheet["r:id"]].removeprefix("/xl/")]):
+            read = {"s": lambda at: shared[int(at)], "str": str, "e": lambda _: ""}.get(cell.get("t"), float)
+            if (value := read(inside("v", body)) if inside("v", body) else inside("t", body)) != "":
+                column, row = re.fullmatch(r"(\D+)(\d+)", cell["r"]).groups()
+                cells[int(row) - 1, column] = value
+        yield html.unescape(sheet["name"]), cells
+
+
+def workbook_differences(expected, actual):
+    if actual is None:
+        return [("missing_file",)]
+    try:
+        old_book, new_book = dict(_sheets(expected)), dict(_sheets(actual))
+    except zipfile.BadZipFile:
+        return [("unreadable",)]
+    found = [("missing_sheet", name) for name in old_book.keys() - new_book.keys()]
+    for sheet in old_book.keys() & new_book.keys():
+        sides = old_book[sheet], new_book[sheet]
+        old, new = ({name: column for (row, column), name in cells.items() if row == 0} for cells in sides)
+        counts = {max((row for row, _ in cells), default=0) for cells in sides}
+        found += [("expected_column", sheet, None, name) for name in old.keys() - new]
+        found += [("actual_column", sheet, None, name) for name in new.keys() - old]
+        found += [("row_count", sheet)] * (len(counts) - 1)
+        for row, name in itertools.product(range(1, max(counts) + 1), old.keys() & new):
+            pair = sides[0].get((row, old[name])), sides[1].get((row, new[name]))
+            if pair[0] != pair[1]:
+                typed = [value if isinstance(value, kind) else None for kind in (str, float) for value in pair]
+                found.append(("cell", sheet, row, name, *typed))
+    return found

@@ -4,13 +4,14 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartsift import Period, Warehouse, search, search_snapshot
 from chartsift.operators import fuzzy, matching, rules
 from chartsift.operators.sentences import note_sentences
 from chartsift.plans.search import keywords, modes
 from tests import made_up, naive
-from tests.helpers import bag, read_rows, session_settings, values
+from tests.helpers import bag, plan_of, read_rows, session_settings, values
 from tests.made_up import note, sentence
 
 MALFORMED = {'"choc infectieux', "escarre + (", "*"}
@@ -156,7 +157,8 @@ def test_query_matches_equal_brute_force(spark, data_dir, tmp_path):
 def test_random_nested_queries_equal_brute_force(spark, messy_dir):
     chance = random.Random(3)
     operands = [
-        "anémie", "de", "broncho-pneumopathie", "e*", "esca*", "sepsis~2", '"de poids"', '"poids de"~2', "zzz~1"
+        "anémie", "de", "broncho-pneumopathie", "e*", "esca*", "sepsis~2", '"de poids"', '"poids de"~2', "zzz~1",
+        "broncho-pneu*", "d'urime~1",
     ]
 
     def query(depth):
@@ -175,6 +177,27 @@ def test_random_nested_queries_equal_brute_force(spark, messy_dir):
     assert bag(found.select("keyword", "store_id", "offset", "sentence")) == bag(expected)
 
 
+def test_short_prefixes_meet_only_the_sentences_that_they_match(spark):
+    prefixes = spark.range(1_000).selectExpr("array(format_string('%03d', id)) AS terms")
+    patterns = prefixes.withColumn("anchors", matching.head_anchors("terms", are_prefixes="true"))
+    sentences = sentences_of(spark, *[f"Lot {number}5 et lot 12." for number in range(100, 150)])
+    assert matching.candidates_by_head(sentences, patterns).count() == 50
+
+
+def test_with_a_large_dictionary_notes_are_split_once_and_copies_are_spread(spark, nothing_fits):
+    copies = note_sentences(made_up.documents(spark, *[note("1", "2023-01-01", "Anémie, anémie.")] * 200))
+    hits = matching.match_keywords(copies, keyword_table(spark, "anémie"))
+    assert plan_of(hits.select("keyword", "store_id")).count("regexp_extract_all(lower(coalesce(sentence") == 1
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = values(hits.withColumn("task", F.spark_partition_id()), "task")
+    assert len(tasks) == 200 and len(set(tasks)) >= 4
+
+
+def test_the_search_can_stop_at_a_number_of_documents_per_keyword(spark):
+    notes = made_up.documents(spark, *[note("1", "2023-01-01", "Anémie.", "Anémie.")] * 3)
+    assert values(search(notes, "anémie", max_documents=2).hits, "store_id") == [1, 1, 2, 2]
+
+
 def test_inflected_search_ignores_gender_number_and_stop_words(spark):
     texts = [
         "Épanchements pleuraux.", "Rétention des urines.", "Troubles à la marche.", "Carence en vitamine C.", "Pleurs."
