@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,44 +14,81 @@ STOP_WORDS = ("à", "au", "aux", "de", "des", "du", "en", "et", "la", "le", "les
 # An elided stop word, as in "d'urine". The same letter on its own, as in "vitamine D", is kept.
 ELISION = r"(?iu)(?<![\p{L}\p{N}])(?:[cdjlmnst]|qu)['’]"
 
-# Endings that mark the gender and number of one and the same noun or adjective.
-PARADIGMS = (
-    ("", "e", "s", "es"),
-    ("ail", "aux"),
+# Singular and plural endings, which any noun or adjective may take.
+NUMBERS = (("", "s"), ("ail", "aux"), ("al", "aux"), ("au", "aux"), ("eu", "eux"), ("ou", "oux"))
+
+# Words whose final s is no plural: "fois" has nothing to do with "foi".
+INVARIABLE = (
+    "abcès", "avis", "bas", "bras", "cas", "corps", "cours", "dans", "dos", "fils", "fois", "fonds", "mais", "mois",
+    "pas", "plus", "poids", "pouls", "pus", "sans", "sens", "sous", "temps", "tous", "vers", "vis",
+)
+
+# Endings of adjectives and participles whose feminine only adds an e.
+_TAKING_E = ("ant", "at", "ct", "ent", "é", "i", "ieur", "in", "int", "is", "it", "nd", "oid", "rt", "u", "ud", "us")
+
+# All forms of one adjective or participle, after a stem of at least two letters.
+GENDERS = (
+    *[(ending, ending + "e", ending.removesuffix("s") + "s", ending + "es") for ending in _TAKING_E],
     ("al", "ale", "aux", "ales"),
-    ("as", "asse", "asses"),
-    ("au", "aux"),
     ("el", "elle", "els", "elles"),
     ("en", "enne", "ens", "ennes"),
     ("er", "ère", "ers", "ères"),
     ("et", "ète", "ets", "ètes"),
-    ("eu", "eux"),
     ("eux", "euse", "euses"),
     ("gu", "guë", "güe", "gus", "guës", "gües"),
     ("if", "ive", "ifs", "ives"),
     ("in", "igne", "ins", "ignes"),
-    ("on", "onne", "ons", "onnes"),
-    ("os", "osse", "osses"),
-    ("ou", "oux"),
     ("teur", "trice", "teurs", "trices"),
 )
 
+# Masculine and feminine of the adjectives that are too short or too irregular for those endings.
+IRREGULAR = (
+    ("bas", "basse"), ("blanc", "blanche"), ("bon", "bonne"), ("clair", "claire"), ("doux", "douce"), ("dur", "dure"),
+    ("épais", "épaisse"), ("faux", "fausse"), ("fin", "fine"), ("frais", "fraîche"), ("gras", "grasse"),
+    ("gros", "grosse"), ("haut", "haute"), ("lent", "lente"), ("long", "longue"), ("lourd", "lourde"),
+    ("majeur", "majeure"), ("mineur", "mineure"), ("mou", "molle"), ("net", "nette"), ("noir", "noire"),
+    ("nouveau", "nouvelle"), ("nul", "nulle"), ("sec", "sèche"), ("seul", "seule"), ("sourd", "sourde"),
+)
+
+# Nouns that end like an adjective. Their seeming feminine is another word, as "foie" is for "foi".
+NOUNS = ("cri", "foi", "grain", "médecin", "parti", "plant", "pli", "point", "port", "rein", "sein", "sort", "vis")
+
 # Shorter words are mostly abbreviations, which do not inflect.
 SHORTEST_INFLECTED = 3
 
 
-def inflections(word: Column) -> Column:
-    """The word first, then its other forms under every paradigm that it fits.
+def _plural(word: str) -> str:
+    return word if word.endswith(("s", "x")) else word + ("x" if word.endswith("au") else "s")
+
+
+def _words(words: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(words)), ",")
 
-    Some of these forms do not exist, which is harmless: they never occur in a note.
-    """
-    paradigms = F.array(*[F.split(F.lit(",".join(endings)), ",") for endings in PARADIGMS])
 
-    def forms(endings: Column) -> Column:
+def _forms(word: Column, paradigms: Sequence[Sequence[str]], stem_pattern: str, never: Sequence[str] = ()) -> Column:
+    """A word's forms under each paradigm that leaves a fitting stem. Words in ``never`` have none and are none."""
+
+    def under(endings: Column) -> Column:
         fitting = F.filter(endings, lambda ending: word.endswith(ending))
         stems = F.transform(fitting, lambda ending: F.left(word, F.length(word) - F.length(ending)))
+        stems = F.filter(stems, lambda stem: stem.rlike(stem_pattern))
         return F.flatten(F.transform(stems, lambda stem: F.transform(endings, lambda end: F.concat(stem, end))))
 
-    others = F.filter(F.flatten(F.transform(paradigms, forms)), lambda form: F.length(form) >= SHORTEST_INFLECTED)
+    forms = F.array_except(F.flatten(F.transform(F.array(*map(_words, paradigms)), under)), _words(never))
+    return F.when(F.array_contains(_words(never), word), F.array()).otherwise(forms)
+
+
+def inflections(word: Column) -> Column:
+    """The word first, then its other numbers and, if it ends like an adjective or participle, its other genders.
+
+    This is a rule of thumb without a lexicon. Most surplus forms are no words at all, and the
+    lists above hold the common cases in which one would be.
+    """
+    others = F.concat(
+        _forms(word, NUMBERS, ".", INVARIABLE),
+        _forms(word, GENDERS, "..", [*INVARIABLE, *NOUNS, *map(_plural, NOUNS)]),
+        _forms(word, [(*pair, *map(_plural, pair)) for pair in IRREGULAR], "^$"),
+    )
+    others = F.filter(others, lambda form: F.length(form) >= SHORTEST_INFLECTED)
     inflects = word.rlike(rf"^\p{{L}}{{{SHORTEST_INFLECTED},}}$")
     return F.when(inflects, F.array_union(F.array(word), others)).otherwise(F.array(word))

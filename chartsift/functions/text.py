@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,22 +20,11 @@ def word_pairs(tokens: Column) -> Column:
     return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
 
 
-@cache
-def _base_letters() -> tuple[str, str]:
-    """Lower-case characters that Unicode decomposes into one base and marks, and those bases."""
-    composed, bases = [], []
-    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        parts = unicodedata.normalize("NFD", character)
-        base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
-        if len(base) == 1 and base != character and character == character.lower():
-            composed.append(character)
-            bases.append(base)
-    return "".join(composed), "".join(bases)
-
-
 def fold_accents(text: Column | str) -> Column:
     """Lower-case text without accents, composed or not, and with the ligatures œ and æ spelt out."""
-    bare = F.regexp_replace(F.translate(F.lower(text), *_base_letters()), r"\p{M}", "")
+    # Spark has no function for canonical decomposition, but it ships the ICU library, which has.
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.lower(text), F.lit(False))
+    bare = F.regexp_replace(F.when(F.isnotnull(text), decomposed), r"\p{M}", "")
     return F.replace(F.replace(bare, F.lit("œ"), F.lit("oe")), F.lit("æ"), F.lit("ae"))
 
 

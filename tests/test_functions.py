@@ -31,7 +31,7 @@ def test_words_split_at_everything_but_letters_and_numbers(spark):
 
 
 def test_accent_folding_agrees_with_unicode_decomposition(spark):
-    letters = [chr(point) for point in (*range(0xC0, 0x500), *range(0x1E00, 0x2000))]
+    letters = [chr(point) for point in (*range(0xC0, 0x500), *range(0x1E00, 0x2000), *range(0xAC00, 0xAD00))]
 
     def fold(letter):
         bare = [part for part in unicodedata.normalize("NFD", letter.lower()) if unicodedata.category(part)[0] != "M"]
@@ -79,6 +79,18 @@ def test_inflections_cover_gender_and_number_from_any_form(spark):
     assert forms[-2:] == [["ep"], ["b12"]]
 
 
+def test_inflections_tell_forms_from_other_words(spark):
+    forms = """pleural/pleuraux anémie/anémies selle/selles calcifié/calcifiées diffus/diffuse genou/genoux
+        épais/épaisses inférieur/inférieure profond/profondes utérin/utérine épaissi/épaissies vaisseau/vaisseaux"""
+    others = """foie/fois foie/foi dos/dose selles/sel col/colle colon/colonne base/bas masse/mas côte/côté
+        rein/reine porte/port cours/course crise/cris voix/voie cheveux/chevaux mois/moi"""
+    pairs = [pair.split("/")[::way] for pair in (forms + " " + others).split() for way in (1, -1)]
+    found = evaluate(spark, french.inflections(F.col("x")), [word for word, _ in pairs])
+    related = {frozenset(pair) for pair, inflected in zip(pairs, found) if pair[1] in inflected}
+    apart = {frozenset(pair) for pair, inflected in zip(pairs, found) if pair[1] not in inflected}
+    assert [related, apart] == [{frozenset(pair.split("/")) for pair in listed.split()} for listed in (forms, others)]
+
+
 def test_a_day_is_taken_as_written(spark):
     valid = ["2021-01-05T00:30:00.000+0200", "2021-01-05T23:45:00-0400", "2021-01-05"]
     invalid = ["2023-02-30", "2023-1-05T", "2023-01-1 ", " 2023-01-01", "0000-01-01", "05/01/2021", "", None]
@@ -179,7 +191,7 @@ def test_unmatched_runs_reach_the_end_of_a_long_text():
         "*a",
         "a*b",
         "a~",
-        "a-b*",
+        "?*",
         '"a"*',
     ],
 )
