@@ -13,8 +13,8 @@ from chartsift.functions.codes import share_a_code
 from chartsift.functions.dates import day_of
 from chartsift.functions.tags import is_affirmed
 from chartsift.operators.dictionary import Dictionary
-from chartsift.operators.documents import select_documents
-from chartsift.operators.joins import fits
+from chartsift.operators.documents import LONGEST_INLINE_LIST, keep_listed, select_documents
+from chartsift.operators.joins import filter_capacity, maybe_listed
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import searchable_sentences
 from chartsift.operators.stays import (
@@ -23,9 +23,8 @@ from chartsift.operators.stays import (
     in_window,
     place_in_stays,
     select_eligible_stays,
-    select_stays,
-    stay_length,
     stay_windows,
+    window_keys,
 )
 from chartsift.period import Period
 from chartsift.schemas import NOTE, require_columns
@@ -33,6 +32,8 @@ from chartsift.schemas import NOTE, require_columns
 # What identifies a finding: the stay, the dictionary row and the sentence.
 FINDING_COLUMNS = ("stay_store_id", "code_visite", "keyword", "doc_store_id", "offset", "codes")
 
+_LONG_STAY_DAYS = 366
+
 _DOCUMENT_COLUMNS = (
     "store_id", "id", "ipp", "source", "dateDebut", "dateFin", "titre", "service", "providerOrganisation",
     "type", "sousType", "phrases", "actes", "diagnostics",
@@ -49,26 +50,38 @@ def audited_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEF
     )
 
 
+def _within_reach(notes: DataFrame, windows: DataFrame) -> tuple[DataFrame, int]:
+    """The notes from the first day of any window on, as a filter that reaches the scan, and the windows' number.
+
+    A very long stay, often one with a placeholder admission, opens the archive for its patient alone.
+    """
+    is_long = f"datediff(sortie, entreele) > {_LONG_STAY_DAYS}"
+    first_days = "string(min(opens))", f"string(min(opens) FILTER (WHERE NOT {is_long}))"
+    earliest, usual, count = windows.selectExpr(*first_days, "count(*)").first()
+    notes = notes.where(F.expr("dateDebut") >= earliest)
+    if usual != earliest:
+        patients = windows.where(is_long).select("patient_ipp").distinct().take(LONGEST_INLINE_LIST + 1)
+        if len(patients) <= LONGEST_INLINE_LIST:
+            notes = keep_listed(notes, "ipp", [ipp for (ipp,) in patients], or_where=F.expr("dateDebut") >= usual)
+    return notes, count
+
+
 def notes_for(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The notes that may belong to a stay discharged in the period, with their ``lookback``.
+    """The notes that may belong to an eligible stay discharged in the period, with their ``lookback``.
 
-    Splitting text is the audit's main cost, so a first look at just the stays' dates rules out
-    what it can. The first and last possible day reach the scan, which keeps one year's audit from
-    reading the archive. If the stays fit a broadcast, notes outside all of them are dropped too;
-    if not, searching those notes is cheaper than shuffling every note to find out.
+    Splitting text is the audit's main cost, so the stays first rule out what they can. A filter of
+    fixed size drops, where they lie, the notes of other patients and other weeks. If there are so
+    many stays that it lets much through, what is left is also joined to the stays.
     """
     notes = select_documents(documents, sources=NOTE, period=Period(end=period.end))
-    notes = notes.withColumn("lookback", policy.lookback(F.expr("type.libelle")))
+    notes = notes.withColumns({"lookback": policy.lookback(F.expr("type.libelle")), "doc_day": day_of("dateDebut")})
     if documents.isStreaming:
         return notes
-    stays = select_stays(documents, period=period).where(stay_length() > policy.longer_than_days)
-    windows = stay_windows(stays.selectExpr("patient_ipp", "entreele", "sortie"), policy).drop("entreele")
-    earliest, few_stays = windows.select(F.expr("string(min(opens))"), fits(windows)).first()
-    notes = notes.where(F.expr("dateDebut") >= earliest)
-    if few_stays:
-        notes = notes.withColumn("doc_day", day_of("dateDebut"))
-        notes = notes.join(F.broadcast(windows.distinct()), in_window("ipp"), "left_semi")
-    return notes
+    stays = select_eligible_stays(documents, period, policy).selectExpr("patient_ipp", "entreele", "sortie")
+    windows = stay_windows(stays, policy)
+    notes, count = _within_reach(notes, windows)
+    notes = maybe_listed(notes, windows, *window_keys("ipp"))
+    return notes if count <= filter_capacity(notes) else notes.join(windows, in_window("ipp"), "left_semi")
 
 
 def find_missing_codes(

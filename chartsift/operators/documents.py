@@ -17,7 +17,7 @@ Listed = str | Iterable[str] | DataFrame
 DATE_FIELDS = ("dateDebut", "dateFin")
 
 # A short list becomes a filter that reaches the scan. A longer one would bloat the plan and is joined.
-_LONGEST_INLINE_LIST = 1000
+LONGEST_INLINE_LIST = 1000
 
 
 def as_list(values: str | Iterable[str] | None) -> list[str]:
@@ -29,7 +29,7 @@ def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column
     """The rows whose ``column`` is listed or that meet ``or_where``. Repeats in the list add nothing."""
     if not isinstance(listed, DataFrame):
         listed = [str(value) for value in as_list(listed) if value is not None]
-        if len(listed) <= _LONGEST_INLINE_LIST:
+        if len(listed) <= LONGEST_INLINE_LIST:
             is_listed = F.col(column).isin(listed)
             return table.where(is_listed if or_where is None else is_listed | or_where)
         listed = table.sparkSession.createDataFrame([(value,) for value in listed], f"{column} string")

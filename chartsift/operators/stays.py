@@ -98,9 +98,11 @@ def select_stays(
     return as_stays(select_documents(documents, sources=STAY, patients=patients, period=period, date_field=date_field))
 
 
-def select_eligible_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The stays discharged in the period that the policy does not exclude."""
-    return select_stays(documents, period=period).where(F.isnull(policy.exclusion(period)))
+def select_eligible_stays(
+    documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY, patients: Listed | None = None
+) -> DataFrame:
+    """The stays discharged in the period that the policy does not exclude, optionally for some patients."""
+    return select_stays(documents, patients=patients, period=period).where(F.isnull(policy.exclusion(period)))
 
 
 def billing_groups(billing: DataFrame, period: Period) -> DataFrame:
@@ -136,6 +138,12 @@ def stay_windows(stays: DataFrame, policy: StayPolicy = DEFAULT_POLICY) -> DataF
     )
 
 
+def window_keys(patient: str) -> tuple[str, str]:
+    """SQL for a hash of the join key of ``in_window``, on the dated rows and on the windows."""
+    dated = f"xxhash64({patient}, lookback, {_time_slice('doc_day', 'lookback')})"
+    return dated, "xxhash64(patient_ipp, _lookback, _slice)"
+
+
 def in_window(patient: str) -> Column:
     """The join condition between ``stay_windows`` and rows with this patient column, ``doc_day`` and ``lookback``."""
     same_key = f"patient_ipp = {patient} AND _lookback = lookback AND _slice = {_time_slice('doc_day', 'lookback')}"

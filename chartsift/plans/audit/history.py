@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartsift.functions.codes import or_empty
 from chartsift.functions.dates import day_of, month_of
 from chartsift.operators.audit import FINDING_COLUMNS, Audit, compare_finding_counts
 from chartsift.operators.changes import apply_changes, deciding_changes, parse_changes
@@ -105,11 +106,13 @@ class StoredFindings:
     """The findings of one period, kept up to date without auditing everybody again.
 
     A finding depends on one patient's documents only, so after changes it is enough to audit the
-    patients whom they touch and to replace those patients' rows.
+    patients whom they touch and to replace those patients' rows. The deciding change of each
+    document is kept beside the findings, so a feed may come in parts, in any order and repeatedly.
     """
 
     def __init__(self, spark: SparkSession, path: str, dictionary: Dictionary, period: Period) -> None:
         self.table = KeyedTable(spark, path, ["patient_ipp"], spread_by="doc_store_id")
+        self.changes = KeyedTable(spark, f"{path}_changes", ["store_id"])
         self.dictionary = dictionary
         self.period = period
 
@@ -117,17 +120,44 @@ class StoredFindings:
         return Audit(documents, self.dictionary, self.period).findings().select("patient_ipp", *FINDING_COLUMNS)
 
     def rebuild(self, documents: DataFrame) -> None:
-        """Audit the whole collection."""
+        """Audit the whole collection, and forget the changes to an earlier one."""
+        if self.changes.exists():
+            self.changes.replace(self.changes.read().limit(0))
         self.table.replace(self._audit(documents))
 
+    def _record(self, feed: DataFrame) -> None:
+        """Keep the changes that are newer than those known, with all ``owners`` that changes gave the document."""
+        newer, owners = deciding_changes(parse_changes(feed)), F.array("ipp")
+        if self.changes.exists():
+            known = self.changes.read(with_deleted=True).selectExpr("store_id", "seq AS known_seq", "owners")
+            newer = newer.join(known, "store_id", "left").where("(seq <= known_seq) IS NOT TRUE").drop("known_seq")
+            owners = F.array_union(or_empty("owners"), owners)
+        number = max(self.table.version, self.changes.version) + 1
+        newer = checkpoint(newer.withColumns({"owners": owners, "recorded_as": F.lit(number)}))
+        if not newer.isEmpty():
+            self.changes.apply(newer, number)
+
     def refresh(self, documents: DataFrame, feed: DataFrame) -> None:
-        """Bring the findings of ``documents`` in line with a feed. Doing so twice changes nothing."""
-        changes = checkpoint(deciding_changes(parse_changes(feed)))
-        former_owners = keep_listed(documents.select("store_id", "ipp"), "store_id", changes).select("ipp")
-        touched = checkpoint(former_owners.union(changes.select("ipp")).dropna().distinct())
-        findings = self._audit(apply_changes(keep_listed(documents, "ipp", touched), changes))
+        """Apply a feed to the findings of ``documents``, the collection as it was last rebuilt.
+
+        Changes are recorded first and findings then stored under the same number, so a refresh
+        that was stopped in between is made up for by the next one.
+        """
+        self._record(feed)
+        if self.changes.version <= self.table.version:
+            return
+        changes = checkpoint(self.changes.read(with_deleted=True))
+        pending = changes.where(F.col("recorded_as") > self.table.version)
+        first_owners = keep_listed(documents.select("store_id", "ipp"), "store_id", pending).select("ipp")
+        touched = checkpoint(first_owners.union(pending.select(F.explode("owners"))).dropna().distinct())
+        current = apply_changes(keep_listed(documents, "ipp", touched), changes.drop("owners", "recorded_as"))
+        findings = self._audit(keep_listed(current, "ipp", touched)).withColumn(DELETED, F.lit(False))
         cleared = touched.select(F.col("ipp").alias("patient_ipp"), F.lit(True).alias(DELETED))
-        self.table.apply(findings.withColumn(DELETED, F.lit(False)).unionByName(cleared, allowMissingColumns=True))
+        self.table.apply(findings.unionByName(cleared, allowMissingColumns=True), self.changes.version)
+
+    def as_rebuilt(self) -> DataFrame:
+        """The findings before any change."""
+        return self.table.read(with_changes=False)
 
     def read(self) -> DataFrame:
         """The findings as they are now. Later refreshes do not alter what this DataFrame reads."""
@@ -137,13 +167,13 @@ class StoredFindings:
 def refresh_findings(
     spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``findings`` unless they are there, apply the feed, and show what it opened and resolved."""
+    """Store ``findings`` unless they are there, apply the feed, and show what all changes opened and resolved."""
     warehouse = Warehouse(spark, data_dir)
     documents, folder = warehouse.documents(), output_folder(spark, "refresh", output_dir)
     stored = StoredFindings(spark, f"{folder}/findings", warehouse.dictionary(), period)
     if not stored.table.exists():
         stored.rebuild(documents)
-    before = stored.read().withColumn("findings", F.lit(1))
+    before = stored.as_rebuilt().withColumn("findings", F.lit(1))
     stored.refresh(documents, warehouse.table(FEED))
     after = stored.read().withColumn("findings", F.lit(1))
     status = F.when(F.col("findings_before") == 0, "opened").when(F.col("findings_after") == 0, "resolved")

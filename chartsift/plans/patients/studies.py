@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.dates import month_of
 from chartsift.functions.tags import AFFIRMING_TAGS
+from chartsift.operators.documents import keep_listed
 from chartsift.operators.joins import broadcast_if_small
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import note_sentences
 from chartsift.operators.stays import select_stays
 from chartsift.period import Period
-from chartsift.runtime import output_folder
+from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import COHORTS, DICTIONARY, PATIENTS, Warehouse
 
 # A HyperLogLog sketch of 2^13 registers: at most 8 KB, with a standard error near 1.2 percent.
 _SKETCH_BITS = 13
 
+_KEYWORD_BLOCKS = 256
+
 
 def select_cohort(
     spark: SparkSession,
@@ -36,9 +39,10 @@ def select_cohort(
     warehouse = Warehouse(spark, data_dir)
     documents = warehouse.documents()
     diagnosed = select_stays(documents).where(F.exists("diagcodes", lambda code: code.startswith(diagnosis_prefix)))
-    index_days = diagnosed.groupBy("ipp").agg(F.min("entreele").alias("index_day"))
+    index_days = checkpoint(diagnosed.groupBy("ipp").agg(F.min("entreele").alias("index_day")))
     conditions = spark.range(1, numPartitions=1).select(F.explode(F.lit([required, forbidden])).alias("keyword"))
-    mentions = match_keywords(note_sentences(documents, AFFIRMING_TAGS), conditions, small=True)
+    sentences = note_sentences(keep_listed(documents, "ipp", index_days), AFFIRMING_TAGS)
+    mentions = match_keywords(sentences, conditions, small=True)
     elapsed, keyword = F.datediff("doc_day", "index_day"), F.col("keyword")
     selected = (
         mentions.select("ipp", "keyword", "doc_day")
@@ -61,8 +65,8 @@ def select_cohort(
 def cohort_keyword_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort and usable keyword, the members who have the condition by the notes, by billing and by both."""
     warehouse = Warehouse(spark, data_dir)
-    documents, dictionary = warehouse.documents(), warehouse.dictionary()
     members = warehouse.table(COHORTS).select("ipp", "cohort").dropna().distinct()
+    documents, dictionary = keep_listed(warehouse.documents(), "ipp", members), warehouse.dictionary()
     noted = match_keywords(note_sentences(documents, AFFIRMING_TAGS), dictionary.usable, dictionary.small)
     billed = (
         select_stays(documents)
@@ -82,10 +86,11 @@ def cohort_keyword_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("noted") & F.col("billed")).alias("in_both"),
         )
     )
-    # Zeros are reported too, so each cohort's one summary row is repeated for the dictionary's keywords.
-    keywords = dictionary.usable.agg(F.collect_set("keyword")).scalar()
-    sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).withColumn("keywords", keywords)
-    every_pair = sizes.select("cohort", F.explode("keywords").alias("keyword"), "members")
+    # Zeros are reported too, so each cohort's one summary row meets every block of the keywords.
+    keywords = dictionary.usable.selectExpr("keyword", f"pmod(hash(keyword), {_KEYWORD_BLOCKS}) AS block").distinct()
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("members"))
+    blocks = sizes.selectExpr("*", f"explode(sequence(0, {_KEYWORD_BLOCKS - 1})) AS block")
+    every_pair = blocks.join(dictionary.lookup(keywords), "block").drop("block")
     return every_pair.join(counts, ["cohort", "keyword"], "left").fillna(0)
 
 

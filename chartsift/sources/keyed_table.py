@@ -72,15 +72,18 @@ class KeyedTable:
         """Fold the changes into a new full copy. Older folders are then no longer read and may be expired."""
         self._write(self.read(with_deleted=True), self.version, "full")
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The current rows; ``with_deleted`` adds the ``_deleted`` column and the rows that record deletes."""
+    def read(self, with_deleted: bool = False, with_changes: bool = True) -> DataFrame:
+        """The current rows, or without changes those of the latest full copy.
+
+        ``with_deleted`` adds the ``_deleted`` column and the rows that record deletes.
+        """
         # A replayed batch leaves two equal writes under one number.
         paths = list({version.number: version.path for version in reversed(self._versions())}.values())
         if not paths:
             raise ValueError(f"there is no table at {self.path}")
         *later, first = paths
         rows = self.spark.read.parquet(first)
-        if later:
+        if later and with_changes:
             rows = self._overlay(rows, self.spark.read.parquet(*later, mergeSchema=True))
         rows = rows.drop("_version")
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
