@@ -7,16 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartsift.operators.ranking import with_running_total
 from chartsift.runtime import checkpoint
 
 _FEATURES = 2**16
 
-# Scores are ranked in this many steps, which bounds the window behind the area under the curve.
-_SCORE_STEPS = 100_000
-
 
 def token(name: str, *values: Column | str) -> Column:
     """A feature that says ``name`` has these values."""
@@ -78,13 +76,13 @@ def score_with_each(rows: DataFrame, classifiers: Mapping[str, TokenClassifier])
 
 
 def area_under_curve(scored: DataFrame, score: str, label: str, per: str) -> DataFrame:
-    """The ``rows``, ``positives`` and ``auc`` of each group, ties counting half; null with one outcome only."""
-    steps = scored.groupBy(per, F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
+    """The ``rows``, ``positives`` and exact ``auc`` of each group, ties counting half; null with one outcome only."""
+    steps = scored.groupBy(per, score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).cast("double").alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.partitionBy(per).orderBy("step"))
     return (
-        steps.withColumn("wins", F.col("positives") * (beaten - F.col("negatives") / 2))
+        with_running_total(steps, "negatives", score, "beaten", per)
+        .withColumn("wins", F.expr("positives * (beaten - negatives / 2)"))
         .groupBy(per)
         .agg(
             F.sum(F.col("positives") + F.col("negatives")).cast("long").alias("rows"),

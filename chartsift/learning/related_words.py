@@ -16,7 +16,7 @@ from chartsift.operators.joins import join_lookup
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.sentences import note_sentences
-from chartsift.operators.shaping import fan_out
+from chartsift.operators.shaping import compute_once, fan_out
 from chartsift.runtime import checkpoint
 from chartsift.sources.warehouse import Warehouse
 
@@ -24,8 +24,8 @@ from chartsift.sources.warehouse import Warehouse
 _WINDOW = 4
 # A context describes a word if they meet this many times more often than by chance.
 _MIN_LIFT = 15.0
-# A word with fewer neighbours in all, about three sentences' worth, is a stray typo and no candidate.
-_MIN_NEIGHBOURS = 15
+# A word with this many neighbours in all, about three sentences' worth, has its cosine trusted by half.
+_HALF_TRUST_NEIGHBOURS = 15
 
 
 def _meetings(places: DataFrame, subject: str, first: Column, last: Column) -> DataFrame:
@@ -38,18 +38,25 @@ def _meetings(places: DataFrame, subject: str, first: Column, last: Column) -> D
     return met.where(F.isnotnull("context"))
 
 
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """``first`` and ``last`` place of each occurrence: a word of the keyword and the nearest of its other words."""
+    places = "transform(terms, term -> array_compact(transform(words, (word, at) -> IF(word = term, at, NULL))))"
+    nearest = "transform(places, own -> array_min(transform(own, other -> struct(abs(other - at), other AS at))).at)"
+    groups = f"transform(flatten(places), at -> {nearest})"
+    spans = f"array_distinct(transform({groups}, near -> struct(array_min(near) AS first, array_max(near) AS last)))"
+    return compute_once(hits, places=F.expr(places)).selectExpr("keyword", "words", f"inline({spans})")
+
+
 def _profiles(sentences: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The ``weight`` of each telling ``context`` of each ``subject``, of ``kind`` word or keyword."""
     # A template that is repeated a million times says no more about its words than it does once.
     wordings = sentences.select(F.regexp_replace(F.lower("sentence"), r"\b[0-9]+\b", "").alias("sentence"))
     distinct = fan_out(wordings.distinct(), "sentence").withColumn("words", words("sentence"))
     each_word = distinct.select("words", F.posexplode_outer("words").alias("at", "word"))
-    mentions = match_keywords(distinct, dictionary.usable, dictionary.small).withColumn(
-        "places", F.transform("terms", lambda term: F.array_position("words", term) - 1)
-    )
+    mentions = _occurrences(match_keywords(distinct, dictionary.usable, dictionary.small))
     counts = checkpoint(
         _meetings(each_word, "word", F.col("at"), F.col("at"))
-        .union(_meetings(mentions, "keyword", F.array_min("places"), F.array_max("places")))
+        .union(_meetings(mentions, "keyword", F.col("first"), F.col("last")))
         .groupBy("kind", "subject", "context")
         .agg(F.count("*").alias("met"))
         .withColumn("owner", F.struct("kind", "subject"))
@@ -57,32 +64,36 @@ def _profiles(sentences: DataFrame, dictionary: Dictionary) -> DataFrame:
     of_words = counts.where(F.col("kind") == "word")
     contexts = of_words.groupBy("context").agg(F.sum("met").alias("context_total"))
     owners = counts.groupBy("owner").agg(F.sum("met").alias("owner_total"))
-    owners = owners.where(f"owner.kind = 'keyword' OR owner_total >= {_MIN_NEIGHBOURS}")
-    counts = join_lookup(counts, contexts, "context", "inner", spread_by="subject")
-    counts = join_lookup(counts, owners, "owner", "inner", spread_by="context")
+    counts = join_lookup(counts, contexts, "context", "inner", spread_by="subject", small=False)
+    counts = join_lookup(counts, owners, "owner", "inner", spread_by="context", small=False)
     lift = F.col("met") / F.col("owner_total") / F.col("context_total") * of_words.agg(F.sum("met")).scalar()
-    weighted = counts.select("kind", "subject", "context", F.log(lift / _MIN_LIFT).alias("weight"))
+    weighted = counts.select("kind", "subject", "context", F.log(lift / _MIN_LIFT).alias("weight"), "owner_total")
     return checkpoint(weighted.where(F.col("weight") > 0))
 
 
 def related_words(sentences: DataFrame, dictionary: Dictionary, per_keyword: int) -> DataFrame:
-    """Per usable keyword, the words outside the dictionary whose contexts have the highest cosine with its own."""
+    """Per usable keyword, the words outside the dictionary whose contexts are most like its own.
+
+    Every word is a candidate. Its ``similarity`` is the cosine, shrunk the more the less was seen of it.
+    """
     profiles = _profiles(sentences, dictionary)
 
     def side(kind: str) -> tuple[DataFrame, DataFrame]:
-        weights = profiles.where(F.col("kind") == kind).drop("kind").toDF(kind, "context", f"{kind}_weight")
-        return weights, weights.groupBy(kind).agg(F.sqrt(F.sum(F.pow(f"{kind}_weight", 2))).alias(f"{kind}_norm"))
+        weights = profiles.where(F.col("kind") == kind).withColumnRenamed("subject", kind)
+        sizes = F.expr(f"sqrt(sum(weight * weight)) AS {kind}_norm"), F.expr(f"max(owner_total) AS {kind}_seen")
+        return weights.selectExpr(kind, "context", f"weight AS {kind}_weight"), weights.groupBy(kind).agg(*sizes)
 
     (keywords, keyword_norms), (candidates, word_norms) = side("keyword"), side("word")
     unknown = candidates.join(dictionary.lookup(dictionary.known_words), "word", "left_anti")
     cosine = F.col("product") / F.col("keyword_norm") / F.col("word_norm")
+    similarity = F.round(cosine * F.col("word_seen") / (F.col("word_seen") + _HALF_TRUST_NEIGHBOURS), 6)
     scored = (
         join_lookup(unknown, keywords, "context", "inner", spread_by="word")
         .groupBy("keyword", "word")
         .agg(F.sum(F.col("keyword_weight") * F.col("word_weight")).alias("product"), F.count("*").alias("contexts"))
         .join(word_norms, "word")
         .join(dictionary.lookup(keyword_norms), "keyword")
-        .select("keyword", "word", F.round(cosine, 6).alias("similarity"), F.col("contexts").alias("shared_contexts"))
+        .select("keyword", "word", similarity.alias("similarity"), F.col("contexts").alias("shared_contexts"))
     )
     return first_per_group(scored, ["keyword"], [F.desc("similarity"), "word"], per_keyword, "word_rank")
 

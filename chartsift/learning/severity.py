@@ -18,7 +18,7 @@ from chartsift.operators.shaping import compute_once
 from chartsift.operators.stays import DEFAULT_POLICY, highest_severity, select_stays, stay_length
 from chartsift.period import AUDIT_YEAR, Period, split_at
 from chartsift.plans.audit.reports import audit_of
-from chartsift.runtime import checkpoint, output_folder, run_together
+from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import BILLING, Warehouse
 
@@ -61,6 +61,11 @@ def predict_severity(stays: DataFrame, model: TokenClassifier, diagcodes: Column
     )
 
 
+def _quality(scores: DataFrame, predicted: str) -> DataFrame:
+    errors = scores.selectExpr(f"abs(billed_severity - {predicted}) AS error")
+    return errors.selectExpr("count(error) AS rows", "avg(int(error = 0)) AS accuracy", "avg(error) AS mean_error")
+
+
 def learn_stay_severity(
     spark: SparkSession, data_dir: str, cutoff: date | str = "2023-07-01", output_dir: str | None = None
 ) -> DataFrame:
@@ -72,41 +77,53 @@ def learn_stay_severity(
     predicted = predict_severity(later, TokenClassifier.load(f"{folder}/model"), F.col("diagcodes"), "predicted")
     level = F.col("predicted.level").alias("predicted_severity")
     scores = store(predicted.select("store_id", "billed_severity", level), f"{folder}/scores")
-    quality = scores.selectExpr("abs(billed_severity - predicted_severity) AS error").selectExpr(
-        "count(error) AS rows", "avg(int(error = 0)) AS accuracy", "avg(error) AS mean_error"
-    )
-    store(quality, f"{folder}/quality")
+    store(_quality(scores, "predicted_severity"), f"{folder}/quality")
     return scores
 
 
+def _extreme_codes(missing: DataFrame, model: TokenClassifier) -> DataFrame:
+    """Per stay, the code of each ``listed`` choice that alone adds the least severity, and the one that adds most."""
+    each = missing.withColumn("code", F.explode("listed"))
+    tried = predict_severity(each, model, with_categories("array_append(diagcodes, code)"), "tried")
+    ranked = F.struct("tried.expected", "code")
+    chosen = tried.groupBy("stay_store_id", "listed").agg(F.min(ranked).alias("low"), F.max(ranked).alias("high"))
+    return chosen.groupBy("stay_store_id").agg(
+        F.sort_array(F.collect_set("low.code")).alias("mildest_codes"),
+        F.sort_array(F.collect_set("high.code")).alias("added_codes"),
+    )
+
+
 def estimate_severity_gain(
     spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Per stay with affirmed but uncoded conditions, its severity as modelled now and with the codes added.
 
-    Each uncoded dictionary row contributes its first code. A stay ``moves_up`` if its recoded
-    level is above both its present level and the billed one. A code never lowers a severity, so
-    where the model's noise says otherwise the gain is 0.
+    A coder would add one code of each uncoded dictionary row, so every one is tried: the
+    ``mildest_codes`` give the ``lowest_gain``, and the gravest, ``added_codes``, the ``highest_gain``
+    and the ``recoded_severity``. A stay ``moves_up`` if that is above both its present level and the
+    billed one. A code never lowers a severity, so where the model's noise says otherwise the gain is 0.
+
+    The model learns from the other stays only. ``quality`` shows how well it fits the scored ones.
     """
-    path, audit = f"{output_folder(spark, 'severity-gain', output_dir)}/model", audit_of(spark, data_dir, period)
-    stays = _billed_stays(Warehouse(spark, data_dir))
-    missing = (
-        audit.mentions()
-        .where(F.col("affirmed_hits") > 0)
-        .withColumn("listed", F.explode("code_lists"))
-        .where(~share_a_code("listed", "diagcodes"))
-        .groupBy("stay_store_id")
-        .agg(F.sort_array(F.collect_set(F.get("listed", 0))).alias("added_codes"))
-    )
-    missing, _ = run_together(spark, lambda: checkpoint(missing), lambda: train_severity(stays, path))
-    model = TokenClassifier.load(path)
-    flagged = missing.join(stays.withColumnRenamed("store_id", "stay_store_id"), "stay_store_id")
-    flagged = predict_severity(flagged, model, F.col("diagcodes"), "now")
-    flagged = predict_severity(flagged, model, with_categories("concat(diagcodes, added_codes)"), "recoded")
-    return flagged.select(
-        "stay_store_id", "code_visite", "added_codes", "billed_severity",
-        F.col("now.level").alias("present_severity"),
-        F.greatest("now.level", "recoded.level").alias("recoded_severity"),
-        F.greatest(F.col("recoded.expected") - F.col("now.expected"), F.lit(0.0)).alias("expected_gain"),
-        (F.col("recoded.level") > F.greatest("now.level", "billed_severity")).alias("moves_up"),
+    folder, stays = output_folder(spark, "severity-gain", output_dir), _billed_stays(Warehouse(spark, data_dir))
+    stays = stays.withColumnRenamed("store_id", "stay_store_id")
+    affirmed = audit_of(spark, data_dir, period).mentions().where(F.col("affirmed_hits") > 0)
+    uncoded = affirmed.withColumn("listed", F.explode("code_lists")).where(~share_a_code("listed", "diagcodes"))
+    missing = checkpoint(uncoded.select("stay_store_id", F.sort_array("listed").alias("listed")).distinct())
+
+    train_severity(stays.join(missing, "stay_store_id", "left_anti"), f"{folder}/model")
+    model = TokenClassifier.load(f"{folder}/model")
+    flagged = _extreme_codes(missing.join(stays, "stay_store_id"), model).join(stays, "stay_store_id")
+    for name, added in (("now", "array()"), ("mild", "mildest_codes"), ("grave", "added_codes")):
+        flagged = predict_severity(flagged, model, with_categories(f"concat(diagcodes, {added})"), name)
+    gains = flagged.selectExpr(
+        "stay_store_id", "code_visite", "added_codes", "mildest_codes", "billed_severity",
+        "now.level AS present_severity",
+        "greatest(now.level, grave.level) AS recoded_severity",
+        "greatest(least(mild.expected, grave.expected) - now.expected, 0D) AS lowest_gain",
+        "greatest(greatest(mild.expected, grave.expected) - now.expected, 0D) AS highest_gain",
+        "grave.level > greatest(now.level, billed_severity) AS moves_up",
     )
+    gains = store(gains, f"{folder}/gains")
+    store(_quality(gains, "present_severity"), f"{folder}/quality")
+    return gains

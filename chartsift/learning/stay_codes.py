@@ -15,7 +15,7 @@ from chartsift.functions.codes import list_length, or_empty
 from chartsift.functions.tags import is_affirmed
 from chartsift.learning.classifier import TokenClassifier, area_under_curve, token
 from chartsift.operators.audit import notes_for
-from chartsift.operators.ranking import first_per_group
+from chartsift.operators.joins import join_lookup
 from chartsift.operators.sentences import searchable_sentences
 from chartsift.operators.stay_words import category_counts, stays_with_categories, word_category_counts, words_of_stays
 from chartsift.period import Period, split_at
@@ -26,9 +26,7 @@ from chartsift.sources.warehouse import Warehouse
 
 # A word speaks for a category if the log-likelihood ratio of their association (Dunning, 1993)
 # reaches this value, which chance gives about once in 1,000 pairs.
-_MIN_ASSOCIATION = 10.8
-_MIN_STAYS = 3
-_CUES_PER_CATEGORY = 30
+SIGNIFICANT_ASSOCIATION = 10.8
 
 
 def _statements(documents: DataFrame, period: Period) -> DataFrame:
@@ -36,61 +34,60 @@ def _statements(documents: DataFrame, period: Period) -> DataFrame:
     return searchable_sentences(notes_for(documents, period)).where(is_affirmed() | (list_length("tagSans") == 0))
 
 
-def _pick_cues(stays: DataFrame, words: DataFrame, commonest: DataFrame) -> DataFrame:
-    """Each of the few ``commonest`` categories with the list of ``cues`` most associated with it."""
-    together = word_category_counts(words, _MIN_STAYS).join(F.broadcast(commonest), "category")
+def _pick_cues(stays: DataFrame, words: DataFrame, commonest: DataFrame, min_association: float) -> DataFrame:
+    """Every ``word`` whose association with one of the ``commonest`` categories is beyond chance."""
+    together = word_category_counts(words, min_stays=1).join(F.broadcast(commonest), "category")
     rate = F.col("category_stays") / stays.agg(F.count("*")).scalar()
     coded = "both_stays * ln(both_stays / by_chance)"
     uncoded = "(word_stays - both_stays) * ln(try_divide(word_stays - both_stays, word_stays - by_chance))"
-    strong = (
+    return (
         together.withColumn("by_chance", F.col("word_stays") * rate)
         .selectExpr("*", f"2 * ({coded} + zeroifnull({uncoded})) AS association")
-        .where(f"both_stays > by_chance AND association >= {_MIN_ASSOCIATION}")
+        .where(f"both_stays > by_chance AND association >= {min_association}")
+        .select("category", "word", "association")
     )
-    best = first_per_group(strong, ["category"], [F.desc("association"), "word"], _CUES_PER_CATEGORY, "rank")
-    cues = best.groupBy("category").agg(F.sort_array(F.collect_list("word")).alias("cues"))
-    return commonest.join(cues, "category", "left").select("category", or_empty("cues").alias("cues"))
 
 
-def _questions(stays: DataFrame, cue_words: DataFrame, cues: DataFrame) -> DataFrame:
+def _questions(stays: DataFrame, words: DataFrame, cues: DataFrame, commonest: DataFrame) -> DataFrame:
     """One row per stay and category, with the category's cues in the stay's notes as ``tokens``."""
-    written = cue_words.groupBy("stay_store_id").agg(F.collect_set("word").alias("written"))
-    every_category = cues.agg(F.collect_list(F.struct("category", "cues"))).scalar()
-    present = F.transform(F.array_intersect("cues", or_empty("written")), lambda word: token("cue", "category", word))
+    written = join_lookup(words, cues.select("category", "word"), "word", "inner", spread_by="stay_store_id")
+    cue = token("cue", "category", "word")
+    present = written.groupBy("stay_store_id", "category").agg(F.sort_array(F.collect_set(cue)).alias("present"))
     return (
-        stays.join(written, "stay_store_id", "left")
-        .withColumn("asked", every_category)
-        .select("stay_store_id", "billed", "written", F.inline("asked"))
+        stays.withColumn("asked", commonest.agg(F.collect_list("category")).scalar())
+        .select("stay_store_id", "billed", F.explode("asked").alias("category"))
+        .join(present, ["stay_store_id", "category"], "left")
         .select(
             "stay_store_id",
             "category",
             F.array_contains("billed", F.col("category")).alias("coded"),
-            F.array_prepend(present, token("category", "category")).alias("tokens"),
+            F.array_prepend(or_empty("present"), token("category", "category")).alias("tokens"),
         )
     )
 
 
-def _vocabulary(cues: DataFrame) -> DataFrame:
-    """The cues of all categories: at most ``_CUES_PER_CATEGORY`` for each, so always few enough to broadcast."""
-    return F.broadcast(cues.select(F.explode("cues").alias("word")))
-
+def train_coder(
+    documents: DataFrame, period: Period, path: str, top: int = 20, min_association: float = SIGNIFICANT_ASSOCIATION
+) -> None:
+    """Learn the ``top`` commonest categories from the eligible stays of a period, and save the model.
 
-def train_coder(documents: DataFrame, period: Period, path: str, top: int = 20) -> None:
-    """Learn the ``top`` commonest categories from the eligible stays of a period, and save the model."""
+    Every word is tested, and a category uses as many as pass, so more stays bring more cues.
+    """
     stays = stays_with_categories(documents, period)
-    commonest = checkpoint(category_counts(stays).orderBy(F.desc("category_stays"), "category").limit(top))
+    commonest = category_counts(stays).orderBy(F.desc("category_stays"), "category").limit(top)
+    commonest = store(commonest, f"{path}/categories")
     stays = stays.withColumn("billed", F.array_intersect("billed", commonest.agg(F.collect_list("category")).scalar()))
     words = checkpoint(words_of_stays(stays, _statements(documents, period)))
-    cues = store(_pick_cues(stays, words, commonest), f"{path}/cues")
-    questions = _questions(stays, words.join(_vocabulary(cues), "word", "left_semi"), cues)
+    cues = store(_pick_cues(stays, words, commonest, min_association), f"{path}/cues")
+    questions = _questions(stays, words, cues, commonest)
     TokenClassifier.fit(questions.withColumnRenamed("coded", "label")).save(f"{path}/weights")
 
 
 def predict_codes(documents: DataFrame, period: Period, path: str) -> DataFrame:
     """Per eligible stay of a period and category of the saved model: its ``probability``, and if it is ``coded``."""
-    cues = documents.sparkSession.read.parquet(filesystem.literal(f"{path}/cues"))
-    stays = stays_with_categories(documents, period)
-    questions = _questions(stays, words_of_stays(stays, _statements(documents, period), only=_vocabulary(cues)), cues)
+    reader, stays = documents.sparkSession.read, stays_with_categories(documents, period)
+    cues, commonest = (reader.parquet(filesystem.literal(f"{path}/{name}")) for name in ("cues", "categories"))
+    questions = _questions(stays, words_of_stays(stays, _statements(documents, period), wanted=cues), cues, commonest)
     return TokenClassifier.load(f"{path}/weights").score(questions, "probability").drop("tokens")
 
 

@@ -36,6 +36,19 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str, per:
     return numbered.select(*table.columns, (F.col("_row") + F.col("_shift") + 1).alias(name))
 
 
+def with_running_total(table: DataFrame, value: str, order: str, name: str, per: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row of its group, in an ``order`` without ties.
+
+    As in ``number_rows``, a task sums only its own range and adds the totals of the earlier ranges.
+    """
+    placed = checkpoint(table.repartitionByRange(per, order).withColumn("_part", F.spark_partition_id()))
+    placed = placed.withColumn("_group", F.struct(per))
+    earlier = F.sum("_total").over(Window.partitionBy("_group").orderBy("_part")) - F.col("_total")
+    starts = placed.groupBy("_group", "_part").agg(F.sum(value).alias("_total")).withColumn("_start", earlier)
+    within = F.sum(value).over(Window.partitionBy("_group", "_part").orderBy(order))
+    return placed.join(starts, ["_group", "_part"]).select(*table.columns, (F.col("_start") + within).alias(name))
+
+
 def first_per_group(
     table: DataFrame, per: Sequence[str], order: Sequence[Column | str], limit: int, name: str
 ) -> DataFrame:

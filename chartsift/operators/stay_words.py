@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartsift.functions.codes import categories
 from chartsift.operators.audit import audited_stays
+from chartsift.operators.joins import maybe_listed
 from chartsift.operators.stays import place_in_stays
 from chartsift.period import Period
 from chartsift.runtime import checkpoint
@@ -18,15 +19,15 @@ def stays_with_categories(documents: DataFrame, period: Period) -> DataFrame:
     return checkpoint(stays.select("stay_store_id", "patient_ipp", "entreele", "sortie", "billed"))
 
 
-def words_of_stays(stays: DataFrame, sentences: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Each stay, once per distinct ``word`` of the sentences that belong to it, or ``only`` the listed words.
+def words_of_stays(stays: DataFrame, sentences: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each stay, once per distinct ``word`` of the sentences that belong to it.
 
     A patient's words are made distinct per day before the join, so their side of it does not
-    grow with the number of their notes.
+    grow with the number of their notes. If only some words are ``wanted``, most others are dropped early.
     """
     daily = sentences.selectExpr("patient_ipp", "doc_day", "lookback", "explode_outer(words) AS word").dropna()
-    if only is not None:
-        daily = daily.join(only, "word", "left_semi")
+    if wanted is not None:
+        daily = maybe_listed(daily, wanted, "word")
     return place_in_stays(stays, daily.distinct()).select("stay_store_id", "billed", "word").distinct()
 
 

@@ -1,11 +1,13 @@
 """The models on held-out rows, and that the answers of those rows never leak into them."""
 
+import random
 import statistics
 
 import pytest
 
 from chartsift.learning import finding_priority, related_words, sentence_tags, severity, stay_codes
 from chartsift.learning.classifier import TokenClassifier, area_under_curve
+from chartsift.period import Period
 from tests import made_up, naive
 from tests.helpers import bag, read_rows, run_sql
 
@@ -55,6 +57,13 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
     assert bag(area_under_curve(scored, "p", "y", "g")) == bag([("a", 6, 3, auc(pairs)), ("b", 1, 1, None)])
 
 
+def test_the_area_under_the_curve_is_exact_for_tiny_scores(spark):
+    draw = random.Random(1)
+    pairs = [(draw.randint(0, 50 + 20 * label) * 1e-12, label) for label in [True, False] * 100]
+    scored = spark.createDataFrame([(*pair, None) for pair in pairs], "p double, y boolean, g string")
+    assert bag(area_under_curve(scored, "p", "y", "g")) == bag([(None, 200, 100, auc(pairs))])
+
+
 def test_sentence_contexts_are_learnt_from_earlier_texts_alone(spark, sample_dir, tmp_path):
     scores = sentence_tags.learn_sentence_tags(spark, sample_dir, output_dir=tmp_path).collect()
     documents = {row["store_id"]: row for row in read_rows(sample_dir, "clinical_docs")}
@@ -100,6 +109,18 @@ def test_stay_codes_are_predicted_from_the_notes_alone(spark, sample_dir, tmp_pa
     assert_same_scores(stay_codes.learn_stay_codes(spark, uncoded), scores, 2)
 
 
+def test_a_category_uses_all_of_its_telling_words(spark, tmp_path):
+    telling = [f"signe{number}" for number in range(100)]
+    stays = [made_up.stay(str(n), "2023-01-01", "2023-01-09", ["K20"] * (n < 6)) for n in range(40)]
+    notes = [made_up.note(str(n), "2023-01-02", " ".join(["vu", *telling * (n < 6)])) for n in range(40)]
+    stay_codes.train_coder(made_up.documents(spark, *stays, *notes), Period(), str(tmp_path))
+    later = [made_up.stay(word, "2024-01-01", "2024-01-09") for word in ["vu", *telling]]
+    later += [made_up.note(word, "2024-01-02", word) for word in ["vu", *telling]]
+    predicted = stay_codes.predict_codes(made_up.documents(spark, *later), Period(), str(tmp_path))
+    silent, *cued = [row.probability for row in predicted.orderBy("stay_store_id").collect()]
+    assert len(cued) == 100 and min(cued) > silent
+
+
 def test_priority_ranks_coded_evidence_higher_without_seeing_its_codes(spark, sample_dir, tmp_path):
     scores = finding_priority.learn_finding_priority(spark, sample_dir, output_dir=tmp_path).collect()
     later = {row[0] for row in run_sql(sample_dir, "eligible_stays")[1] if str(row[4]) >= "2023-09-01"}
@@ -126,7 +147,8 @@ def test_severity_is_predicted_for_billed_and_unbilled_stays(spark, sample_dir,
     assert quality(spark, tmp_path)[0].accuracy == pytest.approx(accuracy)
 
 
-def test_only_a_missing_code_that_matters_moves_a_stay_up(spark, tmp_path):
+@pytest.mark.parametrize("codes", ["A41.5,K20", "K20,A41.5"])
+def test_only_a_missing_code_that_matters_moves_a_stay_up(spark, tmp_path, codes):
     # In this made-up hospital, sepsis (A41) is billed at level 4 and everything else at level 1.
     history = [[code] for code in ("A41", "D50", "K20") for _ in range(40)]
     stays = [made_up.stay("0", "2022-01-01", "2022-01-09", codes) for codes in history]
@@ -137,16 +159,18 @@ def test_only_a_missing_code_that_matters_moves_a_stay_up(spark, tmp_path):
         clinical_docs=made_up.numbered(
             stays + [made_up.note(ipp, "2023-01-02", text) for ipp, text in mentions.items()]
         ),
-        keyword_codes=[("sepsis", "A41.5,A40"), ("anémie", "D50")],
+        keyword_codes=[("sepsis", codes), ("anémie", "D50")],
         billing_rows=[(str(n), "X4" if codes == ["A41"] else "X1") for n, codes in enumerate(history, 1)],
     )
     gains = severity.estimate_severity_gain(spark, folder)
     assert bag(gains.select("stay_store_id", "added_codes", "recoded_severity", "moves_up")) == bag(
         [(121, ["A41.5"], 4, True), (122, ["D50"], 1, False)]
     )
+    septic = gains.where("moves_up").first()
+    assert septic.mildest_codes == ["K20"] and septic.lowest_gain == 0 and septic.highest_gain > 1
 
 
-def test_related_words_recover_synonyms_that_they_were_never_shown(spark, data_root):
+def test_related_words_recover_most_of_the_listed_synonyms_that_they_were_tuned_on(spark, data_root):
     folder = str(data_root / "sf0.1")
     suggested = {}
     for row in related_words.learn_related_words(spark, folder).collect():
@@ -155,3 +179,23 @@ def test_related_words_recover_synonyms_that_they_were_never_shown(spark, data_r
     recovered = [bool(suggested[term] & set(naive.words(synonym)) - {"syndrome"}) for term, synonym in listed]
     assert len(recovered) > 50 and statistics.fmean(recovered) >= 0.5
     assert "hta" in suggested["hypertension"]
+
+
+def test_related_words_find_planted_abbreviations_that_occur_once(spark, tmp_path):
+    # Each made-up condition stands twice in a sentence, and its abbreviation shares only the second context.
+    draw, texts = random.Random(5), []
+
+    def filler(count):
+        return " ".join(f"mot{draw.randrange(3_000)}x" for _ in range(count))
+
+    for number in range(20):
+        before, after = filler(3), filler(3)
+        texts += [f"maladie{number}x {filler(6)} {before} maladie{number}x {after}" for _ in range(3)]
+        texts += [f"{before} abr{number}x {after}", *[filler(12) for _ in range(40)]]
+    folder = made_up.write_warehouse(
+        tmp_path,
+        clinical_docs=made_up.numbered([made_up.note("1", "2023-01-01", *texts)]),
+        keyword_codes=[(f"maladie{number}x", "K20") for number in range(20)],
+    )
+    suggested = {row[:2] for row in related_words.learn_related_words(spark, folder).collect()}
+    assert suggested >= {(f"maladie{number}x", f"abr{number}x") for number in range(20)}
