@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,47 +9,63 @@ from pyspark.sql.streaming import StreamingQuery
 from chartsift.functions.dates import week_of
 from chartsift.functions.tags import is_affirmed
 from chartsift.operators.audit import FINDING_COLUMNS, Audit
+from chartsift.operators.documents import keep_listed
+from chartsift.operators.joins import broadcast_if_small
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import note_sentences
 from chartsift.period import AUDIT_YEAR, Period
-from chartsift.runtime import output_folder
-from chartsift.sources import filesystem
-from chartsift.sources.files import store
+from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources.keyed_table import KeyedTable
 from chartsift.sources.warehouse import DICTIONARY, DOCUMENTS, Warehouse
 from chartsift.streaming.running import start, upsert_batch
 
-_BUSY_SALTS = 16
+_STAY_STATE = ("stay_store_id", "patient_ipp", "code_visite", "entreele", "sortie", "diagcodes")
+_HIT_STATE = ("store_id", "offset", "patient_ipp", "keyword", "doc_day", "lookback")
 
 _WEEK_KEYS = ("week_start", "site", "keyword")
 _WEEK_COUNTS = ("hits", "documents", "affirmed_hits")
 
 
-def busy_patients(documents: DataFrame, path: str) -> list[str]:
-    """The patients with over one percent of the documents, hence fewer than a hundred.
+def split_busy_patients(stays: DataFrame, hits: DataFrame, hits_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a part number in ``patient_ipp``, so that no part has many more than ``hits_per_task``."""
+    parts = F.ceil(F.count("*") / hits_per_task).alias("parts")
+    busy = broadcast_if_small(checkpoint(hits.groupBy("patient_ipp").agg(parts).where("parts > 1")))
+
+    def split(table: DataFrame, part: str) -> DataFrame:
+        parted = table.join(busy, "patient_ipp", "left").fillna({"parts": 1}).selectExpr("*", f"{part} AS part")
+        return parted.withColumn("patient_ipp", F.expr("part || ':' || patient_ipp")).drop("part", "parts")
+
+    return split(stays, "explode(sequence(0, parts - 1))"), split(hits, "pmod(xxhash64(store_id, offset), parts)")
 
-    The first answer is kept at ``path``, because a stream's state depends on it.
-    """
-    spark = documents.sparkSession
-    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-        counts = documents.where("ipp IS NOT NULL").groupBy("ipp").count()
-        store(counts.where(F.col("count") * 100 > documents.agg(F.count("*")).scalar()), path)
-    return [row.ipp for row in spark.read.parquet(filesystem.literal(path)).collect()]
 
+def findings_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that ``start_audit`` maintains."""
+    return KeyedTable(spark, f"{folder}/findings", ["stay_store_id", "doc_store_id"])
 
-def start_audit(audit: Audit, folder: str, every: str | None = None, busy: Sequence[str] = ()) -> StreamingQuery:
+
+def start_audit(audit: Audit, folder: str, every: str | None = None, hits_per_task: int = 500_000) -> StreamingQuery:
     """Append each finding of an audit over streaming documents to ``findings``, once stay and note are both in.
 
-    This is the batch audit's own join, run between two streams. Its state holds the eligible
-    stays and the positions of the hits, and no text. Fresh notes all fall in the same time slice,
-    so those of ``busy`` patients are salted as well; pass the same list whenever you resume.
+    The only state is two stored tables, of the eligible stays and of the positions of the hits,
+    without text. Each batch joins its new rows to them and counts anew which patients are busy,
+    so one who becomes so at any time is split over tasks. A replayed batch writes the same rows.
     """
-    salts = F.when(F.col("patient_ipp").isin(list(busy)), _BUSY_SALTS).otherwise(1)
-    stays = audit.stays.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    hits = audit.hits.withColumn("salt", F.pmod(F.xxhash64("store_id"), salts))
-    hits, stays = (side.withColumn("patient_ipp", F.expr("salt || ':' || patient_ipp")) for side in (hits, stays))
-    writer = audit.findings(hits, stays).select(*FINDING_COLUMNS).writeStream.format("parquet")
-    return start(audit.documents.sparkSession, writer.option("path", f"{folder}/findings"), folder, every)
+    spark = audit.documents.sparkSession
+    stored_stays = KeyedTable(spark, f"{folder}/stays", ["stay_store_id"])
+    stored_hits = KeyedTable(spark, f"{folder}/hits", ["store_id"])
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        rows, is_new = checkpoint(rows.withColumn("batch", F.lit(batch_id))), F.col("batch") == batch_id
+        upsert_batch(stored_stays, rows.where("keyword IS NULL").select(*_STAY_STATE, "batch"), batch_id)
+        upsert_batch(stored_hits, rows.where("keyword IS NOT NULL").select(*_HIT_STATE, "batch"), batch_id)
+        stays, hits = (keep_listed(table.read(), "patient_ipp", rows) for table in (stored_stays, stored_hits))
+        stays, hits = split_busy_patients(stays, hits, hits_per_task)
+        found = audit.findings(hits, stays.where(is_new).drop("batch"))
+        found = found.union(audit.findings(hits.where(is_new), stays.where(~is_new).drop("batch")))
+        upsert_batch(findings_table(spark, folder), found.select(*FINDING_COLUMNS), batch_id)
+
+    rows = audit.stays.select(*_STAY_STATE).unionByName(audit.hits.select(*_HIT_STATE), allowMissingColumns=True)
+    return start(spark, rows.writeStream.foreachBatch(add), folder, every)
 
 
 def stream_missing_code_audit(
@@ -59,9 +73,8 @@ def stream_missing_code_audit(
 ) -> DataFrame:
     """Catch up with the collection, and return the findings so far, in whichever order stays and notes came."""
     warehouse, folder = Warehouse(spark, data_dir), output_folder(spark, "audit-stream", output_dir)
-    audit = Audit(warehouse.stream(DOCUMENTS), warehouse.dictionary(), period)
-    start_audit(audit, folder, busy=busy_patients(warehouse.documents(), f"{folder}/busy_patients")).awaitTermination()
-    return spark.read.parquet(filesystem.literal(f"{folder}/findings"))
+    start_audit(Audit(warehouse.stream(DOCUMENTS), warehouse.dictionary(), period), folder).awaitTermination()
+    return findings_table(spark, folder).read().select(*FINDING_COLUMNS)
 
 
 def weekly_table(spark: SparkSession, folder: str) -> KeyedTable:

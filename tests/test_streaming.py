@@ -1,12 +1,15 @@
 """Streams give the batch result whatever the order of arrival, across stops and replayed batches."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from chartsift import Audit, Warehouse
+from chartsift.period import AUDIT_YEAR
 from chartsift.streaming import documents, feed, running
 from tests import made_up
 from tests.helpers import assert_matches_sql, read_rows, run_sql, values
@@ -46,7 +49,7 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, messy_dir,
 
     for part in range(3):
         pq.write_table(made_up.as_arrow(STREAMS[job], rows[part::3]), arrivals / f"{part}.parquet")
-        if part == 1 and job is not documents.stream_missing_code_audit:
+        if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after_each_write(patch)
                 job(spark, str(source), output_dir=output)
@@ -57,3 +60,25 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(spark, messy_dir,
         unusable = sorted(row[0] for row in run_sql(messy_dir, "ingest_document_json")[1] if row[2] != "ok")
         assert values(spark.read.parquet(str(output / "quarantine")), "seq") == unusable
     assert all(spark.conf.get(key, None) is None for key in running.STATE_SETTINGS)
+
+
+def test_a_patient_who_turns_busy_after_the_first_batch_is_split(spark, tmp_path, monkeypatch):
+    arrivals, split, parts = tmp_path / "clinical_docs.parquet", documents.split_busy_patients, []
+    arrivals.mkdir()
+    pq.write_table(made_up.as_arrow("keyword_codes", [("anémie", "D50")]), tmp_path / "keyword_codes.parquet")
+    notes = [made_up.note("0", "2023-01-02", "Anémie.")] * 400
+    rows = made_up.numbered([made_up.stay("0", "2023-01-01", "2023-01-09"), *notes])
+
+    def watched(*arguments):
+        stays, hits = split(*arguments)
+        parts.append(Counter(values(hits, "patient_ipp")))
+        return stays, hits
+
+    monkeypatch.setattr(documents, "split_busy_patients", watched)
+    warehouse, output = Warehouse(spark, tmp_path), str(tmp_path / "output")
+    for number, batch in enumerate([rows[:2], rows[2:]]):
+        pq.write_table(made_up.as_arrow("clinical_docs", batch), arrivals / f"{number}.parquet")
+        audit = Audit(warehouse.stream("clinical_docs"), warehouse.dictionary(), AUDIT_YEAR)
+        documents.start_audit(audit, output, hits_per_task=50).awaitTermination()
+    assert [len(counts) for counts in parts] == [1, 8] and max(parts[1].values()) < 80
+    assert values(documents.findings_table(spark, output).read(), "doc_store_id") == list(range(2, 402))
