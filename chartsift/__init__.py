@@ -4,9 +4,10 @@ from chartsift.operators.audit import Audit
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.stays import StayPolicy
 from chartsift.period import Period
+from chartsift.plans.audit.handover import report_from_extracts
 from chartsift.plans.audit.reports import run_audit
 from chartsift.plans.collection.extracts import extract_documents, fetch_documents, fetch_patients
-from chartsift.plans.reconcile.deliveries import check_folders
+from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks
 from chartsift.plans.reconcile.snapshots import check_tables
 from chartsift.plans.search.keywords import search, search_snapshot
 from chartsift.runtime import build_session
@@ -23,9 +24,11 @@ __all__ = [
     "build_session",
     "check_folders",
     "check_tables",
+    "check_workbooks",
     "extract_documents",
     "fetch_documents",
     "fetch_patients",
+    "report_from_extracts",
     "run_audit",
     "search",
     "search_snapshot",

@@ -63,6 +63,7 @@ def _search(options: argparse.Namespace) -> int:
         patients=options.patient,
         tags_free_of=options.free_of,
         search_syntax=True,
+        max_documents=options.max_documents,
     )
     hits = store(result.hits, f"{options.output_dir}/hits")
     set_aside = store(result.set_aside, f"{options.output_dir}/set_aside")
@@ -77,6 +78,7 @@ def _compare(options: argparse.Namespace) -> int:
         options.actual_dir,
         options.threshold,
         encoding=options.encoding,
+        ignore=options.ignore,
         output_dir=options.output_dir,
     )
     print("passed" if comparison.passed else "failed")
@@ -134,12 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--snapshot", default=CURRENT)
     search.add_argument("--patient", action="append", help="may be repeated")
     search.add_argument("--free-of", action="append", default=[], help="a tagSans tag; may be repeated")
+    search.add_argument("--max-documents", type=int, help="per keyword; by default there is no limit")
 
     compare = command(
         "compare", _compare, "check a delivered tree; exit 1 if it differs", "expected", "actual", "output"
     )
     compare.add_argument("--threshold", type=float, default=0, help="percent by which a text may differ")
-    compare.add_argument("--encoding", choices=["utf-8", "iso-8859-1"])
+    compare.add_argument("--encoding", default="utf-8")
+    compare.add_argument("--ignore", action="append", default=[], help="a name or pattern to skip; may be repeated")
 
     command("jobs", _jobs, "list the ready-made jobs")
     run = command("run", _run, "run a ready-made job and store its result", "data", "output")

@@ -15,7 +15,6 @@ INDEX = "index"
 DELETE = "delete"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
 
 
 def parse_documents(raw: DataFrame) -> DataFrame:
@@ -23,14 +22,16 @@ def parse_documents(raw: DataFrame) -> DataFrame:
 
     Spark stops reading at the end of the first JSON value and would accept trailing garbage.
     The payload is therefore read as the first of two list elements, of which the second must be
-    reached intact.
+    reached intact. That holds the payload's own digest, which no payload can contain.
     """
-    wrapped = F.concat(F.lit("["), "payload", F.lit(f',{{"id":"{_END_MARK}"}}]'))
-    parsed = compute_once(raw, _parsed=F.from_json(wrapped, ArrayType(DOCUMENT), _STRICT_JSON))
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"id":"'), "_end_mark", F.lit('"}]'))
+    marked = compute_once(raw, _end_mark=F.sha2("payload", 256))
+    parsed = compute_once(marked, _parsed=F.from_json(wrapped, ArrayType(DOCUMENT), _STRICT_JSON))
     document = F.get("_parsed", 0)
-    complete = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["id"] == _END_MARK) & document.isNotNull()
+    complete = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["id"] == F.col("_end_mark")) & document.isNotNull()
     status = F.when(complete, F.when(document["id"].isNull(), "no_id").otherwise("ok")).otherwise("unreadable")
-    return parsed.withColumns({"status": status, "document": F.when(status == "ok", document)}).drop("_parsed")
+    judged = parsed.withColumns({"status": status, "document": F.when(status == "ok", document)})
+    return judged.drop("_parsed", "_end_mark")
 
 
 def parse_changes(feed: DataFrame) -> DataFrame:

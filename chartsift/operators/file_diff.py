@@ -17,23 +17,33 @@ def is_table(path: str = "path") -> Column:
     return F.col(path).contains(".csv")
 
 
-def pair_files(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row per expected ``path``: its ``expected`` and ``actual`` text, and whether it was ``delivered``.
+def is_workbook() -> Column:
+    """Whether a file is compared sheet by sheet."""
+    return F.col("path").contains(".xlsx") & ~is_table()
 
-    A null text stands for a file that could not be read. Files that nobody expected are ignored.
+
+def compare_digests(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Add to each expected ``path`` the ``status`` that digests decide: ``missing``, ``unreadable`` or ``same``.
+
+    A null digest stands for a file that could not be read. The status is null where contents differ.
+    """
+    delivered = actual.selectExpr("path", "struct(digest) AS delivered")
+    status = """
+        CASE WHEN delivered IS NULL THEN 'missing' WHEN digest = delivered.digest THEN 'same'
+        WHEN digest IS NULL OR delivered.digest IS NULL THEN 'unreadable' END
     """
-    delivered = actual.select("path", F.col("text").alias("actual"), F.lit(True).alias("delivered"))
-    paired = expected.select("path", F.col("text").alias("expected")).join(delivered, "path", "left")
-    return paired.fillna({"delivered": False})
+    return expected.join(delivered, "path", "left").withColumn("status", F.expr(status)).drop("digest", "delivered")
 
 
-def _differ() -> Column:
-    return F.expr("expected != actual")
+def pair_texts(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row per ``path`` with its ``expected`` and ``actual`` text. The functions below take differing pairs."""
+    pairs = expected.withColumnRenamed("text", "expected").join(actual.withColumnRenamed("text", "actual"), "path")
+    return spread(pairs, "path")
 
 
 def changed_spans(pairs: DataFrame) -> DataFrame:
     """One row per run of characters deleted from (``-``) or inserted into (``+``) an expected text."""
-    return spread(pairs.where(_differ()), "path").select("path", F.inline(text_spans(*_SIDES)))
+    return pairs.select("path", F.inline(text_spans(*_SIDES)))
 
 
 def _changed_chars(needed: Column) -> Column:
@@ -42,25 +52,23 @@ def _changed_chars(needed: Column) -> Column:
     return F.aggregate(spans, F.lit(0), lambda total, span: total + span["endidx"] - span["startidx"])
 
 
-def _with_change_ratio(pairs: DataFrame, needed: Column, threshold: float) -> DataFrame:
-    measured = compute_once(spread(pairs, "path"), changed_chars=_changed_chars(needed))
-    percent = F.try_divide(F.col("changed_chars") * 100.0, F.length("expected"))
-    return measured.withColumns(
-        {
-            "expected_chars": F.length("expected"),
-            "percent_diff": percent,
-            "failed": F.coalesce(percent > threshold, _differ()),
-        }
-    )
+def _measured(pairs: DataFrame, needed: Column) -> DataFrame:
+    return compute_once(pairs, expected_chars=F.length("expected"), changed_chars=_changed_chars(needed))
+
+
+def _rated(measured: DataFrame, threshold: float) -> DataFrame:
+    percent = F.try_divide(F.col("changed_chars") * 100.0, F.col("expected_chars"))
+    failed = F.coalesce(percent > threshold, F.col("changed_chars") > 0)
+    return measured.withColumns({"percent_diff": percent, "failed": failed})
 
 
-def change_ratios(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of readable texts, the changed characters as a percentage of the expected length.
+def change_ratios(pairs: DataFrame, unchanged: DataFrame, threshold: float) -> DataFrame:
+    """The changed characters as a percentage of the expected length, which is ``chars`` for ``unchanged`` paths.
 
     A pair has ``failed`` if that is above ``threshold``, or if anything was added to an empty text.
     """
-    rated = _with_change_ratio(pairs.dropna(subset=list(_SIDES)), _differ(), threshold)
-    return rated.select("path", "expected_chars", "changed_chars", "percent_diff", "failed")
+    changed = _measured(pairs, F.lit(True)).select("path", "expected_chars", "changed_chars")
+    return _rated(changed.union(unchanged.select("path", "chars", F.lit(0))), threshold)
 
 
 def _with_tables(pairs: DataFrame, needed: Column, separator: str) -> DataFrame:
@@ -97,7 +105,7 @@ def _changed_cells(expected_row: Column, actual_row: Column, separator: str) ->
 
 def changed_cells(pairs: DataFrame, separator: str = ",") -> DataFrame:
     """One row per cell that differs between two delimited files, compared as text by row number and name."""
-    tables = _with_tables(spread(pairs.where(_differ()), "path"), F.lit(True), separator)
+    tables = _with_tables(pairs, F.lit(True), separator)
     rows = tables.select(
         "path", "expected_names", "actual_names", F.posexplode(F.arrays_zip("expected_rows", "actual_rows"))
     )
@@ -106,24 +114,21 @@ def changed_cells(pairs: DataFrame, separator: str = ",") -> DataFrame:
 
 
 def file_statuses(pairs: DataFrame, text_threshold: float = 0, separator: str = ",") -> DataFrame:
-    """The ``status`` of each expected ``path``.
+    """The ``status`` of each pair of differing texts.
 
-    It is ``missing``, ``unreadable``, ``columns_differ`` or ``values_differ`` for a table,
-    ``text_differs`` for a text that changed by more than ``text_threshold`` percent, or ``same``.
+    It is ``columns_differ`` or ``values_differ`` for a table, ``text_differs`` for a text that
+    changed by more than ``text_threshold`` percent, and otherwise ``same``.
     """
     if text_threshold > 0:
-        pairs = _with_change_ratio(pairs, _differ() & ~is_table(), text_threshold)
+        pairs = _rated(_measured(pairs, ~is_table()), text_threshold)
     else:
-        pairs = spread(pairs, "path").withColumn("failed", _differ())
+        pairs = pairs.withColumn("failed", F.lit(True))
     name_sets = [F.sort_array(F.array_distinct(f"{side}_names")) for side in _SIDES]
     changes = F.zip_with("expected_rows", "actual_rows", lambda old, new: F.size(_changed_cells(old, new, separator)))
     status = (
-        F.when(~F.col("delivered"), "missing")
-        .when(_differ().isNull(), "unreadable")
-        .when(~_differ(), "same")
-        .when(~is_table(), F.when(F.col("failed"), "text_differs").otherwise("same"))
+        F.when(~is_table(), F.when(F.col("failed"), "text_differs").otherwise("same"))
         .when(name_sets[0] != name_sets[1], "columns_differ")
         .when((F.size("expected_rows") != F.size("actual_rows")) | (F.array_max(changes) > 0), "values_differ")
         .otherwise("same")
     )
-    return _with_tables(pairs, _differ() & is_table(), separator).select("path", status.alias("status"))
+    return _with_tables(pairs, is_table(), separator).select("path", status.alias("status"))

@@ -8,20 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.functions.dates import day_of, report_date
+from chartsift.functions.dates import report_date
 from chartsift.functions.tags import AFFIRMING_TAGS
-from chartsift.operators.audit import FINDING_COLUMNS, Audit, find_missing_codes
+from chartsift.operators.audit import FINDING_COLUMNS, Audit
 from chartsift.operators.dictionary import ENTRY_COLUMNS, Dictionary
 from chartsift.operators.joins import join_lookup
 from chartsift.operators.rules import RULE_COLUMNS, match_queries, match_rule_table, read_queries
 from chartsift.operators.sentences import note_sentences
 from chartsift.operators.stays import DEFAULT_POLICY, StayPolicy, billing_groups
 from chartsift.period import AUDIT_YEAR, Period
-from chartsift.plans.search.keywords import search
-from chartsift.plans.stays.exchange import STAY_EXTRACT, packed_stays
 from chartsift.runtime import output_folder, run_together
 from chartsift.schemas import require_columns
-from chartsift.sources.files import read_dictionary, read_export, store, write_delimited
+from chartsift.sources.files import read_dictionary, store
 from chartsift.sources.sql import DatabaseQuery, as_table
 from chartsift.sources.warehouse import BILLING, RULES, Warehouse
 
@@ -37,12 +35,6 @@ REPORT_COLUMNS = (
     "keyword", "sentence", "codes", "document_link",
 )
 
-HIT_EXTRACT = (
-    "keyword string, store_id bigint, offset int, id string, patient_ipp string, source string, dateDebut string, "
-    "titre string, service string, providerOrganisation string, type string, sousType string, sentence string, "
-    "sentence_order int, tagSans string"
-)
-
 
 def audit_of(spark: SparkSession, data_dir: str, period: Period) -> Audit:
     """The audit of a data folder's current documents with its own dictionary."""
@@ -195,39 +187,6 @@ def missing_code_audit_with_rules(
     return audit_with_rules(audit_of(spark, data_dir, period), Warehouse(spark, data_dir).table(RULES), output_dir)
 
 
-def write_extracts(documents: DataFrame, keywords: DataFrame, folder: str) -> None:
-    """Write ``stays`` and ``hits`` as delimited files, for auditors who may not see the collection."""
-    hits = search(documents, keywords).hits.withColumn("tagSans", F.to_json("tagSans"))
-    run_together(
-        documents.sparkSession,
-        lambda: write_delimited(packed_stays(documents), f"{folder}/stays"),
-        lambda: write_delimited(hits, f"{folder}/hits"),
-    )
-
-
-def audit_extracts(
-    spark: SparkSession, folder: str, dictionary: Dictionary, policy: StayPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The findings in the two extracts of a folder. Whoever made them chose the stays, so all count."""
-    stays = read_export(spark, f"{folder}/stays", STAY_EXTRACT).withColumnRenamed("store_id", "stay_store_id")
-    hits = read_export(spark, f"{folder}/hits", HIT_EXTRACT)
-    findings = find_missing_codes(
-        stays.withColumn("diagcodes", F.split("diagcodes", ",")),
-        hits.withColumns({"doc_day": day_of("dateDebut"), "lookback": policy.lookback(F.col("type"))}),
-        dictionary.lookup(dictionary.with_codes),
-        policy,
-    )
-    return findings.select(*FINDING_COLUMNS, "sentence")
-
-
-def audit_from_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand over ``stays`` and ``hits`` as files, audit from those alone and store the ``findings``."""
-    warehouse = Warehouse(spark, data_dir)
-    dictionary, folder = warehouse.dictionary(), output_folder(spark, "extracts", output_dir)
-    write_extracts(warehouse.documents(), dictionary.table, folder)
-    return store(audit_extracts(spark, folder, dictionary), f"{folder}/findings")
-
-
 def load_keyword_dictionary(
     spark: SparkSession, data_dir: str, file: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

@@ -154,7 +154,7 @@ def export_note_texts(
 ) -> DataFrame:
     """Write each note as a line of ``store_id``, a tab and its text, and return the lines as read back.
 
-    The files are in ``notes/folder=<year>`` or ``notes/folder=undated``. ``mode`` is that of ``write_lines``.
+    The files are in ``notes/<year>`` or ``notes/undated``. ``mode`` is that of ``write_lines``.
     """
     notes = select_documents(Warehouse(spark, data_dir).documents(), sources=NOTE).where(F.isnotnull("texte"))
     lines = notes.select(
@@ -166,6 +166,6 @@ def export_note_texts(
     stored = spark.read.text(filesystem.literal(path), lineSep="\n", recursiveFileLookup=True)
     return stored.select(
         F.substring_index("value", "\t", 1).cast("long").alias("store_id"),
-        F.regexp_extract("_metadata.file_path", r"/folder=(\w+)/[^/]+$", 1).alias("folder"),
+        F.regexp_extract("_metadata.file_path", r"/(\w+)/[^/]+$", 1).alias("folder"),
         F.substring_index("value", "\t", -1).alias("note_text"),
     )

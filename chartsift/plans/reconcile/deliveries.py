@@ -1,42 +1,98 @@
-"""Checking a delivered tree of files against the expected one."""
+"""Checking a delivered tree of files against the expected one.
+
+Files are first paired by path and a digest of their content. Only those whose digests differ are
+read again and brought together, so a delivery that is right moves nothing but its digests.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators import file_diff
+from chartsift.operators.file_diff import is_table, is_workbook
+from chartsift.operators.joins import broadcast_if_small
+from chartsift.operators.sheet_diff import sheet_differences, sheet_statuses, stack
 from chartsift.plans.reconcile.verdict import Comparison, conclude
-from chartsift.runtime import output_folder
-from chartsift.sources.files import decode_files, read_file_tree
-from chartsift.sources.warehouse import FILES, Warehouse
-from chartsift.sources.workbooks import WORKBOOK_SUFFIX, read_sheets
+from chartsift.runtime import checkpoint, output_folder
+from chartsift.sources.files import decode_files
+from chartsift.sources.sheets import WORKBOOK_SUFFIX, delimited_cells, workbook_cells, workbook_digests
+from chartsift.sources.trees import FileTree
+from chartsift.sources.warehouse import FILES, WORKBOOKS, Warehouse
 
-# The two trees in the stored table of files.
+# The two trees in the stored tables of files.
 EXPECTED_TREE = "expected/"
 ACTUAL_TREE = "actual/"
 
 
-def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = read_text_files(spark, data_dir)
+@dataclass(frozen=True)
+class Delivery:
+    """An expected and a delivered tree. Delivered files that nobody expected are ignored."""
+
+    expected: FileTree
+    actual: FileTree
+
+    @classmethod
+    def stored(cls, files: DataFrame) -> Delivery:
+        return cls(FileTree.stored(files, EXPECTED_TREE), FileTree.stored(files, ACTUAL_TREE))
+
+    def __iter__(self) -> Iterator[FileTree]:
+        return iter((self.expected, self.actual))
+
+    def where(self, condition: Column) -> Delivery:
+        return Delivery(*[tree.where(condition) for tree in self])
+
+    def sift(self, digests: Callable[[FileTree], DataFrame] = FileTree.text_digests) -> tuple[DataFrame, Delivery]:
+        """The rows of ``file_diff.compare_digests``, and the files that they leave undecided."""
+        sifted = checkpoint(file_diff.compare_digests(*map(digests, self)))
+        return sifted, Delivery(*[tree.only(sifted.where("status IS NULL")) for tree in self])
+
+    def text_pairs(self) -> DataFrame:
+        return file_diff.pair_texts(*map(FileTree.texts, self))
+
+    def statuses(self, text_threshold: float = 0, separator: str = ",") -> DataFrame:
+        """The ``status`` of each expected ``path``.
+
+        It is ``missing``, ``unreadable``, ``missing_sheet``, ``columns_differ`` or ``values_differ``
+        for tables, ``text_differs`` for a text changed by over ``text_threshold`` percent, or ``same``.
+        """
+
+        def digests(tree: FileTree) -> DataFrame:
+            return stack(tree.where(~is_workbook()).text_digests(), workbook_digests(tree.where(is_workbook())))
+
+        def cells(tree: FileTree) -> DataFrame:
+            found = workbook_cells(tree.where(is_workbook()))
+            return found.union(delimited_cells(tree.where(is_table()), separator)) if tree.root else found
 
-    def tree(root: str) -> DataFrame:
-        below = texts.where(F.col("file_path").startswith(root))
-        return below.withColumn("path", F.substr("file_path", F.lit(len(root) + 1)))
+        # A stored file is a single value already, whereas a real table may be of any size.
+        by_cell = is_workbook() | is_table() if self.expected.root else is_workbook()
+        sifted, undecided = self.sift(digests)
+        differences = sheet_differences(*map(cells, undecided))
+        return stack(
+            sifted.where("status IS NOT NULL").select("path", "status"),
+            sheet_statuses(sifted.where("status IS NULL").where(by_cell), differences),
+            file_diff.file_statuses(undecided.where(~by_cell).text_pairs(), text_threshold, separator),
+        )
 
-    return file_diff.pair_files(tree(EXPECTED_TREE), tree(ACTUAL_TREE))
+    def workbook_differences(self) -> DataFrame:
+        """``sheet_differences`` for all workbooks, and a row for each ``missing_file`` and ``unreadable`` one."""
+        sifted, undecided = self.where(F.col("path").contains(WORKBOOK_SUFFIX)).sift(workbook_digests)
+        kind = "IF(status = 'missing', 'missing_file', status) AS kind"
+        unusable = sifted.where("status != 'same'").selectExpr("path", kind)
+        return stack(sheet_differences(*map(workbook_cells, undecided)), unusable)
 
 
-def _real_tree(spark: SparkSession, folder: str, encoding: str | None) -> DataFrame:
-    files, is_workbook = read_file_tree(spark, folder, encoding), F.col("file_path").endswith(WORKBOOK_SUFFIX)
-    sheets = read_sheets(files.where(is_workbook)).selectExpr("concat_ws('/', file_path, sheet || '.csv')", "text")
-    return decode_files(files.where(~is_workbook)).selectExpr("file_path AS path", "text").union(sheets)
+def _conclude_statuses(statuses: DataFrame, output_dir: str | None) -> Comparison:
+    path = f"{output_folder(statuses.sparkSession, 'comparison', output_dir)}/statuses"
+    return conclude(statuses, F.col("status") != "same", path)
 
 
-def check_pairs(pairs: DataFrame, text_threshold: float, separator: str, output_dir: str | None) -> Comparison:
-    """Store each expected file's status in ``statuses``. The check passes only if all are ``same``."""
-    path = f"{output_folder(pairs.sparkSession, 'comparison', output_dir)}/statuses"
-    return conclude(file_diff.file_statuses(pairs, text_threshold, separator), F.col("status") != "same", path)
+def _conclude_workbooks(differences: DataFrame, output_dir: str | None) -> Comparison:
+    path = f"{output_folder(differences.sparkSession, 'comparison', output_dir)}/workbook_differences"
+    return conclude(differences, F.lit(True), path)
 
 
 def check_folders(
@@ -47,20 +103,39 @@ def check_folders(
     *,
     encoding: str | None = None,
     separator: str = ",",
+    ignore: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> Comparison:
-    """Compare two real folder trees. A text may differ by up to ``text_threshold`` percent.
+    """Store the ``statuses`` of two real folder trees. The check passes only if all are ``same``.
 
-    Each sheet of a workbook is compared as a table of its own, under ``<workbook>/<sheet>.csv``.
+    Every file counts unless its name fits a pattern in ``ignore``; ``sources.trees.BOOKKEEPING``
+    has those for folders that Spark wrote.
     """
-    pairs = file_diff.pair_files(_real_tree(spark, expected_dir, encoding), _real_tree(spark, actual_dir, encoding))
-    return check_pairs(pairs, text_threshold, separator, output_dir)
+    delivery = Delivery(*[FileTree.in_folder(spark, folder, encoding, ignore) for folder in (expected_dir, actual_dir)])
+    return _conclude_statuses(delivery.statuses(text_threshold, separator), output_dir)
+
+
+def check_workbooks(
+    spark: SparkSession, expected_dir: str, actual_dir: str, ignore: Sequence[str] = (), output_dir: str | None = None
+) -> Comparison:
+    """Store the ``workbook_differences`` of two real folder trees. The check passes only if there are none."""
+    delivery = Delivery(*[FileTree.in_folder(spark, folder, ignore=ignore) for folder in (expected_dir, actual_dir)])
+    return _conclude_workbooks(delivery.workbook_differences(), output_dir)
+
+
+def _stored_workbooks(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(WORKBOOKS).withColumn("charset", F.lit(None).cast("string"))
+
+
+def _sift_stored_texts(spark: SparkSession, data_dir: str, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    sifted, undecided = Delivery.stored(Warehouse(spark, data_dir).table(FILES)).where(wanted).sift()
+    return sifted, undecided.text_pairs()
 
 
 def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every stored file in its stated charset, or ``readable`` false.
 
-    ``sources.files.read_text_tree`` does the same for a real folder tree.
+    ``sources.trees.read_text_tree`` does the same for a real folder tree.
     """
     return decode_files(Warehouse(spark, data_dir).table(FILES))
 
@@ -68,23 +143,41 @@ def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_folders(
     spark: SparkSession, data_dir: str, text_threshold: float = 0, output_dir: str | None = None
 ) -> DataFrame:
-    """The status of each expected file in the stored trees: tables compare as tables, the rest as text.
+    """The status of each expected file in the stored trees: tables and sheets compare as tables, the rest as text.
+
+    A path in both tables of files is taken from the reports. ``check_folders`` does the same for
+    two real folder trees and also returns the verdict.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    reports = warehouse.table(FILES)
+    workbooks = _stored_workbooks(warehouse)
+    shadowed = workbooks.select("file_path").join(reports, "file_path", "left_semi")
+    files = reports.unionByName(workbooks.join(broadcast_if_small(shadowed), "file_path", "left_anti"))
+    return _conclude_statuses(Delivery.stored(files).statuses(text_threshold), output_dir).rows
+
+
+def compare_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The missing files and sheets, one-sided columns and differing cells of the stored workbooks.
 
-    ``check_folders`` does the same for two real folder trees and also returns the verdict.
+    ``check_workbooks`` does the same for two real folder trees and also returns the verdict.
     """
-    return check_pairs(_stored_pairs(spark, data_dir), text_threshold, ",", output_dir).rows
+    delivery = Delivery.stored(_stored_workbooks(Warehouse(spark, data_dir)))
+    return _conclude_workbooks(delivery.workbook_differences(), output_dir).rows
 
 
 def compare_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in which each delivered table differs from the expected one."""
-    return file_diff.changed_cells(_stored_pairs(spark, data_dir).where(file_diff.is_table()))
+    _, pairs = _sift_stored_texts(spark, data_dir, is_table())
+    return file_diff.changed_cells(pairs)
 
 
 def compare_text_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of characters deleted from and inserted into each expected text."""
-    return file_diff.changed_spans(_stored_pairs(spark, data_dir).where(~file_diff.is_table()))
+    _, pairs = _sift_stored_texts(spark, data_dir, ~is_table())
+    return file_diff.changed_spans(pairs)
 
 
 def compare_text_ratio(spark: SparkSession, data_dir: str, threshold: float = 10) -> DataFrame:
     """By how many percent each delivered text differs, and whether that is above the threshold."""
-    return file_diff.change_ratios(_stored_pairs(spark, data_dir).where(~file_diff.is_table()), threshold)
+    sifted, pairs = _sift_stored_texts(spark, data_dir, ~is_table())
+    return file_diff.change_ratios(pairs, sifted.where("status = 'same'"), threshold)

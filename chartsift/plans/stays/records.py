@@ -26,9 +26,12 @@ def flatten_stays(
     return select_stays(documents, patients=patients, period=period, date_field=date_field).select(*STAY_COLUMNS)
 
 
-def eligible_stays(spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR) -> DataFrame:
+def eligible_stays(
+    spark: SparkSession, data_dir: str, period: Period = AUDIT_YEAR, patients: Listed | None = None
+) -> DataFrame:
     """The stays worth auditing: discharged in the period, longer than two days and not for radiotherapy."""
-    return select_eligible_stays(Warehouse(spark, data_dir).documents(), period).select(*STAY_COLUMNS).drop("actes")
+    stays = select_eligible_stays(Warehouse(spark, data_dir).documents(), period, patients=patients)
+    return stays.select(*STAY_COLUMNS).drop("actes")
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartsift.functions import delimited
 from chartsift.functions.text import decode_text
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.shaping import compute_once
-from chartsift.runtime import checkpoint
+from chartsift.runtime import checkpoint, output_folder
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
-from chartsift.sources.workbooks import WORKBOOK_SUFFIX, read_sheets
+from chartsift.sources.sheets import WORKBOOK_SUFFIX, workbook_cells, workbook_digests
+from chartsift.sources.trees import FileTree
 
 # What to do if the target exists, and Spark's name for it.
 WRITE_MODES = {"overwrite": "overwrite", "append": "append", "create": "errorifexists"}
@@ -30,11 +32,39 @@ def write_delimited(table: DataFrame, path: str, separator: str = ";") -> None:
     table.write.mode("overwrite").options(**_DELIMITED, sep=separator, lineSep="\n").csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str, separator: str = ";") -> DataFrame:
-    """Read back exactly what ``write_delimited`` wrote, refusing files whose header is not the schema's."""
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | str | None, separator: str = ";", **options: str | bool
+) -> DataFrame:
+    """Read back exactly what ``write_delimited`` wrote, refusing files whose header is not the schema's.
+
+    Without a schema, the columns are those of the header, all as text.
+    """
     # Spark reads a quoted empty cell as null unless null has a spelling that no cell can have.
-    reader = spark.read.schema(schema).options(**_DELIMITED, sep=separator, nullValue=uuid.uuid4().hex)
-    return reader.csv(filesystem.literal(path), multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+    exact = {"nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n", "enforceSchema": False, **options}
+    reader = spark.read.options(**_DELIMITED, **exact, sep=separator, mode="FAILFAST")
+    return reader.csv(filesystem.literal(path), schema=schema)
+
+
+def read_columns(
+    spark: SparkSession, path: str, required: Sequence[str | tuple[str, ...]], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Some columns, by name and as text, of semicolon-separated files that were made here or elsewhere.
+
+    Of a tuple of names the first that is there is read, under the first name. An ``optional``
+    column that is not there is null. Lines may end in LF or CRLF, and a column may have no name.
+    """
+    header = spark.read.text(filesystem.literal(path), lineSep="\n").first()
+    if header is None:
+        raise ValueError(f"there is no header in {path}")
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    # Spark cannot check the headers of files with a nameless column, such as a row index.
+    nameless = "" in header.value.replace('"', "").rstrip("\r").split(";")
+    table = read_export(spark, path, None, lineSep=line_end, enforceSchema=nameless)
+    choices = [(names,) if isinstance(names, str) else names for names in required]
+    found = {names[0]: next((name for name in names if name in table.columns), names[0]) for names in choices}
+    require_columns(table, found.values(), path)
+    extras = [F.col(name) if name in table.columns else F.lit(None).cast("string").alias(name) for name in optional]
+    return table.select(*[F.col(own).alias(name) for name, own in found.items()], *extras)
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8") -> DataFrame:
@@ -45,15 +75,14 @@ def read_delimited(spark: SparkSession, path: str, separator: str = ",", encodin
 
 def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The first sheet of a workbook as a table of text, with the columns that its first row names."""
-    book = spark.read.format("binaryFile").load(filesystem.literal(path)).selectExpr("path AS file_path", "content")
-    sheet = checkpoint(read_sheets(book).where("sheet_number = 0").select(delimited.records("text").alias("records")))
-    header = sheet.select(delimited.header("records")).first()
-    if header is None:
+    book = FileTree(spark.read.format("binaryFile").load(filesystem.literal(path)).select("path", "content"))
+    if workbook_digests(book).dropna().isEmpty():
         raise ValueError(f"{path} is not a workbook")
-    rows = sheet.select(F.explode(delimited.body("records")).alias("record"))
-    rows = compute_once(rows, cells=delimited.cells("record"))
-    columns = {name: delimited.cell_value(F.get("cells", header[0].index(name))) for name in header[0] if name}
-    return rows.select([cell.alias(name) for name, cell in columns.items()])
+    cells = checkpoint(workbook_cells(book).where("sheet_number = 0 AND column_name IS NOT NULL"))
+    names = [cell.column_name for cell in cells.where("row_number = 0").orderBy("column_number").collect()]
+    value = F.coalesce("text", F.regexp_replace(F.col("number").cast("string"), r"\.0$", ""))
+    rows = cells.where("row_number > 0").groupBy(F.col("row_number").alias("_row")).pivot("column_name", names)
+    return rows.agg(F.max(value)).drop("_row")
 
 
 def read_dictionary(spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8") -> Dictionary:
@@ -88,15 +117,25 @@ def append_new(table: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def write_lines(table: DataFrame, path: str, mode: str = "overwrite", folder_by: str | None = None) -> None:
-    """Write the one text column as UTF-8 lines, optionally in a folder per value of another column.
+    """Write the one text column as UTF-8 lines, optionally in a subfolder named by each value of another.
 
     Missing parent folders are created. ``mode`` is ``overwrite``, ``append`` or ``create``, which
-    refuses a target that exists.
+    refuses a target that exists. Each subfolder is a write of its own, so they should be few.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"the mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
-    writer = table.write.mode(WRITE_MODES[mode])
-    (writer.partitionBy(folder_by) if folder_by else writer).text(path, lineSep="\n")
+    if folder_by is None:
+        table.write.mode(WRITE_MODES[mode]).text(path, lineSep="\n")
+        return
+    # Spark would call the folders "column=value". The rows are computed once and dealt out from there.
+    spark, dealt = table.sparkSession, output_folder(table.sparkSession, "lines")
+    table.write.partitionBy(folder_by).parquet(dealt)
+    parts = {part.rpartition("=")[2]: part for part in filesystem.matching_paths(spark, dealt, "*=*")}
+    if unfit := [name for name in parts if not re.fullmatch(r"[^\W_][\w-]*", name)]:
+        raise ValueError(f"{unfit[0]!r} cannot name a folder: use letters, digits, - and _")
+    table.limit(0).write.mode(WRITE_MODES[mode]).partitionBy(folder_by).text(path)
+    for name, part in parts.items():
+        spark.read.parquet(filesystem.literal(part)).write.mode("append").text(f"{path}/{name}", lineSep="\n")
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -109,34 +148,6 @@ def decode_files(files: DataFrame) -> DataFrame:
     return decoded.select("file_path", F.isnotnull("text").alias("readable"), "text", F.length("text").alias("chars"))
 
 
-def read_file_tree(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
-    """Every file below a folder as ``file_path`` (from the folder), ``charset`` and ``content``.
-
-    As everywhere in Spark, names that start with ``.`` or ``_`` are bookkeeping, such as
-    ``_SUCCESS`` and checksums, and not part of the tree.
-    """
-    if not filesystem.exists(spark, folder):
-        raise ValueError(f"there is no folder {folder}")
-    root = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
-
-    def relative(uri: Column) -> Column:
-        path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-        return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 1))
-
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(filesystem.literal(folder))
-    filled = scan.select(relative(F.col("_metadata.file_path")).alias("file_path"), "content")
-    # The scan skips empty files, but the listing that Spark made for it has them.
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(relative(F.col("uri")).alias("file_path")).join(filled, "file_path", "left_anti")
-    files = filled.unionByName(empty.withColumn("content", F.lit(b"")))
-    return files.select("file_path", F.lit(encoding).cast("string").alias("charset"), "content")
-
-
-def read_text_tree(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
-    """``decode_files`` for a real folder tree in one encoding, subfolders and empty files included."""
-    return decode_files(read_file_tree(spark, folder, encoding))
-
-
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-blank line below a folder as a ``payload``, identified by its ``digest``."""
     lines = spark.read.text(filesystem.literal(folder), recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def _uri(spark: SparkSession, path: str):
     system, located = _locate(spark, path)
-    return system.makeQualified(located).toUri().getPath()
+    return system.makeQualified(located).toUri()
+
+
+def portable_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI for tools other than Hadoop, which alone calls S3 ``s3a``."""
+    uri = _uri(spark, path)
+    scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
+def reads_from(table: DataFrame, path: str) -> bool:
+    """Whether a table reads the file at a path or any below it. Its list of files stays in the JVM."""
+    spark, uri = table.sparkSession, _uri(table.sparkSession, path)
+    java, names = spark._jvm.java, input_files(table)
+    listed = spark.sparkContext._gateway.new_array(java.lang.Object, len(names))
+    java.lang.System.arraycopy(names, 0, listed, 0, len(names))
+    files = java.util.TreeSet(java.util.Arrays.asList(listed))
+    spellings = [f"{uri.getScheme()}:{host}{uri.getRawPath()}" for host in ("", f"//{uri.getRawAuthority() or ''}")]
+    return any(files.contains(name) or (files.ceiling(f"{name}/") or "").startswith(f"{name}/") for name in spellings)
 
 
 def input_files(table: DataFrame) -> Sequence[str]:

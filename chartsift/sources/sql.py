@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -11,6 +13,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_NAMING_VIEWS = threading.Lock()
+
+
+@contextmanager
+def _as_view(spark: SparkSession, name: str, table: DataFrame) -> Iterator[None]:
+    """Lend a name to a table, and leave the session's own views as they were."""
+    taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    earlier = spark.table(name) if taken else None
+    spark.catalog.dropTempView(name)
+    table.createTempView(name)
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if earlier is not None:
+            earlier.createTempView(name)
+
 
 def run_sql_file(
     spark: SparkSession,
@@ -22,11 +41,13 @@ def run_sql_file(
     """Run the Spark SQL statement in a file that is shipped with the job.
 
     ``:name`` is bound to ``parameters[name]`` as a value and never pasted into the text.
-    Tables of the session's catalog can be named as usual. If ``tables`` is given, ``{name}``
-    stands for ``tables[name]`` and any other brace must be doubled.
+    The statement can name the given ``tables`` as well as those of the session's catalog.
     """
     statement = (Path(file) if isinstance(file, str) else file).read_text(encoding=encoding)
-    return spark.sql(statement, args=dict(parameters or {}), **(tables or {}))
+    with _NAMING_VIEWS, ExitStack() as views:
+        for name, table in (tables or {}).items():
+            views.enter_context(_as_view(spark, name, table))
+        return spark.sql(statement, args=dict(parameters or {}))
 
 
 @dataclass(frozen=True)

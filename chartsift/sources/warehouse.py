@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartsift.operators.dictionary import Dictionary
 from chartsift.operators.projection import Patterns, prune_schema
-from chartsift.operators.shaping import is_small_scan, spread
+from chartsift.operators.shaping import is_small_scan
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
 
@@ -22,6 +21,7 @@ BILLING = "billing_rows"
 COHORTS = "cohort_patients"
 REQUESTS = "requested_docs"
 FILES = "report_files"
+WORKBOOKS = "workbook_files"
 DICTIONARY = "keyword_codes"
 RULES = "keyword_rules"
 SYNONYMS = "term_synonyms"
@@ -87,13 +87,12 @@ class Warehouse:
     def publish(self, documents: DataFrame, snapshot: str = CURRENT) -> None:
         """Store a document collection as a snapshot, replacing that snapshot and no other.
 
-        Each file is ordered by source and date, so that scans for stays, notes or a period skip
-        most of its row groups.
+        Each file holds one range of sources and dates, so that scans for stays, notes or a period
+        skip most files.
         """
         require_columns(documents, ["store_id", "source", "dateDebut"], "the documents")
         path = self._path(DOCUMENTS, snapshot)
-        target = filesystem.absolute_path(self.spark, path) + "/"
-        if any(f"{unquote(urlparse(uri).path)}/".startswith(target) for uri in documents.inputFiles()):
+        if filesystem.reads_from(documents, path):
             raise ValueError(f"the snapshot {snapshot!r} cannot be replaced by documents that are read from it")
-        ordered = spread(documents, "store_id").sortWithinPartitions("source", "dateDebut")
-        ordered.write.mode("overwrite").parquet(path)
+        order = ("source", "dateDebut", "store_id")
+        documents.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)

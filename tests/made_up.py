@@ -1,9 +1,12 @@
 """Builders of test input. Every patient, note, code and corrupt payload here is made up for the tests."""
 
+import io
 import json
 import random
+import zipfile
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,6 +46,7 @@ SCHEMAS = {
     "cohort_patients": pa.schema({"ipp": _TEXT, "cohort": _TEXT}),
     "requested_docs": pa.schema({"id": _TEXT}),
     "report_files": pa.schema({"file_path": _TEXT, "charset": _TEXT, "content": pa.binary()}),
+    "workbook_files": pa.schema({"file_path": _TEXT, "content": pa.binary()}),
     "keyword_codes": pa.schema({"keyword": _TEXT, "codes": _TEXT}),
     "keyword_rules": pa.schema(
         {
@@ -107,6 +111,40 @@ def change(seq, store_id, document=None, op="index", minutes=0):
     return seq, store_id, op, datetime(2024, 4, 1, tzinfo=UTC) + timedelta(minutes=minutes), payload
 
 
+def workbook(sheets, inline=False):
+    """The bytes of a workbook with these rows per sheet name. A pair stands for a cell's type and raw content."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    related = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    shared = []
+
+    def cell(address, value):
+        if isinstance(value, str):
+            runs = f"<r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r>"
+            shared.append(f"<si>{runs}</si>")
+            value = ("inlineStr", f"<is>{runs}</is>") if inline else ("s", f"<v>{len(shared) - 1}</v>")
+        kind, content = value if isinstance(value, tuple) else ("n", f"<v>{value}</v>")
+        return "" if value is None else f'<c r="{address}" t="{kind}">{content}</c>'
+
+    with zipfile.ZipFile(stored := io.BytesIO(), "w") as book:
+        for name, rows in sheets.items():
+            cells = [[cell(f"{at}{n}", one) for at, one in zip([*"ABC", "AA"], row)] for n, row in enumerate(rows, 1)]
+            data = "".join(f'<row r="{n}">{"".join(row)}</row>' for n, row in enumerate(cells, 1) if row)
+            book.writestr(f"xl/worksheets/{name}.xml", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
+        listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
+        links = [f'<Relationship Id="{name}" Target="{"/xl/" * inline}worksheets/{name}.xml"/>' for name in sheets]
+        book.writestr("xl/workbook.xml", f"<workbook {main} {related}><sheets>{listed}</sheets></workbook>")
+        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{''.join(links)}</Relationships>")
+        if not inline:
+            book.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(shared)}</sst>")
+    return stored.getvalue()
+
+
+def write_tree(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def write_warehouse(folder, **tables):
     """Write the given tables, and the others empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -98,13 +98,21 @@ def test_the_three_modes_of_the_text_export(spark, warehouse, tmp_path):
         export("create")
     assert export("append") == lines + lines
     assert export("overwrite") == lines
+    assert {file.parent.name for file in (tmp_path / "deep" / "down" / "notes").rglob("*.txt")} == {"2023", "2024"}
     with pytest.raises(ValueError):
         export("ignore")
 
 
+def test_undated_notes_are_exported_to_a_folder_of_that_name(spark, tmp_path):
+    folder = made_up.write_warehouse(tmp_path, clinical_docs=made_up.numbered([note("1", "2023-02-30", texte="é")]))
+    extracts.export_note_texts(spark, folder, tmp_path, "append")
+    assert [file.read_text() for file in (tmp_path / "notes" / "undated").glob("*.txt")] == ["1\té\n"]
+
+
 def test_only_one_complete_json_object_is_readable(spark):
     unreadable = [
-        '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '[{"id":"a"}]', '{"id":"a"'
+        '{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"}]', '[{"id":"a"}]', '{"id":"a"',
+        '{"id":"a"},{"id":"end of payload"}] junk',
     ]
     unreadable += ["{'id':'a'}", '{"id":"a","x":NaN}', '{"id":"a","phrases":[{}', "null", "3", '"a"', "", None]
     statuses = {

@@ -8,8 +8,20 @@ from chartsift import check_folders, check_tables
 from chartsift.operators.table_diff import diff_rows
 from chartsift.plans.reconcile import deliveries
 from chartsift.plans.stays import exchange
-from tests import naive
-from tests.helpers import bag, read_rows
+from chartsift.sources.trees import BOOKKEEPING
+from tests import made_up, naive
+from tests.helpers import bag, read_rows, values
+
+# The kinds of difference between workbooks, gravest first, and the status that each gives.
+WORKBOOK_STATUSES = {
+    "missing_file": "missing",
+    "unreadable": "unreadable",
+    "missing_sheet": "missing_sheet",
+    "expected_column": "columns_differ",
+    "actual_column": "columns_differ",
+    "row_count": "values_differ",
+    "cell": "values_differ",
+}
 
 
 def texts_in(folder):
@@ -25,6 +37,19 @@ def readable_pairs(folder, tables):
             yield path, expected, actual
 
 
+def workbook_differences(folder):
+    files = {file["file_path"]: file["content"] for file in read_rows(folder, "workbook_files")}
+    paths = [path.removeprefix("expected/") for path in files if path.startswith("expected/")]
+    found = {path: naive.workbook_differences(files[f"expected/{path}"], files.get(f"actual/{path}")) for path in paths}
+    return {path: [(path, *row, *[None] * (8 - len(row))) for row in rows] for path, rows in found.items()}
+
+
+def test_workbook_differences(spark, sample_dir):
+    expected = [row for rows in workbook_differences(sample_dir).values() for row in rows]
+    assert {row[1] for row in expected} == set(WORKBOOK_STATUSES)
+    assert bag(deliveries.compare_workbooks(spark, sample_dir)) == bag(expected)
+
+
 def test_texts_are_decoded_by_their_charset(spark, data_dir):
     expected = [
         (path, text is not None, text, None if text is None else len(text)) for path, text in texts_in(data_dir).items()
@@ -40,10 +65,12 @@ def test_file_statuses(spark, data_dir):
         statuses[path] = "same" if expected == actual else "text_differs"
     for path, *sides in readable_pairs(data_dir, tables=True):
         (old_names, old_rows), (new_names, new_rows) = map(naive.parse_table, sides)
-        statuses[
-            path
-        ] = "columns_differ" if old_names != new_names else "same" if old_rows == new_rows else "values_differ"
+        by_rows = "same" if old_rows == new_rows else "values_differ"
+        statuses[path] = "columns_differ" if old_names != new_names else by_rows
     assert len(set(statuses.values())) == 6
+    for path, differences in workbook_differences(data_dir).items():
+        kinds = {difference[1] for difference in differences}
+        statuses[path] = next((status for kind, status in WORKBOOK_STATUSES.items() if kind in kinds), "same")
     assert bag(deliveries.compare_folders(spark, data_dir)) == bag(statuses.items())
 
 
@@ -109,6 +136,31 @@ def test_real_folders_pass_only_within_the_text_threshold(spark, tmp_path):
     assert check_folders(spark, *trees, text_threshold=10).passed
 
 
+def test_names_that_spark_would_hide_are_checked_too(spark, tmp_path):
+    hidden = {"_annexe.txt": b"a", "_2023/b.csv": b"x\n1", ".notes.txt": b"", "_SUCCESS": b"", ".a.txt.crc": b"0"}
+    made_up.write_tree(tmp_path / "expected", {"a.txt": b"same", **hidden})
+    made_up.write_tree(tmp_path / "actual", {"a.txt": b"same", "_annexe.txt": b"b"})
+    checked = check_folders(spark, str(tmp_path / "expected"), str(tmp_path / "actual"), ignore=BOOKKEEPING)
+    expected = {"a.txt": "same", "_annexe.txt": "text_differs", "_2023/b.csv": "missing", ".notes.txt": "missing"}
+    assert not checked.passed and dict(checked.rows.collect()) == expected
+
+
+def test_real_trees_get_the_statuses_of_stored_ones(spark, messy_dir, tmp_path):
+    files = [{**file, "charset": None} for file in read_rows(messy_dir, "report_files")]
+    made_up.write_tree(tmp_path, {file["file_path"]: file["content"] for file in files})
+    stored = deliveries.compare_folders(spark, made_up.write_warehouse(tmp_path / "data", report_files=files))
+    assert bag(check_folders(spark, str(tmp_path / "expected"), str(tmp_path / "actual")).rows) == bag(stored)
+    assert len(set(values(stored, "status"))) == 6
+
+
+def test_equal_texts_are_settled_by_their_digests_and_never_paired(spark):
+    contents = {"expected/a": b"x\r\n", "actual/a": b"x\n", "expected/b": b"x", "actual/b": b"y"}
+    files = made_up.table(spark, "report_files", [(path, None, content) for path, content in contents.items()])
+    sifted, undecided = deliveries.Delivery.stored(files).sift()
+    assert dict(sifted.select("path", "status").collect()) == {"a": "same", "b": None}
+    assert [values(tree.entries, "path") for tree in undecided] == [["b"], ["b"]]
+
+
 def test_any_two_tables_compare_by_any_keys(spark):
     shared = "a int, `b.c` string, tags map<string,int>, box struct<x:int>"
     left = spark.createDataFrame(

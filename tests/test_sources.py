@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartsift import DatabaseQuery, runtime
-from chartsift.plans.stays.billing import stay_groups
+from chartsift.plans.stays.billing import sql_file_extract, stay_groups
 from chartsift.sources import files
 from chartsift.sources.keyed_table import KeyedTable
 from chartsift.sources.sql import run_sql_file
-from tests.helpers import assert_matches_sql, bag, session_settings
+from chartsift.sources.trees import BOOKKEEPING, read_text_tree
+from tests.helpers import assert_matches_sql, bag, session_settings, values
+from tests.made_up import write_tree, write_warehouse
 
 
 def test_delimited_files_give_back_every_awkward_value(spark, tmp_path):
@@ -41,21 +43,28 @@ def test_a_dictionary_file_may_use_semicolons_latin_1_and_crlf(spark, tmp_path):
 def test_a_tree_is_read_with_subfolders_odd_names_and_empty_files(spark, tmp_path):
     root = tmp_path / "tree [1]"
     contents = {"a.txt": b"\xe9\r\nb\r", "sub dir/k=v/é+1 %20.txt": b"x", "sub dir/empty+é.txt": b"", "_SUCCESS": b""}
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
+    write_tree(root, contents)
     others = [("sub dir/k=v/é+1 %20.txt", True, "x", 1), ("sub dir/empty+é.txt", True, "", 0)]
-    assert bag(files.read_text_tree(spark, str(root), "iso-8859-1")) == bag([("a.txt", True, "é\nb\n", 4), *others])
-    assert bag(files.read_text_tree(spark, f"{root}/")) == bag([("a.txt", False, None, None), *others])
+    everything = [("a.txt", True, "é\nb\n", 4), ("_SUCCESS", True, "", 0), *others]
+    assert bag(read_text_tree(spark, str(root), "iso-8859-1")) == bag(everything)
+    assert bag(read_text_tree(spark, f"{root}/", ignore=BOOKKEEPING)) == bag([("a.txt", False, None, None), *others])
 
 
 def test_sql_parameters_are_bound_as_values(spark, tmp_path):
-    (tmp_path / "q.sql").write_text("SELECT id, :label AS label FROM {numbers} WHERE id >= :least;")
+    (tmp_path / "q.sql").write_text("SELECT id, :label AS label FROM numbers WHERE id >= :least;")
     parameters = {"least": 2, "label": "x' OR 1=1 --"}
     found = run_sql_file(spark, str(tmp_path / "q.sql"), parameters, {"numbers": spark.range(3)})
     assert found.collect() == [(2, "x' OR 1=1 --")]
 
 
+def test_a_sites_own_statement_names_its_table_plainly_and_may_hold_braces(spark, tmp_path):
+    folder = write_warehouse(tmp_path, billing_rows=[("1", "05C101"), ("2", "05M101")])
+    (tmp_path / "own.sql").write_text("SELECT code_visite FROM billing_rows WHERE ghm_code RLIKE '^[0-9]{2}C'")
+    spark.range(7).createTempView("billing_rows")
+    assert values(sql_file_extract(spark, folder, file=str(tmp_path / "own.sql")), "code_visite") == ["1"]
+    assert spark.table("billing_rows").count() == 7 and spark.catalog.dropTempView("billing_rows")
+
+
 def test_billing_rows_can_come_from_a_database(spark, messy_dir):
     # Derby runs embedded in this process's memory; the user and password are made up for the test.
     url, login = "jdbc:derby:memory:billing;create=true", {"user": "app", "password": "made-up"}

@@ -1,51 +1,70 @@
 """Workbooks as dictionaries and in compared trees. The workbooks are made up, part by part, for the tests."""
 
-import zipfile
-from xml.sax.saxutils import escape
-
 import pytest
 
-from chartsift import check_folders
+from chartsift import check_folders, check_workbooks
+from chartsift.plans.reconcile import deliveries
 from chartsift.sources.files import read_dictionary
-from tests.helpers import bag
-
-MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-
-
-def write_workbook(path, sheets, inline=False):
-    shared = []
-
-    def cell(address, value):
-        if not isinstance(value, str):
-            return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
-        runs = f"<r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r>"
-        shared.append(f"<si>{runs}</si>")
-        content = f't="inlineStr"><is>{runs}</is>' if inline else f't="s"><v>{len(shared) - 1}</v>'
-        return f'<c r="{address}" {content}</c>'
-
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with zipfile.ZipFile(path, "w") as book:
-        for name, rows in sheets.items():
-            lines = [
-                "".join(cell(f"{at}{n}", value) for at, value in zip("ABCD", row)) for n, row in enumerate(rows, 1)
-            ]
-            data = "".join(f"<row>{line}</row>" for line in lines)
-            book.writestr(f"xl/worksheets/{name}.xml", f"<worksheet {MAIN}><sheetData>{data}</sheetData></worksheet>")
-        listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-        links = "".join(
-            f'<Relationship Id="{name}" Target="{"/xl/" * inline}worksheets/{name}.xml"/>' for name in sheets
-        )
-        book.writestr("xl/workbook.xml", f"<workbook {MAIN} {LINKS}><sheets>{listed}</sheets></workbook>")
-        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        if not inline:
-            book.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{''.join(shared)}</sst>")
+from tests.helpers import bag, values
+from tests.made_up import workbook, write_tree, write_warehouse
+
+TABLE = [["a", "b"], ["x", 1]]
+
+# Per path, the expected file, the delivered one and the status.
+BOOKS = {
+    "stored_otherwise.xlsx": (
+        workbook({"s": [["a", "b", None, "c"], ["3 & é", 3, None, 1], [], ["", ("e", "<v>#N/A</v>"), None, "z"]]}),
+        workbook(
+            {
+                "extra": TABLE,
+                "s": [["c", "a", "b"], [("b", "<v>1</v>"), "3 & é", ("n", "<f>1+2</f><v>3.0</v>")], [""],
+                      [("str", "<f>A1</f><v>z</v>")], ["", ("n", "")]],
+            },
+            inline=True,
+        ),
+        "same",
+    ),
+    "_cells.xlsx": (
+        workbook({"s": [*TABLE, ["y", 2]]}),
+        workbook({"s": [["a", "b"], ["x ", "1"], ["y", 2], [], [None, 5]]}),
+        "values_differ",
+    ),
+    "columns.xlsx": (workbook({"s": TABLE}), workbook({"s": [["a", "B"], ["x", 2]]}), "columns_differ"),
+    "sheets.xlsx": (workbook({"s": TABLE, "empty": [], "t": []}), workbook({"S": TABLE, "t": []}), "missing_sheet"),
+    "cut.xlsx": (workbook({"s": TABLE}), workbook({"s": TABLE})[:-30], "unreadable"),
+    "empty.xlsx": (b"", b"", "unreadable"),
+    "sub/lost.xlsx": (b"no workbook", None, "missing"),
+}
+FILES = {
+    f"{tree}/{path}": content
+    for path, (*sides, _) in BOOKS.items()
+    for tree, content in zip(("expected", "actual"), sides)
+    if content is not None
+}
+DIFFERENCES = [
+    ("_cells.xlsx", "cell", "s", 1, "a", "x", "x "),
+    ("_cells.xlsx", "cell", "s", 1, "b", None, "1", 1.0),
+    ("_cells.xlsx", "cell", "s", 4, "b", None, None, None, 5.0),
+    ("_cells.xlsx", "row_count", "s"),
+    ("columns.xlsx", "expected_column", "s", None, "b"),
+    ("columns.xlsx", "actual_column", "s", None, "B"),
+    ("sheets.xlsx", "missing_sheet", "s"),
+    ("sheets.xlsx", "missing_sheet", "empty"),
+    ("cut.xlsx", "unreadable"),
+    ("empty.xlsx", "unreadable"),
+    ("sub/lost.xlsx", "missing_file"),
+]
+
+
+def assert_as_worked_out(differences, statuses):
+    assert bag(differences) == bag((*row, *[None] * (9 - len(row))) for row in DIFFERENCES)
+    assert bag(statuses) == bag((path, status) for path, (*_, status) in BOOKS.items())
 
 
 @pytest.mark.parametrize("inline", [False, True])
 def test_the_first_sheet_is_the_dictionary(spark, tmp_path, inline):
     rows = [["keyword", None, "codes", "level"], ['"a & é"\nb', "x", "D50,D75", 2], [], [None, None, 731]]
-    write_workbook(tmp_path / "mots.xlsx", {"z": rows, "a": [["other"]]}, inline)
+    (tmp_path / "mots.xlsx").write_bytes(workbook({"z": rows, "a": [["other"]]}, inline))
     dictionary = read_dictionary(spark, str(tmp_path / "mots.xlsx"))
     assert (dictionary.name, dictionary.table.columns) == ("mots", ["keyword", "codes", "level"])
     assert bag(dictionary.table) == bag([('"a & é"\nb', "D50,D75", "2"), (None, "731", None)])
@@ -57,15 +76,20 @@ def test_a_file_that_is_no_workbook_is_refused(spark, tmp_path):
         read_dictionary(spark, str(tmp_path / "mots.xlsx"))
 
 
-def test_workbooks_are_compared_sheet_by_sheet(spark, tmp_path):
-    table = [["a", "b"], ["x", 1]]
-    write_workbook(tmp_path / "expected/r.xlsx", {"kept": table, "changed": table, "lost": table})
-    write_workbook(tmp_path / "actual/r.xlsx", {"changed": [["a", "b"], ["x", 2]], "kept": table, "new": table}, True)
-    for tree in ("expected", "actual"):
-        (tmp_path / tree / "broken.xlsx").write_text("no zip")
-    assert dict(check_folders(spark, str(tmp_path / "expected"), str(tmp_path / "actual")).rows.collect()) == {
-        "r.xlsx/kept.csv": "same",
-        "r.xlsx/changed.csv": "values_differ",
-        "r.xlsx/lost.csv": "missing",
-        "broken.xlsx": "unreadable",
-    }
+def test_stored_workbooks_are_compared_sheet_by_sheet(spark, tmp_path):
+    folder = write_warehouse(tmp_path, workbook_files=FILES.items())
+    assert_as_worked_out(deliveries.compare_workbooks(spark, folder), deliveries.compare_folders(spark, folder))
+
+
+def test_real_workbooks_are_compared_alike(spark, tmp_path):
+    write_tree(tmp_path, FILES)
+    trees = str(tmp_path / "expected"), str(tmp_path / "actual")
+    checked = check_workbooks(spark, *trees)
+    assert_as_worked_out(checked.rows, check_folders(spark, *trees).rows)
+    assert not checked.passed and check_workbooks(spark, *trees, ignore=["?[!t]*"]).passed
+
+
+def test_a_report_wins_over_a_workbook_of_the_same_path(spark, tmp_path):
+    books = [(f"{tree}/a.xlsx", workbook({"s": TABLE})) for tree in ("expected", "actual")]
+    folder = write_warehouse(tmp_path, workbook_files=books, report_files=[("actual/a.xlsx", None, b"text")])
+    assert values(deliveries.compare_folders(spark, folder), "status") == ["unreadable"]
