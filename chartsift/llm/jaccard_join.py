@@ -74,12 +74,13 @@ def _sketch_all(batches: Iterable[pa.RecordBatch], similarity: Similarity, slice
 
 
 def _count_shared(parcels: pa.Table) -> pa.Table:
+    """A tally of 1 for each holder of a slice's shared keys. In a large corpus, few hold two of one slice."""
     keys, holders = (pc.list_flatten(parcels[name]).to_numpy() for name in ("keys", "holders"))
     order = np.argsort(keys)
     opens = changes(keys[order])
     alone = opens & np.roll(opens, -1) & (keys[order] != _SHARED_KEY)
-    rows, shared = np.unique(holders[order[~alone]], return_counts=True)
-    counted = pa.table([rows, pa.nulls(len(rows), pa.int64()), shared], schema=_TALLY)
+    rows = holders[order[~alone]]
+    counted = pa.table([rows, pa.nulls(len(rows), pa.int64()), np.ones_like(rows)], schema=_TALLY)
     return pa.concat_tables([counted, parcels.select(_TALLY.names).drop_null()]).combine_chunks()
 
 
