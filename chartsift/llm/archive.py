@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.llm.frames import releasing_shuffles, set_aside, stage
+from chartsift.llm.frames import lean_settings, set_aside, stage
 from chartsift.llm.warc import RECORD_PARTS, header_block, header_field
 from chartsift.operators.joins import fits_broadcast, join_lookup, with_group_totals
 from chartsift.operators.shaping import compute_once
@@ -95,7 +95,7 @@ class Archive:
     def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Payloads are merged by their bytes and checked before any header can refer to them."""
         distinct = payloads.select("payload").distinct().select(payload_digest("payload").alias("digest"), "payload")
-        with releasing_shuffles(self.spark):
+        with lean_settings(self.spark):
             distinct.write.parquet(f"{self.folder}/payloads", compression="zstd")
             if clash := self.table("payloads").groupBy("digest").count().where("count > 1").first():
                 raise ValueError(f"different payloads have the digest {clash.digest}")

@@ -14,7 +14,12 @@ from chartsift.runtime import output_folder
 from chartsift.schemas import require_columns
 from chartsift.sources.filesystem import literal
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAN_SETTINGS = {
+    # Free a write's shuffle files when it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times outside the heap, and Spark's default suits narrow rows, not texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def set_aside(table: DataFrame, **inputs: str) -> DataFrame:
@@ -47,22 +52,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, for the length of a write, those of ``LEAN_SETTINGS`` that the session does not make itself."""
+    unset = [key for key in LEAN_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, LEAN_SETTINGS[key])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def stage(table: DataFrame, name: str) -> DataFrame:
     """Write a step's result to shared storage and continue from there, without its lineage."""
     spark = table.sparkSession
     path = output_folder(spark, name)
-    with releasing_shuffles(spark):
+    with lean_settings(spark):
         table.write.parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(literal(path))
 

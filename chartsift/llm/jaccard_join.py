@@ -16,7 +16,6 @@ A comparison looks at the Hamming distance of the bit sketches and then at the s
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 
@@ -39,8 +38,9 @@ _SLICE_BYTES = 2**23
 # Stands for any key that its own batch has already shown to be shared.
 _SHARED_KEY = -1
 
+_KEY_COLUMNS = ("row_key", "key", "band", "tolerance")
 _TALLY = pa.schema({"row_key": pa.int64(), "n_shingles": pa.int64(), "surplus": pa.int64()})
-_PARCEL = pa.schema([("slice", pa.int64()), ("keys", pa.list_(pa.int64())), ("holders", pa.list_(pa.int64())), *_TALLY])
+_PARCEL = pa.schema([("slice", pa.int32()), ("keys", pa.list_(pa.int64())), ("holders", pa.list_(pa.int64())), *_TALLY])
 
 
 def _parcels(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -57,7 +57,7 @@ def _pack_keys(keys: np.ndarray, holders: np.ndarray, slices: int) -> pa.RecordB
     dealt = np.argsort(targets.astype(np.min_scalar_type(slices)), kind="stable")
     first, _ = runs(targets[dealt])
     lists = {"keys": as_lists(keys[dealt], first), "holders": as_lists(holders[dealt], first)}
-    return _parcels(slice=targets[dealt[first]].astype(np.int64), **lists)
+    return _parcels(slice=targets[dealt[first]].astype(np.int32), **lists)
 
 
 def _sketch_all(batches: Iterable[pa.RecordBatch], similarity: Similarity, slices: int) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def _sketch_all(batches: Iterable[pa.RecordBatch], similarity: Similarity, slice
         first, after = runs(blocks.owners, blocks.bands)
         needed = sets.sizes + 1
         np.minimum.at(needed, blocks.owners[first], np.maximum(after - first - blocks.tolerances[first], 1))
-        anywhere = (mix(rows.view(np.uint64)) % slices).astype(np.int64)
+        anywhere = (mix(rows.view(np.uint64)) % slices).astype(np.int32)
         yield _parcels(slice=anywhere, row_key=rows, n_shingles=sets.sizes, surplus=-needed)
         yield _pack_keys(blocks.keys, rows[blocks.owners], slices)
 
@@ -88,9 +88,10 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``n_shingles``, and whether it is a ``suspect`` that shares enough blocks to link."""
     partitions = shuffle_partitions(texts.sparkSession)
     size = texts.selectExpr("zeroifnull(sum(length(content)))").first()[0]
-    slices = max(2 * partitions, math.ceil(size / _SLICE_BYTES))
+    slices = partitions * (size // (partitions * _SLICE_BYTES) + 1)
     parcels = texts.mapInArrow(partial(_sketch_all, similarity=similarity, slices=slices), from_arrow_schema(_PARCEL))
-    tallies = parcels.groupBy("slice").applyInArrow(_count_shared, from_arrow_schema(_TALLY))
+    dealt = parcels.repartitionById(partitions, "slice")
+    tallies = dealt.groupBy("slice").applyInArrow(_count_shared, from_arrow_schema(_TALLY))
     return tallies.groupBy("row_key").agg(F.expr("max(n_shingles) n_shingles"), F.expr("sum(surplus) >= 0 AS suspect"))
 
 
@@ -100,9 +101,6 @@ def _list_keys(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Ite
         yield pa.record_batch([batch["row_key"].take(owners), keys, bands, tolerances], list(_KEY_COLUMNS))
 
 
-_KEY_COLUMNS = ("row_key", "key", "band", "tolerance")
-
-
 def _buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's rarest keys that another has too, and its ``oddity``, which is low if its keys are common."""
     schema = ", ".join(f"{name} long" for name in _KEY_COLUMNS)
@@ -206,7 +204,7 @@ def group_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     *,
-    tile_bytes: int = 2**21,
+    tile_bytes: int = 2**19,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:

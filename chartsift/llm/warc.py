@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartsift.llm.frames import releasing_shuffles
+from chartsift.llm.frames import lean_settings
 from chartsift.sources.filesystem import literal
 
 RECORD_PARTS = ("warc_header", "http_header", "payload")
@@ -52,7 +52,7 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip", records
         raise ValueError(f"the compression must be gzip or none, not {compression!r}")
     whole = F.concat(*[F.coalesce(part, F.lit(b"")) for part in RECORD_PARTS]).cast("string")
     writer = records.select(whole).write.option("maxRecordsPerFile", records_per_file)
-    with releasing_shuffles(records.sparkSession):
+    with lean_settings(records.sparkSession):
         writer.text(path, compression=compression, lineSep=2 * _CRLF)
 
 
