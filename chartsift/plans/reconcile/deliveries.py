@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartsift.operators import file_diff
 from chartsift.operators.file_diff import is_table, is_workbook
-from chartsift.operators.joins import broadcast_if_small
+from chartsift.operators.joins import broadcast_if_small, fits_broadcast
 from chartsift.operators.sheet_diff import sheet_differences, sheet_statuses, stack
 from chartsift.plans.reconcile.verdict import Comparison, conclude
 from chartsift.runtime import checkpoint, output_folder
@@ -48,7 +48,9 @@ class Delivery:
     def sift(self, digests: Callable[[FileTree], DataFrame] = FileTree.text_digests) -> tuple[DataFrame, Delivery]:
         """The rows of ``file_diff.compare_digests``, and the files that they leave undecided."""
         sifted = checkpoint(file_diff.compare_digests(*map(digests, self)))
-        return sifted, Delivery(*[tree.only(sifted.where("status IS NULL")) for tree in self])
+        undecided = sifted.where("status IS NULL").select("path")
+        small = fits_broadcast(undecided)
+        return sifted, Delivery(*[tree.only(undecided, small) for tree in self])
 
     def text_pairs(self) -> DataFrame:
         return file_diff.pair_texts(*map(FileTree.texts, self))

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from chartsift.sources.filesystem import literal
+from chartsift.sources.filesystem import literal, remove_at_exit
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -68,14 +68,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def write_and_reread(table: DataFrame) -> DataFrame:
-    """``checkpoint`` for loops with joins, through a written table.
+def write_and_reread(table: DataFrame, name: str = "pass") -> DataFrame:
+    """``checkpoint`` for loops with joins, through a written table that lasts as long as the application.
 
     A checkpoint keeps the plan's size estimate, which each join multiplies. After a dozen passes
     that number has millions of digits and planning stalls; a written table has its real size.
     """
-    path = output_folder(table.sparkSession, "pass")
-    table.write.parquet(path)
+    path = output_folder(table.sparkSession, name)
+    table.write.parquet(path, compression="zstd")
+    remove_at_exit(table.sparkSession, path)
     return table.sparkSession.read.schema(table.schema).parquet(literal(path))
 
 

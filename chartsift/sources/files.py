@@ -130,6 +130,7 @@ def write_lines(table: DataFrame, path: str, mode: str = "overwrite", folder_by:
     # Spark would call the folders "column=value". The rows are computed once and dealt out from there.
     spark, dealt = table.sparkSession, output_folder(table.sparkSession, "lines")
     table.write.partitionBy(folder_by).parquet(dealt)
+    filesystem.remove_at_exit(spark, dealt)
     parts = {part.rpartition("=")[2]: part for part in filesystem.matching_paths(spark, dealt, "*=*")}
     if unfit := [name for name in parts if not re.fullmatch(r"[^\W_][\w-]*", name)]:
         raise ValueError(f"{unfit[0]!r} cannot name a folder: use letters, digits, - and _")

@@ -1,4 +1,4 @@
-"""Read-only questions about paths, asked of whatever file system Spark itself would use."""
+"""Questions about paths, asked of whatever file system Spark itself would use."""
 
 from __future__ import annotations
 
@@ -53,6 +53,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(located).getLen()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run wrote removed when the application ends."""
+    system, located = _locate(spark, path)
+    system.deleteOnExit(located)
+
+
 def literal(path: str) -> str:
     """A pattern that matches just this path, even if it has brackets or stars in it."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.functions.text import decode_text
-from chartsift.operators.documents import keep_listed
+from chartsift.operators.joins import join_lookup
 from chartsift.operators.shaping import compute_once, fan_out, spread
 from chartsift.runtime import checkpoint
 from chartsift.sources import filesystem
@@ -57,7 +57,9 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*waiting)), schema=schema)
 
 
-def _for_each_entry(entries: DataFrame, rows_of: Callable[..., Iterable[tuple]], root: str | None, schema: pa.Schema):
+def _for_each_entry(
+    entries: DataFrame, rows_of: Callable[..., Iterable[tuple]], root: str | None, schema: pa.Schema
+) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(root) if root else (None, "")
         each = (entry for batch in batches for entry in batch.to_pylist())
@@ -131,8 +133,10 @@ class FileTree:
     def where(self, condition: Column) -> FileTree:
         return replace(self, entries=self.entries.where(condition))
 
-    def only(self, paths: DataFrame) -> FileTree:
-        return replace(self, entries=keep_listed(self.entries, "path", paths))
+    def only(self, paths: DataFrame, small: bool | None = None) -> FileTree:
+        """The files whose ``path`` is listed. Pass ``small`` if the list has been measured already."""
+        listed = join_lookup(self.entries, paths, "path", "left_semi", spread_by="path", small=small)
+        return replace(self, entries=listed)
 
     def scan(self, read: Reader, schema: pa.Schema) -> DataFrame:
         """The rows that ``read`` makes of each file, after its ``path``. They leave in batches of bounded size."""
