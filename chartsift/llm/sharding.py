@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsift.llm.frames import hand_back, has_unique_ids, numbers, set_aside, with_row_key
+from chartsift.operators.shaping import compute_once
 
 # A count of equal shards numbered from 0, or a weight per shard number.
 Shards = int | Mapping[int, float]
@@ -53,7 +54,7 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
     runs_per_shard = max(1, _RUNS // len(_weights(shards)))
     work = set_aside(records, id=key)
     work = work.withColumn("row_key", F.col("id")) if has_unique_ids(work) else with_row_key(work)
-    work = work.withColumns({"shard": shard_of(F.col("id"), shards), "draw": F.xxhash64("row_key")})
+    work = compute_once(work, shard=shard_of(F.col("id"), shards), draw=F.xxhash64("row_key"))
     work = work.withColumn("run", F.pmod("draw", F.lit(runs_per_shard)))
 
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
