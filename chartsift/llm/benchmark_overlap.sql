@@ -10,7 +10,7 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 13) AS n FROM worded WHERE side = 'item' AND len(words) > 0
 ), windows AS (
     SELECT side, doc_id, item, n, len(words) AS n_words, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest(list_transform(range(1, len(words) - n + 2), k -> array_to_string(words[k:k + n - 1], ' '))) AS content
+        unnest([array_to_string(words[k:k + n - 1], ' ') FOR k IN range(1, len(words) - n + 2)]) AS content
     FROM worded, lengths
 ), hits AS (
     SELECT found.doc_id, sought.item, unnest(range(found.start, found.start + found.n)) AS word

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from chartsift.operators.shaping import compute_once
-from chartsift.runtime import output_folder
+from chartsift.runtime import write_and_reread
 from chartsift.schemas import require_columns
-from chartsift.sources.filesystem import literal
 
 LEAN_SETTINGS = {
     # Free a write's shuffle files when it ends, rather than at some later garbage collection.
@@ -66,11 +65,8 @@ def lean_settings(spark: SparkSession) -> Iterator[None]:
 
 def stage(table: DataFrame, name: str) -> DataFrame:
     """Write a step's result to shared storage and continue from there, without its lineage."""
-    spark = table.sparkSession
-    path = output_folder(spark, name)
-    with lean_settings(spark):
-        table.write.parquet(path, compression="zstd")
-    return spark.read.schema(table.schema).parquet(literal(path))
+    with lean_settings(table.sparkSession):
+        return write_and_reread(table, name)
 
 
 def has_unique_ids(work: DataFrame) -> bool:
@@ -91,10 +87,10 @@ def join_by_row(work: DataFrame, facts: DataFrame, how: str = "left") -> DataFra
 
 
 def bounded_sample(table: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of their content and stored in that order.
+    """At most ``most`` distinct rows, chosen by a hash of their content and stored in that order.
 
     The rows are thinned out where they lie, so the last step sees about twice the bound.
     """
     draw = F.pmod(F.xxhash64(*table.columns), F.lit(2**62))
     share = min(1.0, 2 * most / max(table.count(), 1))
-    return stage(table.where(draw < share * 2**62).orderBy(draw).limit(most), "sample")
+    return stage(table.where(draw < share * 2**62).distinct().orderBy(draw).limit(most), "sample")

@@ -165,7 +165,8 @@ def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
     """Seats at which every two members of a bucket meet, unless both belong to its main family.
 
     A document hosts once, at its fullest bucket, and a stray visits the homes of its bucket mates.
-    So a pair that shares hundreds of buckets is still compared at most twice.
+    So a pair that shares hundreds of buckets is still compared at most twice. A bucket's list of
+    homes is short: each is at least as full, so there are at most as many as the root of all rows.
     """
     members = join_by_row(buckets, attached).withColumn("family", F.coalesce("partner", "row_key"))
     census = (

@@ -21,6 +21,7 @@ from chartsift.llm.substring_dedup import remove_repeated_substrings
 from chartsift.llm.warc import read_warc, write_warc
 from chartsift.operators.shaping import spread
 from chartsift.runtime import output_folder
+from chartsift.sources.files import store
 from chartsift.sources.warehouse import Warehouse
 
 DOCUMENTS = "documents"
@@ -84,9 +85,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the quality ledger of all documents and judge each by the standard policy."""
-    path = f"{output_folder(spark, 'quality', output_dir)}/quality_ledger"
-    judged = quality.apply_policy(quality.write_ledger(read_texts(spark, data_dir), path))
+    """Store the documents' quality ``ledger`` and the ``ablation`` of the standard policy, and apply that policy."""
+    folder = output_folder(spark, "quality", output_dir)
+    judged = quality.apply_policy(quality.write_ledger(read_texts(spark, data_dir), f"{folder}/ledger"))
+    store(quality.ablate(judged), f"{folder}/ablation")
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (quality.MINIMAL.failures() != 0).alias("base_failed")
     return judged.select("doc_id", *base, base_failed, "kept", "failed_rules", "policy")

@@ -4,8 +4,9 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 4, sign(len(words))) + 1), k -> array_to_string(words[k:k + 4], ' '))) AS shingles
+    SELECT doc_id, list_distinct([
+        array_to_string(words[k:k + 4], ' ') FOR k IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
+    ]) AS shingles
     FROM worded
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

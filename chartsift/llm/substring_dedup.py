@@ -179,12 +179,17 @@ def _with_gaps(work: DataFrame, lone: DataFrame, length: int) -> DataFrame:
     return derive(join_by_row(work, lone), gaps=gaps).drop("start", "stop")
 
 
+def _on_bytes(expression: str) -> str:
+    """Let SQL slice ``bytes`` many times. Spark would copy the whole of the column ``content`` at each use."""
+    return f"transform(array(content), bytes -> {expression})[0]"
+
+
 def _stretches(work: DataFrame, length: int) -> DataFrame:
     """The bytes of the windows in ``gaps``, as rows of a bounded size."""
-    content = f"substring(content, k + 1, least(gap.stop - k, {_STRETCH_WINDOWS}) + {length - 1})"
+    content = f"substring(bytes, k + 1, least(gap.stop - k, {_STRETCH_WINDOWS}) + {length - 1})"
     starts = f"sequence(gap.start, gap.stop - 1, {_STRETCH_WINDOWS})"
     parts = f"transform({starts}, k -> struct(k AS start, {content} AS content))"
-    return work.selectExpr("row_key", f"inline(flatten(transform(gaps, gap -> {parts})))")
+    return work.selectExpr("row_key", f"inline(flatten({_on_bytes(f'transform(gaps, gap -> {parts})')}))")
 
 
 def _lone_by_anchor(work: DataFrame, length: int) -> DataFrame:
@@ -252,5 +257,5 @@ def remove_repeated_substrings(
     work = derive(_with_gaps(work, lone, min_bytes), removed=spans)
     between = """zip_with(
         concat(array(0), removed.end), concat(removed.start, array(length(content))),
-        (a, b) -> string(substring(content, a + 1, b - a)))"""
-    return hand_back(work, documents, "removed", kept=F.expr(f"binary(concat_ws('', {between}))"))
+        (a, b) -> string(substring(bytes, a + 1, b - a)))"""
+    return hand_back(work, documents, "removed", kept=F.expr(f"binary(concat_ws('', {_on_bytes(between)}))"))

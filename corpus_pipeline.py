@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.llm import jobs
 from chartsift.llm.decontamination import drop_contaminated
-from chartsift.llm.frames import stage
+from chartsift.llm.frames import lean_settings
 from chartsift.llm.jaccard_join import drop_near_duplicates
 from chartsift.llm.mixing import fit_mixture
 from chartsift.llm.quality import keep_passing
 from chartsift.llm.sharding import assign_shards
+from chartsift.runtime import output_folder
+from chartsift.sources.files import store
 from chartsift.sources.warehouse import Warehouse
 
 # Repeating documents would undo the deduplication, so the mixture is this share of the clean tokens.
@@ -56,9 +58,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored as Parquet and read by the next stage."""
-    docs = Warehouse(spark, sf_dir).table(jobs.DOCUMENTS)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each is stored as Parquet under its name and read by the next."""
+    docs, folder = Warehouse(spark, sf_dir).table(jobs.DOCUMENTS), output_folder(spark, "corpus", output_dir)
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        with lean_settings(spark):
+            docs = store(step(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
