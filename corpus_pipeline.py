@@ -6,6 +6,8 @@ the stage before it kept. Extra columns pass through, and an empty table stays e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsift.llm import jobs
@@ -15,7 +17,7 @@ from chartsift.llm.jaccard_join import drop_near_duplicates
 from chartsift.llm.mixing import fit_mixture
 from chartsift.llm.quality import keep_passing
 from chartsift.llm.sharding import assign_shards
-from chartsift.runtime import output_folder
+from chartsift.runtime import build_session, output_folder
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import Warehouse
 
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with lean_settings(spark):
             docs = store(step(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output-dir", required=True)
+    options = parser.parse_args()
+    print(f"{run(build_session(), options.data_dir, options.output_dir).count()} documents")
