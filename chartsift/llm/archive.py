@@ -125,7 +125,8 @@ class Archive:
 
         Among equal payloads of ``min_revisit_bytes`` or more, the smallest key is a response and
         the others are revisits of it. Null keys come last, and a repeated row revisits its twin.
-        A null html is an empty payload, and a null or empty address is ``about:blank``.
+        A null html is an empty payload, and a null or empty address is ``about:blank``. Other
+        columns are ignored, whatever their names, and no pages give an empty archive.
         """
         pages = set_aside(pages, id=key, url=url, html=html)
         pages = pages.selectExpr("id", "url", "binary(coalesce(html, '')) AS payload")

@@ -128,6 +128,7 @@ def find_contamination(
 
     Null and empty texts have no words, in documents and items alike. Items with the same id count
     as one, and a null id is the empty text. Texts of any length are scanned whole, each row alone.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
 
     An automaton takes about 70 bytes of memory per byte of windows. The windows are measured
     first, and beyond ``automaton_bytes`` they are split over several passes with the same result.

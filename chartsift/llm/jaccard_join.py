@@ -215,6 +215,7 @@ def group_near_duplicates(
     that links connect, directly or not. It is named by its smallest non-null key, and exactly one
     row with that key ``is_first``. Repeated rows are copies. A null or blank text has no shingles
     and is a group of its own. Texts of any length are compared whole.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
 
     The groups are exact. Links inside a group that is already connected are not looked for, so
     only documents that resemble many others without linking to their hub cost more than linear

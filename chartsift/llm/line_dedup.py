@@ -62,6 +62,7 @@ def remove_repeated_chunks(
 
     A null text stays null and has no chunks. An empty text is one chunk and stays. A text that
     loses every chunk becomes empty. Texts of any length are cut whole, in linear time.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     _check(window, mean_lines)
     work = with_row_key(set_aside(documents, id=key, text=text))

@@ -98,11 +98,12 @@ def fit_mixture(
 
     Descent starts from equal rates and ends when a step moves no total by ``tolerance`` of the
     budget. Targets out of reach are approached as closely as the bounds allow, which ``expected``
-    shows. The texts are read once; each step is one sum per domain over a narrow table, so no
-    source or domain is ever gathered in one place.
+    shows. Texts of any length are read whole, once; each step is one sum per domain over a narrow
+    table, so no source or domain is ever gathered in one place.
 
     Null and blank texts have no tokens and get rate 0. Equal texts get equal rates, and each row is
     drawn on its own. A domain of the model that has no weight gets the weight 0.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     shares = np.array([weights.get(domain, 0.0) for domain in model.classes], float)
     if set(weights) - set(model.classes) or shares.min() < 0 or not 0 < shares.sum() < math.inf:

@@ -86,6 +86,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, text: str = "text
     Positions count code points, and ends are exclusive. Certain spans are all listed, even if they
     overlap; one that the model chose is left out if it lies within another. Null and empty texts
     have none. Each row is searched alone and whole, in n log n time, and nothing is shuffled.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     work = _with_spans(set_aside(documents, text=text), model)
     kept = "filter(chosen, (s, k) -> NOT s.guessed OR s.end > coalesce(get(reach, k - 1), 0))"

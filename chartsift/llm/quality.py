@@ -103,6 +103,7 @@ def evaluate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text: st
     Words are separated by ASCII white space, and only lines with a word count. A null text is
     measured like an empty one: all zeros, and too short. Each row is judged alone, so copies get
     equal results and nothing is shuffled. The work for a text of n words grows as n log n.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) != len(bits) or not set(bits) <= set(range(63)):

@@ -47,6 +47,7 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
 
     Only the key decides, so null, empty and long texts are placed like any other. Records with
     the same key, null included, share a shard and get different slots, in no fixed order.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
 
     No task numbers a whole shard. A shard is cut into runs by a second hash, and a slot is the
     place in a run plus the sizes of the runs before it, which a scan of the keys alone gives.

@@ -238,6 +238,7 @@ def remove_repeated_substrings(
     A null text counts as empty. Texts shorter than ``min_bytes`` stay whole. Repeated rows are
     copies of each other and lose all. The arrays of a task depend on ``shard_bytes``, not on the
     length of a text or on how often a passage occurs.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     if not 1 <= min_bytes <= _STRETCH_WINDOWS or not 1 <= shard_bytes <= 2**20:
         raise ValueError(f"min_bytes must be from 1 to {_STRETCH_WINDOWS}, and shard_bytes from 1 to {2**20}")

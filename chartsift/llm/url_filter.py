@@ -77,6 +77,7 @@ def judge_urls(
     page is blocked if its probability is above ``threshold``. A null address, or one without
     ``://``, has an empty host and path and is left to the model. Each row is judged alone and whole,
     in time linear in its length; nothing is shuffled, so a hot host costs no more than any other.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     work = model.with_posteriors(_with_host_and_path(set_aside(pages, url=url)), _character_grams())
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))

@@ -1,5 +1,6 @@
 """The ready-made corpus jobs and the pipeline, on the sample data and on empty tables."""
 
+import hashlib
 import random
 import zlib
 from collections import Counter
@@ -12,8 +13,8 @@ from chartsift.llm import jobs
 from chartsift.llm.models import HashedClassifier, LinearScore
 from chartsift.llm.pii import SpanModel, find_personal_data
 from chartsift.llm.url_filter import ALLOW, BLOCK, judge_urls
-from tests.helpers import assert_matches_sql, read_rows, run_selected
-from tests.llm import corpus
+from tests.helpers import assert_matches_sql, bag, read_rows, run_selected
+from tests.llm import corpus, test_quality, test_substring_dedup
 
 JOBS = {
     job.__name__: job
@@ -44,6 +45,28 @@ def test_the_manifest_measures_every_text_and_grows_only_into_the_new_shard(samp
     assert {row["grown_shard"] for row in manifest if row["grown_shard"] != row["shard"]} == {jobs.SHARDS}
 
 
+@pytest.mark.parametrize("name", ["repeated_substrings"])
+def test_the_digests_of_what_stays_equal_brute_force(sample_results, sample_dir, name):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, jobs.DOCUMENTS)]
+    expected = [
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for (_, text), (doc_id, spans, kept) in zip(rows, test_substring_dedup.brute_force(rows, 200))
+    ]
+    assert bag(sample_results[name].result().to_pylist()) == bag(expected)
+
+
+@pytest.mark.parametrize("name", ["quality_verdicts"])
+def test_the_standard_policy_agrees_with_the_labels(sample_results, sample_dir, name):
+    verdicts = {row["doc_id"]: row for row in sample_results[name].result().to_pylist()}
+    for document in read_rows(sample_dir, jobs.DOCUMENTS):
+        measured = words, *_, repeated = test_quality.brute_force(document["text"])
+        base_failed = words < 20 or 100 * repeated > 30 * words
+        assert tuple(verdicts[document["doc_id"]].values())[1:7] == (*measured, base_failed)
+    for label in read_rows(sample_dir, jobs.LABELS):
+        verdict = verdicts[label["doc_id"]]
+        assert verdict["kept"] == (label["quality"] == 1 and not verdict["base_failed"])
+
+
 @pytest.mark.parametrize("name", ["run"])
 def test_the_pipeline_yields_clean_distinct_and_rebalanced_documents(sample_results, spark, sample_dir, name):
     kept = sample_results[name].result().to_pylist()
