@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chartsift.llm.frames import derive, hand_back, join_by_row, set_aside, stage, with_row_key
+from chartsift.llm.frames import bound_arrow_batches, derive, hand_back, join_by_row, set_aside, stage, with_row_key
 from chartsift.operators.shaping import compute_once
 from chartsift.schemas import quoted, require_columns
 
@@ -82,6 +82,7 @@ def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list
 def _scan(windows: DataFrame) -> Column:
     """A column with the words, hit words and items that a bounded set of windows gives for ``text``."""
     shared = windows.sparkSession.sparkContext.broadcast(_build_automaton(windows))
+    bound_arrow_batches(windows.sparkSession)
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([_scan_text(shared.value, text.as_py() or b"") for text in texts], _SCAN)

@@ -13,11 +13,13 @@ from chartsift.operators.shaping import compute_once
 from chartsift.runtime import write_and_reread
 from chartsift.schemas import require_columns
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 LEAN_SETTINGS = {
     # Free a write's shuffle files when it ends, rather than at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held several times outside the heap, and Spark's default suits narrow rows, not texts.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    _ARROW_BATCH_BYTES: str(4 * 2**20),
 }
 
 
@@ -63,6 +65,12 @@ def lean_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Leave the lean batch size in a session that sets none, for a plan that the caller will run later."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, LEAN_SETTINGS[_ARROW_BATCH_BYTES])
+
+
 def stage(table: DataFrame, name: str) -> DataFrame:
     """Write a step's result to shared storage and continue from there, without its lineage."""
     with lean_settings(table.sparkSession):
