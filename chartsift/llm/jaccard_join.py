@@ -37,6 +37,7 @@ _BATCH_BYTES = 2**20
 _SLICE_BYTES = 2**23
 # Stands for any key that its own batch has already shown to be shared.
 _SHARED_KEY = -1
+_COPIES_PER_TASK = 4096
 
 _KEY_COLUMNS = ("row_key", "key", "band", "tolerance")
 _TALLY = pa.schema({"row_key": pa.int64(), "n_shingles": pa.int64(), "surplus": pa.int64()})
@@ -137,13 +138,16 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_by
         for name, role in (("host_parts", "host"), ("guest_parts", "NOT host"))
     ]
     seats = with_group_totals(seats, "venue", *parts, spread_by="row_key").where("host_parts * guest_parts > 0")
-    seats = seats.withColumn("facing", F.expr("explode(sequence(0, IF(host, guest_parts, host_parts) - 1))"))
+    # A text goes to every part of the other side. It is copied in two steps, as a hub may face millions.
+    last = "IF(host, guest_parts, host_parts) - 1"
+    seats = seats.withColumn("lot", F.expr(f"explode(sequence(0, {last}, {_COPIES_PER_TASK}))"))
+    seated = join_by_row(texts.select("row_key", "content"), seats, "inner").repartition("row_key", "lot")
+    seated = seated.withColumn("facing", F.expr(f"explode(sequence(lot, least(lot + {_COPIES_PER_TASK - 1}, {last})))"))
     tile = {
         "host_part": F.expr("IF(host, pmod(hash(row_key), host_parts), facing)"),
         "guest_part": F.expr("IF(host, facing, pmod(hash(row_key), guest_parts))"),
     }
-    seats = seats.withColumns(tile).select("venue", *tile, "row_key", "family", "host")
-    seated = join_by_row(texts.select("row_key", "content"), seats, "inner")
+    seated = seated.withColumns(tile).select("venue", *tile, "row_key", "family", "host", "content")
 
     def compare(members: pa.Table) -> pa.Table:
         return _compare_tile(members, similarity)

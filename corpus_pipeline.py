@@ -17,6 +17,7 @@ from chartsift.llm.jaccard_join import drop_near_duplicates
 from chartsift.llm.mixing import fit_mixture
 from chartsift.llm.quality import keep_passing
 from chartsift.llm.sharding import assign_shards
+from chartsift.operators.shaping import spread
 from chartsift.runtime import build_session, output_folder
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import Warehouse
@@ -62,7 +63,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents. Each is stored as Parquet under its name and read by the next."""
-    docs, folder = Warehouse(spark, sf_dir).table(jobs.DOCUMENTS), output_folder(spark, "corpus", output_dir)
+    docs = spread(Warehouse(spark, sf_dir).table(jobs.DOCUMENTS), "doc_id")
+    folder = output_folder(spark, "corpus", output_dir)
     for name, step in STAGES:
         with lean_settings(spark):
             docs = store(step(spark, docs, sf_dir), f"{folder}/{name}")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartsift.llm import jaccard_join
 from chartsift.llm.jaccard_join import group_near_duplicates
 from chartsift.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tests.llm import corpus
@@ -60,7 +61,8 @@ def assert_equals_brute_force(spark, rows, similarity, **options):
     assert all(row["doc_id"] == row["component_id"] for row in firsts)
 
 
-def test_families_chains_and_shared_passages_over_many_tiles(spark):
+def test_families_chains_and_shared_passages_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_COPIES_PER_TASK", 2)
     draw = random.Random(3)
     base, passage, long, border = (corpus.prose(draw, words) for words in (120, 60, 40_000, 104))
     chain = [corpus.prose(draw, 130)]
