@@ -21,6 +21,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _BLOCK_BYTES = 2**16
 _POSITION_MASK = np.uint64(2**18 - 1)
 _MERGES_PER_PARTITION = 16
 
+_SHARD_ROWS = "merge long, windows binary, row_key array<long>, start array<long>, stop array<long>"
+
 
 def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of every substring of ``length`` bytes, built from those of half the length."""
@@ -128,14 +131,13 @@ def _search_shard(shard: pa.RecordBatch, length: int, merges: int) -> Iterator[p
     positions, pieces, lone = positions[on_border], pieces[on_border], lone[on_border]
     windows = sliding_window_view(data, length)[positions]
     merge = np.array([zlib.crc32(window) for window in windows]) % merges
-    dealt = np.argsort(merge, kind="stable")
-    first, after = runs(merge[dealt])
+    # A window that already repeats travels alone and without a place, so that Spark can drop its copies.
+    apart = np.cumsum(~lone) * ~lone
+    dealt = np.lexsort((apart, merge))
+    first, after = runs(merge[dealt], apart[dealt])
     contents = [windows[dealt[start:stop]].tobytes() for start, stop in zip(first, after)]
     starts = np.where(lone, positions + shift[pieces], REPEATED)[dealt]
-    yield _shard_rows(merge[dealt[first]], contents, first, rows[pieces[dealt]], starts, starts + 1)
-
-
-_SHARD_ROWS = "merge long, windows binary, row_key array<long>, start array<long>, stop array<long>"
+    yield _shard_rows(merge[dealt[first]], contents, first, (rows[pieces] * lone)[dealt], starts, starts + 1)
 
 
 def _shard_rows(merges, windows, cuts, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
@@ -150,18 +152,16 @@ def _search_shards(
         yield from _search_shard(shard, length, merges)
 
 
-def _merge_shards(parts: pa.Table) -> pa.Table:
-    """The windows that stay lone when the parts that several shards sent are merged."""
-    merged = merge_sorted(
-        SortedWindows(
-            np.frombuffer(windows.as_buffer(), f"S{len(windows.as_buffer()) // len(rows)}"),
-            rows.values.to_numpy(),
-            starts.values.to_numpy(),
+def _merge_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Per ``merge``, the windows that stay lone when the parts that the shards sent are put together."""
+    sent = (part for batch in batches for part in batch.to_pylist())
+    for _, parts in groupby(sent, lambda part: part["merge"]):
+        _, rows, starts = merge_sorted(
+            SortedWindows(np.frombuffer(one["windows"], f"S{length}"), np.array(one["row_key"]), np.array(one["start"]))
+            for one in parts
         )
-        for windows, rows, starts in zip(parts["windows"], parts["row_key"], parts["start"])
-    )
-    lone = merged.offsets != REPEATED
-    return pa.table({"row_key": merged.rows[lone], "start": merged.offsets[lone], "stop": merged.offsets[lone] + 1})
+        lone = starts != REPEATED
+        yield pa.record_batch({"row_key": rows[lone], "start": starts[lone], "stop": starts[lone] + 1})
 
 
 def _by_document(lone: DataFrame) -> DataFrame:
@@ -216,8 +216,10 @@ def _lone_by_suffix_array(stretches: DataFrame, length: int, shard_bytes: int) -
     found = stage(shards.mapInArrow(search, _SHARD_ROWS), "shard-windows")
 
     settled = found.where("merge IS NULL").selectExpr("inline(arrays_zip(row_key, start, stop))")
-    borders = found.where("merge IS NOT NULL").drop("stop").repartition(partitions, "merge").groupBy("merge")
-    return settled.union(borders.applyInArrow(_merge_shards, "row_key long, start long, stop long"))
+    borders = found.where("merge IS NOT NULL").drop("stop").distinct()
+    borders = borders.repartition(partitions, "merge").sortWithinPartitions("merge")
+    merged = borders.mapInArrow(partial(_merge_shards, length=length), "row_key long, start long, stop long")
+    return settled.union(merged)
 
 
 def remove_repeated_substrings(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -97,8 +97,13 @@ def _merge_two(left: SortedWindows, right: SortedWindows) -> SortedWindows:
 
 
 def merge_sorted(parts: Iterable[SortedWindows]) -> SortedWindows:
-    """Merge non-empty parts two at a time by binary search. A window that several hold is ``REPEATED``."""
-    waiting = deque(parts)
-    while len(waiting) > 1:
-        waiting.append(_merge_two(waiting.popleft(), waiting.popleft()))
-    return waiting[0]
+    """Merge non-empty parts by binary search. A window that several hold is ``REPEATED``.
+
+    Parts of similar size are merged as they come, so memory follows the distinct windows only.
+    """
+    stack: list[SortedWindows] = []
+    for part in parts:
+        while stack and len(stack[-1].windows) < 2 * len(part.windows):
+            part = _merge_two(stack.pop(), part)
+        stack.append(part)
+    return reduce(_merge_two, stack)
