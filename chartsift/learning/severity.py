@@ -34,7 +34,7 @@ def _billed_stays(warehouse: Warehouse) -> DataFrame:
     """The stays long enough to have a severity, with their ``billed_severity`` or null."""
     stays = select_stays(warehouse.documents()).where(stay_length() > DEFAULT_POLICY.longer_than_days)
     billed = highest_severity(warehouse.table(BILLING)).withColumnRenamed("severity", "billed_severity")
-    joined = join_lookup(stays, billed, "code_visite", "left", spread_by="store_id")
+    joined = join_lookup(stays, billed, "code_visite", "left", spread_by="store_id", small=False)
     return checkpoint(joined.select("store_id", "code_visite", "entreele", "sortie", "diagcodes", "billed_severity"))
 
 

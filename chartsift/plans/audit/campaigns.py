@@ -33,7 +33,7 @@ def coder_worklist(spark: SparkSession, data_dir: str, period: Period = AUDIT_YE
     """Each ward's stays to recode, ranked by the likely gain: low billed severity, then many missing conditions."""
     stays = checkpoint(flagged_stays(spark, data_dir, period, "code_visite", "ward"))
     billed = highest_severity(Warehouse(spark, data_dir).table(BILLING).where(period.covers("sortie")))
-    listed = join_lookup(stays, billed, "code_visite", "left", spread_by="stay_store_id").select(
+    listed = join_lookup(stays, billed, "code_visite", "left", spread_by="stay_store_id", small=False).select(
         "stay_store_id", "code_visite", F.col("ward").alias("service"), "severity", "keywords", "affirmed_hits"
     )
     order = [F.asc_nulls_last("severity"), F.size("keywords").desc(), F.desc("affirmed_hits"), "stay_store_id"]
