@@ -46,7 +46,7 @@ def test_a_long_list_thins_out_the_rows_before_they_are_shuffled(spark):
     listed = spark.range(0, 20_000, 20).selectExpr("'k' || id AS key")
     with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
         assert not joins.fits_broadcast(listed)
-        assert joins._maybe_listed(rows, listed, "key").count() < 2000
+        assert joins.maybe_listed(rows, listed, "key").count() < 2000
         assert bag(joins.join_lookup(rows, listed, "key", "left_semi", spread_by="id").select("key")) == bag(listed)
 
 
