@@ -18,6 +18,7 @@ from chartsift.schemas import quoted
 from chartsift.sources.filesystem import literal
 
 REPEAT_WINDOW = 8
+_WINDOW_HALVES = (1, 2, 4)
 
 
 @dataclass(frozen=True)
@@ -83,18 +84,25 @@ _MEASUREMENTS = {
 MEASUREMENTS = tuple(_MEASUREMENTS)
 
 
+def _starts_with_twins(windows: str) -> str:
+    """SQL for the ascending starts of the ``(content, start)`` pairs whose content occurs more than once."""
+    has_twin = "own.content = get(ranked, k - 1).content OR own.content = get(ranked, k + 1).content"
+    starts = f"sort_array(filter(ranked, (own, k) -> {has_twin}).start)"
+    return f"transform(array(sort_array({windows})), ranked -> {starts})[0]"
+
+
 def _with_repeats(work: DataFrame) -> DataFrame:
     """Add ``repeats``, the ascending starts of the word windows that occur more than once.
 
-    Sorting brings equal windows together. Most texts have none, which a hash set shows sooner.
+    Windows are hashed from their halves. Only those whose hash recurs, in most texts none, are spelt out.
     """
-    starts = f"slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
-    window = f"concat_ws(' ', slice(words, k + 1, {REPEAT_WINDOW}))"
-    work = derive(work, windows=f"transform({starts}, (word, k) -> {window})")
-    ranked = "sort_array(transform(windows, (content, start) -> named_struct('content', content, 'start', start)))"
-    work = derive(work, ranked=f"IF(size(array_distinct(windows)) = size(windows), array(), {ranked})")
-    has_twin = "own.content = get(ranked, k - 1).content OR own.content = get(ranked, k + 1).content"
-    return derive(work, repeats=f"sort_array(transform(filter(ranked, (own, k) -> {has_twin}), own -> own.start))")
+    doubled = "transform(slice(prints, half + 1, size(prints)), (later, k) -> xxhash64(prints[k], later))"
+    single = "transform(words, word -> xxhash64(word))"
+    work = derive(work, hashes=f"aggregate(array{_WINDOW_HALVES}, {single}, (prints, half) -> {doubled})")
+    by_hash = _starts_with_twins("transform(hashes, (own, k) -> struct(own AS content, k AS start))")
+    work = derive(work, suspects=f"IF(size(array_distinct(hashes)) = size(hashes), array(), {by_hash})")
+    spelt = f"struct(concat_ws(' ', slice(words, k + 1, {REPEAT_WINDOW})) AS content, k AS start)"
+    return derive(work, repeats=_starts_with_twins(f"transform(suspects, k -> {spelt})"))
 
 
 def evaluate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
