@@ -19,9 +19,10 @@ before a shuffle and need never be told apart again. Fingerprints only route: by
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -106,50 +107,71 @@ def _merge_equal_pieces(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return kept.drop_columns("copied").append_column("copied", pc.or_(kept["copied"], pa.array(after - first > 1)))
 
 
-def _search_shard(shard: pa.RecordBatch, length: int, merges: int) -> Iterator[pa.RecordBatch]:
-    """The shard's runs of lone windows, and per ``merge`` the sorted windows that other shards may hold too."""
+class _Windows(NamedTuple):
+    """Distinct windows in suffix order: where each is in the shard and in its document, and if it is lone so far."""
+
+    positions: np.ndarray
+    anchors: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    lone: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Windows:
+        return self._make(column[chosen] for column in self)
+
+
+def _distinct_windows(shard: pa.RecordBatch, length: int) -> _Windows:
+    """Adjacent suffixes that share ``length`` bytes are one window. Those that overrun their piece are none."""
     bounds, data = flat_bytes(shard["content"])
-    anchors, rows = shard["anchor"].to_numpy(), shard["row_key"].to_numpy()
-    shift = shard["start"].to_numpy() - bounds[:-1]
     piece_at = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(bounds))
-
     order = suffix_array(data)
-    same_window = np.cumsum(common_prefixes(data, order, length) < length)
+    window_numbers = np.cumsum(common_prefixes(data, order, length) < length)
     whole = np.flatnonzero(order + length <= bounds[1:][piece_at[order]])
-    first, after = runs(same_window[whole])
+    first, after = runs(window_numbers[whole])
     positions = order[whole[first]]
     pieces = piece_at[positions]
-    lone = (after - first == 1) & ~shard["copied"].to_numpy(zero_copy_only=False)[pieces]
-    on_border = ((anchors == anchors[0]) | (anchors == anchors[-1]))[pieces]
-
-    settled = np.sort(positions[lone & ~on_border])
-    first, after = runs(settled - np.arange(len(settled)), piece_at[settled])
-    holders = piece_at[settled[first]]
-    starts = settled[first] + shift[holders]
-    yield _shard_rows([None], [None], [0], rows[holders], starts, starts + after - first)
-
-    positions, pieces, lone = positions[on_border], pieces[on_border], lone[on_border]
-    windows = sliding_window_view(data, length)[positions]
-    merge = np.array([zlib.crc32(window) for window in windows]) % merges
+    columns = (shard[name].to_numpy(zero_copy_only=False) for name in ("anchor", "row_key", "start", "copied"))
+    anchors, rows, starts, copied = (column[pieces] for column in columns)
+    return _Windows(positions, anchors, rows, starts + positions - bounds[pieces], (after - first == 1) & ~copied)
+
+
+def _shard_rows(
+    merges: Sequence[int | None], contents: Sequence[bytes | None], cuts: Sequence[int], **places: np.ndarray
+) -> pa.RecordBatch:
+    lists = {name: as_lists(values, cuts) for name, values in places.items()}
+    return pa.record_batch({"merge": pa.array(merges, pa.int64()), "windows": pa.array(contents, pa.binary())} | lists)
+
+
+def _settled_runs(lone: _Windows) -> pa.RecordBatch:
+    """One row without a ``merge``, which lists windows as runs of consecutive starts."""
+    lone = lone.take(np.argsort(lone.positions))
+    first, after = runs(lone.rows, lone.starts - np.arange(len(lone.starts)))
+    starts = lone.starts[first]
+    return _shard_rows([None], [None], [0], row_key=lone.rows[first], start=starts, stop=starts + after - first)
+
+
+def _parts_to_merge(windows: _Windows, contents: np.ndarray, merges: int) -> pa.RecordBatch:
+    """Windows dealt out to the merges by a hash of their ``contents``, each part still in suffix order."""
+    merge = np.array([zlib.crc32(content) for content in contents]) % merges
     # A window that already repeats travels alone and without a place, so that Spark can drop its copies.
-    apart = np.cumsum(~lone) * ~lone
+    apart = np.cumsum(~windows.lone) * ~windows.lone
     dealt = np.lexsort((apart, merge))
     first, after = runs(merge[dealt], apart[dealt])
-    contents = [windows[dealt[start:stop]].tobytes() for start, stop in zip(first, after)]
-    starts = np.where(lone, positions + shift[pieces], REPEATED)[dealt]
-    yield _shard_rows(merge[dealt[first]], contents, first, (rows[pieces] * lone)[dealt], starts, starts + 1)
-
-
-def _shard_rows(merges, windows, cuts, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    lists = {"row_key": as_lists(rows, cuts), "start": as_lists(starts, cuts), "stop": as_lists(stops, cuts)}
-    return pa.record_batch({"merge": pa.array(merges, pa.int64()), "windows": pa.array(windows, pa.binary())} | lists)
+    parts = [contents[dealt[start:stop]].tobytes() for start, stop in zip(first, after)]
+    rows, starts = (windows.rows * windows.lone)[dealt], np.where(windows.lone, windows.starts, REPEATED)[dealt]
+    return _shard_rows(merge[dealt[first]], parts, first, row_key=rows, start=starts, stop=starts + 1)
 
 
 def _search_shards(
     batches: Iterable[pa.RecordBatch], length: int, shard_bytes: int, merges: int
 ) -> Iterator[pa.RecordBatch]:
+    """Per shard, the lone windows that no other shard can hold, and the windows of its two border anchors."""
     for shard in cut_by_size(map(_merge_equal_pieces, batches), "content", shard_bytes):
-        yield from _search_shard(shard, length, merges)
+        windows = _distinct_windows(shard, length)
+        on_border = (windows.anchors == windows.anchors.min()) | (windows.anchors == windows.anchors.max())
+        yield _settled_runs(windows.take(windows.lone & ~on_border))
+        border, (_, data) = windows.take(on_border), flat_bytes(shard["content"])
+        yield _parts_to_merge(border, sliding_window_view(data, length)[border.positions], merges)
 
 
 def _merge_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
