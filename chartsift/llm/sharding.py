@@ -61,7 +61,8 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     starts = work.groupBy("shard", "run").count().select("shard", "run", earlier.alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("draw", "row_key")) - 1
-    placed = work.withColumn("place", place).join(F.broadcast(starts), ["shard", "run"])
+    # The rows are already partitioned by run, so only the starts move.
+    placed = work.withColumn("place", place).join(starts.hint("shuffle_hash"), ["shard", "run"])
     return hand_back(placed, records, "shard", slot=F.col("start") + F.col("place"))
 
 
