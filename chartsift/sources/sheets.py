@@ -68,13 +68,18 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
+def _tag(beside: Element, name: str) -> str:
+    """A name in another element's namespace. Searching with a wildcard for it is several times slower."""
+    return beside.tag[: beside.tag.find("}") + 1] + name
+
+
 def _text(element: Element) -> str:
-    written = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
+    written = "".join(run.findtext(_tag(element, "t"), "") for run in (element, *element.findall(_tag(element, "r"))))
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escaped: chr(int(escaped[1], 16)), written)
 
 
 def _value(cell: Element, shared: list[str]) -> str | float:
-    kind, stored, inline = cell.get("t"), cell.findtext("{*}v"), cell.find("{*}is")
+    kind, stored, inline = cell.get("t"), cell.findtext(_tag(cell, "v")), cell.find(_tag(cell, "is"))
     if inline is not None:
         return _text(inline)
     if not stored or kind == "e":
@@ -86,7 +91,7 @@ def _sheet_rows(rows: Iterable[Element], shared: list[str]) -> Iterator[_Row]:
     number = 0
     for row in rows:
         number, column, values = int(row.get("r", number + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(_tag(row, "c")):
             letters = cell.get("r", "").rstrip("0123456789")
             column = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0) or column + 1
             if (value := _value(cell, shared)) != "":
