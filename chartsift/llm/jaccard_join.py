@@ -12,17 +12,19 @@ See Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins" (2006), and
    tiles of bounded size. No link that could join two groups is left untried.
 
 A comparison looks at the Hamming distance of the bit sketches and then at the shingles themselves.
+``group_near_duplicates`` needs only the links that connect; ``join_similar`` skips step 3 and lists all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,10 +40,20 @@ _SLICE_BYTES = 2**23
 # Stands for any key that its own batch has already shown to be shared.
 _SHARED_KEY = -1
 _COPIES_PER_TASK = 4096
+# Where all links are listed, a shorter text counts as this long, which bounds the pairs of a tile.
+_LEAST_TEXT_BYTES = 512
 
 _KEY_COLUMNS = ("row_key", "key", "band", "tolerance")
 _TALLY = pa.schema({"row_key": pa.int64(), "n_shingles": pa.int64(), "surplus": pa.int64()})
 _PARCEL = pa.schema([("slice", pa.int32()), ("keys", pa.list_(pa.int64())), ("holders", pa.list_(pa.int64())), *_TALLY])
+_PAIR = pa.schema(dict.fromkeys(("text_key", "partner_key", "n_shared", "n_union"), pa.int64()))
+
+
+class SimilarityJoin(NamedTuple):
+    """The linked ``pairs`` of distinct texts, and the documents as ``members`` of those texts."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def _parcels(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -130,8 +142,32 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["row_key", "partner"])
 
 
-def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    """Compare each ``venue``'s guests with its hosts. Both are split by size, and each pair of parts is a tile."""
+def _measure_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Every link from a guest to a host with a higher row key, and the sizes of their intersection and union."""
+    rows, is_host = tile["row_key"].to_numpy(), tile["host"].to_numpy()
+    sets = similarity.hash_shingles(tile["content"])
+    sketches, numbers, pairs = bit_sketches(sets), {}, []
+
+    @cache
+    def numbered(place: int) -> np.ndarray:
+        shingles = similarity.shingles(tile["content"][place].as_py())
+        return np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+
+    for guest in np.flatnonzero(~is_host):
+        hosts = np.flatnonzero(is_host & (rows > rows[guest]))
+        distances = hamming_distances(sketches[hosts], sketches[guest])
+        hosts = hosts[distances <= similarity.allowed_difference(sets.sizes[hosts], sets.sizes[guest])]
+        if theirs := [numbered(host) for host in hosts]:
+            own, sizes = numbered(guest), np.array(list(map(len, theirs)))
+            shared = np.add.reduceat(np.isin(np.concatenate(theirs), own), np.cumsum(sizes) - sizes, dtype=np.int64)
+            union = sizes + len(own) - shared
+            measured = pa.record_batch([np.full(len(hosts), rows[guest]), rows[hosts], shared, union], schema=_PAIR)
+            pairs.append(measured.filter(100 * shared >= similarity.percent * union))
+    return pa.Table.from_batches(pairs, _PAIR).combine_chunks()
+
+
+def _tiles(seats: DataFrame, texts: DataFrame, tile_bytes: int) -> GroupedData:
+    """Set each ``venue``'s guests against its hosts. Both are split by size, and each pair of parts is a tile."""
     seats = stage(join_by_row(seats, texts.select("row_key", "bytes"), "inner"), "seats")
     parts = [
         F.expr(f"least(count_if({role}), ceil(sum(IF({role}, bytes, 0)) / {tile_bytes})) AS {name}")
@@ -148,12 +184,14 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_by
         "guest_part": F.expr("IF(host, facing, pmod(hash(row_key), guest_parts))"),
     }
     seated = seated.withColumns(tile).select("venue", *tile, "row_key", "family", "host", "content")
+    return seated.repartition(shuffle_partitions(texts.sparkSession), "venue", *tile).groupBy("venue", *tile)
+
 
-    def compare(members: pa.Table) -> pa.Table:
-        return _compare_tile(members, similarity)
+def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, similarity)
 
-    tiles = seated.repartition(shuffle_partitions(texts.sparkSession), "venue", *tile).groupBy("venue", *tile)
-    return stage(tiles.applyInArrow(compare, "row_key long, partner long"), "links")
+    return stage(_tiles(seats, texts, tile_bytes).applyInArrow(compare, "row_key long, partner long"), "links")
 
 
 def _seats_at_hubs(buckets: DataFrame) -> DataFrame:
@@ -165,13 +203,23 @@ def _seats_at_hubs(buckets: DataFrame) -> DataFrame:
     return seats.selectExpr("venue", "member AS row_key", "member AS family", "host")
 
 
-def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
-    """Seats at which every two members of a bucket meet, unless both belong to its main family.
+def _seats_at_homes(members: DataFrame) -> DataFrame:
+    """Seats at which each ``stray`` member of a bucket is the guest of all the others.
 
     A document hosts once, at its fullest bucket, and a stray visits the homes of its bucket mates.
     So a pair that shares hundreds of buckets is still compared at most twice. A bucket's list of
     homes is short: each is at least as full, so there are at most as many as the root of all rows.
     """
+    home = F.max(F.struct("population", "key")).over(Window.partitionBy("row_key")).key.alias("venue")
+    mixed = stage(members.select("row_key", "key", "family", home, "stray"), "mixed-buckets")
+    strays = with_group_totals(mixed, "key", F.collect_set("venue").alias("venues"), spread_by="row_key").where("stray")
+    tours = strays.groupBy("row_key", "family").agg(F.array_distinct(F.flatten(F.collect_set("venues"))).alias("tour"))
+    guests = tours.selectExpr("explode(tour) AS venue", "row_key", "family", "false AS host")
+    return guests.union(mixed.selectExpr("venue", "row_key", "family", "true AS host").distinct())
+
+
+def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
+    """Seats at which every two members of a bucket meet, unless both belong to its main family."""
     members = join_by_row(buckets, attached).withColumn("family", F.coalesce("partner", "row_key"))
     census = (
         F.expr("min(struct(oddity, family)).family AS main"),
@@ -179,18 +227,30 @@ def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
         F.expr("count(*) AS population"),
     )
     mixed = with_group_totals(members, "key", *census, spread_by="row_key").where("mixed")
-    home = F.max(F.struct("population", "key")).over(Window.partitionBy("row_key")).key.alias("venue")
-    mixed = stage(mixed.select("row_key", "key", "family", home, F.expr("family != main AS stray")), "mixed-buckets")
-    strays = with_group_totals(mixed, "key", F.collect_set("venue").alias("venues"), spread_by="row_key").where("stray")
-    tours = strays.groupBy("row_key", "family").agg(F.array_distinct(F.flatten(F.collect_set("venues"))).alias("tour"))
-    guests = tours.selectExpr("explode(tour) AS venue", "row_key", "family", "false AS host")
-    return guests.union(mixed.selectExpr("venue", "row_key", "family", "true AS host").distinct())
+    return _seats_at_homes(mixed.withColumn("stray", F.expr("family != main")))
+
+
+def _seats_for_all(buckets: DataFrame) -> DataFrame:
+    members = with_group_totals(buckets, "key", F.expr("count(*) AS population"), spread_by="row_key")
+    return _seats_at_homes(members.selectExpr("*", "row_key AS family", "true AS stray"))
+
+
+def _find_suspects(work: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The screening of all documents, and the text and ``digest`` of those that may have a partner."""
+    texts = work.selectExpr("row_key", "id", "binary(coalesce(text, '')) AS content")
+    screened = stage(_screen(texts.drop("id"), similarity), "screened")
+    suspects = join_by_row(texts, screened.where("suspect"), "left_semi")
+    return screened, stage(suspects.withColumn("digest", F.unhex(F.sha2("content", 256))), "suspects")
+
+
+def _distinct_texts(suspects: DataFrame) -> DataFrame:
+    distinct = suspects.groupBy("digest", "content").agg(F.expr("min(row_key) row_key"), F.expr("count(*) copies"))
+    return stage(distinct.withColumn("bytes", F.length("content")), "distinct-texts")
 
 
 def _group_members(suspects: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """The ``first`` member and the ``group_size`` of each suspect's group."""
-    distinct = suspects.groupBy("digest", "content").agg(F.min("row_key").alias("row_key"))
-    distinct = stage(distinct.withColumn("bytes", F.length("content")), "distinct-texts")
+    distinct = _distinct_texts(suspects)
     buckets = stage(_buckets(distinct.select("row_key", "content"), similarity), "buckets")
     attached = _compare(_seats_at_hubs(buckets), distinct, similarity, tile_bytes)
     links = attached.union(_compare(_seats_for_strays(buckets, attached), distinct, similarity, tile_bytes))
@@ -226,10 +286,7 @@ def group_near_duplicates(
     time. A task compares about ``tile_bytes`` of text with as much again.
     """
     work = with_row_key(set_aside(documents, id=key, text=text))
-    texts = work.selectExpr("row_key", "id", "binary(coalesce(text, '')) AS content")
-    screened = stage(_screen(texts.drop("id"), similarity), "screened")
-    suspects = join_by_row(texts, screened.where("suspect"), "left_semi")
-    suspects = stage(suspects.withColumn("digest", F.unhex(F.sha2("content", 256))), "suspects")
+    screened, suspects = _find_suspects(work, similarity)
     facts = join_by_row(screened, _group_members(suspects, similarity, tile_bytes))
     return hand_back(
         join_by_row(work, facts),
@@ -247,3 +304,51 @@ def drop_near_duplicates(
     """The first document of each group, with its columns unchanged."""
     grouped = group_near_duplicates(set_aside(documents, doc_id=key, text=text), similarity)
     return hand_back(grouped.where("is_first"), documents)
+
+
+def _count_links(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Per ``digest``, its ``text_key`` and with how many documents each of its copies links."""
+    ends = pairs.selectExpr("stack(2, text_key, partner_key, partner_key, text_key) AS (row_key, other)")
+    copied = distinct.where("copies > 1").selectExpr("row_key AS other", "copies")
+    ends = join_lookup(ends, copied, "other", "left", spread_by="row_key")
+    partners = ends.groupBy("row_key").agg(F.expr("sum(coalesce(copies, 1)) AS partners"))
+    counted = join_by_row(distinct, partners)
+    return counted.selectExpr("digest", "row_key AS text_key", "copies - 1 + zeroifnull(partners) AS n_links")
+
+
+def join_similar(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    tile_bytes: int = 2**19,
+    key: str = "doc_id",
+    text: str = "text",
+) -> SimilarityJoin:
+    """Every link between two different texts, and the documents that hold each text.
+
+    Equal texts share a ``text_key``: their smallest key if the keys are unique integers, else a
+    number of no further meaning. ``pairs`` has each link once, as ``text_key``, a higher
+    ``partner_key``, and the counts of shingles ``n_shared`` and ``n_union``. ``members`` adds to each
+    document its ``n_shingles``, ``text_key`` and ``n_links``, the other rows that it links with, its
+    own copies included. A null or blank text has a ``text_key`` of its own and no link. Words, long
+    texts, other columns and empty tables are treated as in ``group_near_duplicates``.
+
+    Exact copies cost no pairs, but n different near copies have up to n squared. They are listed in
+    tiles of bounded size. To deduplicate, use ``group_near_duplicates``, which does not list them.
+    """
+
+    def measure(tile: pa.Table) -> pa.Table:
+        return _measure_tile(tile, similarity)
+
+    work = with_row_key(set_aside(documents, id=key, text=text))
+    screened, suspects = _find_suspects(work, similarity)
+    distinct = _distinct_texts(suspects).withColumn("bytes", F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
+    buckets = stage(_buckets(distinct.select("row_key", "content"), similarity), "buckets")
+    tiles = _tiles(_seats_for_all(buckets), distinct, tile_bytes)
+    pairs = stage(tiles.applyInArrow(measure, from_arrow_schema(_PAIR)), "pairs")
+
+    holders, counted = suspects.select("row_key", "digest"), stage(_count_links(pairs, distinct), "link-counts")
+    holders = join_lookup(holders, counted, "digest", "inner", spread_by="row_key", small=False)
+    results = {"text_key": F.coalesce("text_key", "row_key"), "n_links": F.expr("coalesce(n_links, 0L)")}
+    members = hand_back(join_by_row(work, join_by_row(screened, holders)), documents, "n_shingles", **results)
+    return SimilarityJoin(pairs, members)

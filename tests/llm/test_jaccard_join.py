@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartsift.llm import jaccard_join
-from chartsift.llm.jaccard_join import group_near_duplicates
+from chartsift.llm.jaccard_join import group_near_duplicates, join_similar
 from chartsift.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tests.llm import corpus
 
@@ -87,6 +87,37 @@ def test_small_overlapping_sets_with_null_and_repeated_ids(spark):
     assert_equals_brute_force(spark, corpus.with_odd_ids(corpus.numbered(texts)), Similarity(words=1, percent=70))
 
 
+@pytest.mark.parametrize("odd_ids", [False, True])
+def test_the_join_lists_every_link_between_different_texts_once(spark, odd_ids):
+    draw = random.Random(13)
+    base, long, border = (corpus.prose(draw, words) for words in (130, 20_000, 104))
+    texts = [
+        *[corpus.edited(draw, base, draw.randint(1, 5)) for _ in range(80)],
+        *[base] * 30,
+        *[border, " ".join(border.split()[:79]), " ".join(border.split()[-78:])],
+        *[long, corpus.edited(draw, long, 100), "A b", "a\tB ", "a b c"],
+        *corpus.ODD_TEXTS * 2,
+    ]
+    rows = corpus.with_odd_ids(corpus.numbered(texts)) if odd_ids else corpus.numbered(texts)
+    sets, copies = {text: shingles(text, 5) for text in texts}, Counter(text for _, text in rows)
+    joined = join_similar(corpus.table(spark, rows), tile_bytes=10_000)
+    members = corpus.collected(joined.members)
+
+    text_of = {row["text_key"]: row["text"] for row in members}
+    found = Counter((frozenset([text_of[a], text_of[b]]), *sizes) for a, b, *sizes in joined.pairs.collect())
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b], 75)]
+    assert found == Counter((frozenset([a, b]), len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in links)
+    assert len(links) > 500 and Counter((row["doc_id"], row["text"]) for row in members) == Counter(rows)
+    for row in members:
+        alike = sum(count for text, count in copies.items() if linked(sets[row["text"]], sets[text], 75))
+        assert (row["n_links"], text_of[row["text_key"]]) == (max(alike - 1, 0), row["text"])
+        assert odd_ids or row["text_key"] == (texts.index(row["text"]) if alike else row["doc_id"])
+
+
+def test_joining_an_empty_table_gives_no_pairs_and_no_members(spark):
+    assert [table.collect() for table in join_similar(corpus.table(spark, []))] == [[], []]
+
+
 @pytest.mark.parametrize("options", [{"words": 0}, {"percent": 50}, {"percent": 101}])
 def test_unusable_similarities_are_refused(options):
     with pytest.raises(ValueError, match="similarity"):
