@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsift.llm.frames import bounded_sample, hand_back, set_aside
+from chartsift.llm.frames import bounded_sample, hand_back, join_by_row, set_aside, stage, with_row_key
 from chartsift.llm.models import HashedClassifier
+from chartsift.operators.joins import join_lookup
 from chartsift.operators.shaping import compute_once
 
 ALLOW = "allow"
@@ -31,17 +32,26 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @property
+    def domain(self) -> str:
+        """The host as addresses are compared with it: only A to Z are lower-cased."""
+        return self.host.encode().lower().decode()
+
     @property
     def name(self) -> str:
-        return self.host.lower() + self.path
+        return self.domain + self.path
 
     def fits(self) -> Column:
-        return F.concat(F.lit("."), "host").endswith(f".{self.host.lower()}") & F.col("path").startswith(self.path)
+        return F.concat(F.lit("."), "host").endswith(f".{self.domain}") & F.col("path").startswith(self.path)
+
+
+def _lower_ascii(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _with_host_and_path(work: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(F.expr("coalesce(url, '')"), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    return compute_once(work, host=F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path=path)
+    return compute_once(work, host=_lower_ascii(host), path=path)
 
 
 def _character_grams() -> Column:
@@ -68,8 +78,46 @@ def train_url_model(
     return HashedClassifier.fit(examples, (ALLOW, BLOCK), slots, penalty=1e-6)
 
 
+def _rule_by_list(work: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add ``ruling``, the name and verdict of the deciding rule, by trying the rules in turn."""
+    ranked = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict == BLOCK, rule.name), reverse=True)
+    fitting = [F.when(rule.fits(), F.lit([rule.name, rule.verdict])) for rule in ranked]
+    return compute_once(work, ruling=F.coalesce(*fitting, F.lit(None).cast("array<string>")))
+
+
+def _rule_by_table(work: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``ruling`` by equi-joins, for any number of rules.
+
+    An address looks up each of its domains, and there the starts of its path at the lengths that the
+    domain's rules have. So a domain with many pages and many rules never pairs the ones with the others.
+    """
+    rules = set_aside(rules, verdict="verdict", host="host", path="path").dropna(subset=["verdict", "host"])
+    domain = _lower_ascii("host").alias("domain")
+    rules = stage(rules.select("verdict", domain, F.expr("coalesce(path, '/') AS start")).distinct(), "url-rules")
+    unknown = f"max(IF(verdict IN ('{ALLOW}', '{BLOCK}'), NULL, verdict))"
+    unknown, depth = rules.selectExpr(unknown, r"coalesce(max(size(split(domain, r'\.'))), 1)").first()
+    if unknown is not None:
+        raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {unknown!r}")
+
+    domains = f"array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels)))"
+    asked = work.selectExpr("row_key", "path", f"explode({domains}) AS domain")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+    asked = join_lookup(asked, lengths, "domain", "inner", spread_by="row_key")
+    places = "transform(filter(lengths, n -> n <= length(path)), n -> array(domain, left(path, n)))"
+    asked = stage(asked.selectExpr("row_key", f"explode({places}) AS place"), "url-places")
+    listed = rules.selectExpr("array(domain, start) AS place", "domain || start AS name", "verdict")
+    fitting = join_lookup(asked, listed, "place", "inner", spread_by="row_key")
+    ruling = F.expr(f"max_by(array(name, verdict), struct(length(name), verdict = '{BLOCK}', name)) AS ruling")
+    return join_by_row(work, fitting.groupBy("row_key").agg(ruling))
+
+
 def judge_urls(
-    pages: DataFrame, model: HashedClassifier, rules: Sequence[UrlRule] = (), threshold: float = 0.5, url: str = "url"
+    pages: DataFrame,
+    model: HashedClassifier,
+    rules: Sequence[UrlRule] | DataFrame = (),
+    threshold: float = 0.5,
+    url: str = "url",
+    key: str = "page_id",
 ) -> DataFrame:
     """Add each page's ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
@@ -78,11 +126,16 @@ def judge_urls(
     ``://``, has an empty host and path and is left to the model. Each row is judged alone and whole,
     in time linear in its length; nothing is shuffled, so a hot host costs no more than any other.
     Other columns pass through unless a result has their name, and an empty table stays empty.
+
+    Give a long blocklist as a table of ``verdict``, ``host`` and ``path``. It decides as a list would,
+    and the pages are then shuffled once, by ``key``. Rows without a verdict or host are ignored,
+    repeated ones count once, and a null path is ``/``.
     """
-    work = model.with_posteriors(_with_host_and_path(set_aside(pages, url=url)), _character_grams())
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
-    fitting = [F.when(rule.fits(), F.lit([rule.name, rule.verdict])) for rule in ranked]
-    work = compute_once(work, ruling=F.coalesce(*fitting, F.lit(None).cast("array<string>")))
+    if isinstance(rules, DataFrame):
+        work = _rule_by_table(_with_host_and_path(with_row_key(set_aside(pages, id=key, url=url))), rules)
+    else:
+        work = _rule_by_list(_with_host_and_path(set_aside(pages, url=url)), rules)
+    work = model.with_posteriors(work, _character_grams())
     probability = F.col("posteriors")[model.classes.index(BLOCK)]
     verdict = F.coalesce(F.col("ruling")[1], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     results = {"rule": F.col("ruling")[0], "verdict": verdict, "block_probability": probability}

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from chartsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
-from tests.helpers import plan_of
+from tests.helpers import bag, plan_of
 from tests.llm import corpus
 
 RULES = [
@@ -13,6 +13,7 @@ RULES = [
     UrlRule(ALLOW, "tie.example"),
     UrlRule(BLOCK, "tie.example"),
 ]
+RULE_COLUMNS = "verdict string, host string, path string"
 
 
 def labelled(spark, seed, count):
@@ -59,6 +60,32 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
         assert found == expected.get(row["url"], ("", "", None, by_model))
 
 
+def test_a_table_of_rules_decides_like_a_list(spark, model, either_join):
+    draw = random.Random(4)
+
+    def place():
+        host = ".".join(draw.choices(["a", "B", "ab", "É", ""], k=draw.randint(1, 4)))
+        return host, draw.choice(["", "/", "/x", "/X", "/x/", "/x/😀", "/x/😀y"])
+
+    rules = [(draw.choice([ALLOW, BLOCK]), *place()) for _ in range(60)]
+    odd = [(BLOCK, "c", None), (None, "a", "/x/😀y"), (BLOCK, None, "/"), *rules[:5]]
+    urls = [*("http://{}{}?q".format(*place()) for _ in range(400)), None, "", f"http://{'a.' * 20_000}c/"]
+    pages = corpus.table(spark, corpus.with_odd_ids(corpus.numbered(urls)), ("page_id", "url"))
+    judged = judge_urls(pages, model, spark.createDataFrame([*rules, *odd], RULE_COLUMNS))
+    found = corpus.collected(judged)
+    assert bag(found) == bag(judge_urls(pages, model, [UrlRule(*rule) for rule in [*rules, (BLOCK, "c")]]))
+    assert len({row["rule"] for row in found}) > 15 and {None, "c/"} <= {row["rule"] for row in found}
+    assert not any(step in plan_of(judged) for step in ("EvalPython", "InArrow", "NestedLoop", "Cartesian"))
+
+
+def test_an_empty_table_of_rules_leaves_all_to_the_model_and_unknown_verdicts_are_refused(spark, model):
+    pages = corpus.table(spark, [(1, "http://casino.org/casino")], ("page_id", "url"))
+    rules = spark.createDataFrame([("deny", "org", "/")], RULE_COLUMNS)
+    assert bag(judge_urls(pages, model, rules.limit(0)).select("rule", "verdict")) == bag([(None, BLOCK)])
+    with pytest.raises(ValueError, match="deny"):
+        judge_urls(pages, model, rules)
+
+
 @pytest.mark.parametrize(("seen", "verdict"), [("false", ALLOW), ("NOT blocked", ALLOW), ("blocked", BLOCK)])
 def test_a_model_that_saw_one_verdict_or_none_still_decides(spark, seen, verdict):
     examples = labelled(spark, 3, 8)
