@@ -19,7 +19,7 @@ from chartsift.llm.quality import keep_passing
 from chartsift.llm.sharding import assign_shards
 from chartsift.operators.shaping import spread
 from chartsift.runtime import build_session, output_folder
-from chartsift.sources.files import store
+from chartsift.sources.filesystem import exists, literal, matching_paths
 from chartsift.sources.warehouse import Warehouse
 
 # Repeating documents would undo the deduplication, so the mixture is this share of the clean tokens.
@@ -61,13 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents. Each is stored as Parquet under its name and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to a folder's documents. Each is stored as Parquet and read by the next.
+
+    Every try at a stage writes a new ``NAME/attempt-N`` folder, so nothing is ever replaced. An
+    ``output_dir`` that holds an earlier run is refused, unless ``resume`` says to go on from the
+    stages that it finished; the input must then be the same.
+    """
     docs = spread(Warehouse(spark, sf_dir).table(jobs.DOCUMENTS), "doc_id")
     folder = output_folder(spark, "corpus", output_dir)
+    if not resume and any(exists(spark, f"{folder}/{name}") for name, _ in STAGES):
+        raise FileExistsError(f"{folder} holds an earlier run: resume it or choose another folder")
     for name, step in STAGES:
-        with lean_settings(spark):
-            docs = store(step(spark, docs, sf_dir), f"{folder}/{name}")
+        attempts = len(matching_paths(spark, f"{folder}/{name}", "attempt-*"))
+        resume = resume and exists(spark, f"{folder}/{name}/attempt-{attempts}/_SUCCESS")
+        path = f"{folder}/{name}/attempt-{attempts if resume else attempts + 1}"
+        if not resume:
+            with lean_settings(spark):
+                step(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(literal(path))
     return docs
 
 
@@ -75,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--output-dir", required=True)
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     options = parser.parse_args()
-    print(f"{run(build_session(), options.data_dir, options.output_dir).count()} documents")
+    print(f"{run(build_session(), options.data_dir, options.output_dir, options.resume).count()} documents")

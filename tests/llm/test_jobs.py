@@ -79,6 +79,26 @@ def test_the_pipeline_yields_clean_distinct_and_rebalanced_documents(sample_resu
     assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.06)
 
 
+def test_a_stopped_pipeline_goes_on_from_the_stages_that_it_finished(spark, sample_dir, tmp_path, monkeypatch):
+    def use_filters(*conditions):
+        steps = [lambda spark, docs, sf_dir, kept=kept: docs.where(kept) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second", "third"), steps)))
+
+    failing = "IF(doc_id > 500, raise_error('stopped'), true)"
+    use_filters("doc_id % 2 = 0", failing, "doc_id % 5 = 0")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+
+    use_filters(failing, "doc_id % 3 = 0", "doc_id % 5 = 0")
+    with pytest.raises(FileExistsError, match="earlier run"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    expected = bag(row for row in read_rows(sample_dir, jobs.DOCUMENTS) if row["doc_id"] % 30 == 0)
+    assert bag(corpus_pipeline.run(spark, sample_dir, str(tmp_path), resume=True)) == expected
+
+    use_filters(failing, failing, failing)
+    assert bag(corpus_pipeline.run(spark, sample_dir, str(tmp_path), resume=True)) == expected
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
