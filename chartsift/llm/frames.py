@@ -77,6 +77,11 @@ def stage(table: DataFrame, name: str) -> DataFrame:
         return write_and_reread(table, name)
 
 
+def stage_sparse(table: DataFrame, name: str) -> DataFrame:
+    """``stage`` for a step that leaves each of its many tasks few rows, which would give as many tiny files."""
+    return stage(table.hint("rebalance"), name)
+
+
 def has_unique_ids(work: DataFrame) -> bool:
     """Whether ``id`` is never null and never repeated. Only that column is read."""
     return work.groupBy("id").count().where("id IS NULL OR count > 1").count() == 0

@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.llm.buffers import as_lists, changes, cut_by_size, mix, runs
-from chartsift.llm.frames import hand_back, join_by_row, set_aside, shuffle_partitions, stage, with_row_key
+from chartsift.llm.frames import (
+    hand_back, join_by_row, set_aside, shuffle_partitions, stage, stage_sparse, with_row_key,
+)
 from chartsift.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from chartsift.operators.components import connected_components
 from chartsift.operators.joins import join_lookup, with_group_totals
@@ -191,7 +193,7 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_by
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, similarity)
 
-    return stage(_tiles(seats, texts, tile_bytes).applyInArrow(compare, "row_key long, partner long"), "links")
+    return stage_sparse(_tiles(seats, texts, tile_bytes).applyInArrow(compare, "row_key long, partner long"), "links")
 
 
 def _seats_at_hubs(buckets: DataFrame) -> DataFrame:
@@ -240,7 +242,7 @@ def _find_suspects(work: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     texts = work.selectExpr("row_key", "id", "binary(coalesce(text, '')) AS content")
     screened = stage(_screen(texts.drop("id"), similarity), "screened")
     suspects = join_by_row(texts, screened.where("suspect"), "left_semi")
-    return screened, stage(suspects.withColumn("digest", F.unhex(F.sha2("content", 256))), "suspects")
+    return screened, stage_sparse(suspects.withColumn("digest", F.unhex(F.sha2("content", 256))), "suspects")
 
 
 def _distinct_texts(suspects: DataFrame) -> DataFrame:
