@@ -1,8 +1,8 @@
 """Removing blocks of lines that recur across a corpus, such as menus, footers and licences.
 
-A text is cut after each line at which a rolling hash of the last few line hashes is divisible by
-the wanted chunk length. The cuts depend on content alone, so a block is cut alike wherever it
-stands, and an inserted line disturbs only the chunks next to it.
+A text is cut after the lines that a rolling hash of the last few line hashes picks, unless that
+would leave too short a chunk. These cuts depend on content alone, so an inserted line disturbs only
+the chunks near it.
 """
 
 from __future__ import annotations
@@ -14,15 +14,32 @@ from chartsift.llm.frames import derive, hand_back, join_by_row, set_aside, stag
 from chartsift.operators.joins import with_group_totals
 
 
-def _with_chunks(work: DataFrame, window: int, mean_lines: int) -> DataFrame:
-    """Add ``chunks``, the text's lines in consecutive arrays."""
+def _with_lines(work: DataFrame) -> DataFrame:
+    """Add the text's ``lines``, their ``hashes``, and ``filled``, the places of the non-blank ones, from 1."""
+    return derive(
+        derive(work, lines=r"split(text, '\n')"),
+        hashes="transform(lines, line -> xxhash64(line))",
+        filled=r"filter(sequence(1, size(lines)), place -> lines[place - 1] RLIKE r'\S')",
+    )
+
+
+def _with_cuts(work: DataFrame, window: int, mean_lines: int, min_lines: int) -> DataFrame:
+    """Add the columns of ``_with_lines`` and ``cuts``, the places of the lines that end a chunk."""
     # A cyclic polynomial: each line's hash is rotated by its distance from the cut.
     recent = [(back, f"coalesce(get(hashes, cut - {back + 1}), 0)") for back in range(window)]
     rolling = " ^ ".join(f"(shiftleft({one}, {back}) | shiftrightunsigned({one}, {64 - back}))" for back, one in recent)
-    is_cut = f"cut = size(lines) OR ({rolling}) % {mean_lines} = 0"
-    work = derive(work, lines=r"split(text, '\n')")
-    work = derive(work, hashes="transform(lines, line -> xxhash64(line))")
-    work = derive(work, cuts=f"filter(sequence(1, size(lines)), cut -> {is_cut})")
+    # A chunk's first lines cannot end it, so the others must do so more often for the mean to hold.
+    is_picked = f"k + {min_lines} < size(filled) AND ({rolling}) % {max(mean_lines - min_lines + 1, 1)} = 0"
+    marks = f"concat_ws('', transform(filled, (cut, k) -> IF({is_picked}, cut || ';', ';')))"
+    # Each cut depends on the one before. A pattern finds all in one pass, whereas a fold would copy its list per cut.
+    next_cut = rf"\G(?:\d*+;){{{min_lines - 1}}};*+(\d++);"
+    inner = f"CAST(regexp_extract_all({marks}, r'{next_cut}', 1) AS array<int>)"
+    return derive(_with_lines(work), cuts=f"IF(text IS NULL, NULL, concat({inner}, array(size(lines))))")
+
+
+def _with_chunks(work: DataFrame, window: int, mean_lines: int, min_lines: int) -> DataFrame:
+    """Add ``chunks``, the text's lines in consecutive arrays."""
+    work = _with_cuts(work, window, mean_lines, min_lines)
     before = "coalesce(get(cuts, k - 1), 0)"
     return derive(work, chunks=f"transform(cuts, (cut, k) -> slice(lines, {before} + 1, cut - {before}))")
 
@@ -31,15 +48,20 @@ def _numbers_by_row(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("row_key").agg(F.collect_list("number").alias("numbers"))
 
 
-def _check(window: int, mean_lines: int) -> None:
-    if not 1 <= window <= 64 or mean_lines < 1:
-        raise ValueError("the window must have 1 to 64 lines, and a chunk at least one on average")
+def _check(window: int, mean_lines: int, min_lines: int) -> None:
+    if not 1 <= window <= 64 or min(mean_lines, min_lines) < 1:
+        raise ValueError("the window must have 1 to 64 lines, and a chunk at least one")
 
 
-def chunk_lines(documents: DataFrame, window: int = 2, mean_lines: int = 3, text: str = "text") -> DataFrame:
-    """Add ``chunks``, texts that give the document again if joined by line feeds. Null gives null."""
-    _check(window, mean_lines)
-    work = _with_chunks(set_aside(documents, text=text), window, mean_lines)
+def chunk_lines(
+    documents: DataFrame, window: int = 2, mean_lines: int = 3, text: str = "text", min_lines: int = 2
+) -> DataFrame:
+    """Add ``chunks``, texts that give the document again if joined by line feeds. Null gives null.
+
+    Each has at least ``min_lines`` non-blank lines, unless the whole text has fewer.
+    """
+    _check(window, mean_lines, min_lines)
+    work = _with_chunks(set_aside(documents, text=text), window, mean_lines, min_lines)
     return hand_back(work, documents, chunks=F.expr(r"transform(chunks, chunk -> concat_ws('\n', chunk))"))
 
 
@@ -64,18 +86,18 @@ def remove_repeated_chunks(
     loses every chunk becomes empty. Texts of any length are cut whole, in linear time.
     Other columns pass through unless a result has their name, and an empty table stays empty.
     """
-    _check(window, mean_lines)
+    _check(window, mean_lines, min_lines)
     work = with_row_key(set_aside(documents, id=key, text=text))
 
-    chunks = _with_chunks(work, window, mean_lines).selectExpr("row_key", "posexplode(chunks) AS (number, chunk)")
-    chunks = chunks.where(rf"size(filter(chunk, line -> line RLIKE r'\S')) >= {min_lines}")
+    chunks = _with_chunks(work, window, mean_lines, min_lines).where(f"size(filled) >= {min_lines}")
+    chunks = chunks.selectExpr("row_key", "posexplode(chunks) AS (number, chunk)")
     prints = stage(chunks.selectExpr("row_key", "number", "xxhash64(chunk) AS fingerprint"), "chunk-fingerprints")
     counted = with_group_totals(prints, "fingerprint", F.count("*").alias("copies"), spread_by="row_key")
 
     suspects = join_by_row(work, _numbers_by_row(counted.where("copies > 1")), "inner")
     contents = r"transform(numbers, k -> named_struct('number', k, 'content', concat_ws('\n', chunks[k])))"
-    suspects = _with_chunks(suspects, window, mean_lines).selectExpr("id", "row_key", f"inline({contents})")
-    suspects = stage(suspects, "suspect-chunks")
+    suspects = _with_chunks(suspects, window, mean_lines, min_lines)
+    suspects = stage(suspects.selectExpr("id", "row_key", f"inline({contents})"), "suspect-chunks")
 
     # Naming the one occurrence that stays needs no join on the content, however common it is.
     first = F.expr("min(struct(id, row_key, number)) AS first")
@@ -84,7 +106,8 @@ def remove_repeated_chunks(
     removed = suspects.select("row_key", "number").join(spared, ["row_key", "number"], "left_anti")
 
     work = join_by_row(work, stage(_numbers_by_row(removed), "removed-chunks"))
-    work = _with_chunks(work.withColumn("numbers", F.expr("coalesce(numbers, array())")), window, mean_lines)
+    work = work.withColumn("numbers", F.expr("coalesce(numbers, array())"))
+    work = _with_chunks(work, window, mean_lines, min_lines)
     kept = "flatten(transform(array_except(sequence(0, size(chunks) - 1), numbers), k -> chunks[k]))"
     return hand_back(
         work,

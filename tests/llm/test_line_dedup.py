@@ -52,3 +52,26 @@ def test_removal_equals_counting_the_chunks(spark, keep_first):
     columns = ("doc_id", "kept_text", "n_chunks", "n_removed_chunks", "n_removed_lines")
     assert Counter(tuple(row[name] for name in columns) for row in found) == expected
     assert all(row["n_removed_lines"] >= 10 for row in found if row["doc_id"] in range(40))
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 4])
+def test_no_chunk_is_shorter_than_the_minimum(spark, min_lines):
+    draw = random.Random(7)
+    texts = [draw.choice(["\n", "\n \n"]).join([*lines(draw, count), ""]) for count in range(min_lines, 40)]
+    chunked = corpus.collected(chunk_lines(corpus.table(spark, corpus.numbered(texts)), min_lines=min_lines))
+    sizes = [sum(bool(line.strip()) for line in chunk.split("\n")) for row in chunked for chunk in row["chunks"]]
+    assert min(sizes) == min_lines
+    assert all("\n".join(row["chunks"]) == row["text"] for row in chunked)
+
+
+def test_every_later_copy_of_a_text_of_several_lines_is_emptied(spark):
+    draw = random.Random(8)
+    texts = [
+        edge + between.join(lines(draw, count)) + edge
+        for count in range(2, 13)
+        for between in ("\n", "\n\n")
+        for edge in ("", "\n", "\n \n")
+    ]
+    found = corpus.collected(remove_repeated_chunks(corpus.table(spark, corpus.numbered(texts * 3))))
+    assert {row["doc_id"]: row["kept_text"] for row in found} == dict(enumerate(texts + [""] * 2 * len(texts)))
+    assert all(row["n_removed_chunks"] == row["n_chunks"] for row in found if row["doc_id"] >= len(texts))
