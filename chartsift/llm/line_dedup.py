@@ -2,7 +2,8 @@
 
 A text is cut after the lines that a rolling hash of the last few line hashes picks, unless that
 would leave too short a chunk. These cuts depend on content alone, so an inserted line disturbs only
-the chunks near it.
+the chunks near it. They seldom meet the ends of a repeated block, so removal also rolls a hash over
+every run of the least length that may go, and cuts wherever the text turns from new to repeated or back.
 """
 
 from __future__ import annotations
@@ -37,11 +38,9 @@ def _with_cuts(work: DataFrame, window: int, mean_lines: int, min_lines: int) ->
     return derive(_with_lines(work), cuts=f"IF(text IS NULL, NULL, concat({inner}, array(size(lines))))")
 
 
-def _with_chunks(work: DataFrame, window: int, mean_lines: int, min_lines: int) -> DataFrame:
-    """Add ``chunks``, the text's lines in consecutive arrays."""
-    work = _with_cuts(work, window, mean_lines, min_lines)
-    before = "coalesce(get(cuts, k - 1), 0)"
-    return derive(work, chunks=f"transform(cuts, (cut, k) -> slice(lines, {before} + 1, cut - {before}))")
+def _run(array: str, min_lines: int) -> str:
+    """SQL for run ``k`` of an array by line: from that non-blank line on, until it holds ``min_lines`` such lines."""
+    return f"slice({array}, filled[k], filled[k + {min_lines - 1}] - filled[k] + 1)"
 
 
 def _numbers_by_row(chunks: DataFrame) -> DataFrame:
@@ -61,8 +60,31 @@ def chunk_lines(
     Each has at least ``min_lines`` non-blank lines, unless the whole text has fewer.
     """
     _check(window, mean_lines, min_lines)
-    work = _with_chunks(set_aside(documents, text=text), window, mean_lines, min_lines)
-    return hand_back(work, documents, chunks=F.expr(r"transform(chunks, chunk -> concat_ws('\n', chunk))"))
+    work = _with_cuts(set_aside(documents, text=text), window, mean_lines, min_lines)
+    before = "coalesce(get(cuts, k - 1), 0)"
+    chunks = rf"transform(cuts, (cut, k) -> concat_ws('\n', slice(lines, {before} + 1, cut - {before})))"
+    return hand_back(work, documents, chunks=F.expr(chunks))
+
+
+def _repeated_runs(work: DataFrame, min_lines: int, keep_first: bool) -> DataFrame:
+    """Per ``row_key``, the ``numbers`` of the runs that must go. A run starts at every non-blank line."""
+    starts = f"sequence(0, size(filled) - {min_lines})"
+    hashed = f"posexplode(transform({starts}, k -> xxhash64({_run('hashes', min_lines)}))) AS (number, fingerprint)"
+    prints = _with_lines(work).where(f"size(filled) >= {min_lines}").selectExpr("row_key", hashed)
+    prints = stage(prints, "run-fingerprints")
+    counted = with_group_totals(prints, "fingerprint", F.count("*").alias("copies"), spread_by="row_key")
+
+    suspects = join_by_row(work, _numbers_by_row(counted.where("copies > 1")), "inner")
+    content = rf"concat_ws('\n', {_run('lines', min_lines)})"
+    contents = f"transform(numbers, k -> named_struct('number', k, 'content', {content}))"
+    suspects = stage(_with_lines(suspects).selectExpr("id", "row_key", f"inline({contents})"), "suspect-runs")
+
+    # Naming the one occurrence that stays needs no join on the content, however common it is.
+    first = F.expr("min(struct(id, row_key, number)) AS first")
+    equal = suspects.groupBy("content").agg(first, F.count("*").alias("copies"))
+    spared = equal.where(F.lit(keep_first) | (F.col("copies") == 1)).select("first.row_key", "first.number")
+    removed = suspects.select("row_key", "number").join(spared, ["row_key", "number"], "left_anti")
+    return stage(_numbers_by_row(removed), "removed-runs")
 
 
 def remove_repeated_chunks(
@@ -75,45 +97,38 @@ def remove_repeated_chunks(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add ``kept_text``, without the chunks that occur again anywhere, and counts of what went.
+    """Add ``kept_text``, without the blocks of lines that occur again anywhere, and counts of what went.
 
-    Only chunks with ``min_lines`` non-blank lines can go, and only if their bytes are equal: a
-    fingerprint merely chooses which chunks are compared. With ``keep_first``, the earliest
-    occurrence in the document with the smallest key stays; null keys come first, and among equal
-    keys any one does. The counts are ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``.
+    Every run of ``min_lines`` or more non-blank lines that recurs goes whole, with the blank lines
+    inside it, and only if the bytes are equal: a fingerprint merely chooses which runs are compared.
+    With ``keep_first``, a run goes only if an equal one starts before it, so each non-blank line
+    stays at least once. Documents count in the order of their keys; null keys come first, and equal
+    keys in any order. The counts are ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``. The
+    chunks are those of ``chunk_lines``, cut again at the ends of what goes; ``window`` and
+    ``mean_lines`` shape them, but have no say in which lines go.
 
     A null text stays null and has no chunks. An empty text is one chunk and stays. A text that
-    loses every chunk becomes empty. Texts of any length are cut whole, in linear time.
+    loses every non-blank line becomes empty. Texts of any length are cut whole, in linear time.
     Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     _check(window, mean_lines, min_lines)
     work = with_row_key(set_aside(documents, id=key, text=text))
+    work = join_by_row(work, _repeated_runs(work, min_lines, keep_first))
+    work = _with_cuts(work, window, mean_lines, min_lines)
 
-    chunks = _with_chunks(work, window, mean_lines, min_lines).where(f"size(filled) >= {min_lines}")
-    chunks = chunks.selectExpr("row_key", "posexplode(chunks) AS (number, chunk)")
-    prints = stage(chunks.selectExpr("row_key", "number", "xxhash64(chunk) AS fingerprint"), "chunk-fingerprints")
-    counted = with_group_totals(prints, "fingerprint", F.count("*").alias("copies"), spread_by="row_key")
-
-    suspects = join_by_row(work, _numbers_by_row(counted.where("copies > 1")), "inner")
-    contents = r"transform(numbers, k -> named_struct('number', k, 'content', concat_ws('\n', chunks[k])))"
-    suspects = _with_chunks(suspects, window, mean_lines, min_lines)
-    suspects = stage(suspects.selectExpr("id", "row_key", f"inline({contents})"), "suspect-chunks")
-
-    # Naming the one occurrence that stays needs no join on the content, however common it is.
-    first = F.expr("min(struct(id, row_key, number)) AS first")
-    equal = suspects.groupBy("content").agg(first, F.count("*").alias("copies"))
-    spared = equal.where(F.lit(keep_first) | (F.col("copies") == 1)).select("first.row_key", "first.number")
-    removed = suspects.select("row_key", "number").join(spared, ["row_key", "number"], "left_anti")
-
-    work = join_by_row(work, stage(_numbers_by_row(removed), "removed-chunks"))
-    work = work.withColumn("numbers", F.expr("coalesce(numbers, array())"))
-    work = _with_chunks(work, window, mean_lines, min_lines)
-    kept = "flatten(transform(array_except(sequence(0, size(chunks) - 1), numbers), k -> chunks[k]))"
+    places = "sequence(1, size(lines))"
+    runs = f"transform(coalesce(numbers, array()), k -> sequence(filled[k], filled[k + {min_lines - 1}]))"
+    work = derive(work, covered=f"array_distinct(flatten({runs}))")
+    work = derive(work, gone=f"IF(size(covered) > 0 AND size(array_except(filled, covered)) = 0, {places}, covered)")
+    work = derive(work, preceding="transform(gone, place -> place - 1)")
+    edges = "array_remove(concat(array_except(preceding, gone), array_except(gone, preceding)), 0)"
+    work = derive(work, ends=f"array_union(cuts, {edges})")
+    kept = f"transform(array_except({places}, gone), place -> lines[place - 1])"
     return hand_back(
         work,
         documents,
-        kept_text=F.expr(rf"IF(size(numbers) = 0, text, concat_ws('\n', {kept}))"),
-        n_chunks=F.expr("bigint(IF(text IS NULL, 0, size(chunks)))"),
-        n_removed_chunks=F.expr("bigint(size(numbers))"),
-        n_removed_lines=F.expr("aggregate(numbers, 0L, (total, k) -> total + size(chunks[k]))"),
+        kept_text=F.expr(rf"IF(size(gone) = 0, text, concat_ws('\n', {kept}))"),
+        n_chunks=F.expr("bigint(IF(text IS NULL, 0, size(ends)))"),
+        n_removed_chunks=F.expr("bigint(IF(text IS NULL, 0, size(array_intersect(ends, gone))))"),
+        n_removed_lines=F.expr("bigint(size(gone))"),
     )

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -11,6 +12,37 @@ def lines(draw, count):
     return [corpus.prose(draw, 4) for _ in range(count)]
 
 
+def runs_of(text, min_lines):
+    """Each shortest run that may go, as its lines and their places."""
+    split = (text or "").split("\n")
+    filled = [at for at, line in enumerate(split) if line.strip()]
+    return [(tuple(split[a : b + 1]), range(a, b + 1)) for a, b in zip(filled, filled[min_lines - 1 :])]
+
+
+def assert_equals_brute_force(documents, keep_first, min_lines=2):
+    chunked = corpus.collected(chunk_lines(documents, min_lines=min_lines))
+    chunked.sort(key=lambda row: (row["doc_id"] is not None, row["doc_id"]))
+    counts = Counter(run for row in chunked for run, _ in runs_of(row["text"], min_lines))
+    seen, expected = set(), Counter()
+    for row in chunked:
+        split, gone = (row["text"] or "").split("\n"), set()
+        for run, places in runs_of(row["text"], min_lines):
+            if run in seen if keep_first else counts[run] > 1:
+                gone.update(places)
+            seen.add(run)
+        if gone and all(at in gone for at, line in enumerate(split) if line.strip()):
+            gone = set(range(len(split)))
+        text = row["text"] and "\n".join(line for at, line in enumerate(split) if at not in gone)
+        ends = set(accumulate(chunk.count("\n") + 1 for chunk in row["chunks"] or []))
+        ends |= {at for at in range(1, len(split)) if (at in gone) != (at - 1 in gone)}
+        expected[row["doc_id"], text, len(ends), sum(end - 1 in gone for end in ends), len(gone)] += 1
+
+    found = corpus.collected(remove_repeated_chunks(documents, keep_first=keep_first, min_lines=min_lines))
+    columns = ("doc_id", "kept_text", "n_chunks", "n_removed_chunks", "n_removed_lines")
+    assert Counter(tuple(row[name] for name in columns) for row in found) == expected
+    return found
+
+
 def test_chunks_rebuild_the_text_and_survive_a_shift(spark):
     draw = random.Random(5)
     body = lines(draw, 600)
@@ -23,7 +55,7 @@ def test_chunks_rebuild_the_text_and_survive_a_shift(spark):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_removal_equals_counting_the_chunks(spark, keep_first):
+def test_removal_equals_counting_the_runs(spark, keep_first):
     draw = random.Random(6)
     footer = lines(draw, 20)
     texts = [
@@ -35,23 +67,26 @@ def test_removal_equals_counting_the_chunks(spark, keep_first):
         *corpus.ODD_TEXTS,
     ]
     documents = corpus.table(spark, [*corpus.numbered(texts), (0, texts[0]), (None, texts[1])])
-    chunked = corpus.collected(chunk_lines(documents))
-    chunked.sort(key=lambda row: (row["doc_id"] is not None, row["doc_id"]))
-    counts, seen, expected = Counter(chunk for row in chunked for chunk in row["chunks"] or []), set(), Counter()
-    for row in chunked:
-        kept, gone = [], []
-        for chunk in row["chunks"] or []:
-            several_lines = sum(bool(line.strip()) for line in chunk.split("\n")) >= 2
-            repeated = chunk in seen if keep_first else counts[chunk] > 1
-            (gone if several_lines and repeated else kept).append(chunk)
-            seen.add(chunk)
-        text = None if row["text"] is None else "\n".join(kept)
-        expected[row["doc_id"], text, len(kept + gone), len(gone), sum(chunk.count("\n") + 1 for chunk in gone)] += 1
-
-    found = corpus.collected(remove_repeated_chunks(documents, keep_first=keep_first))
-    columns = ("doc_id", "kept_text", "n_chunks", "n_removed_chunks", "n_removed_lines")
-    assert Counter(tuple(row[name] for name in columns) for row in found) == expected
-    assert all(row["n_removed_lines"] >= 10 for row in found if row["doc_id"] in range(40))
+    found = assert_equals_brute_force(documents, keep_first)
+    assert all(row["n_removed_lines"] >= len(footer) for row in found if row["doc_id"] in range(40))
+
+
+@pytest.mark.parametrize("keep_first, min_lines", [(True, 1), (True, 2), (False, 3)])
+def test_overlapping_runs_and_blank_lines(spark, keep_first, min_lines):
+    draw = random.Random(9)
+    texts = ["\n".join(draw.choices([*"aaabcdefg", "", " "], k=draw.randint(1, 14))) for _ in range(120)]
+    assert_equals_brute_force(corpus.table(spark, corpus.numbered(texts)), keep_first, min_lines)
+
+
+def test_planted_blocks_of_two_to_eight_lines_go_whole_and_their_neighbours_stay(spark):
+    draw, texts, expected = random.Random(10), [], []
+    for block in [lines(draw, count) for count in range(2, 9) for _ in range(20)]:
+        for copy in range(3):
+            above, below = lines(draw, draw.randint(0, 4)), lines(draw, draw.randint(0, 4))
+            texts.append("\n".join(above + block + below))
+            expected.append("\n".join(above + below) if copy else texts[-1])
+    found = corpus.collected(remove_repeated_chunks(corpus.table(spark, corpus.numbered(texts))))
+    assert {row["doc_id"]: row["kept_text"] for row in found} == dict(enumerate(expected))
 
 
 @pytest.mark.parametrize("min_lines", [1, 2, 4])
