@@ -15,8 +15,10 @@ from chartsift.llm.frames import derive
 KINDS = ("email", "ip", "card", "phone", "national_id", "account", "secret")
 
 _CONTEXT_CHARS = 32
-# A span that no format check vouches for is a candidate from this length on.
+# A span that no format check vouches for is a candidate from this length on, or at any length if named as a secret.
 _SHORTEST_GUESS = 6
+_PASSWORD_WORDS = "password|passwd|pwd"
+_SECRET_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|bearer|auth|credentials?"
 
 _DIGITS = "regexp_replace(c.value, '[^0-9]+', '')"
 _PASSES_LUHN = f"""length({_DIGITS}) BETWEEN 13 AND 19 AND aggregate(
@@ -48,7 +50,7 @@ GENERATORS = (
     Generator("national_id", "[0-9]", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
     Generator("account", "[0-9]", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", "[0-9]|[A-Z]{16}", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|[A-Z]{16})[\w-]{16,}+"),
-    Generator("secret", "[=:]", r'(?<=[=:]|[=:][ "]|[=:] ")[^\s"=:,;]++(?<!\.)'),
+    Generator("secret", "[=:]", r'(?<=[=:]|[=:][ "]|[=:] ")(?:\.*+[^\s"=:,;.]++)++'),
 )
 
 
@@ -75,7 +77,7 @@ FEATURES = (
     _cue("call|phone|tel|mobile|cell|fax|dial|reach|contact"),
     _cue("card|visa|mastercard|amex|credit|debit|iban|account|transfer"),
     _cue("ssn|social|security|taxpayer|insurance"),
-    _cue("password|passwd|pwd|secret|token|key|bearer|auth|credentials?"),
+    _cue(_SECRET_WORDS),
     _cue("order|invoice|isbn|ref|serial|part|version|build|commit|checksum|tracking|total|date|time|page"),
     r"""c.before RLIKE r'[=:] ?"?$'""",
     r"c.after RLIKE r'^ ?(?:[%€$]|(?:units|items|km|kg|ms|am|pm)\b)'",
@@ -93,7 +95,8 @@ def with_candidates(work: DataFrame) -> DataFrame:
     """Add the ``candidates`` of a non-null ``text``, with kind number, start, end, certainty and features.
 
     Spark's patterns give no positions, so these are summed from the lengths of the matches and of
-    the gaps between them, which also supply the context.
+    the gaps between them, which also supply the context. That reaches back into the previous match,
+    which may be the cue, as in ``login: pwd=...``.
     """
     numbered = list(enumerate(GENERATORS))
     hints = {hint: f"hint{at}" for at, hint in enumerate(dict.fromkeys(one.hint for one in GENERATORS))}
@@ -104,7 +107,8 @@ def with_candidates(work: DataFrame) -> DataFrame:
         "strides": lambda n, one: f"transform(found{n}, (value, k) -> length(gaps{n}[k]) + length(value))",
         "spans": lambda n, one: f"""transform({running(f"strides{n}", "a + b")}, (stop, k) -> named_struct(
             'generator', {n}, 'kind', {KINDS.index(one.kind)}, 'end', stop, 'value', found{n}[k],
-            'before', right(gaps{n}[k], {_CONTEXT_CHARS}), 'after', left(gaps{n}[k + 1], {_CONTEXT_CHARS})))""",
+            'before', right(coalesce(get(found{n}, k - 1), '') || gaps{n}[k], {_CONTEXT_CHARS}),
+            'after', left(gaps{n}[k + 1], {_CONTEXT_CHARS})))""",
     }
     for name, step in steps.items():
         work = derive(work, **{f"{name}{n}": step(n, one) for n, one in numbered})
@@ -112,8 +116,11 @@ def with_candidates(work: DataFrame) -> DataFrame:
     certain = f"CASE c.generator {certain} END"
     proposed = f"concat({', '.join(f'spans{n}' for n, _ in numbered)})"
     features = ", ".join(f"double({feature})" for feature in FEATURES)
+    # Words such as "key" are common in prose, so they name a short value only if they stand right before it.
+    naming = _cue(rf"{_PASSWORD_WORDS}|(?:{_SECRET_WORDS})\W*+$")
+    named = f"c.kind = {KINDS.index('secret')} AND {naming}"
     described = f"""transform(
-        filter({proposed}, c -> length(c.value) >= {_SHORTEST_GUESS} OR {certain}),
+        filter({proposed}, c -> length(c.value) >= {_SHORTEST_GUESS} OR ({named}) OR {certain}),
         c -> named_struct(
             'kind', c.kind, 'start', c.end - length(c.value), 'end', c.end,
             'certain', {certain}, 'features', array({features})))"""

@@ -61,6 +61,24 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert {row["doc_id"]: spans_of(row) for row in found} == {0: (), 1: (), 2: (("email", 0, 200_003),), 3: many}
 
 
+def test_short_secrets_and_those_that_end_a_sentence_reach_the_model(spark):
+    # These passwords are made up for the test.
+    expected = {
+        "password=hunter2x9.": ["hunter2x9"],
+        "password=hun.ter2x9... Next": ["hun.ter2x9"],
+        "pwd: 47a11": ["47a11"],
+        "login: pwd=4a.": ["4a"],
+        "password for ann: 47a11": ["47a11"],
+        'api_key = "4a7"': ["4a7"],
+        "the key point: we go": [],
+        "pwd: ...": [],
+        "page: 47a11": [],
+        "pwd=" + "a." * 100_000: ["a." * 99_999 + "a"],
+    }
+    found = corpus.collected(find_personal_data(corpus.table(spark, corpus.numbered(expected)), SpanModel("1D", {})))
+    assert {row["text"]: [row["text"][start:end] for _, start, end in spans_of(row)] for row in found} == expected
+
+
 def sentences(seed, count):
     draw, rows = random.Random(seed), []
     for _ in range(count):
