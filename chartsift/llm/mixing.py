@@ -8,6 +8,7 @@ least-squares problem, one per document, and projected gradient descent keeps th
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from chartsift.operators.shaping import compute_once
 
 # As a share of all tokens. It keeps a domain that is all but absent from dictating the steps.
 _DAMPING = 0.01
+# A derived budget is meant to meet the weights, so a share that is further off than this is reported.
+_NOTABLE_MISS = 0.01
 
 
 def _tokens() -> Column:
@@ -81,12 +84,30 @@ def _sums(table: DataFrame, terms: Sequence[str]) -> np.ndarray:
     return np.array(table.selectExpr(*[f"zeroifnull(sum({term}))" for term in terms]).first(), float)
 
 
+def _largest_budget(members: DataFrame, shares: np.ndarray, max_rate: float) -> float:
+    """The budget at which meeting the shares takes ``max_rate`` for the documents of the scarcest domain.
+
+    Documents are grouped by their likeliest domain. A domain without any sets no limit, or nothing would be left.
+    """
+    domains, likeliest = range(len(shares)), "array_position(posteriors, array_max(posteriors)) - 1"
+    supply = _sums(members, [f"IF({likeliest} = {b}, n_tokens * posteriors[{a}], 0)" for a in domains for b in domains])
+    needed = np.linalg.pinv(supply.reshape(len(shares), -1)) @ (supply.sum() * shares)
+    return max_rate / max(needed.max(), 1.0)
+
+
+def _warn_if_missed(domains: Sequence[str], expected: np.ndarray, shares: np.ndarray) -> None:
+    reached = expected / (expected.sum() or 1.0)
+    if np.abs(reached - shares).max() > _NOTABLE_MISS:
+        listed = ", ".join(f"{name} {got:.1%} for {share:.1%}" for name, got, share in zip(domains, reached, shares))
+        warnings.warn(f"the mixture misses its weights: {listed}", stacklevel=3)
+
+
 def fit_mixture(
     documents: DataFrame,
     model: HashedClassifier,
     weights: Mapping[str, float],
     *,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 50,
@@ -101,6 +122,9 @@ def fit_mixture(
     shows. Texts of any length are read whole, once; each step is one sum per domain over a narrow
     table, so no source or domain is ever gathered in one place.
 
+    A ``budget`` of None is the largest that the measured domain totals allow under ``max_rate``. If
+    the weights are missed even so, as when a domain has no document, a warning lists the shares.
+
     Null and blank texts have no tokens and get rate 0. Equal texts get equal rates, and each row is
     drawn on its own. A domain of the model that has no weight gets the weight 0.
     Other columns pass through unless a result has their name, and an empty table stays empty.
@@ -108,7 +132,7 @@ def fit_mixture(
     shares = np.array([weights.get(domain, 0.0) for domain in model.classes], float)
     if set(weights) - set(model.classes) or shares.min() < 0 or not 0 < shares.sum() < math.inf:
         raise ValueError(f"the weights must be non-negative, not all zero, and among {', '.join(model.classes)}")
-    if budget <= 0 or max_rate <= 0:
+    if (budget is not None and budget <= 0) or max_rate <= 0:
         raise ValueError("the budget and the highest rate must be positive")
     work = with_row_key(set_aside(documents, id=key, text=text))
     members = model.with_posteriors(work, _tokens()).selectExpr("row_key", "n_terms AS n_tokens", "posteriors")
@@ -117,6 +141,8 @@ def fit_mixture(
     # Measuring the residual by the inverse of this matrix makes a step of length 1 safe for every domain.
     overlap = _sums(members, [f"n_tokens * posteriors[{a}] * posteriors[{b}]" for a in domains for b in domains])
     tokens = overlap.sum()
+    if derived := budget is None:
+        budget = _largest_budget(members, shares / shares.sum(), max_rate)
     metric = np.linalg.pinv(overlap.reshape(len(shares), -1) + _DAMPING * tokens * np.eye(len(shares)))
     wanted, start, steps = budget * tokens * shares / shares.sum(), float(min(budget, max_rate)), []
     expected, moved = start * overlap.reshape(len(shares), -1).sum(axis=1), math.inf
@@ -125,6 +151,8 @@ def fit_mixture(
         rated = compute_once(members, rate=_rate(start, steps, max_rate))
         before, expected = expected, _sums(rated, [f"rate * n_tokens * posteriors[{a}]" for a in domains])
         moved = np.abs(expected - before).max()
+    if derived and tokens:
+        _warn_if_missed(model.classes, expected, shares / shares.sum())
 
     rated = compute_once(members, rate=F.when(F.col("n_tokens") > 0, _rate(start, steps, max_rate)).otherwise(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixture"), F.lit(seed), "row_key"), 12) / 2**52

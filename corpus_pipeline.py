@@ -22,9 +22,6 @@ from chartsift.runtime import build_session, output_folder
 from chartsift.sources.filesystem import exists, literal, matching_paths
 from chartsift.sources.warehouse import Warehouse
 
-# Repeating documents would undo the deduplication, so the mixture is this share of the clean tokens.
-TOKEN_BUDGET = 0.6
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard policy rejects, null and empty texts among them."""
@@ -42,9 +39,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw rows, none twice, so that the domains have their target weights. Texts without words go."""
+    """Draw as many rows as the domains' target weights allow, none twice. Texts without words go."""
     model = jobs.domain_model(spark, sf_dir)
-    return fit_mixture(docs, model, jobs.DOMAIN_WEIGHTS, budget=TOKEN_BUDGET, max_rate=1.0).sample()
+    # Repeating documents would undo the deduplication.
+    return fit_mixture(docs, model, jobs.DOMAIN_WEIGHTS, budget=None, max_rate=1.0).sample()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

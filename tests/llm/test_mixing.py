@@ -3,6 +3,8 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+from chartsift.llm import jobs
 from chartsift.llm.mixing import fit_mixture, train_domain_model
 from tests.llm import corpus
 
@@ -58,6 +60,30 @@ def test_a_target_out_of_reach_is_approached_within_the_bounds(model, documents)
     assert sum(rates[number] for number in range(1400, 1800)) < 8
 
 
+def corpus_of(spark, **counts):
+    draw = random.Random(11)
+    texts = [document(draw, domain) for domain, count in counts.items() for _ in range(count)]
+    return corpus.table(spark, corpus.numbered(texts))
+
+
+@pytest.mark.parametrize("books", [1000, 200])
+def test_the_pipeline_draws_as_much_as_the_scarcest_domain_allows(spark, model, monkeypatch, books):
+    monkeypatch.setattr(jobs, "domain_model", lambda spark, data_dir: model)
+    monkeypatch.setattr(jobs, "DOMAIN_WEIGHTS", {"web": 2, "code": 1, "books": 1})
+    mixed = corpus_pipeline.mix(spark, corpus_of(spark, web=2000, code=1000, books=books), "")
+    drawn = [row["doc_id"] for row in corpus.collected(mixed)]
+    counts = Counter("web" if number < 2000 else "code" if number < 3000 else "books" for number in drawn)
+    assert len(drawn) == len(set(drawn)) and counts["books"] >= 0.99 * books
+    assert dict(counts) == pytest.approx({"web": 2 * books, "code": books, "books": books}, abs=50)
+
+
+def test_an_absent_domain_is_reported_and_does_not_empty_the_mixture(spark, model):
+    documents, weights = corpus_of(spark, web=300, code=100), {"web": 2, "code": 1, "books": 1}
+    with pytest.warns(UserWarning, match="misses its weights.*books"):
+        mixture = fit_mixture(documents, model, weights, budget=None, max_rate=1.0)
+    assert [mixture.expected["web"], mixture.expected["code"]] == pytest.approx([6000, 3000], rel=0.02)
+
+
 def test_a_very_long_text_counts_whole(spark, model):
     long = corpus.table(spark, [(1, document(random.Random(0), "books", 200_000))])
     (row,) = corpus.collected(fit_mixture(long, model, {"books": 1}).rates())
