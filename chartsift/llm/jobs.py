@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from chartsift.llm import quality
 from chartsift.llm.archive import Archive, list_pages
 from chartsift.llm.decontamination import find_contamination
+from chartsift.llm.filter_audit import COPY, TEXT_FILTERS, audit_filters, judge_documents
 from chartsift.llm.frames import bounded_sample
+from chartsift.llm.hard_negatives import mine_hard_negatives
+from chartsift.llm.html_extraction import extract_main_text
 from chartsift.llm.jaccard_join import group_near_duplicates
 from chartsift.llm.line_dedup import remove_repeated_chunks
 from chartsift.llm.mixing import fit_mixture, train_domain_model
@@ -28,8 +31,10 @@ DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 SHARDS = 40
+ANCHOR_EVERY = 50
 DOMAIN_WEIGHTS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.15}
 
 
@@ -126,3 +131,33 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_warc(archive.records(), f"{folder}/warc")
     listed, key_type = list_pages(read_warc(spark, f"{folder}/warc")), pages.schema["page_id"].dataType
     return listed.withColumns({name: F.col(name).cast(key_type) for name in ("page_id", "refers_to")})
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and how many labelled documents that costs.
+
+    The letters A to E stand for short, repetitive, capital-heavy, symbol-bearing and copied texts.
+    """
+    warehouse, letters = Warehouse(spark, data_dir), dict(zip([*TEXT_FILTERS, COPY], "ABCDE"))
+    verdicts = judge_documents(spread(warehouse.table(DOCUMENTS).select("doc_id", "source", "text"), "doc_id"))
+    losses = F.expr("bool_or(quality = 1) AS good_lost"), F.expr("bool_or(toxic = 1) AS toxic_lost")
+    labels = warehouse.table(LABELS).groupBy("doc_id").agg(*losses)
+    labelled = verdicts.withColumnsRenamed(letters).join(labels.hint("shuffle_hash"), "doc_id", "left")
+    audit = audit_filters(labelled, list(letters.values()), part="source", tallies=["good_lost", "toxic_lost"])
+    return audit.steps(separator="")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    extracted = extract_main_text(spread(Warehouse(spark, data_dir).table(PAGES), "page_id"))
+    return extracted.selectExpr("page_id", "url", "main_text AS text", "bigint(length(main_text)) AS n_chars")
+
+
+def triplets_of(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """The hard negatives, among all rows, of those whose id is divisible by ``anchor_every``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0).triplets
+
+
+def training_triplets(spark: SparkSession, data_dir: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Anchors with their five closest rows of the same label, and three hard negatives for each of those."""
+    return triplets_of(Warehouse(spark, data_dir).table(EMBEDDINGS), anchor_every)
