@@ -13,8 +13,9 @@ from chartsift.functions.codes import share_a_code
 from chartsift.functions.dates import day_of
 from chartsift.functions.tags import is_affirmed
 from chartsift.operators.dictionary import Dictionary
-from chartsift.operators.documents import LONGEST_INLINE_LIST, keep_listed, select_documents
+from chartsift.operators.documents import select_documents
 from chartsift.operators.joins import filter_capacity, maybe_listed
+from chartsift.operators.layout import skip_other_buckets
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import searchable_sentences
 from chartsift.operators.stays import (
@@ -26,7 +27,7 @@ from chartsift.operators.stays import (
     stay_windows,
     window_keys,
 )
-from chartsift.period import Period
+from chartsift.period import Period, split_at
 from chartsift.schemas import NOTE, require_columns
 
 # What identifies a finding: the stay, the dictionary row and the sentence.
@@ -51,19 +52,20 @@ def audited_stays(documents: DataFrame, period: Period, policy: StayPolicy = DEF
 
 
 def _within_reach(notes: DataFrame, windows: DataFrame) -> tuple[DataFrame, int]:
-    """The notes from the first day of any window on, as a filter that reaches the scan, and the windows' number.
+    """The notes from the first day of any window on, as filters that reach the scan, and the windows' number.
 
-    A very long stay, often one with a placeholder admission, opens the archive for its patient alone.
+    A very long stay, often one with a placeholder admission, opens the archive in a second scan.
+    Of a published snapshot, that one reads only the buckets of the patients who have such a stay.
     """
     is_long = f"datediff(sortie, entreele) > {_LONG_STAY_DAYS}"
-    first_days = "string(min(opens))", f"string(min(opens) FILTER (WHERE NOT {is_long}))"
+    opens = "min(greatest(opens, DATE '0001-01-01'))"
+    first_days = f"string({opens})", f"string({opens} FILTER (WHERE NOT {is_long}))"
     earliest, usual, count = windows.selectExpr(*first_days, "count(*)").first()
-    notes = notes.where(F.expr("dateDebut") >= earliest)
-    if usual != earliest:
-        patients = windows.where(is_long).select("patient_ipp").distinct().take(LONGEST_INLINE_LIST + 1)
-        if len(patients) <= LONGEST_INLINE_LIST:
-            notes = keep_listed(notes, "ipp", [ipp for (ipp,) in patients], or_where=F.expr("dateDebut") >= usual)
-    return notes, count
+    recent = select_documents(notes, period=Period(usual)) if usual else notes.limit(0)
+    if usual == earliest:
+        return recent, count
+    older = select_documents(notes, period=Period(earliest, usual and split_at(usual)[0].end))
+    return recent.union(skip_other_buckets(older, "ipp", windows.where(is_long).selectExpr("patient_ipp ipp"))), count
 
 
 def notes_for(documents: DataFrame, period: Period, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:

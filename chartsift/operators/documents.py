@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators.joins import fits_broadcast, join_lookup
+from chartsift.operators.layout import BUCKETS_MARK, skip_other_buckets, skip_other_years
 from chartsift.period import Period
 from chartsift.schemas import quoted, require_columns
 
@@ -25,6 +27,20 @@ def as_list(values: str | Iterable[str] | None) -> list[str]:
     return [values] if isinstance(values, str) else [] if values is None else list(values)
 
 
+def as_table(spark: SparkSession, column: str, listed: Listed) -> DataFrame:
+    """A list, however it was given, as a table with just that column."""
+    if isinstance(listed, DataFrame):
+        require_columns(listed, [column], "the list")
+        return listed.select(column)
+    values = [str(value) for value in as_list(listed) if value is not None]
+    return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
+
+
+def reusable(listed: Listed | None) -> DataFrame | list[str] | None:
+    """A list that can be gone through more than once."""
+    return listed if listed is None or isinstance(listed, DataFrame) else as_list(listed)
+
+
 def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column | None = None) -> DataFrame:
     """The rows whose ``column`` is listed or that meet ``or_where``. Repeats in the list add nothing."""
     if not isinstance(listed, DataFrame):
@@ -32,9 +48,7 @@ def keep_listed(table: DataFrame, column: str, listed: Listed, or_where: Column
         if len(listed) <= LONGEST_INLINE_LIST:
             is_listed = F.col(column).isin(listed)
             return table.where(is_listed if or_where is None else is_listed | or_where)
-        listed = table.sparkSession.createDataFrame([(value,) for value in listed], f"{column} string")
-    require_columns(listed, [column], "the list")
-    values = listed.select(column)
+    values = as_table(table.sparkSession, column, listed)
     balance = {"spread_by": "store_id" if "store_id" in table.columns else column, "small": fits_broadcast(values)}
     if or_where is None:
         kept = join_lookup(table, values.distinct(), column, "left_semi", **balance)
@@ -69,7 +83,7 @@ def select_documents(
     Empty ``sources`` or ``types`` filter nothing, whereas empty ``ids`` or ``patients`` select
     nothing. A patient passes by being listed or by lying in the inclusive ``patient_range``,
     either bound of which may be ``None``; ids always compare as text. ``period`` applies to the
-    day of ``date_field``.
+    day of ``date_field``. Of a published snapshot, only the patients' and the period's folders are read.
     """
     if date_field not in DATE_FIELDS:
         raise ValueError(f"a period applies to {' or '.join(DATE_FIELDS)}, not to {date_field!r}")
@@ -78,10 +92,13 @@ def select_documents(
     if wanted := as_list(types):
         documents = documents.where(F.col("type.libelle").isin(wanted))
     if period is not None:
-        documents = documents.where(period.covers_timestamp(date_field))
+        documents = skip_other_years(documents, date_field, period).where(period.covers_timestamp(date_field))
+    in_range = None if patient_range in (None, (None, None)) else _in_range(F.col("ipp"), *patient_range)
+    patients = reusable(patients)
+    if patients is not None and in_range is None and BUCKETS_MARK in documents.schema["ipp"].metadata:
+        documents = skip_other_buckets(documents, "ipp", as_table(documents.sparkSession, "ipp", patients))
     if ids is not None:
         documents = keep_listed(documents, "id", ids)
-    in_range = None if patient_range in (None, (None, None)) else _in_range(F.col("ipp"), *patient_range)
     if patients is not None:
         return keep_listed(documents, "ipp", patients, or_where=in_range)
     return documents if in_range is None else documents.where(in_range)

@@ -42,8 +42,8 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_key)
 
 
-def fan_out(table: DataFrame, unique_key: str) -> DataFrame:
+def fan_out(table: DataFrame, *unique_key: str) -> DataFrame:
     """Share out rows that are about to multiply, which Spark would pack into few tasks for their small size."""
     spark = table.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return table.repartition(partitions, unique_key)
+    return table.repartition(partitions, *unique_key)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.functions.dates import day_of
-from chartsift.operators.documents import DATE_FIELDS, Listed, as_list, keep_listed, select_documents
+from chartsift.operators.documents import DATE_FIELDS, Listed, keep_listed, reusable, select_documents
 from chartsift.operators.projection import Patterns, project_fields, prune_schema
 from chartsift.operators.ranking import number_rows
 from chartsift.period import AUDIT_YEAR, Period
@@ -68,7 +68,8 @@ def extract_documents(
     ``with_storage`` adds the ``snapshot`` and the file that each row is ``stored_in``, unless the
     documents have a field of that name themselves.
     """
-    documents = warehouse.fields_of(DOCUMENTS, snapshot, include, exclude, also=_FILTER_COLUMNS)
+    patients = reusable(patients)
+    documents = warehouse.fields_of(DOCUMENTS, snapshot, include, exclude, _FILTER_COLUMNS, patients=patients)
     wanted = prune_schema(documents.schema, include, exclude).names
     unwanted = [name for name in documents.columns if name not in wanted]
     if with_storage:
@@ -93,8 +94,9 @@ def fetch_documents(
     An id may be stored more than once; ``limit_to_asked`` returns no more rows than ids were
     given, the first stored.
     """
-    ids = ids if isinstance(ids, DataFrame) else as_list(ids)
-    found = keep_listed(warehouse.fields_of(DOCUMENTS, snapshot, include, exclude, also=["store_id", "id"]), "id", ids)
+    ids = reusable(ids)
+    documents = warehouse.fields_of(DOCUMENTS, snapshot, include, exclude, ["store_id", "id"], ids=ids)
+    found = keep_listed(documents, "id", ids)
     if limit_to_asked:
         asked = ids.count() if isinstance(ids, DataFrame) else len(ids)
         numbered = number_rows(found.select("store_id"), ["store_id"], "position")
@@ -111,7 +113,8 @@ def fetch_patients(
     exclude: Patterns = BULKY_PATIENT_FIELDS,
 ) -> DataFrame:
     """The records of these patients, whatever their schema, as long as it has ``ipp``."""
-    records = warehouse.fields_of(PATIENTS, snapshot, include, exclude, also=["ipp"])
+    patients = reusable(patients)
+    records = warehouse.fields_of(PATIENTS, snapshot, include, exclude, ["ipp"], patients=patients)
     require_columns(records, ["ipp"], "the patient records")
     return project_fields(keep_listed(records, "ipp", patients), include, exclude)
 

@@ -18,18 +18,17 @@ def linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("ipp", F.col("component").alias("group_ipp"), "group_size")
 
 
+def citations(records: DataFrame) -> DataFrame:
+    """One row of ``ipp`` and ``id`` for each time that a patient record cites a document."""
+    lists = F.array_compact(F.array_append(or_empty("tumeurs.documents"), F.col("suivi.documents")))
+    return records.select("ipp", F.explode(F.flatten(lists)).alias("id")).where(F.isnotnull("id"))
+
+
 def patient_record_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document id cited in a patient record: ``ok``, an ``other_patient``'s, or ``unknown``."""
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.documents().select("id", "ipp")
-    lists = F.array_compact(F.array_append(or_empty("tumeurs.documents"), F.col("suivi.documents")))
-    cited = (
-        warehouse.table(PATIENTS)
-        .select("ipp", F.explode(F.flatten(lists)).alias("id"))
-        .where(F.isnotnull("id"))
-        .groupBy("ipp", "id")
-        .agg(F.count("*").alias("citations"))
-    )
+    cited = citations(warehouse.table(PATIENTS)).groupBy("ipp", "id").agg(F.count("*").alias("citations"))
     known = stored.select("id", F.lit("other_patient").alias("if_known")).distinct()
     owned = stored.withColumn("if_owned", F.lit("ok")).distinct()
     return (

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +33,32 @@ def portable_uri(spark: SparkSession, path: str) -> str:
     return f"{scheme}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
 
 
-def reads_from(table: DataFrame, path: str) -> bool:
-    """Whether a table reads the file at a path or any below it. Its list of files stays in the JVM."""
-    spark, uri = table.sparkSession, _uri(table.sparkSession, path)
-    java, names = spark._jvm.java, input_files(table)
-    listed = spark.sparkContext._gateway.new_array(java.lang.Object, len(names))
-    java.lang.System.arraycopy(names, 0, listed, 0, len(names))
-    files = java.util.TreeSet(java.util.Arrays.asList(listed))
-    spellings = [f"{uri.getScheme()}:{host}{uri.getRawPath()}" for host in ("", f"//{uri.getRawAuthority() or ''}")]
-    return any(files.contains(name) or (files.ceiling(f"{name}/") or "").startswith(f"{name}/") for name in spellings)
+def size_if_file(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at a path, or ``None`` if it is a folder."""
+    system, located = _locate(spark, path)
+    status = system.getFileStatus(located)
+    return status.getLen() if status.isFile() else None
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_small_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear whole, unless there is one already, and say whether it did.
+
+    Of two writers at the same moment only one succeeds where renaming never replaces a file, as on HDFS.
+    """
+    system, located = _locate(spark, path)
+    draft = located.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not system.exists(located) and system.rename(draft, located):
+        return True
+    system.delete(draft, False)
+    return False
 
 
 def input_files(table: DataFrame) -> Sequence[str]:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartsift.operators.dictionary import Dictionary
+from chartsift.operators.documents import Listed, as_table, keep_listed
 from chartsift.operators.projection import Patterns, prune_schema
 from chartsift.operators.shaping import is_small_scan
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
+from chartsift.sources.versions import Version, Versions
 
 DOCUMENTS = "clinical_docs"
 PATIENTS = "patient_records"
@@ -34,45 +37,86 @@ NEXT = "next"
 class Warehouse:
     """A folder of tables, each a file or folder called ``<name>.parquet``.
 
-    That is the ``current`` snapshot of a table; any other is ``<name>_<snapshot>.parquet``.
+    That is the ``current`` snapshot of a table; any other is ``<name>_<snapshot>.parquet``. What is
+    published lies beside it under that name and ``.versions``, and from then on is read in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._latest = lambda name, snapshot: self.versions(name, snapshot).latest()
+
+    def pinned(self) -> Warehouse:
+        """A view that keeps to the version of each table that it reads first, for work of several lookups."""
+        view = Warehouse(self.spark, self.folder)
+        view._latest = cache(self._latest)
+        return view
 
     def _path(self, name: str, snapshot: str = CURRENT) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", snapshot):
             raise ValueError(f"{snapshot!r} is not a snapshot name: use letters, digits, - and _")
         return f"{self.folder}/{name if snapshot == CURRENT else f'{name}_{snapshot}'}.parquet"
 
-    def table(self, name: str, snapshot: str = CURRENT) -> DataFrame:
-        """A table as stored. A table or snapshot that is not there is refused."""
+    def versions(self, name: str = DOCUMENTS, snapshot: str = CURRENT) -> Versions:
+        """What has been published of a snapshot."""
+        return Versions(self.spark, f"{self._path(name, snapshot)}.versions")
+
+    def _unpublished(self, name: str, snapshot: str, schema: StructType | None = None) -> DataFrame:
         path = self._path(name, snapshot)
         if not filesystem.exists(self.spark, path):
             raise ValueError(f"there is no snapshot {snapshot!r} of {name} in {self.folder}")
-        return self.spark.read.parquet(filesystem.literal(path))
+        return self.spark.read.load(filesystem.literal(path), "parquet", schema)
+
+    def has(self, name: str, snapshot: str = CURRENT) -> bool:
+        return bool(self._latest(name, snapshot)) or filesystem.exists(self.spark, self._path(name, snapshot))
+
+    def table(self, name: str, snapshot: str = CURRENT) -> DataFrame:
+        """A table as it is now; later publications do not change it. One that is not there is refused."""
+        return self.fields_of(name, snapshot, None, None)
 
     def fields_of(
-        self, name: str, snapshot: str, include: Patterns, exclude: Patterns, also: Iterable[str] = ()
+        self,
+        name: str,
+        snapshot: str,
+        include: Patterns,
+        exclude: Patterns,
+        also: Iterable[str] = (),
+        *,
+        patients: Listed | None = None,
+        ids: Listed | None = None,
     ) -> DataFrame:
-        """A table with the chosen nested fields and the columns in ``also``. No other field is read."""
-        whole = self.table(name, snapshot)
-        if not (include or exclude):
-            return whole
-        kept = {field.name: field for field in prune_schema(whole.schema, include, exclude)}
-        kept.update({field.name: field for field in whole.schema if field.name in also})
-        schema = StructType([kept[column] for column in whole.columns if column in kept])
-        return self.spark.read.schema(schema).parquet(filesystem.literal(self._path(name, snapshot)))
+        """A table with the chosen nested fields and the columns in ``also``. No other field is read.
+
+        A caller that will keep only some ``patients`` or document ``ids`` may say so. A published
+        snapshot then leaves out the folders that have none of them.
+        """
+        versions, version = self.versions(name, snapshot), self._latest(name, snapshot)
+        whole = None if version else self._unpublished(name, snapshot)
+        schema = StructType.fromJson(version.schema) if version else whole.schema
+        if include or exclude:
+            kept = {field.name: field for field in prune_schema(schema, include, exclude)}
+            kept.update({field.name: field for field in schema if field.name in also})
+            schema = StructType([kept[column] for column in schema.names if column in kept])
+        if not version:
+            return self._unpublished(name, snapshot, schema) if include or exclude else whole
+        if ids is not None:
+            patients = keep_listed(versions.owners(version, as_table(self.spark, "id", ids)), "id", ids)
+        return versions.read(version, schema, None if patients is None else as_table(self.spark, "ipp", patients))
 
     def stream(self, name: str, bytes_per_batch: int = 2**40) -> DataFrame:
-        """A table as a stream of the files that it has and gains. A backlog is worked off batch by batch."""
-        stored = self.table(name)
+        """A table as a stream of the files that it has and gains. A backlog is worked off batch by batch.
+
+        A published version gains no files, and the next version needs a stream of its own.
+        """
+        stored, versions = self.table(name), self.versions(name)
         # Files copied in with an old modification time must not be skipped, hence the long age.
         options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(stored.schema).options(**options)
-        # The braces make a pattern of the name, which lets the table be a single file too.
-        rows = reader.parquet(f"{filesystem.literal(self.folder)}/{{{name}.parquet}}")
+        if version := versions.latest():
+            rows = reader.parquet(filesystem.literal(versions.folder_of(version)), recursiveFileLookup=True)
+        else:
+            # The braces make a pattern of the name, which lets the table be a single file too.
+            rows = reader.parquet(f"{filesystem.literal(self.folder)}/{{{name}.parquet}}")
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores, stored.columns[0]) if is_small_scan(stored) else rows
 
@@ -84,15 +128,29 @@ class Warehouse:
         """The keyword dictionary."""
         return Dictionary(self.table(DICTIONARY), DICTIONARY)
 
-    def publish(self, documents: DataFrame, snapshot: str = CURRENT) -> None:
-        """Store a document collection as a snapshot, replacing that snapshot and no other.
+    def publish(self, documents: DataFrame, snapshot: str = CURRENT) -> Version:
+        """Store a document collection as a snapshot, which replaces that snapshot, and no other, in one step.
 
-        Each file holds one range of sources and dates, so that scans for stays, notes or a period
-        skip most files.
+        The files are laid out so that a patient, an id, a source or a period rules out most of them.
         """
-        require_columns(documents, ["store_id", "source", "dateDebut"], "the documents")
-        path = self._path(DOCUMENTS, snapshot)
-        if filesystem.reads_from(documents, path):
-            raise ValueError(f"the snapshot {snapshot!r} cannot be replaced by documents that are read from it")
-        order = ("source", "dateDebut", "store_id")
-        documents.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+        require_columns(documents, ["store_id", "id", "ipp", "source", "dateDebut"], "the documents")
+        return self._publish(DOCUMENTS, snapshot, documents)
+
+    def publish_patients(self, records: DataFrame, snapshot: str = CURRENT) -> Version:
+        """``publish`` for patient records of any schema that has ``ipp``."""
+        require_columns(records, ["ipp"], "the patient records")
+        return self._publish(PATIENTS, snapshot, records)
+
+    def _publish(self, name: str, snapshot: str, rows: DataFrame) -> Version:
+        versions = self.versions(name, snapshot)
+        replaced = versions.latest()
+        return versions.commit(versions.prepare(rows, are_documents=name == DOCUMENTS), after=replaced)
+
+    def restore(self, number: int, snapshot: str = CURRENT, name: str = DOCUMENTS) -> Version:
+        """Publish an earlier version of a snapshot again. No row is copied."""
+        versions = self.versions(name, snapshot)
+        history = versions.history()
+        for version in history:
+            if version.number == number:
+                return versions.commit(version, after=history[-1])
+        raise ValueError(f"there is no version {number} of snapshot {snapshot!r} of {name} in {self.folder}")

@@ -80,6 +80,24 @@ def plan_of(table):
     return printed.getvalue()
 
 
+def _operators(node):
+    """The operators of a plan that has run, those inside adaptive stages too."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _operators(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return _operators(node.plan())
+    children = node.children()
+    return [node, *(below for at in range(children.size()) for below in _operators(children.apply(at)))]
+
+
+def measure(table, metric, reading=None):
+    """A table's rows, and the total of a SQL metric over its plan, or over the scans that are ``reading`` a column."""
+    rows, nodes = bag(table.collect()), _operators(table._jdf.queryExecution().executedPlan())
+    if reading:
+        nodes = [node for node in nodes if "parquet" in node.nodeName() and reading in node.schema().fieldNames()]
+    return rows, sum(node.metrics().apply(metric).value() for node in nodes if node.metrics().contains(metric))
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -82,9 +82,9 @@ def test_publishing_a_snapshot_again_leaves_the_other_alone(spark, warehouse, tm
     target.publish(warehouse.documents())
     target.publish(warehouse.documents(), "next")
     target.publish(warehouse.documents("next"), "next")
-    with pytest.raises(ValueError, match="read from it"):
-        target.publish(target.documents().where("ipp = '1'"))
     assert bag(target.documents()) == bag(warehouse.documents())
+    target.publish(target.documents().where("ipp = '1'"))
+    assert bag(target.documents()) == bag(warehouse.documents().where("ipp = '1'"))
     assert bag(target.documents("next")) == bag(warehouse.documents("next"))
 
 
