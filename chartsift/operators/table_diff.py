@@ -6,36 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType
 
+from chartsift.operators.checksums import as_text, comparable, rows_that_may_differ, rows_that_may_repeat
 from chartsift.schemas import quoted, require_columns
 
 _DIFFERENCE = "struct<kind:string,column_name:string,left_value:string,right_value:string>"
 
 
-def _comparable(value: Column, data_type: DataType) -> Column:
-    """The value with its maps, which Spark cannot compare, turned into sorted lists."""
-    if "map<" not in data_type.simpleString():
-        return value
-    if isinstance(data_type, MapType):
-        values = F.transform_values(value, lambda _, item: _comparable(item, data_type.valueType))
-        return F.sort_array(F.map_entries(values))
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: _comparable(item, data_type.elementType))
-    fields = [_comparable(value[field.name], field.dataType).alias(field.name) for field in data_type]
-    return F.when(value.isNotNull(), F.struct(*fields))
-
-
-def _as_text(value: Column, data_type: DataType) -> Column:
-    return F.to_json(value) if isinstance(data_type, (ArrayType, MapType, StructType)) else value.cast("string")
-
-
 def _equal(left: Column, left_type: DataType, right: Column, right_type: DataType) -> Column:
     if left_type.simpleString() == right_type.simpleString():
-        return _comparable(left, left_type).eqNullSafe(_comparable(right, right_type))
+        return comparable(left, left_type).eqNullSafe(comparable(right, right_type))
     if isinstance(left_type, NumericType) and isinstance(right_type, NumericType):
         return left.eqNullSafe(right)
-    return _as_text(left, left_type).eqNullSafe(_as_text(right, right_type))
+    return as_text(left, left_type).eqNullSafe(as_text(right, right_type))
 
 
 def _difference(kind: str, column: str | None = None, values: Sequence[Column | None] = (None, None)) -> Column:
@@ -44,7 +28,7 @@ def _difference(kind: str, column: str | None = None, values: Sequence[Column |
 
 def require_unique(table: DataFrame, keys: Sequence[str], what: str) -> None:
     """Refuse a table in which a key repeats, since its rows could not be paired."""
-    counted = table.groupBy(F.struct(*map(quoted, keys)).alias("key")).count()
+    counted = rows_that_may_repeat(table, keys).groupBy(F.struct(*map(quoted, keys)).alias("key")).count()
     if repeated := counted.where(F.col("count") > 1).first():
         raise ValueError(f"{what} has {repeated['count']} rows with the key {repeated['key'].asDict()}")
 
@@ -62,6 +46,8 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], show_all
     Nulls equal each other, in keys too, and nested values compare in full. A column whose type
     differs compares as numbers if both sides are numeric and otherwise as text. The two values
     are shown for text columns, or for every column with ``show_all_values``.
+
+    Both tables are read twice, and only the rows that checksums single out are brought together.
     """
     require_columns(left, keys, "the left table")
     require_columns(right, keys, "the right table")
@@ -72,7 +58,7 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], show_all
         return table.selectExpr(f"struct({', '.join(map(quoted, keys))}) AS key", f"true AS in_{label}", *values)
 
     def shown(value: Column, data_type: DataType) -> Column | None:
-        return _as_text(value, data_type) if show_all_values or isinstance(data_type, StringType) else None
+        return as_text(value, data_type) if show_all_values or isinstance(data_type, StringType) else None
 
     cells = []
     for number, name in enumerate(shared):
@@ -84,7 +70,8 @@ def diff_tables(left: DataFrame, right: DataFrame, keys: Sequence[str], show_all
         .when(F.col("in_left").isNull(), F.array(_difference("right_row")))
         .otherwise(F.array(*cells))
     )
-    paired = side(left, "left").join(side(right, "right"), "key", "full")
+    old_rows, new_rows = rows_that_may_differ(left, right, keys)
+    paired = side(old_rows, "left").join(side(new_rows, "right"), "key", "full")
     rows = paired.select("key", F.inline(differences)).where(F.col("kind").isNotNull())
     return rows.select("kind", "key.*", "column_name", "left_value", "right_value").unionByName(
         diff_columns(left, right), allowMissingColumns=True
