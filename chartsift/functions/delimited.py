@@ -8,26 +8,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATORS = (",", ";")
+# A quote that is never closed lasts to the end.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
+def _patterns(separator: str) -> tuple[str, str]:
+    """The patterns of a separator and of a cell."""
+    if len(separator) != 1 or not separator.isascii() or separator in '."\r\n':
+        raise ValueError(f"{separator!r} cannot be a separator: use a single sign such as , ; | or a tab")
+    sign = rf"\x{ord(separator):02x}"
+    return sign, rf'(?:{_QUOTED}"?+)?+[^{sign}\r\n]*+'
 
-def _cell_pattern(separator: str) -> str:
-    if separator not in SEPARATORS:
-        raise ValueError(f"the separator must be one of {SEPARATORS}, not {separator!r}")
-    return rf"(?:{_QUOTED})?+[^{separator}\n]*+"
+
+def _record_pattern(separator: str) -> str:
+    sign, cell = _patterns(separator)
+    return rf"(?=[^\r\n]){cell}(?:{sign}{cell})*+"
 
 
 def records(text: Column | str, separator: str = ",") -> Column:
-    """The non-empty records of a text with LF line ends. A quoted line break does not end a record."""
-    cell = _cell_pattern(separator)
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\n]){cell}(?:{separator}{cell})*+"), 0)
+    """The non-empty records of a text. A quoted line break does not end a record."""
+    return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
+
+
+def first_record(text: Column | str, separator: str = ",") -> Column:
+    """``records`` without reading beyond the first."""
+    return F.array_remove(F.array(F.regexp_extract(text, _record_pattern(separator), 0)), "")
 
 
 def cells(record: Column | str, separator: str = ",") -> Column:
     """The cells of a record as they are written, quotes included."""
-    pattern = F.lit(f"{separator}({_cell_pattern(separator)})")
+    pattern = F.lit("{}({})".format(*_patterns(separator)))
     return F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, 1)
 
 
@@ -41,9 +51,23 @@ def cell_value(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), _unquoted(cell))
 
 
+def exact_value(cell: Column) -> Column:
+    """``cell_value`` for files that quote an empty text to tell it from null."""
+    return F.when(cell != "", _unquoted(cell))
+
+
+def is_open(cell: Column) -> Column:
+    """Whether a written cell opens a quote that it does not close."""
+    return cell.rlike(rf"\A{_QUOTED}\z")
+
+
 def header(file_records: Column | str, separator: str = ",") -> Column:
-    """The column names in the first record; none for an empty file."""
-    return F.coalesce(F.transform(cells(F.get(file_records, 0), separator), _unquoted), F.array())
+    """The column names in the first record; none for an empty file. An empty one is ``Unnamed:`` and its position."""
+
+    def name(cell: Column, position: Column) -> Column:
+        return F.coalesce(cell_value(cell), F.concat(F.lit("Unnamed: "), position.cast("string")))
+
+    return F.coalesce(F.transform(cells(F.get(file_records, 0), separator), name), F.array())
 
 
 def body(file_records: Column | str) -> Column:

@@ -1,7 +1,9 @@
 """The runs of characters in which two texts differ, by Ratcliff and Obershelp's matching."""
 
+import heapq
 import sys
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -65,3 +67,43 @@ def text_spans(expected: Column | str, actual: Column | str) -> Column:
     """The unmatched runs of two non-null texts. Positions count code points in the run's own text."""
     spans = "array<struct<diff_type:string,startidx:int,endidx:int,span_text:string>>"
     return F.udf(unmatched_runs, spans, useArrow=True)(expected, actual)
+
+
+def _widened(left: str, right: str, start: int, end: int, diagonal: int) -> tuple[int, int, int]:
+    """A common run made as long as it can be: its negated length and its two starts, which sort by preference."""
+    right_start, right_end = start + diagonal, end + diagonal
+    back = _largest(lambda n: left[start - n : start] == right[right_start - n : right_start], min(start, right_start))
+    room = min(len(left) - end, len(right) - right_end)
+    ahead = _largest(lambda n: left[end : end + n] == right[right_end : right_end + n], room)
+    return start - back - end - ahead, start - back, right_start - back
+
+
+def gaps_between_runs(
+    left: str, right: str, edges: Sequence[Sequence[int]] | None, width: int
+) -> list[tuple[int, int, str, str]]:
+    """What ``unmatched_runs`` has left to compare once it has matched all runs of ``2 * width - 1`` characters.
+
+    ``edges`` lists, as diagonal and place in ``left``, the start and the end of a part of each such run.
+    """
+    ends = list(edges if edges is not None else [])
+    seeded = zip(ends[::2], ends[1::2])
+    runs = sorted(_widened(left, right, start, end, diagonal) for (diagonal, start), (_, end) in seeded)
+    gaps = [(0, 0, len(left), len(right))]
+    while runs and -runs[0][0] >= 2 * width - 1:
+        negated, i, j = heapq.heappop(runs)
+        # No matched run is shorter than this one, so it reaches into one gap at most.
+        at = bisect_right(gaps, i - negated - 1, key=lambda gap: gap[0]) - 1
+        left_start, right_start, left_end, right_end = gaps[at]
+        skipped = max(left_start - i, right_start - j, 0)
+        size = min(-negated, left_end - i, right_end - j) - skipped
+        if size < -negated:
+            heapq.heappush(runs, (-size, i + skipped, j + skipped))
+        elif left[i : i + size] == right[j : j + size]:
+            gaps[at : at + 1] = (left_start, right_start, i, j), (i + size, j + size, left_end, right_end)
+    return [(i, j, left[i:i_end], right[j:j_end]) for i, j, i_end, j_end in gaps if (i, j) != (i_end, j_end)]
+
+
+def text_gaps(left: Column | str, right: Column | str, edges: Column | str, width: int) -> Column:
+    """``gaps_between_runs`` as a column."""
+    gaps = "array<struct<left_at:int,right_at:int,left:string,right:string>>"
+    return F.udf(gaps_between_runs, gaps, useArrow=True)(left, right, edges, F.lit(width))

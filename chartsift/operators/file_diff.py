@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions import delimited
-from chartsift.functions.spans import text_spans
+from chartsift.functions.spans import DELETED, text_spans
+from chartsift.operators.long_texts import LONG_CHARS, split_long_pairs
 from chartsift.operators.shaping import compute_once, spread
 
 _SIDES = ("expected", "actual")
@@ -41,19 +42,22 @@ def pair_texts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return spread(pairs, "path")
 
 
-def changed_spans(pairs: DataFrame) -> DataFrame:
-    """One row per run of characters deleted from (``-``) or inserted into (``+``) an expected text."""
-    return pairs.select("path", F.inline(text_spans(*_SIDES)))
+def changed_spans(pairs: DataFrame, long_chars: int = LONG_CHARS) -> DataFrame:
+    """One row per run of characters deleted from (``-``) or inserted into (``+``) an expected text.
 
-
-def _changed_chars(needed: Column) -> Column:
-    """The length of all spans. Texts are only handed to Python where the answer is ``needed``."""
-    spans = text_spans(*[F.when(needed, F.col(side)).otherwise("") for side in _SIDES])
-    return F.aggregate(spans, F.lit(0), lambda total, span: total + span["endidx"] - span["startidx"])
+    A pair of texts that are longer than ``long_chars`` is shared by many tasks.
+    """
+    spans = split_long_pairs(pairs, long_chars).select("*", F.inline(text_spans(*_SIDES)))
+    shift = F.when(F.col("diff_type") == DELETED, F.col("expected_at")).otherwise(F.col("actual_at"))
+    places = [(F.col(end) + shift).alias(end) for end in ("startidx", "endidx")]
+    return spans.select("path", "diff_type", *places, "span_text")
 
 
-def _measured(pairs: DataFrame, needed: Column) -> DataFrame:
-    return compute_once(pairs, expected_chars=F.length("expected"), changed_chars=_changed_chars(needed))
+def _measured(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
+    """The ``changed_chars`` of the pairs, and the ``expected_chars`` of every ``path`` with ``chars``."""
+    changes = changed_spans(pairs).selectExpr("path", "NULL AS chars", "endidx - startidx AS changed")
+    totals = F.expr("int(max(chars)) AS expected_chars"), F.expr("int(sum(changed)) AS changed_chars")
+    return changes.union(lengths.selectExpr("path", "chars", "0")).groupBy("path").agg(*totals)
 
 
 def _rated(measured: DataFrame, threshold: float) -> DataFrame:
@@ -62,20 +66,17 @@ def _rated(measured: DataFrame, threshold: float) -> DataFrame:
     return measured.withColumns({"percent_diff": percent, "failed": failed})
 
 
-def change_ratios(pairs: DataFrame, unchanged: DataFrame, threshold: float) -> DataFrame:
-    """The changed characters as a percentage of the expected length, which is ``chars`` for ``unchanged`` paths.
+def change_ratios(pairs: DataFrame, lengths: DataFrame, threshold: float) -> DataFrame:
+    """The changed characters as a percentage of the expected ``chars``, which ``lengths`` has for unchanged paths too.
 
     A pair has ``failed`` if that is above ``threshold``, or if anything was added to an empty text.
     """
-    changed = _measured(pairs, F.lit(True)).select("path", "expected_chars", "changed_chars")
-    return _rated(changed.union(unchanged.select("path", "chars", F.lit(0))), threshold)
+    return _rated(_measured(pairs, lengths), threshold)
 
 
-def _with_tables(pairs: DataFrame, needed: Column, separator: str) -> DataFrame:
-    """Add the ``_names`` and raw ``_rows`` of both sides, where they are ``needed``."""
-    split = compute_once(
-        pairs, **{f"{side}_records": delimited.records(F.when(needed, F.col(side)), separator) for side in _SIDES}
-    )
+def _with_tables(pairs: DataFrame, separator: str) -> DataFrame:
+    """Add the ``_names`` and raw ``_rows`` of both sides."""
+    split = compute_once(pairs, **{f"{side}_records": delimited.records(side, separator) for side in _SIDES})
     return compute_once(
         split,
         **{f"{side}_names": delimited.header(f"{side}_records", separator) for side in _SIDES},
@@ -105,7 +106,7 @@ def _changed_cells(expected_row: Column, actual_row: Column, separator: str) ->
 
 def changed_cells(pairs: DataFrame, separator: str = ",") -> DataFrame:
     """One row per cell that differs between two delimited files, compared as text by row number and name."""
-    tables = _with_tables(pairs, F.lit(True), separator)
+    tables = _with_tables(pairs, separator)
     rows = tables.select(
         "path", "expected_names", "actual_names", F.posexplode(F.arrays_zip("expected_rows", "actual_rows"))
     )
@@ -113,22 +114,13 @@ def changed_cells(pairs: DataFrame, separator: str = ",") -> DataFrame:
     return rows.select("path", (F.col("pos") + 1).alias("row_number"), F.inline(cells))
 
 
-def file_statuses(pairs: DataFrame, text_threshold: float = 0, separator: str = ",") -> DataFrame:
-    """The ``status`` of each pair of differing texts.
-
-    It is ``columns_differ`` or ``values_differ`` for a table, ``text_differs`` for a text that
-    changed by more than ``text_threshold`` percent, and otherwise ``same``.
-    """
-    if text_threshold > 0:
-        pairs = _rated(_measured(pairs, ~is_table()), text_threshold)
-    else:
-        pairs = pairs.withColumn("failed", F.lit(True))
+def table_statuses(pairs: DataFrame, separator: str = ",") -> DataFrame:
+    """The ``status`` of each pair of delimited texts: ``columns_differ``, ``values_differ`` or ``same``."""
     name_sets = [F.sort_array(F.array_distinct(f"{side}_names")) for side in _SIDES]
     changes = F.zip_with("expected_rows", "actual_rows", lambda old, new: F.size(_changed_cells(old, new, separator)))
     status = (
-        F.when(~is_table(), F.when(F.col("failed"), "text_differs").otherwise("same"))
-        .when(name_sets[0] != name_sets[1], "columns_differ")
+        F.when(name_sets[0] != name_sets[1], "columns_differ")
         .when((F.size("expected_rows") != F.size("actual_rows")) | (F.array_max(changes) > 0), "values_differ")
         .otherwise("same")
     )
-    return _with_tables(pairs, is_table(), separator).select("path", status.alias("status"))
+    return _with_tables(pairs, separator).select("path", status.alias("status"))

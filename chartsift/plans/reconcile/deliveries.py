@@ -6,20 +6,23 @@ read again and brought together, so a delivery that is right moves nothing but i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.operators import file_diff
+from chartsift.operators import delimited_diff, file_diff
 from chartsift.operators.file_diff import is_table, is_workbook
 from chartsift.operators.joins import broadcast_if_small, fits_broadcast
 from chartsift.operators.sheet_diff import sheet_differences, sheet_statuses, stack
 from chartsift.plans.reconcile.verdict import Comparison, conclude
 from chartsift.runtime import checkpoint, output_folder
-from chartsift.sources.files import decode_files
-from chartsift.sources.sheets import WORKBOOK_SUFFIX, delimited_cells, workbook_cells, workbook_digests
+from chartsift.sources.delimited_files import DelimitedFiles
+from chartsift.sources.files import decode_files, store
+from chartsift.sources.ranges import RANGE_BYTES, TextRanges
+from chartsift.sources.sheets import WORKBOOK_SUFFIX, Workbooks, read_workbooks
+from chartsift.sources.tree_writer import WRITTEN, write_text_tree
 from chartsift.sources.trees import FileTree
 from chartsift.sources.warehouse import FILES, WORKBOOKS, Warehouse
 
@@ -45,46 +48,79 @@ class Delivery:
     def where(self, condition: Column) -> Delivery:
         return Delivery(*[tree.where(condition) for tree in self])
 
-    def sift(self, digests: Callable[[FileTree], DataFrame] = FileTree.text_digests) -> tuple[DataFrame, Delivery]:
-        """The rows of ``file_diff.compare_digests``, and the files that they leave undecided."""
-        sifted = checkpoint(file_diff.compare_digests(*map(digests, self)))
-        undecided = sifted.where("status IS NULL").select("path")
-        small = fits_broadcast(undecided)
-        return sifted, Delivery(*[tree.only(undecided, small) for tree in self])
+    def only(self, paths: DataFrame, small: bool) -> Delivery:
+        return Delivery(*[tree.only(paths, small) for tree in self])
+
+    def sift(self, digests: Iterable[DataFrame] | None = None) -> tuple[DataFrame, Delivery]:
+        """The rows of ``file_diff.compare_digests``, by default of the texts, and the files that they leave undecided."""
+        sifted, undecided, small = _settle(map(FileTree.text_digests, self) if digests is None else digests)
+        return sifted, self.only(undecided, small)
 
     def text_pairs(self) -> DataFrame:
         return file_diff.pair_texts(*map(FileTree.texts, self))
 
-    def statuses(self, text_threshold: float = 0, separator: str = ",") -> DataFrame:
+    def _split_tables(self, separator: str, range_bytes: int) -> list[DelimitedFiles]:
+        return [DelimitedFiles.split(TextRanges(tree, range_bytes), separator, as_text=True) for tree in self]
+
+    def statuses(self, text_threshold: float = 0, separator: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
         """The ``status`` of each expected ``path``.
 
         It is ``missing``, ``unreadable``, ``missing_sheet``, ``columns_differ`` or ``values_differ``
         for tables, ``text_differs`` for a text changed by over ``text_threshold`` percent, or ``same``.
         """
 
-        def digests(tree: FileTree) -> DataFrame:
-            return stack(tree.where(~is_workbook()).text_digests(), workbook_digests(tree.where(is_workbook())))
-
-        def cells(tree: FileTree) -> DataFrame:
-            found = workbook_cells(tree.where(is_workbook()))
-            return found.union(delimited_cells(tree.where(is_table()), separator)) if tree.root else found
-
         # A stored file is a single value already, whereas a real table may be of any size.
-        by_cell = is_workbook() | is_table() if self.expected.root else is_workbook()
-        sifted, undecided = self.sift(digests)
-        differences = sheet_differences(*map(cells, undecided))
+        def digests(tree: FileTree, books: Workbooks) -> DataFrame:
+            if not tree.root:
+                return stack(tree.text_digests(), books.digests())
+            tables = TextRanges(tree.where(is_table()), range_bytes)
+            return stack(tree.where(~is_table()).text_digests(), tables.digests(), books.digests())
+
+        workbooks = read_workbooks(*self.where(is_workbook()))
+        sifted, undecided, small = _settle(map(digests, self.where(~is_workbook()), workbooks))
+        differences = sheet_differences(*[books.cells(broadcast_if_small(undecided, small)) for books in workbooks])
+
+        tables = self.where(is_table()).only(undecided, small)
+        if self.expected.root:
+            of_tables = delimited_diff.table_statuses(*tables._split_tables(separator, range_bytes))
+        else:
+            of_tables = file_diff.table_statuses(tables.text_pairs(), separator)
+
+        is_text = ~is_table() & ~is_workbook()
+        texts = sifted.where("status IS NULL").where(is_text).withColumn("failed", F.lit(True))
+        if text_threshold > 0:
+            pairs = self.where(is_text).only(undecided, small).text_pairs()
+            texts = file_diff.change_ratios(pairs, texts, text_threshold)
         return stack(
             sifted.where("status IS NOT NULL").select("path", "status"),
-            sheet_statuses(sifted.where("status IS NULL").where(by_cell), differences),
-            file_diff.file_statuses(undecided.where(~by_cell).text_pairs(), text_threshold, separator),
+            sheet_statuses(undecided.where(is_workbook()), differences),
+            of_tables,
+            texts.selectExpr("path", "IF(failed, 'text_differs', 'same') AS status"),
         )
 
+    def cell_differences(self, separator: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """The differing cells of the delimited files that both trees have and that can be read."""
+        tables = self.where(is_table())
+        if not self.expected.root:
+            return file_diff.changed_cells(tables.sift()[1].text_pairs(), separator)
+        _, undecided = tables.sift(TextRanges(tree, range_bytes).digests() for tree in tables)
+        return delimited_diff.cell_differences(*undecided._split_tables(separator, range_bytes))
+
     def workbook_differences(self) -> DataFrame:
         """``sheet_differences`` for all workbooks, and a row for each ``missing_file`` and ``unreadable`` one."""
-        sifted, undecided = self.where(F.col("path").contains(WORKBOOK_SUFFIX)).sift(workbook_digests)
+        workbooks = read_workbooks(*self.where(F.col("path").contains(WORKBOOK_SUFFIX)))
+        sifted, undecided, small = _settle(map(Workbooks.digests, workbooks))
         kind = "IF(status = 'missing', 'missing_file', status) AS kind"
         unusable = sifted.where("status != 'same'").selectExpr("path", kind)
-        return stack(sheet_differences(*map(workbook_cells, undecided)), unusable)
+        cells = [books.cells(broadcast_if_small(undecided, small)) for books in workbooks]
+        return stack(sheet_differences(*cells), unusable)
+
+
+def _settle(digests: Iterable[DataFrame]) -> tuple[DataFrame, DataFrame, bool]:
+    """What both sides' digests decide, the paths that they do not, and whether those fit a broadcast."""
+    sifted = checkpoint(file_diff.compare_digests(*digests))
+    undecided = sifted.where("status IS NULL").select("path")
+    return sifted, undecided, fits_broadcast(undecided)
 
 
 def _conclude_statuses(statuses: DataFrame, output_dir: str | None) -> Comparison:
@@ -125,12 +161,27 @@ def check_workbooks(
     return _conclude_workbooks(delivery.workbook_differences(), output_dir)
 
 
+def list_changed_cells(
+    spark: SparkSession,
+    expected_dir: str,
+    actual_dir: str,
+    *,
+    encoding: str | None = None,
+    separator: str = ",",
+    ignore: Sequence[str] = (),
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """The differing cells of the delimited files in two real folder trees. A task reads ``range_bytes`` at a time."""
+    delivery = Delivery(*[FileTree.in_folder(spark, folder, encoding, ignore) for folder in (expected_dir, actual_dir)])
+    return delivery.cell_differences(separator, range_bytes)
+
+
 def _stored_workbooks(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(WORKBOOKS).withColumn("charset", F.lit(None).cast("string"))
 
 
-def _sift_stored_texts(spark: SparkSession, data_dir: str, wanted: Column) -> tuple[DataFrame, DataFrame]:
-    sifted, undecided = Delivery.stored(Warehouse(spark, data_dir).table(FILES)).where(wanted).sift()
+def _sift_stored_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sifted, undecided = Delivery.stored(Warehouse(spark, data_dir).table(FILES)).where(~is_table()).sift()
     return sifted, undecided.text_pairs()
 
 
@@ -142,6 +193,24 @@ def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_files(Warehouse(spark, data_dir).table(FILES))
 
 
+def transcode_text_files(
+    spark: SparkSession,
+    data_dir: str,
+    encoding: str = "iso-8859-1",
+    mode: str = "overwrite",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write every stored text below ``files`` for consumers that read Latin-1, and say what became of each.
+
+    Those that are not written are also listed in ``set_aside``. ``write_text_tree`` explains the
+    statuses and modes, and takes any table of texts.
+    """
+    folder = output_folder(spark, "transcoded", output_dir)
+    outcomes = write_text_tree(read_text_files(spark, data_dir), f"{folder}/files", encoding, mode)
+    store(outcomes.where(F.col("status") != WRITTEN).select("file_path", "status"), f"{folder}/set_aside")
+    return outcomes
+
+
 def compare_folders(
     spark: SparkSession, data_dir: str, text_threshold: float = 0, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,18 +237,20 @@ def compare_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def compare_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells in which each delivered table differs from the expected one."""
-    _, pairs = _sift_stored_texts(spark, data_dir, is_table())
-    return file_diff.changed_cells(pairs)
+    """The cells in which each delivered table differs from the expected one.
+
+    ``list_changed_cells`` does the same for two real folder trees, with files of any size.
+    """
+    return Delivery.stored(Warehouse(spark, data_dir).table(FILES)).cell_differences()
 
 
 def compare_text_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of characters deleted from and inserted into each expected text."""
-    _, pairs = _sift_stored_texts(spark, data_dir, ~is_table())
+    _, pairs = _sift_stored_texts(spark, data_dir)
     return file_diff.changed_spans(pairs)
 
 
 def compare_text_ratio(spark: SparkSession, data_dir: str, threshold: float = 10) -> DataFrame:
     """By how many percent each delivered text differs, and whether that is above the threshold."""
-    sifted, pairs = _sift_stored_texts(spark, data_dir, ~is_table())
-    return file_diff.change_ratios(pairs, sifted.where("status = 'same'"), threshold)
+    sifted, pairs = _sift_stored_texts(spark, data_dir)
+    return file_diff.change_ratios(pairs, sifted.where("status = 'same' OR status IS NULL"), threshold)

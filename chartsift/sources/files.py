@@ -17,8 +17,10 @@ from chartsift.operators.shaping import compute_once
 from chartsift.runtime import checkpoint, output_folder
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
-from chartsift.sources.sheets import WORKBOOK_SUFFIX, workbook_cells, workbook_digests
-from chartsift.sources.trees import FileTree
+from chartsift.sources.delimited_files import DelimitedFiles
+from chartsift.sources.ranges import RANGE_BYTES, TextRanges
+from chartsift.sources.sheets import WORKBOOK_SUFFIX, read_workbooks
+from chartsift.sources.trees import BOOKKEEPING, FileTree
 
 # What to do if the target exists, and Spark's name for it.
 WRITE_MODES = {"overwrite": "overwrite", "append": "append", "create": "errorifexists"}
@@ -32,53 +34,67 @@ def write_delimited(table: DataFrame, path: str, separator: str = ";") -> None:
     table.write.mode("overwrite").options(**_DELIMITED, sep=separator, lineSep="\n").csv(path)
 
 
-def read_export(
-    spark: SparkSession, path: str, schema: StructType | str | None, separator: str = ";", **options: str | bool
-) -> DataFrame:
-    """Read back exactly what ``write_delimited`` wrote, refusing files whose header is not the schema's.
-
-    Without a schema, the columns are those of the header, all as text.
-    """
+def read_export(spark: SparkSession, path: str, schema: StructType | str, separator: str = ";") -> DataFrame:
+    """Read back exactly what ``write_delimited`` wrote, refusing files whose header is not the schema's."""
     # Spark reads a quoted empty cell as null unless null has a spelling that no cell can have.
-    exact = {"nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n", "enforceSchema": False, **options}
+    exact = {"nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n", "enforceSchema": False}
     reader = spark.read.options(**_DELIMITED, **exact, sep=separator, mode="FAILFAST")
     return reader.csv(filesystem.literal(path), schema=schema)
 
 
+def _text_ranges(spark: SparkSession, path: str, encoding: str, range_bytes: int) -> TextRanges:
+    return TextRanges(FileTree.in_folder(spark, path, encoding, BOOKKEEPING), range_bytes, decompress=True)
+
+
 def read_columns(
-    spark: SparkSession, path: str, required: Sequence[str | tuple[str, ...]], optional: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str | tuple[str, ...]],
+    optional: Sequence[str] = (),
+    *,
+    separator: str = ";",
+    encoding: str = "utf-8",
+    numbered: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Some columns, by name and as text, of semicolon-separated files that were made here or elsewhere.
+    """Some columns, as text, of a delimited file or of all files below a folder, each read by its own header.
 
-    Of a tuple of names the first that is there is read, under the first name. An ``optional``
-    column that is not there is null. Lines may end in LF or CRLF, and a column may have no name.
+    Of a tuple of names the first that a file has is read, under the first name. A file that lacks a
+    ``required`` column is refused, and an ``optional`` one is null for it. Files may differ in the
+    order of their columns, in further or nameless columns and in line ends. See ``DelimitedFiles.columns``.
     """
-    header = spark.read.text(filesystem.literal(path), lineSep="\n").first()
-    if header is None:
-        raise ValueError(f"there is no header in {path}")
-    line_end = "\r\n" if header.value.endswith("\r") else "\n"
-    # Spark cannot check the headers of files with a nameless column, such as a row index.
-    nameless = "" in header.value.replace('"', "").rstrip("\r").split(";")
-    table = read_export(spark, path, None, lineSep=line_end, enforceSchema=nameless)
+    files = DelimitedFiles.split(_text_ranges(spark, path, encoding, range_bytes), separator)
     choices = [(names,) if isinstance(names, str) else names for names in required]
-    found = {names[0]: next((name for name in names if name in table.columns), names[0]) for names in choices}
-    require_columns(table, found.values(), path)
-    extras = [F.col(name) if name in table.columns else F.lit(None).cast("string").alias(name) for name in optional]
-    return table.select(*[F.col(own).alias(name) for name, own in found.items()], *extras)
+    lacking = [F.when(~F.arrays_overlap("names", F.lit(list(names))), names[0]) for names in choices]
+    headers = files.headers().where(F.size("names") > 0).withColumn("lacking", F.concat_ws(", ", *lacking))
+    worst = headers.orderBy(F.desc("lacking"), "path").first()
+    if worst is None:
+        raise ValueError(f"there is no header in {path}")
+    if worst.lacking:
+        raise ValueError(f"missing column(s) in {worst.path} of {path}: {worst.lacking}")
+    return files.columns({names[0]: names for names in [*choices, *zip(optional)]}, numbered)
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = ",", encoding: str = "utf-8") -> DataFrame:
-    """Read delimited files with a header, every cell as text so that ids keep their leading zeros."""
-    reader = spark.read.options(**_DELIMITED, sep=separator, encoding=encoding)
-    return reader.csv(filesystem.literal(path), multiLine=True, enforceSchema=False)
+    """All columns that any of the delimited files has, as text so that ids keep their leading zeros.
+
+    Each file is read by its own header. Empty cells and the columns that a file lacks are null.
+    """
+    files = DelimitedFiles.split(_text_ranges(spark, path, encoding, RANGE_BYTES), separator)
+    places = files.layouts().selectExpr("path", "posexplode(names) AS (place, name)").groupBy("name")
+    names = [name for name, _ in places.agg(F.expr("min(struct(path, place)) AS seen")).orderBy("seen").collect()]
+    if not names:
+        raise ValueError(f"there is no header in {path}")
+    table = files.columns({f"column{at}": [name] for at, name in enumerate(names)})
+    return table.select(*[F.nullif(column, F.lit("")) for column in table.columns]).toDF(*names)
 
 
 def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The first sheet of a workbook as a table of text, with the columns that its first row names."""
-    book = FileTree(spark.read.format("binaryFile").load(filesystem.literal(path)).select("path", "content"))
-    if workbook_digests(book).dropna().isEmpty():
+    (book,) = read_workbooks(FileTree.in_folder(spark, path))
+    if book.digests().dropna().isEmpty():
         raise ValueError(f"{path} is not a workbook")
-    cells = checkpoint(workbook_cells(book).where("sheet_number = 0 AND column_name IS NOT NULL"))
+    cells = checkpoint(book.cells().where("sheet_number = 0 AND column_name IS NOT NULL"))
     names = [cell.column_name for cell in cells.where("row_number = 0").orderBy("column_number").collect()]
     value = F.coalesce("text", F.regexp_replace(F.col("number").cast("string"), r"\.0$", ""))
     rows = cells.where("row_number > 0").groupBy(F.col("row_number").alias("_row")).pivot("column_name", names)
@@ -92,7 +108,7 @@ def read_dictionary(spark: SparkSession, path: str, separator: str = ",", encodi
         return Dictionary(read_first_sheet(spark, path), name.stem)
     if name.suffix == ".parquet":
         return Dictionary(spark.read.parquet(filesystem.literal(path)), name.stem)
-    return Dictionary(read_delimited(spark, path, separator, encoding), name.stem)
+    return Dictionary(checkpoint(read_delimited(spark, path, separator, encoding)), name.stem)
 
 
 def store(table: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -116,14 +132,18 @@ def append_new(table: DataFrame, path: str, key: str) -> DataFrame:
     return reader.parquet(filesystem.literal(path))
 
 
+def require_write_mode(mode: str) -> None:
+    if mode not in WRITE_MODES:
+        raise ValueError(f"the mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
+
+
 def write_lines(table: DataFrame, path: str, mode: str = "overwrite", folder_by: str | None = None) -> None:
     """Write the one text column as UTF-8 lines, optionally in a subfolder named by each value of another.
 
     Missing parent folders are created. ``mode`` is ``overwrite``, ``append`` or ``create``, which
     refuses a target that exists. Each subfolder is a write of its own, so they should be few.
     """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"the mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
+    require_write_mode(mode)
     if folder_by is None:
         table.write.mode(WRITE_MODES[mode]).text(path, lineSep="\n")
         return
@@ -149,7 +169,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     return decoded.select("file_path", F.isnotnull("text").alias("readable"), "text", F.length("text").alias("chars"))
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-blank line below a folder as a ``payload``, identified by its ``digest``."""
-    lines = spark.read.text(filesystem.literal(folder), recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
-    return lines.select(F.sha2("value", 256).alias("digest"), F.col("value").alias("payload"))
+def read_json_lines(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Each non-blank line of every file below a folder, whatever its name, as a ``payload`` with its ``digest``."""
+    pieces = _text_ranges(spark, folder, "utf-8", range_bytes).lines()
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "")
+    lines = pieces.select(F.explode(F.split(text, r"[\r\n]")).alias("payload")).where(F.col("payload").rlike(r"\S"))
+    return lines.select(F.sha2("payload", 256).alias("digest"), "payload")

@@ -1,4 +1,4 @@
-"""The tables in workbooks and delimited files, as one row per cell.
+"""The tables in workbooks, as one row per cell.
 
 A cell has ``path``, ``sheet``, ``row_number``, ``column_name`` and a ``text`` or a ``number``; empty
 cells have no row. Row 0 lists the column names. One further row per sheet has no column name and
@@ -7,15 +7,16 @@ holds the number of data rows.
 
 from __future__ import annotations
 
-import csv
 import hashlib
 import io
+import json
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -23,7 +24,9 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chartsift.runtime import checkpoint
 from chartsift.sources.trees import FileTree
 
 # Executors receive this module's code with the task, so the package need not be installed there.
@@ -31,18 +34,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORKBOOK_SUFFIX = ".xlsx"
 
-_CELL = pa.schema(
-    {
-        "sheet_number": pa.int32(),
-        "sheet": pa.string(),
-        "row_number": pa.int32(),
-        "column_number": pa.int32(),
-        "column_name": pa.string(),
-        "text": pa.string(),
-        "number": pa.float64(),
-    }
-)
-_NO_WORKBOOK = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_CELL = {
+    "sheet_number": "int",
+    "sheet": "string",
+    "row_number": "int",
+    "column_number": "int",
+    "column_name": "string",
+    "text": "string",
+    "number": "double",
+}
+_PARCEL = pa.schema({"cells": pa.string(), "digest": pa.string()})
+_CELLS_PER_PARCEL = 5000
 
 # A row's number, from 0 for the header, and its values by column number.
 _Row = tuple[int, dict[int, str | float]]
@@ -78,8 +80,8 @@ def _text(element: Element) -> str:
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escaped: chr(int(escaped[1], 16)), written)
 
 
-def _value(cell: Element, shared: list[str]) -> str | float:
-    kind, stored, inline = cell.get("t"), cell.findtext(_tag(cell, "v")), cell.find(_tag(cell, "is"))
+def _value(cell: Element, shared: list[str], value_tag: str, inline_tag: str) -> str | float:
+    kind, stored, inline = cell.get("t"), cell.findtext(value_tag), cell.find(inline_tag)
     if inline is not None:
         return _text(inline)
     if not stored or kind == "e":
@@ -88,13 +90,15 @@ def _value(cell: Element, shared: list[str]) -> str | float:
 
 
 def _sheet_rows(rows: Iterable[Element], shared: list[str]) -> Iterator[_Row]:
-    number = 0
+    number, columns = 0, {}
     for row in rows:
         number, column, values = int(row.get("r", number + 1)), 0, {}
+        value_tag, inline_tag = _tag(row, "v"), _tag(row, "is")
         for cell in row.findall(_tag(row, "c")):
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0) or column + 1
-            if (value := _value(cell, shared)) != "":
+            if (letters := cell.get("r", "").rstrip("0123456789")) not in columns:
+                columns[letters] = reduce(lambda total, letter: total * 26 + ord(letter) - ord("A") + 1, letters, 0)
+            column = columns[letters] or column + 1
+            if (value := _value(cell, shared, value_tag, inline_tag)) != "":
                 values[column] = value
         if values:
             yield number - 1, values
@@ -112,32 +116,42 @@ def _workbook_cells(file: BinaryIO) -> Iterator[tuple]:
                 yield number, sheet.attrib["name"], *cell
 
 
-def _workbook_digest(file: BinaryIO) -> Iterator[tuple]:
-    digest = hashlib.sha256()
+def _parcels(file: BinaryIO) -> Iterator[tuple]:
+    """A workbook's cells as JSON lists, and last their digest, which is null if the file is no workbook."""
+    # An error of the storage must fail the task. Once the bytes are here, any error is their own fault.
+    cells, digest = _workbook_cells(io.BytesIO(file.read())), hashlib.sha256()
     try:
-        for cell in _workbook_cells(file):
-            digest.update(repr(cell).encode())
-        yield (digest.hexdigest(),)
-    except _NO_WORKBOOK:
-        yield (None,)
-
-
-def _delimited_cells(file: BinaryIO, encoding: str, separator: str) -> Iterator[tuple]:
-    csv.field_size_limit(2**31 - 1)
-    records = filter(None, csv.reader(io.TextIOWrapper(file, encoding), delimiter=separator))
-    return ((0, "", *cell) for cell in _cells(enumerate(dict(enumerate(record)) for record in records)))
-
-
-def workbook_digests(workbooks: FileTree) -> DataFrame:
-    """A ``digest`` of each workbook's values, however they are stored; null for a file that is no workbook."""
-    return workbooks.scan(_workbook_digest, pa.schema({"digest": pa.string()}))
-
-
-def workbook_cells(workbooks: FileTree) -> DataFrame:
-    """The cells of readable workbooks. Formulas give their stored result, dates and booleans a number, errors none."""
-    return workbooks.scan(_workbook_cells, _CELL)
-
-
-def delimited_cells(files: FileTree, separator: str = ",") -> DataFrame:
-    """The cells of a real folder's readable delimited files, of any size. Each is one sheet with an empty name."""
-    return files.scan(partial(_delimited_cells, encoding=files.encoding, separator=separator), _CELL)
+        while some := list(islice(cells, _CELLS_PER_PARCEL)):
+            digest.update((parcel := json.dumps(some, separators=",:")).encode())
+            yield parcel, None
+    except MemoryError:
+        raise
+    except Exception:
+        yield None, None
+    else:
+        yield None, digest.hexdigest()
+
+
+@dataclass(frozen=True)
+class Workbooks:
+    """Workbooks that have been parsed. Their cells stay packed until they are asked for."""
+
+    parcels: DataFrame
+
+    def digests(self) -> DataFrame:
+        """A ``digest`` of each workbook's values, however they are stored; null for a file that is no workbook."""
+        return self.parcels.where("cells IS NULL").select("path", "digest")
+
+    def cells(self, paths: DataFrame | None = None) -> DataFrame:
+        """The cells of readable workbooks. Formulas give their stored result, dates and booleans a number, errors none."""
+        parcels = self.parcels if paths is None else self.parcels.join(paths, "path", "left_semi")
+        fields = [f"try_cast(cell[{at}] AS {kind}) AS {name}" for at, (name, kind) in enumerate(_CELL.items())]
+        unpacked = parcels.selectExpr("path", "explode(from_json(cells, 'array<array<string>>')) AS cell")
+        return unpacked.selectExpr("path", *fields)
+
+
+def read_workbooks(*trees: FileTree) -> list[Workbooks]:
+    """Parse every file of some trees, once and all in one job."""
+    parsed = [tree.scan(_parcels, _PARCEL).withColumn("tree", F.lit(number)) for number, tree in enumerate(trees)]
+    parcels = checkpoint(reduce(DataFrame.union, parsed))
+    return [Workbooks(parcels.where(F.col("tree") == number)) for number in range(len(trees))]

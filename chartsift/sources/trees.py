@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -34,12 +35,13 @@ from chartsift.sources import filesystem
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What Spark and Hadoop leave beside the data that they write.
-BOOKKEEPING = ("_SUCCESS", ".*.crc")
+BOOKKEEPING = ("_SUCCESS", ".*.crc", "_temporary", "_spark_metadata", ".spark-staging-*")
 
-# Turns an open file into rows.
+# Turn an open file into rows, the second as a row of instructions says.
 Reader = Callable[[BinaryIO], Iterable[tuple]]
+PartReader = Callable[[BinaryIO, dict], Iterable[tuple]]
 
-_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
 _TEXT = pa.schema({"text": pa.string()})
 _DIGEST = pa.schema({"digest": pa.string(), "chars": pa.int64()})
 _BATCH_CHARS = 2**22
@@ -49,7 +51,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += sum(len(value) if isinstance(value, str) else 8 for value in row)
+        size += sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
         if size >= _BATCH_CHARS:
             yield pa.record_batch(list(zip(*waiting)), schema=schema)
             waiting, size = [], 0
@@ -57,9 +59,11 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*waiting)), schema=schema)
 
 
-def _for_each_entry(
+def for_each_entry(
     entries: DataFrame, rows_of: Callable[..., Iterable[tuple]], root: str | None, schema: pa.Schema
 ) -> DataFrame:
+    """The rows that executors make of each entry, given as a dictionary, a file system and the root's path in it."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(root) if root else (None, "")
         each = (entry for batch in batches for entry in batch.to_pylist())
@@ -71,12 +75,12 @@ def _for_each_entry(
 def _children(entry: dict, store: FileSystem, folder: str, ignore: Sequence[str]) -> Iterator[tuple]:
     for child in store.get_file_info(FileSelector(f"{folder}/{entry['path']}")):
         if not any(fnmatchcase(child.base_name, pattern) for pattern in ignore):
-            yield f"{entry['path']}/{child.base_name}".lstrip("/"), child.type == FileType.Directory
+            yield f"{entry['path']}/{child.base_name}".lstrip("/"), child.type == FileType.Directory, child.size
 
 
-def _contents(entry: dict, store: FileSystem | None, folder: str, read: Reader) -> Iterator[tuple]:
+def _contents(entry: dict, store: FileSystem | None, folder: str, read: PartReader) -> Iterator[tuple]:
     with store.open_input_file(f"{folder}/{entry['path']}") if store else io.BytesIO(entry["content"]) as file:
-        for row in read(file):
+        for row in read(file, entry):
             yield entry["path"], *row
 
 
@@ -119,16 +123,22 @@ class FileTree:
         """Every file below a folder, except the files and subfolders whose name fits a pattern in ``ignore``.
 
         The subfolders of each level are shared out among the executors, and the listing stays a table.
+        A single file is a tree too.
         """
         if not filesystem.exists(spark, folder):
             raise ValueError(f"there is no folder {folder}")
         root, children = filesystem.portable_uri(spark, folder), partial(_children, ignore=tuple(ignore))
-        folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+        one_row, encoding = spark.range(1, numPartitions=1), codecs.lookup(encoding or "utf-8").name
+        if (size := filesystem.size_if_file(spark, folder)) is not None:
+            parent, _, name = root.rpartition("/")
+            entry = F.lit(unquote(name)).alias("path"), F.lit(size).cast("long").alias("size")
+            return cls(one_row.select(*entry), f"{parent}/", encoding)
+        folders, levels = one_row.select(F.lit("").alias("path")), []
         while not folders.isEmpty():
-            level = checkpoint(_for_each_entry(folders, children, root, _LISTING))
-            levels.append(level.where("NOT is_folder").select("path"))
+            level = checkpoint(for_each_entry(folders, children, root, _LISTING))
+            levels.append(level.where("NOT is_folder").select("path", "size"))
             folders = fan_out(level.where("is_folder").select("path"), "path")
-        return cls(reduce(DataFrame.union, levels), root, codecs.lookup(encoding or "utf-8").name)
+        return cls(reduce(DataFrame.union, levels), root, encoding)
 
     def where(self, condition: Column) -> FileTree:
         return replace(self, entries=self.entries.where(condition))
@@ -141,8 +151,15 @@ class FileTree:
     def scan(self, read: Reader, schema: pa.Schema) -> DataFrame:
         """The rows that ``read`` makes of each file, after its ``path``. They leave in batches of bounded size."""
         entries = fan_out(self.entries, "path") if self.root else spread(self.entries, "path")
+        return self._read(entries, lambda file, _: read(file), schema)
+
+    def scan_parts(self, parts: DataFrame, read: PartReader, schema: pa.Schema) -> DataFrame:
+        """``scan`` with a call per row of ``parts``, which has a ``path``, a ``part`` number and what ``read`` needs."""
+        return self._read(fan_out(parts, "path", "part"), read, schema)
+
+    def _read(self, entries: DataFrame, read: PartReader, schema: pa.Schema) -> DataFrame:
         schema = schema.insert(0, pa.field("path", pa.string()))
-        return _for_each_entry(entries, partial(_contents, read=read), self.root, schema)
+        return for_each_entry(entries, partial(_contents, read=read), self.root, schema)
 
     def texts(self) -> DataFrame:
         """Each file's ``text`` with LF line ends, or null if it cannot be decoded."""

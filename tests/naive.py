@@ -139,9 +139,17 @@ def decode(file):
 def parse_table(text):
     """The column names of a CSV text and its rows as dictionaries."""
     names, *rows = [row for row in csv.reader(io.StringIO(text)) if row] or [[]]
+    names = [name or f"Unnamed: {position}" for position, name in enumerate(names)]
     return set(names), [{name: (row + [""] * len(names))[names.index(name)] or None for name in names} for row in rows]
 
 
+def changed_cells(expected, actual):
+    (old_names, old_rows), (new_names, new_rows) = map(parse_table, (expected, actual))
+    pairs = enumerate(itertools.zip_longest(old_rows, new_rows, fillvalue={}), 1)
+    cells = [(number, name, old.get(name), new.get(name)) for number, (old, new) in pairs for name in old_names & new_names]
+    return [cell for cell in cells if cell[2] != cell[3]]
+
+
 def spans(expected, actual):
     found = []
     for kind, i, i_end, j, j_end in difflib.SequenceMatcher(None, expected, actual, autojunk=False).get_opcodes():

@@ -68,3 +68,14 @@ def test_only_listed_patients_with_an_eligible_stay_are_handed_over(spark, tmp_p
     assert len(lines("hits")) == 3 and not any("store_id" in line for line in lines("hits"))
     assert values(handover.cohort_audit_handover(spark, folder, max_documents=1, output_dir=tmp_path), "id") == ["CR_4"]
     assert values(records.eligible_stays(spark, folder, patients=["02", "03"]), "patient_ipp") == ["03"]
+
+
+def test_the_files_of_one_extract_may_order_their_columns_differently(spark, tmp_path):
+    stays = {
+        "stays/a.csv": b";patient_ipp;code_visite;entreele;sortie;diagcodes\n0;0A;01;2018-11-20;2018-11-20;\n",
+        "stays/b.csv": b";code_visite;patient_ipp;diagcodes;entreele;sortie\r\n0;02;0B;;2021-02-24;2021-02-24\r\n",
+    }
+    made_up.write_tree(tmp_path, {**stays, "hits/all.csv": HITS.encode()})
+    dictionary = Dictionary(made_up.table(spark, "keyword_codes", [("anémie", "D50")]))
+    found = report_from_extracts(spark, str(tmp_path / "stays"), str(tmp_path / "hits"), dictionary, tmp_path)
+    assert bag(found.select("code_visite", "id")) == bag([("01", "h2"), ("02", "h6")])

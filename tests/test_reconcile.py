@@ -1,7 +1,5 @@
 """Comparing files and tables, against Python's own csv and difflib."""
 
-import itertools
-
 import pytest
 
 from chartsift import check_folders, check_tables
@@ -75,15 +73,18 @@ def test_file_statuses(spark, data_dir):
 
 
 def test_changed_cells(spark, data_dir):
-    expected = []
-    for path, *sides in readable_pairs(data_dir, tables=True):
-        (old_names, old_rows), (new_names, new_rows) = map(naive.parse_table, sides)
-        for number, (old, new) in enumerate(itertools.zip_longest(old_rows, new_rows, fillvalue={}), 1):
-            changed = [name for name in old_names & new_names if old.get(name) != new.get(name)]
-            expected += [(path, number, name, old.get(name), new.get(name)) for name in changed]
+    pairs = readable_pairs(data_dir, tables=True)
+    expected = [(path, *cell) for path, *sides in pairs for cell in naive.changed_cells(*sides)]
     assert expected and bag(deliveries.compare_csv_cells(spark, data_dir)) == bag(expected)
 
 
+def test_nameless_columns_are_named_by_their_position(spark, tmp_path):
+    files = [("expected/t.csv", None, b',a,""\n1,2,3'), ("actual/t.csv", None, b"a,,\n2,1,4")]
+    folder = made_up.write_warehouse(tmp_path, report_files=files)
+    assert deliveries.compare_csv_cells(spark, folder).collect() == [("t.csv", 1, "Unnamed: 2", "3", "4")]
+    assert deliveries.compare_folders(spark, folder).collect() == [("t.csv", "columns_differ")]
+
+
 def test_changed_spans_and_ratios(spark, data_dir):
     spans, ratios = [], []
     for path, expected, actual in readable_pairs(data_dir, tables=False):
@@ -151,6 +152,8 @@ def test_real_trees_get_the_statuses_of_stored_ones(spark, messy_dir, tmp_path):
     stored = deliveries.compare_folders(spark, made_up.write_warehouse(tmp_path / "data", report_files=files))
     assert bag(check_folders(spark, str(tmp_path / "expected"), str(tmp_path / "actual")).rows) == bag(stored)
     assert len(set(values(stored, "status"))) == 6
+    cells = deliveries.list_changed_cells(spark, str(tmp_path / "expected"), str(tmp_path / "actual"), range_bytes=16)
+    assert bag(cells) == bag(deliveries.compare_csv_cells(spark, str(tmp_path / "data")))
 
 
 def test_equal_texts_are_settled_by_their_digests_and_never_paired(spark):

@@ -93,3 +93,12 @@ def test_a_report_wins_over_a_workbook_of_the_same_path(spark, tmp_path):
     books = [(f"{tree}/a.xlsx", workbook({"s": TABLE})) for tree in ("expected", "actual")]
     folder = write_warehouse(tmp_path, workbook_files=books, report_files=[("actual/a.xlsx", None, b"text")])
     assert values(deliveries.compare_folders(spark, folder), "status") == ["unreadable"]
+
+
+def test_no_changed_byte_of_a_workbook_fails_the_job(spark, tmp_path):
+    book = workbook({"s": TABLE})
+    # Among these values are the numbers of the other compression methods.
+    damaged = [book[:at] + bytes([value]) + book[at + 1 :] for at in range(len(book)) for value in (8, 12, 14, 255)]
+    files = [(f"{tree}/{n}.xlsx", each) for n, one in enumerate(damaged) for tree, each in (("expected", book), ("actual", one))]
+    kinds = values(deliveries.compare_workbooks(spark, write_warehouse(tmp_path, workbook_files=files)), "kind")
+    assert kinds.count("unreadable") > len(damaged) / 2
