@@ -6,29 +6,32 @@ line, and ``payload``. Joined and followed by two line ends, they are the record
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from functools import partial
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.llm.frames import lean_settings
-from chartsift.sources.filesystem import literal
+from chartsift.sources.trees import BOOKKEEPING, FileTree
 
 RECORD_PARTS = ("warc_header", "http_header", "payload")
 
 _CRLF = "\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
-_BATCH_BYTES = 2**23
-_READ = pa.schema(
-    {"file": pa.string(), "position": pa.int64(), **dict.fromkeys(RECORD_PARTS, pa.binary()), "damage": pa.string()}
-)
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_RECORD_START = re.compile(rb"WARC/\d+\.\d+\r?\n")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_LINE_ENDS = re.compile(rb"[\r\n]*")
+_BLOCK_BYTES = 2**16
+_LONGEST_HEADER = 2**22
+_READ = pa.schema({"position": pa.int64(), **dict.fromkeys(RECORD_PARTS, pa.binary()), "damage": pa.string()})
 
 
 def header_block(first_line: str, fields: Mapping[str, Column]) -> Column:
@@ -46,7 +49,8 @@ def header_field(name: str) -> Column:
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 20_000) -> None:
     """Write records to a new folder of WARC files, each compressed as a whole by ``gzip`` or ``none``.
 
-    Spark's own writer commits the files, so a task that is run twice leaves one copy.
+    Spark's own writer commits the files, so a task that is run twice leaves one copy. A null part
+    is empty, and an empty table gives a folder without records.
     """
     if compression not in ("gzip", "none"):
         raise ValueError(f"the compression must be gzip or none, not {compression!r}")
@@ -56,56 +60,85 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip", records
         writer.text(path, compression=compression, lineSep=2 * _CRLF)
 
 
-def _next_record(stream: BinaryIO) -> tuple[bytes, bytes, bytes] | None:
-    lines = [stream.readline()]
-    if not lines[0]:
-        return None
-    if not lines[0].startswith(b"WARC/"):
+def _next_member(file: BinaryIO, after: int) -> int | None:
+    at = file.seek(after + 1)
+    while len(block := file.read(_BLOCK_BYTES)) >= len(_GZIP_MAGIC):
+        if (found := block.find(_GZIP_MAGIC)) >= 0:
+            return at + found
+        at = file.seek(at + len(block) - len(_GZIP_MAGIC) + 1)
+    return None
+
+
+def _inflated(file: BinaryIO) -> Iterator[bytes | None]:
+    """The content of a gzip file's members in blocks, with ``None`` for what a damaged one has lost."""
+    start = 0
+    while start is not None:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        file.seek(start)
+        with suppress(zlib.error):
+            while not inflater.eof and (packed := inflater.unconsumed_tail or file.read(_BLOCK_BYTES)):
+                yield inflater.decompress(packed, _LONGEST_HEADER)
+        if not inflater.eof:
+            yield None
+            start = _next_member(file, start)
+        else:
+            start = file.tell() - len(inflater.unused_data)
+            start = start if inflater.unused_data or file.read(1) else None
+
+
+def _first_record(buffer: bytearray, fill: Callable[[int], None]) -> tuple[bytes, bytes, bytes]:
+    if not _RECORD_START.match(buffer):
         raise ValueError("a record does not start with a WARC version")
-    while lines[-1].strip(b"\r\n"):
-        lines.append(stream.readline())
-    header = b"".join(lines)
-    if not (length := re.search(rb"(?i)\ncontent-length:[ \t]*(\d{1,10})\s", header)):
-        raise ValueError("a record has no usable Content-Length")
-    block = stream.read(int(length[1]))
-    if stream.read(4) != b"\r\n\r\n":
+    header = bytes(buffer[: blank.end()] if (blank := _BLANK_LINE.search(buffer, 0, _LONGEST_HEADER)) else b"")
+    length = re.search(rb"(?i)\ncontent-length:[ \t]*(\d{1,10})\s", header)
+    if not length or _RECORD_START.search(header, 1):
+        raise ValueError("a record has no whole header with a Content-Length")
+    fill((end := len(header) + int(length[1])) + 4)
+    if buffer[end : end + 4] != b"\r\n\r\n":
         raise ValueError("a record is cut short or has a wrong Content-Length")
-    blank = re.search(rb"(?i)\ncontent-type:[ \t]*application/http", header) and re.search(rb"\r?\n\r?\n", block)
+    block = bytes(buffer[len(header) : end])
+    blank = re.search(rb"(?i)\ncontent-type:[ \t]*application/http", header) and _BLANK_LINE.search(block)
     cut = blank.end() if blank else 0
     return header, block[:cut], block[cut:]
 
 
-def _file_records(path: str, content: bytes) -> Iterator[tuple]:
-    stream, position = io.BytesIO(content), 0
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while record := _next_record(stream):
-            yield path, position, *record, None
-            position += 1
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield path, position, None, None, None, str(error)
-
-
-def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _file_records(path.as_py(), content.as_py()):
-                rows.append(row)
-                size += sum(len(part) for part in row if isinstance(part, bytes))
-                if size > _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), schema=_READ)
-                    rows, size = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=_READ)
+def _records(blocks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, bytes] | str]:
+    """The records in some blocks, and in their place the reasons why other bytes were skipped."""
+    buffer = bytearray()
+
+    def fill(size: int) -> None:
+        while len(buffer) < size and (block := next(blocks, None)) is not None:
+            buffer.extend(block)
+
+    fill(_LONGEST_HEADER)
+    while buffer:
+        try:
+            if not (used := _LINE_ENDS.match(buffer).end()):
+                yield (record := _first_record(buffer, fill))
+                used = sum(map(len, record)) + 4
+        except ValueError as fault:
+            yield str(fault)
+            used = found if (found := buffer.find(b"WARC/", 1)) > 0 else max(len(buffer) - len(b"WARC"), 1)
+        del buffer[:used]
+        fill(_LONGEST_HEADER)
+
+
+def _file_records(file: BinaryIO) -> Iterator[tuple]:
+    file, position, damaged = io.BufferedReader(file, 2**22), 0, False
+    blocks = _inflated(file) if file.peek().startswith(_GZIP_MAGIC) else iter(partial(file.read, _BLOCK_BYTES), b"")
+    for is_lost, stretch in groupby(blocks, lambda block: block is None):
+        for found in ["a gzip member is damaged or cut short"] if is_lost else _records(stretch):
+            was_damaged, damaged = damaged, isinstance(found, str)
+            if not (damaged and was_damaged):
+                yield (position, None, None, None, found) if damaged else (position, *found, None)
+                position += 1
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder's WARC files, with their ``file`` and ``position`` in it.
+    """The records of a WARC file or of all files below a folder, with their ``file`` and ``position`` in it.
 
-    Files may be plain or gzipped, whole or record by record, and each must be under 2 GB. A
-    damaged file gives the records before the fault and then one row that has only ``damage``.
+    Files may have any name and size, and be plain or gzipped, whole or record by record. A task streams
+    one and holds a record at a time. Each damaged stretch gives one row that has only ``damage``, and
+    reading goes on at the next record or gzip member. Empty files and folders give no rows.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(path))
-    return files.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_READ))
+    return FileTree.in_folder(spark, path, ignore=BOOKKEEPING).scan(_file_records, _READ).withColumnRenamed("path", "file")

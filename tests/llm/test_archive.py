@@ -15,6 +15,7 @@ from chartsift.llm.archive import Archive, list_pages
 from chartsift.llm.warc import header_field, read_warc, write_warc
 from tests.helpers import bag, values
 from tests.llm import corpus
+from tests.made_up import write_tree
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 PAGE_COLUMNS = ("page_id", "url", "html")
@@ -93,3 +94,23 @@ def test_different_payloads_with_one_digest_are_refused(spark, tmp_path, monkeyp
     pages = corpus.table(spark, [(1, "u", "one"), (2, "u", "two")], PAGE_COLUMNS)
     with pytest.raises(ValueError, match="different payloads"):
         Archive(spark, str(tmp_path)).store_pages(pages, NOON)
+
+
+def test_hidden_files_and_the_records_after_a_fault_are_read(spark, tmp_path):
+    records = [record(n, hashlib.shake_128(bytes([n])).digest(3000)) for n in range(100)]
+    members = list(map(gzip.compress, records))
+    faults = {
+        "_blank.warc": (records, records[1] + b"\r\n", 0),
+        "_2023/.junk.warc": (records, records[1] + b"WARC/ junk" * 9000, 1),
+        "overlong.warc": (records, records[1].replace(b"LENGTH:\t", b"LENGTH:\t9"), 1),
+        "headless.warc": (records, records[1][:25], 1),
+        "flipped.warc.gz": (members, members[1][:200] + b"x" + members[1][201:], 1),
+        "cut.warc.gz": (members, members[1][:200], 1),
+    }
+    write_tree(tmp_path, {name: b"".join([parts[0], second, *parts[2:]]) for name, (parts, second, _) in faults.items()})
+    found = read_warc(spark, str(tmp_path)).collect()
+    for name, (_, second, reports) in faults.items():
+        rows = [row for row in found if row.file == name]
+        intact = [bytes(row.warc_header + row.http_header + row.payload) + b"\r\n\r\n" for row in rows if not row.damage]
+        assert intact == (records if records[1] in second else [records[0], *records[2:]])
+        assert len(rows) - len(intact) == reports
