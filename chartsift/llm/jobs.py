@@ -114,13 +114,20 @@ def domain_model(
 
 
 def mixture_rates(
-    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = DOMAIN_WEIGHTS, domain: str = "lang"
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] = DOMAIN_WEIGHTS,
+    domain: str = "lang",
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """How often to use each document so that a corpus of the same size has the target weights."""
-    model = domain_model(spark, data_dir, weights, domain)
-    rates = fit_mixture(read_texts(spark, data_dir), model, weights).rates()
+    """How often to use each document so that a corpus of the same size has the target weights.
+
+    The wanted and the expected tokens of each domain are stored in ``totals``.
+    """
+    mixture = fit_mixture(read_texts(spark, data_dir), domain_model(spark, data_dir, weights, domain), weights)
+    store(mixture.totals(), f"{output_folder(spark, 'mixture', output_dir)}/totals")
     memberships = [F.col("memberships")[name].alias(f"p_{name}") for name in weights]
-    return rates.select("doc_id", "n_tokens", *memberships, "rate", "copies")
+    return mixture.rates().select("doc_id", "n_tokens", *memberships, "rate", "copies")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,9 +20,9 @@ from chartsift.llm.frames import bounded_sample, hand_back, join_by_row, numbers
 from chartsift.llm.models import HashedClassifier
 from chartsift.operators.shaping import compute_once
 
-# As a share of all tokens. It keeps a domain that is all but absent from dictating the steps.
+# As a share of all tokens. It keeps a domain that has no document from dictating the steps.
 _DAMPING = 0.01
-# A derived budget is meant to meet the weights, so a share that is further off than this is reported.
+# A share that is further off its weight than this is reported.
 _NOTABLE_MISS = 0.01
 
 
@@ -59,6 +59,12 @@ class Mixture:
     _documents: DataFrame
     _rated: DataFrame
 
+    def totals(self) -> DataFrame:
+        """Each ``domain`` with its ``wanted`` and ``expected`` tokens."""
+        rows = [F.struct(*map(F.lit, (name, self.wanted[name], self.expected[name]))) for name in self.wanted]
+        one_row = self._rated.sparkSession.range(1, numPartitions=1)
+        return one_row.select(F.inline(F.array(*rows))).toDF("domain", "wanted", "expected")
+
     def rates(self) -> DataFrame:
         """All documents with ``n_tokens``, ``memberships``, ``rate`` and ``copies``, the rate rounded at random."""
         memberships = F.map_from_arrays(F.lit(list(self.wanted)), "posteriors")
@@ -108,22 +114,22 @@ def fit_mixture(
     weights: Mapping[str, float],
     *,
     budget: float | None = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 50,
+    max_steps: float = math.inf,
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` that share ``budget`` times the corpus's tokens out by ``weights``.
+    """Fit non-negative rates that share ``budget`` times the corpus's tokens out by ``weights``.
 
     Descent starts from equal rates and ends when a step moves no total by ``tolerance`` of the
-    budget. Targets out of reach are approached as closely as the bounds allow, which ``expected``
-    shows. Texts of any length are read whole, once; each step is one sum per domain over a narrow
-    table, so no source or domain is ever gathered in one place.
+    budget. Neither rates nor steps are limited unless ``max_rate`` or ``max_steps`` say so; targets
+    are then approached as closely as those allow. Texts of any length are read whole, once;
+    each step is one sum per domain over a narrow table, so no source or domain is ever gathered in one place.
 
     A ``budget`` of None is the largest that the measured domain totals allow under ``max_rate``. If
-    the weights are missed even so, as when a domain has no document, a warning lists the shares.
+    the weights are missed, as when a domain has no document, a warning lists the shares.
 
     Null and blank texts have no tokens and get rate 0. Equal texts get equal rates, and each row is
     drawn on its own. A domain of the model that has no weight gets the weight 0.
@@ -141,9 +147,10 @@ def fit_mixture(
     # Measuring the residual by the inverse of this matrix makes a step of length 1 safe for every domain.
     overlap = _sums(members, [f"n_tokens * posteriors[{a}] * posteriors[{b}]" for a in domains for b in domains])
     tokens = overlap.sum()
-    if derived := budget is None:
+    if budget is None:
         budget = _largest_budget(members, shares / shares.sum(), max_rate)
-    metric = np.linalg.pinv(overlap.reshape(len(shares), -1) + _DAMPING * tokens * np.eye(len(shares)))
+    is_absent = _sums(members, [f"IF(posteriors[{a}] = array_max(posteriors), n_tokens, 0)" for a in domains]) == 0
+    metric = np.linalg.pinv(overlap.reshape(len(shares), -1) + _DAMPING * tokens * np.diag(is_absent))
     wanted, start, steps = budget * tokens * shares / shares.sum(), float(min(budget, max_rate)), []
     expected, moved = start * overlap.reshape(len(shares), -1).sum(axis=1), math.inf
     while moved > tolerance * wanted.sum() and len(steps) < max_steps:
@@ -151,7 +158,7 @@ def fit_mixture(
         rated = compute_once(members, rate=_rate(start, steps, max_rate))
         before, expected = expected, _sums(rated, [f"rate * n_tokens * posteriors[{a}]" for a in domains])
         moved = np.abs(expected - before).max()
-    if derived and tokens:
+    if tokens:
         _warn_if_missed(model.classes, expected, shares / shares.sum())
 
     rated = compute_once(members, rate=F.when(F.col("n_tokens") > 0, _rate(start, steps, max_rate)).otherwise(0.0))

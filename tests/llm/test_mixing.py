@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -52,7 +53,8 @@ def test_rates_meet_the_targets_in_expectation_and_in_the_sample(model, document
 
 
 def test_a_target_out_of_reach_is_approached_within_the_bounds(model, documents):
-    mixture = fit_mixture(documents, model, {"web": 1, "books": 1}, budget=0.6, max_rate=1.0, max_steps=10)
+    with pytest.warns(UserWarning, match="misses its weights"):
+        mixture = fit_mixture(documents, model, {"web": 1, "books": 1}, budget=0.6, max_rate=1.0, max_steps=10)
     rates = {row["doc_id"]: row["rate"] for row in corpus.collected(mixture.rates())}
     assert mixture.expected["web"] == pytest.approx(mixture.wanted["web"], rel=0.02)
     assert mixture.expected["books"] < mixture.wanted["books"] / 2
@@ -84,6 +86,19 @@ def test_an_absent_domain_is_reported_and_does_not_empty_the_mixture(spark, mode
     assert [mixture.expected["web"], mixture.expected["code"]] == pytest.approx([6000, 3000], rel=0.02)
 
 
+def test_a_rare_domain_reaches_its_weight_with_the_rates_of_a_direct_solver(spark, model):
+    weights = {"web": 0.6, "code": 0.25, "books": 0.15}
+    mixture = fit_mixture(corpus_of(spark, web=700, code=290, books=10), model, weights)
+    reached = {row.domain: row.expected / 30_000 for row in mixture.totals().collect()}
+    assert reached == pytest.approx({**weights, "unseen": 0}, abs=1e-4)
+
+    # Of all rates that meet the targets, these are the closest to 1.
+    rows = corpus.collected(mixture.rates())
+    posteriors = np.array([[dict(row["memberships"])[name] for row in rows] for name in weights])
+    lacking = len(rows) * np.array(list(weights.values())) - posteriors.sum(axis=1)
+    assert [row["rate"] for row in rows] == pytest.approx(1 + np.linalg.lstsq(posteriors, lacking)[0], abs=1e-3)
+
+
 def test_a_very_long_text_counts_whole(spark, model):
     long = corpus.table(spark, [(1, document(random.Random(0), "books", 200_000))])
     (row,) = corpus.collected(fit_mixture(long, model, {"books": 1}).rates())
