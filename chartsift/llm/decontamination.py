@@ -1,16 +1,21 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Texts and test items are normalised alike: A to Z are lower-cased, and the words are the runs of
-ASCII letters, digits and non-ASCII characters. Every window of consecutive item words is a pattern
-of one automaton, so a text is scanned once for all of them and is never shuffled.
+ASCII letters, digits and non-ASCII characters. One automaton holds the whole benchmark, so a text is
+scanned once and is never shuffled.
+
+Overlapping windows would repeat each word thirteen times. The automaton therefore reads one symbol
+per word, and its patterns are the consecutive half windows of each item, of which every window holds
+one whole. The windows around a match are then compared byte for byte.
 """
 
 from __future__ import annotations
 
-import math
-import string
-from collections.abc import Sequence
-from functools import reduce
+from array import array
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -19,95 +24,116 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chartsift.llm.frames import bound_arrow_batches, derive, hand_back, join_by_row, set_aside, stage, with_row_key
+from chartsift.llm.frames import bound_arrow_batches, derive, hand_back, set_aside
 from chartsift.operators.shaping import compute_once
 from chartsift.schemas import quoted, require_columns
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 _HIT = pa.struct({"word": pa.int32(), "start": pa.int32(), "end": pa.int32()})
 _SCAN = pa.struct({"n_words": pa.int64(), "hits": pa.list_(_HIT), "items": pa.list_(pa.string())})
 
 
-def _item_windows(benchmark: DataFrame, key: str, fields: Sequence[str], length: int) -> DataFrame:
-    """``(item, pattern)`` for every window of every field. A field with fewer words is one window."""
+def _symbols(words: list[bytes]) -> str:
+    """A byte of each word's hash. Hashes differ between processes, so each builds its own automaton."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).astype(np.uint8).tobytes().decode("latin-1")
+
+
+@dataclass
+class _Benchmark:
+    """The normalised fields of all items, one per line, and the item of each."""
+
+    text: bytes
+    items: list[str]
+    window_words: int
+
+    @property
+    def half_window(self) -> int:
+        return (self.window_words + 1) // 2
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        automaton, half = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), self.half_window
+        for field in self.text.splitlines():
+            symbols = _symbols(field.split())
+            halves = [symbols[at : at + half] for at in range(0, len(symbols) - half + 1, self.window_words - half + 1)]
+            for pattern in halves if len(symbols) >= self.window_words else [symbols]:
+                automaton.add_word(pattern)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all windows, and for each its first and last byte and its field."""
+        hashes, places, edges = array("q"), array("I"), [0]
+        for number, field in enumerate(self.text.splitlines()):
+            edges = list(accumulate((len(word) + 1 for word in field.split()), initial=edges[-1]))
+            for start, after in zip(edges, edges[min(self.window_words, len(edges) - 1) :]):
+                hashes.append(hash(self.text[start : after - 1]))
+                places.extend((start, after - 1, number))
+        order = np.argsort(hashes)
+        return np.asarray(hashes)[order], np.asarray(places).reshape(-1, 3)[order]
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+        """The first word, the end and the items of every window that occurs among some words."""
+        spans = set()
+        for last, size in self.automaton.iter(_symbols(words)) if self.items else ():
+            spans.add((last + 1 - size, last + 1))
+            if size == self.half_window:
+                ends = range(max(last + 1, self.window_words), min(last + 1 - size + self.window_words, len(words)) + 1)
+                spans.update((end - self.window_words, end) for end in ends)
+        for start, end in spans:
+            window, (hashes, places) = b" ".join(words[start:end]), self._windows
+            alike = places[hashes.searchsorted(hash(window)) : hashes.searchsorted(hash(window), "right")].tolist()
+            if items := {self.items[field] for first, last, field in alike if self.text[first:last] == window}:
+                yield start, end, items
+
+
+def _read_benchmark(benchmark: DataFrame, key: str, fields: Sequence[str], window: int, max_bytes: int) -> _Benchmark:
     require_columns(benchmark, [key, *fields], "the benchmark")
     item = F.coalesce(F.col(quoted(key)).cast("string"), F.lit(""))
-    texts = benchmark.select(item.alias("item"), F.explode(F.array(*map(quoted, fields))).alias("text"))
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    worded = compute_once(texts, words=F.regexp_extract_all(folded, F.lit(_WORD), 0)).where("size(words) > 0")
-    starts = f"sequence(1, greatest(size(words) - {length - 1}, 1))"
-    patterns = f"transform({starts}, k -> concat_ws(' ', slice(words, k, {length})))"
-    return worded.selectExpr("item", f"explode({patterns}) AS pattern")
-
-
-def _build_automaton(windows: DataFrame) -> ahocorasick.Automaton:
-    """An automaton over UTF-8 bytes whose values are a window's length in words and its items."""
-    automaton = ahocorasick.Automaton()
-    for item, pattern in windows.collect():
-        spaced = f" {pattern} ".encode().decode("latin-1")
-        if spaced not in automaton:
-            automaton.add_word(spaced, (pattern.count(" ") + 1, set()))
-        automaton.get(spaced)[1].add(item)
-    automaton.make_automaton()
-    return automaton
-
-
-def _locate_hits(folded: bytes, match_ends: list[int], match_words: list[int]) -> list[tuple[int, int, int]]:
-    """Map matches in the normalised text to the words that they cover, with code points in the original."""
+    texts = benchmark.select(item.alias("item"), F.explode(F.array(*map(quoted, fields))).alias("text")).dropna()
+    if (size := texts.selectExpr("zeroifnull(sum(octet_length(item || text) + 1))").first()[0]) > max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes: raise max_benchmark_bytes and the executors' memory overhead")
+    rows = texts.selectExpr("item", "binary(text)").collect()
+    worded = [(item, line) for item, text in rows if (line := b" ".join(text.translate(_FOLD).split()))]
+    return _Benchmark(b"\n".join(line for _, line in worded), [item for item, _ in worded], window)
+
+
+def _locate_hits(folded: bytes, firsts: Sequence[int], afters: Sequence[int]) -> list[tuple[int, int, int]]:
+    """The words that some spans of words cover, with their code points in the original text."""
     data = np.frombuffer(folded, np.uint8)
     starts, ends = np.flatnonzero(np.diff(data != 0x20, prepend=False, append=False)).reshape(-1, 2).T
-    after = np.searchsorted(np.cumsum(ends - starts + 1), match_ends) + 1
-    opened, closed = (np.bincount(edge, minlength=len(starts) + 1) for edge in (after - match_words, after))
+    opened, closed = (np.bincount(edge, minlength=len(starts) + 1) for edge in (firsts, afters))
     hit = np.flatnonzero(np.cumsum(opened - closed))
     code_point = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
     return list(zip(hit.tolist(), code_point[starts[hit]].tolist(), code_point[ends[hit]].tolist()))
 
 
-def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list, list[str]]:
+def _scan_text(benchmark: _Benchmark, text: bytes) -> tuple[int, list, list[str]]:
     folded = text.translate(_FOLD)
-    words = folded.split()
-    matches = list(automaton.iter(b" ".join([b"", *words, b""]).decode("latin-1"))) if len(automaton) else []
-    if not matches:
+    if not (found := list(benchmark.occurrences(words := folded.split()))):
         return len(words), [], []
-    hits = _locate_hits(folded, [end for end, _ in matches], [length for _, (length, _) in matches])
-    holders = {id(items): items for _, (_, items) in matches}
-    return len(words), hits, sorted(set().union(*holders.values()))
+    firsts, afters, items = zip(*found)
+    return len(words), _locate_hits(folded, firsts, afters), sorted(set().union(*items))
 
 
-def _scan(windows: DataFrame) -> Column:
-    """A column with the words, hit words and items that a bounded set of windows gives for ``text``."""
-    shared = windows.sparkSession.sparkContext.broadcast(_build_automaton(windows))
-    bound_arrow_batches(windows.sparkSession)
+def _scan(documents: DataFrame, benchmark: _Benchmark) -> Column:
+    """A column with the words, hit words and items that the benchmark gives for ``text``."""
+    shared = documents.sparkSession.sparkContext.broadcast({"fields": astuple(benchmark)})
+    bound_arrow_batches(documents.sparkSession)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_scan_text(shared.value, text.as_py() or b"") for text in texts], _SCAN)
+        # A worker keeps a broadcast from task to task, and with it the automaton that it has built.
+        built = shared.value.setdefault("built", _Benchmark(*shared.value["fields"]))
+        return pa.array([_scan_text(built, text.as_py() or b"") for text in texts], _SCAN)
 
     return F.arrow_udf(scan, from_arrow_type(_SCAN))(F.col("text").cast("binary"))
 
 
-def _scan_in_blocks(work: DataFrame, windows: DataFrame, blocks: int) -> DataFrame:
-    """``_scan`` for a benchmark too large for one automaton: a pass per block, merged per document."""
-    work = with_row_key(work)
-    block = F.pmod(F.xxhash64("item", "pattern"), F.lit(blocks))
-    first, *others = [_scan(windows.where(block == number).distinct()) for number in range(blocks)]
-    passes = [
-        stage(compute_once(work, found=scan).select("row_key", "found.*").where("size(hits) > 0"), "benchmark-hits")
-        for scan in others
-    ]
-    more = reduce(DataFrame.union, passes).groupBy("row_key")
-    more = more.agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "items")])
-    work = join_by_row(compute_once(work, found=first), more)
-    work = derive(work, all_hits="sort_array(concat(found.hits, coalesce(hits, array())))")
-    hits = "filter(all_hits, (hit, k) -> k = 0 OR hit.word != get(all_hits, k - 1).word)"
-    items = "sort_array(array_union(found.items, coalesce(items, array())))"
-    return work.withColumn("found", F.expr(f"struct(found.n_words, {hits} AS hits, {items} AS items)"))
-
-
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -116,7 +142,7 @@ def find_contamination(
     item_fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
     min_percent: int = CONTAMINATED_PERCENT,
-    automaton_bytes: int = 8 * 2**20,
+    max_benchmark_bytes: int = 2**25,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -131,18 +157,13 @@ def find_contamination(
     as one, and a null id is the empty text. Texts of any length are scanned whole, each row alone.
     Other columns pass through unless a result has their name, and an empty table stays empty.
 
-    An automaton takes about 70 bytes of memory per byte of windows. The windows are measured
-    first, and beyond ``automaton_bytes`` they are split over several passes with the same result.
+    Each Python worker needs about 20 bytes of memory per byte of the benchmark. The benchmark is
+    measured before it is gathered, and one of over ``max_benchmark_bytes`` is refused.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows = _item_windows(benchmark, item_key, item_fields, window_words)
-    size = windows.selectExpr("zeroifnull(sum(octet_length(pattern) + octet_length(item) + 2))").first()[0]
-    work = set_aside(documents, id=key, text=text)
-    if size <= automaton_bytes:
-        work = compute_once(work, found=_scan(windows))
-    else:
-        work = _scan_in_blocks(work, windows, math.ceil(size / automaton_bytes))
+    sought = _read_benchmark(benchmark, item_key, item_fields, window_words, max_benchmark_bytes)
+    work = compute_once(set_aside(documents, id=key, text=text), found=_scan(documents, sought))
     work = derive(work, n_words="found.n_words", hit_words="found.hits", n_hit="bigint(size(found.hits))")
     opening = "filter(hit_words, (hit, k) -> NOT get(hit_words, k - 1).word <=> hit.word - 1)"
     closing = "filter(hit_words, (hit, k) -> NOT get(hit_words, k + 1).word <=> hit.word + 1)"

@@ -14,12 +14,12 @@ def word_matches(text):
     return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
 
 
-def brute_force(text, items):
+def brute_force(text, items, window=13):
     matches = word_matches(text)
     words, hit, found = [match[0] for match in matches], set(), set()
     for item, *fields in items:
         for sought in ([match[0] for match in word_matches(field)] for field in fields):
-            size = min(13, len(sought))
+            size = min(window, len(sought))
             windows = {tuple(sought[at : at + size]) for at in range(len(sought) - size + 1) if size}
             for at in range(len(words)):
                 if tuple(words[at : at + size]) in windows:
@@ -30,8 +30,7 @@ def brute_force(text, items):
     return len(words), len(hit), tuple(sorted(found)), passages, 0 < len(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 1_200])
-def test_hits_items_and_offsets_equal_brute_force(spark, automaton_bytes):
+def test_hits_items_and_offsets_equal_brute_force(spark):
     draw = random.Random(2)
     question, answer = corpus.prose(draw, 30), corpus.prose(draw, 15)
     items = [(10, question, answer), (9, answer, "Yes, É!"), (9, "x x", None), (None, "one", "?!"), (4, None, "")]
@@ -47,7 +46,7 @@ def test_hits_items_and_offsets_equal_brute_force(spark, automaton_bytes):
     ]
     rows = corpus.with_odd_ids(corpus.numbered(texts))
     benchmark = corpus.table(spark, items, ("item_id", "question", "answer"))
-    options = {"item_fields": ("question", "answer"), "automaton_bytes": automaton_bytes}
+    options = {"item_fields": ("question", "answer")}
     found = Counter()
     for row in corpus.collected(find_contamination(corpus.table(spark, rows), benchmark, **options)):
         passages = tuple((passage["start"], passage["end"]) for passage in row["passages"])
@@ -62,3 +61,27 @@ def test_dropping_scans_each_text_once_and_an_empty_benchmark_drops_nothing(spar
     assert kept.columns == documents.columns and plan_of(kept).count("+- ArrowEvalPython") == 1
     assert {row["text"] for row in corpus.collected(kept)} == set(corpus.ODD_TEXTS) - {"one"}
     assert drop_contaminated(documents, corpus.table(spark, [], ("item_id", "text"))).count() == len(corpus.ODD_TEXTS)
+
+
+@pytest.mark.parametrize("window", [1, 2, 6, 13])
+def test_every_window_is_found_wherever_it_lies_in_its_item(spark, window):
+    draw = random.Random(window)
+    items = corpus.numbered(" ".join(draw.choices("abcdefg", k=size)) for size in (3, 7, 12, 13, 14, 20, 41))
+    cuts = [(text.split(), at, size) for _, text in items for at in range(len(text) // 2) for size in (window - 1, window)]
+    rows = corpus.numbered(" ".join(["z"] * (at % 2) + words[at : at + size]) for words, at, size in cuts)
+    benchmark = corpus.table(spark, items, ("item_id", "text"))
+    found = find_contamination(corpus.table(spark, rows), benchmark, window_words=window).collect()
+    assert {row.doc_id: (row.n_hit, tuple(row["items"])) for row in found} == {
+        doc_id: brute_force(text, items, window)[1:3] for doc_id, text in rows
+    }
+
+
+def test_a_large_benchmark_takes_one_scan_and_one_beyond_the_limit_is_refused(spark):
+    text = "array_join(transform(sequence(1, 30), word -> hex(hash(id, word))), ' ') AS text"
+    benchmark = spark.range(8000).selectExpr("id AS item_id", text)
+    documents = benchmark.where("item_id % 2000 = 0").withColumnRenamed("item_id", "doc_id")
+    found = find_contamination(documents, benchmark)
+    assert plan_of(found).count("+- ArrowEvalPython") == 1
+    assert [(row.n_hit, row["items"]) for row in found.collect()] == [(30, [str(n)]) for n in range(0, 8000, 2000)]
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(documents, benchmark, max_benchmark_bytes=2**20)
