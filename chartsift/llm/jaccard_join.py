@@ -9,7 +9,8 @@ See Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins" (2006), and
 3. Each document is compared with the most typical member of its buckets. That joins up a
    family of near copies in linear time, however large it is.
 4. Whoever is still apart from a bucket's main family is compared with its other members, in
-   tiles of bounded size. No link that could join two groups is left untried.
+   tiles of bounded size. No link that could join two groups is left untried. Two documents that each
+   have too many shingles of their own, as the pages of one template do, are never set against each other.
 
 A comparison looks at the Hamming distance of the bit sketches and then at the shingles themselves.
 ``group_near_duplicates`` needs only the links that connect; ``join_similar`` skips step 3 and lists all.
@@ -17,7 +18,7 @@ A comparison looks at the Hamming distance of the bit sketches and then at the s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -88,6 +89,20 @@ def _sketch_all(batches: Iterable[pa.RecordBatch], similarity: Similarity, slice
         yield _pack_keys(blocks.keys, rows[blocks.owners], slices)
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], similarity: Similarity, slices: int) -> Iterator[pa.RecordBatch]:
+    """``_sketch_all`` for the shingles themselves, of which a document must share all but its half of the difference.
+
+    Shingles that nobody else has are part of any difference. So of two documents that link, at least
+    one has no more of those than its own size contributes to the difference that is allowed.
+    """
+    for batch in cut_by_size(batches, "content", _BATCH_BYTES):
+        rows, sets = batch["row_key"].to_numpy(), similarity.hash_shingles(batch["content"])
+        needed = sets.sizes - similarity.allowed_difference(sets.sizes, 0)
+        anywhere = (mix(rows.view(np.uint64)) % slices).astype(np.int32)
+        yield _parcels(slice=anywhere, row_key=rows, n_shingles=sets.sizes, surplus=-needed)
+        yield _pack_keys(sets.hashes.view(np.int64), rows[sets.owners], slices)
+
+
 def _count_shared(parcels: pa.Table) -> pa.Table:
     """A tally of 1 for each holder of a slice's shared keys. In a large corpus, few hold two of one slice."""
     keys, holders = (pc.list_flatten(parcels[name]).to_numpy() for name in ("keys", "holders"))
@@ -99,12 +114,12 @@ def _count_shared(parcels: pa.Table) -> pa.Table:
     return pa.concat_tables([counted, parcels.select(_TALLY.names).drop_null()]).combine_chunks()
 
 
-def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``n_shingles``, and whether it is a ``suspect`` that shares enough blocks to link."""
+def _screen(texts: DataFrame, similarity: Similarity, list_keys: Callable = _sketch_all) -> DataFrame:
+    """Each document's ``n_shingles``, and whether it is a ``suspect`` that shares enough of its keys to link."""
     partitions = shuffle_partitions(texts.sparkSession)
     size = texts.selectExpr("zeroifnull(sum(length(content)))").first()[0]
     slices = partitions * (size // (partitions * _SLICE_BYTES) + 1)
-    parcels = texts.mapInArrow(partial(_sketch_all, similarity=similarity, slices=slices), from_arrow_schema(_PARCEL))
+    parcels = texts.mapInArrow(partial(list_keys, similarity=similarity, slices=slices), from_arrow_schema(_PARCEL))
     dealt = parcels.repartitionById(partitions, "slice")
     tallies = dealt.groupBy("slice").applyInArrow(_count_shared, from_arrow_schema(_TALLY))
     return tallies.groupBy("row_key").agg(F.expr("max(n_shingles) n_shingles"), F.expr("sum(surplus) >= 0 AS suspect"))
@@ -205,22 +220,29 @@ def _seats_at_hubs(buckets: DataFrame) -> DataFrame:
     return seats.selectExpr("venue", "member AS row_key", "member AS family", "host")
 
 
-def _seats_at_homes(members: DataFrame) -> DataFrame:
-    """Seats at which each ``stray`` member of a bucket is the guest of all the others.
+def _seats_at_homes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats at which each ``stray`` member of a bucket is the guest of all the others with which it may link.
 
     A document hosts once, at its fullest bucket, and a stray visits the homes of its bucket mates.
     So a pair that shares hundreds of buckets is still compared at most twice. A bucket's list of
     homes is short: each is at least as full, so there are at most as many as the root of all rows.
+
+    A home has an odd venue for the hosts that share nearly all their shingles with someone, and an even
+    one for the others. A guest that is itself one of the others need only visit the odd venue.
     """
-    home = F.max(F.struct("population", "key")).over(Window.partitionBy("row_key")).key.alias("venue")
+    home = F.max(F.struct("population", "key")).over(Window.partitionBy("row_key")).key.alias("home")
     mixed = stage(members.select("row_key", "key", "family", home, "stray"), "mixed-buckets")
+    involved = join_by_row(texts.select("row_key", "content"), mixed.select("row_key").distinct(), "left_semi")
+    mixed = join_by_row(mixed, stage(_screen(involved, similarity, _list_shingles), "shared-shingles"), "inner")
+    mixed = mixed.withColumn("venue", F.expr("IF(suspect, home | 1, home & -2)"))
     strays = with_group_totals(mixed, "key", F.collect_set("venue").alias("venues"), spread_by="row_key").where("stray")
-    tours = strays.groupBy("row_key", "family").agg(F.array_distinct(F.flatten(F.collect_set("venues"))).alias("tour"))
-    guests = tours.selectExpr("explode(tour) AS venue", "row_key", "family", "false AS host")
+    tours = strays.groupBy("row_key", "family", "suspect").agg(F.flatten(F.collect_set("venues")).alias("tour"))
+    visits = "explode(filter(array_distinct(tour), venue -> suspect OR venue & 1 = 1)) AS venue"
+    guests = tours.selectExpr(visits, "row_key", "family", "false AS host")
     return guests.union(mixed.selectExpr("venue", "row_key", "family", "true AS host").distinct())
 
 
-def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
+def _seats_for_strays(buckets: DataFrame, attached: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats at which every two members of a bucket meet, unless both belong to its main family."""
     members = join_by_row(buckets, attached).withColumn("family", F.coalesce("partner", "row_key"))
     census = (
@@ -229,12 +251,12 @@ def _seats_for_strays(buckets: DataFrame, attached: DataFrame) -> DataFrame:
         F.expr("count(*) AS population"),
     )
     mixed = with_group_totals(members, "key", *census, spread_by="row_key").where("mixed")
-    return _seats_at_homes(mixed.withColumn("stray", F.expr("family != main")))
+    return _seats_at_homes(mixed.withColumn("stray", F.expr("family != main")), texts, similarity)
 
 
-def _seats_for_all(buckets: DataFrame) -> DataFrame:
+def _seats_for_all(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = with_group_totals(buckets, "key", F.expr("count(*) AS population"), spread_by="row_key")
-    return _seats_at_homes(members.selectExpr("*", "row_key AS family", "true AS stray"))
+    return _seats_at_homes(members.selectExpr("*", "row_key AS family", "true AS stray"), texts, similarity)
 
 
 def _find_suspects(work: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -255,7 +277,8 @@ def _group_members(suspects: DataFrame, similarity: Similarity, tile_bytes: int)
     distinct = _distinct_texts(suspects)
     buckets = stage(_buckets(distinct.select("row_key", "content"), similarity), "buckets")
     attached = _compare(_seats_at_hubs(buckets), distinct, similarity, tile_bytes)
-    links = attached.union(_compare(_seats_for_strays(buckets, attached), distinct, similarity, tile_bytes))
+    seats = _seats_for_strays(buckets, attached, distinct, similarity)
+    links = attached.union(_compare(seats, distinct, similarity, tile_bytes))
 
     joined = connected_components(links.selectExpr("greatest(row_key, partner) high", "least(row_key, partner) low"))
     groups = join_by_row(distinct, joined.withColumnRenamed("node", "row_key"))
@@ -346,7 +369,7 @@ def join_similar(
     screened, suspects = _find_suspects(work, similarity)
     distinct = _distinct_texts(suspects).withColumn("bytes", F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
     buckets = stage(_buckets(distinct.select("row_key", "content"), similarity), "buckets")
-    tiles = _tiles(_seats_for_all(buckets), distinct, tile_bytes)
+    tiles = _tiles(_seats_for_all(buckets, distinct, similarity), distinct, tile_bytes)
     pairs = stage(tiles.applyInArrow(measure, from_arrow_schema(_PAIR)), "pairs")
 
     holders, counted = suspects.select("row_key", "digest"), stage(_count_links(pairs, distinct), "link-counts")

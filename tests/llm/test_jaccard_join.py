@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chartsift.llm import jaccard_join
 from chartsift.llm.jaccard_join import group_near_duplicates, join_similar
@@ -81,6 +82,23 @@ def test_families_chains_and_shared_passages_over_many_tiles(spark, monkeypatch)
     assert_equals_brute_force(spark, corpus.numbered(texts), Similarity(), tile_bytes=10_000)
 
 
+def test_the_pages_of_one_template_are_not_set_against_each_other(spark, monkeypatch):
+    tiles, pairs = jaccard_join._tiles, []
+
+    def counted(seats, *others):
+        venues = seats.groupBy("venue").agg(F.expr("count_if(host) * count_if(NOT host) AS pairs"))
+        pairs.extend(row.pairs for row in venues.collect())
+        return tiles(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    draw = random.Random(14)
+    template = corpus.prose(draw, 240)
+    # The last page is short enough to link with the two before it, and with no other.
+    texts = [f"{template} {corpus.prose(draw, words)}" for words in [60] * 300 + [45, 45, 30]]
+    assert_equals_brute_force(spark, corpus.numbered(texts), Similarity())
+    assert sum(pairs) <= 4 * len(texts)
+
+
 def test_small_overlapping_sets_with_null_and_repeated_ids(spark):
     draw = random.Random(4)
     texts = [" ".join(draw.sample("abcdefghijklmnopqrstuvwxyz", draw.randint(1, 18))) for _ in range(250)]
