@@ -2,8 +2,8 @@
 
 A text is cut after the lines that a rolling hash of the last few line hashes picks, unless that
 would leave too short a chunk. These cuts depend on content alone, so an inserted line disturbs only
-the chunks near it. They seldom meet the ends of a repeated block, so removal also rolls a hash over
-every run of the least length that may go, and cuts wherever the text turns from new to repeated or back.
+the chunks near it. One series of cuts seldom meets both ends of a short repeated block, so a text is
+cut several times, by independent hashes, and the chunks of all series are looked for.
 """
 
 from __future__ import annotations
@@ -24,100 +24,137 @@ def _with_lines(work: DataFrame) -> DataFrame:
     )
 
 
-def _with_cuts(work: DataFrame, window: int, mean_lines: int, min_lines: int) -> DataFrame:
-    """Add the columns of ``_with_lines`` and ``cuts``, the places of the lines that end a chunk."""
+def _cuts(window: int, mean_lines: float, min_lines: int, series: str = "0") -> str:
+    """SQL for the cuts of one series, each as the number of non-blank lines before it."""
     # A cyclic polynomial: each line's hash is rotated by its distance from the cut.
     recent = [(back, f"coalesce(get(hashes, cut - {back + 1}), 0)") for back in range(window)]
     rolling = " ^ ".join(f"(shiftleft({one}, {back}) | shiftrightunsigned({one}, {64 - back}))" for back, one in recent)
     # A chunk's first lines cannot end it, so the others must do so more often for the mean to hold.
-    is_picked = f"k + {min_lines} < size(filled) AND ({rolling}) % {max(mean_lines - min_lines + 1, 1)} = 0"
-    marks = f"concat_ws('', transform(filled, (cut, k) -> IF({is_picked}, cut || ';', ';')))"
+    picked = int(2**16 / max(mean_lines - min_lines + 1, 1))
+    is_picked = f"pmod(xxhash64({rolling}, {series}), {2**16}) < {picked}"
+    # Later series may leave a stub at either end of the text, or no chunk could ever start at its second line.
+    has_room, lead = f"k + IF({series} = 0, {min_lines}, 1) < size(filled)", f"repeat(';', {series} % {min_lines})"
+    mark = f"IF({has_room} AND {is_picked}, string(k + 1) || ';', ';')"
+    marks = f"concat_ws('', {lead}, transform(filled, (cut, k) -> {mark}))"
     # Each cut depends on the one before. A pattern finds all in one pass, whereas a fold would copy its list per cut.
     next_cut = rf"\G(?:\d*+;){{{min_lines - 1}}};*+(\d++);"
-    inner = f"CAST(regexp_extract_all({marks}, r'{next_cut}', 1) AS array<int>)"
+    return f"CAST(regexp_extract_all({marks}, r'{next_cut}', 1) AS array<int>)"
+
+
+def _with_cuts(work: DataFrame, window: int, mean_lines: float, min_lines: int, series: int = 0) -> DataFrame:
+    """Add the columns of ``_with_lines`` and ``cuts``, the places of the lines that end a chunk."""
+    inner = f"transform({_cuts(window, mean_lines, min_lines, str(series))}, before -> filled[before - 1])"
     return derive(_with_lines(work), cuts=f"IF(text IS NULL, NULL, concat({inner}, array(size(lines))))")
 
 
-def _run(array: str, min_lines: int) -> str:
-    """SQL for run ``k`` of an array by line: from that non-blank line on, until it holds ``min_lines`` such lines."""
-    return f"slice({array}, filled[k], filled[k + {min_lines - 1}] - filled[k] + 1)"
+def _span(start: str, end: str) -> str:
+    """SQL for the places of the ``first`` and the ``last`` of the non-blank lines from ``start`` to before ``end``."""
+    return f"named_struct('first', filled[{start}], 'last', filled[{end} - 1])"
+
+
+def _part(array: str) -> str:
+    return f"slice({array}, span.first, span.last - span.first + 1)"
 
 
-def _numbers_by_row(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("row_key").agg(F.collect_list("number").alias("numbers"))
+def _spans_by_row(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy("row_key").agg(F.collect_list("span").alias("spans"))
 
 
-def _check(window: int, mean_lines: int, min_lines: int) -> None:
-    if not 1 <= window <= 64 or min(mean_lines, min_lines) < 1:
-        raise ValueError("the window must have 1 to 64 lines, and a chunk at least one")
+def _check(window: int, *counts: float) -> None:
+    if not 1 <= window <= 64 or min(counts) < 1:
+        raise ValueError("the window must have 1 to 64 lines, a chunk at least one, and there must be a series")
 
 
 def chunk_lines(
-    documents: DataFrame, window: int = 2, mean_lines: int = 3, text: str = "text", min_lines: int = 2
+    documents: DataFrame, window: int = 2, mean_lines: float = 3, text: str = "text", min_lines: int = 2, series: int = 0
 ) -> DataFrame:
-    """Add ``chunks``, texts that give the document again if joined by line feeds. Null gives null.
+    """Add the ``chunks`` of one series, texts that give the document again if joined by line feeds. Null gives null.
 
-    Each has at least ``min_lines`` non-blank lines, unless the whole text has fewer.
+    Each has at least ``min_lines`` non-blank lines, unless the whole text has fewer. In later series, so
+    may the first and the last have; those never count as repeated.
     """
     _check(window, mean_lines, min_lines)
-    work = _with_cuts(set_aside(documents, text=text), window, mean_lines, min_lines)
+    work = _with_cuts(set_aside(documents, text=text), window, mean_lines, min_lines, series)
     before = "coalesce(get(cuts, k - 1), 0)"
     chunks = rf"transform(cuts, (cut, k) -> concat_ws('\n', slice(lines, {before} + 1, cut - {before})))"
     return hand_back(work, documents, chunks=F.expr(chunks))
 
 
-def _repeated_runs(work: DataFrame, min_lines: int, keep_first: bool) -> DataFrame:
-    """Per ``row_key``, the ``numbers`` of the runs that must go. A run starts at every non-blank line."""
-    starts = f"sequence(0, size(filled) - {min_lines})"
-    hashed = f"posexplode(transform({starts}, k -> xxhash64({_run('hashes', min_lines)}))) AS (number, fingerprint)"
-    prints = _with_lines(work).where(f"size(filled) >= {min_lines}").selectExpr("row_key", hashed)
-    prints = stage(prints, "run-fingerprints")
+def _repeated(work: DataFrame, spanned: DataFrame, keep_first: bool) -> DataFrame:
+    """Per ``row_key``, those of its ``spans`` that must go."""
+    hashed = f"inline(transform(spans, span -> named_struct('span', span, 'fingerprint', xxhash64({_part('hashes')}))))"
+    prints = stage(spanned.selectExpr("row_key", hashed), "chunk-fingerprints")
     counted = with_group_totals(prints, "fingerprint", F.count("*").alias("copies"), spread_by="row_key")
 
-    suspects = join_by_row(work, _numbers_by_row(counted.where("copies > 1")), "inner")
-    content = rf"concat_ws('\n', {_run('lines', min_lines)})"
-    contents = f"transform(numbers, k -> named_struct('number', k, 'content', {content}))"
-    suspects = stage(_with_lines(suspects).selectExpr("id", "row_key", f"inline({contents})"), "suspect-runs")
+    suspects = join_by_row(work, _spans_by_row(counted.where("copies > 1")), "inner")
+    contents = rf"transform(spans, span -> named_struct('span', span, 'content', concat_ws('\n', {_part('lines')})))"
+    suspects = stage(_with_lines(suspects).selectExpr("id", "row_key", f"inline({contents})"), "suspect-chunks")
 
     # Naming the one occurrence that stays needs no join on the content, however common it is.
-    first = F.expr("min(struct(id, row_key, number)) AS first")
+    first = F.expr("min(struct(id, row_key, span)) AS first")
     equal = suspects.groupBy("content").agg(first, F.count("*").alias("copies"))
-    spared = equal.where(F.lit(keep_first) | (F.col("copies") == 1)).select("first.row_key", "first.number")
-    removed = suspects.select("row_key", "number").join(spared, ["row_key", "number"], "left_anti")
-    return stage(_numbers_by_row(removed), "removed-runs")
+    spared = equal.where(F.lit(keep_first) | (F.col("copies") == 1)).select("first.row_key", "first.span")
+    removed = suspects.select("row_key", "span").join(spared, ["row_key", "span"], "left_anti")
+    return stage(_spans_by_row(removed), "removed-chunks")
 
 
 def remove_repeated_chunks(
     documents: DataFrame,
     *,
     window: int = 2,
-    mean_lines: int = 3,
+    mean_lines: float = 2.2,
     min_lines: int = 2,
+    series: int = 12,
     keep_first: bool = True,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Add ``kept_text``, without the blocks of lines that occur again anywhere, and counts of what went.
+    """Add ``kept_text``, without the chunks of lines that occur again anywhere, and counts of what went.
 
-    Every run of ``min_lines`` or more non-blank lines that recurs goes whole, with the blank lines
-    inside it, and only if the bytes are equal: a fingerprint merely chooses which runs are compared.
-    With ``keep_first``, a run goes only if an equal one starts before it, so each non-blank line
-    stays at least once. Documents count in the order of their keys; null keys come first, and equal
-    keys in any order. The counts are ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``. The
-    chunks are those of ``chunk_lines``, cut again at the ends of what goes; ``window`` and
-    ``mean_lines`` shape them, but have no say in which lines go.
+    The chunks are those of ``chunk_lines`` in each of the ``series``, less their outer blank lines. One
+    goes only if the bytes of another are equal: a fingerprint merely chooses which are compared. More
+    series find more of the short blocks and of the ends of long ones. With ``keep_first``, a chunk
+    goes only if an equal one starts before it, so each non-blank line stays at least once. Documents
+    count in the order of their keys; null keys come first, and equal keys in any order. The counts are
+    ``n_chunks`` and ``n_removed_chunks``, of the first series cut again at the ends of what goes, and
+    ``n_removed_lines``.
 
     A null text stays null and has no chunks. An empty text is one chunk and stays. A text that
     loses every non-blank line becomes empty. Texts of any length are cut whole, in linear time.
     Other columns pass through unless a result has their name, and an empty table stays empty.
     """
-    _check(window, mean_lines, min_lines)
+    _check(window, mean_lines, min_lines, series)
+    work = with_row_key(set_aside(documents, id=key, text=text))
+    edges = f"concat(array(0), {_cuts(window, mean_lines, min_lines, 'series')}, array(size(filled)))"
+    long_enough = _with_lines(work).where(f"size(filled) >= {min_lines}")
+    cut = derive(long_enough, all_edges=f"transform(sequence(0, {series - 1}), series -> {edges})")
+    chunk = f"IF(edge - edges[k] < {min_lines}, NULL, {_span('edges[k]', 'edge')})"
+    chunks = f"array_compact(transform(slice(edges, 2, size(edges)), (edge, k) -> {chunk}))"
+    listed = derive(cut, listed=f"sort_array(flatten(transform(all_edges, edges -> {chunks})))")
+    # Spark's array_distinct would compare every two structs.
+    spanned = listed.withColumn("spans", F.expr("filter(listed, (span, k) -> NOT span <=> get(listed, k - 1))"))
+    marked = join_by_row(work, _repeated(work, spanned, keep_first))
+    return _without_spans(_with_cuts(marked, window, mean_lines, min_lines), documents)
+
+
+def remove_repeated_runs(
+    documents: DataFrame, *, min_lines: int = 2, keep_first: bool = True, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``remove_repeated_chunks`` with every run of ``min_lines`` non-blank lines as a chunk, so that none is missed.
+
+    The counts of chunks refer to those of ``chunk_lines``.
+    """
+    _check(2, min_lines)
     work = with_row_key(set_aside(documents, id=key, text=text))
-    work = join_by_row(work, _repeated_runs(work, min_lines, keep_first))
-    work = _with_cuts(work, window, mean_lines, min_lines)
+    runs = f"transform(sequence(0, size(filled) - {min_lines}), k -> {_span('k', f'k + {min_lines}')})"
+    spanned = _with_lines(work).where(f"size(filled) >= {min_lines}").withColumn("spans", F.expr(runs))
+    marked = join_by_row(work, _repeated(work, spanned, keep_first))
+    return _without_spans(_with_cuts(marked, window=2, mean_lines=3, min_lines=min_lines), documents)
+
 
+def _without_spans(work: DataFrame, documents: DataFrame) -> DataFrame:
     places = "sequence(1, size(lines))"
-    runs = f"transform(coalesce(numbers, array()), k -> sequence(filled[k], filled[k + {min_lines - 1}]))"
+    runs = "transform(coalesce(spans, array()), span -> sequence(span.first, span.last))"
     work = derive(work, covered=f"array_distinct(flatten({runs}))")
     work = derive(work, gone=f"IF(size(covered) > 0 AND size(array_except(filled, covered)) = 0, {places}, covered)")
     work = derive(work, preceding="transform(gone, place -> place - 1)")

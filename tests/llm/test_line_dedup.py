@@ -4,7 +4,7 @@ from itertools import accumulate
 
 import pytest
 
-from chartsift.llm.line_dedup import chunk_lines, remove_repeated_chunks
+from chartsift.llm.line_dedup import chunk_lines, remove_repeated_chunks, remove_repeated_runs
 from tests.llm import corpus
 
 
@@ -37,7 +37,7 @@ def assert_equals_brute_force(documents, keep_first, min_lines=2):
         ends |= {at for at in range(1, len(split)) if (at in gone) != (at - 1 in gone)}
         expected[row["doc_id"], text, len(ends), sum(end - 1 in gone for end in ends), len(gone)] += 1
 
-    found = corpus.collected(remove_repeated_chunks(documents, keep_first=keep_first, min_lines=min_lines))
+    found = corpus.collected(remove_repeated_runs(documents, keep_first=keep_first, min_lines=min_lines))
     columns = ("doc_id", "kept_text", "n_chunks", "n_removed_chunks", "n_removed_lines")
     assert Counter(tuple(row[name] for name in columns) for row in found) == expected
     return found
@@ -78,17 +78,45 @@ def test_overlapping_runs_and_blank_lines(spark, keep_first, min_lines):
     assert_equals_brute_force(corpus.table(spark, corpus.numbered(texts)), keep_first, min_lines)
 
 
-def test_planted_blocks_of_two_to_eight_lines_go_whole_and_their_neighbours_stay(spark):
+def planted_blocks(per_length):
+    """Three texts around each block of two to eight lines, and what should be left of them."""
     draw, texts, expected = random.Random(10), [], []
-    for block in [lines(draw, count) for count in range(2, 9) for _ in range(20)]:
+    for block in [lines(draw, count) for count in range(2, 9) for _ in range(per_length)]:
         for copy in range(3):
             above, below = lines(draw, draw.randint(0, 4)), lines(draw, draw.randint(0, 4))
             texts.append("\n".join(above + block + below))
             expected.append("\n".join(above + below) if copy else texts[-1])
-    found = corpus.collected(remove_repeated_chunks(corpus.table(spark, corpus.numbered(texts))))
+    return texts, expected
+
+
+def test_planted_blocks_of_two_to_eight_lines_go_whole_and_their_neighbours_stay(spark):
+    texts, expected = planted_blocks(20)
+    found = corpus.collected(remove_repeated_runs(corpus.table(spark, corpus.numbered(texts))))
     assert {row["doc_id"]: row["kept_text"] for row in found} == dict(enumerate(expected))
 
 
+def test_chunks_find_nearly_all_planted_blocks_of_each_length_and_touch_no_neighbour(spark):
+    texts, expected = planted_blocks(200)
+    found = corpus.collected(remove_repeated_chunks(corpus.table(spark, corpus.numbered(texts))))
+    assert all(set(expected[row["doc_id"]].splitlines()) <= set(row["kept_text"].splitlines()) for row in found)
+    missed = Counter(row["doc_id"] // 600 + 2 for row in found if row["kept_text"] != expected[row["doc_id"]])
+    assert all(count <= 0.05 * 400 for count in missed.values()), missed
+
+
+@pytest.mark.parametrize("mean_lines", [3, 10**9])
+def test_exactly_the_chunks_that_came_before_are_removed(spark, mean_lines):
+    long = "\n".join(lines(random.Random(1), 20_000))
+    rows = corpus.numbered([*planted_blocks(10)[0], *corpus.ODD_TEXTS, long, f"new\n{long}"])
+    documents, seen, expected = corpus.table(spark, [(None, rows[0][1]), *rows, rows[1]]), set(), Counter()
+    chunked = corpus.collected(chunk_lines(documents, mean_lines=mean_lines))
+    for row in sorted(chunked, key=lambda row: (row["doc_id"] is not None, row["doc_id"])):
+        kept = [chunk for chunk in row["chunks"] or [] if chunk not in seen]
+        seen.update(kept)
+        expected[row["doc_id"], row["text"] and "\n".join(kept)] += 1
+    found = corpus.collected(remove_repeated_chunks(documents, mean_lines=mean_lines, series=1))
+    assert Counter((row["doc_id"], row["kept_text"]) for row in found) == expected
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 4])
 def test_no_chunk_is_shorter_than_the_minimum(spark, min_lines):
     draw = random.Random(7)
