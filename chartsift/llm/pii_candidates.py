@@ -15,10 +15,11 @@ from chartsift.llm.frames import derive
 KINDS = ("email", "ip", "card", "phone", "national_id", "account", "secret")
 
 _CONTEXT_CHARS = 32
-# A span that no format check vouches for is a candidate from this length on, or at any length if named as a secret.
-_SHORTEST_GUESS = 6
-_PASSWORD_WORDS = "password|passwd|pwd"
-_SECRET_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|bearer|auth|credentials?"
+# What comes before a secret in English, French, German and Spanish.
+_PASSWORD_WORDS = "password|passwd|pwd|passphrase|mot de passe|passwort|kennwort|contraseña"
+_SECRET_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|bearer|auth|credentials?|clé|jeton|schlüssel|clave"
+# A value ends before the punctuation of its sentence.
+_VALUE = r'(?:[.,;]*+[^\s"\x27=:,;.]++)++'
 
 _DIGITS = "regexp_replace(c.value, '[^0-9]+', '')"
 _PASSES_LUHN = f"""length({_DIGITS}) BETWEEN 13 AND 19 AND aggregate(
@@ -37,6 +38,7 @@ class Generator:
     certain: str = "false"
 
 
+_QUOTED_VALUE = r'[=:] ?["\x27]'
 _MAILBOX = "[A-Za-z0-9._%+-]"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true"),
@@ -50,7 +52,12 @@ GENERATORS = (
     Generator("national_id", "[0-9]", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
     Generator("account", "[0-9]", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", "[0-9]|[A-Z]{16}", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|[A-Z]{16})[\w-]{16,}+"),
-    Generator("secret", "[=:]", r'(?<=[=:]|[=:][ "]|[=:] ")(?:\.*+[^\s"=:,;.]++)++'),
+    Generator("secret", "[=:]", rf'(?<=[=:] ?["\x27]?){_VALUE}'),
+    Generator("secret", _QUOTED_VALUE, r'(?<=[=:] ?")[^"\n]++(?=")|(?<=[=:] ?\x27)[^\x27\n]++(?=\x27)'),
+    Generator("secret", f"(?i){_PASSWORD_WORDS}", rf"(?<= (?:is|was|est|ist|lautet|es) ){_VALUE}"),
+    Generator("secret", "[0-9]", r"(?<![\w+/.-])(?=[\w+/.-]{24})[\w-]++(?:[+/.]++[\w-]++)++=*+"),
+    Generator("secret", "://", r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)"),
+    Generator("secret", "-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:-{0,4}+[^-]++)*+(?:-----END [A-Z ]++-----)?"),
 )
 
 
@@ -73,11 +80,15 @@ FEATURES = (
     r"c.value RLIKE r'^[+(]'",
     "startswith(c.value, '0')",
     r"c.value RLIKE r'^(?:19|20)\d\d\D|\D(?:19|20)\d\d$'",
-    "c.value RLIKE '^(?:AKIA|ASIA|AIza|gh[pousr]_|[sp]k[-_]|xox[abp]-)'",
+    "c.value RLIKE '^(?:AKIA|ASIA|AIza|gh[pousr]_|[sp]k[-_]|xox[abp]-|eyJ|-----)'",
     _cue("call|phone|tel|mobile|cell|fax|dial|reach|contact"),
     _cue("card|visa|mastercard|amex|credit|debit|iban|account|transfer"),
     _cue("ssn|social|security|taxpayer|insurance"),
     _cue(_SECRET_WORDS),
+    _cue(_PASSWORD_WORDS),
+    _cue(rf"(?:{_SECRET_WORDS})\W*+$"),
+    r"c.value RLIKE r'^\p{L}\p{Ll}*+$'",
+    r"c.after RLIKE r'^[+/.]\w'",
     _cue("order|invoice|isbn|ref|serial|part|version|build|commit|checksum|tracking|total|date|time|page"),
     r"""c.before RLIKE r'[=:] ?"?$'""",
     r"c.after RLIKE r'^ ?(?:[%€$]|(?:units|items|km|kg|ms|am|pm)\b)'",
@@ -116,11 +127,8 @@ def with_candidates(work: DataFrame) -> DataFrame:
     certain = f"CASE c.generator {certain} END"
     proposed = f"concat({', '.join(f'spans{n}' for n, _ in numbered)})"
     features = ", ".join(f"double({feature})" for feature in FEATURES)
-    # Words such as "key" are common in prose, so they name a short value only if they stand right before it.
-    naming = _cue(rf"{_PASSWORD_WORDS}|(?:{_SECRET_WORDS})\W*+$")
-    named = f"c.kind = {KINDS.index('secret')} AND {naming}"
     described = f"""transform(
-        filter({proposed}, c -> length(c.value) >= {_SHORTEST_GUESS} OR ({named}) OR {certain}),
+        {proposed},
         c -> named_struct(
             'kind', c.kind, 'start', c.end - length(c.value), 'end', c.end,
             'certain', {certain}, 'features', array({features})))"""

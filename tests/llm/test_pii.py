@@ -11,6 +11,7 @@ from tests.helpers import plan_of
 from tests.llm import corpus
 
 ONLY_CERTAIN = SpanModel("0D", {})
+PRIVATE_KEY = "-----BEGIN EC PRIVATE KEY-----\nbWFkZS/1cA\n-----END EC PRIVATE KEY-----"
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -61,18 +62,23 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert {row["doc_id"]: spans_of(row) for row in found} == {0: (), 1: (), 2: (("email", 0, 200_003),), 3: many}
 
 
-def test_short_secrets_and_those_that_end_a_sentence_reach_the_model(spark):
+def test_secrets_of_any_length_and_shape_reach_the_model_whole(spark):
     # These passwords are made up for the test.
     expected = {
         "password=hunter2x9.": ["hunter2x9"],
         "password=hun.ter2x9... Next": ["hun.ter2x9"],
         "pwd: 47a11": ["47a11"],
-        "login: pwd=4a.": ["4a"],
+        "login: pwd=4a.": ["pwd", "4a"],
         "password for ann: 47a11": ["47a11"],
         'api_key = "4a7"': ["4a7"],
-        "the key point: we go": [],
+        "the key point: we go": ["we"],
         "pwd: ...": [],
-        "page: 47a11": [],
+        "page: 47a11": ["47a11"],
+        "password = 'correct horse battery' then": ["correct horse battery"],
+        "password=ab;cd99Xq;": ["ab;cd99Xq"],
+        "mein Passwort ist hunter2x9.": ["hunter2x9"],
+        "Bearer eyJhbGc.eyJzdWIi0x.c2ln/bmF0+dXJl==.": ["eyJhbGc.eyJzdWIi0x.c2ln/bmF0+dXJl=="],
+        f"a {PRIVATE_KEY} b": [PRIVATE_KEY],
         "pwd=" + "a." * 100_000: ["a." * 99_999 + "a"],
     }
     found = corpus.collected(find_personal_data(corpus.table(spark, corpus.numbered(expected)), SpanModel("1D", {})))
