@@ -87,7 +87,8 @@ def plain_keywords(keywords: DataFrame) -> DataFrame:
     return plain.select("keyword").distinct().withColumn("terms", text.words("keyword"))
 
 
-def _with_all_terms(sentences: DataFrame, patterns: DataFrame, small: bool, on: str = "words") -> DataFrame:
+def with_all_terms(sentences: DataFrame, patterns: DataFrame, small: bool, on: str = "words") -> DataFrame:
+    """Pair each sentence with the patterns whose ``terms`` it all has."""
     paired = candidates(sentences, patterns.withColumn("anchors", longest("terms")), on, small)
     return paired.where(text.has_all(on, "terms")).drop("anchor", "anchor_rank")
 
@@ -95,7 +96,7 @@ def _with_all_terms(sentences: DataFrame, patterns: DataFrame, small: bool, on:
 def match_keywords(sentences: DataFrame, keywords: DataFrame, small: bool | None = None) -> DataFrame:
     """Sentences that have all the words of a plain ``keyword``, in any order. Adds ``keyword`` and ``terms``."""
     patterns = plain_keywords(keywords)
-    return _with_all_terms(sentences, patterns, fits_broadcast(keywords) if small is None else small)
+    return with_all_terms(sentences, patterns, fits_broadcast(keywords) if small is None else small)
 
 
 def match_unaccented(sentences: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def match_unaccented(sentences: DataFrame, keywords: DataFrame) -> DataFrame:
         "keyword", F.col("terms").alias("strict_terms"), text.words(text.fold_accents("keyword")).alias("terms")
     )
     folded = sentences.withColumn("_folded", text.words(text.fold_accents("sentence")))
-    matched = _with_all_terms(folded, patterns, fits_broadcast(keywords), on="_folded")
+    matched = with_all_terms(folded, patterns, fits_broadcast(keywords), on="_folded")
     # Only the few matches are split a second time, with their accents.
     strict = matched.withColumn("words", text.words("sentence"))
     return strict.select(*sentences.columns, "keyword", (~text.has_all("words", "strict_terms")).alias("only_folded"))
@@ -152,14 +153,14 @@ def match_with_synonyms(sentences: DataFrame, keywords: DataFrame, synonyms: Dat
 def match_phrases(sentences: DataFrame, phrases: DataFrame) -> DataFrame:
     """Sentences that have the words of a ``phrase`` next to each other and in order."""
     patterns = phrases.select("phrase").distinct().withColumn("terms", text.words("phrase"))
-    paired = _with_all_terms(sentences, patterns, fits_broadcast(phrases))
+    paired = with_all_terms(sentences, patterns, fits_broadcast(phrases))
     return paired.where(text.has_phrase("words", "terms")).select(*sentences.columns, "phrase")
 
 
 def match_near(sentences: DataFrame, phrases: DataFrame) -> DataFrame:
     """Sentences that have a ``phrase`` within ``distance`` moves. Adds the least number of ``moves``."""
     patterns = phrases.select("phrase", "distance").distinct().withColumn("terms", text.words("phrase"))
-    paired = _with_all_terms(sentences, patterns.where(F.col("distance") >= 0), fits_broadcast(phrases))
+    paired = with_all_terms(sentences, patterns.where(F.col("distance") >= 0), fits_broadcast(phrases))
     measured = compute_once(paired, moves=text.phrase_moves(F.col("words"), F.col("terms"), F.col("distance")))
     return measured.where(F.col("moves").isNotNull()).select(*sentences.columns, "phrase", "distance", "moves")
 

@@ -19,6 +19,7 @@ from chartsift.operators.ranking import first_per_group, number_rows
 from chartsift.operators.rules import match_queries, read_queries
 from chartsift.operators.sentences import all_sentences, searchable_sentences
 from chartsift.operators.shaping import compute_once
+from chartsift.operators.synonym_lattice import match_readings
 from chartsift.period import Period
 from chartsift.runtime import checkpoint, output_folder
 from chartsift.schemas import NOTE, TUMOUR_FORM, require_columns
@@ -55,12 +56,14 @@ def search(
     tags_with: Iterable[str] = (),
     tags_free_of: Iterable[str] = (),
     search_syntax: bool = False,
+    synonyms: DataFrame | None = None,
     max_documents: int | None = None,
 ) -> SearchResult:
     """Search the documents that pass the filters of ``select_documents`` for all keywords at once.
 
     The keyword and every listed tag must hold on the same sentence. An empty list of ``ids`` is
     no filter here. Keywords with search operators are set aside unless ``search_syntax`` is on.
+    ``synonyms`` of a ``term`` may stand in for it wherever it is part of a plain keyword.
     ``max_documents`` keeps only the hits in that many documents per keyword, the first stored.
     """
     if not isinstance(keywords, DataFrame):
@@ -77,7 +80,8 @@ def search(
         period=period,
     )
     sentences = searchable_sentences(chosen, tags_with, tags_free_of)
-    hits = match_keywords(sentences, keywords).selectExpr(*HIT_COLUMNS)
+    hits = match_keywords(sentences, keywords) if synonyms is None else match_readings(sentences, keywords, synonyms)
+    hits = hits.selectExpr(*HIT_COLUMNS)
     set_aside = keywords.withColumn("reason", keyword_problem("keyword"))
     if search_syntax:
         queries = read_queries(keywords.where(has_word("keyword")))

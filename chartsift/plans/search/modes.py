@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsift.operators import fuzzy, matching, rules
 from chartsift.operators.sentences import note_sentences
+from chartsift.operators.synonym_lattice import match_readings
 from chartsift.runtime import output_folder
 from chartsift.sources.files import store
 from chartsift.sources.warehouse import DICTIONARY, RULES, SYNONYMS, Warehouse
@@ -69,6 +72,17 @@ def match_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("keyword", "store_id", "offset", "by_synonym", "sentence")
 
 
+def match_synonyms_within_keywords(
+    spark: SparkSession, data_dir: str, endings: Sequence[str] = (" de grade 3", " de grade 4")
+) -> DataFrame:
+    """The severe forms of each dictionary condition, with synonyms standing in for any part of the wording."""
+    sentences, keywords = _sentences_and(spark, data_dir, DICTIONARY)
+    ended = matching.plain_keywords(keywords).select("keyword", F.explode(F.lit(list(endings))).alias("ending"))
+    longer = ended.select(F.concat("keyword", "ending").alias("keyword"))
+    matched = match_readings(sentences, longer, Warehouse(spark, data_dir).table(SYNONYMS))
+    return matched.select("keyword", "store_id", "offset", "replacements", "sentence")
+
+
 def match_ignoring_accents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary search for notes typed without accents, showing what only that finds."""
     matched = matching.match_unaccented(*_sentences_and(spark, data_dir, DICTIONARY))

@@ -209,6 +209,8 @@ SYNONYMS = [
     ("choc infectieux", "grade"),
     ("anémie", "anémie"),
     ("embolie pulmonaire", "EP"),
+    ("de grade 3", "B12"),
+    ("Grade 4", "de poids"),
     ("pulmonaire embolie", "grade"),
     (None, "grade"),
     ("anémie", None),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartsift import Period, Warehouse, search, search_snapshot
 from chartsift.operators import fuzzy, matching, rules
 from chartsift.operators.sentences import note_sentences
+from chartsift.operators.synonym_lattice import match_readings
 from chartsift.plans.search import keywords, modes
 from tests import made_up, naive
 from tests.helpers import bag, plan_of, read_rows, session_settings, values
@@ -223,3 +224,38 @@ def test_inflected_search_finds_all_that_the_strict_search_does(spark, data_dir)
         keywords.search_sentences(spark, data_dir).select(*key)
     )
     assert max(found.values()) == 1 and any(row[3] for row in found)
+
+
+def test_a_synonym_stands_in_for_part_of_a_keyword(spark):
+    synonyms = made_up.table(spark, "term_synonyms", [("Insuffisance rénale aiguë", "IRA"), ("IRA", "anurie")])
+    texts = "IRA sévère.", "Sévère insuffisance aiguë, rénale.", "IRA.", "Anurie sévère."
+    documents = made_up.documents(spark, note("1", "2023-01-01", *texts))
+    assert values(search(documents, "insuffisance rénale aiguë sévère", synonyms=synonyms).hits, "offset") == [0, 1]
+
+
+def test_the_cheapest_reading_is_that_of_brute_force(spark, either_join):
+    draw = random.Random(5)
+
+    def texts(count, most):
+        return [" ".join(draw.choices(["a", "b", "cc", "dd", "eee", "f"], k=draw.randint(1, most))) for _ in range(count)]
+
+    def costs(keyword, text):
+        if not keyword:
+            return [0]
+        ways = [(term.split(), f" {synonym} " in f" {text} ", 1) for term, synonym in synonyms]
+        ways = [way for way in [*ways, (keyword[:1], keyword[0] in text.split(), 0)] if keyword[: len(way[0])] == way[0]]
+        return [cost + rest for run, holds, cost in ways if holds for rest in costs(keyword[len(run) :], text)]
+
+    listed, written, synonyms = set(texts(40, 6)), texts(150, 4), list(zip(texts(25, 3), texts(25, 2)))
+    tried = [(keyword, at, costs(keyword.split(), text)) for keyword in listed for at, text in enumerate(written)]
+    expected = [(keyword, at, min(found)) for keyword, at, found in tried if found]
+    tables = sentences_of(spark, *written), keyword_table(spark, *listed), made_up.table(spark, "term_synonyms", synonyms)
+    assert {row[2] for row in expected} >= {0, 1, 2, 3}
+    assert bag(match_readings(*tables).select("keyword", "offset", "replacements")) == bag(expected)
+
+
+def test_a_keyword_with_synonyms_for_each_of_sixty_words_is_no_harder(spark):
+    synonyms = made_up.table(spark, "term_synonyms", [(f"w{n}", f"{kind}{n}") for n in range(60) for kind in "xy"])
+    sentences = sentences_of(spark, " ".join(f"{'wxy'[n % 3]}{n}" for n in range(60)))
+    keyword = keyword_table(spark, " ".join(f"w{n}" for n in range(60)))
+    assert values(match_readings(sentences, keyword, synonyms), "replacements") == [40]
