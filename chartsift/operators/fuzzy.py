@@ -73,15 +73,20 @@ def allowed_edits(distance: Column | str) -> Column:
     return F.least(F.greatest(distance, F.lit(0)), F.lit(spelling.MAX_EDITS))
 
 
+def expand_terms(sentences: DataFrame, terms: DataFrame, limit: int | None = FUZZY_EXPANSIONS) -> DataFrame:
+    """``fuzzy_expansions`` for each distinct one-word ``term`` and its ``max_edits``, as far as those are supported."""
+    wanted = terms.where(F.size(text.words("term")) == 1).select(
+        "term", allowed_edits("max_edits").alias("max_edits"), F.get(text.words("term"), 0).alias("fuzzy_word")
+    )
+    return wanted.distinct().join(fuzzy_expansions(sentences, wanted, limit), ["fuzzy_word", "max_edits"])
+
+
 def match_misspelt(sentences: DataFrame, terms: DataFrame, limit: int | None = FUZZY_EXPANSIONS) -> DataFrame:
     """Sentences with a word within ``max_edits`` of a one-word ``term``.
 
     Adds the closest such word as ``matched_word``, and its ``edits``.
     """
-    wanted = terms.where(F.size(text.words("term")) == 1).select(
-        "term", allowed_edits("max_edits").alias("max_edits"), F.get(text.words("term"), 0).alias("fuzzy_word")
-    )
-    patterns = wanted.distinct().join(fuzzy_expansions(sentences, wanted, limit), ["fuzzy_word", "max_edits"])
+    patterns = expand_terms(sentences, terms, limit)
     paired = candidates(sentences, checkpoint(patterns.withColumnRenamed("expansions", "anchors")))
     return paired.select(
         *sentences.columns,

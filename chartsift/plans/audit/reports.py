@@ -16,6 +16,7 @@ from chartsift.operators.joins import join_lookup
 from chartsift.operators.rules import RULE_COLUMNS, match_queries, match_rule_table, read_queries
 from chartsift.operators.sentences import note_sentences
 from chartsift.operators.stays import DEFAULT_POLICY, StayPolicy, billing_groups
+from chartsift.operators.synonym_lattice import match_readings
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import output_folder, run_together
 from chartsift.schemas import require_columns
@@ -82,6 +83,8 @@ def run_audit(
     sans_hypothese: bool = False,
     billing: DataFrame | DatabaseQuery | None = None,
     search_syntax: bool = False,
+    vocabulary: DataFrame | None = None,
+    synonyms: DataFrame | None = None,
     policy: StayPolicy = DEFAULT_POLICY,
     viewer_url: str = VIEWER_URL,
     file_format: str = "parquet",
@@ -94,7 +97,8 @@ def run_audit(
 
     The three switches drop sentences about past history, denials and hypotheses. ``billing`` adds
     each stay's billing groups. With ``search_syntax``, keywords with operators are searched
-    instead of rejected.
+    instead of rejected. Their fuzzy words expand over all notes, unless a ``vocabulary`` from
+    ``StoredVocabulary.known_words`` spares that pass. ``synonyms`` may stand in for parts of plain keywords.
     """
     spark = documents.sparkSession
     period = Period(start, end)
@@ -111,9 +115,12 @@ def run_audit(
     if billing is not None:
         groups = billing_groups(as_table(spark, billing), period)
         stays = join_lookup(stays, groups, "code_visite", "left", spread_by="stay_store_id")
+    if synonyms is not None:
+        hits = match_readings(audit.sentences, dictionary.usable, synonyms).drop("replacements")
     if search_syntax:
         queries = read_queries(dictionary.with_codes)
-        hits = hits.drop("terms").unionByName(match_queries(audit.sentences, queries, note_sentences(documents)))
+        vocabulary = note_sentences(documents) if vocabulary is None else vocabulary
+        hits = hits.drop("terms").unionByName(match_queries(audit.sentences, queries, vocabulary))
         explained = rejected.join(queries.select("keyword", "reason"), "keyword", "left")
         rejected = explained.where((F.col("status") != "syntax") | F.col("reason").isNotNull())
 
@@ -158,11 +165,14 @@ def missing_code_audit_with_syntax(
     return run_audit(documents, dictionary, period.start, period.end, output_dir, search_syntax=True)
 
 
-def audit_with_rules(audit: Audit, rules: DataFrame, output_dir: str | None = None) -> DataFrame:
+def audit_with_rules(
+    audit: Audit, rules: DataFrame, output_dir: str | None = None, vocabulary: DataFrame | None = None
+) -> DataFrame:
     """Store and return the findings when the rule table decides what the keywords that it names mean.
 
     Other plain keywords become one-line rules, so that a single pass matches both kinds.
     Keywords in search syntax that no rule defines are set aside with the unusable rows.
+    ``vocabulary`` is that of ``run_audit``.
     """
     require_columns(rules, RULE_COLUMNS, "the rules")
     dictionary = audit.dictionary
@@ -170,7 +180,8 @@ def audit_with_rules(audit: Audit, rules: DataFrame, output_dir: str | None = No
         "keyword", F.lit(1).alias("clause"), F.lit("terms").alias("kind"), F.col("keyword").alias("value")
     )
     needed = rules.join(dictionary.with_codes, "keyword", "left_semi").unionByName(plain, allowMissingColumns=True)
-    hits = match_rule_table(audit.sentences, needed, vocabulary=note_sentences(audit.documents))
+    vocabulary = note_sentences(audit.documents) if vocabulary is None else vocabulary
+    hits = match_rule_table(audit.sentences, needed, vocabulary)
     defined = rules.select("keyword", F.lit("syntax").alias("status"))
     return _store_with_rejects(
         audit.findings(hits).select(*FINDING_COLUMNS),
