@@ -19,6 +19,7 @@ BILLING_COLUMNS = ("code_visite", "ghm_code", "ghm_lib", "sortie")
 
 # A patient's notes are joined to stays in slices of this many days, plus the look-back.
 _SLICE_DAYS = 8
+_CELL_DAYS = 32
 # Days outside these years share the first or last slice, so that a placeholder date such as
 # 9999-12-31 cannot multiply a stay. The exact test on the dates still follows.
 _SLICED_ERA = ("1990-01-01", "2060-01-01")
@@ -127,6 +128,22 @@ def _time_slice(day: str, lookback: str) -> str:
     return f"unix_date(least(greatest({day}, DATE '{first}'), DATE '{last}')) DIV ({lookback} + {_SLICE_DAYS})"
 
 
+def _cell(month: str) -> str:
+    return f"shiftleft({month}, 32) + pmod(xxhash64(patient_ipp), {2**32})"
+
+
+def note_cell() -> Column:
+    """A number for a row's ``patient_ipp`` and the 32 days around its ``doc_day``, which sorts by time first."""
+    return F.expr(_cell(_time_slice("doc_day", str(_CELL_DAYS - _SLICE_DAYS))))
+
+
+def stay_cells(policy: StayPolicy = DEFAULT_POLICY) -> Column:
+    """Every ``note_cell`` in which a note of a stay can lie."""
+    days = f"date_sub(entreele, {policy.lookbacks[-1]})", "sortie"
+    first, last = (_time_slice(day, str(_CELL_DAYS - _SLICE_DAYS)) for day in days)
+    return F.expr(f"transform(sequence({first}, {last}), month -> {_cell('month')})")
+
+
 def stay_windows(stays: DataFrame, policy: StayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each stay once per look-back and slice of the calendar that it covers, with the day that it ``opens``."""
     slices = f"sequence({_time_slice('opens', '_lookback')}, {_time_slice('sortie', '_lookback')})"

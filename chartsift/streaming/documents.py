@@ -13,9 +13,11 @@ from chartsift.operators.documents import keep_listed
 from chartsift.operators.joins import broadcast_if_small
 from chartsift.operators.matching import match_keywords
 from chartsift.operators.sentences import note_sentences
+from chartsift.operators.stays import note_cell, stay_cells
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources.keyed_table import KeyedTable
+from chartsift.sources.sorted_log import SortedLog
 from chartsift.sources.warehouse import DICTIONARY, DOCUMENTS, Warehouse
 from chartsift.streaming.running import start, upsert_batch
 
@@ -38,31 +40,41 @@ def split_busy_patients(stays: DataFrame, hits: DataFrame, hits_per_task: int) -
     return split(stays, "explode(sequence(0, parts - 1))"), split(hits, "pmod(xxhash64(store_id, offset), parts)")
 
 
-def findings_table(spark: SparkSession, folder: str) -> KeyedTable:
+def findings_table(spark: SparkSession, folder: str) -> SortedLog:
     """The table that ``start_audit`` maintains."""
-    return KeyedTable(spark, f"{folder}/findings", ["stay_store_id", "doc_store_id"])
+    return SortedLog(spark, f"{folder}/findings", "stay_store_id")
+
+
+def _earlier(log: SortedLog, partners: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of earlier batches that share a cell with new ones."""
+    return keep_listed(log.near(partners), "cell", partners).where(F.col("batch") < batch_id)
 
 
 def start_audit(audit: Audit, folder: str, every: str | None = None, hits_per_task: int = 500_000) -> StreamingQuery:
     """Append each finding of an audit over streaming documents to ``findings``, once stay and note are both in.
 
     The only state is two stored tables, of the eligible stays and of the positions of the hits,
-    without text. Each batch joins its new rows to them and counts anew which patients are busy,
-    so one who becomes so at any time is split over tasks. A replayed batch writes the same rows.
+    without text. Both are sorted by *cell*, a patient's month, and a batch reads only around the cells
+    that it touches, however long the history is. It counts anew which patients are busy, so one who
+    becomes so at any time is split over tasks. A replayed batch adds nothing twice.
     """
     spark = audit.documents.sparkSession
-    stored_stays = KeyedTable(spark, f"{folder}/stays", ["stay_store_id"])
-    stored_hits = KeyedTable(spark, f"{folder}/hits", ["store_id"])
+    stored_stays, stored_hits = (SortedLog(spark, f"{folder}/{name}", "cell") for name in ("stays", "hits"))
 
     def add(rows: DataFrame, batch_id: int) -> None:
         rows, is_new = checkpoint(rows.withColumn("batch", F.lit(batch_id))), F.col("batch") == batch_id
-        upsert_batch(stored_stays, rows.where("keyword IS NULL").select(*_STAY_STATE, "batch"), batch_id)
-        upsert_batch(stored_hits, rows.where("keyword IS NOT NULL").select(*_HIT_STATE, "batch"), batch_id)
-        stays, hits = (keep_listed(table.read(), "patient_ipp", rows) for table in (stored_stays, stored_hits))
-        stays, hits = split_busy_patients(stays, hits, hits_per_task)
+        cells = F.explode(stay_cells(audit.policy)).alias("cell")
+        stays = new_stays = rows.where("keyword IS NULL").select(*_STAY_STATE, "batch", cells)
+        hits = new_hits = rows.where("keyword IS NOT NULL").select(*_HIT_STATE, "batch", note_cell().alias("cell"))
+        if batch_id:
+            stays = stays.union(_earlier(stored_stays, new_hits, batch_id))
+            hits = checkpoint(hits.union(_earlier(stored_hits, new_stays, batch_id)))
+        stays, hits = split_busy_patients(stays.drop("cell").distinct(), hits.drop("cell"), hits_per_task)
         found = audit.findings(hits, stays.where(is_new).drop("batch"))
         found = found.union(audit.findings(hits.where(is_new), stays.where(~is_new).drop("batch")))
-        upsert_batch(findings_table(spark, folder), found.select(*FINDING_COLUMNS), batch_id)
+        stored_stays.append(new_stays, batch_id)
+        stored_hits.append(new_hits, batch_id)
+        findings_table(spark, folder).append(checkpoint(found.select(*FINDING_COLUMNS)), batch_id)
 
     rows = audit.stays.select(*_STAY_STATE).unionByName(audit.hits.select(*_HIT_STATE), allowMissingColumns=True)
     return start(spark, rows.writeStream.foreachBatch(add), folder, every)

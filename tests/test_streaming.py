@@ -9,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartsift import Audit, Warehouse
+from chartsift.operators.stays import note_cell
 from chartsift.period import AUDIT_YEAR
+from chartsift.sources import sorted_log
+from chartsift.sources.sorted_log import SortedLog
 from chartsift.streaming import documents, feed, running
 from tests import made_up
-from tests.helpers import assert_matches_sql, read_rows, run_sql, values
+from tests.helpers import assert_matches_sql, measure, read_rows, run_sql, values
 
 STREAMS = {
     documents.stream_missing_code_audit: "clinical_docs",
@@ -40,6 +43,7 @@ def stop_after_each_write(monkeypatch):
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_resumes_without_losing_or_repeating_anything(spark, messy_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(running, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(sorted_log, "RUNS_PER_MERGE", 2)
     source, output = tmp_path / "data", tmp_path / "output"
     arrivals = source / f"{STREAMS[job]}.parquet"
     arrivals.mkdir(parents=True)
@@ -82,3 +86,30 @@ def test_a_patient_who_turns_busy_after_the_first_batch_is_split(spark, tmp_path
         documents.start_audit(audit, output, hits_per_task=50).awaitTermination()
     assert [len(counts) for counts in parts] == [1, 8] and max(parts[1].values()) < 80
     assert values(documents.findings_table(spark, output).read(), "doc_store_id") == list(range(2, 402))
+
+
+@pytest.mark.parametrize(("patients", "months", "touched"), [(100_000, 2, 5), (10_000, 20, 3000)])
+def test_a_batch_reads_no_more_of_a_history_ten_times_as_long(spark, tmp_path, patients, months, touched):
+    def hits(patients, months):
+        day = f"date_sub(DATE '2023-06-01', int(id DIV {patients}) * 32) AS doc_day"
+        rows = spark.range(patients * months).selectExpr(f"string(id % {patients}) AS patient_ipp", day)
+        return rows.withColumn("cell", note_cell())
+
+    def rows_read(name, history):
+        (log := SortedLog(spark, str(tmp_path / name), "cell")).append(history, 0)
+        rows, read = measure(log.near(hits(touched, 1)), "numOutputRows", reading="cell")
+        assert rows.keys() >= set(hits(touched, 1).collect())
+        return read
+
+    assert rows_read("long", hits(patients, months)) <= 1.3 * rows_read("short", hits(10_000, 2))
+
+
+def test_runs_are_merged_in_tiers_and_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_log, "RUNS_PER_MERGE", 2)
+    log = SortedLog(spark, str(tmp_path), "id")
+    for batch_id in (0, 0, 1, 1, 2, 3, 3, 4, 5):
+        log.append(spark.range(batch_id, 2 * batch_id), batch_id)
+    assert values(log.read(), "id") == sorted(n for batch_id in range(6) for n in range(batch_id, 2 * batch_id))
+    assert sorted({path.split("/")[-2].split("-")[2] for path in log.read().inputFiles()}) == ["2", "4"]
+    with pytest.raises(ValueError, match="lacks batch 6"):
+        log.append(spark.range(1), 7)
