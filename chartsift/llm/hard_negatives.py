@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from chartsift.llm.frames import derive, has_unique_ids
-from chartsift.llm.vector_blocks import HIGHEST_SCORE, LOWEST_SCORE, BlockTable, Space, place_on_curve
+from chartsift.llm.vector_blocks import HIGHEST_SCORE, LOWEST_SCORE, BlockTable, Search, Space, place_on_curve
 from chartsift.operators.joins import join_lookup, with_group_totals
 from chartsift.operators.ranking import number_rows
 from chartsift.schemas import quoted, require_columns
@@ -52,7 +52,8 @@ def _windows(pairs: DataFrame, positives: int, min_percent: int, max_percent: in
     scores = pairs.groupBy(F.col("anchor").alias("row_key")).agg(
         F.expr("map_from_entries(collect_list((rank, CAST(score AS DECIMAL(19, 0))))) AS scores")
     )
-    ends = f"transform(sequence(1, {positives}), rank -> coalesce(bigint({{}}(scores[rank] * {{}} / 100)), {{}}))".format
+    end = "coalesce(bigint({}(scores[rank] * {} / 100)), {})"
+    ends = f"transform(sequence(1, {positives}), rank -> {end})".format
     return scores.select(
         "row_key",
         F.expr(ends("ceil", min_percent, HIGHEST_SCORE)).alias("floors"),
@@ -106,7 +107,7 @@ def mine_hard_negatives(
         rows = number_rows(rows, [F.asc_nulls_last("id"), "label", "vector", "is_anchor"], "row_key")
     placed = place_on_curve(_with_integer_labels(rows), space)
 
-    def search(windows: DataFrame, count: int, same_label: bool):
+    def search(windows: DataFrame, count: int, same_label: bool) -> Search:
         table = BlockTable.write(placed, space, by_label=same_label, block_rows=block_rows, task_bytes=task_bytes)
         return table.search(windows, count, same_label=same_label)
 

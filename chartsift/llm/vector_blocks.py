@@ -20,12 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.llm.frames import stage
-from chartsift.operators.ranking import first_per_group
+from chartsift.operators.ranking import first_per_group, number_rows
 from chartsift.operators.shaping import fan_out
 
 LOWEST_SCORE, HIGHEST_SCORE = -(2**63) + 1, 2**63 - 1
@@ -106,17 +106,18 @@ def _encode(batches: Iterable[pa.RecordBatch], space: Space) -> Iterator[pa.Reco
 
 
 def place_on_curve(rows: DataFrame, space: Space) -> DataFrame:
-    """Pack the ``vector`` of each ``row_key``, ``label`` and ``is_anchor``, padded with zeros, and add its ``curve``."""
+    """Pack the ``vector`` of each ``row_key``, ``label`` and ``is_anchor``, and add its place on the ``curve``."""
     rows = rows.select("row_key", "label", "is_anchor", "vector")
     return stage(rows.mapInArrow(partial(_encode, space=space), from_arrow_schema(_ROW)), "vectors")
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch], space: Space, block_rows: int) -> Iterator[pa.RecordBatch]:
     slices = (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows))
-    for number, rows in enumerate(slices):
+    for rows in slices:
         vectors, labels = space.unpack(rows["vector"].to_pylist()).astype(space.dtype), rows["label"].to_numpy()
         distinct, counts = np.unique(labels, return_counts=True)
-        summary = rows["segment"][0].as_py(), number, len(rows), counts.max(), distinct[0], distinct[-1]
+        segment, block = (rows[name][0].as_py() for name in ("segment", "place"))
+        summary = segment, block, len(rows), counts.max(), distinct[0], distinct[-1]
         arrays = vectors.min(axis=0), vectors.max(axis=0), rows["row_key"].to_numpy(), labels, vectors
         yield pa.record_batch([[value] for value in (*summary, *(array.tobytes() for array in arrays))], schema=_BLOCK)
 
@@ -207,12 +208,12 @@ def _best_matches(some: _Anchors, blocks: list[dict], space: Space, count: int,
     return pa.record_batch([some.keys[rows], windows, best_keys[taken], best_scores[taken]], schema=_MATCH)
 
 
-def _in_ranges(rows: DataFrame, ranges: int, order: Sequence[str], name: str) -> DataFrame:
-    placed = rows.repartitionByRange(max(ranges, 1), *order).sortWithinPartitions(*order)
-    return placed.withColumn(name, F.spark_partition_id().cast("long"))
+def _in_ranges(rows: DataFrame, size: int, order: Sequence[str], name: str) -> DataFrame:
+    """The rows in order, with their ``place`` and the number of their range of ``size`` rows."""
+    return number_rows(rows, order, "place").selectExpr("*", f"(place - 1) DIV {size} AS {name}").drop("curve")
 
 
-def _side_by_side(left: DataFrame, right: DataFrame, *keys: str):
+def _side_by_side(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     left, right = (fan_out(side.withColumn("tile", F.concat_ws("/", *keys)), "tile") for side in (left, right))
     return left.groupBy("tile").cogroup(right.groupBy("tile"))
 
@@ -237,9 +238,9 @@ class BlockTable:
     def write(cls, rows: DataFrame, space: Space, *, by_label: bool, block_rows: int, task_bytes: int) -> BlockTable:
         """Store the rows of ``place_on_curve`` in the curve's order, with ``by_label`` one label after the other."""
         order = ("label", "curve", "row_key") if by_label else ("curve", "row_key")
-        total, task_rows = rows.count(), max(task_bytes // (space.dimensions * space.dtype.itemsize + 16), 1)
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // block_rows)
-        placed = _in_ranges(rows, max(math.ceil(total / task_rows), busy_cores), order, "segment").drop("curve")
+        task_rows = max(task_bytes // (space.dimensions * space.dtype.itemsize + 16), 1)
+        per_core = math.ceil(rows.count() / rows.sparkSession.sparkContext.defaultParallelism)
+        placed = _in_ranges(rows, max(min(task_rows, per_core), block_rows), order, "segment")
         blocks = placed.mapInArrow(partial(_pack_blocks, space=space, block_rows=block_rows), from_arrow_schema(_BLOCK))
         return cls(stage(blocks, "vector-blocks"), space, order, task_rows)
 
@@ -253,7 +254,8 @@ class BlockTable:
         def plan(batch: pa.Table, page: pa.Table) -> pa.Table:
             return _plan_reads(batch, page, space, count, same_label)
 
-        tiles = _side_by_side(anchors.selectExpr("*", f"explode(sequence(0, {pages - 1})) page"), zones, "batch", "page")
+        readers = anchors.selectExpr("*", f"explode(sequence(0, {pages - 1})) AS page")
+        tiles = _side_by_side(readers, zones, "batch", "page")
         return stage(tiles.applyInArrow(plan, from_arrow_schema(_READ)), "block-reads")
 
     def search(self, anchors: DataFrame, count: int, *, same_label: bool) -> Search:
@@ -263,8 +265,7 @@ class BlockTable:
         and ``ceilings``, equally many for all. A match is an ``anchor``, the number of a ``window``, a
         ``row_key``, its ``score`` and its ``rank``: highest score first, then lowest key.
         """
-        space, batches = self.space, math.ceil(anchors.count() / self.task_rows)
-        anchors = stage(_in_ranges(anchors, batches, self.order, "batch").drop("curve"), "anchors")
+        space, anchors = self.space, stage(_in_ranges(anchors, self.task_rows, self.order, "batch"), "anchors")
         reads = self._plan(anchors, count, same_label)
 
         def score(batch: pa.Table, segment: pa.Table) -> pa.Table:

@@ -36,7 +36,8 @@ def brute_force(rows, is_anchor):
 
 
 def labelled(vectors, labels, seed=0):
-    return list(zip(range(len(vectors)), vectors.tolist(), np.random.default_rng(seed).integers(labels, size=len(vectors))))
+    drawn = np.random.default_rng(seed).integers(labels, size=len(vectors))
+    return list(zip(range(len(vectors)), vectors.tolist(), drawn))
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 5), (2, 4), (3, 3), (5, 2), (9, 1)])
@@ -71,7 +72,8 @@ def test_triplets_equal_brute_force(spark, monkeypatch, dimensions, size, option
     vectors[::3] = vectors[0]
     rows = labelled(vectors, 4)
     expected = bag(brute_force(rows, lambda key: key % 4 == 0))
-    assert expected and bag(mine_hard_negatives(table(spark, rows), F.expr("vec_id % 4 = 0"), **options).triplets) == expected
+    mined = mine_hard_negatives(table(spark, rows), F.expr("vec_id % 4 = 0"), **options)
+    assert expected and bag(mined.triplets) == expected
 
 
 def test_zone_maps_spare_most_blocks_where_the_vectors_have_few_dimensions(spark):
@@ -89,7 +91,8 @@ def test_odd_rows_and_labels_of_text(spark, either_join):
     odd = [[], [0.0, 0.0, 0.0], [0.9], [-1.0, -1.0, -1.0], [0.5, 0.5, 0.5, 0.5], *unusable]
     rows += [(-key, vector, "a") for key, vector in enumerate(odd, 1)]
     rows += [rows[0], (1, [0.6, 0.6, 0.9], "b"), (None, [0.7, 0.7, 0.7], "c"), (50, [1.0], None), (51, [1.0], "alone")]
-    assert bag(mine_hard_negatives(table(spark, rows, "string"), block_rows=4).triplets) == bag(brute_force(rows, lambda _: True))
+    mined = mine_hard_negatives(table(spark, rows, "string"), block_rows=4)
+    assert bag(mined.triplets) == bag(brute_force(rows, lambda _: True))
 
 
 def test_no_rows_or_no_anchors_give_no_triplets(spark):
