@@ -111,4 +111,5 @@ def rows_that_may_repeat(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     place = last.bitwiseAND(15).cast("int") if is_number else F.ascii(F.right(last, F.lit(1)))
     placed = table.select(*map(quoted, keys), _key_range(typed, 1).alias("_range"), place.alias("_place"))
     is_crowded = F.expr("count(*) > zeroifnull(bit_count(bit_or(shiftleft(1L, _place)))) AS crowded")
-    return maybe_listed(placed, placed.groupBy("_range").agg(is_crowded).where("crowded"), "_range").drop("_range", "_place")
+    crowded = placed.groupBy("_range").agg(is_crowded).where("crowded")
+    return maybe_listed(placed, crowded, "_range").drop("_range", "_place")

@@ -23,17 +23,19 @@ def is_workbook() -> Column:
     return F.col("path").contains(".xlsx") & ~is_table()
 
 
-def compare_digests(expected: DataFrame, actual: DataFrame) -> DataFrame:
+def compare_digests(expected: DataFrame, actual: DataFrame, otherwise: Column | None = None) -> DataFrame:
     """Add to each expected ``path`` the ``status`` that digests decide: ``missing``, ``unreadable`` or ``same``.
 
-    A null digest stands for a file that could not be read. The status is null where contents differ.
+    A null digest stands for a file that could not be read. Where contents differ the status is null,
+    or what ``otherwise`` makes of ``digest`` and ``delivered.digest``.
     """
     delivered = actual.selectExpr("path", "struct(digest) AS delivered")
     status = """
         CASE WHEN delivered IS NULL THEN 'missing' WHEN digest = delivered.digest THEN 'same'
         WHEN digest IS NULL OR delivered.digest IS NULL THEN 'unreadable' END
     """
-    return expected.join(delivered, "path", "left").withColumn("status", F.expr(status)).drop("digest", "delivered")
+    paired = expected.join(delivered, "path", "left")
+    return paired.withColumn("status", F.coalesce(F.expr(status), F.lit(otherwise))).drop("digest", "delivered")
 
 
 def pair_texts(expected: DataFrame, actual: DataFrame) -> DataFrame:

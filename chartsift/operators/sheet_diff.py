@@ -56,11 +56,13 @@ def sheet_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return stack(cells.withColumn("kind", F.lit("cell")), outlined).select(*DIFFERENCE_COLUMNS)
 
 
-def sheet_statuses(paths: DataFrame, differences: DataFrame) -> DataFrame:
-    """For each of ``paths``, the first of ``missing_sheet``, ``columns_differ``, ``values_differ`` and ``same``."""
-    status = """
-        CASE WHEN bool_or(kind = 'missing_sheet') THEN 'missing_sheet'
-        WHEN bool_or(kind IN ('expected_column', 'actual_column')) THEN 'columns_differ'
-        WHEN count(kind) > 0 THEN 'values_differ' ELSE 'same' END AS status
-    """
-    return stack(paths.select("path"), differences.select("path", "kind")).groupBy("path").agg(F.expr(status))
+def sheet_status(expected: str, actual: str) -> Column:
+    """For two workbook digests, the first of ``missing_sheet``, ``columns_differ``, ``values_differ`` and ``same``."""
+    sheets = [F.from_json(digest, "map<string,struct<columns:string,values:string>>") for digest in (expected, actual)]
+
+    def gravity(_: Column, old: Column, new: Column) -> Column:
+        differs = [old.isNotNull() & new.isNull(), old["columns"] != new["columns"], old != new, F.lit(True)]
+        return F.array_position(F.array(*differs), True).cast("int")
+
+    gravest = F.array_min(F.map_values(F.map_zip_with(*sheets, gravity)))
+    return F.element_at(F.lit(["missing_sheet", "columns_differ", "values_differ", "same"]), gravest)

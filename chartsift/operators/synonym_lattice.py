@@ -38,7 +38,8 @@ def _lattices(edges: DataFrame) -> DataFrame:
     Every path crosses each word on some edge, so the edges over any one word give anchors enough.
     The word is chosen whose shortest anchor is longest.
     """
-    crossing = edges.withColumn("anchor", longest("phrase")[0]).selectExpr("*", "explode(sequence(start + 1, end)) place")
+    crossing = edges.selectExpr("*", "explode(sequence(start + 1, end)) AS place")
+    crossing = crossing.withColumn("anchor", longest("phrase")[0])
     places = crossing.groupBy("keyword", "place").agg(
         F.expr("sort_array(collect_list(IF(end = place, struct(start, cost, phrase), NULL))) AS ending"),
         F.expr("struct(min(length(anchor)), sort_array(collect_set(anchor)) AS anchors) AS cut"),

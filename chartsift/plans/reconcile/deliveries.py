@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from chartsift.operators import delimited_diff, file_diff
 from chartsift.operators.file_diff import is_table, is_workbook
 from chartsift.operators.joins import broadcast_if_small, fits_broadcast
-from chartsift.operators.sheet_diff import sheet_differences, sheet_statuses, stack
+from chartsift.operators.sheet_diff import sheet_differences, sheet_status, stack
 from chartsift.plans.reconcile.verdict import Comparison, conclude
 from chartsift.runtime import checkpoint, output_folder
 from chartsift.sources.delimited_files import DelimitedFiles
 from chartsift.sources.files import decode_files, store
 from chartsift.sources.ranges import RANGE_BYTES, TextRanges
-from chartsift.sources.sheets import WORKBOOK_SUFFIX, Workbooks, read_workbooks
+from chartsift.sources.sheets import WORKBOOK_SUFFIX, Workbooks, read_workbooks, workbook_digests
 from chartsift.sources.tree_writer import WRITTEN, write_text_tree
 from chartsift.sources.trees import FileTree
 from chartsift.sources.warehouse import FILES, WORKBOOKS, Warehouse
@@ -52,7 +52,7 @@ class Delivery:
         return Delivery(*[tree.only(paths, small) for tree in self])
 
     def sift(self, digests: Iterable[DataFrame] | None = None) -> tuple[DataFrame, Delivery]:
-        """The rows of ``file_diff.compare_digests``, by default of the texts, and the files that they leave undecided."""
+        """The rows of ``file_diff.compare_digests``, by default of the texts, and the files left undecided."""
         sifted, undecided, small = _settle(map(FileTree.text_digests, self) if digests is None else digests)
         return sifted, self.only(undecided, small)
 
@@ -70,15 +70,15 @@ class Delivery:
         """
 
         # A stored file is a single value already, whereas a real table may be of any size.
-        def digests(tree: FileTree, books: Workbooks) -> DataFrame:
+        def digests(tree: FileTree) -> DataFrame:
+            books, others = workbook_digests(tree.where(is_workbook())), tree.where(~is_workbook())
             if not tree.root:
-                return stack(tree.text_digests(), books.digests())
+                return stack(others.text_digests(), books)
             tables = TextRanges(tree.where(is_table()), range_bytes)
-            return stack(tree.where(~is_table()).text_digests(), tables.digests(), books.digests())
+            return stack(others.where(~is_table()).text_digests(), tables.digests(), books)
 
-        workbooks = read_workbooks(*self.where(is_workbook()))
-        sifted, undecided, small = _settle(map(digests, self.where(~is_workbook()), workbooks))
-        differences = sheet_differences(*[books.cells(broadcast_if_small(undecided, small)) for books in workbooks])
+        of_sheets = F.when(is_workbook(), sheet_status("digest", "delivered.digest"))
+        sifted, undecided, small = _settle(map(digests, self), of_sheets)
 
         tables = self.where(is_table()).only(undecided, small)
         if self.expected.root:
@@ -86,14 +86,13 @@ class Delivery:
         else:
             of_tables = file_diff.table_statuses(tables.text_pairs(), separator)
 
-        is_text = ~is_table() & ~is_workbook()
+        is_text = ~is_table()
         texts = sifted.where("status IS NULL").where(is_text).withColumn("failed", F.lit(True))
         if text_threshold > 0:
             pairs = self.where(is_text).only(undecided, small).text_pairs()
             texts = file_diff.change_ratios(pairs, texts, text_threshold)
         return stack(
             sifted.where("status IS NOT NULL").select("path", "status"),
-            sheet_statuses(undecided.where(is_workbook()), differences),
             of_tables,
             texts.selectExpr("path", "IF(failed, 'text_differs', 'same') AS status"),
         )
@@ -116,9 +115,9 @@ class Delivery:
         return stack(sheet_differences(*cells), unusable)
 
 
-def _settle(digests: Iterable[DataFrame]) -> tuple[DataFrame, DataFrame, bool]:
+def _settle(digests: Iterable[DataFrame], otherwise: Column | None = None) -> tuple[DataFrame, DataFrame, bool]:
     """What both sides' digests decide, the paths that they do not, and whether those fit a broadcast."""
-    sifted = checkpoint(file_diff.compare_digests(*digests))
+    sifted = checkpoint(file_diff.compare_digests(*digests, otherwise))
     undecided = sifted.where("status IS NULL").select("path")
     return sifted, undecided, fits_broadcast(undecided)
 
@@ -223,7 +222,9 @@ def compare_folders(
     reports = warehouse.table(FILES)
     workbooks = _stored_workbooks(warehouse)
     shadowed = workbooks.select("file_path").join(reports, "file_path", "left_semi")
-    files = reports.unionByName(workbooks.join(broadcast_if_small(shadowed), "file_path", "left_anti"))
+    if not shadowed.isEmpty():
+        workbooks = workbooks.join(broadcast_if_small(shadowed), "file_path", "left_anti")
+    files = reports.unionByName(workbooks)
     return _conclude_statuses(Delivery.stored(files).statuses(text_threshold), output_dir).rows
 
 

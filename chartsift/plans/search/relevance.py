@@ -32,11 +32,12 @@ def score_hits(
     wanted = patterns.selectExpr("explode(array_append(terms, '')) AS word")
     counts = F.expr("count_if(size(words) > 0) AS holders"), F.expr("sum(size(words)) AS length")
     counted = checkpoint(maybe_listed(each, wanted, "word").groupBy("word").agg(*counts))
-    total, length = counted.where("word = ''").selectExpr("greatest(max(holders), 1)", "greatest(max(length), 1)").first()
+    totals = counted.where("word = ''").selectExpr("greatest(max(holders), 1)", "greatest(max(length), 1)")
+    total, length = totals.first()
 
-    weight = f"ln(1 + ({total} - holders + 0.5D) / (holders + 0.5D))"
+    weight = f"ln(1 + ({total} - holders + 0.5D) / (holders + 0.5D)) AS weight"
     weighted = join_lookup(terms, counted, "word", "left", spread_by="keyword").groupBy("keyword")
-    weighted = checkpoint(weighted.agg(F.expr(f"sort_array(collect_list(struct(word, {weight} AS weight))) AS weights")))
+    weighted = checkpoint(weighted.agg(F.expr(f"sort_array(collect_list(struct(word, {weight}))) AS weights")))
     hits = with_all_terms(sentences, weighted.withColumn("terms", F.col("weights.word")), fits_broadcast(weighted))
 
     damping = saturation * (1 - length_weight + length_weight * F.size("words") / (length / total))
@@ -53,7 +54,9 @@ def rank_notes(scored: DataFrame, best: int = 3) -> DataFrame:
     """Per keyword and note, its ``hits``, their mean ``score``, its ``note_rank`` and its ``best_offsets``."""
     by_score = f"sort_array(collect_list(struct(-round(score, {_DECIMALS}), offset))).offset"
     notes = scored.groupBy("keyword", "store_id").agg(
-        F.expr("count(*) AS hits"), F.expr("avg(score) AS score"), F.expr(f"slice({by_score}, 1, {best}) AS best_offsets")
+        F.expr("count(*) AS hits"),
+        F.expr("avg(score) AS score"),
+        F.expr(f"slice({by_score}, 1, {best}) AS best_offsets"),
     )
     ranked = number_rows(notes, [F.round("score", _DECIMALS).desc(), "store_id"], "note_rank", per=["keyword"])
     return ranked.select("keyword", "store_id", "hits", "score", "note_rank", "best_offsets")

@@ -28,7 +28,7 @@ def _note_words() -> Column:
 
 
 def _signed_counts(notes: DataFrame) -> DataFrame:
-    """Per ``word``, the sum of the ``sign`` of its ``occurrences`` and of its ``documents`` among lists of ``words``."""
+    """The ``occurrences`` and ``documents`` of each ``word`` in lists of ``words``, each counted with its ``sign``."""
     listed = notes.selectExpr("sign", "posexplode(array(words, array_distinct(words))) AS (level, listed)")
     sums = [F.expr(f"sum(IF(level = {level}, sign, 0)) AS {name}") for level, name in enumerate(_COUNTS)]
     return listed.selectExpr("sign", "level", "explode(listed) AS word").groupBy("word").agg(*sums)

@@ -24,7 +24,7 @@ _IN_ORDER = "OVER (PARTITION BY path ORDER BY start)"
 
 
 def _summaries(lines: DataFrame, separator: str) -> DataFrame:
-    """Per range and for both ways of entering it: its ``first`` record's place, its ``records``, and if it ends ``open``."""
+    """Per range and way of entering it: where its ``first`` record is, its ``records``, and if it ends ``open``."""
     # In this charset a character is a byte. The added last line is a record only if no quote is left open.
     text = F.concat(F.decode("content", "ISO-8859-1"), F.lit("\n."))
     found = compute_once(
@@ -96,7 +96,8 @@ class DelimitedFiles:
     def headers(self) -> DataFrame:
         """The column ``names`` of each ``path``; none for a file without records."""
         first = delimited.first_record("text", self.separator)
-        return self._texts(self.spans.where("start = 0")).select("path", delimited.header(first, self.separator).alias("names"))
+        openings = self._texts(self.spans.where("start = 0"))
+        return openings.select("path", delimited.header(first, self.separator).alias("names"))
 
     def layouts(self) -> DataFrame:
         """Each distinct list of column ``names``, with the number of ``files`` that have it and the first ``path``."""

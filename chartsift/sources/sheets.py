@@ -15,8 +15,8 @@ import sys
 import zipfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from functools import partial, reduce
+from itertools import groupby, islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -54,7 +54,7 @@ def _cells(rows: Iterable[_Row]) -> Iterator[tuple]:
     columns, last = {}, 0
     for last, values in rows:
         if last == 0:
-            columns = {str(name): column for column, name in reversed(values.items())}
+            columns = dict(sorted({str(name): column for column, name in reversed(values.items())}.items()))
         for name, column in columns.items():
             if (value := values.get(column, "")) != "" or last == 0:
                 yield last, column, name, *((value, None) if isinstance(value, str) else (None, value))
@@ -86,7 +86,8 @@ def _value(cell: Element, shared: list[str], value_tag: str, inline_tag: str) ->
         return _text(inline)
     if not stored or kind == "e":
         return ""
-    return shared[int(stored)] if kind == "s" else stored if kind in ("str", "d") else float(stored)
+    # Adding zero makes -0.0 read like 0.0, which it equals.
+    return shared[int(stored)] if kind == "s" else stored if kind in ("str", "d") else float(stored) + 0
 
 
 def _sheet_rows(rows: Iterable[Element], shared: list[str]) -> Iterator[_Row]:
@@ -116,20 +117,33 @@ def _workbook_cells(file: BinaryIO) -> Iterator[tuple]:
                 yield number, sheet.attrib["name"], *cell
 
 
-def _parcels(file: BinaryIO) -> Iterator[tuple]:
-    """A workbook's cells as JSON lists, and last their digest, which is null if the file is no workbook."""
+def _parcels(file: BinaryIO, with_cells: bool) -> Iterator[tuple]:
+    """A workbook's cells as JSON lists, and last its digest, which is null if the file is no workbook."""
     # An error of the storage must fail the task. Once the bytes are here, any error is their own fault.
-    cells, digest = _workbook_cells(io.BytesIO(file.read())), hashlib.sha256()
+    book, digests = io.BytesIO(file.read()), {}
     try:
-        while some := list(islice(cells, _CELLS_PER_PARCEL)):
-            digest.update((parcel := json.dumps(some, separators=",:")).encode())
-            yield parcel, None
+        for sheet, cells in groupby(_workbook_cells(book), lambda cell: cell[1]):
+            of_names, of_values = hashlib.sha256(), hashlib.sha256()
+            while some := list(islice(cells, _CELLS_PER_PARCEL)):
+                of_names.update("".join(f"{name!r}," for _, _, row, _, name, *_ in some if name and not row).encode())
+                of_values.update(json.dumps([(row, *value) for _, _, row, _, *value in some if row]).encode())
+                if with_cells:
+                    yield json.dumps(some, separators=",:"), None
+            digests[sheet] = {"columns": of_names.hexdigest(), "values": of_values.hexdigest()}
     except MemoryError:
         raise
     except Exception:
         yield None, None
     else:
-        yield None, digest.hexdigest()
+        yield None, json.dumps(digests, sort_keys=True)
+
+
+def workbook_digests(workbooks: FileTree) -> DataFrame:
+    """Each workbook's ``digest``; null for a file that is no workbook.
+
+    It is a JSON object with, per sheet, hashes of the ``columns`` and the ``values``, however they are stored.
+    """
+    return workbooks.scan(partial(_parcels, with_cells=False), _PARCEL).drop("cells")
 
 
 @dataclass(frozen=True)
@@ -139,11 +153,11 @@ class Workbooks:
     parcels: DataFrame
 
     def digests(self) -> DataFrame:
-        """A ``digest`` of each workbook's values, however they are stored; null for a file that is no workbook."""
+        """The rows of ``workbook_digests``."""
         return self.parcels.where("cells IS NULL").select("path", "digest")
 
     def cells(self, paths: DataFrame | None = None) -> DataFrame:
-        """The cells of readable workbooks. Formulas give their stored result, dates and booleans a number, errors none."""
+        """The cells of some ``paths``. Formulas give their stored result, dates and booleans a number, errors none."""
         parcels = self.parcels if paths is None else self.parcels.join(paths, "path", "left_semi")
         fields = [f"try_cast(cell[{at}] AS {kind}) AS {name}" for at, (name, kind) in enumerate(_CELL.items())]
         unpacked = parcels.selectExpr("path", "explode(from_json(cells, 'array<array<string>>')) AS cell")
@@ -152,6 +166,7 @@ class Workbooks:
 
 def read_workbooks(*trees: FileTree) -> list[Workbooks]:
     """Parse every file of some trees, once and all in one job."""
-    parsed = [tree.scan(_parcels, _PARCEL).withColumn("tree", F.lit(number)) for number, tree in enumerate(trees)]
+    read = partial(_parcels, with_cells=True)
+    parsed = [tree.scan(read, _PARCEL).withColumn("tree", F.lit(number)) for number, tree in enumerate(trees)]
     parcels = checkpoint(reduce(DataFrame.union, parsed))
     return [Workbooks(parcels.where(F.col("tree") == number)) for number in range(len(trees))]

@@ -154,7 +154,7 @@ class FileTree:
         return self._read(entries, lambda file, _: read(file), schema)
 
     def scan_parts(self, parts: DataFrame, read: PartReader, schema: pa.Schema) -> DataFrame:
-        """``scan`` with a call per row of ``parts``, which has a ``path``, a ``part`` number and what ``read`` needs."""
+        """``scan`` with a call per row of ``parts``: a ``path``, a ``part`` number and what ``read`` needs."""
         return self._read(fan_out(parts, "path", "part"), read, schema)
 
     def _read(self, entries: DataFrame, read: PartReader, schema: pa.Schema) -> DataFrame:

@@ -108,7 +108,8 @@ class Versions:
     def _scan(self, version: Version, part: str, schema: StructType, buckets: Sequence[int] | None) -> DataFrame:
         paths = [self.folder_of(version, part)]
         if buckets is not None and len(buckets) < version.buckets:
-            paths = filesystem.matching_paths(self.spark, paths[0], f"{layout.BUCKET}={{{','.join(map(str, buckets))}}}")
+            pattern = f"{layout.BUCKET}={{{','.join(map(str, buckets))}}}"
+            paths = filesystem.matching_paths(self.spark, paths[0], pattern)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(filesystem.literal, paths))
 
@@ -125,8 +126,8 @@ class Versions:
         if buckets is None:
             marks["ipp"] = {layout.BUCKETS_MARK: version.buckets}
         fields = StructType.fromJson(version.schema) if schema is None else schema
-        marked = StructType([StructField(field.name, field.dataType, metadata=marks.get(field.name)) for field in fields])
-        return self._scan(version, "rows", marked, buckets)
+        marked = [StructField(field.name, field.dataType, metadata=marks.get(field.name)) for field in fields]
+        return self._scan(version, "rows", StructType(marked), buckets)
 
     def owners(self, version: Version, ids: DataFrame) -> DataFrame:
         """The part of the index, of ``id`` and ``ipp``, in which the listed ids would be."""

@@ -146,7 +146,8 @@ def parse_table(text):
 def changed_cells(expected, actual):
     (old_names, old_rows), (new_names, new_rows) = map(parse_table, (expected, actual))
     pairs = enumerate(itertools.zip_longest(old_rows, new_rows, fillvalue={}), 1)
-    cells = [(number, name, old.get(name), new.get(name)) for number, (old, new) in pairs for name in old_names & new_names]
+    shared = old_names & new_names
+    cells = [(number, name, old.get(name), new.get(name)) for number, (old, new) in pairs for name in shared]
     return [cell for cell in cells if cell[2] != cell[3]]
 
 

@@ -81,7 +81,9 @@ def test_a_long_pair_is_compared_by_many_tasks_with_the_same_result(spark):
         ("short", "abc", "axc"),
     ]
     table = spark.createDataFrame(pairs, "path string, expected string, actual string")
-    assert bag(changed_spans(table, 2000)) == bag((path, *span) for path, *texts in pairs for span in unmatched_runs(*texts))
-    parts = split_long_pairs(table.limit(1), 2000).selectExpr("spark_partition_id() task", "least(len(expected), len(actual)) chars")
+    expected = [(path, *span) for path, *texts in pairs for span in unmatched_runs(*texts)]
+    assert bag(changed_spans(table, 2000)) == bag(expected)
+    parts = split_long_pairs(table.limit(1), 2000)
+    parts = parts.selectExpr("spark_partition_id() AS task", "least(len(expected), len(actual)) AS chars")
     tasks, longest = parts.selectExpr("count(DISTINCT task)", "max(chars)").first()
     assert tasks >= 6 and longest <= 2000

@@ -81,7 +81,8 @@ def test_rows_and_their_numbers_do_not_depend_on_where_ranges_fall(spark, tmp_pa
     rows = split.rows(width=F.size("names")).collect()
     found = [(row.path, row.row_number, row.width, *records(",".join(row.cells))) for row in rows]
     parsed = {str(n): records(text) for n, text in enumerate(texts)}
-    assert bag(found) == bag((n, at, len(own[0]), row) for n, own in parsed.items() for at, row in enumerate(own[1:], 1))
+    expected = [(n, at, len(own[0]), row) for n, own in parsed.items() for at, row in enumerate(own[1:], 1)]
+    assert bag(found) == bag(expected)
 
 
 def test_one_large_file_is_read_by_many_tasks_and_compared_by_row_number(spark, tmp_path):

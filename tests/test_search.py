@@ -237,19 +237,21 @@ def test_the_cheapest_reading_is_that_of_brute_force(spark, either_join):
     draw = random.Random(5)
 
     def texts(count, most):
-        return [" ".join(draw.choices(["a", "b", "cc", "dd", "eee", "f"], k=draw.randint(1, most))) for _ in range(count)]
+        return [" ".join(draw.choices("a b cc dd eee f".split(), k=draw.randint(1, most))) for _ in range(count)]
 
     def costs(keyword, text):
         if not keyword:
             return [0]
         ways = [(term.split(), f" {synonym} " in f" {text} ", 1) for term, synonym in synonyms]
-        ways = [way for way in [*ways, (keyword[:1], keyword[0] in text.split(), 0)] if keyword[: len(way[0])] == way[0]]
+        ways.append((keyword[:1], keyword[0] in text.split(), 0))
+        ways = [way for way in ways if keyword[: len(way[0])] == way[0]]
         return [cost + rest for run, holds, cost in ways if holds for rest in costs(keyword[len(run) :], text)]
 
     listed, written, synonyms = set(texts(40, 6)), texts(150, 4), list(zip(texts(25, 3), texts(25, 2)))
     tried = [(keyword, at, costs(keyword.split(), text)) for keyword in listed for at, text in enumerate(written)]
     expected = [(keyword, at, min(found)) for keyword, at, found in tried if found]
-    tables = sentences_of(spark, *written), keyword_table(spark, *listed), made_up.table(spark, "term_synonyms", synonyms)
+    tables = [sentences_of(spark, *written), keyword_table(spark, *listed)]
+    tables.append(made_up.table(spark, "term_synonyms", synonyms))
     assert {row[2] for row in expected} >= {0, 1, 2, 3}
     assert bag(match_readings(*tables).select("keyword", "offset", "replacements")) == bag(expected)
 

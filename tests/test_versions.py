@@ -25,7 +25,8 @@ def plain(spark, tmp_path_factory):
     stays = [stay(str(n), "2023-06-01", "2023-06-09") for n in range(20)] + [stay("77", "1900-01-01", "2023-06-09")]
     records = [{"ipp": str(n), "suivi": {"statut": "suivi", "documents": ["CR_5", "CR_5", "?"]}} for n in range(100)]
     tables = {"clinical_docs": made_up.numbered(notes + stays), "keyword_codes": [("anémie", "D50")]}
-    return Warehouse(spark, made_up.write_warehouse(tmp_path_factory.mktemp("plain"), patient_records=records, **tables))
+    folder = made_up.write_warehouse(tmp_path_factory.mktemp("plain"), patient_records=records, **tables)
+    return Warehouse(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_placeholder_years_are_found_too(plain, published, period):
 
 def test_nothing_is_skipped_once_the_patients_have_been_changed(plain, published):
     documents = published.documents()
-    for changed in (documents.withColumn("ipp", F.lit("42")), documents.fillna("42"), documents.replace("0", "42", "ipp")):
+    variants = documents.withColumn("ipp", F.lit("42")), documents.fillna("42"), documents.replace("0", "42", "ipp")
+    for changed in variants:
         assert select_documents(changed, patients="42").count() == changed.where("ipp = '42'").count()
 
 
@@ -111,7 +113,7 @@ def test_a_publication_that_stops_midway_leaves_the_old_snapshot(live, monkeypat
     live.publish(live.documents())
     before = bag(live.documents())
     with pytest.raises(Exception, match="stopped"):
-        live.publish(live.documents().withColumn("titre", F.when(F.col("store_id") == 5, F.raise_error("stopped")).cast("string")))
+        live.publish(live.documents().withColumn("titre", F.expr("IF(store_id = 5, raise_error('stopped'), titre)")))
     monkeypatch.setattr(Versions, "commit", lambda *_, **__: None)
     promote(live)
     assert bag(live.documents()) == before and len(live.versions().history()) == 1

@@ -28,7 +28,8 @@ def test_counts_and_expansions_equal_a_recount(spark, data_dir):
         if len(naive.words(rule["value"])) == 1
         for _, word in notes.expansions(*naive.words(rule["value"]), rule["distance"])
     }
-    assert expected and bag((row["word"], term) for row in found.to_pylist() for term in row["fuzzy_terms"]) == bag(expected)
+    meant = [(row["word"], term) for row in found.to_pylist() for term in row["fuzzy_terms"]]
+    assert expected and bag(meant) == bag(expected)
 
 
 def test_the_audit_finds_the_same_as_with_a_pass_over_all_notes(spark, messy_dir, tmp_path):
@@ -54,8 +55,8 @@ def test_feeds_may_repeat_come_late_and_stop_midway(spark, tmp_path, monkeypatch
     assert apply(*first) == apply(*first) == {"b": (2, 2), "c": (1, 1), "e": (3, 2)}
     assert vocabulary.counts.version == 1
     vocabulary.compact()
-    later = change(1, 3, note("1", "", "stale")), change(8, 1, note("1", "", "f", source="cr")), change(2, 2, op="delete")
-    assert apply(*later) == {"e": (1, 1)}
+    later = change(1, 3, note("1", "", "stale")), change(8, 1, note("1", "", "f", source="cr"))
+    assert apply(*later, change(2, 2, op="delete")) == {"e": (1, 1)}
 
 
 def test_a_fuzzy_audit_with_stored_counts_splits_no_note_of_other_years(spark, tmp_path):
@@ -65,7 +66,8 @@ def test_a_fuzzy_audit_with_stored_counts_splits_no_note_of_other_years(spark, t
     vocabulary = StoredVocabulary(spark, str(tmp_path))
     vocabulary.start_from(documents)
     trapped = documents.withColumn("phrases", F.expr("IF(dateDebut < '2020', raise_error('archive read'), phrases)"))
-    audit = trapped, Dictionary(made_up.table(spark, "keyword_codes", [("anémie~1", "D50")])), "2023-01-01", "2023-12-31"
+    dictionary = Dictionary(made_up.table(spark, "keyword_codes", [("anémie~1", "D50")]))
+    audit = trapped, dictionary, "2023-01-01", "2023-12-31"
     assert values(run_audit(*audit, search_syntax=True, vocabulary=vocabulary.known_words()), "sentence") == ["Anéime."]
     with pytest.raises(Exception, match="archive read"):
         run_audit(*audit, search_syntax=True)

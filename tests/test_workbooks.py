@@ -99,6 +99,7 @@ def test_no_changed_byte_of_a_workbook_fails_the_job(spark, tmp_path):
     book = workbook({"s": TABLE})
     # Among these values are the numbers of the other compression methods.
     damaged = [book[:at] + bytes([value]) + book[at + 1 :] for at in range(len(book)) for value in (8, 12, 14, 255)]
-    files = [(f"{tree}/{n}.xlsx", each) for n, one in enumerate(damaged) for tree, each in (("expected", book), ("actual", one))]
+    files = [(f"actual/{n}.xlsx", one) for n, one in enumerate(damaged)]
+    files += [(f"expected/{n}.xlsx", book) for n in range(len(damaged))]
     kinds = values(deliveries.compare_workbooks(spark, write_warehouse(tmp_path, workbook_files=files)), "kind")
     assert kinds.count("unreadable") > len(damaged) / 2
