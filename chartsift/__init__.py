@@ -7,11 +7,17 @@ from chartsift.period import Period
 from chartsift.plans.audit.handover import report_from_extracts
 from chartsift.plans.audit.reports import run_audit
 from chartsift.plans.collection.extracts import extract_documents, fetch_documents, fetch_patients
-from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks
+from chartsift.plans.collection.patient_files import patient_files
+from chartsift.plans.collection.promotion import promote
+from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks, list_changed_cells
 from chartsift.plans.reconcile.snapshots import check_tables
 from chartsift.plans.search.keywords import search, search_snapshot
+from chartsift.plans.vocabulary.stored import StoredVocabulary
 from chartsift.runtime import build_session
+from chartsift.sources.files import read_columns, read_delimited
 from chartsift.sources.sql import DatabaseQuery
+from chartsift.sources.tree_writer import write_text_tree
+from chartsift.sources.trees import read_text_tree
 from chartsift.sources.warehouse import Warehouse
 
 __all__ = [
@@ -20,6 +26,7 @@ __all__ = [
     "Dictionary",
     "Period",
     "StayPolicy",
+    "StoredVocabulary",
     "Warehouse",
     "build_session",
     "check_folders",
@@ -28,8 +35,15 @@ __all__ = [
     "extract_documents",
     "fetch_documents",
     "fetch_patients",
+    "list_changed_cells",
+    "patient_files",
+    "promote",
+    "read_columns",
+    "read_delimited",
+    "read_text_tree",
     "report_from_extracts",
     "run_audit",
     "search",
     "search_snapshot",
+    "write_text_tree",
 ]

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame
 from chartsift import learning, plans, streaming
 from chartsift.period import Period
 from chartsift.plans.audit.reports import VIEWER_URL, run_audit
-from chartsift.plans.reconcile.deliveries import check_folders
+from chartsift.plans.collection.patient_files import patient_files
+from chartsift.plans.collection.promotion import promote
+from chartsift.plans.reconcile.deliveries import check_folders, list_changed_cells
 from chartsift.plans.search.keywords import search_snapshot
+from chartsift.plans.vocabulary.stored import StoredVocabulary
 from chartsift.runtime import build_session
-from chartsift.sources.files import read_dictionary, store
-from chartsift.sources.warehouse import BILLING, CURRENT, Warehouse
+from chartsift.sources.files import WRITE_MODES, read_dictionary, store
+from chartsift.sources.tree_writer import WRITTEN, write_text_tree
+from chartsift.sources.trees import read_text_tree
+from chartsift.sources.warehouse import BILLING, CURRENT, NEXT, PATIENTS, SYNONYMS, Warehouse
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -37,6 +42,7 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _audit(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), options.data_dir)
     own = options.dictionary and read_dictionary(warehouse.spark, options.dictionary, options.separator)
+    counted = options.vocabulary_dir and StoredVocabulary(warehouse.spark, options.vocabulary_dir)
     report = run_audit(
         warehouse.documents(options.snapshot),
         own or warehouse.dictionary(),
@@ -48,6 +54,8 @@ def _audit(options: argparse.Namespace) -> int:
         sans_hypothese=options.sans_hypothese,
         billing=warehouse.table(BILLING) if options.with_groups else None,
         search_syntax=options.search_syntax,
+        vocabulary=counted.known_words() if counted else None,
+        synonyms=warehouse.table(SYNONYMS) if options.synonyms else None,
         viewer_url=options.viewer_url,
         file_format=options.format,
     )
@@ -56,13 +64,15 @@ def _audit(options: argparse.Namespace) -> int:
 
 
 def _search(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session(), options.data_dir)
     result = search_snapshot(
-        Warehouse(build_session(), options.data_dir),
+        warehouse,
         options.keywords,
         options.snapshot,
         patients=options.patient,
         tags_free_of=options.free_of,
         search_syntax=True,
+        synonyms=warehouse.table(SYNONYMS) if options.synonyms else None,
         max_documents=options.max_documents,
     )
     hits = store(result.hits, f"{options.output_dir}/hits")
@@ -72,19 +82,53 @@ def _search(options: argparse.Namespace) -> int:
 
 
 def _compare(options: argparse.Namespace) -> int:
-    comparison = check_folders(
-        build_session(),
-        options.expected_dir,
-        options.actual_dir,
-        options.threshold,
-        encoding=options.encoding,
-        ignore=options.ignore,
-        output_dir=options.output_dir,
-    )
+    trees = build_session(), options.expected_dir, options.actual_dir
+    reading = {"encoding": options.encoding, "separator": options.separator, "ignore": options.ignore}
+    comparison = check_folders(*trees, options.threshold, **reading, output_dir=options.output_dir)
+    if options.list_cells:
+        store(list_changed_cells(*trees, **reading), f"{options.output_dir}/cells")
     print("passed" if comparison.passed else "failed")
     return 0 if comparison.passed else 1
 
 
+def _publish(options: argparse.Namespace) -> int:
+    source, target = (Warehouse(build_session(), folder) for folder in (options.data_dir, options.output_dir))
+    version = target.publish(source.documents(options.snapshot), options.snapshot)
+    if source.has(PATIENTS, options.snapshot):
+        target.publish_patients(source.table(PATIENTS, options.snapshot), options.snapshot)
+    print(f"version {version.number}: {version.rows} documents")
+    return 0
+
+
+def _promote(options: argparse.Namespace) -> int:
+    version = promote(Warehouse(build_session(), options.data_dir), options.snapshot)
+    print(f"version {version.number}: {version.rows} documents")
+    return 0
+
+
+def _versions(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session(), options.data_dir)
+    if options.restore is not None:
+        warehouse.restore(options.restore, options.snapshot)
+    for version in warehouse.versions(snapshot=options.snapshot).history():
+        print(f"version {version.number}: {version.rows} documents in {version.folder}")
+    return 0
+
+
+def _patient(options: argparse.Namespace) -> int:
+    files = patient_files(Warehouse(build_session(), options.data_dir), options.patients, options.snapshot)
+    print(f"{store(files, f'{options.output_dir}/files').count()} documents")
+    return 0
+
+
+def _transcode(options: argparse.Namespace) -> int:
+    texts = read_text_tree(build_session(), options.source_dir, options.source_encoding)
+    outcomes = write_text_tree(texts, f"{options.output_dir}/files", options.encoding, options.mode)
+    set_aside = store(outcomes.where(outcomes.status != WRITTEN), f"{options.output_dir}/set_aside").count()
+    print(f"{outcomes.count() - set_aside} files written, {set_aside} set aside")
+    return 1 if set_aside else 0
+
+
 def _jobs(_: argparse.Namespace) -> int:
     for name, job in ready_made_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -128,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--sans-hypothese", action="store_true", help="ignore hypotheses")
     audit.add_argument("--with-groups", action="store_true", help="show each stay's billing groups")
     audit.add_argument("--search-syntax", action="store_true", help="understand operators in keywords")
+    audit.add_argument("--vocabulary-dir", help="expand fuzzy words from the counts that refresh_vocabulary keeps here")
+    audit.add_argument("--synonyms", action="store_true", help="let synonyms stand in for parts of keywords")
     audit.add_argument("--viewer-url", default=VIEWER_URL)
     audit.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
@@ -136,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--snapshot", default=CURRENT)
     search.add_argument("--patient", action="append", help="may be repeated")
     search.add_argument("--free-of", action="append", default=[], help="a tagSans tag; may be repeated")
+    search.add_argument("--synonyms", action="store_true", help="let synonyms stand in for parts of keywords")
     search.add_argument("--max-documents", type=int, help="per keyword; by default there is no limit")
 
     compare = command(
@@ -144,6 +191,25 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--threshold", type=float, default=0, help="percent by which a text may differ")
     compare.add_argument("--encoding", default="utf-8")
     compare.add_argument("--ignore", action="append", default=[], help="a name or pattern to skip; may be repeated")
+    compare.add_argument("--separator", default=",", help="of delimited files")
+    compare.add_argument("--list-cells", action="store_true", help="also store the cells in which those differ")
+
+    publish = command("publish", _publish, "store a snapshot so that lookups read little of it", "data", "output")
+    publish.add_argument("--snapshot", default=CURRENT)
+    promotion = command("promote", _promote, "merge a snapshot into production in one switch", "data")
+    promotion.add_argument("--snapshot", default=NEXT)
+    versions = command("versions", _versions, "list the published versions of a snapshot", "data")
+    versions.add_argument("--snapshot", default=CURRENT)
+    versions.add_argument("--restore", type=int, metavar="NUMBER", help="first switch back to this version")
+
+    patient = command("patient", _patient, "assemble the files of some patients", "data", "output")
+    patient.add_argument("patients", nargs="+")
+    patient.add_argument("--snapshot", default=CURRENT)
+
+    transcode = command("transcode", _transcode, "re-encode a tree; exit 1 if a file is set aside", "source", "output")
+    transcode.add_argument("--source-encoding", default="utf-8")
+    transcode.add_argument("--encoding", default="utf-8")
+    transcode.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
 
     command("jobs", _jobs, "list the ready-made jobs")
     run = command("run", _run, "run a ready-made job and store its result", "data", "output")

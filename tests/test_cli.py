@@ -3,6 +3,7 @@
 import pytest
 
 from chartsift.cli import main, ready_made_jobs
+from tests import made_up
 from tests.helpers import assert_matches_sql, run_sql
 
 
@@ -57,3 +58,20 @@ def test_refusals_are_usage_errors(folders, arguments):
     with pytest.raises(SystemExit) as stop:
         main([*arguments, *folders])
     assert stop.value.code == 2
+
+
+def test_publishing_looking_up_promoting_and_going_back(spark, tmp_path, capsys):
+    stored = made_up.numbered(made_up.note(ipp, "2023-01-01") for ipp in "112")
+    data = made_up.write_warehouse(tmp_path / "data", clinical_docs=stored, clinical_docs_next=stored[:1])
+    patient = ["patient", "1", f"--output-dir={tmp_path}"]
+    for command in (["publish", f"--output-dir={data}"], ["promote"], patient, ["versions", "--restore=1"]):
+        assert main([*command, f"--data-dir={data}"]) == 0
+    printed = [line.partition(" documents")[0] for line in capsys.readouterr().out.splitlines()]
+    assert printed == ["version 1: 3", "version 2: 2", "1", "version 1: 3", "version 2: 2", "version 3: 3"]
+
+
+def test_transcode_says_what_it_set_aside(spark, tmp_path, capsys):
+    made_up.write_tree(tmp_path / "in", {"_a/é.txt": "é".encode(), "b.txt": "œ".encode()})
+    assert main(["transcode", f"--source-dir={tmp_path / 'in'}", f"--output-dir={tmp_path}", "--encoding=latin-1"]) == 1
+    assert (tmp_path / "files" / "_a" / "é.txt").read_bytes() == b"\xe9"
+    assert capsys.readouterr().out == "1 files written, 1 set aside\n"
