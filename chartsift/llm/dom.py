@@ -104,7 +104,8 @@ def parse_page(page: str) -> list[Node]:
                 close(("p",), ("td", "th", "button", "template"))
             if tag in _CLOSES:
                 close(*_CLOSES[tag])
-            node = add(tag, attributes={name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)})
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+            node = add(tag, attributes=attributes)
             if tag not in _VOID and not (written == "/" or written.endswith((" /", '"/', "'/"))):
                 depths[tag].append(len(stack))
                 stack.append(node)

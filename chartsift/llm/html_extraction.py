@@ -3,7 +3,8 @@
 See Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). An article has
 many characters per tag and few of them in links. The node whose children's densities have the
 largest sum is its *core*, and the lowest density on the way from there to the body is the page's
-*threshold*. Dense neighbours of the core join it, and lists of links below the threshold leave it.
+*threshold*. Dense neighbours of the core join it, and lists of links leave it unless they hold
+a paragraph above the threshold.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chartsift.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse_page
 from chartsift.llm.frames import bound_arrow_batches, hand_back, set_aside
-from chartsift.llm.page_furniture import find_furniture
+from chartsift.llm.page_furniture import Layout, read_layout
 from chartsift.operators.shaping import compute_once
 
 # A neighbour that nothing else ties to the core must reach this share of its density sum.
 _NEIGHBOUR_SHARE = 1 / 3
-# A block with several links is a list of them if they hold this share of its text.
-_LINK_LIST_SHARE = 0.75
+# A block is taken for links if they hold this share of its text. Prose may be rich in links, so it needs more.
+_LINK_SHARE, _PARAGRAPH_LINK_SHARE = 0.75, 0.9
 
 _FOUND = pa.struct(
     {"main_text": pa.string(), "n_blocks": pa.int64(), "density_sum": pa.float64(), "threshold": pa.float64()}
@@ -34,10 +35,12 @@ _FOUND = pa.struct(
 
 
 class Densities(NamedTuple):
-    """Per node: whether it is furniture or a list of links, its density, and the sum of its children's."""
+    """Per node: what it is or holds, its density, and the sum of its children's."""
 
     furniture: np.ndarray
-    link_list: np.ndarray
+    mostly_links: np.ndarray
+    links: np.ndarray
+    headlines: np.ndarray
     own: np.ndarray
     sums: np.ndarray
 
@@ -62,8 +65,10 @@ def measure_densities(nodes: list[Node], furniture: list[bool]) -> Densities:
     sums = np.bincount([0, *(node.parent.place for node in nodes[1:])], np.append(0, density[1:]), len(nodes))
 
     shown = lengths * ~furniture
-    link_list = (subtree(is_link & ~furniture) > 1) & (subtree(shown * in_link) >= _LINK_LIST_SHARE * subtree(shown))
-    return Densities(furniture, link_list, density, sums)
+    share = np.where([node.tag == "p" for node in nodes], _PARAGRAPH_LINK_SHARE, _LINK_SHARE)
+    mostly_links = subtree(shown * in_link) >= share * subtree(shown)
+    headlines = subtree(~furniture & [node.tag == "h1" for node in nodes])
+    return Densities(furniture, mostly_links, subtree(is_link & ~furniture), headlines, density, sums)
 
 
 def _neighbours(node: Node, peers: list[Node], densities: Densities, threshold: float, needed: float) -> list[Node]:
@@ -76,16 +81,17 @@ def _neighbours(node: Node, peers: list[Node], densities: Densities, threshold:
     def kind(one: Node) -> tuple[str, str]:
         return one.tag, one.attributes.get("class", "")
 
-    titles = [peer for peer in peers if peer.tag in HEADINGS and peer.place < node.place]
+    before = [] if densities.headlines[node.place] else [peer for peer in peers if peer.place < node.place]
+    titles = [peer for peer in before if peer.tag in HEADINGS or densities.headlines[peer.place]][-1:]
     if node.tag == "article":
         return titles if node.parent.parent else []
     loose = [peer for peer in peers if peer.tag not in CONTAINERS or peer.tag == "table" != node.tag]
     if not (titles and node.parent.parent or sum(map(weight, loose)) >= needed):
-        loose = titles
+        loose = []
     alike = [peer for peer in peers if kind(peer) == kind(node)]
     if node.tag == "section" or kind(node)[1]:
-        return loose + (alike if any(map(weight, alike)) else [])
-    return loose + [peer for peer in alike if weight(peer) >= needed]
+        return titles + loose + (alike if any(map(weight, alike)) else [])
+    return titles + loose + [peer for peer in alike if weight(peer) >= needed]
 
 
 def _article(core: Node, densities: Densities, threshold: float) -> list[Node]:
@@ -100,36 +106,34 @@ def _article(core: Node, densities: Densities, threshold: float) -> list[Node]:
         if node.tag == "article" or not joining and any(densities.own[peer.place] for peer in peers):
             break
         node = node.parent
-    return sorted(chosen, key=lambda one: one.place)
+    return sorted(set(chosen), key=lambda one: one.place)
 
 
-def _runs(nodes: list[Node], top: Node, densities: Densities, threshold: float) -> Iterator[Node]:
-    """The runs of text below a node, without furniture and without the lists of links below the threshold."""
-    at = top.place
-    while at < top.end:
-        node = nodes[at]
-        is_list = densities.link_list[at] and node.tag in BLOCKS and not _has_prose(node, densities, threshold)
-        if densities.furniture[at] or is_list:
-            at = node.end
-            continue
-        if node.text:
-            yield node
-        at += 1
-
-
-def _has_prose(node: Node, densities: Densities, threshold: float) -> bool:
-    """Whether a block that is mostly links also has a dense paragraph, which must not go with them."""
-    blocks = (child.place for child in node.children if child.tag in BLOCKS and child.tag not in HEADINGS)
-    return any(densities.own[at] > threshold and not densities.link_list[at] for at in blocks)
+def _runs(nodes: list[Node], tops: list[Node], densities: Densities, threshold: float) -> Iterator[Node]:
+    """The runs of text below some nodes, without furniture and without lists of links."""
+    is_block = np.array([node.tag in BLOCKS and node.tag not in HEADINGS for node in nodes])
+    prose_before = np.append(0, np.cumsum(is_block & ~densities.mostly_links & (densities.own > threshold)))
+    is_list = is_block & densities.mostly_links & (densities.links > [node.tag != "div" for node in nodes])
+    for top in tops:
+        at = top.place
+        while at < top.end:
+            node = nodes[at]
+            is_left_out = densities.furniture[at] or is_list[at] and prose_before[node.end] == prose_before[at]
+            if node.text and not is_left_out:
+                yield node
+            at = node.end if is_left_out else at + 1
 
 
 def extract_page(page: str, trust_markup: bool = True) -> tuple[str, int, float, float]:
     """One page's main text, the number of its blocks, the core's density sum and the threshold."""
     nodes = parse_page(page.removeprefix("\ufeff"))
-    densities = measure_densities(nodes, find_furniture(nodes) if trust_markup else [False] * len(nodes))
-    core = nodes[densities.sums.argmax()]
+    layout = read_layout(nodes) if trust_markup else Layout([False] * len(nodes), nodes[:1])
+    densities, searched, reach = measure_densities(nodes, layout.furniture), np.zeros(len(nodes), bool), 0
+    for landmark in layout.landmarks:
+        searched[max(landmark.place, reach) : landmark.end], reach = True, max(landmark.end, reach)
+    core = nodes[np.where(searched, densities.sums, -1).argmax()]
     threshold = min(densities.own[node.place] for node in core.path())
-    runs = (run for top in _article(core, densities, threshold) for run in _runs(nodes, top, densities, threshold))
+    runs = _runs(nodes, _article(core, densities, threshold), densities, threshold)
     joined = ("".join(run.text for run in block).split() for _, block in groupby(runs, lambda run: run.block))
     blocks = [" ".join(words) for words in joined if words]
     return "\n".join(blocks), len(blocks), float(densities.sums[core.place]), float(threshold)
@@ -140,8 +144,9 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, html: str
 
     The text has one line per block, in page order; a line break ends a block too. Character
     references are decoded, and each run of Unicode white space is one space. With ``trust_markup``,
-    what tags, roles and class names declare to be furniture counts like links and is left out.
-    Without, densities alone decide. Of nodes with equal sums, the first is the core.
+    what tags, roles and class names declare to be furniture counts like links and is left out,
+    and the core must lie in the main landmark if there is one. Without, densities alone decide.
+    Of nodes with equal sums, the first is the core.
 
     A null or empty page, or one without an article, gives the empty text. Broken markup never fails.
     Pages of any length and depth are read whole, each row alone, and nothing is shuffled.

@@ -6,7 +6,9 @@ Notices and reader comments are prose, so their density cannot tell them from an
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from itertools import accumulate
+from typing import NamedTuple
 
 from chartsift.llm.dom import HEADINGS, Node
 
@@ -16,10 +18,11 @@ _TAGS = frozenset(
 )
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 _WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comentario "
+    "comentarios comment commentaire commentaires commentlist comments consent cookie cookies copyright disqus footer "
+    "gdpr kommentar kommentare masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo publicidad publicite related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar werbung".split()
 )
 # Classes such as "has-sidebar" or "tag-cookies" tell of the page's state or topic, not of the element.
 _STATE = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
@@ -31,16 +34,25 @@ _COMMENTS_HEADING = re.compile(
 )
 
 
-def _is_declared(node: Node, in_article: bool) -> bool:
+class Layout(NamedTuple):
+    """Per node whether it is ``furniture``, and the ``landmarks``, in one of which the article lies."""
+
+    furniture: list[bool]
+    landmarks: list[Node]
+
+
+def _is_declared(node: Node, around: frozenset[str]) -> bool:
     attributes = node.attributes
-    if node.tag in _TAGS or node.tag == ("article" if in_article else "header"):
+    # An article within an article is a comment on it.
+    if node.tag in _TAGS or node.tag == "article" and "article" in around:
         return True
     if attributes.get("role") in _ROLES or "hidden" in attributes or _HIDDEN.search(attributes.get("style", "")):
         return True
     # A heading's id is made from its own words.
     names = "" if node.tag in HEADINGS else _STATE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     words = {word.lower() for word in _WORD.findall(names)}
-    return not words.isdisjoint(_WORDS) or "header" in words and not in_article and words.isdisjoint(("entry", "post"))
+    is_page_header = "header" in (node.tag, *words) and not around and words.isdisjoint(("article", "entry", "post"))
+    return is_page_header or not words.isdisjoint(_WORDS)
 
 
 def _opens_comments(node: Node) -> bool:
@@ -49,34 +61,36 @@ def _opens_comments(node: Node) -> bool:
     return _COMMENTS_HEADING.fullmatch(title) is not None
 
 
-def find_furniture(nodes: list[Node]) -> list[bool]:
-    """Per node, whether it lies in a menu, header, footer, sidebar, notice, advert, form or comment.
+def read_layout(nodes: list[Node]) -> Layout:
+    """Find the menus, headers, footers, sidebars, notices, adverts, forms and comments, and the main landmarks.
 
     An element that frames the article does not count, whatever it is called: one around the main
     landmark, or one with a headline and most of the page's text. Some sites put all in a form.
     """
 
-    def totals(values):
+    def totals(values: Iterable[int]) -> Callable[[Node], int]:
         running = [0, *accumulate(values)]
         return lambda node: running[node.end] - running[node.place]
 
     chars = totals(len(node.text.strip()) for node in nodes)
     headlines, paragraphs = (totals([node.tag == tag for node in nodes]) for tag in ("h1", "p"))
-    landmarks = totals(
-        "main" in (node.tag, node.attributes.get("role")) or node.tag == "article" and headlines(node) > 0
-        for node in nodes
-    )
+
+    def is_landmark(node: Node) -> bool:
+        return "main" in (node.tag, node.attributes.get("role")) or node.tag == "article" and headlines(node) > 0
+
+    landmarks = totals(map(is_landmark, nodes))
 
     def is_frame(node: Node) -> bool:
         holds_most = 2 * chars(node) > chars(nodes[0]) and paragraphs(node) > 1
         return landmarks(node) > 0 or holds_most and (node.tag == "form" or headlines(node) > 0)
 
-    furniture, in_article, in_code = [False], [False], [False]
+    furniture, around = [False], [frozenset()]
     for node in nodes[1:]:
-        above = node.parent.place
-        in_article.append(in_article[above] or node.tag == "article")
+        above = around[node.parent.place]
+        around.append(above | {node.tag} if node.tag in ("article", "code", "main", "pre") else above)
         # Highlighted source code has classes such as "comment".
-        in_code.append(in_code[above] or node.tag in ("pre", "code"))
-        marked = bool(node.tag) and not in_code[-1] and (_is_declared(node, in_article[above]) or _opens_comments(node))
-        furniture.append(furniture[above] or marked and not is_frame(node))
-    return furniture
+        can_be_marked = bool(node.tag) and around[-1].isdisjoint(("code", "pre"))
+        is_marked = can_be_marked and (_is_declared(node, above) or _opens_comments(node)) and not is_frame(node)
+        furniture.append(furniture[node.parent.place] or is_marked)
+    declared = [node for node in nodes if is_landmark(node) and chars(node)]
+    return Layout(furniture, [node for node in declared if node.tag == "article"] or declared or nodes[:1])

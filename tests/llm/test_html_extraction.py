@@ -24,12 +24,13 @@ DECLARED_LAYOUTS = {
     "all in a form": """<form><div role=navigation>{menu}</div><div>{article}<p hidden>{line}</p>
         <div style="display: none">{prose}</div><button>{line}</button></div><div id=footer>{line}</div></form>""",
     "titled comments": "<div><div class=c1>{article}</div><div class=c2><h3>12 Comments</h3>{comments}</div></div>",
+    "nameless comments": "<article>{article}<div><a href=/buy>{line}</a></div></article><div>{comments}</div>",
     "unclosed menu": "<nav>{menu}<article>{article}</article>",
 }
 PLAIN_LAYOUTS = {
     "divisions": """<div class=a>{menu}</div><div class=b>{line}</div><div class=c><div class=d>{article}</div>
         <div class=e><p>{line}</p>{menu}</div></div><div class=f>{line}</div>""",
-    "bare divisions": "<div>{menu}</div><div>{line}</div><div>{article}{menu}</div><div>{line}</div>",
+    "bare divisions": "<h1>{line}</h1><div>{menu}</div><div>{line}</div><div>{article}{menu}</div><div>{line}</div>",
     "table": "<table><tr><td colspan=3>{line}<tr><td>{menu}<td>{article}<td>{line}{menu}<tr><td>{line}</table>",
 }
 
@@ -82,7 +83,8 @@ def test_densities_sums_and_threshold_equal_a_recursive_count():
 
     def density(node):
         (chars, tags, link_chars, links), (all_chars, _, all_link_chars, _) = counts(node), counts(nodes[0])
-        base = math.log(chars / (chars - link_chars or 1) * (link_chars or 1) + all_link_chars / all_chars * chars + math.e)
+        noise = chars / (chars - link_chars or 1) * (link_chars or 1) + all_link_chars / all_chars * chars
+        base = math.log(noise + math.e)
         ratio = chars / (link_chars or 1) * (tags or 1) / (links or 1)
         return chars and chars / (tags or 1) * math.log(max(ratio, 1), base)
 
@@ -99,6 +101,8 @@ def test_densities_sums_and_threshold_equal_a_recursive_count():
         "<div><h1>{}</h1><p>{}</p><section><p>{}</p></section><section><p>{}</p><p>{}</p></section></div>",
         "<div><h1>{}</h1><div class=t><p>{}<p>{}</div><div class=x>buy it</div><div class=t><p>{}<p>{}</div></div>",
         "<main><h1>{}</h1><article><header><p>{}</header><div><p>{}</div><table><td>{}<td>{}</table></article></main>",
+        "<div><div class=intro><h1>{}</h1><p>{}</p></div><div class=text><p>{}<p>{}<p>{}</div></div>",
+        "<main><header><h1>{}</h1></header><p>{}<p>{}<p>{}<p><a href=/more>{}</a></main>",
         "<div>{}<br>{}<br><br>{}<hr><font>{}<div>{}</div></font></div>",
     ],
 )
@@ -114,12 +118,12 @@ def test_an_article_in_several_parts_is_joined_up(layout):
     [
         ("just  text", "just text"),
         ("x", "x"),
-        ("﻿<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy 1 < 2 &x;</p>", "<b> &amp; é😀 © 1 < 2 &x;"),
+        ("\ufeff<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy 1 < 2 &x;</p>", "<b> &amp; é😀 © 1 < 2 &x;"),
         ("<p>wo<b>r</b>d <i>and</i><!-- c -->s</p></div></p>next", "word ands\nnext"),
         ("<pre><code>a  = 1 <span class=comment># one</span>\nb</code></pre>", "a = 1 # one b"),
         ("<p>kept</p><script>never closed", "kept"),
         ("<p>kept</p><a href='cut", "kept"),
-        ("<p>a&#" + "1" * 5000 + ";b &#" + "0" * 5000 + "65;", "a�b A"),
+        ("<p>a&#" + "1" * 5000 + ";b &#" + "0" * 5000 + "65;", "a\ufffdb A"),
         ("<header><h1>Site</h1></header><form><p>Please log in</p></form><footer>All rights</footer>", ""),
         ("<ul><li><a href=/a>one</a><li><a href=/b>two</a></ul>", ""),
     ],
@@ -130,14 +134,14 @@ def test_small_and_broken_pages(page, text):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <td> </table> <li> <nav> <h1> <![ <!-- ' = &# href x".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|<p>|</p>|<a|<td>|</table>|<li>|<nav>|<h1>|<![|<!--|'|=|&#|href| ".split("|"))))
 def test_any_soup_gives_tidy_lines(pieces):
     text, blocks, *_ = extract_page("".join(pieces))
     assert [" ".join(line.split()) for line in text.splitlines() if line] == text.splitlines()
     assert blocks == len(text.splitlines())
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "</i>x", '<a b="', "<!--", "<ul><li><a href=x>x", "<", "<script>"])
+@pytest.mark.parametrize("piece", ["<div>x", "<b>x", "</i>x", '<a b="', "<!--", "<ul><li><a href=x>x", "<", "<main>x"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     extract_page(piece * 30_000)
