@@ -97,7 +97,7 @@ def _read_benchmark(benchmark: DataFrame, key: str, fields: Sequence[str], windo
     item = F.coalesce(F.col(quoted(key)).cast("string"), F.lit(""))
     texts = benchmark.select(item.alias("item"), F.explode(F.array(*map(quoted, fields))).alias("text")).dropna()
     if (size := texts.selectExpr("zeroifnull(sum(octet_length(item || text) + 1))").first()[0]) > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes: raise max_benchmark_bytes and the executors' memory overhead")
+        raise ValueError(f"the benchmark has {size} bytes: raise max_benchmark_bytes and the executors' memory")
     rows = texts.selectExpr("item", "binary(text)").collect()
     worded = [(item, line) for item, text in rows if (line := b" ".join(text.translate(_FOLD).split()))]
     return _Benchmark(b"\n".join(line for _, line in worded), [item for item, _ in worded], window)
@@ -157,7 +157,7 @@ def find_contamination(
     as one, and a null id is the empty text. Texts of any length are scanned whole, each row alone.
     Other columns pass through unless a result has their name, and an empty table stays empty.
 
-    Each Python worker needs about 20 bytes of memory per byte of the benchmark. The benchmark is
+    Each Python worker needs 10 to 20 bytes of memory per byte of the benchmark. The benchmark is
     measured before it is gathered, and one of over ``max_benchmark_bytes`` is refused.
     """
     if window_words < 1:

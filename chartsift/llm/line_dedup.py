@@ -66,7 +66,12 @@ def _check(window: int, *counts: float) -> None:
 
 
 def chunk_lines(
-    documents: DataFrame, window: int = 2, mean_lines: float = 3, text: str = "text", min_lines: int = 2, series: int = 0
+    documents: DataFrame,
+    window: int = 2,
+    mean_lines: float = 3,
+    text: str = "text",
+    min_lines: int = 2,
+    series: int = 0,
 ) -> DataFrame:
     """Add the ``chunks`` of one series, texts that give the document again if joined by line feeds. Null gives null.
 

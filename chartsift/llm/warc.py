@@ -141,4 +141,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     one and holds a record at a time. Each damaged stretch gives one row that has only ``damage``, and
     reading goes on at the next record or gzip member. Empty files and folders give no rows.
     """
-    return FileTree.in_folder(spark, path, ignore=BOOKKEEPING).scan(_file_records, _READ).withColumnRenamed("path", "file")
+    records = FileTree.in_folder(spark, path, ignore=BOOKKEEPING).scan(_file_records, _READ)
+    return records.withColumnRenamed("path", "file")

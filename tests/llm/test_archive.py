@@ -107,10 +107,11 @@ def test_hidden_files_and_the_records_after_a_fault_are_read(spark, tmp_path):
         "flipped.warc.gz": (members, members[1][:200] + b"x" + members[1][201:], 1),
         "cut.warc.gz": (members, members[1][:200], 1),
     }
-    write_tree(tmp_path, {name: b"".join([parts[0], second, *parts[2:]]) for name, (parts, second, _) in faults.items()})
+    for name, (parts, second, _) in faults.items():
+        write_tree(tmp_path, {name: b"".join([parts[0], second, *parts[2:]])})
     found = read_warc(spark, str(tmp_path)).collect()
     for name, (_, second, reports) in faults.items():
         rows = [row for row in found if row.file == name]
-        intact = [bytes(row.warc_header + row.http_header + row.payload) + b"\r\n\r\n" for row in rows if not row.damage]
+        intact = [b"".join([*row[2:5], b"\r\n\r\n"]) for row in rows if not row.damage]
         assert intact == (records if records[1] in second else [records[0], *records[2:]])
         assert len(rows) - len(intact) == reports

@@ -67,7 +67,8 @@ def test_dropping_scans_each_text_once_and_an_empty_benchmark_drops_nothing(spar
 def test_every_window_is_found_wherever_it_lies_in_its_item(spark, window):
     draw = random.Random(window)
     items = corpus.numbered(" ".join(draw.choices("abcdefg", k=size)) for size in (3, 7, 12, 13, 14, 20, 41))
-    cuts = [(text.split(), at, size) for _, text in items for at in range(len(text) // 2) for size in (window - 1, window)]
+    starts = [(text.split(), at) for _, text in items for at in range(len(text) // 2)]
+    cuts = [(*start, size) for start in starts for size in (window - 1, window)]
     rows = corpus.numbered(" ".join(["z"] * (at % 2) + words[at : at + size]) for words, at, size in cuts)
     benchmark = corpus.table(spark, items, ("item_id", "text"))
     found = find_contamination(corpus.table(spark, rows), benchmark, window_words=window).collect()

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import permutations
+from itertools import compress, permutations
 from math import factorial
 
 import pytest
@@ -33,7 +33,7 @@ def test_the_least_squares_solution_is_the_mean_marginal_contribution(filters):
 def brute_force(rows):
     steps, shapley = [], Counter()
     for part in {row[0] or "" for row in rows}:
-        own = [({name for name, fails in zip(FILTERS, row[1:]) if fails}, row[-1]) for row in rows if (row[0] or "") == part]
+        own = [(set(compress(FILTERS, row[1:])), row[-1]) for row in rows if (row[0] or "") == part]
         for order in permutations(FILTERS):
             left, gone = own, []
             for step, name in enumerate(order, 1):

@@ -1,7 +1,9 @@
 """The ready-made corpus jobs and the pipeline, on the sample data and on empty tables."""
 
 import hashlib
+import html
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -21,6 +23,7 @@ JOBS = {
     for job in (
         jobs.shard_manifest, jobs.repeated_substrings, jobs.benchmark_overlap, jobs.near_duplicate_groups,
         jobs.deduplicated_lines, jobs.quality_verdicts, jobs.mixture_rates, jobs.archived_pages, corpus_pipeline.run,
+        jobs.filter_interactions, jobs.page_texts, jobs.training_triplets,
     )
 }
 
@@ -30,11 +33,23 @@ def sample_results(request, spark, sample_dir):
     return run_selected(request, lambda name: JOBS[name](spark, sample_dir).toArrow())
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicate_groups", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_overlap", "near_duplicate_groups", "archived_pages", "filter_interactions", "training_triplets"]
+)
 def test_jobs_match_their_sql(sample_results, sample_dir, name):
     assert assert_matches_sql(sample_results[name].result(), sample_dir, name)
 
 
+@pytest.mark.parametrize("name", ["page_texts"])
+def test_the_main_text_of_each_sample_page_is_its_article(sample_results, sample_dir, name):
+    expected = []
+    for page in read_rows(sample_dir, jobs.PAGES):
+        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        text = "\n".join(" ".join(words) for block in blocks if (words := html.unescape(block).split()))
+        expected.append((page["page_id"], page["url"], text, len(text)))
+    assert bag(sample_results[name].result().to_pylist()) == bag(expected)
+
+
 @pytest.mark.parametrize("name", ["shard_manifest"])
 def test_the_manifest_measures_every_text_and_grows_only_into_the_new_shard(sample_results, sample_dir, name):
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in read_rows(sample_dir, jobs.DOCUMENTS)}
@@ -102,7 +117,7 @@ def test_a_stopped_pipeline_goes_on_from_the_stages_that_it_finished(spark, samp
 @pytest.fixture(scope="module")
 def empty_results(request, spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for table in (jobs.DOCUMENTS, jobs.BENCHMARK, jobs.LABELS, jobs.PAGES):
+    for table in (jobs.DOCUMENTS, jobs.BENCHMARK, jobs.LABELS, jobs.PAGES, jobs.EMBEDDINGS):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table(), folder / f"{table}.parquet")
     return run_selected(request, lambda name: JOBS[name](spark, str(folder)).collect())
 

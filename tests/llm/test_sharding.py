@@ -1,7 +1,10 @@
+import math
+import struct
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from chartsift.llm.sharding import assign_shards, plan_moves, shard_of, write_shards
@@ -14,6 +17,17 @@ def keys(spark):
     return spark.range(20_000).toDF("doc_id")
 
 
+def test_each_key_goes_to_the_shard_with_the_highest_bid(spark):
+    weights = {0: 1, 5: 0.5, 9: 2}
+
+    def bid(key, shard):
+        seed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+        return math.log(((xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12) + 0.5) / 2**52) / weights[shard]
+
+    placed = spark.range(500).selectExpr("nullif(id, 0) AS key").select("key", shard_of(F.col("key"), weights))
+    assert all(shard == max(weights, key=lambda other: bid(key, other)) for key, shard in placed.collect())
+
+
 def test_shares_follow_the_weights(keys):
     counts = Counter(values(keys.withColumn("shard", shard_of(F.col("doc_id"), {0: 1, 5: 1, 9: 2})), "shard"))
     assert counts == pytest.approx({0: 5_000, 5: 5_000, 9: 10_000}, rel=0.05)
