@@ -1,7 +1,8 @@
 """From raw documents to sharded training data, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. Extra columns pass through, and an empty table stays empty.
+the stage before it kept. In every stage, texts of any length count whole, extra columns pass through
+whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,29 +25,44 @@ from chartsift.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, null and empty texts among them."""
+    """Drop the documents that the standard policy rejects, null and empty texts among them.
+
+    Each row is judged alone, so repeated rows stay or go together, and a null id is no fault.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, with its smallest id. Texts without words all stay."""
+    """Keep one row of each group of near duplicates, with its smallest id. Texts without words all stay.
+
+    Repeated rows are copies of each other. A null id is the last choice.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Texts without words all stay."""
+    """Drop the documents of which a twentieth or more is benchmark text. Texts without words all stay.
+
+    Each row is judged alone, so repeated rows stay or go together, and a null id is no fault.
+    """
     return drop_contaminated(docs, Warehouse(spark, sf_dir).table(jobs.BENCHMARK))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many rows as the domains' target weights allow, none twice. Texts without words go."""
+    """Draw as many rows as the domains' target weights allow, none twice. Texts without words go.
+
+    Equal texts have equal chances, and each row is drawn on its own, also if its id is null or repeated.
+    """
     model = jobs.domain_model(spark, sf_dir)
     # Repeating documents would undo the deduplication.
     return fit_mixture(docs, model, jobs.DOMAIN_WEIGHTS, budget=None, max_rate=1.0).sample()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard`` and ``slot``, whatever its text. Rows with equal or null ids share a shard."""
+    """Give every row its ``shard`` and ``slot``, whatever its text. Rows with equal or null ids share a shard.
+
+    Columns that already have one of those two names are replaced.
+    """
     return assign_shards(docs, jobs.SHARDS)
 
 
