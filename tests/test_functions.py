@@ -149,8 +149,10 @@ def test_delimited_text_keeps_quoted_separators_and_line_breaks(spark):
         [],
         [[long_cell.replace('""', '"'), *[None] * 20_000]],
     ]
-    with pytest.raises(ValueError):
-        delimited.records("x", "|")
+    assert evaluate(spark, delimited.cells("x", "|"), ['a|"b|c"|']) == [["a", '"b|c"', ""]]
+    for separator in ('"', "\n", "", ";;", "é"):
+        with pytest.raises(ValueError):
+            delimited.records("x", separator)
 
 
 @settings(max_examples=1500, deadline=None, database=None)
