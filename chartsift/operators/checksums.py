@@ -9,6 +9,7 @@ other order it sends at most one per row. Two different rows pass for equal once
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,14 +57,14 @@ def _hashed(value: Column, data_type: DataType) -> list[Column]:
     return [value, F.isnull(value), *([F.to_json(value)] if _is_nested(data_type) else [])]
 
 
-def _content(table: DataFrame, other: DataFrame, name: str) -> list[Column]:
-    """``_hashed`` for a column that compares with the other table's as itself, as a number or as text."""
-    value, (own, theirs) = F.col(quoted(name)), (side.schema[name].dataType for side in (table, other))
-    if own.simpleString() == theirs.simpleString():
-        return _hashed(value, own)
-    if isinstance(own, NumericType) and isinstance(theirs, NumericType):
-        return _hashed(value.cast(_common_type((table, other), name)), own)
-    return _hashed(as_text(value, own), StringType())
+def _contents(tables: Sequence[DataFrame], name: str) -> list[list[Column]]:
+    """Per table, ``_hashed`` for a column that compares with the other's as itself, as a number or as text."""
+    value, types = F.col(quoted(name)), [table.schema[name].dataType for table in tables]
+    if types[0].simpleString() == types[1].simpleString():
+        return [_hashed(value, types[0])] * 2
+    if all(isinstance(data_type, NumericType) for data_type in types):
+        return [_hashed(value.cast(_common_type(tables, name)), types[0])] * 2
+    return [_hashed(as_text(value, data_type), StringType()) for data_type in types]
 
 
 def _ordered(value: Column, data_type: DataType) -> tuple[Column, bool]:
@@ -76,9 +77,10 @@ def _ordered(value: Column, data_type: DataType) -> tuple[Column, bool]:
 
 def _key_range(keys: Sequence[tuple[Column, DataType]], level: int) -> Column:
     """A hash of the range in which a row's key lies; at level 0, of the key itself."""
-    *leading, (last, is_number) = *keys[:-1], _ordered(*keys[-1])
+    last, is_number = _ordered(*keys[-1])
     head = F.shiftright(last, 4 * level) if is_number else F.left(last, F.length(last) - level)
-    return F.xxhash64(*[part for value in (*(key for key, _ in leading), head) for part in (value, F.isnull(value))])
+    values = [*(key for key, _ in keys[:-1]), head]
+    return F.xxhash64(*values, *map(F.isnull, values))
 
 
 def rows_that_may_differ(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -92,11 +94,12 @@ def rows_that_may_differ(left: DataFrame, right: DataFrame, keys: Sequence[str])
     shared = [name for name in left.columns if name in right.columns and name not in keys]
     ranges = {f"_range{level}": _key_range(typed, level) for level in _LEVELS}
 
-    def hashes(table: DataFrame, other: DataFrame) -> DataFrame:
-        parts = [*(_hashed(*key) for key in typed), *(_content(table, other, name) for name in shared)]
-        return table.select(*ranges.values(), F.xxhash64(*sum(parts, []))).toDF(*ranges, "hash")
-
-    remaining = rows = write_and_reread(hashes(left, right).union(hashes(right, left)), "row-hashes")
+    columns = [[_hashed(*key)] * 2 for key in typed] + [_contents((left, right), name) for name in shared]
+    old, new = (
+        table.select(*ranges.values(), F.xxhash64(*chain(*parts))).toDF(*ranges, "hash")
+        for table, parts in zip((left, right), zip(*columns))
+    )
+    remaining = rows = write_and_reread(old.union(new), "row-hashes")
     for level in ranges:
         suspects = remaining.groupBy(level).agg(F.bit_xor("hash").alias("checksum")).where("checksum != 0")
         remaining = maybe_listed(rows, suspects, level)

@@ -11,7 +11,9 @@ from chartsift.operators.documents import select_documents
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.plans.collection.patient_files import patient_files
 from chartsift.plans.collection.promotion import promote, promote_snapshot
+from chartsift.runtime import checkpoint
 from chartsift.sources.versions import ConcurrentPublication, Versions
+from chartsift.streaming import running
 from tests import made_up
 from tests.helpers import bag, measure, values
 from tests.made_up import note, stay
@@ -83,6 +85,15 @@ def test_nothing_is_skipped_once_the_patients_have_been_changed(plain, published
         assert select_documents(changed, patients="42").count() == changed.where("ipp = '42'").count()
 
 
+def test_a_published_snapshot_can_be_streamed_and_checkpointed(plain, published, tmp_path):
+    expected = bag(select_documents(plain.documents(), patients="0", period=AUDIT_YEAR))
+    assert expected == bag(select_documents(checkpoint(published.documents()), patients="0", period=AUDIT_YEAR))
+    streamed, rows = select_documents(published.stream("clinical_docs"), patients="0", period=AUDIT_YEAR), []
+    writer = streamed.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
+    running.start(plain.spark, writer, str(tmp_path), None).awaitTermination()
+    assert expected and bag(rows) == expected
+
+
 def test_one_patients_file_is_the_same_from_either_store(plain, published):
     file = patient_files(published, "42").orderBy("position").collect()
     assert bag(file) == bag(patient_files(plain, ["42"]))
