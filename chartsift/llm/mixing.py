@@ -140,6 +140,8 @@ def fit_mixture(
         raise ValueError(f"the weights must be non-negative, not all zero, and among {', '.join(model.classes)}")
     if (budget is not None and budget <= 0) or max_rate <= 0:
         raise ValueError("the budget and the highest rate must be positive")
+    if budget is None and max_rate == math.inf:
+        raise ValueError("there is no largest budget without a max_rate")
     work = with_row_key(set_aside(documents, id=key, text=text))
     members = model.with_posteriors(work, _tokens()).selectExpr("row_key", "n_terms AS n_tokens", "posteriors")
     members, domains = stage(members, "memberships"), range(len(shares))

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from chartsift.llm import jobs
+from chartsift.llm.mixing import fit_mixture
 from chartsift.llm.models import HashedClassifier, LinearScore
 from chartsift.llm.pii import SpanModel, find_personal_data
 from chartsift.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -147,14 +148,17 @@ def stage_results(request, spark, sample_dir, odd_rows):
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_treats_odd_rows_as_documented(stage_results, odd_rows, name):
+def test_each_stage_treats_odd_rows_as_documented(spark, sample_dir, stage_results, odd_rows, name):
     kept = stage_results[name].result()
     found = Counter((row["doc_id"], row["text"]) for row in kept)
     with_words = Counter(row for row in odd_rows if (row[1] or "").strip())
     added = ["shard", "slot"] if name == "sharding" else []
     assert list(kept[0]) == ["doc_id", "text", *corpus.CLASHING, *added]
     if name == "mixing":
-        assert found <= with_words
+        documents, model = corpus.table(spark, odd_rows), jobs.domain_model(spark, sample_dir)
+        rated = fit_mixture(documents, model, jobs.DOMAIN_WEIGHTS, budget=None, max_rate=1.0).rates().collect()
+        assert Counter((row.doc_id, row.text) for row in rated) == Counter(odd_rows)
+        assert found and found == Counter((row.doc_id, row.text) for row in rated if row.copies) <= with_words
     else:
         expected = {"quality_rules": with_words, "near_duplicates": Counter(odd_rows[:-3])}
         assert found == expected.get(name, Counter(odd_rows))

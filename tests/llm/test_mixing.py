@@ -109,3 +109,8 @@ def test_a_very_long_text_counts_whole(spark, model):
 def test_unusable_weights_are_refused(model, documents, weights):
     with pytest.raises(ValueError, match="weights"):
         fit_mixture(documents, model, weights)
+
+
+def test_the_largest_budget_needs_a_highest_rate(model, documents):
+    with pytest.raises(ValueError, match="max_rate"):
+        fit_mixture(documents, model, {"web": 1}, budget=None)
