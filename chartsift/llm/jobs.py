@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from chartsift.llm.mixing import fit_mixture, train_domain_model
 from chartsift.llm.models import HashedClassifier
 from chartsift.llm.sharding import assign_shards, shard_of
 from chartsift.llm.substring_dedup import remove_repeated_substrings
+from chartsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, starter_urls, train_url_model
 from chartsift.llm.warc import read_warc, write_warc
 from chartsift.operators.shaping import spread
 from chartsift.runtime import output_folder
@@ -36,6 +37,13 @@ EMBEDDINGS = "embeddings"
 SHARDS = 40
 ANCHOR_EVERY = 50
 DOMAIN_WEIGHTS = {"en": 0.45, "fr": 0.2, "de": 0.2, "es": 0.15}
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +86,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[UrlRule] | DataFrame = URL_RULES,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
+    """Judge every page's address by the rules, and where none fits by a model of ``labelled`` or the starter table."""
+    model = train_url_model(starter_urls(spark) if labelled is None else labelled)
+    judged = judge_urls(Warehouse(spark, data_dir).table(PAGES), model, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 75 percent of five-word shingles."""
     grouped = group_near_duplicates(read_texts(spark, data_dir))

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
 import string
+import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsift.llm.frames import bounded_sample, hand_back, join_by_row, set_aside, stage, with_row_key
-from chartsift.llm.models import HashedClassifier
+from chartsift.llm.frames import bounded_sample, hand_back, join_by_row, numbers, set_aside, stage, with_row_key
 from chartsift.operators.joins import join_lookup
 from chartsift.operators.shaping import compute_once
 
 ALLOW = "allow"
 BLOCK = "block"
 
-_GRAM_LENGTHS = (3, 4, 5)
+_GRAM_LENGTHS = (3, 4, 5, 6)
+_PENALTY = 3e-4
+_THRESHOLD_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -54,28 +60,139 @@ def _with_host_and_path(work: DataFrame) -> DataFrame:
     return compute_once(work, host=_lower_ascii(host), path=path)
 
 
-def _character_grams() -> Column:
-    """Hashes of the character n-grams of host and path. The same letters count differently in each."""
-    grams = [
-        f"transform(regexp_extract_all(lower('^' || {part} || '$'), '(?s)(?=(.{{{n}}}))'), g -> hash('{part}', g))"
-        for part in ("host", "path")
-        for n in _GRAM_LENGTHS
-    ]
-    return F.expr(f"concat({', '.join(grams)})")
+def _with_grams(work: DataFrame) -> DataFrame:
+    """Add ``grams``, the hashes of the character n-grams of host and path.
+
+    Whatever is no letter reads as one space, and so do both ends. So ``ads.`` and ``-ads2/`` share
+    the n-grams that mark a whole word, and ``roads`` lacks them.
+    """
+    spaced = r"regexp_replace(lower(' ' || {} || ' '), r'\P{{L}}+', ' ')".format
+    work = compute_once(work, host_words=F.expr(spaced("host")), path_words=F.expr(spaced("path")))
+    grams = [f"regexp_extract_all({part}_words, '(?=(.{{{n}}}))')" for part in ("host", "path") for n in _GRAM_LENGTHS]
+    return compute_once(work, grams=F.expr(f"transform(concat({', '.join(grams)}), gram -> hash(gram))"))
+
+
+@dataclass(frozen=True)
+class Tradeoff:
+    """What blocking above a ``threshold`` does to labelled addresses."""
+
+    threshold: float
+    caught: int
+    missed: int
+    wrongly_blocked: int
+
+    @property
+    def precision(self) -> float:
+        return 1 - self.wrongly_blocked / max(self.caught + self.wrongly_blocked, 1)
+
+    @property
+    def recall(self) -> float:
+        return 1 - self.missed / max(self.caught + self.missed, 1)
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """Logistic regression on which hashed n-grams an address has, so that a long address does not water down a word.
+
+    ``held_out`` is what the threshold did on the hosts that it was chosen on, if it was chosen.
+    """
+
+    intercept: float
+    weights: Sequence[float] = (0.0,)
+    held_out: Tradeoff | None = None
+
+    @property
+    def threshold(self) -> float:
+        return self.held_out.threshold if self.held_out else 0.5
+
+    def with_probability(self, work: DataFrame) -> DataFrame:
+        """Add the ``probability`` that rows with ``grams`` should be blocked; 0 for those without any."""
+        weights, size = numbers(self.weights), len(self.weights)
+        slots = F.expr(f"array_distinct(transform(grams, gram -> pmod(hash(gram), {size})))")
+        margin = F.aggregate(slots, F.lit(self.intercept), lambda so_far, slot: so_far + weights[slot])
+        return compute_once(work, probability=F.when(F.size("grams") > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0))
+
+
+def _examples(labelled: DataFrame, url: str, label: str) -> DataFrame:
+    return set_aside(labelled, url=url, blocked=label).selectExpr("url", "boolean(blocked) AS blocked").dropna()
+
+
+def _verdicts_in(examples: DataFrame) -> set[bool]:
+    return set(examples.agg(F.collect_set("blocked")).first()[0])
+
+
+def _fit(examples: DataFrame, slots: int) -> UrlModel:
+    """Fit to rows of ``grams`` among which ``blocked`` has both values."""
+    rows = examples.selectExpr("double(blocked) AS label", "grams")
+    present = HashingTF(inputCol="grams", outputCol="features", numFeatures=slots, binary=True).transform(rows)
+    fitted = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=15).fit(present)
+    return UrlModel(fitted.intercept, fitted.coefficients.toArray().round(4).tolist())
+
+
+def _tradeoffs(examples: DataFrame, model: UrlModel) -> list[Tradeoff]:
+    step = F.ceil(F.col("probability") * _THRESHOLD_STEPS)
+    counts = model.with_probability(examples).groupBy(step, "blocked").count().collect()
+
+    def at(bound: int) -> Tradeoff:
+        def total(is_above: bool, is_blocked: bool) -> int:
+            return sum(rows for step, blocked, rows in counts if (step > bound, blocked) == (is_above, is_blocked))
+
+        return Tradeoff(bound / _THRESHOLD_STEPS, total(True, True), total(False, True), total(True, False))
+
+    return [at(bound) for bound in range(1, _THRESHOLD_STEPS)]
+
+
+def measure_thresholds(
+    labelled: DataFrame, model: UrlModel, *, url: str = "url", label: str = "blocked"
+) -> list[Tradeoff]:
+    """What the thresholds 0.05, 0.10 and so on do to a labelled table of any size. Rows with a null are ignored."""
+    return _tradeoffs(_with_grams(_with_host_and_path(_examples(labelled, url, label))), model)
 
 
 def train_url_model(
-    labelled: DataFrame, *, max_examples: int = 100_000, slots: int = 2**15, url: str = "url", label: str = "blocked"
-) -> HashedClassifier:
-    """Fit a logistic regression to at most ``max_examples`` addresses with a boolean label.
+    labelled: DataFrame,
+    *,
+    max_examples: int = 100_000,
+    slots: int = 2**16,
+    held_out_percent: int = 25,
+    miss_cost: float = 1.0,
+    url: str = "url",
+    label: str = "blocked",
+) -> UrlModel:
+    """Fit a logistic regression to at most ``max_examples`` distinct addresses with a boolean label.
+
+    The threshold is chosen on ``held_out_percent`` of the hosts, with a model that saw none of their
+    pages. It is the one with the cheapest errors, where a miss costs ``miss_cost`` wrong blocks, and of
+    equal ones that nearest to 0.5. The weights then come from all examples. If either part lacks one
+    of the verdicts, the threshold is 0.5.
 
     Rows with a null address or label teach nothing. A model that saw no example blocks nothing.
     """
-    examples = set_aside(labelled, url=url, blocked=label).select("url", "blocked").dropna()
-    examples = _with_host_and_path(bounded_sample(examples, max_examples))
-    verdict = F.when(F.col("blocked").cast("boolean"), BLOCK).otherwise(ALLOW)
-    examples = examples.select(verdict.alias("label"), _character_grams().alias("terms"))
-    return HashedClassifier.fit(examples, (ALLOW, BLOCK), slots, penalty=1e-6)
+    examples = _with_grams(_with_host_and_path(bounded_sample(_examples(labelled, url, label), max_examples)))
+    if len(verdicts := _verdicts_in(examples)) < 2:
+        return UrlModel(math.inf if any(verdicts) else -math.inf)
+    model = _fit(examples, slots)
+    is_held_out = F.pmod(F.xxhash64("host"), F.lit(100)) < held_out_percent
+    known, unknown = examples.where(~is_held_out), examples.where(is_held_out)
+    if any(len(_verdicts_in(part)) < 2 for part in (known, unknown)):
+        return model
+
+    def cost(choice: Tradeoff) -> tuple[float, float]:
+        return choice.wrongly_blocked + miss_cost * choice.missed, abs(choice.threshold - 0.5)
+
+    return replace(model, held_out=min(_tradeoffs(unknown, _fit(known, slots)), key=cost))
+
+
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """The hand-labelled ``url``, ``blocked`` and ``category`` rows of ``labelled_urls.toml``. Add your own to them."""
+    listed = tomllib.loads(resources.files(__package__).joinpath("labelled_urls.toml").read_text("utf-8"))
+    groups = [[verdict, category, entries] for verdict in listed for category, entries in listed[verdict].items()]
+    rows = spark.range(0, 1, 1, 1).select(F.explode(F.lit(groups)).alias("group"))
+    return rows.selectExpr("group", r"explode(regexp_extract_all(group[2], r'\S+', 0)) AS entry").selectExpr(
+        "regexp_replace(entry, '^([^/]*)', 'https://$1.example') AS url",
+        "group[0] = 'blocked' AS blocked",
+        "group[1] AS category",
+    )
 
 
 def _rule_by_list(work: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -113,18 +230,19 @@ def _rule_by_table(work: DataFrame, rules: DataFrame) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame,
-    model: HashedClassifier,
+    model: UrlModel,
     rules: Sequence[UrlRule] | DataFrame = (),
-    threshold: float = 0.5,
+    threshold: float | None = None,
     url: str = "url",
     key: str = "page_id",
 ) -> DataFrame:
     """Add each page's ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The longest rule that fits decides, and of two equal ones the blocking one. Without a rule, a
-    page is blocked if its probability is above ``threshold``. A null address, or one without
-    ``://``, has an empty host and path and is left to the model. Each row is judged alone and whole,
-    in time linear in its length; nothing is shuffled, so a hot host costs no more than any other.
+    page is blocked if its probability is above ``threshold``, by default the model's. A null address,
+    or one without ``://``, has an empty host and path. Nothing speaks against it, so its probability
+    is 0 and it is allowed. Each row, repeated or not, is judged alone and whole, in time linear in its
+    length; nothing is shuffled, so a hot host costs no more than any other.
     Other columns pass through unless a result has their name, and an empty table stays empty.
 
     Give a long blocklist as a table of ``verdict``, ``host`` and ``path``. It decides as a list would,
@@ -135,8 +253,8 @@ def judge_urls(
         work = _rule_by_table(_with_host_and_path(with_row_key(set_aside(pages, id=key, url=url))), rules)
     else:
         work = _rule_by_list(_with_host_and_path(set_aside(pages, url=url)), rules)
-    work = model.with_posteriors(work, _character_grams())
-    probability = F.col("posteriors")[model.classes.index(BLOCK)]
-    verdict = F.coalesce(F.col("ruling")[1], F.when(probability > threshold, BLOCK).otherwise(ALLOW))
+    work, probability = model.with_probability(_with_grams(work)), F.col("probability")
+    is_unwanted = probability > (model.threshold if threshold is None else threshold)
+    verdict = F.coalesce(F.col("ruling")[1], F.when(is_unwanted, BLOCK).otherwise(ALLOW))
     results = {"rule": F.col("ruling")[0], "verdict": verdict, "block_probability": probability}
     return hand_back(work, pages, "host", "path", **results)

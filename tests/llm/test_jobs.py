@@ -13,9 +13,8 @@ import pytest
 import corpus_pipeline
 from chartsift.llm import jobs
 from chartsift.llm.mixing import fit_mixture
-from chartsift.llm.models import HashedClassifier, LinearScore
 from chartsift.llm.pii import SpanModel, find_personal_data
-from chartsift.llm.url_filter import ALLOW, BLOCK, judge_urls
+from chartsift.llm.url_filter import BLOCK, UrlModel, judge_urls
 from tests.helpers import assert_matches_sql, bag, read_rows, run_selected
 from tests.llm import corpus, test_quality, test_substring_dedup
 
@@ -24,7 +23,7 @@ JOBS = {
     for job in (
         jobs.shard_manifest, jobs.repeated_substrings, jobs.benchmark_overlap, jobs.near_duplicate_groups,
         jobs.deduplicated_lines, jobs.quality_verdicts, jobs.mixture_rates, jobs.archived_pages, corpus_pipeline.run,
-        jobs.filter_interactions, jobs.page_texts, jobs.training_triplets,
+        jobs.filter_interactions, jobs.page_texts, jobs.training_triplets, jobs.url_verdicts,
     )
 }
 
@@ -51,6 +50,23 @@ def test_the_main_text_of_each_sample_page_is_its_article(sample_results, sample
     assert bag(sample_results[name].result().to_pylist()) == bag(expected)
 
 
+@pytest.mark.parametrize("name", ["url_verdicts"])
+def test_each_address_follows_its_longest_rule_or_else_the_model(sample_results, sample_dir, name):
+    judged, by_model = {row["page_id"]: row for row in sample_results[name].result().to_pylist()}, []
+    for page in read_rows(sample_dir, jobs.PAGES):
+        row, (host, path) = judged.pop(page["page_id"]), re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        host = host.lower()
+        fitting = [rule for rule in jobs.URL_RULES if re.match(rf"([^/]*\.)?{re.escape(rule.name)}", host + path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule and rule.name)
+        if rule:
+            assert row["verdict"] == rule.verdict
+        else:
+            by_model.append((row["block_probability"], row["verdict"] == BLOCK))
+    blocked = [is_blocked for _, is_blocked in sorted(by_model)]
+    assert not judged and blocked == sorted(blocked) and 0 < sum(blocked) < len(blocked) / 2
+
+
 @pytest.mark.parametrize("name", ["shard_manifest"])
 def test_the_manifest_measures_every_text_and_grows_only_into_the_new_shard(sample_results, sample_dir, name):
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in read_rows(sample_dir, jobs.DOCUMENTS)}
@@ -131,7 +147,7 @@ def test_empty_tables_give_empty_results(empty_results, name):
 def test_the_row_by_row_filters_take_empty_tables(spark):
     nothing = corpus.table(spark, [], ("doc_id", "text", "url"))
     assert find_personal_data(nothing, SpanModel("0D", {})).collect() == []
-    assert judge_urls(nothing, HashedClassifier((ALLOW, BLOCK), {ALLOW: LinearScore()}, 8)).collect() == []
+    assert judge_urls(nothing, UrlModel(0.0)).collect() == []
 
 
 @pytest.fixture(scope="module")

@@ -1,8 +1,11 @@
+import math
 import random
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
-from chartsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from chartsift.llm import url_filter
+from chartsift.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model
 from tests.helpers import bag, plan_of
 from tests.llm import corpus
 
@@ -55,9 +58,8 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
     judged = corpus.collected(judge_urls(pages, model, RULES))
     assert len(judged) == len(expected) + 6
     for row in judged:
-        by_model = BLOCK if row["block_probability"] > 0.5 else ALLOW
         found = (row["host"], row["path"], row["rule"], row["verdict"])
-        assert found == expected.get(row["url"], ("", "", None, by_model))
+        assert found == expected.get(row["url"], ("", "", None, ALLOW))
 
 
 def test_a_table_of_rules_decides_like_a_list(spark, model, either_join):
@@ -89,4 +91,38 @@ def test_an_empty_table_of_rules_leaves_all_to_the_model_and_unknown_verdicts_ar
 @pytest.mark.parametrize(("seen", "verdict"), [("false", ALLOW), ("NOT blocked", ALLOW), ("blocked", BLOCK)])
 def test_a_model_that_saw_one_verdict_or_none_still_decides(spark, seen, verdict):
     examples = labelled(spark, 3, 8)
-    assert {row.verdict for row in judge_urls(examples, train_url_model(examples.where(seen))).collect()} == {verdict}
+    judged = judge_urls(examples, train_url_model(examples.where(seen))).collect()
+    assert {(row.url is None, row.verdict) for row in judged} == {(False, verdict), (True, ALLOW)}
+
+
+def test_the_sql_scorer_uses_the_slots_that_the_regression_was_fitted_on(spark):
+    draw = random.Random(5)
+    model = UrlModel(-0.5, [draw.gauss(0, 1) for _ in range(64)])
+    rows = spark.createDataFrame([(draw.choices(range(-30, 30), k=size),) for size in range(1, 40)], "grams array<int>")
+    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=64, binary=True).transform(rows)
+    for row in model.with_probability(hashed).collect():
+        assert row.probability == pytest.approx(1 / (1 + math.exp(0.5 - row.features.dot(model.weights))))
+
+
+def test_the_starter_table_teaches_sites_that_it_does_not_list(spark):
+    # These sites are made up for the test.
+    unwanted = """gambling sexcams buy-cialis riverboat-casino pokernight-cash spin-roulette betting-odds-daily
+        goldenjackpot hdporno xxxfilms private-escorts hentai-manga erotic-massage viagra-sin-receta discountpills
+        legal-steroids ads-tagger popunder-cpm spam-relay backlinks-bulk paydaylender replica-shoes warezload
+        keygen-archive torrent-index""".split()
+    harmless = """downloads roads alphabets bugtracker pharmacology essex-gardens feather-pillows specialist-care
+        better-sleep arrowheads tibet-maps village-bakery chess-openings river-cruises zoo-berlin kunstmuseum
+        boulangerie-dupont escuela-de-musica organic-farming violin-lessons tide-tables wool-shop ocean-research
+        student-union local-history""".split()
+    starter = url_filter.starter_urls(spark)
+    rows = [(f"https://{name}.example/", name in unwanted) for name in unwanted + harmless]
+    assert not {url.split("/")[2] for url, _ in rows} & {row.url.split("/")[2] for row in starter.collect()}
+
+    model, unseen = train_url_model(starter), spark.createDataFrame(rows, "url string, blocked boolean")
+    scores = [(row.block_probability, row.blocked) for row in judge_urls(unseen, model).collect()]
+    tradeoffs = {each.threshold: each for each in url_filter.measure_thresholds(unseen, model)}
+    for threshold, each in tradeoffs.items():
+        above = [blocked for score, blocked in scores if score > threshold]
+        assert each == url_filter.Tradeoff(threshold, sum(above), len(unwanted) - sum(above), above.count(False))
+    assert min(tradeoffs[model.threshold].precision, tradeoffs[model.threshold].recall) >= 0.9
+    assert min(model.held_out.precision, model.held_out.recall) >= 0.8
