@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
 from collections import defaultdict
@@ -37,6 +38,12 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) fo
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Python refuses to read very long numbers. Eight digits already lie beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
+# The legacy encodings that pages still declare.
+_DECLARED_CHARSET = re.compile(
+    rb"""<meta[^<>]*?charset\s*=\s*["']?\s*
+        (latin1|iso-8859-(?:1[013-6]|[1-9])|windows-125[0-8]|koi8-[ru]|shift_jis|euc-(?:jp|kr)|gb(?:k|2312)|big5)\b""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -63,6 +70,21 @@ class Node:
             node = node.parent
 
 
+def decode_page(content: bytes) -> str:
+    """A page's bytes as UTF-16 if they are marked so, as UTF-8 if they are that, or else as the page declares.
+
+    Like browsers, this takes Latin-1 for Windows-1252. Bytes that still make no sense become U+FFFD.
+    """
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return content.decode("utf-16", "replace")
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        declared = _DECLARED_CHARSET.search(content)
+        charset = declared[1].decode().lower() if declared else "utf-8"
+        return content.decode("windows-1252" if charset in ("latin1", "iso-8859-1") else charset, "replace")
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """The text before each tag, whether that is an end tag, its name and its attributes. Scripts are no tag."""
     at = 0

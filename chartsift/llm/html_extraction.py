@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chartsift.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse_page
+from chartsift.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, decode_page, parse_page
 from chartsift.llm.frames import bound_arrow_batches, hand_back, set_aside
 from chartsift.llm.page_furniture import Layout, read_layout
 from chartsift.operators.shaping import compute_once
@@ -146,7 +146,8 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, html: str
     references are decoded, and each run of Unicode white space is one space. With ``trust_markup``,
     what tags, roles and class names declare to be furniture counts like links and is left out,
     and the core must lie in the main landmark if there is one. Without, densities alone decide.
-    Of nodes with equal sums, the first is the core.
+    Of nodes with equal sums, the first is the core. The ``html`` may also be bytes as they were
+    crawled; ``dom.decode_page`` says how those are read.
 
     A null or empty page, or one without an article, gives the empty text. Broken markup never fails.
     Pages of any length and depth are read whole, each row alone, and nothing is shuffled.
@@ -154,7 +155,7 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, html: str
     """
 
     def extract(batch: pa.Array) -> pa.Array:
-        decoded = ((page.as_py() or b"").decode(errors="replace") for page in batch)
+        decoded = (decode_page(page.as_py() or b"") for page in batch)
         return pa.array([extract_page(page, trust_markup) for page in decoded], _FOUND)
 
     bound_arrow_batches(pages.sparkSession)

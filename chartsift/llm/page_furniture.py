@@ -6,11 +6,11 @@ Notices and reader comments are prose, so their density cannot tell them from an
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
-from chartsift.llm.dom import HEADINGS, Node
+from chartsift.llm.dom import CONTAINERS, HEADINGS, Node
 
 # Elements, ARIA roles, and usual words in classes and ids.
 _TAGS = frozenset(
@@ -50,15 +50,39 @@ def _is_declared(node: Node, around: frozenset[str]) -> bool:
         return True
     # A heading's id is made from its own words.
     names = "" if node.tag in HEADINGS else _STATE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    if node.tag in CONTAINERS:
+        names += f" {attributes.get('itemprop', '')}"
+        # A longer label may merely describe a part of the article.
+        if attributes.get("aria-label", "").lower() in _WORDS:
+            return True
     words = {word.lower() for word in _WORD.findall(names)}
     is_page_header = "header" in (node.tag, *words) and not around and words.isdisjoint(("article", "entry", "post"))
     return is_page_header or not words.isdisjoint(_WORDS)
 
 
+def _title(node: Node | None) -> str:
+    return "".join(run.text for run in node.children) if node and node.tag in HEADINGS else ""
+
+
 def _opens_comments(node: Node) -> bool:
     first = next((child for child in node.children if child.tag or child.text.strip()), None)
-    title = "".join(run.text for run in first.children) if first and first.tag in HEADINGS else ""
-    return _COMMENTS_HEADING.fullmatch(title) is not None
+    return _COMMENTS_HEADING.fullmatch(_title(first)) is not None
+
+
+def _loose_comments(nodes: list[Node]) -> Iterator[Node]:
+    """Comments without an element of their own: their heading, and what follows it up to one of equal rank.
+
+    A headline is none, and neither is a bare "Responses", which articles also use for a part of their own.
+    """
+    for parent in {node.parent for node in nodes if node.tag in HEADINGS}:
+        opened_by = None
+        for node in parent.children:
+            if node.tag in HEADINGS and node.tag <= (opened_by or node.tag):
+                title = _title(node).strip().lower()
+                opens = node.tag != "h1" and title != "responses" and _COMMENTS_HEADING.fullmatch(title)
+                opened_by = node.tag if opens else None
+            if opened_by:
+                yield node
 
 
 def read_layout(nodes: list[Node]) -> Layout:
@@ -76,7 +100,8 @@ def read_layout(nodes: list[Node]) -> Layout:
     headlines, paragraphs = (totals([node.tag == tag for node in nodes]) for tag in ("h1", "p"))
 
     def is_landmark(node: Node) -> bool:
-        return "main" in (node.tag, node.attributes.get("role")) or node.tag == "article" and headlines(node) > 0
+        is_named = "main" in (node.tag, node.attributes.get("role")) or node.attributes.get("itemprop") == "articleBody"
+        return is_named or node.tag == "article" and headlines(node) > 0
 
     landmarks = totals(map(is_landmark, nodes))
 
@@ -84,13 +109,13 @@ def read_layout(nodes: list[Node]) -> Layout:
         holds_most = 2 * chars(node) > chars(nodes[0]) and paragraphs(node) > 1
         return landmarks(node) > 0 or holds_most and (node.tag == "form" or headlines(node) > 0)
 
-    furniture, around = [False], [frozenset()]
+    furniture, around, comments = [False], [frozenset()], set(_loose_comments(nodes))
     for node in nodes[1:]:
         above = around[node.parent.place]
         around.append(above | {node.tag} if node.tag in ("article", "code", "main", "pre") else above)
         # Highlighted source code has classes such as "comment".
         can_be_marked = bool(node.tag) and around[-1].isdisjoint(("code", "pre"))
-        is_marked = can_be_marked and (_is_declared(node, above) or _opens_comments(node)) and not is_frame(node)
-        furniture.append(furniture[node.parent.place] or is_marked)
+        is_marked = node in comments or can_be_marked and (_is_declared(node, above) or _opens_comments(node))
+        furniture.append(furniture[node.parent.place] or is_marked and not is_frame(node))
     declared = [node for node in nodes if is_landmark(node) and chars(node)]
     return Layout(furniture, [node for node in declared if node.tag == "article"] or declared or nodes[:1])

@@ -25,6 +25,9 @@ DECLARED_LAYOUTS = {
         <div style="display: none">{prose}</div><button>{line}</button></div><div id=footer>{line}</div></form>""",
     "titled comments": "<div><div class=c1>{article}</div><div class=c2><h3>12 Comments</h3>{comments}</div></div>",
     "nameless comments": "<article>{article}<div><a href=/buy>{line}</a></div></article><div>{comments}</div>",
+    "loose comments": "<div>{menu}</div><div>{article}<h2>3 Comments</h2><h4>{line}</h4>{prose}{line}{comments}</div>",
+    "microdata": """<div><div itemprop=articleBody>{article}<div aria-label=Advertisement>{prose}</div>
+        <div itemprop=comment>{prose}</div></div></div><div class=x>{menu}</div>""",
     "unclosed menu": "<nav>{menu}<article>{article}</article>",
 }
 PLAIN_LAYOUTS = {
@@ -126,8 +129,10 @@ def test_an_article_in_several_parts_is_joined_up(layout):
         ("<p>a&#" + "1" * 5000 + ";b &#" + "0" * 5000 + "65;", "a\ufffdb A"),
         ("<header><h1>Site</h1></header><form><p>Please log in</p></form><footer>All rights</footer>", ""),
         ("<ul><li><a href=/a>one</a><li><a href=/b>two</a></ul>", ""),
+        ("<main><h1>T</h1><p>one</p><h2>Responses</h2><p>two</p></main>", "T\none\nResponses\ntwo"),
+        ("<main><p>one</p><h3>Comments</h3><p>nice</p><h2>Sources</h2><p>two</p></main>", "one\nSources\ntwo"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_small_and_broken_pages(page, text):
     assert extract_page(page)[0] == text
@@ -158,6 +163,18 @@ def test_odd_rows_long_pages_and_clashing_columns(spark):
     assert extract_main_text(corpus.table(spark, [], ("page_id", "html"))).collect() == []
 
 
+def test_crawled_bytes_are_read_in_the_encoding_that_they_declare(spark):
+    pages = {
+        '<meta http-equiv=Content-Type content="text/html; charset=ISO-8859-1"><p>l’œuf'.encode("cp1252"): "l’œuf",
+        "<meta charset='shift_jis'><p>日本語".encode("shift_jis"): "日本語",
+        "<meta charset=latin1><p>déjà UTF-8".encode(): "déjà UTF-8",
+        "<p>größer".encode("utf-16"): "größer",
+        b"<meta charset=hex><p>a\xffb": "a\ufffdb",
+    }
+    found = extract_main_text(spark.createDataFrame(zip(pages), "html binary")).collect()
+    assert {bytes(row.html): row.main_text for row in found} == pages
+
+
 def test_each_page_is_parsed_once_and_none_is_shuffled(spark, sample_dir):
     plan = plan_of(extract_main_text(spark.read.parquet(f"{sample_dir}/pages.parquet")).where("n_blocks > 1"))
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
