@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, permutations
 from math import comb, factorial
 
 from pyspark.sql import Column, DataFrame
@@ -133,6 +133,40 @@ class FilterAudit:
             (F.col("share") / factorial(len(self.filters))).alias("shapley_value"),
         )
 
+    def overlaps(self) -> DataFrame:
+        """Per ``part``, ``filter`` and later ``other_filter``, the documents that fail ``both``, and their ``lift``.
+
+        That is how many times more they are than for independent filters; null if either fails none.
+        """
+        listed = [{"one": one, "other": other} for one, other in combinations(range(len(self.filters)), 2)]
+        pairs = self._parts.select("*", F.inline(_literal(listed, "array<struct<one:int,other:int>>")))
+        first, second = (F.expr(f"removals[shiftleft(1, {player})]") for player in ("one", "other"))
+        both = first + second - F.expr("removals[shiftleft(1, one) | shiftleft(1, other)]")
+        lift = F.try_divide(both.cast("double") * F.col("documents"), first.cast("double") * second)
+        names = [F.get(F.lit(list(self.filters)), player) for player in ("one", "other")]
+        return pairs.select("part", *names, both, lift).toDF("part", "filter", "other_filter", "both", "lift")
+
+    def cheapest_orders(self, costs: Mapping[str, int], separator: str = ">") -> DataFrame:
+        """Per ``part``, the ``filter_order`` with the lowest ``cost``, and the ``worst_cost`` of any order.
+
+        Each filter has a whole-numbered cost for every document that reaches it, such as microseconds.
+        All orders keep the same documents. Of equally cheap ones, the first by name is given.
+        """
+        if set(costs) != set(self.filters):
+            raise ValueError(f"give a cost for each of {', '.join(self.filters)}, and no other")
+
+        def described(order: Sequence[str]) -> dict:
+            masks = [sum(1 << self.filters.index(name) for name in order[:done]) for done in range(len(order))]
+            return {"name": separator.join(order), "masks": masks, "costs": [int(costs[name]) for name in order]}
+
+        listed = list(map(described, permutations(self.filters)))
+        orders = F.inline(_literal(listed, "array<struct<name:string,masks:array<int>,costs:array<long>>>"))
+        each = "zip_with(masks, costs, (before, cost) -> cost * (documents - removals[before]))"
+        priced = fan_out(self._parts, "part").select("*", orders)
+        priced = priced.selectExpr("part", "name", f"aggregate({each}, 0L, (a, b) -> a + b) AS cost")
+        chosen = "min_by(name, (cost, name)) AS filter_order", "min(cost) AS cost", "max(cost) AS worst_cost"
+        return priced.groupBy("part").agg(*map(F.expr, chosen))
+
     def steps(self, orders: Iterable[Sequence[str]] | None = None, separator: str = ">") -> DataFrame:
         """Per ``part``, ``filter_order`` and ``step`` from 1, what that step does, by default for every order.
 
