@@ -5,6 +5,8 @@ Spark's CSV reader needs one header and one charset for all files and cannot num
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,6 +77,11 @@ def body(file_records: Column | str) -> Column:
     return F.slice(file_records, 2, F.array_size(file_records))
 
 
+def place_of(names: Column | str, choices: Sequence[str]) -> Column:
+    """The position, from 1, of the first of some ``choices`` that a header has; null if it has none."""
+    return F.coalesce(*[F.nullif(F.array_position(names, name), F.lit(0)) for name in choices]).cast("int")
+
+
 def cell_named(row: Column | str, names: Column | str, name: Column) -> Column:
     """The value under the first column called ``name``; null if there is none or the row is short."""
     return cell_value(F.get(row, F.array_position(names, name).cast("int") - 1))

@@ -14,12 +14,18 @@ from chartsift.operators.stays import STAY_COLUMNS, as_stays
 from chartsift.runtime import output_folder
 from chartsift.schemas import STAY
 from chartsift.sources.files import decode_files, read_export, store, write_delimited
+from chartsift.sources.intake import TableLayout, load_tree
+from chartsift.sources.trees import FileTree
 from chartsift.sources.warehouse import FILES, Warehouse
 
 STAY_EXTRACT = (
     "store_id bigint, patient_ipp string, code_visite string, entreele date, sortie date, "
     "diagcodes string, actes string"
 )
+STAY_LIST = (
+    "patient_ipp string NOT NULL, code_visite string NOT NULL, entreele date NOT NULL, sortie date, "
+    "diagcodes string, remarque string"
+)
 
 
 def packed_stays(documents: DataFrame) -> DataFrame:
@@ -64,3 +70,14 @@ def read_stay_csv_files(
     stays = store(parse_stay_lists(decode_files(files), separator), f"{folder}/stays")
     store(stays.where(~F.col("valid")), f"{folder}/quarantine")
     return stays
+
+
+def vet_stay_lists(
+    spark: SparkSession, data_dir: str, tree: str = "actual/", separator: str = ",", output_dir: str | None = None
+) -> DataFrame:
+    """A receipt for each delivered stay list: its status, its loaded and rejected rows, and how its columns drift.
+
+    The rows and their faults are stored beside it. ``load_delimited`` does the same for a real folder and any schema.
+    """
+    lists = FileTree.stored(Warehouse(spark, data_dir).table(FILES), tree).where(is_table())
+    return load_tree(lists, TableLayout.of(STAY_LIST), output_folder(spark, "intake", output_dir), separator).files

@@ -65,39 +65,46 @@ def _record_spans(summaries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DelimitedFiles:
-    """The records of a real folder's files. Empty lines are skipped, and lines may end in LF, CRLF or CR.
+    """The records of some files. Empty lines are skipped, and lines may end in LF, CRLF or CR.
 
-    With ``as_text``, files are read like other compared texts: line ends within cells become LF too,
-    and a byte order mark stays.
+    Each of the ``pieces`` has a ``path``, a ``text`` that starts with the header, and as its ``label``
+    the number of data rows before it. The ``openings`` are the first piece of each file.
     """
 
-    ranges: TextRanges
-    spans: DataFrame
+    pieces: DataFrame
+    openings: DataFrame
     separator: str
-    as_text: bool
+
+    @classmethod
+    def whole(cls, texts: DataFrame, separator: str = ",") -> DelimitedFiles:
+        """Files that are one value each: a ``path`` and a ``text`` that is not null."""
+        pieces = texts.selectExpr("path", "0L AS label", "text")
+        return cls(pieces, pieces, separator)
 
     @classmethod
     def split(cls, ranges: TextRanges, separator: str = ",", as_text: bool = False) -> DelimitedFiles:
-        """Find where the pieces start. That reads the files that are longer than one range, and no others."""
+        """Find where the pieces of real files start. That reads those longer than one range, and no others.
+
+        With ``as_text``, files are read like other compared texts: line ends within cells become LF too,
+        and a byte order mark stays.
+        """
+        refusal = F.raise_error(F.concat("path", F.lit(f" is not valid {ranges.tree.encoding}")))
         files = ranges.files()
         whole = files.where("is_short").selectExpr("path", "0L", "0L", "size", "0L", "0L")
         lines = ranges.lines(files.where("NOT is_short"))
-        lines = lines.withColumn("content", F.when(F.col("readable"), F.col("content")).otherwise(cls._refuse(ranges)))
-        return cls(ranges, checkpoint(_record_spans(_summaries(lines, separator)).union(whole)), separator, as_text)
+        lines = lines.withColumn("content", F.when(F.col("readable"), F.col("content")).otherwise(refusal))
+        spans = checkpoint(_record_spans(_summaries(lines, separator)).union(whole))
+        tidied = F.regexp_replace("text", *((r"\r\n?", "\n") if as_text else (r"\A\uFEFF", "")))
 
-    @staticmethod
-    def _refuse(ranges: TextRanges) -> Column:
-        return F.raise_error(F.concat("path", F.lit(f" is not valid {ranges.tree.encoding}")))
+        def read(chosen: DataFrame) -> DataFrame:
+            return ranges.pieces(chosen).withColumn("text", F.coalesce(tidied, refusal))
 
-    def _texts(self, spans: DataFrame) -> DataFrame:
-        tidied = F.regexp_replace("text", *((r"\r\n?", "\n") if self.as_text else (r"\A\uFEFF", "")))
-        return self.ranges.pieces(spans).withColumn("text", F.coalesce(tidied, self._refuse(self.ranges)))
+        return cls(read(spans), read(spans.where("start = 0")), separator)
 
     def headers(self) -> DataFrame:
         """The column ``names`` of each ``path``; none for a file without records."""
         first = delimited.first_record("text", self.separator)
-        openings = self._texts(self.spans.where("start = 0"))
-        return openings.select("path", delimited.header(first, self.separator).alias("names"))
+        return self.openings.select("path", delimited.header(first, self.separator).alias("names"))
 
     def layouts(self) -> DataFrame:
         """Each distinct list of column ``names``, with the number of ``files`` that have it and the first ``path``."""
@@ -108,7 +115,7 @@ class DelimitedFiles:
 
         ``per_file`` adds expressions on the file's ``names``, which are evaluated once per piece.
         """
-        split = compute_once(self._texts(self.spans), records=delimited.records("text", self.separator))
+        split = compute_once(self.pieces, records=delimited.records("text", self.separator))
         named = compute_once(split, names=delimited.header("records", self.separator))
         named = compute_once(named, body=delimited.body("records"), **per_file)
         rows = named.selectExpr("path", "label", *per_file, "posexplode(body) AS (place, record)")
@@ -121,11 +128,8 @@ class DelimitedFiles:
         An empty cell is null unless it is quoted. A row that has not as many cells as its header, or
         that leaves a quote open, fails the job. ``numbered`` puts ``path`` and ``row_number`` first.
         """
-
-        def place(choices: Sequence[str]) -> Column:
-            return F.coalesce(*[F.nullif(F.array_position("names", name), F.lit(0)) for name in choices]).cast("int")
-
-        rows = self.rows(places=F.array(*map(place, wanted.values())), width=F.size("names"))
+        places = F.array(*[delimited.place_of("names", choices) for choices in wanted.values()])
+        rows = self.rows(places=places, width=F.size("names"))
         is_whole = (F.size("cells") == F.col("width")) & ~delimited.is_open(F.element_at("cells", -1))
         fault = F.raise_error(F.format_string("row %d of %s does not fit its header", "row_number", "path"))
         rows = compute_once(rows, checked=F.when(is_whole, F.col("cells")).otherwise(fault))

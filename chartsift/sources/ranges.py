@@ -80,6 +80,10 @@ def _lines(file: BinaryIO, entry: dict, encoding: str, range_bytes: int) -> Iter
         yield entry["part"], at, b"", False
 
 
+def _readable(file: BinaryIO, entry: dict, encoding: str, range_bytes: int) -> Iterator[tuple]:
+    yield (all(readable for *_, readable in _lines(file, entry, encoding, range_bytes)),)
+
+
 def _pieces(file: BinaryIO, entry: dict, encoding: str) -> Iterator[tuple]:
     stream = _opened(file, entry["codec"], encoding)
     opening = stream.read(at := entry["opening"])
@@ -109,18 +113,25 @@ class TextRanges:
         traits = f"{seekable} AS seekable", f"{seekable} AND size <= {self.range_bytes} AS is_short"
         return self._with_codec(self.tree.entries).selectExpr("path", "size", *traits)
 
+    def _ranges(self, files: DataFrame) -> DataFrame:
+        step = f"IF(seekable, {self.range_bytes}L, {_ENDLESS})"
+        parts = f"explode(sequence(0L, IF(seekable, greatest(size - 1, 0), 0), {self.range_bytes}L)) AS part"
+        return self._with_codec(files.selectExpr("*", parts).selectExpr("path", "part", f"part + {step} AS stop"))
+
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """Each of some ``files``, cut at line ends into values of ``content`` that begin at byte ``start``.
 
         ``readable`` says whether one is valid in the tree's encoding, and those that must be read in
         one go share a ``part``. An empty file has one empty value.
         """
-        step = f"IF(seekable, {self.range_bytes}L, {_ENDLESS})"
-        parts = f"explode(sequence(0L, IF(seekable, greatest(size - 1, 0), 0), {self.range_bytes}L)) AS part"
-        ranges = (self.files() if files is None else files).selectExpr("*", parts)
-        ranges = self._with_codec(ranges.selectExpr("path", "part", f"part + {step} AS stop"))
         read = partial(_lines, encoding=self.tree.encoding, range_bytes=self.range_bytes)
-        return self.tree.scan_parts(ranges, read, _LINES)
+        return self.tree.scan_parts(self._ranges(self.files() if files is None else files), read, _LINES)
+
+    def readability(self) -> DataFrame:
+        """Whether each ``path`` is ``readable`` in the tree's encoding. A range yields that flag and no bytes."""
+        read = partial(_readable, encoding=self.tree.encoding, range_bytes=self.range_bytes)
+        ranges = self.tree.scan_parts(self._ranges(self.files()), read, pa.schema({"readable": pa.bool_()}))
+        return ranges.groupBy("path").agg(F.bool_and("readable").alias("readable"))
 
     def pieces(self, spans: DataFrame) -> DataFrame:
         """The ``text`` of each span from ``start`` to ``stop``, with its ``label``; null if it cannot be decoded.
