@@ -1,20 +1,24 @@
-"""Differences between expected and delivered delimited files of any size, by row number and column name."""
+"""Differences between expected and delivered delimited files of any size, by row number or by key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsift.functions import delimited
 from chartsift.operators.checksums import rows_that_may_differ
-from chartsift.operators.joins import join_lookup
+from chartsift.operators.joins import fits_broadcast, join_lookup, maybe_listed
+from chartsift.operators.sheet_diff import stack
 from chartsift.runtime import checkpoint
 from chartsift.sources.delimited_files import DelimitedFiles
 
 
-def _values(files: DelimitedFiles) -> DataFrame:
+def _values(files: DelimitedFiles, chosen: Column | str = "names") -> DataFrame:
     """Each row's ``values``, in the order of its file's distinct sorted ``columns``. An empty cell is null."""
-    columns = F.sort_array(F.array_distinct("names"))
+    columns = F.sort_array(F.array_distinct(chosen))
     rows = files.rows(columns=columns, places=F.transform(columns, lambda name: F.array_position("names", name)))
     values = F.transform("places", lambda place: delimited.cell_value(F.get("cells", place.cast("int") - 1)))
     return rows.select("path", "row_number", "columns", values.alias("values"))
@@ -52,3 +56,64 @@ def cell_differences(expected: DelimitedFiles, actual: DelimitedFiles) -> DataFr
         .where("array_contains(shared, column_name)")
         .selectExpr(*keys, "column_name", "pair[0] AS expected_value", "pair[1] AS actual_value")
     )
+
+
+def _surplus(expected: DelimitedFiles, actual: DelimitedFiles, shared: DataFrame) -> DataFrame:
+    """The rows that one file holds more often: by how many ``copies``, whether it ``is_expected``, and where first.
+
+    Rows are counted by a hash, so only those that do not cancel out leave their task whole.
+    """
+    small = fits_broadcast(shared)
+
+    def signed(files: DelimitedFiles, sign: int) -> DataFrame:
+        pieces = join_lookup(files.pieces, shared, "path", "left", spread_by="label", small=small)
+        rows = _values(replace(files, pieces=pieces), F.coalesce("shared", "names"))
+        row_hash = "xxhash64(path, transform(values, value -> coalesce(value, ''))) AS row_hash"
+        return rows.selectExpr("*", f"{sign} AS sign", row_hash)
+
+    rows = signed(expected, 1).union(signed(actual, -1))
+    suspects = rows.groupBy("row_hash").agg(F.sum("sign").alias("balance")).where("balance != 0")
+    counted = maybe_listed(rows, suspects, "row_hash").groupBy("path", "columns", "values").agg(
+        F.expr("abs(sum(sign)) AS copies"),
+        F.expr("sum(sign) > 0 AS is_expected"),
+        F.expr("IF(sum(sign) > 0, min(row_number) FILTER (WHERE sign > 0), NULL) AS expected_row"),
+        F.expr("IF(sum(sign) < 0, min(row_number) FILTER (WHERE sign < 0), NULL) AS actual_row"),
+    )
+    return checkpoint(counted.where("copies > 0"))
+
+
+def row_differences(expected: DelimitedFiles, actual: DelimitedFiles, keys: Sequence[str]) -> DataFrame:
+    """How files of the same paths differ when rows may come in any order, so that a lost row shifts no other.
+
+    Rows that are equal in the shared columns cancel out one against one. If a ``key``, the values of
+    the columns in ``keys``, is then left with one row on each side, each differing cell gives a row of
+    ``kind`` ``cell``. All else that is left is a ``missing_row`` or an ``extra_row``, listed once with
+    its number of ``copies`` and its first row number; nothing is guessed for a key with several. A
+    column of one side is an ``expected_column`` or an ``actual_column``. In a key it is null, as is an
+    empty cell, and nulls equal each other. No key's rows are gathered, however many they are.
+    """
+    one_sided = "array_except(expected, actual) AS expected_column", "array_except(actual, expected) AS actual_column"
+    drift = _headers(expected, actual).selectExpr("path", "array_intersect(expected, actual) AS shared", *one_sided)
+    drift = checkpoint(drift.where("size(expected_column) + size(actual_column) > 0"))
+    columns = drift.unpivot("path", ["expected_column", "actual_column"], "kind", "names")
+
+    key = F.array(*[F.get("values", delimited.place_of("columns", [name]) - 1) for name in keys])
+    surplus = _surplus(expected, actual, drift.select("path", "shared")).withColumn("key", key.cast("array<string>"))
+    changed = surplus.groupBy("path", "columns", "key").agg(
+        F.expr("sum(copies) = 2 AND count_if(is_expected) = 1 AND count(*) = 2 AS is_pair"),
+        F.expr("max(values) FILTER (WHERE is_expected) AS expected_value"),
+        F.expr("max(values) FILTER (WHERE NOT is_expected) AS actual_value"),
+        *[F.max(name).alias(name) for name in ("expected_row", "actual_row")],
+    )
+    changed = changed.where("is_pair").withColumnRenamed("columns", "column_name")
+    paired = changed.selectExpr("path", "explode(array(expected_value, actual_value)) AS values")
+
+    place = "key", "expected_row", "actual_row"
+    unpaired = surplus.join(paired, ["path", "values"], "left_anti")
+    each_cell = "inline(arrays_zip(column_name, expected_value, actual_value))"
+    cells = changed.selectExpr("path", "'cell' AS kind", *place, "1L AS copies", each_cell)
+    return stack(
+        unpaired.selectExpr("path", "IF(is_expected, 'missing_row', 'extra_row') AS kind", *place, "copies"),
+        cells.where("NOT expected_value <=> actual_value"),
+        columns.selectExpr("path", "kind", "explode(names) AS column_name"),
+    )

@@ -62,6 +62,13 @@ class Delivery:
     def _split_tables(self, separator: str, range_bytes: int) -> list[DelimitedFiles]:
         return [DelimitedFiles.split(TextRanges(tree, range_bytes), separator, as_text=True) for tree in self]
 
+    def _changed_tables(self, separator: str, range_bytes: int) -> list[DelimitedFiles]:
+        tables = self.where(is_table())
+        if not self.expected.root:
+            return [DelimitedFiles.whole(tree.texts(), separator) for tree in tables.sift()[1]]
+        _, undecided = tables.sift(TextRanges(tree, range_bytes).digests() for tree in tables)
+        return undecided._split_tables(separator, range_bytes)
+
     def statuses(self, text_threshold: float = 0, separator: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
         """The ``status`` of each expected ``path``.
 
@@ -99,11 +106,13 @@ class Delivery:
 
     def cell_differences(self, separator: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
         """The differing cells of the delimited files that both trees have and that can be read."""
-        tables = self.where(is_table())
         if not self.expected.root:
-            return file_diff.changed_cells(tables.sift()[1].text_pairs(), separator)
-        _, undecided = tables.sift(TextRanges(tree, range_bytes).digests() for tree in tables)
-        return delimited_diff.cell_differences(*undecided._split_tables(separator, range_bytes))
+            return file_diff.changed_cells(self.where(is_table()).sift()[1].text_pairs(), separator)
+        return delimited_diff.cell_differences(*self._changed_tables(separator, range_bytes))
+
+    def row_differences(self, keys: Sequence[str], separator: str = ",", range_bytes: int = RANGE_BYTES) -> DataFrame:
+        """``delimited_diff.row_differences`` for the delimited files that both trees have and that can be read."""
+        return delimited_diff.row_differences(*self._changed_tables(separator, range_bytes), keys)
 
     def workbook_differences(self) -> DataFrame:
         """``sheet_differences`` for all workbooks, and a row for each ``missing_file`` and ``unreadable`` one."""
@@ -175,6 +184,22 @@ def list_changed_cells(
     return delivery.cell_differences(separator, range_bytes)
 
 
+def list_changed_rows(
+    spark: SparkSession,
+    expected_dir: str,
+    actual_dir: str,
+    keys: Sequence[str],
+    *,
+    encoding: str | None = None,
+    separator: str = ",",
+    ignore: Sequence[str] = (),
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """``list_changed_cells`` with rows paired by the columns in ``keys`` instead of by their position."""
+    delivery = Delivery(*[FileTree.in_folder(spark, folder, encoding, ignore) for folder in (expected_dir, actual_dir)])
+    return delivery.row_differences(keys, separator, range_bytes)
+
+
 def _stored_workbooks(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(WORKBOOKS).withColumn("charset", F.lit(None).cast("string"))
 
@@ -245,6 +270,14 @@ def compare_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return Delivery.stored(Warehouse(spark, data_dir).table(FILES)).cell_differences()
 
 
+def compare_csv_rows(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("code_visite",)) -> DataFrame:
+    """The stays that each delivered list lost, gained or changed, whatever the order of its rows.
+
+    ``list_changed_rows`` does the same for two real folder trees, with files of any size.
+    """
+    return Delivery.stored(Warehouse(spark, data_dir).table(FILES)).row_differences(keys)
+
+
 def compare_text_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of characters deleted from and inserted into each expected text."""
     _, pairs = _sift_stored_texts(spark, data_dir)

@@ -8,6 +8,7 @@ import itertools
 import re
 import unicodedata
 import zipfile
+from collections import Counter, defaultdict
 from datetime import date
 from functools import cache
 
@@ -151,6 +152,27 @@ def changed_cells(expected, actual):
     return [cell for cell in cells if cell[2] != cell[3]]
 
 
+def changed_rows(expected, actual, keys):
+    (old_names, old_rows), (new_names, new_rows) = map(parse_table, (expected, actual))
+    one_sided = {"expected_column": old_names - new_names, "actual_column": new_names - old_names}
+    found = [(kind, None, None, None, None, name, None, None) for kind, names in one_sided.items() for name in names]
+    shared = sorted(old_names & new_names)
+    old, new = ([tuple(row[name] for name in shared) for row in rows] for rows in (old_rows, new_rows))
+    left_over = defaultdict(lambda: (Counter(), Counter()))
+    for side, surplus in enumerate([Counter(old) - Counter(new), Counter(new) - Counter(old)]):
+        for row, copies in surplus.items():
+            left_over[tuple(map(dict(zip(shared, row)).get, keys))][side][row] = copies
+    for key, (lost, gained) in left_over.items():
+        if lost.total() == gained.total() == 1:
+            (before,), (after,) = lost, gained
+            cells = [cell for cell in zip(shared, before, after) if cell[1] != cell[2]]
+            found += [("cell", key, old.index(before) + 1, new.index(after) + 1, 1, *cell) for cell in cells]
+        else:
+            found += [("missing_row", key, old.index(row) + 1, None, n, None, None, None) for row, n in lost.items()]
+            found += [("extra_row", key, None, new.index(row) + 1, n, None, None, None) for row, n in gained.items()]
+    return found
+
+
 def spans(expected, actual):
     found = []
     for kind, i, i_end, j, j_end in difflib.SequenceMatcher(None, expected, actual, autojunk=False).get_opcodes():
