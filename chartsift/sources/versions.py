@@ -2,7 +2,8 @@
 
 A writer first fills a new folder and then creates the next numbered commit file, which names it.
 Readers follow the highest commit. So they see a whole version or the one before, a writer that stops
-midway changes nothing, and a job that is running keeps the version with which it began.
+midway changes nothing, and a job that is running keeps the version with which it began. A version
+that changes only some patients holds just their buckets, and names the folders that have the others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartsift.operators import layout
+from chartsift.operators.joins import join_lookup
 from chartsift.sources import filesystem
 
 _ROWS_PER_FILE = 100_000
@@ -39,13 +41,18 @@ class ConcurrentPublication(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """What a commit file says."""
+    """What a commit file says. Once some patients were replaced, ``bucket_folders`` says where each bucket lies."""
 
     number: int
     folder: str
     rows: int
     buckets: int
     schema: dict
+    bucket_folders: list[str] | None = None
+
+    def folders(self) -> list[str]:
+        """The folder of each bucket of patients."""
+        return self.bucket_folders or [self.folder] * self.buckets
 
 
 def _write_buckets(rows: DataFrame, path: str, key: str, buckets: int, dated: bool = False) -> None:
@@ -82,6 +89,13 @@ class Versions:
     def folder_of(self, version: Version, part: str = "rows") -> str:
         return f"{self.path}/{version.folder}/{part}"
 
+    def pattern_of(self, version: Version) -> str:
+        """A pattern of the folders below which a version's rows lie."""
+        if not version.bucket_folders:
+            return filesystem.literal(self.folder_of(version))
+        buckets = [f"{folder}/rows/{layout.BUCKET}={bucket}" for bucket, folder in enumerate(version.folders())]
+        return f"{filesystem.literal(self.path)}/{{{','.join(buckets)}}}"
+
     def commit(self, version: Version, after: Version | None) -> Version:
         """Make a version the one that counts, unless another has followed ``after`` in the meantime."""
         version = replace(version, number=after.number + 1 if after else 1)
@@ -98,18 +112,46 @@ class Versions:
         count, folder = rows.count(), f"data-{uuid.uuid4().hex}"
         buckets = max(math.isqrt(count // _ROWS_PER_FILE), _FEWEST_BUCKETS)
         schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        version = Version(0, folder, count, buckets, schema.jsonValue())
-        _write_buckets(rows, self.folder_of(version), "ipp", buckets, are_documents)
+        return self._write(Version(0, folder, count, buckets, schema.jsonValue()), rows, are_documents)
+
+    def _write(self, version: Version, rows: DataFrame, are_documents: bool) -> Version:
+        _write_buckets(rows, self.folder_of(version), "ipp", version.buckets, are_documents)
         if are_documents:
             owners = self.read(version).select("id", "ipp").where(F.isnotnull("id")).distinct()
-            _write_buckets(owners, self.folder_of(version, "ids"), "id", buckets)
+            _write_buckets(owners, self.folder_of(version, "ids"), "id", version.buckets)
         return version
 
+    def prepare_replacement(
+        self, base: Version, patients: DataFrame, rows: DataFrame | None, are_documents: bool
+    ) -> Version:
+        """``prepare`` for a version with all rows of some ``patients`` taken out and other ``rows`` put in.
+
+        Only the buckets of those patients and rows are read and written. Each folder keeps the index
+        of the ids that were written to it; an outdated entry merely lets a lookup open one more bucket.
+        """
+        schema = StructType.fromJson(base.schema)
+        rows = self._scan(base, "rows", schema, []) if rows is None else rows
+        if set(rows.columns) != set(schema.names):
+            raise ValueError("the new rows must have the columns of the snapshot; publish it anew to change those")
+        rows, patients = rows.to(schema), patients.select(F.col("ipp").cast(schema["ipp"].dataType)).dropna().distinct()
+        touched = layout.listed_buckets(patients.union(rows.select("ipp")), "ipp", base.buckets)
+        before = self._scan(base, "rows", schema, touched)
+        kept = join_lookup(before, patients, "ipp", "left_anti", spread_by="store_id" if are_documents else "ipp")
+        part = replace(base, folder=f"data-{uuid.uuid4().hex}", bucket_folders=None)
+        written = self.read(self._write(part, rows.unionByName(kept), are_documents))
+        folders = dict(enumerate(base.folders())) | dict.fromkeys(touched, part.folder)
+        return replace(base, rows=base.rows - before.count() + written.count(), bucket_folders=list(folders.values()))
+
+    def _paths(self, version: Version, part: str, buckets: Sequence[int]) -> list[str]:
+        paths, folders = [], version.folders()
+        for folder in sorted(set(folders)):
+            own = [str(bucket) for bucket in buckets if part == "ids" or folders[bucket] == folder]
+            path, pattern = f"{self.path}/{folder}/{part}", f"{layout.BUCKET}={{{','.join(own)}}}"
+            paths += [path] if len(own) == version.buckets else filesystem.matching_paths(self.spark, path, pattern)
+        return paths
+
     def _scan(self, version: Version, part: str, schema: StructType, buckets: Sequence[int] | None) -> DataFrame:
-        paths = [self.folder_of(version, part)]
-        if buckets is not None and len(buckets) < version.buckets:
-            pattern = f"{layout.BUCKET}={{{','.join(map(str, buckets))}}}"
-            paths = filesystem.matching_paths(self.spark, paths[0], pattern)
+        paths = self._paths(version, part, range(version.buckets) if buckets is None else buckets)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(filesystem.literal, paths))
 

@@ -113,7 +113,7 @@ class Warehouse:
         options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(stored.schema).options(**options)
         if version := versions.latest():
-            rows = reader.parquet(filesystem.literal(versions.folder_of(version)), recursiveFileLookup=True)
+            rows = reader.parquet(versions.pattern_of(version), recursiveFileLookup=True)
         else:
             # The braces make a pattern of the name, which lets the table be a single file too.
             rows = reader.parquet(f"{filesystem.literal(self.folder)}/{{{name}.parquet}}")
@@ -146,6 +146,20 @@ class Warehouse:
         replaced = versions.latest()
         return versions.commit(versions.prepare(rows, are_documents=name == DOCUMENTS), after=replaced)
 
+    def replace_patients(
+        self, patients: Listed, rows: DataFrame | None = None, snapshot: str = CURRENT, name: str = DOCUMENTS
+    ) -> Version:
+        """Take all rows of some patients out of a published snapshot, and put any new ``rows`` in, in one step.
+
+        Only the buckets of those patients are written again. To move a document to another patient,
+        list its old one too. Rows without a patient always stay, and earlier versions keep all theirs.
+        """
+        versions = self.versions(name, snapshot)
+        if not (base := versions.latest()):
+            raise ValueError(f"snapshot {snapshot!r} of {name} in {self.folder} must be published first")
+        listed = as_table(self.spark, "ipp", patients)
+        return versions.commit(versions.prepare_replacement(base, listed, rows, name == DOCUMENTS), after=base)
+
     def restore(self, number: int, snapshot: str = CURRENT, name: str = DOCUMENTS) -> Version:
         """Publish an earlier version of a snapshot again. No row is copied."""
         versions = self.versions(name, snapshot)
