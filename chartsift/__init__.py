@@ -9,12 +9,14 @@ from chartsift.plans.audit.reports import run_audit
 from chartsift.plans.collection.extracts import extract_documents, fetch_documents, fetch_patients
 from chartsift.plans.collection.patient_files import patient_files
 from chartsift.plans.collection.promotion import promote
-from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks, list_changed_cells
+from chartsift.plans.collection.withdrawal import withdraw
+from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks, list_changed_cells, list_changed_rows
 from chartsift.plans.reconcile.snapshots import check_tables
 from chartsift.plans.search.keywords import search, search_snapshot
 from chartsift.plans.vocabulary.stored import StoredVocabulary
 from chartsift.runtime import build_session
 from chartsift.sources.files import read_columns, read_delimited
+from chartsift.sources.intake import load_delimited
 from chartsift.sources.sql import DatabaseQuery
 from chartsift.sources.tree_writer import write_text_tree
 from chartsift.sources.trees import read_text_tree
@@ -36,6 +38,8 @@ __all__ = [
     "fetch_documents",
     "fetch_patients",
     "list_changed_cells",
+    "list_changed_rows",
+    "load_delimited",
     "patient_files",
     "promote",
     "read_columns",
@@ -45,5 +49,6 @@ __all__ = [
     "run_audit",
     "search",
     "search_snapshot",
+    "withdraw",
     "write_text_tree",
 ]

@@ -16,11 +16,13 @@ from chartsift.period import Period
 from chartsift.plans.audit.reports import VIEWER_URL, run_audit
 from chartsift.plans.collection.patient_files import patient_files
 from chartsift.plans.collection.promotion import promote
-from chartsift.plans.reconcile.deliveries import check_folders, list_changed_cells
+from chartsift.plans.collection.withdrawal import withdraw
+from chartsift.plans.reconcile.deliveries import check_folders, list_changed_cells, list_changed_rows
 from chartsift.plans.search.keywords import search_snapshot
 from chartsift.plans.vocabulary.stored import StoredVocabulary
 from chartsift.runtime import build_session
 from chartsift.sources.files import WRITE_MODES, read_dictionary, store
+from chartsift.sources.intake import load_delimited
 from chartsift.sources.tree_writer import WRITTEN, write_text_tree
 from chartsift.sources.trees import read_text_tree
 from chartsift.sources.warehouse import BILLING, CURRENT, NEXT, PATIENTS, SYNONYMS, Warehouse
@@ -87,10 +89,21 @@ def _compare(options: argparse.Namespace) -> int:
     comparison = check_folders(*trees, options.threshold, **reading, output_dir=options.output_dir)
     if options.list_cells:
         store(list_changed_cells(*trees, **reading), f"{options.output_dir}/cells")
+    if options.key:
+        store(list_changed_rows(*trees, options.key, **reading), f"{options.output_dir}/rows")
     print("passed" if comparison.passed else "failed")
     return 0 if comparison.passed else 1
 
 
+def _load(options: argparse.Namespace) -> int:
+    reading = {"encoding": options.encoding, "separator": options.separator}
+    files = load_delimited(build_session(), options.source_dir, options.schema, options.output_dir, **reading).files
+    totals = "zeroifnull(sum(loaded_rows))", "zeroifnull(sum(rejected_rows))", "count_if(status != 'loaded')"
+    loaded, rejected, faulty = files.selectExpr(*totals).first()
+    print(f"{loaded} rows loaded, {rejected} rejected, {faulty} files with faults")
+    return 1 if faulty else 0
+
+
 def _publish(options: argparse.Namespace) -> int:
     source, target = (Warehouse(build_session(), folder) for folder in (options.data_dir, options.output_dir))
     version = target.publish(source.documents(options.snapshot), options.snapshot)
@@ -106,6 +119,13 @@ def _promote(options: argparse.Namespace) -> int:
     return 0
 
 
+def _withdraw(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session(), options.data_dir)
+    for name, version in withdraw(warehouse, options.patients, options.snapshot).items():
+        print(f"version {version.number} of {name}: {version.rows} rows")
+    return 0
+
+
 def _versions(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session(), options.data_dir)
     if options.restore is not None:
@@ -193,11 +213,20 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--ignore", action="append", default=[], help="a name or pattern to skip; may be repeated")
     compare.add_argument("--separator", default=",", help="of delimited files")
     compare.add_argument("--list-cells", action="store_true", help="also store the cells in which those differ")
+    compare.add_argument("--key", action="append", help="also store their changed rows, paired by these columns")
+
+    load = command("load", _load, "load delimited files as a typed table; exit 1 on any fault", "source", "output")
+    load.add_argument("--schema", required=True, help="such as 'ipp string NOT NULL, sortie date'")
+    load.add_argument("--encoding", default="utf-8")
+    load.add_argument("--separator", default=",")
 
     publish = command("publish", _publish, "store a snapshot so that lookups read little of it", "data", "output")
     publish.add_argument("--snapshot", default=CURRENT)
     promotion = command("promote", _promote, "merge a snapshot into production in one switch", "data")
     promotion.add_argument("--snapshot", default=NEXT)
+    withdrawal = command("withdraw", _withdraw, "take some patients out of a published snapshot", "data")
+    withdrawal.add_argument("patients", nargs="+")
+    withdrawal.add_argument("--snapshot", default=CURRENT)
     versions = command("versions", _versions, "list the published versions of a snapshot", "data")
     versions.add_argument("--snapshot", default=CURRENT)
     versions.add_argument("--restore", type=int, metavar="NUMBER", help="first switch back to this version")
