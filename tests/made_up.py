@@ -356,7 +356,10 @@ def messy_tables(seed):
         "doc_feed": changes,
         "patient_records": [record(ipp) for ipp in sorted({mess.patient() or "lone" for _ in range(25)})],
         "billing_rows": [billed() for _ in range(220)],
-        "cohort_patients": [(mess.patient(), mess.mostly(mess.pick(["aulne", "cèdre"]))) for _ in range(14)],
+        "cohort_patients": [
+            *((mess.patient(), mess.mostly(mess.pick(["aulne", "cèdre"]))) for _ in range(14)),
+            *((ipp, "dahlia") for ipp in ("000000000", "000000000", None)),
+        ],
         "requested_docs": [(mess.mostly(mess.pick(stored)["id"], "cr_1"),) for _ in range(60)],
         "report_files": [file for number in range(120) for file in mess.file_pair(number)],
         "keyword_codes": DICTIONARY,
