@@ -15,7 +15,7 @@ from chartsift.runtime import checkpoint
 from chartsift.sources.versions import ConcurrentPublication, Versions
 from chartsift.streaming import running
 from tests import made_up
-from tests.helpers import bag, measure, values
+from tests.helpers import bag, measure, session_settings, values
 from tests.made_up import note, stay
 
 
@@ -90,7 +90,11 @@ def test_a_published_snapshot_can_be_streamed_and_checkpointed(plain, published,
     assert expected == bag(select_documents(checkpoint(published.documents()), patients="0", period=AUDIT_YEAR))
     streamed, rows = select_documents(published.stream("clinical_docs"), patients="0", period=AUDIT_YEAR), []
     writer = streamed.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
-    running.start(plain.spark, writer, str(tmp_path), None).awaitTermination()
+    with session_settings(plain.spark, {"spark.sql.streaming.stopTimeout": "10s"}):
+        query = running.start(plain.spark, writer, str(tmp_path), None)
+        has_ended = query.awaitTermination(180)
+        query.stop()
+    assert has_ended, "the stream did not catch up"
     assert expected and bag(rows) == expected
 
 
