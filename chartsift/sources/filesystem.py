@@ -83,6 +83,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def looks_like_pattern(spark: SparkSession, path: str) -> bool:
+    """Whether a path, written out in full, has a character that means something in a glob pattern."""
+    full = _uri(spark, path).getPath()
+    return literal(full) != full
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in a folder that match a glob pattern; none if there is no such folder."""
     system, located = _locate(spark, f"{literal(folder)}/{pattern}")

@@ -33,6 +33,8 @@ SYNONYMS = "term_synonyms"
 CURRENT = "current"
 NEXT = "next"
 
+_FILES_PER_SMALL_BATCH = 16
+
 
 class Warehouse:
     """A folder of tables, each a file or folder called ``<name>.parquet``.
@@ -106,13 +108,19 @@ class Warehouse:
     def stream(self, name: str, bytes_per_batch: int = 2**40) -> DataFrame:
         """A table as a stream of the files that it has and gains. A backlog is worked off batch by batch.
 
-        A published version gains no files, and the next version needs a stream of its own.
+        A published version gains no files, and the next version needs a stream of its own. Below
+        a folder with brackets, braces or stars in its path, a batch takes only a few files.
         """
-        stored, versions = self.table(name), self.versions(name)
+        view = self.pinned()
+        stored, versions, version = view.table(name), view.versions(name), view._latest(name, CURRENT)
+        if filesystem.looks_like_pattern(self.spark, self.folder):
+            # There Spark lists each of a batch's n files n times, and only a recursive lookup drops the repeats.
+            batch = {"maxFilesPerTrigger": _FILES_PER_SMALL_BATCH if version else 1}
+        else:
+            batch = {"maxBytesPerTrigger": bytes_per_batch}
         # Files copied in with an old modification time must not be skipped, hence the long age.
-        options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(stored.schema).options(**options)
-        if version := versions.latest():
+        reader = self.spark.readStream.schema(stored.schema).options(maxFileAge="36500d", **batch)
+        if version:
             rows = reader.parquet(versions.pattern_of(version), recursiveFileLookup=True)
         else:
             # The braces make a pattern of the name, which lets the table be a single file too.

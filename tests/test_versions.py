@@ -98,6 +98,15 @@ def test_a_published_snapshot_can_be_streamed_and_checkpointed(plain, published,
     assert expected and bag(rows) == expected
 
 
+@pytest.mark.parametrize("folder", ["plain", "a [1]"])
+def test_a_stream_gives_each_row_once_whatever_its_folder_is_called(spark, tmp_path, folder):
+    spark.range(0, 30, 1, 3).write.parquet(str(tmp_path / folder / "numbers.parquet"))
+    numbers, found = Warehouse(spark, tmp_path / folder).stream("numbers"), []
+    writer = numbers.writeStream.foreachBatch(lambda batch, _: found.extend(values(batch, "id")))
+    assert running.start(spark, writer, str(tmp_path / "job"), None).awaitTermination(120)
+    assert sorted(found) == list(range(30))
+
+
 def test_one_patients_file_is_the_same_from_either_store(plain, published):
     file = patient_files(published, "42").orderBy("position").collect()
     assert bag(file) == bag(patient_files(plain, ["42"]))
