@@ -36,6 +36,7 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
 # Python refuses to read very long numbers. Eight digits already lie beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 # The legacy encodings that pages still declare.
@@ -85,6 +86,16 @@ def decode_page(content: bytes) -> str:
         return content.decode("windows-1252" if charset in ("latin1", "iso-8859-1") else charset, "replace")
 
 
+def page_title(page: str) -> str:
+    """The text of the first title element; empty if there is none."""
+    found = _TITLE.search(page)
+    return _unescaped(found[1]) if found else ""
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """The text before each tag, whether that is an end tag, its name and its attributes. Scripts are no tag."""
     at = 0
@@ -117,7 +128,7 @@ def parse_page(page: str) -> list[Node]:
 
     for text, is_end, tag, written in _tokens(page):
         if text:
-            add("", text=html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            add("", text=_unescaped(text))
         block += tag in BLOCKS
         if tag and is_end:
             close(tuple(HEADINGS) if tag in HEADINGS else (tag,), ("body",) if tag == "table" else ("table",))

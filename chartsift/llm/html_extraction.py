@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chartsift.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, decode_page, parse_page
+from chartsift.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, decode_page, page_title, parse_page
 from chartsift.llm.frames import bound_arrow_batches, hand_back, set_aside
 from chartsift.llm.page_furniture import Layout, read_layout
 from chartsift.operators.shaping import compute_once
@@ -127,7 +127,7 @@ def _runs(nodes: list[Node], tops: list[Node], densities: Densities, threshold:
 def extract_page(page: str, trust_markup: bool = True) -> tuple[str, int, float, float]:
     """One page's main text, the number of its blocks, the core's density sum and the threshold."""
     nodes = parse_page(page.removeprefix("\ufeff"))
-    layout = read_layout(nodes) if trust_markup else Layout([False] * len(nodes), nodes[:1])
+    layout = read_layout(nodes, page_title(page)) if trust_markup else Layout([False] * len(nodes), nodes[:1])
     densities, searched, reach = measure_densities(nodes, layout.furniture), np.zeros(len(nodes), bool), 0
     for landmark in layout.landmarks:
         searched[max(landmark.place, reach) : landmark.end], reach = True, max(landmark.end, reach)
@@ -145,7 +145,8 @@ def extract_main_text(pages: DataFrame, *, trust_markup: bool = True, html: str
     The text has one line per block, in page order; a line break ends a block too. Character
     references are decoded, and each run of Unicode white space is one space. With ``trust_markup``,
     what tags, roles and class names declare to be furniture counts like links and is left out,
-    and the core must lie in the main landmark if there is one. Without, densities alone decide.
+    as does what ``page_outline`` finds on a page that declares no article, and the core must lie
+    in the main landmark if there is one. Without, densities alone decide.
     Of nodes with equal sums, the first is the core. The ``html`` may also be bytes as they were
     crawled; ``dom.decode_page`` says how those are read.
 

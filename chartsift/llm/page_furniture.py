@@ -6,11 +6,11 @@ Notices and reader comments are prose, so their density cannot tell them from an
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from chartsift.llm.dom import CONTAINERS, HEADINGS, Node
+from chartsift.llm.page_outline import Outline, subtree_totals
 
 # Elements, ARIA roles, and usual words in classes and ids.
 _TAGS = frozenset(
@@ -85,25 +85,21 @@ def _loose_comments(nodes: list[Node]) -> Iterator[Node]:
                 yield node
 
 
-def read_layout(nodes: list[Node]) -> Layout:
+def read_layout(nodes: list[Node], title: str = "") -> Layout:
     """Find the menus, headers, footers, sidebars, notices, adverts, forms and comments, and the main landmarks.
 
     An element that frames the article does not count, whatever it is called: one around the main
     landmark, or one with a headline and most of the page's text. Some sites put all in a form.
+    On a page that declares no article, the ``Outline`` around its ``title`` tells further furniture.
     """
-
-    def totals(values: Iterable[int]) -> Callable[[Node], int]:
-        running = [0, *accumulate(values)]
-        return lambda node: running[node.end] - running[node.place]
-
-    chars = totals(len(node.text.strip()) for node in nodes)
-    headlines, paragraphs = (totals([node.tag == tag for node in nodes]) for tag in ("h1", "p"))
+    chars = subtree_totals(len(node.text.strip()) for node in nodes)
+    headlines, paragraphs = (subtree_totals([node.tag == tag for node in nodes]) for tag in ("h1", "p"))
 
     def is_landmark(node: Node) -> bool:
         is_named = "main" in (node.tag, node.attributes.get("role")) or node.attributes.get("itemprop") == "articleBody"
         return is_named or node.tag == "article" and headlines(node) > 0
 
-    landmarks = totals(map(is_landmark, nodes))
+    landmarks = subtree_totals(map(is_landmark, nodes))
 
     def is_frame(node: Node) -> bool:
         holds_most = 2 * chars(node) > chars(nodes[0]) and paragraphs(node) > 1
@@ -118,4 +114,9 @@ def read_layout(nodes: list[Node]) -> Layout:
         is_marked = node in comments or can_be_marked and (_is_declared(node, above) or _opens_comments(node))
         furniture.append(furniture[node.parent.place] or is_marked and not is_frame(node))
     declared = [node for node in nodes if is_landmark(node) and chars(node)]
-    return Layout(furniture, [node for node in declared if node.tag == "article"] or declared or nodes[:1])
+    if articles := [node for node in declared if node.tag == "article"]:
+        return Layout(furniture, articles)
+    inferred = {node for node in Outline(nodes, furniture, title).furniture() if not is_frame(node)}
+    for node in nodes[1:]:
+        furniture[node.place] |= furniture[node.parent.place] or node in inferred
+    return Layout(furniture, declared or nodes[:1])
