@@ -103,6 +103,8 @@ def rows_that_may_differ(left: DataFrame, right: DataFrame, keys: Sequence[str])
     for level in ranges:
         suspects = remaining.groupBy(level).agg(F.bit_xor("hash").alias("checksum")).where("checksum != 0")
         remaining = maybe_listed(rows, suspects, level)
+    # Stored, or every level would be planned again for both sides after each of its stages.
+    suspects = write_and_reread(suspects.select(level), "suspects")
     left, right = (maybe_listed(side.withColumn(level, ranges[level]), suspects, level) for side in (left, right))
     return left.drop(level), right.drop(level)
 
