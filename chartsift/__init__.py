@@ -9,6 +9,7 @@ from chartsift.plans.audit.reports import run_audit
 from chartsift.plans.collection.extracts import extract_documents, fetch_documents, fetch_patients
 from chartsift.plans.collection.patient_files import patient_files
 from chartsift.plans.collection.promotion import promote
+from chartsift.plans.collection.releases import changed_between, publish_changes
 from chartsift.plans.collection.withdrawal import withdraw
 from chartsift.plans.reconcile.deliveries import check_folders, check_workbooks, list_changed_cells, list_changed_rows
 from chartsift.plans.reconcile.snapshots import check_tables
@@ -31,6 +32,7 @@ __all__ = [
     "StoredVocabulary",
     "Warehouse",
     "build_session",
+    "changed_between",
     "check_folders",
     "check_tables",
     "check_workbooks",
@@ -42,6 +44,7 @@ __all__ = [
     "load_delimited",
     "patient_files",
     "promote",
+    "publish_changes",
     "read_columns",
     "read_delimited",
     "read_text_tree",

@@ -16,6 +16,7 @@ from chartsift.period import Period
 from chartsift.plans.audit.reports import VIEWER_URL, run_audit
 from chartsift.plans.collection.patient_files import patient_files
 from chartsift.plans.collection.promotion import promote
+from chartsift.plans.collection.releases import changed_between
 from chartsift.plans.collection.withdrawal import withdraw
 from chartsift.plans.reconcile.deliveries import check_folders, list_changed_cells, list_changed_rows
 from chartsift.plans.search.keywords import search_snapshot
@@ -135,6 +136,13 @@ def _versions(options: argparse.Namespace) -> int:
     return 0
 
 
+def _changes(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session(), options.data_dir)
+    changes = changed_between(warehouse, options.older, options.newer, options.snapshot)
+    print(f"{store(changes, f'{options.output_dir}/changes').count()} documents differ")
+    return 0
+
+
 def _patient(options: argparse.Namespace) -> int:
     files = patient_files(Warehouse(build_session(), options.data_dir), options.patients, options.snapshot)
     print(f"{store(files, f'{options.output_dir}/files').count()} documents")
@@ -230,6 +238,10 @@ def _parser() -> argparse.ArgumentParser:
     versions = command("versions", _versions, "list the published versions of a snapshot", "data")
     versions.add_argument("--snapshot", default=CURRENT)
     versions.add_argument("--restore", type=int, metavar="NUMBER", help="first switch back to this version")
+    changes = command("changes", _changes, "list the documents in which two versions differ", "data", "output")
+    changes.add_argument("older", type=int)
+    changes.add_argument("newer", type=int)
+    changes.add_argument("--snapshot", default=CURRENT)
 
     patient = command("patient", _patient, "assemble the files of some patients", "data", "output")
     patient.add_argument("patients", nargs="+")

@@ -14,6 +14,8 @@ SELECT *, coalesce(op = 'delete' OR (op = 'index' AND status = 'ok'), false) AS
            "type": {"libelle": "VARCHAR"}, "sousType": {"libelle": "VARCHAR"},
            "phrases": [{"texte": "VARCHAR", "type": "VARCHAR", "ordre": "INTEGER",
                         "tagAvec": ["VARCHAR"], "tagSans": ["VARCHAR"]}],
-           "actes": [{"uri": "VARCHAR"}], "diagnostics": [{"uri": "VARCHAR", "type": "VARCHAR"}]
+           "actes": [{"uri": "VARCHAR"}], "diagnostics": [{"uri": "VARCHAR", "type": "VARCHAR"}],
+           "texte": "VARCHAR", "tumeurs": [{"uri": "VARCHAR", "stade": "VARCHAR"}],
+           "examenBiologie": [{"libelle": "VARCHAR", "valeur": "DOUBLE"}]
        }') AS document
 FROM checked

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chartsift.operators import layout
 from chartsift.operators.joins import join_lookup
@@ -24,6 +24,7 @@ from chartsift.sources import filesystem
 
 _ROWS_PER_FILE = 100_000
 _FEWEST_BUCKETS = 16
+_LEDGER = StructType([StructField("store_id", LongType()), StructField("seq", LongType())])
 
 # Small pages and row groups, so that their minima, maxima and Bloom filters rule out much.
 _FINE_GRAINED = {
@@ -41,7 +42,10 @@ class ConcurrentPublication(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """What a commit file says. Once some patients were replaced, ``bucket_folders`` says where each bucket lies."""
+    """What a commit file says. Once some patients were replaced, ``bucket_folders`` says where each bucket lies.
+
+    The folders in ``ledgers`` list the changes of a feed that the version has taken in.
+    """
 
     number: int
     folder: str
@@ -49,6 +53,7 @@ class Version:
     buckets: int
     schema: dict
     bucket_folders: list[str] | None = None
+    ledgers: list[str] | None = None
 
     def folders(self) -> list[str]:
         """The folder of each bucket of patients."""
@@ -76,6 +81,9 @@ class Versions:
     def _commits(self) -> list[str]:
         return filesystem.matching_paths(self.spark, self.path, "commit-*.json")
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commit-{number:09d}.json"
+
     def _load(self, commit: str) -> Version:
         return Version(**json.loads(filesystem.read_small_file(self.spark, commit)))
 
@@ -86,6 +94,12 @@ class Versions:
     def latest(self) -> Version | None:
         return next(map(self._load, self._commits()[-1:]), None)
 
+    def numbered(self, number: int) -> Version:
+        """The version with that number. One that was never published is refused."""
+        if not filesystem.exists(self.spark, self._commit_path(number)):
+            raise ValueError(f"there is no version {number} in {self.path}")
+        return self._load(self._commit_path(number))
+
     def folder_of(self, version: Version, part: str = "rows") -> str:
         return f"{self.path}/{version.folder}/{part}"
 
@@ -99,8 +113,7 @@ class Versions:
     def commit(self, version: Version, after: Version | None) -> Version:
         """Make a version the one that counts, unless another has followed ``after`` in the meantime."""
         version = replace(version, number=after.number + 1 if after else 1)
-        name = f"{self.path}/commit-{version.number:09d}.json"
-        if not filesystem.create_small_file(self.spark, name, json.dumps(asdict(version))):
+        if not filesystem.create_small_file(self.spark, self._commit_path(version.number), json.dumps(asdict(version))):
             raise ConcurrentPublication(f"version {version.number} of {self.path} was published by someone else")
         return version
 
@@ -122,26 +135,38 @@ class Versions:
         return version
 
     def prepare_replacement(
-        self, base: Version, patients: DataFrame, rows: DataFrame | None, are_documents: bool
+        self, base: Version, outgoing: DataFrame, rows: DataFrame | None, are_documents: bool, key: str = "ipp"
     ) -> Version:
-        """``prepare`` for a version with all rows of some ``patients`` taken out and other ``rows`` put in.
+        """``prepare`` for a version without the rows whose ``key`` is ``outgoing``, and with other ``rows`` put in.
 
-        Only the buckets of those patients and rows are read and written. Each folder keeps the index
-        of the ids that were written to it; an outdated entry merely lets a lookup open one more bucket.
+        Both name their patients in ``ipp``, and only those buckets are read and written. Each folder keeps
+        the index of the ids that were written to it; an outdated entry merely lets a lookup open one more bucket.
         """
         schema = StructType.fromJson(base.schema)
         rows = self._scan(base, "rows", schema, []) if rows is None else rows
         if set(rows.columns) != set(schema.names):
             raise ValueError("the new rows must have the columns of the snapshot; publish it anew to change those")
-        rows, patients = rows.to(schema), patients.select(F.col("ipp").cast(schema["ipp"].dataType)).dropna().distinct()
-        touched = layout.listed_buckets(patients.union(rows.select("ipp")), "ipp", base.buckets)
-        before = self._scan(base, "rows", schema, touched)
-        kept = join_lookup(before, patients, "ipp", "left_anti", spread_by="store_id" if are_documents else "ipp")
+        named = [F.col(name).cast(schema[name].dataType) for name in dict.fromkeys(("ipp", key))]
+        rows, outgoing = rows.to(schema), outgoing.select(*named).dropna(subset=key).distinct()
+        touched = layout.listed_buckets(outgoing.select("ipp").union(rows.select("ipp")), "ipp", base.buckets)
+        before, unique = self._scan(base, "rows", schema, touched), "store_id" if are_documents else "ipp"
+        kept = join_lookup(before, outgoing.select(key), key, "left_anti", spread_by=unique)
         part = replace(base, folder=f"data-{uuid.uuid4().hex}", bucket_folders=None)
         written = self.read(self._write(part, rows.unionByName(kept), are_documents))
         folders = dict(enumerate(base.folders())) | dict.fromkeys(touched, part.folder)
         return replace(base, rows=base.rows - before.count() + written.count(), bucket_folders=list(folders.values()))
 
+    def with_applied(self, version: Version, changes: DataFrame) -> Version:
+        """Note the ``store_id`` and ``seq`` of the changes in a prepared version. They count once it is committed."""
+        folder = f"applied-{uuid.uuid4().hex}"
+        changes.to(_LEDGER).write.parquet(f"{self.path}/{folder}")
+        return replace(version, ledgers=[*(version.ledgers or []), folder])
+
+    def applied_changes(self, version: Version) -> DataFrame:
+        """All that ``with_applied`` has noted since the snapshot was last published whole."""
+        paths = [filesystem.literal(f"{self.path}/{folder}") for folder in version.ledgers or []]
+        return self.spark.read.schema(_LEDGER).parquet(*paths)
+
     def _paths(self, version: Version, part: str, buckets: Sequence[int]) -> list[str]:
         paths, folders = [], version.folders()
         for folder in sorted(set(folders)):
@@ -171,6 +196,13 @@ class Versions:
         marked = [StructField(field.name, field.dataType, metadata=marks.get(field.name)) for field in fields]
         return self._scan(version, "rows", StructType(marked), buckets)
 
+    def read_unshared(self, one: Version, other: Version) -> list[DataFrame]:
+        """The rows of each of two versions, without the buckets that are the same files in both."""
+        buckets = None
+        if one.buckets == other.buckets:
+            buckets = [at for at, (ours, theirs) in enumerate(zip(one.folders(), other.folders())) if ours != theirs]
+        return [self._scan(side, "rows", StructType.fromJson(side.schema), buckets) for side in (one, other)]
+
     def owners(self, version: Version, ids: DataFrame) -> DataFrame:
         """The part of the index, of ``id`` and ``ipp``, in which the listed ids would be."""
         stored = StructType.fromJson(version.schema)

@@ -171,8 +171,4 @@ class Warehouse:
     def restore(self, number: int, snapshot: str = CURRENT, name: str = DOCUMENTS) -> Version:
         """Publish an earlier version of a snapshot again. No row is copied."""
         versions = self.versions(name, snapshot)
-        history = versions.history()
-        for version in history:
-            if version.number == number:
-                return versions.commit(version, after=history[-1])
-        raise ValueError(f"there is no version {number} of snapshot {snapshot!r} of {name} in {self.folder}")
+        return versions.commit(versions.numbered(number), after=versions.latest())
