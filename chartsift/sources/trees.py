@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.functions.text import decode_text
 from chartsift.operators.joins import join_lookup
-from chartsift.operators.shaping import compute_once, fan_out, spread
+from chartsift.operators.shaping import compute_once, fan_out, of_unknown_size, spread
 from chartsift.runtime import checkpoint
 from chartsift.sources import filesystem
 
@@ -159,7 +159,9 @@ class FileTree:
 
     def _read(self, entries: DataFrame, read: PartReader, schema: pa.Schema) -> DataFrame:
         schema = schema.insert(0, pa.field("path", pa.string()))
-        return for_each_entry(entries, partial(_contents, read=read), self.root, schema)
+        rows = for_each_entry(entries, partial(_contents, read=read), self.root, schema)
+        # A real folder's entries are only names, which say nothing of how much the files hold.
+        return of_unknown_size(rows) if self.root else rows
 
     def texts(self) -> DataFrame:
         """Each file's ``text`` with LF line ends, or null if it cannot be decoded."""

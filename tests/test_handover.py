@@ -6,7 +6,7 @@ from chartsift import Dictionary, report_from_extracts
 from chartsift.plans.audit import handover
 from chartsift.plans.stays import records
 from tests import made_up
-from tests.helpers import bag, values
+from tests.helpers import bag, plan_of, session_settings, values
 from tests.made_up import note, stay
 
 STAYS = """patient_ipp;code_visite;entreele;sortie;diagcodes;ghm_code;ghm_lib
@@ -79,3 +79,18 @@ def test_the_files_of_one_extract_may_order_their_columns_differently(spark, tmp
     dictionary = Dictionary(made_up.table(spark, "keyword_codes", [("anémie", "D50")]))
     found = report_from_extracts(spark, str(tmp_path / "stays"), str(tmp_path / "hits"), dictionary, tmp_path)
     assert bag(found.select("code_visite", "id")) == bag([("01", "h2"), ("02", "h6")])
+
+
+def test_extracts_beyond_the_broadcast_limit_are_joined_on_the_executors(spark, tmp_path):
+    patients = range(20_000)
+    stays = [STAYS.splitlines()[0], *(f"{ipp};V{ipp};2021-01-05;2021-01-09;,K20;;" for ipp in patients)]
+    hits = [HITS.splitlines()[0], *(f"0;2021-01-06;{ipp};h{ipp};Lettre;anémie;;Anémie;[];0" for ipp in patients)]
+    made_up.write_tree(tmp_path, {"stays/all.csv": "\n".join(stays).encode(), "hits/all.csv": "\n".join(hits).encode()})
+    dictionary = Dictionary(made_up.table(spark, "keyword_codes", [("anémie", "D50")]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        found = handover.audit_extracts(spark, str(tmp_path / "stays"), str(tmp_path / "hits"), dictionary)
+        found = found.select("code_visite", "id")
+        assert bag(found.collect()) == bag((f"V{ipp}", f"h{ipp}") for ipp in patients)
+    executed = plan_of(found).partition("== Initial Plan ==")[0]
+    # The one broadcast is the dictionary's.
+    assert executed.count("BroadcastExchange") == 1 and "SortMergeJoin" in executed
