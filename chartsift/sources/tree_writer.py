@@ -1,4 +1,7 @@
-"""Writing a table of texts as a real tree of files, each under its own name, from the executors."""
+"""Writing a table of texts as a real tree of files, each under its own name, from the executors.
+
+Texts reach Python in short pieces, so its memory depends on neither the size nor the number of the files.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +9,22 @@ import codecs
 import errno
 import hashlib
 import posixpath
+import shutil
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsift.operators.shaping import spread
 from chartsift.operators.table_diff import require_unique
@@ -23,7 +32,7 @@ from chartsift.runtime import checkpoint
 from chartsift.schemas import require_columns
 from chartsift.sources import filesystem
 from chartsift.sources.files import require_write_mode
-from chartsift.sources.trees import for_each_entry
+from chartsift.sources.trees import for_each_entry, in_batches
 
 # Executors receive this module's code with the task, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WRITTEN = "written"
 
 _BLOCK_BYTES = 2**20
+# Spark sends 10,000 rows at a time by default, which makes about 5 MB.
+_PIECE_CHARS = 512
 # What a file system says of a path that it cannot hold. Any other error fails the task, which is then retried.
 _UNFIT_PATH = (errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR)
 
@@ -50,7 +61,7 @@ def _present_size(entry: dict, store: FileSystem, folder: str) -> Iterator[tuple
             raise
 
 
-def _put(store: FileSystem, path: str, kept_bytes: int, content: bytes) -> None:
+def _put(store: FileSystem, path: str, kept_bytes: int, content: BinaryIO) -> None:
     """Make a file hold its first ``kept_bytes`` and then the content. Doing so twice gives the same file."""
     store.create_dir(posixpath.dirname(path))
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
@@ -61,39 +72,65 @@ def _put(store: FileSystem, path: str, kept_bytes: int, content: bytes) -> None:
                 with store.open_input_file(path) as earlier:
                     for start in range(0, kept_bytes, _BLOCK_BYTES):
                         file.write(earlier.read(min(_BLOCK_BYTES, kept_bytes - start)))
-            file.write(content)
+            shutil.copyfileobj(content, file, _BLOCK_BYTES)
         store.move(draft, path)
     except (OSError, pa.ArrowInvalid):
         store.delete_file(draft)
         raise
 
 
+def _encode(pieces: Iterable[str], encoding: str, content: BinaryIO, starts_file: bool) -> bool:
+    """Encode the pieces of a text into ``content``, and say whether they read back as they were."""
+    encoder, decoder = codecs.getincrementalencoder(encoding)(), codecs.getincrementaldecoder(encoding)()
+    mark = encoder.encode("")
+    awaited = decoder.decode(mark)
+    try:
+        # The empty last piece brings out what the codec still holds back.
+        for piece in chain(filter(None, pieces), [""]):
+            if starts_file and piece and not content.tell():
+                content.write(mark)
+            content.write(encoded := encoder.encode(piece, not piece))
+            awaited, decoded = awaited + piece, decoder.decode(encoded, not piece)
+            # Some encodings write a look-alike for a character that they lack.
+            if not awaited.startswith(decoded):
+                return False
+            awaited = awaited[len(decoded) :]
+    except UnicodeError:
+        return False
+    return not awaited
+
+
 def _write(entry: dict, store: FileSystem, folder: str, encoding: str, mode: str) -> tuple:
     if entry["status"]:
         return entry["status"], None, None
-    try:
-        content = entry["text"].encode(encoding)
-    except UnicodeError:
-        return "unencodable", None, None
-    # Some encodings write a look-alike for a character that they lack.
-    if content.decode(encoding) != entry["text"]:
-        return "unencodable", None, None
-    if mode == "create" and entry["size"] is not None:
-        return "exists", None, None
-    if entry["size"] or not entry["text"]:
-        content = content.removeprefix("".encode(encoding))
-    try:
-        _put(store, path := f"{folder}/{entry['file_path']}", entry["size"] or 0, content)
-    except (OSError, pa.ArrowInvalid) as error:
-        if not _is_unfit(error):
-            raise
-        return "unwritable", None, None
+    # The bytes wait on the executor's own disk, since the folder must not be touched before all are known to be good.
+    with SpooledTemporaryFile(_BLOCK_BYTES) as content:
+        if not _encode(entry["text"], encoding, content, starts_file=not entry["size"]):
+            return "unencodable", None, None
+        if mode == "create" and entry["size"] is not None:
+            return "exists", None, None
+        content.seek(0)
+        try:
+            _put(store, path := f"{folder}/{entry['file_path']}", entry["size"] or 0, content)
+        except (OSError, pa.ArrowInvalid) as error:
+            if not _is_unfit(error):
+                raise
+            return "unwritable", None, None
     with store.open_input_file(path) as file:
         return WRITTEN, file.size(), hashlib.file_digest(file, "sha256").hexdigest()
 
 
-def _outcome(entry: dict, store: FileSystem, folder: str, **options: str) -> Iterator[tuple]:
-    yield entry["file_path"], *_write(entry, store, folder, **options)
+def _outcomes(batches: Iterable[pa.RecordBatch], root: str, **options: str) -> Iterator[pa.RecordBatch]:
+    """Write each run of rows with one ``file_path`` as a file. A run may span many batches."""
+    store, folder = FileSystem.from_uri(root)
+
+    def outcome(run: Iterator[dict]) -> tuple:
+        first = next(run)
+        entry = {**first, "text": (row["text"] for row in chain([first], run))}
+        return entry["file_path"], *_write(entry, store, folder.rstrip("/"), **options)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return in_batches((outcome(run) for _, run in groupby(rows, itemgetter("file_path"))), _OUTCOME)
 
 
 def write_text_tree(texts: DataFrame, folder: str, encoding: str = "utf-8", mode: str = "overwrite") -> DataFrame:
@@ -111,7 +148,7 @@ def write_text_tree(texts: DataFrame, folder: str, encoding: str = "utf-8", mode
     require_columns(texts, ["file_path", "text"], "the texts")
     require_unique(texts, ["file_path"], "the table of texts")
     root = filesystem.portable_uri(texts.sparkSession, folder)
-    write = partial(_outcome, encoding=codecs.lookup(encoding).name, mode=mode)
+    write = partial(_outcomes, root=root, encoding=codecs.lookup(encoding).name, mode=mode)
     is_bad = "(arrays_overlap(split(file_path, '/'), array('', '.', '..'))) IS NOT FALSE"
     status = f"CASE WHEN {is_bad} THEN 'bad_path' WHEN text IS NULL THEN 'unreadable' END AS status"
     entries = spread(texts, "file_path").selectExpr("file_path", "text", status)
@@ -120,4 +157,7 @@ def write_text_tree(texts: DataFrame, folder: str, encoding: str = "utf-8", mode
     else:
         sizes = for_each_entry(entries.select("file_path").where(f"NOT {is_bad}"), _present_size, root, _SIZE)
         entries = entries.join(checkpoint(sizes), "file_path", "left")
-    return checkpoint(for_each_entry(entries, write, root, _OUTCOME))
+    pieces = F.regexp_extract_all(F.validate_utf8("text"), F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0)
+    # Nothing may shuffle the pieces: they stay in order because they are cut in the task that writes them.
+    entries = entries.withColumn("text", F.explode_outer(pieces))
+    return checkpoint(entries.mapInArrow(write, from_arrow_schema(_OUTCOME)))

@@ -47,7 +47,8 @@ _DIGEST = pa.schema({"digest": pa.string(), "chars": pa.int64()})
 _BATCH_CHARS = 2**22
 
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of bounded size."""
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
@@ -67,7 +68,7 @@ def for_each_entry(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(root) if root else (None, "")
         each = (entry for batch in batches for entry in batch.to_pylist())
-        return _batches((row for entry in each for row in rows_of(entry, store, folder.rstrip("/"))), schema)
+        return in_batches((row for entry in each for row in rows_of(entry, store, folder.rstrip("/"))), schema)
 
     return entries.mapInArrow(run, from_arrow_schema(schema))
 

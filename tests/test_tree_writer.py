@@ -1,6 +1,7 @@
 """Writing trees of text files. All texts and paths are made up."""
 
 import hashlib
+import tracemalloc
 
 import pytest
 from pyarrow.fs import LocalFileSystem
@@ -63,3 +64,47 @@ def test_a_retried_task_appends_once(tmp_path):
     for _ in range(2):
         tree_writer._write(entry, LocalFileSystem(), str(tmp_path), "utf-8", "append")
     assert contents(tmp_path) == {"a": b"onetwo"}
+
+
+def test_python_is_sent_long_texts_a_little_at_a_time(spark, tmp_path, monkeypatch):
+    texts = spark.range(3, numPartitions=1).selectExpr("string(id) AS file_path", "repeat(id || 'é\\n', 3000000) AS text")
+    map_in_arrow, oversized = type(texts).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def weigh(batch):
+        oversized.add(int(batch.nbytes > 2**23))
+        return batch
+
+    def watched(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", watched)
+    write_text_tree(texts, str(tmp_path))
+    assert oversized.value == 0
+    assert contents(tmp_path) == {name: f"{name}é\n".encode() * 3_000_000 for name in "012"}
+
+
+def test_a_file_is_never_held_whole(tmp_path):
+    entry = {"file_path": "a", "text": ("é" * 1000 for _ in range(10_000)), "status": None, "size": None}
+    tracemalloc.start()
+    try:
+        outcome = tree_writer._write(entry, LocalFileSystem(), str(tmp_path), "utf-8", "overwrite")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert outcome[:2] == ("written", 20_000_000) and peak < 5_000_000
+
+
+@pytest.mark.parametrize(
+    ("encoding", "sample"),
+    [("utf-8-sig", "a😀\r\n\x00"), ("utf-16", "\ufeff😀é"), ("iso2022_jp", "日本a"), ("euc_jis_2004", "か\u309aか")],
+)
+def test_a_text_of_many_pieces_is_encoded_as_one(spark, tmp_path, encoding, sample):
+    assert write(spark, tmp_path, [("a", sample * 1000)], encoding) == {"a": "written"}
+    assert contents(tmp_path) == {"a": (sample * 1000).encode(encoding)}
+
+
+def test_a_loss_late_in_a_text_leaves_no_trace(spark, tmp_path):
+    texts = [("lacking/a", "a" * 5000 + "é"), ("alike/a", "a" * 5000 + "¥"), ("good", "a" * 5000)]
+    statuses = {"lacking/a": "unencodable", "alike/a": "unencodable", "good": "written"}
+    assert write(spark, tmp_path, texts, "shift_jis") == statuses
+    assert [path.name for path in tmp_path.iterdir()] == ["good"]
