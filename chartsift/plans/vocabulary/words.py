@@ -14,7 +14,13 @@ from chartsift.operators.joins import join_lookup, with_group_totals
 from chartsift.operators.ranking import first_per_group
 from chartsift.operators.sentences import note_sentences, searchable_sentences
 from chartsift.operators.shaping import compute_once, fan_out, spread
-from chartsift.operators.stay_words import category_counts, stays_with_categories, word_category_counts, words_of_stays
+from chartsift.operators.stay_words import (
+    category_counts,
+    each_word,
+    stays_with_categories,
+    word_category_counts,
+    words_of_stays,
+)
 from chartsift.period import AUDIT_YEAR, Period
 from chartsift.runtime import checkpoint
 from chartsift.schemas import NOTE
@@ -108,7 +114,7 @@ def suggest_keywords(
     documents, dictionary = warehouse.documents(), warehouse.dictionary()
     stays = stays_with_categories(documents, period)
     written = words_of_stays(stays, searchable_sentences(notes_for(documents, period), tags_free_of=AFFIRMING_TAGS))
-    unknown = written.join(dictionary.lookup(dictionary.known_words), "word", "left_anti")
+    unknown = each_word(written).join(dictionary.lookup(dictionary.known_words), "word", "left_anti")
     together = checkpoint(word_category_counts(unknown, min_stays))
     counted = join_lookup(together, category_counts(stays), "category", "inner", spread_by="word")
     scored = counted.selectExpr("*", "both_stays / (category_stays + word_stays - both_stays) AS score")

@@ -9,7 +9,7 @@ from chartsift.learning import finding_priority, related_words, sentence_tags, s
 from chartsift.learning.classifier import TokenClassifier, area_under_curve
 from chartsift.period import Period
 from tests import made_up, naive
-from tests.helpers import bag, read_rows, run_sql
+from tests.helpers import bag, measure, read_rows, run_sql
 
 
 def auc(pairs):
@@ -121,6 +121,22 @@ def test_a_category_uses_all_of_its_telling_words(spark, tmp_path):
     assert len(cued) == 100 and min(cued) > silent
 
 
+def test_words_are_shuffled_neither_one_by_one_nor_once_per_category(spark, tmp_path):
+    patients, categories = range(120), [f"K{number}" for number in range(10, 30)]
+    telling = [f"signe{number}" for number in range(300)]
+    stays = [made_up.stay(str(n), "2023-01-01", "2023-01-09", categories * (n % 2)) for n in patients]
+    texts = [" ".join(["vu", *telling * (n % 2)]) for n in patients]
+    documents = made_up.documents(spark, *stays, *[made_up.note(str(n), "2023-01-02", texts[n]) for n in patients])
+    stay_codes.train_coder(documents, Period(), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "cues")).count() == len(telling) * len(categories)
+
+    predicted = stay_codes.predict_codes(documents, Period(), str(tmp_path))
+    rows, records = measure(predicted, "shuffleRecordsWritten")
+    assert bag((coded, probability > 0.5) for *_, coded, probability in rows) == {(True,) * 2: 1200, (False,) * 2: 1200}
+    assert records < sum(len(text.split()) for text in texts) / 4
+    assert measure(predicted, "shuffleBytesWritten")[1] < 3 * sum(map(len, texts))
+
+
 def test_priority_ranks_coded_evidence_higher_without_seeing_its_codes(spark, sample_dir, tmp_path):
     scores = finding_priority.learn_finding_priority(spark, sample_dir, output_dir=tmp_path).collect()
     later = {row[0] for row in run_sql(sample_dir, "eligible_stays")[1] if str(row[4]) >= "2023-09-01"}
