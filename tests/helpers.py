@@ -98,6 +98,22 @@ def measure(table, metric, reading=None):
     return rows, sum(node.metrics().apply(metric).value() for node in nodes if node.metrics().contains(metric))
 
 
+def count_batches_above(spark, monkeypatch, limit):
+    """An accumulator of the batches of over ``limit`` bytes that ``mapInArrow`` sends to Python or gets back."""
+    frame, oversized = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def weigh(batch):
+        oversized.add(int(batch.nbytes > limit))
+        return batch
+
+    def watched(table, function, schema):
+        return map_in_arrow(table, lambda batches: map(weigh, function(map(weigh, batches))), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return oversized
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

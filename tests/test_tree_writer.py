@@ -10,7 +10,7 @@ from chartsift.plans.reconcile.deliveries import transcode_text_files
 from chartsift.sources import tree_writer
 from chartsift.sources.tree_writer import write_text_tree
 from tests import naive
-from tests.helpers import bag, read_rows
+from tests.helpers import bag, count_batches_above, read_rows
 
 
 def contents(folder):
@@ -67,17 +67,8 @@ def test_a_retried_task_appends_once(tmp_path):
 
 
 def test_python_is_sent_long_texts_a_little_at_a_time(spark, tmp_path, monkeypatch):
-    texts = spark.range(3, numPartitions=1).selectExpr("string(id) AS file_path", "repeat(id || 'é\\n', 3000000) AS text")
-    map_in_arrow, oversized = type(texts).mapInArrow, spark.sparkContext.accumulator(0)
-
-    def weigh(batch):
-        oversized.add(int(batch.nbytes > 2**23))
-        return batch
-
-    def watched(table, function, schema):
-        return map_in_arrow(table, lambda batches: function(map(weigh, batches)), schema)
-
-    monkeypatch.setattr(type(texts), "mapInArrow", watched)
+    texts = spark.range(3, numPartitions=1).selectExpr("string(id) file_path", "repeat(id || 'é\\n', 3000000) text")
+    oversized = count_batches_above(spark, monkeypatch, 2**23)
     write_text_tree(texts, str(tmp_path))
     assert oversized.value == 0
     assert contents(tmp_path) == {name: f"{name}é\n".encode() * 3_000_000 for name in "012"}
