@@ -1,11 +1,13 @@
 """Text files of any size as ranges of bytes, so that many tasks share one file.
 
-Python only fetches the bytes. A file that cannot be entered midway, because it is compressed or in an
-encoding such as UTF-16, is streamed by one task, in pieces of the same size.
+Python only fetches the bytes, and never holds a range as a string, which takes up to four bytes a character.
+A file that cannot be entered midway, because it is compressed or in an encoding such as UTF-16, is
+streamed by one task, in pieces of the same size.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import re
 import sys
@@ -29,6 +31,7 @@ RANGE_BYTES = 2**22
 _CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 _LINE_END = re.compile(rb"[\r\n]")
 _ENDLESS = 2**62
+_BLOCK_BYTES = 2**16
 
 _LINES = pa.schema({"part": pa.int64(), "start": pa.int64(), "content": pa.binary(), "readable": pa.bool_()})
 _PIECE = pa.schema({"label": pa.int64(), "text": pa.string()})
@@ -43,14 +46,24 @@ def _is_bytewise(encoding: str) -> bool:
 def _opened(file: BinaryIO, codec: str | None, encoding: str) -> io.BufferedReader:
     file = pa.CompressedInputStream(file, codec) if codec else file
     file = file if _is_bytewise(encoding) else pa.transcoding_input_stream(file, encoding, "utf-8")
-    return io.BufferedReader(file, 2**16)
+    return io.BufferedReader(file, _BLOCK_BYTES)
 
 
-def _decoded(content: bytes, encoding: str) -> str | None:
+def _as_utf8(content: bytes, encoding: str) -> bytes | None:
+    """Bytes of an opened file in UTF-8, or None if they cannot be decoded. UTF-8 is only checked, not copied."""
+    encoding = encoding if _is_bytewise(encoding) else "utf-8"
+    decoder, converted = codecs.getincrementaldecoder(encoding)(), io.BytesIO()
     try:
-        return content.decode(encoding if _is_bytewise(encoding) else "utf-8")
+        for start in range(0, len(content), _BLOCK_BYTES):
+            text = decoder.decode(content[start : start + _BLOCK_BYTES], start + _BLOCK_BYTES >= len(content))
+            if encoding != "utf-8":
+                converted.write(text.encode())
     except UnicodeError:
         return None
+    # A byte order mark that is cut short raises no error, but stays in the decoder.
+    if decoder.getstate()[0]:
+        return None
+    return content if encoding == "utf-8" else converted.getvalue()
 
 
 def _rest_of_line(stream: io.BufferedReader) -> Iterator[bytes]:
@@ -72,7 +85,7 @@ def _lines(file: BinaryIO, entry: dict, encoding: str, range_bytes: int) -> Iter
         while at < entry["stop"] and (content := stream.read(min(range_bytes, entry["stop"] - at))):
             if not content.endswith((b"\r", b"\n")):
                 content += b"".join(_rest_of_line(stream))
-            yield entry["part"], at, content, _decoded(content, encoding) is not None
+            yield entry["part"], at, content, _as_utf8(content, encoding) is not None
             at += len(content)
         if not at:
             yield 0, 0, b"", True
@@ -92,7 +105,7 @@ def _pieces(file: BinaryIO, entry: dict, encoding: str) -> Iterator[tuple]:
             at = stream.seek(span["start"])
         content = stream.read(max(span["stop"] - at, 0))
         at += len(content)
-        yield span["label"], _decoded(b"\n".join(filter(None, (opening, content))), encoding)
+        yield span["label"], _as_utf8(b"\n".join(filter(None, (opening, content))), encoding)
 
 
 @dataclass(frozen=True)

@@ -45,19 +45,41 @@ _LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.i
 _TEXT = pa.schema({"text": pa.string()})
 _DIGEST = pa.schema({"digest": pa.string(), "chars": pa.int64()})
 _BATCH_CHARS = 2**22
+_LONG_ROW_CHARS = 2**17
+
+
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if len(values) == 1 and isinstance(values[0], bytes) and kind in (pa.binary(), pa.string()):
+        offsets = pa.array([0, len(values[0])], pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(kind, 1, [None, offsets, pa.py_buffer(values[0])])
+    return pa.array(values, kind)
+
+
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [_column(values, kind) for values, kind in zip(zip(*rows), schema.types, strict=True)]
+    return pa.record_batch(columns, schema=schema)
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows as Arrow batches of bounded size."""
+    """Rows, in order, as Arrow batches of bounded size. A text may be given as ``bytes`` of valid UTF-8.
+
+    A long row leaves at once and alone, so that its ``bytes`` need no copy. Arrow's allocator is slow to
+    give back the room of large copies, and a worker would swell with the number that it has made.
+    """
     waiting, size = [], 0
     for row in rows:
-        waiting.append(row)
-        size += sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
-        if size >= _BATCH_CHARS:
-            yield pa.record_batch(list(zip(*waiting)), schema=schema)
+        length = sum(len(value) if isinstance(value, (str, bytes)) else 8 for value in row)
+        is_long = length >= _LONG_ROW_CHARS
+        if not is_long:
+            waiting.append(row)
+            size += length
+        if waiting and (is_long or size >= _BATCH_CHARS):
+            yield _batch(waiting, schema)
             waiting, size = [], 0
+        if is_long:
+            yield _batch([row], schema)
     if waiting:
-        yield pa.record_batch(list(zip(*waiting)), schema=schema)
+        yield _batch(waiting, schema)
 
 
 def for_each_entry(

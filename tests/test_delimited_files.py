@@ -5,15 +5,17 @@ import gzip
 import io
 import itertools
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chartsift.plans.reconcile.deliveries import Delivery, list_changed_cells
-from chartsift.sources import files
+from chartsift.sources import files, ranges
 from chartsift.sources.delimited_files import DelimitedFiles
-from chartsift.sources.ranges import TextRanges
-from chartsift.sources.trees import FileTree
+from chartsift.sources.ranges import RANGE_BYTES, TextRanges
+from chartsift.sources.trees import FileTree, in_batches
 from tests import naive
 from tests.helpers import bag, plan_of, values
 from tests.made_up import write_tree
@@ -110,6 +112,60 @@ def test_one_large_file_is_read_by_many_tasks_and_compared_by_row_number(spark,
     assert dict(statuses.collect()) == {"big.csv": "values_differ", "same.csv": "same", "narrow.csv": "columns_differ"}
 
 
+@pytest.mark.parametrize("reader", ["lines", "pieces"])
+def test_python_holds_only_a_few_ranges_of_a_long_file(tmp_path, reader):
+    # One wide character makes a Python string take four bytes for each of the others too.
+    (tmp_path / "a").write_bytes(("📌".encode().ljust(1023, b"a") + b"\n") * (8 * RANGE_BYTES // 1024))
+    spans = [{"start": max(n * RANGE_BYTES, 1024), "stop": (n + 1) * RANGE_BYTES, "label": n} for n in range(8)]
+    entry = {"codec": None, "part": 0, "stop": 8 * RANGE_BYTES, "opening": 1024, "spans": spans}
+    with open(tmp_path / "a", "rb") as file:
+        if reader == "lines":
+            batches = in_batches(ranges._lines(file, entry, "utf-8", RANGE_BYTES), ranges._LINES)
+        else:
+            batches = in_batches(ranges._pieces(file, entry, "utf-8"), ranges._PIECE)
+        # The first array makes Arrow import pandas, which is not what is measured.
+        pa.array([])
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            sent, in_arrow = zip(*((batch.nbytes, pa.total_allocated_bytes() - before) for batch in batches))
+            _, in_python = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    assert sum(sent) >= 8 * RANGE_BYTES
+    assert in_python < 4 * RANGE_BYTES and max(in_arrow) < 10_000
+
+
+def test_long_rows_leave_alone_and_keep_their_place():
+    texts = ["a", None, "é" * 200_000, "📌" * 200_000, "", "b" * 200_000, None]
+    rows = [(text and text.encode(), text, text and text.encode()) for text in texts]
+    batches = list(in_batches(rows, pa.schema({"encoded": pa.string(), "text": pa.string(), "raw": pa.binary()})))
+    assert [len(batch) for batch in batches] == [2, 1, 1, 1, 1, 1]
+    raw = [None if text is None else text.encode() for text in texts]
+    assert pa.Table.from_batches(batches).to_pydict() == {"encoded": texts, "text": texts, "raw": raw}
+
+
+@pytest.mark.parametrize(
+    ("encoding", "sample"),
+    [("utf-8", "é📌a"), ("utf-8-sig", "\ufeff"), ("shift_jis", "日本a"), ("cp1252", "é€a"), ("utf-16", "é📌a")],
+)
+def test_a_long_range_is_decoded_as_one(spark, tmp_path, encoding, sample):
+    rows = [(str(n), sample * 20_000) for n in range(8)]
+    (tmp_path / "long.csv").write_bytes(written([("a", "b"), *rows]).encode(encoding))
+    table = files.read_columns(spark, str(tmp_path), ["a", "b"], separator=",", encoding=encoding, range_bytes=200_000)
+    assert bag(table) == bag(rows)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_fault_anywhere_in_a_range_makes_its_file_unreadable(spark, tmp_path, encoding):
+    text = "aé".encode() * 100_000
+    good = {"whole": text, "empty": b"", "mark": b"\xef\xbb\xbf"}
+    bad = {"late": text + b"\xff" + text, "cut": text[:-1], "surrogate": text + b"\xed\xa0\x80", "half": b"\xef\xbb"}
+    write_tree(tmp_path, good | bad)
+    found = TextRanges(FileTree.in_folder(spark, str(tmp_path), encoding)).readability()
+    assert dict(found.collect()) == {name: name in good for name in good | bad}
+
+
 def test_json_lines_are_read_from_every_file_whatever_its_name(spark, tmp_path):
     lines = [f'{{"id":"{n}é"}}' for n in range(40)]
     contents = {"a.json": "\r\n".join(lines[3:]), "_b.json": f"\ufeff{lines[0]}\n \n", "_2023/.c.json": lines[1]}
