Look up each cell of a delimited row once

Symptom: audit_from_extracts spent more CPU on parsing its hits extract than on searching the notes and writing it.
Evidence: On 0.07 GB the parsing stage took 14 s of JVM CPU and the search 11 s. Unquoting repeated each cell's lookup, which made the generated method too long for the JVM to compile.
Fix: read_columns picks the wanted cells in one projection and unquotes them in the next. Values, nulls and refusals are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1443 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 7714 -> 5361 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 62 -> 52 s, peak JVM execution memory of a task 227 -> 227 MB.

@@ -133,8 +133,7 @@ class DelimitedFiles:
         is_whole = (F.size("cells") == F.col("width")) & ~delimited.is_open(F.element_at("cells", -1))
         fault = F.raise_error(F.format_string("row %d of %s does not fit its header", "row_number", "path"))
         rows = compute_once(rows, checked=F.when(is_whole, F.col("cells")).otherwise(fault))
-        values = [
-            delimited.exact_value(F.element_at("checked", F.col("places")[at])).alias(name)
-            for at, name in enumerate(wanted)
-        ]
-        return rows.select(*(["path", "row_number"] if numbered else []), *values)
+        # Unquoting uses its cell many times. With a lookup in each place, the code is too long for the JVM to compile.
+        picked = {f"cell{at}": F.element_at("checked", F.col("places")[at]) for at in range(len(wanted))}
+        values = [delimited.exact_value(F.col(cell)).alias(name) for cell, name in zip(picked, wanted)]
+        return rows.withColumns(picked).select(*(["path", "row_number"] if numbered else []), *values)

@@ -1,5 +1,7 @@
 """Auditing from extracts. All patients, stays and sentences are made up."""
 
+import re
+
 import pytest
 
 from chartsift import Dictionary, report_from_extracts
@@ -94,3 +96,22 @@ def test_extracts_beyond_the_broadcast_limit_are_joined_on_the_executors(spark,
     executed = plan_of(found).partition("== Initial Plan ==")[0]
     # The one broadcast is the dictionary's.
     assert executed.count("BroadcastExchange") == 1 and "SortMergeJoin" in executed
+
+
+def test_the_code_that_parses_extracts_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    made_up.write_tree(tmp_path, {"stays.csv": STAYS.encode(), "hits.csv": HITS.encode()})
+    dictionary = Dictionary(made_up.table(spark, "keyword_codes", [("anémie", "D50")]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = handover.audit_extracts(spark, str(tmp_path / "stays.csv"), str(tmp_path / "hits.csv"), dictionary)
+        found.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # HotSpot only ever interprets a method of more bytes than this.
+    assert max(sizes) <= 8000
+
+
+def test_null_empty_and_repeated_rows_of_extracts_keep_their_meaning(spark, tmp_path):
+    stays = [STAYS.splitlines()[0], *(f"{ids};2021-01-05;2021-01-09;;;" for ids in (";01", '"";02', "0A;", "0A;"))]
+    notes = [("", "Anémie"), ('""', '""'), ('"0A"', ""), ("0A", '"a"b'), ("0A", '""""'), ("0A", '""""')]
+    hits = [HITS.splitlines()[0], *(f"0;2021-01-06;{ipp};h;;anémie;;{sentence};;" for ipp, sentence in notes)]
+    found = report(spark, tmp_path, "\n".join(stays), "\n".join(hits)).select("patient_ipp", "code_visite", "sentence")
+    assert bag(found) == bag([("", "02", ""), *[("0A", None, sentence) for sentence in (None, '"a"b', '"', '"')] * 2])
