Count the notes' words patient by patient

Symptom: Each task of note_vocabulary held an entry for every pair of word and patient that it read, which spills once splits are large.
Evidence: On 0.07 GB a task that scanned one small file held 185 MB, and 8,690,732 such entries were shuffled for 66,907 words.
Fix: Shuffle the texts by patient, over four tasks per input split, and remove a patient's repeats there, so that tasks count per word. A patient with over 256 notes is dealt over several tasks and still counts once; notes without a patient are spread too.
Effect: at 1 GB of input CPU 1612 -> 980 s, shuffle 1.65 -> 0.75 GB, spill 0.64 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 137 -> 21 s, peak JVM execution memory of a task 885 -> 69 MB; at 6 GB of input CPU 8718 -> 4235 s, shuffle 8.16 -> 4.40 GB, spill 6.04 -> 0.00 GB, read 1.58 -> 1.79 GB, longest task 211 -> 33 s, peak JVM execution memory of a task 1745 -> 69 MB; with hot keys, at 1 GB of input CPU 1168 -> 1014 s, shuffle 1.78 -> 0.76 GB, spill 0.08 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 112 -> 21 s, peak JVM execution memory of a task 940 -> 69 MB.

@@ -29,31 +29,57 @@ from chartsift.sources.warehouse import Warehouse
 # Sketches are merged in this many groups first, so that no task has to read one from every other task.
 _SKETCH_GROUPS = 256
 
+# A patient with more notes than this gets several bundles of about that many.
+_BUNDLE_NOTES = 256
+# Stored text swells severalfold when it is read, so this many tasks share what one task of the scan reads.
+_TASKS_PER_SPLIT = 4
+
+
+def _patient_bundles(notes: DataFrame, partitions: int) -> DataFrame:
+    """The texts of each ``ipp`` as one list of ``notes``, which is ``whole`` if it has all of that patient's.
+
+    Patients with very many notes, and notes without a patient, are dealt over many bundles and tasks.
+    """
+    sizes = notes.where("ipp IS NOT NULL").groupBy("ipp").agg(F.ceil(F.count("*") / _BUNDLE_NOTES).alias("bundles"))
+    sized = join_lookup(notes, checkpoint(sizes.where("bundles > 1")), "ipp", "left", spread_by="store_id")
+    dealt = sized.selectExpr(
+        "ipp",
+        "IF(ipp IS NULL, xxhash64(store_id), pmod(xxhash64(store_id), bundles)) AS bundle",
+        "phrases.texte",
+    )
+    # Shuffling first spares each task of the scan from gathering, and sorting, all the text that it reads.
+    bundles = dealt.repartition(partitions, "ipp", "bundle").groupBy("ipp", "bundle")
+    return bundles.agg(F.collect_list("texte").alias("notes")).selectExpr("ipp", "bundle IS NULL AS whole", "notes")
+
 
 def note_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the notes with its occurrences, sentences, documents and patients.
 
-    Repeats within a sentence or a note are removed inside the note's own row. Only the count of
-    patients needs distinct values across rows.
+    A patient's notes are put in one row, inside which the repeats within a sentence, a note and the
+    patient are removed. Tasks thus count per word, not per word and patient. Only the patients who
+    fill several rows need distinct values across rows.
     """
     warehouse = Warehouse(spark, data_dir)
     dictionary = warehouse.dictionary()
     notes = spread(select_documents(warehouse.documents(), sources=NOTE), "store_id")
-    split = compute_once(notes.select("ipp", "phrases.texte"), lists=F.transform("texte", lambda text: words(text)))
+    splits = notes.select("store_id").rdd.getNumPartitions()
+    bundles = _patient_bundles(notes, _TASKS_PER_SPLIT * max(splits, 1))
+    split = compute_once(bundles, lists=F.transform("notes", lambda note: F.transform(note, lambda text: words(text))))
+    split = compute_once(split, by_note=F.flatten(F.transform("lists", lambda note: F.array_distinct(F.flatten(note)))))
     levels = {
-        "occurrences": F.flatten("lists"),
-        "sentences": F.flatten(F.transform("lists", lambda sentence: F.array_distinct(sentence))),
-        "documents": F.array_distinct(F.flatten("lists")),
+        "occurrences": F.flatten(F.flatten("lists")),
+        "sentences": F.flatten(F.transform(F.flatten("lists"), lambda sentence: F.array_distinct(sentence))),
+        "documents": F.col("by_note"),
+        "patients": F.array_distinct("by_note"),
     }
-    level = F.col("level")
+    is_level = {name: F.col("level") == number for number, name in enumerate(levels)}
+    is_patient, whole = is_level.pop("patients"), F.col("whole")
+    patients = F.count_if(is_patient & whole) + F.count_distinct(F.when(is_patient & ~whole, F.col("ipp")))
     counts = (
-        split.select("ipp", F.posexplode(F.array(*levels.values())).alias("level", "listed"))
-        .select("level", F.when(level == len(levels) - 1, F.col("ipp")).alias("ipp"), F.explode("listed").alias("word"))
+        split.select("ipp", "whole", F.posexplode(F.array(*levels.values())).alias("level", "listed"))
+        .select("ipp", "whole", "level", F.explode("listed").alias("word"))
         .groupBy("word")
-        .agg(
-            *[F.count_if(level == number).alias(name) for number, name in enumerate(levels)],
-            F.count_distinct("ipp").alias("patients"),
-        )
+        .agg(*[F.count_if(test).alias(name) for name, test in is_level.items()], patients.alias("patients"))
     )
     known = dictionary.lookup(dictionary.known_words.withColumn("in_dictionary", F.lit(True)))
     return counts.join(known, "word", "left").fillna({"in_dictionary": False})

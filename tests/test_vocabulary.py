@@ -1,4 +1,4 @@
-"""Stored word counts against a full recount. All notes and changes are made up."""
+"""Word counts, and stored ones against a full recount. All notes and changes are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chartsift import Dictionary, run_audit
 from chartsift.operators.changes import deciding_changes, parse_changes
 from chartsift.plans.audit.reports import missing_code_audit_with_rules
+from chartsift.plans.vocabulary import words
 from chartsift.plans.vocabulary.stored import StoredVocabulary, audit_with_stored_vocabulary, refresh_vocabulary
 from tests import made_up, naive
-from tests.helpers import assert_matches_sql, bag, read_rows, run_sql, values
+from tests.helpers import assert_matches_sql, bag, measure, read_rows, run_sql, values
 from tests.made_up import change, note, stay
 
 
@@ -71,3 +72,30 @@ def test_a_fuzzy_audit_with_stored_counts_splits_no_note_of_other_years(spark, t
     assert values(run_audit(*audit, search_syntax=True, vocabulary=vocabulary.known_words()), "sentence") == ["Anéime."]
     with pytest.raises(Exception, match="archive read"):
         run_audit(*audit, search_syntax=True)
+
+
+def test_words_are_counted_without_a_shuffled_row_per_word_and_patient(spark, tmp_path):
+    listed, patients = [f"mot{n}" for n in range(100)], 3000
+    notes = [note(str(ipp), "2023-01-01", " ".join(listed)) for ipp in range(patients)]
+    folder = made_up.write_warehouse(tmp_path, clinical_docs=made_up.numbered(notes))
+    rows, shuffled = measure(words.note_vocabulary(spark, folder), "shuffleRecordsWritten")
+    assert rows == bag((word, *[patients] * 4, False) for word in listed)
+    assert shuffled < len(listed) * patients / 4
+
+
+def test_odd_notes_and_a_patient_with_very_many_are_counted_exactly(spark, tmp_path, either_join):
+    day = "2023-01-01"
+    odd = [note("1", day, "A a", None, "a b", ""), note(None, day, "a c"), note(None, day, "c"), note("", day, "b")]
+    wordless = [note("2", day), note("2", day, None), {**note("3", day), "phrases": None}]
+    stored = made_up.numbered([*odd, *wordless, *(note("4", day, "d d", "a d") for _ in range(1000))])
+    folder = made_up.write_warehouse(tmp_path, clinical_docs=[*stored, stored[0]], keyword_codes=[("b", "D50")])
+    expected = [("a", 1007, 1005, 1003, 2), ("b", 3, 3, 3, 2), ("c", 2, 2, 2, 0), ("d", 3000, 2000, 1000, 1)]
+    assert bag(words.note_vocabulary(spark, folder)) == bag((*row, row[0] == "b") for row in expected)
+
+
+@pytest.mark.parametrize("ipp", ["1", None])
+def test_no_row_gathers_all_the_notes_of_a_very_common_patient_id(spark, ipp):
+    notes = made_up.documents(spark, *(note(ipp, "2023-01-01", "a") for _ in range(5000)))
+    bundles = words._patient_bundles(notes, 8).selectExpr("size(notes)", "whole", "spark_partition_id()")
+    sizes, whole, tasks = zip(*bundles.collect())
+    assert sum(sizes) == 5000 and max(sizes) < 500 and not any(whole) and len(set(tasks)) > 4
