@@ -21,18 +21,34 @@ from chartsift.runtime import checkpoint
 from chartsift.sources.ranges import TextRanges
 
 _IN_ORDER = "OVER (PARTITION BY path ORDER BY start)"
+_PROBE_CHARS = 2**14
+
+
+def _records_from_inside(text: str, outside: str, separator: str) -> Column:
+    """The records of a text that begins inside quotes, given those that it has if it begins ``outside``.
+
+    Once both readings start a record at the same place, they agree to the end. Only if that does not
+    happen in its opening characters is the text read a second time.
+    """
+    quote, probe = F.lit('"'), F.concat(F.substring(text, 1, _PROBE_CHARS), F.lit("."))
+    early_outside = delimited.records(probe, separator)
+    early_inside = delimited.records(F.concat(quote, probe), separator)
+    # Both last records run to the added dot, so they are equal only if they start at the same place.
+    meet = F.element_at(early_inside, -1) == F.element_at(early_outside, -1)
+    own = F.slice(early_inside, 1, F.size(early_inside) - 1)
+    shared = F.slice(outside, F.size(early_outside), F.size(outside))
+    return F.when(meet, F.concat(own, shared)).otherwise(delimited.records(F.concat(quote, text), separator))
 
 
 def _summaries(lines: DataFrame, separator: str) -> DataFrame:
     """Per range and way of entering it: where its ``first`` record is, its ``records``, and if it ends ``open``."""
     # In this charset a character is a byte. The added last line is a record only if no quote is left open.
     text = F.concat(F.decode("content", "ISO-8859-1"), F.lit("\n."))
+    decoded = compute_once(lines, size=F.length("content"), text=text)
     found = compute_once(
-        lines,
-        size=F.length("content"),
-        blank=F.length(F.regexp_extract(text, r"\A[\r\n]*+", 0)),
-        outside=delimited.records(text, separator),
-        inside=delimited.records(F.concat(F.lit('"'), text), separator),
+        compute_once(decoded, outside=delimited.records("text", separator)),
+        blank=F.octet_length("text") - F.octet_length(F.ltrim("text", F.lit("\r\n"))),
+        inside=_records_from_inside("text", "outside", separator),
     )
 
     def summary(state: str, first: str, continued: int) -> str:
@@ -94,7 +110,8 @@ class DelimitedFiles:
         lines = ranges.lines(files.where("NOT is_short"))
         lines = lines.withColumn("content", F.when(F.col("readable"), F.col("content")).otherwise(refusal))
         spans = checkpoint(_record_spans(_summaries(lines, separator)).union(whole))
-        tidied = F.regexp_replace("text", *((r"\r\n?", "\n") if as_text else (r"\A\uFEFF", "")))
+        unmarked = F.when(F.startswith("text", F.lit("\ufeff")), F.substr("text", F.lit(2))).otherwise(F.col("text"))
+        tidied = F.regexp_replace("text", r"\r\n?", "\n") if as_text else unmarked
 
         def read(chosen: DataFrame) -> DataFrame:
             return ranges.pieces(chosen).withColumn("text", F.coalesce(tidied, refusal))

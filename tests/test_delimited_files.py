@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chartsift.functions import delimited
 from chartsift.plans.reconcile.deliveries import Delivery, list_changed_cells
-from chartsift.sources import files, ranges
+from chartsift.sources import delimited_files, files, ranges
 from chartsift.sources.delimited_files import DelimitedFiles
 from chartsift.sources.ranges import RANGE_BYTES, TextRanges
 from chartsift.sources.trees import FileTree, in_batches
@@ -87,6 +88,33 @@ def test_rows_and_their_numbers_do_not_depend_on_where_ranges_fall(spark, tmp_pa
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("probe_chars", [1, 4, 100])
+def test_a_probe_of_any_length_finds_the_records_from_inside_quotes(spark, monkeypatch, probe_chars):
+    monkeypatch.setattr(delimited_files, "_PROBE_CHARS", probe_chars)
+    texts = ["".join(each) for size in range(7) for each in itertools.product('.,"\n\r', repeat=size)]
+    table = spark.createDataFrame(pa.table({"text": [*texts, None]})).withColumn("outside", delimited.records("text"))
+    found = delimited_files._records_from_inside("text", "outside", ",")
+    assert table.where(~found.eqNullSafe(delimited.records(F.concat(F.lit('"'), "text")))).isEmpty()
+
+
+def test_a_range_is_not_read_again_once_both_readings_agree(spark):
+    # A last record that the text does not have shows that its end was taken over instead of read.
+    middle = ["c,d"] * 10_000
+    row = "\n".join(['a,"b"', *middle, "read again"]), ['a,"b"', *middle, "taken over"]
+    table = spark.createDataFrame([row], "text string, outside array<string>")
+    (found,) = table.select(delimited_files._records_from_inside("text", "outside", ",")).first()
+    assert found == ['"a,"b"', *middle, "taken over"]
+
+
+def test_marks_blank_lines_nulls_and_repeats_are_read_without_rewriting_the_text(spark, tmp_path):
+    body = 'a;b\n;""\n\n\ufeffx;\n\ufeffx;\n'
+    contents = {"marked.csv": f"\ufeff{body}", "blank.csv": f"\r\n\n{body}", "mark.csv": "\ufeff", "no.csv": "\n" * 9}
+    write_tree(tmp_path, {name: text.encode() for name, text in contents.items()})
+    table = files.read_columns(spark, str(tmp_path), ["a", "b"], range_bytes=5)
+    assert bag(table) == bag([(None, ""), ("\ufeffx", None), ("\ufeffx", None)] * 2)
+    assert "regexp_replace" not in plan_of(table)
+
+
 def test_one_large_file_is_read_by_many_tasks_and_compared_by_row_number(spark, tmp_path):
     draw = random.Random(1)
     rows = [["a", "b", ""], *([str(n), *draw.choices(CELLS, k=2)] for n in range(20_000))]
